@@ -64,3 +64,9 @@ def raw_pct(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def or_zero(value: ColumnOrName) -> Column:
     """Show a missing amount as 0."""
     return F.coalesce(value, F.lit(0))
+
+
+def without_noise(value: ColumnOrName, tolerance: float = 1e-6) -> Column:
+    """Show what floating-point arithmetic leaves of a zero as exactly 0."""
+    value = as_column(value)
+    return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
