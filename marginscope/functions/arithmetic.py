@@ -17,13 +17,13 @@ from marginscope.functions.columns import ColumnOrName, as_column
 def ratio_units(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """The quotient as a whole number of units of its last decimal place.
 
-    Spark keeps as few as six places of a quotient of sums, so rounding that result would round twice and turn
-    12.3449999 into 12.35. Taking off the remainder first cuts the quotient exactly one place after the last one kept.
+    Spark keeps as few as six places of a quotient of sums, so rounding it rounds twice and lifts 0.4999996 to 1.
+    Multiplying back, which is exact, shows whether the true quotient lay below the half.
     """
-    divisor = as_column(denominator)
-    scaled = as_column(numerator) * Decimal(10 ** (places + 1))
-    tenths = (scaled - scaled % divisor) / divisor
-    return F.when(divisor != 0, F.round(tenths / 10).cast("decimal(27,0)"))
+    scaled, divisor = as_column(numerator) * Decimal(10**places), as_column(denominator)
+    units = F.round(F.try_divide(scaled, divisor)).cast("decimal(27,0)")
+    lifted = F.abs(scaled) * 2 < (F.abs(units) * 2 - 1) * F.abs(divisor)
+    return (units - F.when(lifted, F.sign(units).cast("int")).otherwise(0)).cast("decimal(27,0)")
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:

@@ -26,6 +26,12 @@ LATEST_CHANGES = """(
     SELECT * FROM ledger_changes QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY change_id DESC) = 1
 )"""
 
+# The suggested price on the day of a ledger row that goes by the name "line".
+PRICE_IN_FORCE = """(
+    SELECT unit_price FROM price_list WHERE product_id = line.product_id AND effective_from <= line.txn_date
+    ORDER BY effective_from DESC, price_id DESC LIMIT 1
+)"""
+
 
 def ratio(numerator: str, denominator: str, places: int = 2, factor: int = 1) -> str:
     """Exact quotient of amounts in cents, by integer division, because DuckDB divides decimals as doubles."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType, TimestampNTZType, TimestampType
 
+from marginscope.sources.files import OwnFolder, SharedPath
 from marginscope.sources.schemas import TEXT, schema_of
 
 _WRITTEN_AS_TEXT = (DecimalType, DateType, TimestampType, TimestampNTZType)
@@ -22,7 +23,17 @@ def write_json_records(report: DataFrame, path: str) -> None:
     report.select(*map(_json_field, report.schema)).write.json(path, ignoreNullFields=False)
 
 
-def read_json_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def publish_json_records(report: DataFrame, parent: SharedPath, name: str) -> None:
+    """Write a report so that the folder ``name`` appears only when it is complete. It relies on an atomic rename."""
+    draft = OwnFolder(parent, f"_{name}-")
+    try:
+        write_json_records(report, str(draft))
+        draft.path.publish_as(parent / name)
+    finally:
+        draft.remove()
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -128,6 +128,11 @@ SCHEMAS = {
 }
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimiser knows to be empty and removes from joins and unions."""
+    return spark.range(1).limit(0).select().to(schema)
+
+
 def conform(frame: DataFrame, declared: StructType, table: str) -> DataFrame:
     """The frame under its declared schema. Further columns are dropped; missing or retyped ones are an error.
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -51,6 +53,18 @@ def stage_and_measure(frame: DataFrame, purpose: str, **metrics: Column) -> tupl
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose), metrics)
 
 
+@contextmanager
+def staged_briefly(frame: DataFrame, purpose: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like ``stage``, for the length of a ``with`` block, and read through another session if one is given."""
+    spark = spark or frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        frame.write.parquet(str(folder))
+        yield spark.read.schema(frame.schema).parquet(str(folder))
+    finally:
+        folder.remove()
+
+
 class IterationState:
     """The staged state of an iterative job. Saving the next state frees the space of the one before."""
 

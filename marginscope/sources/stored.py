@@ -20,23 +20,34 @@ from pyspark.sql.types import StructType
 from marginscope.functions.columns import ColumnOrName, as_column
 from marginscope.functions.months import is_valid_month, month_of
 from marginscope.sources.files import OwnFolder, SharedPath
-from marginscope.sources.schemas import MARGIN_FACT, TEXT, schema_of
+from marginscope.sources.schemas import MARGIN_FACT, TEXT, empty_frame, schema_of
 
-IRREGULAR = "irregular"
+# Null and malformed months make poor folder names, so they are hashed into a fixed number of partitions.
+IRREGULAR_PREFIX = "irregular-"
+IRREGULAR_PARTITIONS = 256
 
 # A replaced folder stays for this many further versions, so that queries which are reading it can finish.
 GRACE_VERSIONS = 20
 
 
 def by_month(month: ColumnOrName = "period_month") -> Column:
-    """One partition per calendar month, and one for all null and malformed months, which make poor folder names."""
-    return F.when(is_valid_month(month), as_column(month)).otherwise(IRREGULAR)
+    """One partition per calendar month, named after it."""
+    irregular = F.concat(F.lit(IRREGULAR_PREFIX), F.pmod(F.xxhash64(month), F.lit(IRREGULAR_PARTITIONS)))
+    return F.when(is_valid_month(month), as_column(month)).otherwise(irregular)
 
 
 def by_month_of(day: ColumnOrName) -> Column:
     return by_month(month_of(day))
 
 
+def by_year_of(day: ColumnOrName) -> Column:
+    return F.coalesce(F.year(day).cast("string"), F.lit("undated"))
+
+
+def unpartitioned() -> Column:
+    return F.lit("all")
+
+
 def by_id_range(column: str, partitions: int = 1024, range_bits: int = 20) -> Column:
     """A fixed number of partitions in which neighbouring ids stay together, so that recent ids touch only a few."""
     return F.pmod(F.shiftright(column, range_bits), F.lit(partitions)).cast("string")
@@ -45,7 +56,7 @@ def by_id_range(column: str, partitions: int = 1024, range_bits: int = 20) -> Co
 class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    ``partition_by`` must take a bounded number of values, as the three functions above do. A change is refused if
+    ``partition_by`` must take a bounded number of values, as the functions above do. A change is refused if
     another job has committed since, instead of undoing that job's work.
     """
 
@@ -57,7 +68,7 @@ class StoredTable:
         self._versions = SharedPath(spark, path) / "versions"
         self._own_writes: dict[OwnFolder, int] = {}
         committed = [name for name in self._versions.names() if name.endswith(".json")]
-        self._state = {"version": 0, "batch_id": None, "writes": {}}
+        self._state = {"version": 0, "writes": {}}
         if committed:
             self._state = (self._versions / committed[-1]).read_json()
 
@@ -74,10 +85,6 @@ class StoredTable:
     def partitions(self) -> list[str]:
         return sorted(self._state["writes"])
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already committed this batch, which it replays after a stop."""
-        return self._state["batch_id"] is not None and batch_id <= self._state["batch_id"]
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which these rows belong."""
         return {row[0] for row in rows.select(self._partition_by).distinct().collect()}
@@ -89,13 +96,13 @@ class StoredTable:
         """The rows of all partitions, or of the named ones."""
         return self._scan(self.partitions if partitions is None else partitions).drop("part")
 
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace(self.partitions, rows, batch_id)
+    def overwrite(self, rows: DataFrame) -> None:
+        self.replace(self.partitions, rows)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self.replace((), rows, batch_id)
+    def append(self, rows: DataFrame) -> None:
+        self.replace((), rows)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Empty the named partitions and add the rows, as one change. The rows may be read from this table."""
         folder = OwnFolder(self._data, "write=")
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
@@ -106,11 +113,7 @@ class StoredTable:
         for name in folder.path.names():
             if name.startswith("part="):
                 writes.setdefault(name.removeprefix("part="), []).append(folder.name)
-        state = {
-            "version": self.version + 1,
-            "batch_id": self._state["batch_id"] if batch_id is None else batch_id,
-            "writes": writes,
-        }
+        state = {"version": self.version + 1, "writes": writes}
         (self._versions / f"{state['version']:010d}.json").create_json(state)
         self._state = state
         self._own_writes[folder] = self.version
@@ -145,7 +148,7 @@ class StoredTable:
         on_disk = StructType([*self.schema, *schema_of(write=TEXT, part=TEXT)])
         folders = self._folders(partitions)
         if not folders:
-            return self.spark.range(0).select().to(on_disk).drop("write").limit(0)
+            return empty_frame(self.spark, on_disk).drop("write")
         return self.spark.read.schema(on_disk).option("basePath", str(self._data)).parquet(*folders).drop("write")
 
     def _retire_own_writes(self) -> None:
@@ -168,8 +171,19 @@ class MonthlyTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MARGIN_FACT):
         super().__init__(spark, path, schema, by_month())
 
+    @staticmethod
+    def shared_partitions(partitions: Collection[str]) -> set[str]:
+        """Those of the partitions that hold null or malformed months, of which each may have several."""
+        return {name for name in partitions if name.startswith(IRREGULAR_PREFIX)}
+
+    def belongs_in(self, partitions: Collection[str]) -> Column:
+        if self.shared_partitions(partitions):
+            return super().belongs_in(partitions)
+        return F.col("period_month").isin(sorted(partitions))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         wanted = set(self.partitions if partitions is None else partitions)
+        irregular = self.shared_partitions(wanted)
         # Taking the month from the folder name turns every filter on it into a partition filter.
-        regular = self._scan(wanted - {IRREGULAR}).withColumn("period_month", F.col("part"))
-        return regular.unionByName(self._scan(wanted & {IRREGULAR})).drop("part")
+        regular = self._scan(wanted - irregular).withColumn("period_month", F.col("part"))
+        return regular.unionByName(self._scan(irregular)).drop("part")

@@ -1,0 +1,64 @@
+"""Idempotent ways to apply a micro-batch to a stored table, and the handle of a streaming job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from marginscope.operators.joins import lookup_join
+from marginscope.sources import StoredTable
+from marginscope.sources.scratch import staged_briefly
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, what to do with each of its batches, and how to read the result so far.
+
+    Progress is kept under ``<output>/checkpoint``, so a job built again on the same output resumes where it stopped.
+    """
+
+    updates: DataFrame
+    output: str
+    apply: Callable[[DataFrame], None]
+    result: Callable[[], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start in the background with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
+        writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", f"{self.output}/checkpoint")
+        return writer.foreachBatch(self._process).trigger(**trigger).start()
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return the result."""
+        self.start(availableNow=True).awaitTermination()
+        return self.result()
+
+    def _process(self, batch: DataFrame, _batch_id: int) -> None:
+        # Staging runs the batch and its state update exactly once. Reading it back through the caller's session gives
+        # the joins that follow adaptive execution, which a stateful stream's own session has turned off.
+        with staged_briefly(self.reduce(batch), "batch", self.updates.sparkSession) as rows:
+            self.apply(rows)
+
+
+def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+    """Put the rows in place of the stored ones with the same keys. A row that fails ``keep`` only removes its entry.
+
+    The keys must determine the partition.
+    """
+    if partitions := table.partitions_of(rows):
+        others = lookup_join(table.read(partitions), rows.select(*keys), keys, "left_anti")
+        table.replace(partitions, others.unionByName(rows if keep is None else rows.where(keep)))
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> set[str]:
+    """Append the rows whose key is not stored yet, and return the partitions of all the rows.
+
+    The key must be unique among the rows and determine the partition.
+    """
+    if partitions := table.partitions_of(rows):
+        table.append(rows.join(table.read(partitions), key, "left_anti"))
+        table.compact()
+    return partitions
