@@ -8,6 +8,8 @@ results in DuckDB SQL, and the tests hold the two against each other.
 from __future__ import annotations
 
 import functools
+import importlib
+import inspect
 from collections.abc import Callable
 from datetime import date
 
@@ -21,6 +23,8 @@ from marginscope.sources.scratch import scratch_folder
 # Saved queries are pinned to this day, so that they give the same answer whenever they run.
 AS_OF = date(2026, 3, 10)
 
+PACKAGES = ("reports", "drilldown", "analytics", "models", "plans", "streaming")
+
 
 def saved_query(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Deliver the query's exact decimals as doubles."""
@@ -32,6 +36,17 @@ def saved_query(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return with_plain_numbers
 
 
+def saved_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every saved query by its name."""
+    modules = (importlib.import_module(f"marginscope.{package}.queries") for package in PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def fact_in(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).fact
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginscope.functions.months import is_valid_month, parse_month
+from marginscope.sources.schemas import MARGIN_FACT, conform
 
 ENVIRONMENT_PREFIX = "MARGINSCOPE_JDBC_"
 
@@ -44,7 +45,8 @@ class WarehouseSettings:
 
     def properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
-        return {"fetchsize": str(self.fetch_size), **{name: value for name, value in given.items() if value}}
+        fixed = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true"}
+        return fixed | {name: value for name, value in given.items() if value}
 
 
 def read_warehouse_table(
@@ -89,6 +91,11 @@ def read_warehouse_table(
     return rows.toDF(*(name.lower() for name in rows.columns))
 
 
+def read_warehouse_fact(spark: SparkSession, table: str, settings: WarehouseSettings | None = None, **slicing) -> DataFrame:
+    """``read_warehouse_table`` for a table that must have the margin table's schema."""
+    return conform(read_warehouse_table(spark, table, settings, **slicing), MARGIN_FACT, table)
+
+
 def _stored_months(spark: SparkSession, settings: WarehouseSettings, table: str, column: str) -> list[str]:
     """The table's well-formed months. The warehouse removes the repeats, and the calendar bounds their number."""
     distinct = f"(SELECT DISTINCT {column} FROM {table}) stored_months"
