@@ -20,6 +20,11 @@ def with_report_names(frame: DataFrame, *names: str) -> DataFrame:
     return frame.withColumnsRenamed({STORED_NAMES[name]: name for name in names})
 
 
+def with_position(ordered: DataFrame) -> DataFrame:
+    """Add a ``position`` that rises along a fully sorted frame, so that its order can be restored after a join."""
+    return ordered.withColumn("position", F.monotonically_increasing_id())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero
+from marginscope.operators.shaping import with_position
 from marginscope.plans.concurrency import for_each
 from marginscope.reports import batches
+from marginscope.reports.customers import account_history_order
 from marginscope.reports.periods import ReportPeriods, report_config
 from marginscope.reports.registry import PERIOD_REPORTS
 from marginscope.sources import Tables
@@ -59,19 +61,22 @@ def answer_requests(tables: Tables, output: str, today: date | None = None) -> D
 def _answers(
     name: str, fact: DataFrame, control: DataFrame, settled: DataFrame, periods: ReportPeriods, today: date | None
 ) -> DataFrame:
+    """The report's rows for each of its requests, request by request and in the report's own order."""
     match name:
         case "top_customers":
-            return batches.top_customers_batch(fact, settled)
+            return batches.top_customers_batch(fact, settled).orderBy("request_id", "place").drop("place")
         case "product_performance":
-            return batches.product_performance_batch(fact, settled)
+            return batches.product_performance_batch(fact, settled).orderBy("request_id", "place").drop("place")
         case "account_history":
-            return batches.account_history_batch(fact, settled, today)
+            return batches.account_history_batch(fact, settled, today).orderBy("request_id", *account_history_order())
         case "margin_history":
-            return batches.margin_history_batch(fact, settled, today)
-        case "subgroup_performance":
-            return batches.subgroup_performance_batch(fact, settled, periods)
+            return batches.margin_history_batch(fact, settled, today).orderBy("request_id", F.desc("period_month"))
 
-    # The other reports take no arguments, so every request gets a copy of the same rows.
+    # The other reports are computed once without arguments, and each request gets a copy of their rows.
     report = report_config(control) if name == "report_config" else PERIOD_REPORTS[name](fact, periods)
-    rows = stage(report.withColumn("report_name", F.lit(name)), name)
-    return settled.select("request_id", "report_name").join(rows, "report_name").drop("report_name")
+    rows = stage(with_position(report).withColumn("report_name", F.lit(name)), name)
+    if name == "subgroup_performance":
+        copies = batches.subgroup_performance_batch(rows, settled)
+    else:
+        copies = settled.select("request_id", "report_name").join(rows, "report_name")
+    return copies.orderBy("request_id", "position").select("request_id", *report.columns)

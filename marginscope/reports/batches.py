@@ -27,7 +27,6 @@ from marginscope.reports.margin import monthly_margin
 from marginscope.reports.periods import ReportPeriods
 from marginscope.reports.products import PRODUCT_COLUMNS, PRODUCT_KEYS, product_months
 from marginscope.reports.registry import REPORT_NAMES
-from marginscope.reports.segments import subgroup_performance
 
 # The join key of a filter that was not given.
 _ANY = ""
@@ -111,10 +110,9 @@ def margin_history_batch(fact: DataFrame, settled: DataFrame, today: date | None
     return answers.select("request_id", *history.columns)
 
 
-def subgroup_performance_batch(fact: DataFrame, settled: DataFrame, periods: ReportPeriods) -> DataFrame:
-    """Each request's subgroups, of its channel or of all."""
+def subgroup_performance_batch(subgroups: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each request's part of the report on all channels' subgroups: that of its channel, or all of it."""
     asked = requests_for(settled, "subgroup_performance").select("request_id", _asked_key("channel_name").alias("key"))
-    subgroups = subgroup_performance(fact, periods)
     answers = subgroups.withColumn("key", _answering_keys("channel")).join(asked, "key")
     return answers.select("request_id", *subgroups.columns)
 

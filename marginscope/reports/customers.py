@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
@@ -59,4 +59,8 @@ def account_history(
         raise ValueError("account_history needs an account name")
     recent = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.settle(months), today)
     history = customer_months(search_accounts(recent, account_name)).select(*ACCOUNT_HISTORY_COLUMNS)
-    return history.orderBy(F.desc("period_month"), *highest_first("revenue", CUSTOMER_KEYS))
+    return history.orderBy(*account_history_order())
+
+
+def account_history_order() -> list[Column]:
+    return [F.desc("period_month"), *highest_first("revenue", CUSTOMER_KEYS)]

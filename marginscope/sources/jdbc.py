@@ -71,7 +71,8 @@ def read_warehouse_table(
     if not 1 <= slices_per_month <= 28:
         raise ValueError("slices_per_month must be between 1 and 28")
 
-    if months is None:
+    whole_table = months is None
+    if whole_table:
         months = _stored_months(spark, settings, table, month_column)
         # Ranges instead of equalities: they also take in malformed months, and they cannot overlap even where the
         # database ignores trailing blanks.
@@ -88,7 +89,9 @@ def read_warehouse_table(
         predicates += [f"{month_test} AND {day_test}" for day_test in _covering_ranges(date_column, bounds)]
 
     rows = spark.read.jdbc(settings.url, table, predicates=predicates or ["1 = 0"], properties=settings.properties())
-    return rows.toDF(*(name.lower() for name in rows.columns))
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    # Some databases take a month with trailing blanks for equal to the month itself.
+    return rows if whole_table else rows.where(F.length(month_column.strip('"')) == len("yyyy-MM"))
 
 
 def read_warehouse_fact(spark: SparkSession, table: str, settings: WarehouseSettings | None = None, **slicing) -> DataFrame:

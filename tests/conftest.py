@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from marginscope.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.hostile import hostile_tables
+from tests.support import control, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,16 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), report_control=[control()])
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

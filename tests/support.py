@@ -14,13 +14,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DateType, DecimalType, TimestampNTZType
+from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
 from marginscope.sources.schemas import SCHEMAS
 
 _PARSERS = {DecimalType: Decimal, DateType: date.fromisoformat, TimestampNTZType: datetime.fromisoformat}
 
 
+class Stopped(Exception):
+    """Stands in for a crash at a chosen point of a job."""
+
+
+def stop(*_arguments: Any) -> None:
+    raise Stopped
+
+
 def sale(day: str | None = "2026-02-02", **changes: Any) -> dict[str, Any]:
     """An ordinary core line of the margin table, booked in the month of its day, with some columns changed."""
     return {
@@ -96,6 +104,13 @@ def fact_of(spark: SparkSession, rows: Iterable[Mapping[str, Any]]) -> DataFrame
     return frame(spark, "margin_fact", rows)
 
 
+def table_of(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of tuples, with its columns given as in DDL."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_folder(folder: Path, **tables: Iterable[Mapping[str, Any]]) -> str:
     """An input folder with the given rows. The other tables are there, but empty."""
     folder.mkdir(parents=True, exist_ok=True)
