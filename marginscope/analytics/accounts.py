@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
-from marginscope.functions.columns import highest_first
+from marginscope.functions.columns import computed_once, highest_first
 from marginscope.functions.measures import line_gp, sum_or_zero
 from marginscope.functions.months import day_or_today, is_valid_month, month_number, month_text
 from marginscope.functions.scopes import has_values, is_core, is_goods, is_order, is_sale
-from marginscope.operators.ranking import lower_median_of, rank_all, top_per_group
+from marginscope.operators.quantiles import LOWER_MEDIAN
+from marginscope.operators.ranking import rank_all, top_per_group
 from marginscope.operators.shaping import with_report_names
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage_and_measure
@@ -174,11 +175,11 @@ def overdue_reorders(
     )
     later_days = F.slice("days", 2, F.size("days") - 1)
     gaps = F.transform(later_days, lambda day, index: F.datediff(day, F.get("days", index)))
-    return habits.select(
+    return habits.withColumn("gaps", computed_once(F.sort_array(gaps))).select(
         "parentname",
         "item_sn2",
         F.size("days").alias("purchase_days"),
-        lower_median_of(gaps).alias("usual_gap_days"),
+        LOWER_MEDIAN.of_sorted(F.col("gaps")).alias("usual_gap_days"),
         F.array_max("days").alias("last_bought"),
         F.datediff(today, F.array_max("days")).alias("days_since"),
         "revenue",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,115 +13,141 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
 from marginscope.functions.columns import ascending
+from marginscope.operators.joins import lookup_join
 from marginscope.operators.shaping import union_all, with_report_names
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage, stage_and_measure
 
-DIMENSIONS = ("channel", "customer_tier", "region", "master2", "parentname")
+SEGMENTS = ("channel", "customer_tier", "region", "master2")
+DIMENSIONS = (*SEGMENTS, "parentname")
 
 _AMOUNTS = ("prior_revenue", "prior_gp", "current_revenue", "current_gp")
+_ADDITIVE = (*_AMOUNTS, "effect_pp", "size", "push", "gain")
+
+# Added to a slice's share of the business, so that a tiny one cannot win on a swing that hardly moves the total.
+_SIZE_FLOOR = 0.01
 _NOTICEABLE_PP = 1e-9
 
 
-def explain_margin_change(
-    fact: DataFrame, periods: ReportPeriods, slices: int = 5, dimensions: Sequence[str] = DIMENSIONS
-) -> DataFrame:
-    """The slices that best explain the change in the margin of the given rows, best first.
+def explain_margin_change(fact: DataFrame, periods: ReportPeriods, slices: int = 5) -> DataFrame:
+    """Up to ``slices`` slices that best explain the change in the margin of the given rows, best first.
 
-    A slice fixes the values of any of the dimensions. Its ``effect_pp`` is how much more GP it earns, beyond what the
-    comparison month's overall margin would give on its revenue, than it did before, as points of total revenue. That
-    covers both a change in its own margin and a shift of revenue towards or away from it, and the effects of all cells
-    add up to the overall change.
+    A slice fixes any of channel, tier, region, item group and account. Its ``effect_pp`` is the change in the GP that
+    it earns beyond the comparison month's overall margin, in points of total revenue. That covers both a change in its
+    own margin and a shift of revenue towards or away from it, and the effects of all cells add up to the whole change.
 
-    All combinations are scored. The score is the effect beyond the slice's proportional part of the change, over the
-    square root of its size, so that neither the whole company nor a single odd invoice wins by default. Once a slice is
-    chosen its lines are taken out and the search repeats, so no effect is counted twice, and a later slice's figures
+    The best of all combinations is found. The score is the effect beyond the slice's proportional part of the change,
+    over the square root of its size, so that neither the whole company nor one odd invoice wins by default. A chosen
+    slice's lines are taken out before the search repeats, so no effect is counted twice, and a later slice's figures
     leave out the earlier slices. ``unexplained_pp`` is what remains of the change after each of them.
     """
-    lines = with_report_names(fact.where(periods.in_either()), "channel", "region")
-    sides = (("prior", periods.in_comparison()), ("current", periods.in_current()))
+    if slices < 1:
+        raise ValueError("slices must be at least 1")
+    remaining, change = _cell_effects(fact, periods)
+    direction = -1 if change < 0 else 1
+
+    chosen, unexplained, unclaimed = [], change, 1.0
+    for place in range(1, slices + 1):
+        scored = remaining.withColumns({
+            "push": direction * F.col("effect_pp"),
+            "gain": direction * (F.col("effect_pp") - unexplained / unclaimed * F.col("size")),
+        })
+        best, winner = _best_slice(scored)
+        if winner:
+            unexplained, unclaimed = unexplained - winner.effect_pp, unclaimed - winner.size
+            remaining = remaining.where(~_is_inside(winner))
+        chosen.append(best.withColumns({"place": F.lit(place), "unexplained_pp": F.lit(unexplained)}))
+        if not winner or unclaimed <= 0:
+            break
+
+    explanation = union_all(chosen).select(
+        "place",
+        _description().alias("slice"),
+        *DIMENSIONS,
+        "prior_revenue",
+        "current_revenue",
+        raw_pct("prior_gp", "prior_revenue").alias("prior_margin_pct"),
+        raw_pct("current_gp", "current_revenue").alias("current_margin_pct"),
+        "effect_pp",
+        F.lit(change).alias("margin_change_pp"),
+        "unexplained_pp",
+    )
+    return explanation.orderBy("place")
+
+
+def _cell_effects(fact: DataFrame, periods: ReportPeriods) -> tuple[DataFrame, float]:
+    """The finest cells with their ``effect_pp`` and ``size``, and the whole change. Without two margins, no cells."""
+    amounts = (
+        measures.sum_or_zero(value, in_month).alias(f"{side}_{name}")
+        for side, in_month in (("prior", periods.in_comparison()), ("current", periods.in_current()))
+        for name, value in (("revenue", "sales_amt"), ("gp", measures.line_gp()))
+    )
+    # Cost counts towards a cell's size as well as revenue, because tools are given away without any.
+    turnover = sum(F.expr(f"double(abs({side}_revenue) + abs({side}_revenue - {side}_gp))") for side in ("prior", "current"))
     cells, totals = stage_and_measure(
-        lines.groupBy(*dimensions).agg(*(
-            measures.sum_or_zero(value, in_month).cast("double").alias(f"{side}_{name}")
-            for side, in_month in sides
-            for name, value in (("revenue", "sales_amt"), ("gp", measures.line_gp()))
-        )),
+        with_report_names(fact.where(periods.in_either()), "channel", "region").groupBy(*DIMENSIONS).agg(*amounts),
         "margin-cells",
-        size=F.sum(_turnover()),
-        **{name: F.sum(name) for name in _AMOUNTS},
+        turnover=F.sum(turnover),
+        **{name: F.sum(name).cast("double") for name in _AMOUNTS},
     )
-    comparable = bool(totals["prior_revenue"] and totals["current_revenue"])
-    if not comparable:
-        cells, totals = cells.limit(0), dict.fromkeys(totals, 1.0)
+    if not (totals["prior_revenue"] and totals["current_revenue"]):
+        return cells.limit(0).withColumns({"effect_pp": F.lit(0.0), "size": F.lit(0.0)}), 0.0
     prior_margin = totals["prior_gp"] / totals["prior_revenue"]
-    change = 100 * (totals["current_gp"] / totals["current_revenue"] - prior_margin)
 
     def surplus(side: str) -> Column:
         return 100 * (F.col(f"{side}_gp") - prior_margin * F.col(f"{side}_revenue")) / totals[f"{side}_revenue"]
 
-    remaining = cells.withColumns({"effect_pp": surplus("current") - surplus("prior"), "size": _turnover() / totals["size"]})
-    chosen, unexplained, unclaimed = [], change, 1.0
-    for place in range(1, max(slices, 1) + 1):
-        best = stage(_best_slice(remaining, dimensions, change, unexplained / unclaimed), "best-slice")
-        found = best.first()
-        if found:
-            unexplained, unclaimed = unexplained - found.effect_pp, unclaimed - found.size
-        chosen.append(best.withColumns({"place": F.lit(place), "unexplained_pp": F.lit(unexplained)}))
-        if not found or unclaimed <= 0:
-            break
-        remaining = remaining.where(~_is_inside(found, dimensions))
-
-    return (
-        union_all(chosen)
-        .select(
-            "place",
-            _description(dimensions).alias("slice"),
-            *dimensions,
-            "prior_revenue",
-            "current_revenue",
-            raw_pct("prior_gp", "prior_revenue").alias("prior_margin_pct"),
-            raw_pct("current_gp", "current_revenue").alias("current_margin_pct"),
-            "effect_pp",
-            F.lit(change).alias("margin_change_pp"),
-            "unexplained_pp",
-        )
-        .orderBy("place")
-    )
+    effects = {"effect_pp": surplus("current") - surplus("prior"), "size": turnover / totals["turnover"]}
+    change = 100 * (totals["current_gp"] / totals["current_revenue"] - prior_margin)
+    return stage(cells.withColumns(effects), "margin-effects"), change
+
 
+def _best_slice(cells: DataFrame) -> tuple[DataFrame, Row | None]:
+    """The best slice of all, as a table and as a row.
 
-def _turnover() -> Column:
-    """A cell's size. Cost counts as well as revenue, because tools are given away without any."""
-    return F.expr(
-        "abs(prior_revenue) + abs(prior_revenue - prior_gp) + abs(current_revenue) + abs(current_revenue - current_gp)"
+    Accounts are many, so their combinations are only formed where they could win: no slice within an account can
+    score more than the account's positive gains would at the smallest possible size.
+    """
+    grains = [list(grain) for length in range(len(SEGMENTS) + 1) for grain in combinations(SEGMENTS, length)]
+    segments = cells.groupBy(*SEGMENTS).agg(*measures.sums(*_ADDITIVE)).withColumn("parentname", F.lit(None).cast("string"))
+    best, winner = _top_scoring(_slices(segments, grains[1:]))
+
+    gain_needed = winner.score * math.sqrt(_SIZE_FLOOR) if winner else 0.0
+    contenders, found = stage_and_measure(
+        cells.groupBy("parentname").agg(F.sum(F.expr("greatest(gain, 0)")).alias("most")).where(F.col("most") >= gain_needed),
+        "contenders",
+        accounts=F.count("*"),
     )
+    if not found["accounts"]:
+        return best, winner
+    their_cells = lookup_join(cells, contenders, ["parentname"], "left_semi")
+    return _top_scoring(best.unionByName(_slices(their_cells, [[*grain, "parentname"] for grain in grains])))
 
 
-def _best_slice(cells: DataFrame, dimensions: Sequence[str], change: float, typical_effect: float) -> DataFrame:
-    """The top-scoring slice among those that moved margin the way it went. Of equal ones, the simplest wins."""
-    direction = -1 if change < 0 else 1
-    cube = cells.cube(*dimensions).agg(
-        F.array(*(F.grouping(name) == 0 for name in dimensions)).alias("fixed"),
-        *measures.sums(*_AMOUNTS, "effect_pp", "size"),
-    )
-    # A floor under the size keeps a tiny slice from winning on a large relative swing that hardly moves the total.
-    score = direction * (F.col("effect_pp") - typical_effect * F.col("size")) / F.sqrt(F.col("size") + 0.01)
+def _slices(cells: DataFrame, grains: list[list[str]]) -> DataFrame:
+    """The slices of these grains that pushed margin the way it went, with their scores."""
+    fixed = F.array(*(F.grouping(name) == 0 for name in DIMENSIONS))
+    totals = cells.groupingSets(grains, *DIMENSIONS).agg(fixed.alias("fixed"), *measures.sums(*_ADDITIVE))
+    score = F.col("gain") / F.sqrt(F.col("size") + _SIZE_FLOOR)
+    return totals.where(F.col("push") > _NOTICEABLE_PP).withColumn("score", F.rint(score * 1e9) / 1e9)
+
+
+def _top_scoring(slices: DataFrame) -> tuple[DataFrame, Row | None]:
+    """Of slices with equal scores, the one with the fewest conditions wins."""
     conditions = F.size(F.array_remove("fixed", False))
-    return (
-        cube.where((direction * F.col("effect_pp") > _NOTICEABLE_PP) & (conditions > 0))
-        .orderBy(F.round(score, 9).desc(), conditions, F.desc("fixed"), *ascending(dimensions))
-        .limit(1)
-    )
+    best = stage(slices.orderBy(F.desc("score"), conditions, F.desc("fixed"), *ascending(DIMENSIONS)).limit(1), "slice")
+    return best, best.first()
 
 
-def _is_inside(found: Row, dimensions: Sequence[str]) -> Column:
-    tests = (F.col(name).eqNullSafe(found[name]) for name, fixed in zip(dimensions, found.fixed) if fixed)
+def _is_inside(winner: Row) -> Column:
+    tests = (F.col(name).eqNullSafe(winner[name]) for name, fixed in zip(DIMENSIONS, winner.fixed) if fixed)
     return reduce(operator.and_, tests)
 
 
-def _description(dimensions: Sequence[str]) -> Column:
+def _description() -> Column:
     """Names the fixed dimensions, which also tells a stored null from a dimension that was left open."""
     parts = (
         F.when(F.col("fixed")[index], F.concat(F.lit(f"{name} = "), F.coalesce(name, F.lit("(none)"))))
-        for index, name in enumerate(dimensions)
+        for index, name in enumerate(DIMENSIONS)
     )
     return F.concat_ws(", ", *parts)

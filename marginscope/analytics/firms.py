@@ -77,9 +77,8 @@ def similar_names(fact: DataFrame) -> DataFrame:
         .groupBy("parentname")
         .agg(measures.sum_or_zero("sales_amt").alias("revenue"))
         .select(normal_name("parentname").alias("text"), F.struct("parentname", "revenue").alias("account"))
-        .where(has_values("text"))
     )
-    names = stage(names, "account-names")
+    names = stage(names, "account-names").where(has_values("text"))
     one, other = names.toDF("text_a", "one"), names.toDF("text_b", "other")
     same = one.join(other, F.expr("text_a = text_b AND one.parentname < other.parentname"))
     near = one_edit_pairs(names.select("text").distinct()).join(one, "text_a").join(other, "text_b")

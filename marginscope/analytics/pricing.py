@@ -11,7 +11,8 @@ from marginscope.functions.columns import highest_first
 from marginscope.functions.months import is_valid_month, month_number
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
 from marginscope.operators.joins import lookup_join
-from marginscope.operators.ranking import interpolated_quantile, lower_median, rank_all, top_per_group, with_positions
+from marginscope.operators.quantiles import LOWER_MEDIAN, Quantile, group_quantiles
+from marginscope.operators.ranking import rank_all, top_per_group
 from marginscope.operators.shaping import with_report_names
 from marginscope.reports.periods import ReportPeriods
 from marginscope.reports.realization import RANK, opportunity_sums, realization_pct
@@ -47,20 +48,10 @@ def product_opportunity_by_month(fact: DataFrame, top_n: int = 20) -> DataFrame:
 def price_dispersion(fact: DataFrame) -> DataFrame:
     """The average and the exact 10th, 50th and 90th percentile of each item's unit prices, per customer tier."""
     keys = ["item_sn2", "customer_tier"]
-    prices = (
-        fact.where(has_unit_price())
-        .groupBy(*keys, quotient("sales_amt", "sales_qty").alias("price"))
-        .agg(measures.row_count(), measures.revenue(), measures.quantity())
-    )
-    return (
-        with_positions(prices, keys, "price")
-        .groupBy(*keys)
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            quotient(F.sum("revenue"), F.sum("total_qty")).alias("average_price"),
-            *(interpolated_quantile("price", percent / 100).alias(f"p{percent}") for percent in (10, 50, 90)),
-        )
-    )
+    bands = {f"p{percent}": Quantile(percent / 100) for percent in (10, 50, 90)}
+    lines = fact.where(has_unit_price()).withColumn("price", quotient("sales_amt", "sales_qty"))
+    groups = group_quantiles(lines, keys, "price", bands, totals=["sales_amt", "sales_qty"])
+    return groups.select(*keys, "row_count", quotient("sales_amt", "sales_qty").alias("average_price"), *bands)
 
 
 def underpriced_lines(fact: DataFrame, peer_floor_pct: int = 80) -> DataFrame:
@@ -74,8 +65,7 @@ def underpriced_lines(fact: DataFrame, peer_floor_pct: int = 80) -> DataFrame:
         _line_price().alias("unit_price"),
         F.expr("coalesce(sales_amt < cogs_amt, false)").alias("below_cost"),
     )
-    prices = lines.groupBy(*keys, "unit_price").agg(measures.row_count())
-    medians = with_positions(prices, keys, "unit_price").groupBy(*keys).agg(lower_median("unit_price").alias("peer_price"))
+    medians = group_quantiles(lines, keys, "unit_price", {"peer_price": LOWER_MEDIAN})
     return (
         lookup_join(lines, medians, keys)
         .withColumn("below_peers", F.col("unit_price") * 100 < F.col("peer_price") * peer_floor_pct)

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginscope.analytics import accounts, audit, explanations, firms, placements, pricing, products, sketches, trends
+from marginscope.analytics import (
+    accounts,
+    audit,
+    cube,
+    explanations,
+    firms,
+    placements,
+    pricing,
+    products,
+    sketches,
+    trends,
+)
 from marginscope.saved import AS_OF, fact_and_periods, fact_in, output_or_scratch, saved_query
 from marginscope.sources import MonthlyTable, Tables
 
@@ -48,7 +59,7 @@ def daily_margin_alerts(spark: SparkSession, folder: str) -> DataFrame:
 @saved_query
 def margin_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Margins and account counts for all combinations of month, channel, region and item group."""
-    return trends.margin_cube(fact_in(spark, folder))
+    return cube.margin_cube(fact_in(spark, folder))
 
 
 @saved_query

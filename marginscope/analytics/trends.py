@@ -10,13 +10,12 @@ from marginscope.functions.arithmetic import or_zero, pct, quotient, raw_pct, wi
 from marginscope.functions.measures import line_gp, sum_or_zero
 from marginscope.functions.months import is_valid_month, month_number, month_of, month_text
 from marginscope.functions.scopes import has_values, is_core, is_sales_region
-from marginscope.operators.ranking import lower_median_of, share_of
+from marginscope.operators.quantiles import LOWER_MEDIAN
+from marginscope.operators.ranking import share_of
 from marginscope.operators.shaping import union_all, with_report_names
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage
 
-CUBE_DIMENSIONS = ("period_month", "channel", "region", "master2")
-
 
 def _core_by_segment(fact: DataFrame) -> DataFrame:
     return with_report_names(fact.where(is_core()), "channel", "region")
@@ -150,59 +149,8 @@ def daily_margin_alerts(fact: DataFrame, baseline_days: int = 28, tolerance_pp:
     )
     recent = Window.partitionBy("region", "channel").orderBy(F.unix_date("txn_date")).rangeBetween(-baseline_days, -1)
     return (
-        daily.withColumn("recent", F.collect_list("margin_pct").over(recent))
-        .withColumns({"baseline_days": F.size("recent"), "baseline_pct": lower_median_of(F.col("recent"))})
+        daily.withColumn("recent", F.sort_array(F.collect_list("margin_pct").over(recent)))
+        .withColumns({"baseline_days": F.size("recent"), "baseline_pct": LOWER_MEDIAN.of_sorted(F.col("recent"))})
         .withColumn("is_alert", or_zero(F.expr("abs(margin_pct - baseline_pct)")) > tolerance_pp)
         .drop("recent")
     )
-
-
-def margin_cube(fact: DataFrame) -> DataFrame:
-    """Margins and exact account counts for every combination of month, channel, region and item group.
-
-    ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions that a row totals over, which tells totals from stored nulls.
-    Amounts roll up from the finest cells. Account counts do not add up, so they are found separately, without money.
-    """
-    lines = with_report_names(fact, "channel", "region")
-    amounts = ("row_count", "revenue", "gp", "core_revenue", "core_gp")
-    cells = lines.groupBy(*CUBE_DIMENSIONS).agg(
-        measures.row_count(),
-        measures.revenue(),
-        measures.gross_profit(),
-        measures.sum_where(is_core(), "sales_amt").alias("core_revenue"),
-        measures.sum_where(is_core(), line_gp()).alias("core_gp"),
-    )
-    money = cells.cube(*CUBE_DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *measures.sums(*amounts))
-    merged = (
-        union_all([money, _cube_customer_counts(lines)])
-        .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*measures.sums(*amounts, "customer_count"))
-    )
-    return merged.select(
-        "rolled_up",
-        *CUBE_DIMENSIONS,
-        "row_count",
-        "revenue",
-        "gp",
-        raw_pct("gp", "revenue").alias("blended_margin_pct"),
-        raw_pct("core_gp", "core_revenue").alias("core_margin_pct"),
-        or_zero("customer_count").alias("customer_count"),
-    )
-
-
-def _cube_customer_counts(lines: DataFrame) -> DataFrame:
-    """Distinct accounts in every cell of the cube.
-
-    Each account's finest cells, of which there are at most as many as the cube has, go to one task. There they are
-    rolled up one dimension at a time, dropping repeats after each step, and only the counts are shuffled again.
-    """
-    members = lines.where(has_values("parentname")).select("parentname", *CUBE_DIMENSIONS).distinct()
-    members = members.repartition("parentname").withColumn("rolled_up", F.lit(0).cast("bigint"))
-    for bit, dimension in enumerate(reversed(CUBE_DIMENSIONS)):
-        members = (
-            members.withColumn("step", F.explode(F.lit([0, 1 << bit])))
-            .withColumns({dimension: F.expr(f"if(step = 0, {dimension}, NULL)"), "rolled_up": F.expr("rolled_up + step")})
-            .drop("step")
-            .distinct()
-        )
-    return members.groupBy("rolled_up", *CUBE_DIMENSIONS).agg(measures.row_count("customer_count"))

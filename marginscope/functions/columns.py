@@ -22,3 +22,8 @@ def ascending(names: Iterable[str]) -> list[Column]:
 def highest_first(measure: str, ties: Iterable[str] = ()) -> list[Column]:
     """Sort keys for a ranking: the measure descending, then the tie-breakers ascending, nulls always last."""
     return [F.desc_nulls_last(measure), *ascending(ties)]
+
+
+def computed_once(costly: Column) -> Column:
+    """Make the optimiser evaluate a column once per row instead of copying it into every filter and join test."""
+    return F.explode(F.array(costly))

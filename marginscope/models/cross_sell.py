@@ -22,8 +22,8 @@ def recommend_groups(fact: DataFrame, cutoff: date | None = None, count: int = 5
     Where the subgroup offers too few, the groups most widely bought by all accounts follow. Only orders before the
     cutoff count; ``bought_later`` says whether the account then bought the group, for checking the model.
 
-    Accounts are never paired with all groups. One that has bought n groups is sure to find its recommendations among
-    the first n + ``count`` of a ranking, so it only looks up those places.
+    Accounts are never paired with all groups. Each notes the places that its own groups hold in a ranking, one number
+    per item group at most, and looks up only the first ``count`` places that are left.
     """
     is_history = F.col("txn_date") < day_or_today(cutoff)
     orders = stage(
@@ -41,11 +41,14 @@ def recommend_groups(fact: DataFrame, cutoff: date | None = None, count: int = 5
     owned = stage(history.select("parentname", "master2").distinct().join(main_subgroup, "parentname"), "owned-groups")
     members = owned.selectExpr("parentname", "master2", "posexplode(array(customer_subtype, NULL)) AS (circle, subgroup)")
     buyers = members.groupBy(*circle, "master2").agg(measures.row_count("buyers"))
-    rankings = rank_all(buyers, circle, highest_first("buyers", ["master2"]), "rank")
+    rankings = stage(rank_all(buyers, circle, highest_first("buyers", ["master2"]), "rank"), "group-rankings")
+    taken = F.collect_list("rank")
+    first_free = F.slice(F.array_except(F.sequence(F.lit(1), F.count("*") + count), taken), 1, count)
     places = (
-        members.groupBy("parentname", *circle)
-        .agg(measures.row_count("owned"))
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+        lookup_join(members, rankings, [*circle, "master2"])
+        .groupBy("parentname", *circle)
+        .agg(first_free.alias("ranks"))
+        .select("parentname", *circle, F.explode("ranks").alias("rank"))
     )
     candidates = (
         lookup_join(places, rankings, [*circle, "rank"], "inner")

@@ -1,13 +1,13 @@
-"""Top lists, shares, running totals and exact quantiles."""
+"""Top lists, shares, ranks and running totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, pct
 from marginscope.functions.columns import highest_first
 from marginscope.operators.joins import lookup_join
@@ -15,10 +15,19 @@ from marginscope.sources.scratch import stage
 
 
 def top_by_revenue(groups: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The groups with the highest ``revenue``, in order. Each task keeps only its own best, so nothing is fully sorted."""
+    """The groups with the highest ``revenue``, in order. Each task keeps only its best, so nothing is fully sorted."""
     return groups.orderBy(*highest_first("revenue", keys)).limit(limit)
 
 
+def lines_of_top_groups(lines: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The lines of the ``limit`` groups with the highest revenue.
+
+    A distinct count shuffles nearly every line. Finding the winners first, by a plain sum, confines it to theirs.
+    """
+    winners = top_by_revenue(lines.groupBy(*keys).agg(measures.revenue()), keys, limit)
+    return lookup_join(lines, F.broadcast(winners), keys, "left_semi")
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int, rank: str = "place"
 ) -> DataFrame:
@@ -48,36 +57,41 @@ def running_totals(
     sort order, each range is summed by itself, and a group that spans several ranges carries the sums of the earlier
     ones over. ``order`` must be unique within a group, and the amounts must not be null.
     """
+    columns = rows.columns
+    if not groups:
+        rows, groups = rows.withColumn("_all", F.lit(0)), ["_all"]
     # Range bounds come from a sample, so the rows are staged to make both readers below see the same cut.
-    ranged = rows.repartitionByRange(*groups, *order).withColumns(
-        {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0).alias("_all"), *groups)}
-    )
-    ranged = stage(ranged, "ranges")
+    ranged = stage(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()), "ranges")
 
-    whole_group = Window.partitionBy("_group")
-    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*groups).orderBy("_range")
+    earlier_ranges = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        ranged.groupBy(*groups, "_range")
+        .agg(*measures.sums(*amounts))
         .select(
-            "_group",
+            *groups,
             "_range",
-            F.count("*").over(whole_group).alias("_spanned"),
+            F.count("*").over(all_ranges).alias("_spanned"),
             *(F.sum(name).over(earlier_ranges).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(whole_group).alias(f"_total_{name}") for name in amounts),
+            *(F.sum(name).over(all_ranges).alias(f"_total_{name}") for name in amounts),
         )
         .where("_spanned > 1")
     )
 
+    piece = Window.partitionBy(*groups, "_range").orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = ranged.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"_so_far_{name}") for name in amounts),
+        *(F.sum(name).over(whole_piece).alias(f"_piece_{name}") for name in amounts),
+    )
     # Only the first and the last group of a range can reach beyond it, so this holds at most two rows per range.
-    joined = lookup_join(ranged, F.broadcast(carried), ["_group", "_range"])
-    piece = Window.partitionBy("_group", "_range").orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, 0)
-    all_of_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return joined.select(
-        *rows.columns,
-        *((or_zero(f"_before_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in amounts),
-        *(F.coalesce(f"_total_{name}", F.sum(name).over(all_of_piece)).alias(f"total_{name}") for name in amounts),
+    return lookup_join(local, F.broadcast(carried), [*groups, "_range"]).select(
+        *columns,
+        *((or_zero(f"_before_{name}") + F.col(f"_so_far_{name}")).alias(f"running_{name}") for name in amounts),
+        *(F.coalesce(f"_total_{name}", f"_piece_{name}").alias(f"total_{name}") for name in amounts),
     )
 
 
@@ -87,30 +101,3 @@ def rank_all(
     """Number all rows of each group from 1, however large it is, with ``running_totals`` of any amounts."""
     counted = running_totals(rows.withColumn("_one", F.lit(1)), groups, order, ["_one", *amounts])
     return counted.withColumnRenamed("running__one", rank).drop("_one", "total__one")
-
-
-def with_positions(value_counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Prepare rows of group, distinct value and ``row_count`` for the two exact quantile aggregates below."""
-    return running_totals(value_counts, groups, [F.asc(value)], ["row_count"])
-
-
-def lower_median(value: str) -> Column:
-    """Aggregate over ``with_positions``: the middle value, or the lower of the two middle values."""
-    return _value_at(value, F.expr("(total_row_count - 1) DIV 2"))
-
-
-def interpolated_quantile(value: str, fraction: float) -> Column:
-    """Aggregate over ``with_positions``: the value at ``fraction * (n - 1)``, interpolated between its neighbours."""
-    position = (F.col("total_row_count") - 1) * Decimal(str(fraction))
-    below, above = _value_at(value, F.floor(position)), _value_at(value, F.ceil(position))
-    return below + (above - below) * F.max((position % 1).cast("double"))
-
-
-def lower_median_of(values: Column) -> Column:
-    """The lower median of a short array; null if it is empty."""
-    return F.get(F.sort_array(values), F.floor((F.size(values) - 1) / 2).cast("int"))
-
-
-def _value_at(value: str, position: Column) -> Column:
-    """The value that stands at a position, counted from 0, once the group is sorted."""
-    return F.min(F.when(F.col("running_row_count") > position, F.col(value)))

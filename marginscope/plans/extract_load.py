@@ -24,7 +24,8 @@ class ExtractStore:
 
     def load(self, extract: DataFrame) -> None:
         """Take in the records whose ``record_id`` is in neither table yet, which also completes a stopped load."""
-        unseen = extract.join(self.records().select("record_id"), "record_id", "left_anti")
+        # Parsing costs far more than reading, so the records are spread out however few files they came in.
+        unseen = extract.repartition("record_id").join(self.records().select("record_id"), "record_id", "left_anti")
         with staged_briefly(parse_extract(unseen), "parsed-extract") as parsed:
             self.loaded.append(parsed.where(F.col("status") == LOADED))
             self.quarantine.append(parsed.where(F.col("status") != LOADED))

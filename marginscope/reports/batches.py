@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.columns import highest_first
+from marginscope.functions.columns import computed_once, highest_first
 from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
 from marginscope.functions.text import fold_case, matches_prepared, null_if_empty, prepared_search
@@ -95,7 +95,7 @@ def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | Non
     asked = _by_month_age(requests_for(settled, "account_history"), today).select(
         "request_id", "first_month", "asked_age", prepared_search("account_name").alias("search")
     )
-    lookup_columns = {"age": _month_age(today), "folded_name": fold_case("parentname")}
+    lookup_columns = {"age": _month_age(today), "folded_name": computed_once(fold_case("parentname"))}
     is_asked = _is_asked_month() & matches_prepared("folded_name", "search")
     lines = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.maximum, today).withColumns(lookup_columns)
     history = customer_months(lines.join(asked, is_asked, "left_semi")).withColumns(lookup_columns)

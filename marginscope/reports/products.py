@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marginscope.functions import measures
 from marginscope.functions.scopes import is_order
 from marginscope.operators.filters import narrow
-from marginscope.operators.ranking import top_by_revenue
+from marginscope.operators.ranking import lines_of_top_groups, top_by_revenue
 from marginscope.reports.limits import PRODUCT_ROWS
 from marginscope.reports.periods import ReportPeriods, one_month
 
@@ -37,4 +37,6 @@ def product_performance(
     Returns are left out, not netted. The search text may match the item's code, name or group.
     """
     orders = narrow(one_month(fact, period_month, periods).where(is_order()), product_search=product_search)
-    return top_by_revenue(product_months(orders), PRODUCT_KEYS, PRODUCT_ROWS.settle(limit)).select(*PRODUCT_COLUMNS)
+    limit = PRODUCT_ROWS.settle(limit)
+    best = product_months(lines_of_top_groups(orders, PRODUCT_KEYS, limit))
+    return top_by_revenue(best, PRODUCT_KEYS, limit).select(*PRODUCT_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from marginscope.functions.columns import computed_once
 from marginscope.functions.months import is_valid_month
 from marginscope.sources.schemas import AMOUNT, BUSINESS_COLUMNS, FLAG, TEXT, schema_of
 
@@ -21,6 +22,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _AMOUNT_TEXT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
+_MAY_HOLD_BARE_NUMBER = r":\s*+[-0-9]"
+
 # Everything up to the next number outside a string, and then that number, provided it stands where a value may end.
 _NEXT_BARE_NUMBER = (
     r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
@@ -34,10 +37,9 @@ def parse_extract(extract: DataFrame) -> DataFrame:
     The status is the first fault found, or LOADED. The business columns are null unless the record is loaded.
     Missing keys and JSON nulls are valid nulls, and unknown keys are ignored.
     """
-    # A generator is a barrier for the optimiser, which would otherwise parse once for each test that is pushed down.
-    parsed = extract.select("*", F.explode(F.array(_parse_with_end_mark(F.col("payload")))).alias("_parsed"))
+    parsed = extract.withColumn("_parsed", computed_once(_parse_with_end_mark(F.col("payload"))))
     record, end_mark = F.get("_parsed", 0), F.get("_parsed", 1)["ITEM_NAME"]
-    is_one_object = record.isNotNull() & end_mark.eqNullSafe(F.md5("payload"))
+    is_one_object = record.isNotNull() & end_mark.eqNullSafe(_digest(F.col("payload")))
 
     def fails(data_type: DataType, test) -> Column:
         names = [name.upper() for name, declared in BUSINESS_COLUMNS.items() if declared == data_type]
@@ -67,9 +69,14 @@ def _parse_with_end_mark(payload: Column) -> Column:
     if the payload is exactly one value does that object come back as the second element.
     """
     quoted = F.regexp_replace(payload, _NEXT_BARE_NUMBER, '$1"$2"')
-    marked = F.concat(F.lit("["), quoted, F.lit(',{"ITEM_NAME":"'), F.md5(payload), F.lit('"}]'))
+    quoted = F.when(payload.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(payload)
+    marked = F.concat(F.lit("["), quoted, F.lit(',{"ITEM_NAME":"'), _digest(payload), F.lit('"}]'))
     return F.from_json(marked, ArrayType(PAYLOAD_SCHEMA), _STRICT_JSON)
 
 
+def _digest(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
+
+
 def _is_real_date(text: Column) -> Column:
     return text.rlike(_DATE_TEXT) & ~text.startswith("0000") & text.try_cast("date").isNotNull()

@@ -59,6 +59,6 @@ def discount_alerts_job(
 
     def apply(entries: DataFrame) -> None:
         with staged_briefly(alerts_among(entries), "alerts") as alerts:
-            append_unseen(table, alerts, "change_id")
+            append_unseen(table, alerts, ["change_id"])
 
     return StreamJob(sales, output, apply, table.read, reduce=lambda batch: batch.distinct())

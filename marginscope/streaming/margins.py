@@ -52,9 +52,11 @@ def daily_sales_job(fact: DataFrame, output: str) -> StreamJob:
     A digest of every distinct row is stored by month of sale, and the totals of the months in a batch are then derived
     from those rows again. Copies within a batch collapse before they are shuffled.
     """
-    content = F.to_json(F.struct(*(name for name in fact.columns if name != "loaded_at")))
+    # A hash skips nulls, so each column also says whether it is one. Two hashes with different seeds make 128 bits.
+    content = [part for name in fact.columns if name != "loaded_at" for part in (F.col(name), F.isnull(name))]
     lines = fact.where(has_values("txn_date")).select(
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        "line_id",
+        *(F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in (1, 2)),
         "txn_date",
         F.col("price_branch_region").alias("region"),
         "sales_amt",
@@ -71,7 +73,7 @@ def daily_sales_job(fact: DataFrame, output: str) -> StreamJob:
     days = StoredTable(spark, f"{output}/days", daily_totals(lines).schema, by_month_of("txn_date"))
 
     def apply(rows: DataFrame) -> None:
-        if months := append_unseen(seen, rows, "digest"):
+        if months := append_unseen(seen, rows, ["line_id", "digest_1", "digest_2"]):
             days.replace(months, daily_totals(seen.read(months)))
 
     return StreamJob(lines, output, apply, days.read, reduce=lambda batch: batch.distinct())

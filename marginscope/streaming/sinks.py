@@ -53,12 +53,12 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], keep: Colum
         table.replace(partitions, others.unionByName(rows if keep is None else rows.where(keep)))
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, key: str) -> set[str]:
-    """Append the rows whose key is not stored yet, and return the partitions of all the rows.
+def append_unseen(table: StoredTable, rows: DataFrame, keys: list[str]) -> set[str]:
+    """Append the rows whose keys are not stored yet, and return the partitions of all the rows.
 
-    The key must be unique among the rows and determine the partition.
+    The keys must be unique among the rows and determine the partition.
     """
     if partitions := table.partitions_of(rows):
-        table.append(rows.join(table.read(partitions), key, "left_anti"))
+        table.append(rows.join(table.read(partitions), keys, "left_anti"))
         table.compact()
     return partitions

@@ -17,6 +17,7 @@ from marginscope.operators.components import connected_components
 from marginscope.operators.cooccurrence import frequent_pairs
 from marginscope.operators.hierarchy import resolve_roots, subtree_totals
 from marginscope.operators.joins import asof_join, latest_per_key
+from marginscope.operators.quantiles import LOWER_MEDIAN, Quantile, group_quantiles
 from marginscope.operators.spelling import one_edit_pairs
 from tests.support import assert_same_rows, rows_of, table_of
 
@@ -66,16 +67,17 @@ def test_top_lists_of_any_length(spark, limit):
 
 
 @pytest.mark.usefixtures("many_ranges")
-def test_quantiles_are_exact(spark):
+@pytest.mark.parametrize("largest_sorted", [0, 100, 1000], ids=["all counted", "hot group counted", "all sorted"])
+def test_quantiles_are_exact(spark, largest_sorted):
     rows = [*skewed_rows(500), ("single", 0, 7), ("pair", 0, 1), ("pair", 1, 4)]
     expected = []
     for group, members in by_group(rows).items():
-        values = sorted(row[2] for row in members)
-        expected.append((group, values[(len(values) - 1) // 2], *map(float, np.quantile(values, [0.1, 0.5, 1]))))
-    counts = table_of(spark, rows, "g string, id long, v long").groupBy("g", "v").agg(F.count("*").alias("row_count"))
-    quantiles = (ranking.interpolated_quantile("v", fraction) for fraction in (0.1, 0.5, 1))
-    found = ranking.with_positions(counts, ["g"], "v").groupBy("g").agg(ranking.lower_median("v"), *quantiles)
-    assert_same_rows(rows_of(found), expected)
+        values, id_sum = sorted(row[2] for row in members), sum(row[1] for row in members)
+        interpolated = map(float, np.quantile(values, [0.1, 0.5, 1]))
+        expected.append((group, len(values), id_sum, values[(len(values) - 1) // 2], *interpolated))
+    wanted = {"median": LOWER_MEDIAN, "low": Quantile(0.1), "middle": Quantile(0.5), "top": Quantile(1)}
+    table = table_of(spark, rows, "g string, id long, v long")
+    assert_same_rows(rows_of(group_quantiles(table, ["g"], "v", wanted, ["id"], largest_sorted)), expected)
 
 
 def test_asof_join_takes_the_latest_entry_even_if_its_value_is_null(spark):
