@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
 from marginscope.functions.columns import computed_once, highest_first
-from marginscope.functions.measures import line_gp, sum_or_zero
+from marginscope.functions.measures import GP, SALES, amount_or_zero, amount_sum, sum_or_zero, sum_where
 from marginscope.functions.months import day_or_today, is_valid_month, month_number, month_text
-from marginscope.functions.scopes import has_values, is_core, is_goods, is_order, is_sale
+from marginscope.functions.scopes import has_values, is_core, is_goods, is_order, is_placement, is_sale
 from marginscope.operators.quantiles import LOWER_MEDIAN
 from marginscope.operators.ranking import rank_all, top_per_group
 from marginscope.operators.shaping import with_report_names
@@ -80,8 +80,8 @@ def trailing_margin(fact: DataFrame, months: int = 12) -> DataFrame:
     is_purchase = F.col("is_lapse") == 0
     monthly = events.groupBy("parentname", "month").agg(
         F.bool_or(is_purchase).alias("traded"),
-        measures.sum_where(is_purchase, "revenue").alias("revenue"),
-        measures.sum_where(is_purchase, "gp").alias("gp"),
+        sum_where("revenue", is_purchase).alias("revenue"),
+        sum_where("gp", is_purchase).alias("gp"),
         sum_or_zero(F.when(is_purchase, 1).otherwise(-1), has_values("item_sn2")).alias("product_change"),
     )
     by_month = Window.partitionBy("parentname").orderBy("month")
@@ -142,15 +142,50 @@ def revenue_movement(fact: DataFrame) -> DataFrame:
     return known.select(month_text("month").alias("period_month"), "movement", "accounts", "revenue", "prior_revenue")
 
 
+def cohort_retention(fact: DataFrame) -> DataFrame:
+    """How many of the accounts that started in each month still order so many months on, and what they bring in.
+
+    An account starts with its first order or tools. Those that got tools in that first month form cohorts of their own,
+    which shows whether tools keep accounts. A month in which nobody of a cohort ordered or got tools has no row.
+    """
+    by_month = Window.partitionBy("parentname").orderBy("period_month")
+    cohort = ["first_month", "started_with_tools"]
+    ages = (
+        fact.where((is_order() | is_placement()) & has_values("parentname") & is_valid_month())
+        .groupBy("parentname", "period_month")
+        .agg(
+            (F.count_if(is_placement()) > 0).alias("placed"),
+            amount_sum(SALES, is_order()).alias("revenue"),
+            amount_sum(GP, is_order()).alias("gp"),
+        )
+        .withColumns({
+            "first_month": F.first("period_month").over(by_month),
+            "started_with_tools": F.first("placed").over(by_month),
+        })
+        .groupBy(*cohort, "period_month")
+        .agg(measures.row_count("seen"), F.count("revenue").alias("ordering_accounts"), *measures.sums("revenue", "gp"))
+        .withColumn("cohort_accounts", F.first("seen").over(Window.partitionBy(*cohort).orderBy("period_month")))
+    )
+    return ages.select(
+        *cohort,
+        (month_number() - month_number("first_month")).alias("months_on"),
+        "cohort_accounts",
+        "ordering_accounts",
+        raw_pct("ordering_accounts", "cohort_accounts").alias("retention_pct"),
+        "revenue",
+        "gp",
+    )
+
+
 def profit_concentration(fact: DataFrame) -> DataFrame:
     """All accounts by lifetime GP after tool costs. The cumulative share passes 100 if some accounts lose money."""
     accounts = (
         fact.where(has_values("parentname"))
         .groupBy("parentname")
         .agg(
-            sum_or_zero("sales_amt").alias("revenue"),
-            sum_or_zero(line_gp()).alias("gp"),
-            sum_or_zero(line_gp(), F.col("is_tfa")).alias("tfa_gp"),
+            amount_or_zero(SALES).alias("revenue"),
+            amount_or_zero(GP).alias("gp"),
+            amount_or_zero(GP, F.col("is_tfa")).alias("tfa_gp"),
         )
     )
     return rank_all(accounts, [], highest_first("gp", ["parentname"]), "place", ["gp"]).select(

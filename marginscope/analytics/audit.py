@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginscope.analytics.firms import top_parents
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
-from marginscope.functions.measures import line_gp, sum_or_zero, sum_where
+from marginscope.functions.measures import GP, SALES, amount_or_zero, amount_sum, sum_or_zero
 from marginscope.functions.months import is_valid_month, month_of
 from marginscope.functions.scopes import CHANNELS, has_values
+from marginscope.operators.joins import lookup_join
 from marginscope.operators.shaping import with_report_names
+from marginscope.sources import Tables
+from marginscope.sources.ledger import current_lines
 
 _FLAGS = ("is_tfa", "is_service", "is_period_crossover")
 
@@ -41,7 +45,7 @@ def quality_audit(fact: DataFrame) -> DataFrame:
         F.count_if(~has_values(*_FLAGS)).alias("null_flag_rows"),
         F.count_if(F.expr("coalesce(trim(parentname), '') = ''")).alias("no_account_rows"),
         F.count_if(uncosted).alias("no_cost_rows"),
-        sum_or_zero("sales_amt", uncosted).alias("uncosted_revenue"),
+        amount_or_zero(SALES, uncosted).alias("uncosted_revenue"),
         F.count_if(misdated).alias("misdated_rows"),
         F.count_if(~known_channel).alias("odd_channel_rows"),
     )
@@ -88,9 +92,9 @@ def late_row_restatement(fact: DataFrame, closing_day: int = 4) -> DataFrame:
         .groupBy("period_month", "region")
         .agg(
             F.count_if(~F.col("on_time")).alias("late_rows"),
-            sum_where(F.col("on_time"), "sales_amt").alias("revenue_at_close"),
+            amount_sum(SALES, F.col("on_time")).alias("revenue_at_close"),
             measures.revenue("final_revenue"),
-            sum_where(F.col("on_time"), line_gp()).alias("gp_at_close"),
+            amount_sum(GP, F.col("on_time")).alias("gp_at_close"),
             measures.gross_profit("final_gp"),
         )
     )
@@ -98,3 +102,30 @@ def late_row_restatement(fact: DataFrame, closing_day: int = 4) -> DataFrame:
         "margin_at_close_pct": raw_pct("gp_at_close", "revenue_at_close"),
         "final_margin_pct": raw_pct("final_gp", "final_revenue"),
     }).drop("gp_at_close", "final_gp")
+
+
+def ledger_faults(tables: Tables) -> DataFrame:
+    """Per month and fault, the current ledger lines that would enter the margin table unattributed or misattributed.
+
+    Building the table never rejects a line: an unknown id only leaves columns null, and any agreement id makes a line
+    TFA. This is the check to run before a merge. A line is counted under each fault that it has.
+    """
+    agreements = tables.agreements.selectExpr("*", "true AS has_agreement").withColumnRenamed("parentname", "holder")
+    lines = (
+        lookup_join(current_lines(tables.changes), top_parents(tables.accounts), ["account_id"])
+        .join(tables.products.selectExpr("product_id", "true AS has_product"), "product_id", "left")
+        .join(tables.branches.selectExpr("branch_id", "true AS has_branch"), "branch_id", "left")
+        .join(agreements, "agreement_id", "left")
+    )
+    tests = {
+        "UNKNOWN_ACCOUNT": "status IS NULL",
+        "ACCOUNT_IN_LOOP": "status = 'LOOP'",
+        "UNKNOWN_PRODUCT": "has_product IS NULL",
+        "UNKNOWN_BRANCH": "has_branch IS NULL",
+        "UNKNOWN_AGREEMENT": "agreement_id IS NOT NULL AND has_agreement IS NULL",
+        "AGREEMENT_OF_OTHER_ACCOUNT": "holder != parentname",
+        "OUTSIDE_AGREEMENT_TERM": "txn_date < start_date OR txn_date > end_date",
+    }
+    faults = F.array(*(F.when(F.expr(test), fault) for fault, test in tests.items()))
+    faulty = lines.withColumn("fault", F.explode(faults)).where(has_values("fault"))
+    return faulty.groupBy("period_month", "fault").agg(measures.row_count(), measures.revenue(), measures.cogs())

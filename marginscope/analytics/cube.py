@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
+from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators.shaping import union_all, with_report_names
 
@@ -36,8 +37,8 @@ def margin_cube(fact: DataFrame) -> DataFrame:
         measures.row_count(),
         measures.revenue(),
         measures.gross_profit(),
-        measures.sum_where(is_core(), "sales_amt").alias("core_revenue"),
-        measures.sum_where(is_core(), measures.line_gp()).alias("core_gp"),
+        amount_sum(SALES, is_core()).alias("core_revenue"),
+        amount_sum(GP, is_core()).alias("core_gp"),
     )
     firsts = [f"first_{rolled_up}" for rolled_up in range(2 ** len(DIMENSIONS))]
     cells = union_all([money, _first_appearances(lines)]).groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS, *firsts))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
 from marginscope.functions.columns import ascending
+from marginscope.functions.measures import GP, SALES, amount_or_zero
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.shaping import union_all, with_report_names
 from marginscope.reports.periods import ReportPeriods
@@ -78,12 +79,14 @@ def explain_margin_change(fact: DataFrame, periods: ReportPeriods, slices: int =
 def _cell_effects(fact: DataFrame, periods: ReportPeriods) -> tuple[DataFrame, float]:
     """The finest cells with their ``effect_pp`` and ``size``, and the whole change. Without two margins, no cells."""
     amounts = (
-        measures.sum_or_zero(value, in_month).alias(f"{side}_{name}")
+        amount_or_zero(value, in_month).alias(f"{side}_{name}")
         for side, in_month in (("prior", periods.in_comparison()), ("current", periods.in_current()))
-        for name, value in (("revenue", "sales_amt"), ("gp", measures.line_gp()))
+        for name, value in (("revenue", SALES), ("gp", GP))
     )
     # Cost counts towards a cell's size as well as revenue, because tools are given away without any.
-    turnover = sum(F.expr(f"double(abs({side}_revenue) + abs({side}_revenue - {side}_gp))") for side in ("prior", "current"))
+    turnover = F.expr(
+        "abs(prior_revenue) + abs(prior_revenue - prior_gp) + abs(current_revenue) + abs(current_revenue - current_gp)"
+    ).cast("double")
     cells, totals = stage_and_measure(
         with_report_names(fact.where(periods.in_either()), "channel", "region").groupBy(*DIMENSIONS).agg(*amounts),
         "margin-cells",
@@ -109,14 +112,14 @@ def _best_slice(cells: DataFrame) -> tuple[DataFrame, Row | None]:
     score more than the account's positive gains would at the smallest possible size.
     """
     grains = [list(grain) for length in range(len(SEGMENTS) + 1) for grain in combinations(SEGMENTS, length)]
-    segments = cells.groupBy(*SEGMENTS).agg(*measures.sums(*_ADDITIVE)).withColumn("parentname", F.lit(None).cast("string"))
+    any_account = F.lit(None).cast("string").alias("parentname")
+    segments = cells.groupBy(*SEGMENTS).agg(any_account, *measures.sums(*_ADDITIVE))
     best, winner = _top_scoring(_slices(segments, grains[1:]))
 
     gain_needed = winner.score * math.sqrt(_SIZE_FLOOR) if winner else 0.0
+    accounts = cells.groupBy("parentname").agg(F.sum(F.expr("greatest(gain, 0)")).alias("highest_gain"))
     contenders, found = stage_and_measure(
-        cells.groupBy("parentname").agg(F.sum(F.expr("greatest(gain, 0)")).alias("most")).where(F.col("most") >= gain_needed),
-        "contenders",
-        accounts=F.count("*"),
+        accounts.where(F.col("highest_gain") >= gain_needed), "contenders", accounts=F.count("*")
     )
     if not found["accounts"]:
         return best, winner

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero
+from marginscope.functions.measures import SALES, amount_or_zero
 from marginscope.functions.scopes import has_values
 from marginscope.functions.text import normal_name, null_if_empty
 from marginscope.operators.components import connected_components, link_sharers
@@ -62,10 +63,14 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     )
     components = connected_components(link_sharers(shared).unionByName(parentage)).toDF("account_id", "component")
     members = accounts.join(components, "account_id", "left").select(
-        "account_id", F.coalesce("component", "account_id").alias("group_id"), F.isnull("parent_account_id").alias("is_top")
+        "account_id",
+        F.coalesce("component", "account_id").alias("group_id"),
+        F.isnull("parent_account_id").alias("is_top"),
     )
     members = stage(members, "firm-members")
-    groups = members.groupBy("group_id").agg(measures.row_count("group_size"), F.count_if("is_top").alias("top_accounts"))
+    groups = members.groupBy("group_id").agg(
+        measures.row_count("group_size"), F.count_if("is_top").alias("top_accounts")
+    )
     return lookup_join(members, groups, ["group_id"]).drop("is_top")
 
 
@@ -75,7 +80,7 @@ def similar_names(fact: DataFrame) -> DataFrame:
     names = (
         fact.where(has_values("parentname"))
         .groupBy("parentname")
-        .agg(measures.sum_or_zero("sales_amt").alias("revenue"))
+        .agg(amount_or_zero(SALES).alias("revenue"))
         .select(normal_name("parentname").alias("text"), F.struct("parentname", "revenue").alias("account"))
     )
     names = stage(names, "account-names").where(has_values("text"))
@@ -86,5 +91,9 @@ def similar_names(fact: DataFrame) -> DataFrame:
         "least(one, other) AS a", "greatest(one, other) AS b", "if(text_a = text_b, 0, 1) AS distance"
     )
     return pairs.selectExpr(
-        "a.parentname AS name_a", "b.parentname AS name_b", "distance", "a.revenue AS revenue_a", "b.revenue AS revenue_b"
+        "a.parentname AS name_a",
+        "b.parentname AS name_b",
+        "distance",
+        "a.revenue AS revenue_a",
+        "b.revenue AS revenue_b",
     )

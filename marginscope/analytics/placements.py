@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient, raw_pct
-from marginscope.functions.measures import line_gp, sum_or_zero, sum_where
+from marginscope.functions.measures import GP, NET_COST, QUANTITY, SALES, amount_or_zero, amount_sum, sum_or_zero
 from marginscope.functions.months import day_or_today, is_valid_month, month_number
 from marginscope.functions.placements import (
     LARGE_COST,
@@ -47,7 +47,7 @@ def conversion_history(fact: DataFrame, threshold: int = LARGE_COST) -> DataFram
             F.when(placed, F.col("price_branch_region")).alias("region"),
             placed.alias("placed"),
         )
-        .agg(sum_where(placed, line_gp()).alias("tfa_gp"), sum_where(~placed, "sales_amt").alias("revenue"))
+        .agg(amount_sum(GP, placed).alias("tfa_gp"), amount_sum(SALES, ~placed).alias("revenue"))
     )
     by_month = Window.partitionBy("customer").orderBy("month")
     this_month, last_month = by_month.rangeBetween(0, 0), by_month.rangeBetween(-1, -1)
@@ -68,8 +68,8 @@ def payback(fact: DataFrame) -> DataFrame:
         .groupBy("parentname", "period_month")
         .agg(
             F.bool_or(is_placement()).alias("placed"),
-            (-sum_or_zero(line_gp(), F.col("is_tfa"))).alias("tfa_cost"),
-            sum_or_zero(line_gp(), is_core()).alias("core_gp"),
+            amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
+            amount_or_zero(GP, is_core()).alias("core_gp"),
         )
     )
     so_far = Window.partitionBy("parentname").orderBy("period_month")
@@ -98,7 +98,8 @@ def payback(fact: DataFrame) -> DataFrame:
 def account_days(fact: DataFrame, trade: Column, *aggregates: Column) -> DataFrame:
     """One row per account and day with a tool delivery or with ``trade`` lines; ``placed`` marks the former."""
     lines = fact.where(has_values("parentname", "txn_date") & (is_tool_delivery() | trade))
-    return lines.groupBy("parentname", "txn_date").agg((F.count_if(is_tool_delivery()) > 0).alias("placed"), *aggregates)
+    placed = F.count_if(is_tool_delivery()) > 0
+    return lines.groupBy("parentname", "txn_date").agg(placed.alias("placed"), *aggregates)
 
 
 def sum_over_days(amount: str, first: int, last: int) -> Column:
@@ -107,8 +108,9 @@ def sum_over_days(amount: str, first: int, last: int) -> Column:
     Spark would add a sliding frame up anew for each row; the difference of two running sums costs one addition each.
     """
     by_day = Window.partitionBy("parentname").orderBy(F.unix_date("txn_date"))
-    until, before = (F.sum(amount).over(by_day.rangeBetween(Window.unboundedPreceding, end)) for end in (last, first - 1))
-    return or_zero(until) - or_zero(before)
+    until_last = F.sum(amount).over(by_day.rangeBetween(Window.unboundedPreceding, last))
+    before_first = F.sum(amount).over(by_day.rangeBetween(Window.unboundedPreceding, first - 1))
+    return or_zero(until_last) - or_zero(before_first)
 
 
 def days_to_first_order(fact: DataFrame) -> DataFrame:
@@ -116,8 +118,8 @@ def days_to_first_order(fact: DataFrame) -> DataFrame:
     days = account_days(
         fact,
         is_order(),
-        sum_where(is_tool_delivery(), "sales_qty").alias("tools"),
-        sum_where(is_order(), "sales_amt").alias("revenue"),
+        amount_sum(QUANTITY, is_tool_delivery()).alias("tools"),
+        amount_sum(SALES, is_order()).alias("revenue"),
     ).withColumn("ordered_on", F.when(has_values("revenue"), F.col("txn_date")))
     by_day = Window.partitionBy("parentname").orderBy("txn_date")
     followed = days.withColumns({
@@ -141,21 +143,18 @@ def revenue_lift(fact: DataFrame, span_days: int = 90, today: date | None = None
     days = account_days(
         fact,
         is_core(),
-        (-sum_or_zero(line_gp(), is_tool_delivery())).alias("placement_cost"),
-        sum_where(is_core(), "sales_amt").alias("revenue"),
-        sum_where(is_core(), line_gp()).alias("gp"),
+        amount_or_zero(NET_COST, is_tool_delivery()).alias("placement_cost"),
+        amount_sum(SALES, is_core()).alias("revenue"),
+        amount_sum(GP, is_core()).alias("gp"),
     )
     spans = {
         f"{amount}_{side}": sum_over_days(amount, first, last)
         for amount in ("revenue", "gp")
         for side, first, last in (("before", -span_days, -1), ("after", 1, span_days))
     }
-    is_complete = F.date_add("txn_date", span_days) < day_or_today(today)
-    return (
-        days.withColumns(spans)
-        .where("placed")
-        .select("parentname", F.col("txn_date").alias("placed_on"), "placement_cost", *spans, is_complete.alias("is_complete"))
-    )
+    compared = days.withColumns(spans).where("placed").withColumnRenamed("txn_date", "placed_on")
+    is_complete = F.date_add("placed_on", span_days) < day_or_today(today)
+    return compared.select("parentname", "placed_on", "placement_cost", *spans, is_complete.alias("is_complete"))
 
 
 def agreement_attainment(fact: DataFrame, agreements: DataFrame, today: date | None = None) -> DataFrame:
@@ -171,7 +170,7 @@ def agreement_attainment(fact: DataFrame, agreements: DataFrame, today: date | N
     running = (
         fact.where(has_values("parentname", "txn_date") & (F.col("is_tfa") | is_core()))
         .groupBy("parentname", "txn_date")
-        .agg(sum_or_zero("sales_amt", is_core()).alias("bought"), (-sum_or_zero(line_gp(), F.col("is_tfa"))).alias("cost"))
+        .agg(amount_or_zero(SALES, is_core()).alias("bought"), amount_or_zero(NET_COST, F.col("is_tfa")).alias("cost"))
         .withColumns({name: F.sum(name).over(so_far) for name in ("bought", "cost")})
     )
     ends = terms.selectExpr(
@@ -183,8 +182,12 @@ def agreement_attainment(fact: DataFrame, agreements: DataFrame, today: date | N
     )
     attained = (
         asof_join(ends, running, ["parentname"], day="day", since="txn_date")
-        .groupBy("agreement_id", "parentname", "term_months", F.expr("monthly_commitment * term_months").alias("committed_amt"))
-        .agg(sum_or_zero(F.expr("sign * bought")).alias("core_revenue"), sum_or_zero(F.expr("sign * cost")).alias("tfa_cost"))
+        .withColumn("committed_amt", F.expr("monthly_commitment * term_months"))
+        .groupBy("agreement_id", "parentname", "term_months", "committed_amt")
+        .agg(
+            sum_or_zero(F.expr("sign * bought")).alias("core_revenue"),
+            sum_or_zero(F.expr("sign * cost")).alias("tfa_cost"),
+        )
     )
     return attained.withColumn("attainment_pct", raw_pct("core_revenue", "committed_amt"))
 

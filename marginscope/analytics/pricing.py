@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
-from marginscope.functions.arithmetic import quotient, ratio
+from marginscope.functions.arithmetic import pct, quotient, ratio, raw_pct
 from marginscope.functions.columns import highest_first
-from marginscope.functions.months import is_valid_month, month_number
+from marginscope.functions.measures import COST, amount_sum
+from marginscope.functions.months import is_valid_month, month_number, month_text
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.quantiles import LOWER_MEDIAN, Quantile, group_quantiles
@@ -101,6 +102,33 @@ def cost_pass_through(fact: DataFrame) -> DataFrame:
     )
 
 
+def list_margin_erosion(fact: DataFrame, periods: ReportPeriods, months_back: int = 12) -> DataFrame:
+    """Items whose suggested price leaves a lower margin in the current month than it did ``months_back`` earlier.
+
+    Such an item loses margin even when nobody discounts it. ``increase_needed_pct`` is the rise in the suggested price
+    that would restore the earlier margin, and ``gp_at_stake`` what that rise would have brought in this month.
+    """
+    compared = ReportPeriods(periods.current, month_text(month_number(periods.current) - months_back))
+    items = (
+        fact.where(compared.in_either() & has_suggested_price() & has_values("item_sn2") & (F.col("cogs_amt") > 0))
+        .groupBy("item_sn2")
+        .agg(
+            amount_sum("suggested_amt", compared.in_comparison()).alias("list0"),
+            amount_sum(COST, compared.in_comparison()).alias("cost0"),
+            amount_sum("suggested_amt", compared.in_current()).alias("list1"),
+            amount_sum(COST, compared.in_current()).alias("cost1"),
+        )
+        .withColumn("gp_at_stake", quotient(F.expr("cost1 * list0 - list1 * cost0"), "cost0"))
+    )
+    return items.where("gp_at_stake > 0").select(
+        "item_sn2",
+        pct(F.expr("list0 - cost0"), "list0").alias("earlier_list_margin_pct"),
+        pct(F.expr("list1 - cost1"), "list1").alias("list_margin_pct"),
+        raw_pct("gp_at_stake", "list1").alias("increase_needed_pct"),
+        "gp_at_stake",
+    )
+
+
 def price_index(fact: DataFrame) -> DataFrame:
     """A chained Laspeyres index of prices and of costs per ledger category, starting from 100.
 
@@ -113,7 +141,9 @@ def price_index(fact: DataFrame) -> DataFrame:
         .groupBy("gl_code", "item_sn2", "period_month")
         .agg(measures.revenue(), measures.cogs(), measures.quantity())
         .withColumn("month", month_number())
-        .withColumns({f"prior_{name}": F.lag(name).over(by_month) for name in ("month", "revenue", "cogs", "total_qty")})
+        .withColumns(
+            {f"prior_{name}": F.lag(name).over(by_month) for name in ("month", "revenue", "cogs", "total_qty")}
+        )
     )
 
     def link(amount: str) -> Column:
@@ -125,7 +155,10 @@ def price_index(fact: DataFrame) -> DataFrame:
         .agg(measures.row_count("matched_items"), link("revenue").alias("price_link"), link("cogs").alias("cost_link"))
     )
     so_far = Window.partitionBy("gl_code").orderBy("period_month")
-    return links.withColumns({f"{name}_index": 100 * F.product(f"{name}_link").over(so_far) for name in ("price", "cost")})
+    return links.withColumns({
+        "price_index": 100 * F.product("price_link").over(so_far),
+        "cost_index": 100 * F.product("cost_link").over(so_far),
+    })
 
 
 def _line_price() -> Column:

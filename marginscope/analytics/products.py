@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient, without_noise
 from marginscope.functions.columns import highest_first
-from marginscope.functions.measures import sum_where
+from marginscope.functions.measures import COST, QUANTITY, SALES, amount_sum
 from marginscope.functions.scopes import has_unit_price, has_values, is_goods, is_order, is_sale
 from marginscope.operators.cooccurrence import frequent_pairs
 from marginscope.operators.ranking import top_per_group
@@ -41,9 +41,9 @@ def price_volume_bridge(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
         fact.where(periods.in_either() & has_unit_price() & has_values("cogs_amt"))
         .groupBy("item_sn2")
         .agg(*(
-            sum_where(in_month, column).alias(name + side)
+            amount_sum(column, in_month).alias(name + side)
             for side, in_month in (("0", periods.in_comparison()), ("1", periods.in_current()))
-            for name, column in (("sales", "sales_amt"), ("cost", "cogs_amt"), ("qty", "sales_qty"))
+            for name, column in (("sales", SALES), ("cost", COST), ("qty", QUANTITY))
         ))
         .withColumns({"prior_gp": or_zero(F.expr("sales0 - cost0")), "current_gp": or_zero(F.expr("sales1 - cost1"))})
     )
@@ -64,7 +64,7 @@ def price_volume_bridge(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
 
 
 def affinity_pairs(fact: DataFrame, min_invoices: int = 3) -> DataFrame:
-    """Items that share at least ``min_invoices`` invoices. A lift above 1 means more often than chance would have it."""
+    """Items that share at least ``min_invoices`` invoices. A lift above 1 means more often than by chance."""
     lines = fact.where(is_order() & has_values("item_sn2")).selectExpr("txn_id AS basket", "item_sn2 AS item")
     return frequent_pairs(lines, min_invoices).selectExpr(
         "item_a",
@@ -81,7 +81,7 @@ def match_returns(fact: DataFrame) -> DataFrame:
     days = (
         fact.where(is_goods() & has_values("parentname", "item_sn2", "txn_date") & (F.col("sales_amt") != 0))
         .groupBy("parentname", "item_sn2", "txn_date")
-        .agg((-sum_where(~is_sale(), "sales_amt")).alias("returned_amt"), sum_where(is_sale(), "sales_amt").alias("sold"))
+        .agg((-amount_sum(SALES, ~is_sale())).alias("returned_amt"), amount_sum(SALES, is_sale()).alias("sold"))
     )
     so_far = Window.partitionBy("parentname", "item_sn2").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
     matched = days.select(

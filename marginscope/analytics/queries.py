@@ -86,6 +86,12 @@ def late_row_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return audit.late_row_restatement(fact_in(spark, folder))
 
 
+@saved_query
+def ledger_fault_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger lines whose ids are unknown or whose agreement does not fit."""
+    return audit.ledger_faults(Tables(spark, folder))
+
+
 @saved_query
 def top_customers_by_margin(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's 20 most profitable sizeable accounts."""
@@ -110,6 +116,12 @@ def account_revenue_movement(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.revenue_movement(fact_in(spark, folder))
 
 
+@saved_query
+def account_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How long accounts keep ordering, by starting month and whether they started with tools."""
+    return accounts.cohort_retention(fact_in(spark, folder))
+
+
 @saved_query
 def customer_profit_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All accounts by lifetime profit, with its cumulative share."""
@@ -177,6 +189,12 @@ def cost_pass_through(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.cost_pass_through(fact_in(spark, folder))
 
 
+@saved_query
+def list_margin_erosion(spark: SparkSession, folder: str) -> DataFrame:
+    """Items whose suggested price has not kept up with their cost over the last year."""
+    return pricing.list_margin_erosion(*fact_and_periods(spark, folder))
+
+
 @saved_query
 def like_for_like_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Price and cost inflation per ledger category."""

@@ -31,7 +31,11 @@ def active_counts(fact: DataFrame) -> DataFrame:
     cells = (
         with_report_names(fact.where(is_core()), "region")
         .groupBy("period_month", "region")
-        .agg(measures.row_count(), _distinct_sketch("parentname").alias("accounts"), _distinct_sketch("item_sn2").alias("items"))
+        .agg(
+            measures.row_count(),
+            _distinct_sketch("parentname").alias("accounts"),
+            _distinct_sketch("item_sn2").alias("items"),
+        )
     )
     grain = F.when(F.grouping("period_month") == 1, "ALL").when(F.grouping("region") == 1, "MONTH")
     totals = cells.rollup("period_month", "region").agg(
@@ -75,7 +79,7 @@ def trailing_buyers(sketches: DataFrame, months: int = 12) -> DataFrame:
 def line_margin_quantiles(fact: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Estimated 5th, 50th and 95th percentile of the margins of single lines, per month and channel."""
     percents = (5, 50, 95)
-    margin = raw_pct(measures.line_gp(), "sales_amt")
+    margin = raw_pct(F.expr(measures.GP), "sales_amt")
     quantiles = F.percentile_approx(margin, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
     groups = (
         with_report_names(fact.where(is_order() & has_values("cogs_amt")), "channel")

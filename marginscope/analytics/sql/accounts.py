@@ -1,6 +1,17 @@
 """DuckDB statements of the account queries."""
 
-from marginscope.functions.sql import CORE, CURRENT, GOODS, GP, ORDER, VALID_MONTH, month_number, pct, raw_pct
+from marginscope.functions.sql import (
+    CORE,
+    CURRENT,
+    GOODS,
+    GP,
+    ORDER,
+    PLACEMENT,
+    VALID_MONTH,
+    month_number,
+    pct,
+    raw_pct,
+)
 
 TOP_CUSTOMERS_BY_MARGIN = f"""
 SELECT region, row_number() OVER (PARTITION BY region ORDER BY margin_pct DESC, revenue DESC, parentname) AS place,
@@ -15,8 +26,9 @@ QUALIFY place <= 20
 """
 
 ACCOUNT_PRODUCT_MIX = f"""
-SELECT parentname, master2, revenue, gp, {raw_pct("revenue", "sum(revenue) OVER (PARTITION BY parentname)")} AS share_pct,
-       distinct_products, last_bought, row_number() OVER (PARTITION BY parentname ORDER BY revenue DESC, master2) AS place
+SELECT parentname, master2, revenue, gp,
+       {raw_pct("revenue", "sum(revenue) OVER (PARTITION BY parentname)")} AS share_pct, distinct_products, last_bought,
+       row_number() OVER (PARTITION BY parentname ORDER BY revenue DESC, master2) AS place
 FROM (
     SELECT parentname, master2, sum(sales_amt) AS revenue, sum({GP}) AS gp,
            count(DISTINCT item_sn2) AS distinct_products, max(txn_date) FILTER (sales_amt > 0) AS last_bought
@@ -51,6 +63,26 @@ SELECT printf('%04d-%02d', n // 12, n % 12 + 1) AS period_month,
 FROM compared WHERE n <= (SELECT max(n) FROM months) GROUP BY ALL
 """
 
+ACCOUNT_COHORT_RETENTION = f"""
+WITH lines AS (
+    SELECT *, min(period_month) OVER (PARTITION BY parentname) AS first_month
+    FROM margin_fact WHERE ({ORDER} OR {PLACEMENT}) AND parentname IS NOT NULL AND {VALID_MONTH}
+), starts AS (
+    SELECT *, count(*) OVER (PARTITION BY first_month, started_with_tools) AS cohort_accounts
+    FROM (
+        SELECT parentname, first_month, bool_or(is_tfa) AS started_with_tools
+        FROM lines WHERE period_month = first_month GROUP BY ALL
+    )
+)
+SELECT * EXCLUDE (revenue, gp), {raw_pct("ordering_accounts", "cohort_accounts")} AS retention_pct, revenue, gp
+FROM (
+    SELECT first_month, started_with_tools, {month_number()} - {month_number("first_month")} AS months_on,
+           cohort_accounts, count(DISTINCT parentname) FILTER (NOT is_tfa) AS ordering_accounts,
+           sum(sales_amt) FILTER (NOT is_tfa) AS revenue, sum({GP}) FILTER (NOT is_tfa) AS gp
+    FROM lines JOIN starts USING (parentname, first_month) GROUP BY ALL
+)
+"""
+
 CUSTOMER_PROFIT_CONCENTRATION = f"""
 SELECT *, row_number() OVER ranking AS place, sum(gp) OVER ranking AS cumulative_gp,
        {raw_pct("sum(gp) OVER ranking", "sum(gp) OVER ()")} AS cumulative_gp_pct

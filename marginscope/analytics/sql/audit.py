@@ -1,6 +1,7 @@
 """DuckDB statements of the audit queries."""
 
-from marginscope.functions.sql import GP, VALID_MONTH, raw_pct
+from marginscope.analytics.sql.firms import ACCOUNT_TOP_PARENT
+from marginscope.functions.sql import GP, LATEST_CHANGES, VALID_MONTH, raw_pct
 
 _NULL_FLAG = "is_tfa IS NULL OR is_service IS NULL OR is_period_crossover IS NULL"
 
@@ -57,3 +58,25 @@ FROM (
 )
 GROUP BY ALL
 """
+
+LEDGER_FAULT_AUDIT = f"""
+SELECT period_month, fault, count(*) AS row_count, sum(sales_amt) AS revenue, sum(cogs_amt) AS cogs
+FROM (
+    SELECT period_month, sales_amt, cogs_amt, unnest([
+        if(a.account_id IS NULL, 'UNKNOWN_ACCOUNT', NULL),
+        if(status = 'LOOP', 'ACCOUNT_IN_LOOP', NULL),
+        if(p.product_id IS NULL, 'UNKNOWN_PRODUCT', NULL),
+        if(b.branch_id IS NULL, 'UNKNOWN_BRANCH', NULL),
+        if(l.agreement_id IS DISTINCT FROM t.agreement_id, 'UNKNOWN_AGREEMENT', NULL),
+        if(a.parentname <> t.parentname, 'AGREEMENT_OF_OTHER_ACCOUNT', NULL),
+        if(txn_date NOT BETWEEN start_date AND end_date, 'OUTSIDE_AGREEMENT_TERM', NULL)
+    ]) AS fault
+    FROM {LATEST_CHANGES} l
+    LEFT JOIN ({ACCOUNT_TOP_PARENT}) a ON a.account_id = l.account_id
+    LEFT JOIN product_catalog p ON p.product_id = l.product_id
+    LEFT JOIN branches b ON b.branch_id = l.branch_id
+    LEFT JOIN tool_agreements t ON t.agreement_id = l.agreement_id
+    WHERE change_type <> 'D'
+)
+WHERE fault IS NOT NULL GROUP BY ALL
+"""

@@ -1,6 +1,15 @@
 """DuckDB statements of the pricing queries."""
 
-from marginscope.functions.sql import LIST_PRICED, PERIOD_ROWS, UNIT_PRICED, VALID_MONTH, month_number, pct, ratio
+from marginscope.functions.sql import (
+    CURRENT,
+    LIST_PRICED,
+    PERIOD_ROWS,
+    UNIT_PRICED,
+    VALID_MONTH,
+    month_number,
+    pct,
+    ratio,
+)
 
 _OPPORTUNITY = f"""
     sum(sales_amt) AS actual_revenue, sum(suggested_amt) AS suggested_revenue,
@@ -59,12 +68,27 @@ WITH purchases AS (
     GROUP BY ALL
 )
 SELECT a.parentname, a.item_sn2, a.txn_date, b.txn_date AS previous_date, a.price AS unit_price,
-       b.price AS previous_price, a.cost AS unit_cost, b.cost AS previous_cost, (a.cost - b.cost) * a.qty AS absorbed_cost
+       b.price AS previous_price, a.cost AS unit_cost, b.cost AS previous_cost,
+       (a.cost - b.cost) * a.qty AS absorbed_cost
 FROM purchases a
 ASOF JOIN purchases b ON a.parentname = b.parentname AND a.item_sn2 = b.item_sn2 AND a.txn_date > b.txn_date
 WHERE a.cost > b.cost AND a.price <= b.price
 """
 
+LIST_MARGIN_EROSION = f"""
+WITH items AS (
+    SELECT item_sn2, {month_number(CURRENT)} - {month_number()} AS age,
+           sum(suggested_amt) AS list, sum(cogs_amt) AS cost
+    FROM margin_fact WHERE {LIST_PRICED} AND cogs_amt > 0 AND {VALID_MONTH} GROUP BY item_sn2, period_month
+)
+SELECT item_sn2, {pct("a.list - a.cost", "a.list")} AS earlier_list_margin_pct,
+       {pct("b.list - b.cost", "b.list")} AS list_margin_pct,
+       100 * (b.cost / a.cost * a.list / b.list - 1) AS increase_needed_pct,
+       b.cost / a.cost * a.list - b.list AS gp_at_stake
+FROM items a JOIN items b USING (item_sn2)
+WHERE a.age = 12 AND b.age = 0 AND b.cost * a.list > a.cost * b.list
+"""
+
 LIKE_FOR_LIKE_PRICE_INDEX = f"""
 WITH items AS (
     SELECT gl_code, item_sn2, period_month, {month_number()} AS n, sum(sales_qty)::DOUBLE AS qty,

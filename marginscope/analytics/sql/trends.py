@@ -74,7 +74,8 @@ def _total(term: str) -> str:
 
 MARGIN_BRIDGE_HISTORY = f"""
 WITH cells AS (
-    SELECT *, revenue::DOUBLE / sum(revenue) OVER (PARTITION BY n, region) AS w, 100 * coalesce(gp, 0)::DOUBLE / revenue AS m
+    SELECT *, revenue::DOUBLE / sum(revenue) OVER (PARTITION BY n, region) AS w,
+           100 * coalesce(gp, 0)::DOUBLE / revenue AS m
     FROM {_SEGMENT_MONTHS} WHERE revenue <> 0
     QUALIFY sum(revenue) OVER (PARTITION BY n, region) > 0
 ), changes AS (

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, pct, quotient, raw_pct, without_noise
-from marginscope.functions.measures import line_gp, sum_or_zero
+from marginscope.functions.measures import GP, SALES, amount_or_zero, sum_or_zero
 from marginscope.functions.months import is_valid_month, month_number, month_of, month_text
 from marginscope.functions.scopes import has_values, is_core, is_sales_region
 from marginscope.operators.quantiles import LOWER_MEDIAN
 from marginscope.operators.ranking import share_of
 from marginscope.operators.shaping import union_all, with_report_names
+from marginscope.reports.bridge import fill_absent_channels
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage
 
@@ -31,7 +32,10 @@ def year_over_year(fact: DataFrame) -> DataFrame:
         .withColumn("margin_pct", raw_pct("gp", "revenue"))
     )
     year_before = Window.partitionBy("channel", "region").orderBy(month_number()).rangeBetween(-12, -12)
-    compared = monthly.withColumns({f"prior_{name}": F.max(name).over(year_before) for name in ("revenue", "margin_pct")})
+    compared = monthly.withColumns({
+        "prior_revenue": F.max("revenue").over(year_before),
+        "prior_margin_pct": F.max("margin_pct").over(year_before),
+    })
     return compared.withColumn("revenue_growth_pct", raw_pct(F.expr("revenue - prior_revenue"), F.abs("prior_revenue")))
 
 
@@ -71,20 +75,23 @@ def regional_share_shift(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
         .where(periods.in_either())
         .groupBy("master2", "region")
         .agg(
-            sum_or_zero("sales_amt", periods.in_comparison()).alias("prior_revenue"),
-            sum_or_zero("sales_amt", periods.in_current()).alias("current_revenue"),
+            amount_or_zero(SALES, periods.in_comparison()).alias("prior_revenue"),
+            amount_or_zero(SALES, periods.in_current()).alias("current_revenue"),
         )
     )
-    shares = revenues.withColumns({f"{side}_share_pct": share_of(f"{side}_revenue", ["master2"]) for side in ("prior", "current")})
+    shares = revenues.withColumns({
+        "prior_share_pct": share_of("prior_revenue", ["master2"]),
+        "current_share_pct": share_of("current_revenue", ["master2"]),
+    })
     return shares.where(is_sales_region("region")).withColumn("shift_pp", F.expr("current_share_pct - prior_share_pct"))
 
 
 def month_to_date_pacing(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     """For each region and day 1 to 31, core revenue and GP so far in both report months, and the pace between them."""
     amounts = {
-        f"{side}_{name}": sum_or_zero(value, in_month)
+        f"{side}_{name}": amount_or_zero(value, in_month)
         for side, in_month in (("current", periods.in_current()), ("prior", periods.in_comparison()))
-        for name, value in (("revenue", "sales_amt"), ("gp", line_gp()))
+        for name, value in (("revenue", SALES), ("gp", GP))
     }
     daily = (
         _core_by_segment(fact)
@@ -106,7 +113,7 @@ def bridge_history(fact: DataFrame) -> DataFrame:
         _core_by_segment(fact)
         .where(is_valid_month())
         .groupBy("period_month", "region", "channel")
-        .agg(measures.revenue(), sum_or_zero(line_gp()).alias("gp"))
+        .agg(measures.revenue(), amount_or_zero(GP).alias("gp"))
         .where("revenue != 0")
         .repartition("region")
         .withColumn("total", F.sum("revenue").over(Window.partitionBy("region", "period_month")))
@@ -117,9 +124,9 @@ def bridge_history(fact: DataFrame) -> DataFrame:
     paired = (
         channels.withColumn("side", F.expr("explode(array(0, 1))"))
         .groupBy((month_number() + 1 - F.col("side")).alias("month"), "region", "channel")
-        .agg(*(F.expr(f"max(if(side = {side}, {name}, NULL))").alias(f"{name}{side}") for name in "wm" for side in "01"))
-        .withColumns({"has_prior": F.col("w0").isNotNull(), "has_current": F.col("w1").isNotNull()})
-        .withColumns({"w0": or_zero("w0"), "w1": or_zero("w1"), "m0": F.coalesce("m0", "m1"), "m1": F.coalesce("m1", "m0")})
+        .agg(*(F.max(F.when(F.col("side") == i, F.col(name))).alias(f"{name}{i}") for name in "wm" for i in (0, 1)))
+        .withColumns({"has_prior": F.isnotnull("w0"), "has_current": F.isnotnull("w1")})
+        .transform(fill_absent_channels)
     )
     effects = {
         "prior_margin_pct": "w0 * m0",

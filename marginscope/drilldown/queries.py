@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures, scopes
 from marginscope.functions.arithmetic import or_zero, per_day, ratio, whole_units
 from marginscope.functions.columns import highest_first
+from marginscope.functions.measures import SALES, scoped_amount
 from marginscope.functions.months import month_cutoff
 from marginscope.functions.placements import is_new_account, placement_cost, revenue_status
 from marginscope.functions.text import fold_case
@@ -190,7 +191,7 @@ def revenue_by_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's revenue under each of the three flags that keep a line out of core."""
     flags = {"tfa_revenue": "is_tfa", "service_revenue": "is_service", "crossover_revenue": "is_period_crossover"}
     by_month = fact_in(spark, folder).groupBy("period_month")
-    return by_month.agg(*(measures.scoped_sum(F.col(flag), "sales_amt").alias(name) for name, flag in flags.items()))
+    return by_month.agg(*(scoped_amount(SALES, F.col(flag)).alias(name) for name, flag in flags.items()))
 
 
 def _margin_sums_by(spark: SparkSession, folder: str, *keys: str) -> DataFrame:

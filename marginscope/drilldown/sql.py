@@ -5,7 +5,8 @@ from marginscope.reports.sql import CHANNEL_MARGIN_VIEW, product_matches
 
 
 def _lines(rows: str, *details: str) -> str:
-    return f"SELECT {', '.join(['line_id', 'period_month', *details])}, sales_amt, cogs_amt FROM margin_fact WHERE {rows}"
+    columns = ", ".join(["line_id", "period_month", *details, "sales_amt", "cogs_amt"])
+    return f"SELECT {columns} FROM margin_fact WHERE {rows}"
 
 
 ALL_LINES = "SELECT * FROM margin_fact"
@@ -45,7 +46,10 @@ SELECT period_month, gl_code, sum(sales_amt) AS revenue FROM margin_fact WHERE p
 
 HISTORY_REACH = """
 SELECT months, first_month, count(*) AS row_count
-FROM (SELECT range AS months, strftime(DATE '2026-03-01' - to_months(range::INT), '%Y-%m') AS first_month FROM range(1, 25))
+FROM (
+    SELECT range AS months, strftime(DATE '2026-03-01' - to_months(range::INT), '%Y-%m') AS first_month
+    FROM range(1, 25)
+)
 JOIN margin_fact ON period_month >= first_month
 GROUP BY ALL
 """
@@ -181,8 +185,10 @@ SELECT parentname, price_branch_region, coalesce(prior_rows, 0) = 0 AS is_new_ac
 """
 
 PLACEMENT_STATUS_TOTALS = f"""
-SELECT CASE WHEN coalesce(prior_rows, 0) = 0 THEN 'New Account' WHEN coalesce(current_revenue, 0) = 0 THEN 'No Revenue Yet'
-            WHEN current_revenue > coalesce(prior_revenue, 0) THEN 'Growing' ELSE 'Flat / Declining' END AS revenue_status,
+SELECT CASE WHEN coalesce(prior_rows, 0) = 0 THEN 'New Account'
+            WHEN coalesce(current_revenue, 0) = 0 THEN 'No Revenue Yet'
+            WHEN current_revenue > coalesce(prior_revenue, 0) THEN 'Growing'
+            ELSE 'Flat / Declining' END AS revenue_status,
        count(*) AS placements, sum(tfa_gp) AS tfa_gp
 FROM ({PLACEMENT_ACCOUNT_TRADE}) GROUP BY ALL
 """

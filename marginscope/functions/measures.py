@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +11,28 @@ from marginscope.functions.arithmetic import or_zero, pct
 from marginscope.functions.columns import ColumnOrName, as_column
 from marginscope.functions.scopes import is_core
 
+# The amounts of one line, as SQL expressions. Gross profit (GP) is null when the line's cost is missing.
+SALES = "sales_amt"
+COST = "cogs_amt"
+QUANTITY = "sales_qty"
+GP = "sales_amt - cogs_amt"
+NET_COST = "cogs_amt - sales_amt"
+
+_LOW_BITS = 16
+
+
+def amount_sum(amount: str, where: Column | None = None) -> Column:
+    """The exact sum of a line amount with two decimal places, over all or the matching lines; null without values."""
+    return _sum_of_cents(_cents(amount) if where is None else F.when(where, _cents(amount)))
+
+
+def amount_or_zero(amount: str, where: Column | None = None) -> Column:
+    return or_zero(amount_sum(amount, where))
+
 
-def line_gp() -> Column:
-    """Gross profit (GP) of one line; null when its cost is missing."""
-    return F.expr("sales_amt - cogs_amt")
+def scoped_amount(amount: str, scope: Column) -> Column:
+    """``amount_sum`` in which lines outside the scope add 0; null only if all are in scope and none has a value."""
+    return _sum_of_cents(F.when(scope, _cents(amount)).otherwise(0))
 
 
 def row_count(name: str = "row_count") -> Column:
@@ -20,20 +40,20 @@ def row_count(name: str = "row_count") -> Column:
 
 
 def revenue(name: str = "revenue") -> Column:
-    return F.sum("sales_amt").alias(name)
+    return amount_sum(SALES).alias(name)
 
 
 def cogs(name: str = "cogs") -> Column:
-    return F.sum("cogs_amt").alias(name)
+    return amount_sum(COST).alias(name)
 
 
 def gross_profit(name: str = "gp") -> Column:
     """Summed line by line: a line without cost adds to revenue only, so GP need not be revenue minus COGS."""
-    return F.sum(line_gp()).alias(name)
+    return amount_sum(GP).alias(name)
 
 
 def quantity(name: str = "total_qty") -> Column:
-    return F.sum("sales_qty").alias(name)
+    return amount_sum(QUANTITY).alias(name)
 
 
 def distinct_products() -> Column:
@@ -49,30 +69,24 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def sum_where(condition: Column, value: ColumnOrName) -> Column:
-    """Sum over the matching rows; null when none of them has a value."""
-    return F.sum(F.when(condition, as_column(value)))
+def sum_where(value: ColumnOrName, where: Column) -> Column:
+    """Sum any number over the matching rows; null without values."""
+    return F.sum(F.when(where, as_column(value)))
 
 
 def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
-    """Sum over all rows, or the matching ones; 0 when none of them has a value."""
-    return or_zero(F.sum(value) if where is None else sum_where(where, value))
-
-
-def scoped_sum(scope: Column, value: ColumnOrName) -> Column:
-    """Sum in which rows outside the scope add 0; null only if every row is in scope and has no value."""
-    return F.sum(F.when(scope, as_column(value)).otherwise(0))
+    """Sum any number over all or the matching rows; 0 without values."""
+    return or_zero(F.sum(value) if where is None else sum_where(value, where))
 
 
 def blended_and_core_sums() -> list[Column]:
-    """The additive measures behind blended margin, core margin and TFA drag, for one pass over the rows."""
-    core, gp = is_core(), line_gp()
+    """The additive measures behind blended margin, core margin and TFA drag, for one pass over the lines."""
     return [
         revenue(),
         gross_profit(),
-        scoped_sum(core, "sales_amt").alias("core_revenue"),
-        scoped_sum(core, gp).alias("core_gp"),
-        scoped_sum(F.col("is_tfa"), gp).alias("tfa_gp"),
+        scoped_amount(SALES, is_core()).alias("core_revenue"),
+        scoped_amount(GP, is_core()).alias("core_gp"),
+        scoped_amount(GP, F.col("is_tfa")).alias("tfa_gp"),
     ]
 
 
@@ -88,3 +102,15 @@ def core_margin_pct() -> Column:
 def tfa_drag_pp() -> Column:
     """Points of blended margin due to tool agreements: their GP over the revenue of all rows."""
     return pct("tfa_gp", "revenue").alias("tfa_drag_pp")
+
+
+def _cents(amount: str) -> Column:
+    return F.expr(f"bigint(({amount}) * 100)")
+
+
+def _sum_of_cents(cents: Column) -> Column:
+    """Spark's sum of wide decimals allocates several objects per line and takes up to twice as long as adding whole
+    cents. Their high and low bits are added apart, which leaves room for totals of 21 digits."""
+    high = F.sum(F.shiftright(cents, _LOW_BITS)).cast("decimal(19,0)")
+    low = F.sum(cents.bitwiseAND(2**_LOW_BITS - 1))
+    return (high * 2**_LOW_BITS + low) * Decimal("0.01")

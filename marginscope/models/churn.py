@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
+from marginscope.functions.measures import sum_or_zero
 from marginscope.functions.months import day_or_today
 from marginscope.functions.scopes import has_values, is_order
 from marginscope.models.logistic import fit_probability
@@ -36,7 +37,7 @@ def predict_churn(
     examples = order_days.groupBy("parentname", "snapshot").agg(
         F.min(F.when(age > 0, age)).alias("days_since_order"),
         F.max(age).alias("tenure_days"),
-        measures.sum_or_zero("revenue", age.between(1, active_days)).alias("revenue"),
+        sum_or_zero("revenue", age.between(1, active_days)).alias("revenue"),
         *(F.count_if(age.between(1, days)).alias(f"order_days_{days}") for days in _RECENT_DAYS),
         (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
     )
@@ -44,4 +45,5 @@ def predict_churn(
 
     names = ["days_since_order", "tenure_days", "revenue", *(f"order_days_{days}" for days in _RECENT_DAYS)]
     probability = fit_probability(examples.where("snapshot > 0"), "churned", {name: F.log1p(name) for name in names})
-    return examples.where("snapshot = 0").select("parentname", "days_since_order", "churned", probability.alias("probability"))
+    active = examples.where("snapshot = 0")
+    return active.select("parentname", "days_since_order", "churned", probability.alias("probability"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.arithmetic import or_zero
-from marginscope.functions.measures import line_gp, sum_or_zero
+from marginscope.functions.measures import NET_COST, SALES, amount_or_zero
 from marginscope.functions.months import is_valid_month, month_number, parse_month
 from marginscope.functions.scopes import has_values, is_order, is_placement
 from marginscope.models.logistic import fit_probability
@@ -30,8 +30,8 @@ def score_placements(fact: DataFrame, first_month: str, last_month: str, span_mo
         .groupBy("parentname", "period_month")
         .agg(
             F.bool_or(is_placement()).alias("placed"),
-            F.greatest(-sum_or_zero(line_gp(), is_placement()), F.lit(0)).alias("tool_cost"),
-            sum_or_zero("sales_amt", is_order()).alias("revenue"),
+            F.greatest(amount_or_zero(NET_COST, is_placement()), F.lit(0)).alias("tool_cost"),
+            amount_or_zero(SALES, is_order()).alias("revenue"),
             F.count_if(is_order()).alias("lines"),
         )
         .withColumn("month", month_number())
@@ -48,7 +48,8 @@ def score_placements(fact: DataFrame, first_month: str, last_month: str, span_mo
     examples = stage(examples, "placement-examples")
 
     # What a span usually brings in, judged without the span before: revenue tends to return to that level.
-    usual = (F.col("revenue") + F.col("revenue_earlier")) * span_months / F.greatest(F.col("tenure") - span_months + 1, F.lit(1))
+    other_months = F.greatest(F.col("tenure") - span_months + 1, F.lit(1))
+    usual = (F.col("revenue") + F.col("revenue_earlier")) * span_months / other_months
     sizes = ("revenue", "lines", "revenue_before", "lines_before", "tool_cost", "earlier_tool_cost")
     features = {
         **{name: F.log1p(name) for name in sizes},

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginscope.functions.arithmetic import or_zero, quotient
-from marginscope.functions.measures import sum_where
+from marginscope.functions import measures
+from marginscope.functions.arithmetic import or_zero, quotient, raw_pct
+from marginscope.functions.measures import COST, SALES, amount_sum, sum_or_zero
 from marginscope.functions.months import month_number
 from marginscope.functions.scopes import has_values
 from marginscope.operators.joins import lookup_join
+from marginscope.operators.shaping import union_all
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage_and_measure
 
@@ -24,6 +26,33 @@ def estimate_costs(fact: DataFrame, holdout: ReportPeriods | None = None) -> Dat
     the line's, its nearest earlier or later one, and that of any pack size of the item. Averages are geometric, which
     damps amounts that were keyed ten times off. For an item never costed, the usual ratio of cost to price applies.
     """
+    estimated = _lines_with_estimates(fact, holdout)
+    return estimated.select("line_id", "kind", "item_sn2", "sales_qty", "cogs_amt", "estimated_cogs")
+
+
+def margin_with_estimated_costs(fact: DataFrame) -> DataFrame:
+    """Each month's blended margin as reported, and as it would be if lines without a cost earned their estimated GP.
+
+    The reported margin treats such a line as if it had been sold at cost, and so usually understates.
+    """
+    reported = fact.groupBy("period_month").agg(measures.revenue(), measures.gross_profit())
+    estimated = (
+        _lines_with_estimates(fact, holdout=None)
+        .groupBy("period_month")
+        .agg(F.count("sales_amt").alias("estimated_rows"), F.sum(F.expr("sales_amt - estimated_cogs")).alias("more_gp"))
+    )
+    months = union_all([reported, estimated]).groupBy("period_month").agg(
+        *measures.sums("revenue", "gp"),
+        sum_or_zero("estimated_rows").alias("estimated_rows"),
+        sum_or_zero("more_gp").alias("estimated_gp"),
+    )
+    return months.withColumns({
+        "reported_margin_pct": raw_pct("gp", "revenue"),
+        "restated_margin_pct": raw_pct(or_zero("gp") + F.col("estimated_gp"), "revenue"),
+    })
+
+
+def _lines_with_estimates(fact: DataFrame, holdout: ReportPeriods | None) -> DataFrame:
     held_out = F.coalesce(holdout.in_current(), F.lit(False)) if holdout else F.lit(False)
     lines = fact.where(has_values("item_sn2") & (F.col("sales_qty") != 0)).withColumn(
         "kind", F.when(F.isnull("cogs_amt"), "MISSING").when(held_out, "HOLDOUT")
@@ -37,8 +66,8 @@ def estimate_costs(fact: DataFrame, holdout: ReportPeriods | None = None) -> Dat
             F.sum(log_cost).alias("log_sum"),
             F.count(log_cost).alias("costed"),
             F.count("kind").alias("wanted"),
-            sum_where(priced, "cogs_amt").alias("cogs"),
-            sum_where(priced, "sales_amt").alias("revenue"),
+            amount_sum(COST, priced).alias("cogs"),
+            amount_sum(SALES, priced).alias("revenue"),
         ),
         "unit-costs",
         unit_cost=or_zero(F.exp(mean_log)),
@@ -66,5 +95,4 @@ def estimate_costs(fact: DataFrame, holdout: ReportPeriods | None = None) -> Dat
         F.nullifzero(F.abs("sales_amt") * overall["cost_ratio"]),
         F.abs("sales_qty") * overall["unit_cost"],
     )
-    estimate = F.round(F.sign("sales_qty") * size, 2).alias("estimated_cogs")
-    return wanted.select("line_id", "kind", "item_sn2", "sales_qty", "cogs_amt", estimate)
+    return wanted.withColumn("estimated_cogs", F.round(F.sign("sales_qty") * size, 2))

@@ -39,7 +39,7 @@ def recommend_groups(fact: DataFrame, cutoff: date | None = None, count: int = 5
     # Every account belongs to two circles: 0 is its subgroup and 1 is everyone.
     circle = ["circle", "subgroup"]
     owned = stage(history.select("parentname", "master2").distinct().join(main_subgroup, "parentname"), "owned-groups")
-    members = owned.selectExpr("parentname", "master2", "posexplode(array(customer_subtype, NULL)) AS (circle, subgroup)")
+    members = owned.selectExpr("*", "posexplode(array(customer_subtype, NULL)) AS (circle, subgroup)")
     buyers = members.groupBy(*circle, "master2").agg(measures.row_count("buyers"))
     rankings = stage(rank_all(buyers, circle, highest_first("buyers", ["master2"]), "rank"), "group-rankings")
     taken = F.collect_list("rank")

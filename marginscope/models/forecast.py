@@ -7,7 +7,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.measures import sum_or_zero
+from marginscope.functions.measures import SALES, amount_or_zero, sum_or_zero
 from marginscope.functions.months import is_valid_month, month_number, month_text, parse_month
 from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators.shaping import with_report_names
@@ -29,7 +29,7 @@ def forecast_core_revenue(fact: DataFrame, last_known_month: str, horizon: int =
         with_report_names(fact.where(is_core() & is_valid_month()), "region", "channel")
         .where(has_values("region", "channel"))
         .groupBy("region", "channel", "period_month")
-        .agg(sum_or_zero("sales_amt").alias("revenue"))
+        .agg(amount_or_zero(SALES).alias("revenue"))
         .withColumn("ahead", month_number() - origin)
     )
     monthly = stage(monthly, "revenue-series")

@@ -20,7 +20,7 @@ def fit_probability(examples: DataFrame, label: str, features: Mapping[str, Colu
         return F.lit((positives + 1) / (total + 2))
 
     inputs = [feature.cast("double") for feature in features.values()]
-    vectors = examples.select(F.col(label).cast("double").alias("label"), array_to_vector(F.array(*inputs)).alias("features"))
+    vectors = examples.select(F.col(label).cast("double"), array_to_vector(F.array(*inputs))).toDF("label", "features")
     model = LogisticRegression(regParam=ridge, tol=1e-5).fit(vectors)
     log_odds = sum((float(weight) * value for weight, value in zip(model.coefficients, inputs)), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

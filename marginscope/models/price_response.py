@@ -28,10 +28,14 @@ def price_elasticity(fact: DataFrame) -> DataFrame:
         measures.row_count(), F.regr_sxx("y", "x").alias("xx"), F.regr_sxy("y", "x").alias("xy")
     )
     slope = F.when(F.sum("xx") >= _LEAST_PRICE_VARIATION, F.sum("xy") / F.sum("xx"))
-    return products.groupBy("master2").agg(*measures.sums("row_count"), measures.row_count("products"), slope.alias("elasticity"))
+    return products.groupBy("master2").agg(
+        *measures.sums("row_count"), measures.row_count("products"), slope.alias("elasticity")
+    )
 
 
-def discount_effects(fact: DataFrame, penalty: float = 10.0, tolerance: float = 0.001, max_passes: int = 500) -> DataFrame:
+def discount_effects(
+    fact: DataFrame, penalty: float = 10.0, tolerance: float = 0.001, max_passes: int = 500
+) -> DataFrame:
     """Split the log of price over suggested price into an ACCOUNT and a PRODUCT effect, by ridge regression.
 
     An effect of -0.05 means about 5 percent more discount than usual. Given the product effects, each account's has a
@@ -59,7 +63,9 @@ def discount_effects(fact: DataFrame, penalty: float = 10.0, tolerance: float =
     def left_for_items(terms: DataFrame) -> DataFrame:
         """Per item, the part of ``y`` that the best account effects leave unexplained."""
         fitted = lookup_join(terms, account_effects(terms).drop("row_count"), ["account"], "inner")
-        return fitted.groupBy("item").agg(F.sum("lines").alias("row_count"), F.sum(F.expr("y - lines * effect")).alias("left"))
+        return fitted.groupBy("item").agg(
+            F.sum("lines").alias("row_count"), F.sum(F.expr("y - lines * effect")).alias("left")
+        )
 
     items = stage(left_for_items(pairs), "discount-items").selectExpr(
         "item", "row_count", "left AS residual", "0d AS effect", "0d AS direction", "0d AS response"

@@ -1,4 +1,4 @@
-"""Saved queries for the models. Predictions are made as of an earlier date, so they can be held against what followed."""
+"""Saved queries for the models. They predict as of an earlier date, so they can be held against what followed."""
 
 from __future__ import annotations
 
@@ -49,6 +49,12 @@ def missing_cost_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return costs.estimate_costs(*fact_and_periods(spark, folder))
 
 
+@saved_query
+def estimated_cost_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly margin with estimates in place of the missing costs."""
+    return costs.margin_with_estimated_costs(fact_in(spark, folder))
+
+
 @saved_query
 def account_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Six groups of accounts that buy alike."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
+from marginscope.functions.arithmetic import or_zero, quotient
 from marginscope.functions.scopes import has_values, is_order
 from marginscope.operators.ranking import rank_all
 from marginscope.sources.scratch import stage, stage_and_measure
@@ -18,13 +19,10 @@ def segment_accounts(fact: DataFrame, segments: int = 6, restarts: int = 2, seed
 
     Every account weighs the same, whatever its size. Segments are numbered from 0 in no particular order.
     """
-    purchases = stage(
-        fact.where(is_order() & has_values("parentname", "gl_code")).groupBy("parentname", "gl_code").agg(measures.revenue()),
-        "category-purchases",
-    )
-    categories, found = stage_and_measure(
-        rank_all(purchases.select("gl_code").distinct(), [], [F.asc("gl_code")], "axis"), "categories", axes=F.count("*")
-    )
+    orders = fact.where(is_order() & has_values("parentname", "gl_code"))
+    purchases = stage(orders.groupBy("parentname", "gl_code").agg(measures.revenue()), "category-purchases")
+    numbered = rank_all(purchases.select("gl_code").distinct(), [], [F.asc("gl_code")], "axis")
+    categories, found = stage_and_measure(numbered, "categories", axes=F.count("*"))
     accounts = (
         purchases.join(categories, "gl_code")
         .groupBy("parentname")
@@ -34,9 +32,11 @@ def segment_accounts(fact: DataFrame, segments: int = 6, restarts: int = 2, seed
         return accounts.select("parentname", "revenue", F.lit(0).alias("segment"))
 
     # Dividing whole cents gives accounts with equal fractions the very same doubles, and so the same segment.
-    fractions = f"transform(sequence(1L, {found['axes']}L), axis -> double(nvl(bought[axis], 0) * 100) / double(revenue * 100))"
-    profiles = stage(accounts.select("parentname", "revenue", F.expr(fractions).alias("profile")), "profiles")
+    axes = F.sequence(F.lit(1), F.lit(found["axes"]))
+    profile = F.transform(axes, lambda axis: quotient(or_zero(F.col("bought")[axis]) * 100, F.col("revenue") * 100))
+    profiles = stage(accounts.select("parentname", "revenue", profile.alias("profile")), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("profile"))
-    runs = (KMeans(k=segments, seed=seed + run, maxIter=100, tol=1e-3, predictionCol="segment") for run in range(restarts))
+    settings = {"k": segments, "maxIter": 100, "tol": 1e-3, "predictionCol": "segment"}
+    runs = (KMeans(seed=seed + run, **settings) for run in range(restarts))
     best = min((run.fit(profiles) for run in runs), key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select("parentname", "revenue", "segment")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient
-from marginscope.functions.measures import line_gp, sum_or_zero, sum_where
+from marginscope.functions.measures import GP, NET_COST, amount_or_zero, sum_or_zero, sum_where
 from marginscope.functions.months import is_valid_month, month_cutoff, month_number, month_of
 from marginscope.functions.scopes import has_values, is_core, is_placement
 from marginscope.sources.scratch import stage_and_measure
@@ -33,7 +33,7 @@ def incremental_profit(
     strata = cases.groupBy("channel", "month", "active_months", "size_class").agg(
         F.count_if(placed).alias("placed"),
         F.count_if(~placed).alias("controls"),
-        sum_where(placed, "tfa_cost").alias("tfa_cost"),
+        sum_where("tfa_cost", placed).alias("tfa_cost"),
         F.avg(F.when(placed, F.col("change"))).alias("placed_mean"),
         F.var_pop(F.when(placed, F.col("change"))).alias("placed_variance"),
         F.avg(F.when(~placed, F.col("change"))).alias("control_mean"),
@@ -41,7 +41,7 @@ def incremental_profit(
     )
 
     def matched_sum(term: str, name: str):
-        return sum_where(F.col("controls") > 0, F.expr(term)).alias(name)
+        return sum_where(F.expr(term), F.col("controls") > 0).alias(name)
 
     totals = (
         strata.where("placed > 0")
@@ -86,8 +86,8 @@ def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None
             F.bool_or(is_core()).alias("traded"),
             F.bool_or("is_tfa").alias("supplied"),
             F.bool_or(is_placement()).alias("placed"),
-            sum_or_zero(line_gp(), is_core()).alias("gp"),
-            (-sum_or_zero(line_gp(), F.col("is_tfa"))).alias("tfa_cost"),
+            amount_or_zero(GP, is_core()).alias("gp"),
+            amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
         )
         .withColumn("month", month_number()),
         "account-months",

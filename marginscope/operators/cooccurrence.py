@@ -15,7 +15,7 @@ def frequent_pairs(lines: DataFrame, min_shared: int, tile_size: int = 256) -> D
     """Every pair of different ``item`` values that share at least ``min_shared`` of the ``basket`` values.
 
     Returns ``item_a`` < ``item_b``, the number of baskets ``shared``, those with each item (``baskets_a``,
-    ``baskets_b``) and ``all_baskets``. Three steps keep this from pairing everything in a basket, and none loses a pair:
+    ``baskets_b``) and ``all_baskets``. Three steps avoid pairing everything in a basket, and none loses a pair:
 
     * An item in fewer than ``min_shared`` baskets is dropped.
     * Among baskets of more than ``tile_size`` items, each item sets aside its ``min_shared - 1`` largest. The smallest
@@ -52,7 +52,8 @@ def frequent_pairs(lines: DataFrame, min_shared: int, tile_size: int = 256) -> D
 
 
 def _count_pairs(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
-    paired = left.select(*tile, F.col("item").alias("item_a")).join(right.select(*tile, F.col("item").alias("item_b")), tile)
+    firsts, seconds = left.selectExpr(*tile, "item AS item_a"), right.selectExpr(*tile, "item AS item_b")
+    paired = firsts.join(seconds, tile)
     return paired.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
 
 
@@ -75,7 +76,7 @@ def _count_with_large_baskets(members: DataFrame, min_shared: int, tile_size: in
     with_aside = (
         candidates.join(set_aside.toDF("item_a", "aside_a"), "item_a", "left")
         .join(set_aside.toDF("item_b", "aside_b"), "item_b", "left")
-        .selectExpr("item_a", "item_b", "coalesce(aside_a, array()) AS aside_a", "coalesce(aside_b, array()) AS aside_b")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("aside_a", "aside_b")})
     )
     confirmed = (
         with_aside.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))

@@ -20,7 +20,7 @@ from marginscope.sources.scratch import IterationState, stage_and_measure
 
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
-    """Each node's ``root``, the last existing node up its chain, and its ``depth``. Both are null if the chain loops."""
+    """Each node's ``root``, the last existing node up its chain, and its ``depth``; both null if the chain loops."""
     parents = nodes.selectExpr("id AS parent", "true AS has_parent")
     linked = nodes.where("parent IS NOT NULL").join(parents, "parent", "left")
     start = union_all([nodes.where("parent IS NULL"), linked]).selectExpr(

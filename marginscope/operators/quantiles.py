@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,13 @@ class Quantile:
     interpolated: bool = True
 
     def among(self, size: Column, value_at: Callable[[Column], Column]) -> Column:
-        position = (size - 1) * Decimal(str(self.fraction))
+        # One division of whole numbers, so that a position which is whole comes out exactly so.
+        fraction = Fraction(str(self.fraction))
+        position = (size.cast("bigint") - 1) * fraction.numerator / fraction.denominator
         below = value_at(F.floor(position))
         if not self.interpolated:
             return below
-        return below + (value_at(F.ceil(position)) - below) * (position - F.floor(position)).cast("double")
+        return below + (value_at(F.ceil(position)) - below) * (position - F.floor(position))
 
     def of_sorted(self, values: Column) -> Column:
         """The quantile of a sorted array; null if it is empty."""
@@ -64,8 +66,11 @@ def _by_sorting(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Quantile], totals: Sequence[str]
 ) -> DataFrame:
     # Lists do not shrink when they are built before a shuffle, so the plain rows are shuffled instead.
-    groups = rows.repartition(*keys).groupBy(*keys)
-    listed = groups.agg(measures.row_count(), *measures.sums(*totals), F.sort_array(F.collect_list(value)).alias("_all"))
+    listed = (
+        rows.repartition(*keys)
+        .groupBy(*keys)
+        .agg(measures.row_count(), *measures.sums(*totals), F.sort_array(F.collect_list(value)).alias("_all"))
+    )
     picked = {name: quantile.of_sorted(F.col("_all")) for name, quantile in quantiles.items()}
     return listed.withColumns(picked).drop("_all")
 

@@ -64,7 +64,8 @@ def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
             kept = table.read(partitions).join(changed_ids, "line_id", "left_anti")
             table.replace(partitions, kept.unionByName(to_fact_rows(arriving, tables)))
 
-    merged = table.read().groupBy("period_month").agg(measures.row_count("rows_after"), measures.revenue(), measures.gross_profit())
+    by_month = table.read().groupBy("period_month")
+    merged = by_month.agg(measures.row_count("rows_after"), measures.revenue(), measures.gross_profit())
     row_counts = (sum_or_zero(name).alias(name) for name in ("rows_before", "rows_removed", "rows_added", "rows_after"))
     return union_all([counts, merged]).groupBy("period_month").agg(*row_counts, *measures.sums("revenue", "gp"))
 

@@ -1,4 +1,4 @@
-"""Saved queries that run a batch job and return what it wrote, as read back. Without ``output`` they write to scratch."""
+"""Saved queries that run a batch job and read back what it wrote. Without ``output`` they write to scratch space."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 ::
 
     <output>/answers/<report>/    JSON records, each with the id of the request it answers
-    <output>/requests/            one record per request: whether it was accepted, with what arguments, and how many rows
+    <output>/requests/            one record per request: whether it was accepted, its arguments and its row count
 """
 
 from __future__ import annotations

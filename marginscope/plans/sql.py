@@ -17,11 +17,13 @@ LEFT JOIN branches USING (branch_id)
 """
 
 MERGE_FACT_CHANGES = f"""
-SELECT period_month, count(*) FILTER (fate <> 'added') AS rows_before, count(*) FILTER (fate = 'removed') AS rows_removed,
+SELECT period_month,
+       count(*) FILTER (fate <> 'added') AS rows_before, count(*) FILTER (fate = 'removed') AS rows_removed,
        count(*) FILTER (fate = 'added') AS rows_added, count(*) FILTER (fate <> 'removed') AS rows_after,
        sum(sales_amt) FILTER (fate <> 'removed') AS revenue, sum({GP}) FILTER (fate <> 'removed') AS gp
 FROM (
-    SELECT period_month, sales_amt, cogs_amt, if(line_id IN (SELECT line_id FROM ledger_changes), 'removed', 'kept') AS fate
+    SELECT period_month, sales_amt, cogs_amt,
+           if(line_id IN (SELECT line_id FROM ledger_changes), 'removed', 'kept') AS fate
     FROM margin_fact
     UNION ALL SELECT period_month, sales_amt, cogs_amt, 'added' FROM {LATEST_CHANGES} WHERE change_type <> 'D'
 )
@@ -33,8 +35,8 @@ SELECT period_month, count(*) FILTER (kept) AS kept_rows, count(*) FILTER (NOT k
        coalesce(sum(sales_amt) FILTER (kept), 0) AS kept_revenue,
        coalesce(sum(sales_amt) FILTER (NOT kept), 0) AS removed_revenue
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC, period_month DESC, sales_amt DESC) = 1 AS kept
-    FROM margin_fact
+    SELECT *, row_number() OVER newest_first = 1 AS kept FROM margin_fact
+    WINDOW newest_first AS (PARTITION BY line_id ORDER BY loaded_at DESC, period_month DESC, sales_amt DESC)
 )
 GROUP BY ALL
 """
@@ -96,17 +98,16 @@ WITH answers AS (
     SELECT request_id FROM ({reports.TOP_CUSTOMERS_REQUESTS})
     UNION ALL SELECT request_id FROM ({reports.PRODUCT_PERFORMANCE_REQUESTS})
     UNION ALL SELECT request_id FROM ({reports.ACCOUNT_HISTORY_REQUESTS})
-    UNION ALL SELECT request_id FROM report_requests JOIN (SELECT DISTINCT period_month FROM margin_fact) months
-        ON report_name = 'margin_history' AND months.period_month >= {reports.REQUESTED_CUTOFF}
-    UNION ALL SELECT request_id FROM report_requests JOIN ({reports.SUBGROUP_PERFORMANCE})
-        ON report_name = 'subgroup_performance' AND (coalesce(channel_name, '') = '' OR upper(channel_name) = upper(channel))
+    UNION ALL SELECT request_id FROM ({reports.MARGIN_HISTORY_REQUESTS})
+    UNION ALL SELECT request_id FROM ({reports.SUBGROUP_PERFORMANCE_REQUESTS})
 ), sizes AS (
     FROM ({_REPORT_SIZES}) WHERE report_name <> 'subgroup_performance'
     UNION ALL SELECT 'report_config', count(*) FROM report_control
 )
 SELECT request_id, report_name,
        row_count IS NOT NULL OR (report_name = 'account_history' AND account_name IS NOT NULL)
-           OR report_name IN ('margin_history', 'subgroup_performance', 'top_customers', 'product_performance') AS accepted,
+           OR report_name IN ('margin_history', 'subgroup_performance', 'top_customers', 'product_performance')
+           AS accepted,
        if(accepted AND report_name IN ('margin_history', 'account_history'),
           least(greatest(coalesce(month_count, 6), 1), 24), NULL)::BIGINT AS months_used,
        CASE report_name WHEN 'top_customers' THEN least(greatest(coalesce(row_limit, 20), 1), 100)

@@ -33,7 +33,7 @@ _ANY = ""
 
 
 def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
-    """Add ``accepted`` and the values that apply after defaults and bounds; null where the report takes no such value."""
+    """Add ``accepted`` and the arguments after defaults and bounds; null where the report takes no such argument."""
     report = F.col("report_name")
     accepted = report.isin(*REPORT_NAMES) & ((report != "account_history") | F.col("account_name").isNotNull())
     looks_back = accepted & report.isin("margin_history", "account_history")
@@ -104,7 +104,7 @@ def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | Non
 
 def margin_history_batch(fact: DataFrame, settled: DataFrame, today: date | None = None) -> DataFrame:
     """Each request's margin trend."""
-    asked = _by_month_age(requests_for(settled, "margin_history"), today).select("request_id", "first_month", "asked_age")
+    asked = _by_month_age(requests_for(settled, "margin_history"), today).drop("period_month")
     history = monthly_margin(trailing_months(fact, HISTORY_MONTHS.maximum, today))
     answers = history.withColumn("age", _month_age(today)).join(asked, _is_asked_month())
     return answers.select("request_id", *history.columns)

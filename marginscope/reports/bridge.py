@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import from_units, or_zero, pct, quotient, ratio, ratio_units
+from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import is_core
 from marginscope.reports.periods import ReportPeriods
 
@@ -72,6 +73,13 @@ def margin_bridge(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     return values.select(F.inline(steps)).orderBy("step")
 
 
+def fill_absent_channels(channels: DataFrame) -> DataFrame:
+    """A channel that enters or leaves keeps its one known margin in both months, so all of its effect counts as mix."""
+    return channels.withColumns(
+        {"w0": or_zero("w0"), "w1": or_zero("w1"), "m0": F.coalesce("m0", "m1"), "m1": F.coalesce("m1", "m0")}
+    )
+
+
 def _channel_effects(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     """One row per channel with both months' sums, weights and margins side by side, and its mix and rate."""
     month_core_revenue = F.sum("core_revenue").over(Window.partitionBy("period_month"))
@@ -81,9 +89,9 @@ def _channel_effects(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
         .agg(
             measures.revenue(),
             measures.gross_profit(),
-            measures.sum_where(F.col("is_tfa"), measures.line_gp()).alias("tfa_gp"),
-            measures.sum_where(is_core(), "sales_amt").alias("core_revenue"),
-            measures.sum_where(is_core(), measures.line_gp()).alias("core_gp"),
+            amount_sum(GP, F.col("is_tfa")).alias("tfa_gp"),
+            amount_sum(SALES, is_core()).alias("core_revenue"),
+            amount_sum(GP, is_core()).alias("core_gp"),
         )
         .withColumn("month_core_revenue", month_core_revenue)
         .withColumns({
@@ -97,8 +105,5 @@ def _channel_effects(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
         for side, in_month in sides.items()
         for name in ("revenue", "gp", "tfa_gp", "w", "m")
     ))
-    # A channel that enters or leaves keeps its one known margin in both months, so all of its effect counts as mix.
-    filled = side_by_side.withColumns(
-        {"w0": or_zero("w0"), "w1": or_zero("w1"), "m0": F.coalesce("m0", "m1"), "m1": F.coalesce("m1", "m0")}
-    )
+    filled = fill_absent_channels(side_by_side)
     return filled.withColumns({"mix": or_zero(F.expr("(w1 - w0) * m0")), "rate": or_zero(F.expr("w0 * (m1 - m0)"))})

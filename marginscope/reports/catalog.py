@@ -62,7 +62,9 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 def control_totals(spark: SparkSession) -> DataFrame:
     """One figure of the current month from each published view, to reconcile it with the ledger."""
     return union_all(
-        read_view(spark, name).where(rows).agg(F.lit(name).alias("view_name"), sum_or_zero(column).alias("control_total"))
+        read_view(spark, name)
+        .where(rows)
+        .agg(F.lit(name).alias("view_name"), sum_or_zero(column).alias("control_total"))
         for name, (column, rows) in _CONTROL_TOTALS.items()
     )
 

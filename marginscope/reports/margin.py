@@ -55,7 +55,9 @@ def monthly_margin(fact: DataFrame) -> DataFrame:
     )
 
 
-def margin_history(fact: DataFrame, months: int | None = HISTORY_MONTHS.default, today: date | None = None) -> DataFrame:
+def margin_history(
+    fact: DataFrame, months: int | None = HISTORY_MONTHS.default, today: date | None = None
+) -> DataFrame:
     """The margin trend since ``months`` (1 to 24) before today's month, latest first. Empty months are left out."""
     recent = trailing_months(fact, HISTORY_MONTHS.settle(months), today)
     return monthly_margin(recent).orderBy(F.desc("period_month"))

@@ -24,11 +24,24 @@ def _report(name: str, spark: SparkSession, folder: str, **arguments) -> DataFra
     return run_report(name, Tables(spark, folder), ReportArguments(today=AS_OF, **arguments))
 
 
+def _tfa_records(spark: SparkSession, folder: str, record_type: str, *details: str) -> DataFrame:
+    view = tfa.tfa_detail_view(*fact_and_periods(spark, folder))
+    figures = ("customer_count", "tfa_revenue", "tfa_cogs", "tfa_gp", "tfa_gp_per_day")
+    records = view.where(view.record_type == record_type)
+    return records.select("period_label", "period_month", *tfa.GRAINS[record_type], *figures, *details)
+
+
 def _fact_and_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, folder)
     return tables.fact, batches.settle_requests(tables.requests, periods.ReportPeriods.from_control(tables.control))
 
 
+def _fact_and_history_requests(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Histories count back from today, so they need no control table."""
+    tables = Tables(spark, folder)
+    return tables.fact, batches.settle_requests(tables.requests, periods.ReportPeriods.fixed(None, None))
+
+
 @saved_query
 def margin_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Blended and core margin, TFA drag and daily rates of both report months."""
@@ -141,10 +154,23 @@ def product_performance_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 @saved_query
 def account_history_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The answers to all account look-ups, which do not depend on the report months."""
+    """The answers to all account look-ups."""
+    return batches.account_history_batch(*_fact_and_history_requests(spark, folder), AS_OF)
+
+
+@saved_query
+def margin_history_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all requests for the margin trend."""
+    return batches.margin_history_batch(*_fact_and_history_requests(spark, folder), AS_OF)
+
+
+@saved_query
+def subgroup_performance_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers to all requests for subgroups."""
     tables = Tables(spark, folder)
-    settled = batches.settle_requests(tables.requests, periods.ReportPeriods.fixed(None, None))
-    return batches.account_history_batch(tables.fact, settled, AS_OF)
+    months = periods.ReportPeriods.from_control(tables.control)
+    subgroups = segments.subgroup_performance(tables.fact, months)
+    return batches.subgroup_performance_batch(subgroups, batches.settle_requests(tables.requests, months))
 
 
 @saved_query
@@ -174,22 +200,19 @@ def regional_margin_view(spark: SparkSession, folder: str) -> DataFrame:
 @saved_query
 def tfa_gl_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Agreement costs by ledger category."""
-    inputs = fact_and_periods(spark, folder)
-    return tfa.with_daily_cost(tfa.gl_costs(*inputs), *inputs)
+    return _tfa_records(spark, folder, tfa.GL_CATEGORY)
 
 
 @saved_query
 def tfa_placement_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Placement costs by size band."""
-    inputs = fact_and_periods(spark, folder)
-    return tfa.with_daily_cost(tfa.placement_segments(*inputs), *inputs)
+    return _tfa_records(spark, folder, tfa.PLACEMENT_SEGMENT)
 
 
 @saved_query
 def tfa_large_placements(spark: SparkSession, folder: str) -> DataFrame:
     """The costliest placements, marked new or repeat."""
-    inputs = fact_and_periods(spark, folder)
-    return tfa.with_daily_cost(tfa.costliest_placements(*inputs), *inputs)
+    return _tfa_records(spark, folder, tfa.LARGE_PLACEMENT, "is_new_customer")
 
 
 @saved_query

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import pct
 from marginscope.functions.columns import ascending, highest_first
+from marginscope.functions.measures import amount_sum
 from marginscope.functions.scopes import has_suggested_price
 from marginscope.operators.ranking import top_per_group
 from marginscope.operators.shaping import with_report_names
@@ -29,8 +30,8 @@ def opportunity_sums() -> list[Column]:
     """Revenue charged and suggested, and the discounts given. A line sold above suggestion offsets no discount."""
     return [
         measures.revenue("actual_revenue"),
-        F.sum("suggested_amt").alias("suggested_revenue"),
-        F.sum(F.expr("greatest(suggested_amt - sales_amt, 0)")).alias("gp_opportunity"),
+        amount_sum("suggested_amt").alias("suggested_revenue"),
+        amount_sum("greatest(suggested_amt - sales_amt, 0)").alias("gp_opportunity"),
     ]
 
 

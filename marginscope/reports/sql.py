@@ -1,7 +1,6 @@
 """What the saved report queries return, stated in DuckDB SQL."""
 
 from marginscope.functions.sql import (
-    COMPARISON,
     CORE,
     CURRENT,
     GOODS,
@@ -125,13 +124,14 @@ FROM {_PERIOD_PLACEMENTS} p GROUP BY ALL
 """
 
 TFA_LARGE_PLACEMENTS = f"""
-SELECT p.* EXCLUDE (days), (parentname IS NOT NULL)::BIGINT AS customer_count,
+SELECT period_label, period_month, parentname, customer_type, price_branch_region,
+       (parentname IS NOT NULL)::BIGINT AS customer_count, tfa_revenue, tfa_cogs, tfa_gp,
+       {ratio("tfa_gp", "days")} AS tfa_gp_per_day,
        NOT EXISTS (
            FROM (FROM margin_fact WHERE {PLACEMENT} AND {VALID_MONTH}) e
            WHERE e.parentname = p.parentname
              AND {month_number("p.period_month")} - {month_number("e.period_month")} BETWEEN 1 AND 12
-       ) AS is_new_customer,
-       {ratio("tfa_gp", "days")} AS tfa_gp_per_day
+       ) AS is_new_customer
 FROM {_PERIOD_PLACEMENTS} p
 WHERE tfa_gp < -500
 QUALIFY row_number() OVER (PARTITION BY period_label ORDER BY tfa_gp, parentname, price_branch_region) <= 20
@@ -304,16 +304,27 @@ PRODUCT_PERFORMANCE_REQUESTS = _top_lists(
     50,
 )
 
-REQUESTED_CUTOFF = "strftime(DATE '2026-03-01' - to_months(least(greatest(coalesce(month_count, 6), 1), 24)), '%Y-%m')"
+_REQUESTED_CUTOFF = "strftime(DATE '2026-03-01' - to_months(least(greatest(coalesce(month_count, 6), 1), 24)), '%Y-%m')"
 
 ACCOUNT_HISTORY_REQUESTS = f"""
 SELECT request_id, {_ACCOUNT_MONTH_TOTALS}
 FROM report_requests JOIN margin_fact f
-  ON f.period_month >= {REQUESTED_CUTOFF} AND upper(parentname) LIKE '%' || upper(account_name) || '%'
+  ON f.period_month >= {_REQUESTED_CUTOFF} AND upper(parentname) LIKE '%' || upper(account_name) || '%'
 WHERE report_name = 'account_history' AND {GOODS}
 GROUP BY ALL
 """
 
+MARGIN_HISTORY_REQUESTS = f"""
+SELECT request_id, m.* FROM report_requests JOIN ({MONTHLY_MARGIN}) m ON m.period_month >= {_REQUESTED_CUTOFF}
+WHERE report_name = 'margin_history'
+"""
+
+SUBGROUP_PERFORMANCE_REQUESTS = f"""
+SELECT request_id, s.*
+FROM report_requests JOIN ({_SUBGROUPS}) s ON coalesce(channel_name, '') = '' OR upper(channel_name) = upper(channel)
+WHERE report_name = 'subgroup_performance'
+"""
+
 PUBLISH_REPORT_VIEWS = f"""
 SELECT view_name, coalesce(control_total, 0) AS control_total
 FROM (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, pct, per_day
 from marginscope.functions.columns import ascending
+from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.months import is_valid_month, month_number, month_text
 from marginscope.functions.placements import (
     LARGE_COST,
@@ -23,11 +24,22 @@ from marginscope.functions.placements import (
 )
 from marginscope.functions.scopes import TOOL_CATEGORY, has_values, is_core, is_placement
 from marginscope.operators.ranking import top_per_group
-from marginscope.operators.shaping import union_record_types, with_report_names
+from marginscope.operators.shaping import with_report_names
 from marginscope.reports.periods import ReportPeriods, with_period_frame
 
+GL_CATEGORY = "GL_CATEGORY"
+PLACEMENT_SEGMENT = "PLACEMENT_SEGMENT"
+LARGE_PLACEMENT = "LARGE_PLACEMENT"
+
+# The columns that describe each record type, besides the month.
+GRAINS = {
+    GL_CATEGORY: ("gl_code",),
+    PLACEMENT_SEGMENT: ("placement_segment",),
+    LARGE_PLACEMENT: ("parentname", "customer_type", "price_branch_region"),
+}
+
 _AMOUNTS = ("tfa_revenue", "tfa_cogs", "tfa_gp")
-_DIMENSIONS = ("gl_code", "placement_segment", "parentname", "customer_type", "price_branch_region")
+_DIMENSIONS = tuple(name for names in GRAINS.values() for name in names)
 _COSTLIEST_FIRST = ("tfa_gp", "parentname", "price_branch_region")
 
 
@@ -36,7 +48,7 @@ def placements(fact: DataFrame, tool_category: str = TOOL_CATEGORY) -> DataFrame
     return (
         fact.where(is_placement(tool_category))
         .groupBy("period_month", "parentname", "price_branch_region")
-        .agg(F.min("customer_type").alias("customer_type"), *_tfa_sums())
+        .agg(*_placement_measures())
     )
 
 
@@ -44,85 +56,56 @@ def large_placements(fact: DataFrame, threshold: int = LARGE_COST, tool_category
     return placements(fact, tool_category).where(is_large(threshold=threshold))
 
 
-def gl_costs(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
-    """Everything supplied under agreements in each report month, by ledger category."""
-    supplied = fact.where(periods.in_either() & F.col("is_tfa"))
-    return supplied.groupBy("period_month", "gl_code").agg(measures.customer_count(), *_tfa_sums())
-
-
-def placement_segments(
-    fact: DataFrame,
-    periods: ReportPeriods,
-    bands: tuple[int, int] = (LARGE_COST, MAJOR_COST),
-    tool_category: str = TOOL_CATEGORY,
-) -> DataFrame:
-    """The placements of each report month, by size."""
-    return (
-        placements(fact.where(periods.in_either()), tool_category)
-        .groupBy("period_month", placement_segment(bands))
-        .agg(measures.customer_count(), *measures.sums(*_AMOUNTS))
-    )
-
-
-def costliest_placements(
+def tfa_detail_view(
     fact: DataFrame,
     periods: ReportPeriods,
     top_n: int = 20,
+    bands: tuple[int, int] = (LARGE_COST, MAJOR_COST),
     lookback_months: int = NEW_CUSTOMER_MONTHS,
-    threshold: int = LARGE_COST,
     tool_category: str = TOOL_CATEGORY,
 ) -> DataFrame:
-    """The costliest large placements of each report month. An account is new if it got no tools in the lookback."""
-    large = large_placements(fact.where(periods.in_either()), threshold, tool_category)
-    costliest = top_per_group(large, ["period_month"], ascending(_COSTLIEST_FIRST), top_n).drop("place")
+    """Three breakdowns of each report month's agreement costs in one table, told apart by ``record_type``.
 
-    def precedes(month: Column) -> Column:
-        first = month_text(month_number(month) - lookback_months)
-        return (F.col("period_month") >= first) & (F.col("period_month") < month)
-
-    before_current, before_comparison = precedes(periods.current), precedes(periods.comparison)
-    followed_by = F.array(F.when(before_current, periods.current), F.when(before_comparison, periods.comparison))
-    repeats = (
-        fact.where(is_placement(tool_category) & (before_current | before_comparison) & is_valid_month())
-        .select("parentname", F.explode(followed_by).alias("period_month"), F.lit(True).alias("is_repeat"))
-        .distinct()
+    GL_CATEGORY covers everything supplied under agreements. PLACEMENT_SEGMENT bands the placements by size.
+    LARGE_PLACEMENT lists the ``top_n`` costliest large ones, whose account is new if it got no tools in the lookback.
+    """
+    supplies = (
+        fact.where(periods.in_either() & F.col("is_tfa"))
+        .groupBy("period_month", "gl_code", "parentname", "price_branch_region")
+        .agg(*_placement_measures())
     )
-    return (
-        costliest.join(repeats, ["period_month", "parentname"], "left")
-        .withColumn("customer_count", F.col("parentname").isNotNull().cast("bigint"))
-        .withColumn("is_new_customer", F.col("is_repeat").isNull())
-        .drop("is_repeat")
+    # An account's supplies count towards up to three records, so that one scan serves all breakdowns.
+    are_tools = F.col("gl_code") == tool_category
+    counts_towards = F.array(
+        F.lit(GL_CATEGORY),
+        F.when(are_tools, PLACEMENT_SEGMENT),
+        F.when(are_tools & is_large(threshold=bands[0]), LARGE_PLACEMENT),
     )
+    own_dimensions = (
+        F.when(F.col("record_type") == record_type, F.col(name)).alias(name)
+        for record_type, names in GRAINS.items()
+        for name in names
+    )
+    records = (
+        supplies.select("*", placement_segment(bands), F.explode(counts_towards).alias("record_type"))
+        .where(has_values("record_type"))
+        .groupBy("record_type", "period_month", *own_dimensions)
+        .agg(measures.customer_count(), *measures.sums(*_AMOUNTS))
+    )
+    # Each category and segment is alone in its list, so the limit only cuts the placements.
+    lists = ["record_type", "period_month", "gl_code", "placement_segment"]
+    listed = top_per_group(records, lists, ascending(_COSTLIEST_FIRST), max(top_n, 1))
 
-
-def with_daily_cost(monthly: DataFrame, fact: DataFrame, periods: ReportPeriods) -> DataFrame:
-    """Label the rows of one of the three breakdowns above and add their GP per selling day."""
-    labelled = with_period_frame(monthly, fact, periods)
-    return labelled.select("period_label", *monthly.columns, per_day("tfa_gp").alias("tfa_gp_per_day"))
-
-
-def tfa_detail_view(
-    fact: DataFrame,
-    periods: ReportPeriods,
-    top_n: int = 20,
-    bands: tuple[int, int] = (LARGE_COST, MAJOR_COST),
-    tool_category: str = TOOL_CATEGORY,
-) -> DataFrame:
-    """All three breakdowns in one table, told apart by ``record_type``."""
-    records = union_record_types({
-        "GL_CATEGORY": gl_costs(fact, periods),
-        "PLACEMENT_SEGMENT": placement_segments(fact, periods, bands, tool_category),
-        "LARGE_PLACEMENT": costliest_placements(fact, periods, top_n, threshold=bands[0], tool_category=tool_category),
-    })
-    return with_daily_cost(records, fact, periods).select(
+    repeats = _repeat_customers(fact, periods, lookback_months, tool_category)
+    return with_period_frame(listed.join(repeats, ["period_month", "parentname"], "left"), fact, periods).select(
         "record_type",
         "period_label",
         "period_month",
         *_DIMENSIONS,
         "customer_count",
         *_AMOUNTS,
-        "tfa_gp_per_day",
-        "is_new_customer",
+        per_day("tfa_gp").alias("tfa_gp_per_day"),
+        F.when(F.col("record_type") == LARGE_PLACEMENT, F.isnull("is_repeat")).alias("is_new_customer"),
     )
 
 
@@ -143,9 +126,9 @@ def with_account_revenue(placed: DataFrame, fact: DataFrame, periods: ReportPeri
         fact.where(periods.in_either() & is_core() & has_values("parentname"))
         .groupBy("parentname")
         .agg(
-            measures.sum_where(current, "sales_amt").alias("current_revenue"),
-            measures.sum_where(current, measures.line_gp()).alias("current_gp"),
-            measures.sum_where(comparison, "sales_amt").alias("prior_revenue"),
+            amount_sum(SALES, current).alias("current_revenue"),
+            amount_sum(GP, current).alias("current_gp"),
+            amount_sum(SALES, comparison).alias("prior_revenue"),
             F.count_if(comparison).alias("prior_rows"),
         )
     )
@@ -169,5 +152,26 @@ def tfa_conversion_status(
     )
 
 
-def _tfa_sums() -> list[Column]:
-    return [measures.revenue("tfa_revenue"), measures.cogs("tfa_cogs"), measures.gross_profit("tfa_gp")]
+def _placement_measures() -> list[Column]:
+    return [
+        F.min("customer_type").alias("customer_type"),
+        measures.revenue("tfa_revenue"),
+        measures.cogs("tfa_cogs"),
+        measures.gross_profit("tfa_gp"),
+    ]
+
+
+def _repeat_customers(fact: DataFrame, periods: ReportPeriods, lookback_months: int, tool_category: str) -> DataFrame:
+    """Each report month with the accounts that got tools in the months before it."""
+
+    def precedes(month: Column) -> Column:
+        first = month_text(month_number(month) - lookback_months)
+        return (F.col("period_month") >= first) & (F.col("period_month") < month)
+
+    before_current, before_comparison = precedes(periods.current), precedes(periods.comparison)
+    followed_by = F.array(F.when(before_current, periods.current), F.when(before_comparison, periods.comparison))
+    return (
+        fact.where(is_placement(tool_category) & (before_current | before_comparison) & is_valid_month())
+        .select("parentname", F.explode(followed_by).alias("period_month"), F.lit(True).alias("is_repeat"))
+        .distinct()
+    )

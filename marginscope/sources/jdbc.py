@@ -94,7 +94,9 @@ def read_warehouse_table(
     return rows if whole_table else rows.where(F.length(month_column.strip('"')) == len("yyyy-MM"))
 
 
-def read_warehouse_fact(spark: SparkSession, table: str, settings: WarehouseSettings | None = None, **slicing) -> DataFrame:
+def read_warehouse_fact(
+    spark: SparkSession, table: str, settings: WarehouseSettings | None = None, **slicing
+) -> DataFrame:
     """``read_warehouse_table`` for a table that must have the margin table's schema."""
     return conform(read_warehouse_table(spark, table, settings, **slicing), MARGIN_FACT, table)
 

@@ -1,4 +1,4 @@
-"""The ledger's change feed, which repeats and reorders its messages, and the price list that its lines are held against."""
+"""The ledger's change feed, which repeats and reorders its messages, and the suggested prices of its lines."""
 
 from __future__ import annotations
 
@@ -23,6 +23,6 @@ def current_lines(changes: DataFrame) -> DataFrame:
 
 
 def with_unit_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the suggested ``unit_price`` in force on each line's day. Of two prices for one day, the later entry holds."""
+    """Add the ``unit_price`` in force on each line's day. Of two prices for one day, the later entry holds."""
     daily = prices.groupBy("product_id", "effective_from").agg(F.max_by("unit_price", "price_id").alias("unit_price"))
     return asof_join(lines, daily, ["product_id"], day="txn_date", since="effective_from")

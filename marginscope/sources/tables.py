@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.sources.files import SharedPath
@@ -54,25 +55,73 @@ class Tables:
         return self._opened[name]
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
-        """The table's Parquet files as a stream: those that are there now, and any that are added to its folder."""
+        """The table as a stream: the Parquet files that are there now, and any that are added to its folder."""
         location = self.location(name)
-        path = SharedPath(self.spark, location)
-        if any(not child.startswith(("_", ".")) for child in path.names()):
+        # Without the age, Spark would skip a file whose time stamp is a week older than the newest one's.
+        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", "36500d")
+        if location.startswith(CATALOG_PREFIX):
+            return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), SCHEMAS[name], name)
+        if MonthlyTable.exists_at(self.spark, location):
+            raise ValueError(f"{location} is a stored table, whose files are rewritten, and cannot be streamed")
+
+        try:
             self.read(name)
-        if path.is_file():
+        except AnalysisException as problem:
+            # A folder that has no files yet has nothing to check.
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        if SharedPath(self.spark, location).is_file():
             # The file source takes folders and patterns only, so a single file is given as a pattern.
             folder, _, file_name = location.rpartition("/")
             location = f"{folder or '.'}/{{{file_name}}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", "36500d").parquet(location)
-
-    fact = property(lambda self: self.read("margin_fact"), doc="One row per loaded sales line.")
-    control = property(lambda self: self.read("report_control"), doc="The report settings.")
-    requests = property(lambda self: self.read("report_requests"), doc="Report calls with their raw arguments.")
-    changes = property(lambda self: self.read("ledger_changes"), doc="The ledger's change feed.")
-    extract = property(lambda self: self.read("fact_extract"), doc="Lines of JSON extract files.")
-    accounts = property(lambda self: self.read("customer_accounts"), doc="Firms and their sites.")
-    products = property(lambda self: self.read("product_catalog"), doc="Items with their groups and categories.")
-    prices = property(lambda self: self.read("price_list"), doc="Suggested prices over time.")
-    agreements = property(lambda self: self.read("tool_agreements"), doc="Agreements under which tools are placed.")
-    branches = property(lambda self: self.read("branches"), doc="Pricing branches and their regions.")
+        return reader.schema(SCHEMAS[name]).parquet(location)
+
+    @property
+    def fact(self) -> DataFrame:
+        """One row per loaded sales line."""
+        return self.read("margin_fact")
+
+    @property
+    def control(self) -> DataFrame:
+        """The report settings."""
+        return self.read("report_control")
+
+    @property
+    def requests(self) -> DataFrame:
+        """Report calls with their raw arguments."""
+        return self.read("report_requests")
+
+    @property
+    def changes(self) -> DataFrame:
+        """The ledger's change feed."""
+        return self.read("ledger_changes")
+
+    @property
+    def extract(self) -> DataFrame:
+        """Lines of JSON extract files."""
+        return self.read("fact_extract")
+
+    @property
+    def accounts(self) -> DataFrame:
+        """Firms and their sites."""
+        return self.read("customer_accounts")
+
+    @property
+    def products(self) -> DataFrame:
+        """Items with their groups and categories."""
+        return self.read("product_catalog")
+
+    @property
+    def prices(self) -> DataFrame:
+        """Suggested prices over time."""
+        return self.read("price_list")
+
+    @property
+    def agreements(self) -> DataFrame:
+        """Agreements under which tools are placed."""
+        return self.read("tool_agreements")
+
+    @property
+    def branches(self) -> DataFrame:
+        """Pricing branches and their regions."""
+        return self.read("branches")

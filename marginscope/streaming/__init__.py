@@ -2,5 +2,5 @@
 
 Invoices are loaded months late and no row may be dropped for that, so there are no watermarks. State that grows with
 the calendar lives in Spark's state store. State that grows with the number of lines lives in a stored table, of which
-a batch reads only the partitions it touches. Every write is idempotent, so a batch replayed after a stop changes nothing.
+a batch reads only the partitions it touches. Every write is idempotent, so replaying a batch changes nothing.
 """

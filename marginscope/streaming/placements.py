@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.analytics.placements import account_days, sum_over_days
 from marginscope.functions import measures
+from marginscope.functions.measures import SALES, amount_sum
 from marginscope.functions.placements import LARGE_COST, is_large
 from marginscope.functions.scopes import is_order, is_placement
 from marginscope.operators.shaping import with_report_names
@@ -36,7 +37,7 @@ def followup_job(fact: DataFrame, output: str, followup_days: int = 30) -> Strea
         fact,
         is_order(),
         F.count_if(is_order()).alias("orders"),
-        measures.sum_where(is_order(), "sales_amt").alias("revenue"),
+        amount_sum(SALES, is_order()).alias("revenue"),
     )
     spark = fact.sparkSession
     days = StoredTable(spark, f"{output}/account-days", totals.schema, by_month_of("txn_date"))
@@ -52,9 +53,10 @@ def followup_job(fact: DataFrame, output: str, followup_days: int = 30) -> Strea
             return changed_days.select(F.explode(span).alias(name))
 
         nearby = days.read(days.partitions_of(days_around("txn_date", followup_days)))
-        redone = _follow_up(nearby.join(changed.select("parentname").distinct(), "parentname", "left_semi"), followup_days)
+        nearby = nearby.join(changed.select("parentname").distinct(), "parentname", "left_semi")
         # Placements further from a changed day may lack part of their span in what was read, and are unaffected anyway.
-        with staged_briefly(redone.join(days_around("placed_on", 0), "placed_on", "left_semi"), "followups") as affected:
+        redone = _follow_up(nearby, followup_days).join(days_around("placed_on", 0), "placed_on", "left_semi")
+        with staged_briefly(redone, "followups") as affected:
             upsert(followups, affected, ["parentname", "placed_on"])
 
     return StreamJob(totals, output, apply, followups.read)

@@ -47,9 +47,9 @@ def stream_placement_followup(spark: SparkSession, folder: str, output: str | No
 @saved_query
 def stream_line_upserts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The current ledger lines."""
-    return _catch_up("current_lines", spark, folder, output).select(
-        "line_id", "change_id", "period_month", "txn_date", "account_id", "product_id", "sales_amt", "cogs_amt", "sales_qty"
-    )
+    lines = _catch_up("current_lines", spark, folder, output)
+    amounts = ("sales_amt", "cogs_amt", "sales_qty")
+    return lines.select("line_id", "change_id", "period_month", "txn_date", "account_id", "product_id", *amounts)
 
 
 @saved_query

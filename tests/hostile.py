@@ -150,7 +150,10 @@ def hostile_tables(seed: int, lines: int = 2500) -> dict[str, list[dict[str, Any
     copies = rng.sample(fact, lines // 20)
     reloads = [row | {"loaded_at": datetime(2026, 3, 9)} for row in rng.sample(fact, lines // 20)]
     changes = [ledger_row(change_id) for change_id in rng.sample(range(1 << 23), 300)]
-    prices = [{"product_id": rng.randrange(12), "effective_from": day().replace(day=1), "unit_price": amount()} for _ in range(120)]
+    prices = [
+        {"product_id": rng.randrange(12), "effective_from": day().replace(day=1), "unit_price": amount()}
+        for _ in range(120)
+    ]
     agreements = [
         {"parentname": skewed(NAMES[:12]), "start_date": day(), "end_date": day(), "monthly_commitment": amount()}
         for _ in range(40)
@@ -160,7 +163,7 @@ def hostile_tables(seed: int, lines: int = 2500) -> dict[str, list[dict[str, Any
         "report_control": [{"current_period": "2026-02", "comparison_period": "2025-11", "is_active": True}],
         "report_requests": [request_row(number) for number in range(90)],
         "ledger_changes": changes + rng.sample(changes, 30),
-        "fact_extract": [{"record_id": number, "file_name": "day.jsonl", "payload": payload()} for number in range(150)],
+        "fact_extract": [{"record_id": n, "file_name": "day.jsonl", "payload": payload()} for n in range(150)],
         "customer_accounts": [account_row(number) for number in range(60)],
         "product_catalog": [with_nulls(product()) | {"product_id": number} for number in range(12)],
         "price_list": [with_nulls(row) | {"price_id": number} for number, row in enumerate(prices)],

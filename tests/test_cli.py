@@ -11,7 +11,8 @@ from tests.support import change, control, sale, write_folder
 @pytest.fixture
 def folder(tmp_path) -> str:
     lines = [sale(), sale(line_id=2, parentname="Birch", sales_amt=300), sale("2026-01-05", line_id=3)]
-    return write_folder(tmp_path / "input", margin_fact=lines, report_control=[control()], ledger_changes=[change(1, 2, "D")])
+    feed = [change(1, 2, "D")]
+    return write_folder(tmp_path / "input", margin_fact=lines, report_control=[control()], ledger_changes=feed)
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginscope.functions.arithmetic import pct, quotient, ratio, whole_units
+from marginscope.functions.measures import SALES, amount_sum
 from marginscope.functions.months import is_valid_month, month_cutoff, month_number, month_text, parse_month
 from marginscope.functions.text import contains_search, fold_case, matches_prepared, normal_name, prepared_search
 from tests.support import rows_of
@@ -32,10 +33,11 @@ def test_ratios_round_exactly_once(spark, amount_type):
     pairs = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in cents]
 
     amounts = spark.createDataFrame(pairs, f"n {amount_type}, d {amount_type}")
-    results = amounts.select("n", "d", ratio("n", "d", 0), ratio("n", "d", 3), ratio("n", "d", 6), pct("n", "d"), pct("n", "d", 9))
+    ratios = [ratio("n", "d", places) for places in (0, 3, 6)]
+    results = amounts.select("n", "d", *ratios, pct("n", "d"), pct("n", "d", 9))
     for top, bottom, *found in results.collect():
         exact = Fraction(top) / Fraction(bottom)
-        expected = [rounded(exact, 0), rounded(exact, 3), rounded(exact, 6), rounded(exact * 100, 2), rounded(exact * 100, 9)]
+        expected = [rounded(exact, places) for places in (0, 3, 6)] + [rounded(exact * 100, 2), rounded(exact * 100, 9)]
         assert list(map(Fraction, found)) == expected
 
 
@@ -44,6 +46,14 @@ def test_ratio_of_sums_beyond_64_bits(spark):
     assert huge.select(ratio("n", "d", 6)).first()[0] == Decimal("32921810703292181070.183333")
 
 
+def test_amount_sums_are_exact_beyond_64_bits(spark):
+    amounts = ["9999999999999999.99", "-0.01", "-655.37", "655.36", "0.00", None]
+    lines = spark.range(5000).select(F.explode(F.lit(amounts)).alias("text"))
+    lines = lines.withColumn("sales_amt", F.col("text").cast("decimal(18,2)"))
+    for _, found, expected in lines.rollup("text").agg(amount_sum(SALES), F.sum("sales_amt")).collect():
+        assert found == expected
+
+
 def test_zero_and_null_divisors_give_null(spark):
     amounts = spark.sql("SELECT * FROM VALUES (1.00, 0.00), (1.00, NULL), (NULL, 0.00), (NULL, 2.00) t(n, d)")
     assert set(rows_of(amounts.select(ratio("n", "d"), pct("n", "d"), quotient("n", "d")))) == {(None, None, None)}

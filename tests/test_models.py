@@ -74,7 +74,8 @@ def test_the_forecast_beats_last_year_without_looking_ahead(spark, large_dir):
     found = rows_of(queries.core_revenue_forecast(spark, large_dir))
     _, expected = duckdb_rows(
         large_dir,
-        f"""SELECT price_branch_region, customer_type, target, coalesce(sum(sales_amt) FILTER (period_month = target), 0),
+        f"""SELECT price_branch_region, customer_type, target,
+                   coalesce(sum(sales_amt) FILTER (period_month = target), 0),
                    coalesce(sum(sales_amt) FILTER ({month_number()} = {month_number("target")} - 12), 0)
             FROM (SELECT *, unnest(['2025-12', '2026-01', '2026-02']) AS target FROM margin_fact)
             WHERE {CORE} AND {VALID_MONTH} AND price_branch_region NOTNULL AND customer_type NOTNULL
@@ -110,7 +111,8 @@ def test_discount_effects_equal_the_direct_solution(spark, data_dir, hostile_dir
 
     found = rows_of(queries.account_discount_effects(spark, folder))
     assert {row[:2]: row[2] for row in found} == counts
-    assert {row[:2]: row[3] for row in found} == pytest.approx(dict(zip(index, np.linalg.solve(normal, target))), abs=0.001)
+    solution = dict(zip(index, np.linalg.solve(normal, target)))
+    assert {row[:2]: row[3] for row in found} == pytest.approx(solution, abs=0.001)
 
 
 def test_held_out_costs_are_estimated_closely(spark, large_dir):
@@ -129,7 +131,8 @@ def test_cost_estimates_are_complete_and_blind_to_held_out_costs(spark, hostile_
     assert_same_rows([row[:-1] for row in found], expected)
     assert all(math.isfinite(row[-1]) and row[-1] * row[3] >= 0 for row in found)
     altered = fact.withColumn("cogs_amt", F.expr("if(period_month = '2026-02', cogs_amt * 7, cogs_amt)"))
-    assert_same_rows(rows_of(costs.estimate_costs(altered, periods).drop("cogs_amt")), [(*row[:4], row[5]) for row in found])
+    again = costs.estimate_costs(altered, periods).drop("cogs_amt")
+    assert_same_rows(rows_of(again), [(*row[:4], row[5]) for row in found])
 
 
 def test_costs_fall_back_from_product_to_item_to_the_usual_ratio(spark):
@@ -144,6 +147,18 @@ def test_costs_fall_back_from_product_to_item_to_the_usual_ratio(spark):
     assert sorted(rows_of(estimates, "line_id", "estimated_cogs")) == [(2, -120), (3, 60), (4, 30), (5, 180)]
 
 
+def test_estimated_costs_restore_the_margin_of_uncosted_lines(spark):
+    lines = [sale(), sale(cogs_amt=None), sale(None, cogs_amt=None), sale("2026-01-05", cogs_amt=None, sales_amt=None)]
+    assert_same_rows(
+        rows_of(costs.margin_with_estimated_costs(fact_of(spark, lines))),
+        [
+            ("2026-02", 200.0, 40.0, 1, 40.0, 20.0, 40.0),
+            ("2026-01", None, None, 0, 0.0, None, None),
+            (None, 100.0, None, 1, 40.0, None, 40.0),
+        ],
+    )
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, data_dir, scale):
     folder = str(data_dir / scale)
@@ -156,7 +171,7 @@ def test_segments_are_tight_and_settled(spark, data_dir, scale):
     revenue = {row[:2]: row[2] for row in bought}
     assert sorted(row[0] for row in found) == sorted({name for name, _ in revenue})
     categories = sorted({category for _, category in revenue})
-    profiles = np.array([[revenue.get((name, category), 0) / total for category in categories] for name, total, _ in found])
+    profiles = np.array([[revenue.get((name, code), 0) / total for code in categories] for name, total, _ in found])
     labels = np.array([row[2] for row in found])
     assert set(labels) == set(range(6))
     centres = np.array([profiles[labels == segment].mean(axis=0) for segment in range(6)])
@@ -167,7 +182,11 @@ def test_segments_are_tight_and_settled(spark, data_dir, scale):
 
 def test_equal_profiles_share_a_segment_even_when_there_are_few(spark):
     mixes = {"A": (0.1, 0.2), "B": (100, 200), "C": (5, 1)}
-    lines = [sale(parentname=name, gl_code=code, sales_amt=amount) for name in mixes for code, amount in zip("XY", mixes[name])]
+    lines = [
+        sale(parentname=name, gl_code=code, sales_amt=amount)
+        for name, amounts in mixes.items()
+        for code, amount in zip("XY", amounts)
+    ]
     found = dict(rows_of(segments.segment_accounts(fact_of(spark, lines)), "parentname", "segment"))
     assert found["A"] == found["B"] != found["C"]
 
@@ -204,7 +223,7 @@ def test_recommendations_start_with_the_subgroup_and_ignore_later_orders(spark):
     ]
     lines += [sale("2025-12-01", parentname="Me", master2=group) for group in "de"]
     mine = cross_sell.recommend_groups(fact_of(spark, lines), date(2025, 12, 1)).where("parentname = 'Me'")
-    assert sorted(rows_of(mine, "place", "master2", "bought_later")) == [(1, "b", False), (2, "c", False), (3, "d", True)]
+    assert sorted(rows_of(mine.drop("parentname"))) == [(1, "b", False), (2, "c", False), (3, "d", True)]
 
 
 def test_a_planted_placement_effect_is_told_from_a_trend_among_large_accounts(spark):

@@ -83,7 +83,8 @@ def test_quantiles_are_exact(spark, largest_sorted):
 def test_asof_join_takes_the_latest_entry_even_if_its_value_is_null(spark):
     rng = random.Random(4)
     days = [None, *(date(2026, 1, 1) + timedelta(days=offset) for offset in range(20))]
-    history = [(key, day, rng.choice([None, 1, 2, 3])) for key, day in rng.sample(list(product([1, 2, None], days)), 20)]
+    changes = rng.sample(list(product([1, 2, None], days)), 20)
+    history = [(key, day, rng.choice([None, 1, 2, 3])) for key, day in changes]
     rows = [(rng.choice([1, 1, 2, 3, None]), rng.choice(days)) for _ in range(200)]
 
     def lookup(key, day):
@@ -169,7 +170,8 @@ def test_frequent_pairs(spark, min_shared, tile_size):
     support = Counter(item for items in baskets.values() for item in set(items))
     shared = Counter(pair for items in baskets.values() for pair in combinations(sorted(set(items)), 2))
     expected = [(a, b, n, support[a], support[b], len(baskets)) for (a, b), n in shared.items() if n >= min_shared]
-    lines = table_of(spark, [(basket, item) for basket, items in baskets.items() for item in items], "basket long, item long")
+    contents = [(basket, item) for basket, items in baskets.items() for item in items]
+    lines = table_of(spark, contents, "basket long, item long")
     assert_same_rows(rows_of(frequent_pairs(lines, min_shared, tile_size)), expected)
 
 

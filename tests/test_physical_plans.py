@@ -61,7 +61,8 @@ def test_the_report_scans_the_table_once(tables, periods, report):
 
 def test_top_lists_are_cut_before_they_are_shuffled(tables, periods):
     assert "TakeOrderedAndProject" in final_plan(reports.top_customers(tables.fact, periods))
-    for cut in (reports.price_realization(tables.fact, periods), latest_per_key(tables.fact, ["line_id"], ["loaded_at"])):
+    newest_rows = latest_per_key(tables.fact, ["line_id"], ["loaded_at"])
+    for cut in (reports.price_realization(tables.fact, periods), newest_rows):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(cut))
 
 

@@ -17,7 +17,19 @@ from marginscope.reports.registry import PERIOD_REPORTS
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.files import SharedPath
 from marginscope.sources.json_records import to_json_lines
-from tests.support import Stopped, assert_same_rows, change, control, fact_of, frame, rows_of, sale, stop, tool, write_folder
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    change,
+    control,
+    fact_of,
+    frame,
+    rows_of,
+    sale,
+    stop,
+    tool,
+    write_folder,
+)
 
 TUESDAY, SATURDAY = date(2026, 3, 10), date(2026, 3, 14)
 
@@ -77,12 +89,19 @@ def test_refresh_replaces_only_months_with_new_rows(spark, tmp_path, monkeypatch
     assert set(table.read(untouched).inputFiles()) == files_before
     assert_same_rows(
         rows_of(months, "period_month", "row_count", "new_rows", "replaced"),
-        [("2026-01", 1, 0, False), ("2026-02", 3, 2, True), ("2026-03", 1, 1, True), ("", 1, 0, False), (None, 2, 1, True)],
+        [
+            ("2026-01", 1, 0, False),
+            ("2026-02", 3, 2, True),
+            ("2026-03", 1, 1, True),
+            ("", 1, 0, False),
+            (None, 2, 1, True),
+        ],
     )
 
 
 def test_merge_moves_and_deletes_lines_and_leaves_other_months_alone(spark, tmp_path, monkeypatch):
-    stored = [sale("2025-11-03", line_id=1), sale("2025-12-03", line_id=2), sale("2026-01-03", line_id=3), sale(None, line_id=3)]
+    days = [("2025-11-03", 1), ("2025-12-03", 2), ("2026-01-03", 3), (None, 3)]
+    stored = [sale(day, line_id=line_id) for day, line_id in days]
     feed = [change(12, 2, "D"), change(11, 2, "U"), change(13, 3, "U", sales_amt=5), change(14, 4), change(14, 4)]
     tables = Tables(spark, write_folder(tmp_path / "input", ledger_changes=feed, **MASTER_DATA))
     table = MonthlyTable(spark, str(tmp_path / "table"))
@@ -116,7 +135,8 @@ def test_cleaning_in_place_keeps_whole_rows_and_a_second_cleaning_removes_nothin
 def test_a_stopped_extract_load_is_completed_without_loading_twice(spark, tmp_path, monkeypatch):
     # The last payload is cut off on purpose.
     payloads = ['{"PERIOD_MONTH": "2026-02"}', '{"PERIOD_MONTH": "2026-02"}', "{}", '{"PERIOD']
-    extract = frame(spark, "fact_extract", [{"record_id": n, "file_name": "a", "payload": p} for n, p in enumerate(payloads)])
+    records = [{"record_id": number, "file_name": "a", "payload": text} for number, text in enumerate(payloads)]
+    extract = frame(spark, "fact_extract", records)
     store = ExtractStore(spark, str(tmp_path))
     monkeypatch.setattr(store.quarantine, "append", stop)
     with pytest.raises(Stopped):
@@ -130,7 +150,12 @@ def test_a_stopped_extract_load_is_completed_without_loading_twice(spark, tmp_pa
 
 @pytest.mark.parametrize(
     ("settings", "run_date"),
-    [([], TUESDAY), ([control(is_active=False)], TUESDAY), ([control(is_active=None)], TUESDAY), ([control()], SATURDAY)],
+    [
+        ([], TUESDAY),
+        ([control(is_active=False)], TUESDAY),
+        ([control(is_active=None)], TUESDAY),
+        ([control()], SATURDAY),
+    ],
 )
 def test_a_run_that_is_not_due_writes_nothing(spark, tmp_path, settings, run_date):
     folder = write_folder(tmp_path / "input", report_control=settings, margin_fact=[sale()])
@@ -148,7 +173,8 @@ def test_the_nightly_run_refuses_several_control_rows(spark, tmp_path):
 def test_a_restarted_nightly_run_only_builds_what_is_missing(spark, tmp_path, monkeypatch):
     def run(name, current):
         settings = control(current, send_on_weekends=True)
-        folder = write_folder(tmp_path / name, report_control=[settings], margin_fact=[sale(), sale("2026-01-05"), tool(None, 9)])
+        lines = [sale(), sale("2026-01-05"), tool(None, 9)]
+        folder = write_folder(tmp_path / name, report_control=[settings], margin_fact=lines)
         return nightly.run_nightly(spark, folder, str(tmp_path / "out"), SATURDAY)
 
     bundle = tmp_path / "out" / "run_date=2026-03-14"
@@ -161,7 +187,8 @@ def test_a_restarted_nightly_run_only_builds_what_is_missing(spark, tmp_path, mo
     manifest = run("changed settings", "2026-03").collect()
     assert finished.items() <= files_in(bundle).items()
     assert [record["PERIOD_MONTH"] for record in records_in(bundle / "margin_summary")] == ["2026-01", "2026-02"]
-    assert {row.report_name: row.row_count for row in manifest} == {name: len(records_in(bundle / name)) for name in PERIOD_REPORTS}
+    sizes = {name: len(records_in(bundle / name)) for name in PERIOD_REPORTS}
+    assert {row.report_name: row.row_count for row in manifest} == sizes
     assert {tuple(row)[1:-1] for row in manifest} == {(SATURDAY, "2026-02", "2026-01", None, 2)}
 
     complete = files_in(bundle)
@@ -172,7 +199,11 @@ def test_a_restarted_nightly_run_only_builds_what_is_missing(spark, tmp_path, mo
 def test_written_answers_equal_the_single_reports(spark, data_dir, tmp_path):
     calls = {
         1: ("top_customers", {"region_name": "lakes", "row_limit": 3}, ReportArguments(region="lakes", limit=3)),
-        2: ("product_performance", {"product_search": "n_il", "month_count": 9}, ReportArguments(product_search="n_il")),
+        2: (
+            "product_performance",
+            {"product_search": "n_il", "month_count": 9},
+            ReportArguments(product_search="n_il"),
+        ),
         3: ("account_history", {"account_name": "lumber"}, ReportArguments(account_name="lumber", today=TUESDAY)),
         4: ("margin_history", {"month_count": -2}, ReportArguments(months=-2, today=TUESDAY)),
         5: ("subgroup_performance", {"channel_name": "Dealer"}, ReportArguments(channel="Dealer")),

@@ -93,10 +93,12 @@ def test_a_line_without_cost_adds_to_revenue_only(spark):
 
 
 def test_summary(fact, periods):
-    assert rows_of(reports.margin_summary(fact, periods)) == [
-        ("COMPARISON", "2026-01", 2, 3500, 300, 8.57, 3500, 1000, 28.57, -700, -20, 1750, 150, 500),
-        ("CURRENT", "2026-02", 3, 4800.5, -5187.5, -108.06, 3900.5, 1362.51, 34.93, -7000.01, -145.82, 1600.17, -1729.17, 454.17),
+    summary = rows_of(reports.margin_summary(fact, periods))
+    assert [row[:11] for row in summary] == [
+        ("COMPARISON", "2026-01", 2, 3500, 300, 8.57, 3500, 1000, 28.57, -700, -20),
+        ("CURRENT", "2026-02", 3, 4800.5, -5187.5, -108.06, 3900.5, 1362.51, 34.93, -7000.01, -145.82),
     ]
+    assert [row[11:] for row in summary] == [(1750, 150, 500), (1600.17, -1729.17, 454.17)]
 
 
 def test_channels(fact, periods):
@@ -114,7 +116,8 @@ def test_regions_hide_head_office_without_rescaling_shares(fact, periods):
 
 
 def test_matching_ignores_case_but_grouping_does_not(spark, periods):
-    subgroups = reports.subgroup_performance(changed(spark, "return", customer_type="Industrial"), periods, "industrial")
+    respelled = changed(spark, "return", customer_type="Industrial")
+    subgroups = reports.subgroup_performance(respelled, periods, "industrial")
     assert rows_of(subgroups.where(CURRENT), "channel", "revenue") == [("INDUSTRIAL", 1600), ("Industrial", -100)]
 
 
@@ -146,13 +149,15 @@ def test_tools_twelve_months_back_still_make_a_repeat(spark, periods):
     earlier = {"Twelve": "2025-02", "Thirteen": "2025-01", "Malformed": "2025-13", "Later": "2026-03"}
     tools = [tool("2026-02-04", 900, parentname=name) for name in earlier]
     tools += [tool("2025-06-01", 1, parentname=name, period_month=month) for name, month in earlier.items()]
-    assert rows_of(reports.tfa_analysis(fact_of(spark, tools), periods).where("NOT is_new_customer"), "customer") == [("Twelve",)]
+    repeats = reports.tfa_analysis(fact_of(spark, tools), periods).where("NOT is_new_customer")
+    assert rows_of(repeats, "customer") == [("Twelve",)]
 
 
 def test_price_realization(fact, periods):
     records = reports.price_realization(fact, periods).where(CURRENT)
     assert rows_of(records)[-1][9:] == (3800, 4350, 1302.01, 600, 87.36, 34.26, 42.57, 13.79, None)
-    assert rows_of(records.select(F.coalesce("customer", "item_sn2"), "gp_opportunity", "rank_by_opportunity"))[:-1] == [
+    ranked = records.select(F.coalesce("customer", "item_sn2"), "gp_opportunity", "rank_by_opportunity")
+    assert rows_of(ranked)[:-1] == [
         ("Birch", 400, 1),
         ("Alder", 200, 2),
         ("Dune", 0, 3),
@@ -184,7 +189,8 @@ def test_equal_months_get_both_labels(fact):
 
 def test_account_history_keeps_crossovers_and_shows_no_tool_cost(fact):
     february = reports.account_history(fact, "ald", today=TODAY).where("period_month = '2026-02'")
-    assert rows_of(february, "revenue", "margin_pct", "tfa_gp", "distinct_products", "total_qty") == [(1800, 42.22, 0, 2, 18)]
+    figures = rows_of(february, "revenue", "margin_pct", "tfa_gp", "distinct_products", "total_qty")
+    assert figures == [(1800, 42.22, 0, 2, 18)]
 
 
 def test_customers_net_returns_and_products_drop_them(fact, periods):
@@ -248,7 +254,8 @@ def test_an_empty_control_table_gives_empty_reports(spark, fact):
 def test_settings_come_back_unshifted_in_any_time_zone(spark, tmp_path, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     folder = write_folder(tmp_path, report_control=[control(last_updated_at="2026-03-02T07:41:18.250001")])
-    assert run_report("report_config", Tables(spark, folder)).first().last_updated_at == datetime(2026, 3, 2, 7, 41, 18, 250001)
+    settings = run_report("report_config", Tables(spark, folder)).first()
+    assert settings.last_updated_at == datetime(2026, 3, 2, 7, 41, 18, 250001)
 
 
 def test_every_report_runs_by_name_and_others_are_rejected(spark, fact):
@@ -266,7 +273,8 @@ def test_published_views_follow_the_control_table(spark, fact, tmp_path):
 
     statement = f"SELECT period_month, blended_revenue FROM v_margin_summary WHERE {CURRENT}"
     set_control("2026-02")
-    catalog.publish_views(Tables(spark, margin_fact=fact, report_control=str(tmp_path / "control")), ["v_margin_summary"])
+    tables = Tables(spark, margin_fact=fact, report_control=str(tmp_path / "control"))
+    catalog.publish_views(tables, ["v_margin_summary"])
     assert rows_of(spark.sql(statement)) == [("2026-02", 4800.50)]
     set_control("2026-03")
     spark.sql("REFRESH TABLE report_control")
@@ -279,5 +287,6 @@ def test_bound_values_are_only_ever_data(spark, fact):
     catalog.register_tables(Tables(spark, margin_fact=fact), ["margin_fact"])
     # The second value is a made-up injection attempt.
     for name, lines in (("Dune", 2), ("x' OR '1'='1", 0)):
-        assert catalog.run_sql(spark, "SELECT * FROM margin_fact WHERE parentname = :name", {"name": name}).count() == lines
-        assert catalog.run_sql(spark, "SELECT * FROM margin_fact WHERE parentname = ?", [name]).count() == lines
+        for marker, values in ((":name", {"name": name}), ("?", [name])):
+            statement = f"SELECT * FROM margin_fact WHERE parentname = {marker}"
+            assert catalog.run_sql(spark, statement, values).count() == lines

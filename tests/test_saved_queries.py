@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,18 +35,27 @@ ORDERED = {
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_its_statement_on_hostile_tables(spark, hostile_dir, name):
-    result = QUERIES[name](spark, hostile_dir)
-    assert_matches_sql(result, hostile_dir, STATEMENTS[name], name in ORDERED)
+def compare_with_statement(spark, folder: str, name: str) -> None:
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, STATEMENTS[name], name in ORDERED)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
 
 
+@pytest.fixture(scope="module", params=["hostile", "sample"])
+def comparisons(request, spark, data_dir, hostile_dir):
+    """The selected comparisons, run a few at a time, because one small query leaves most of the cores idle."""
+    folder = hostile_dir if request.param == "hostile" else str(data_dir / "sf0.01")
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare_with_statement, spark, folder, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_its_statement_on_the_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], name in ORDERED)
+def test_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -44,7 +44,8 @@ def test_trailing_buyers(spark, folder):
                 SELECT DISTINCT master2, period_month, {month_number()} AS n, parentname
                 FROM margin_fact WHERE {ORDER} AND {VALID_MONTH} AND parentname IS NOT NULL
             )
-            SELECT k.master2, k.period_month, count(DISTINCT b.n), count(*) FILTER (b.n = k.n), count(DISTINCT parentname)
+            SELECT k.master2, k.period_month, count(DISTINCT b.n),
+                   count(*) FILTER (b.n = k.n), count(DISTINCT parentname)
             FROM (SELECT DISTINCT master2, period_month, n FROM buyers) k
             JOIN buyers b ON b.master2 IS NOT DISTINCT FROM k.master2 AND k.n - b.n BETWEEN 0 AND 11 GROUP BY ALL""",
     )
@@ -87,7 +88,8 @@ def assert_best_sellers(found, counts: dict[str, int]) -> None:
 
 
 def test_best_sellers(spark, folder):
-    _, counts = duckdb_rows(folder, f"SELECT item_sn2, count(*) FROM margin_fact WHERE {ORDER} AND item_sn2 NOTNULL GROUP BY 1")
+    statement = f"SELECT item_sn2, count(*) FROM margin_fact WHERE {ORDER} AND item_sn2 NOTNULL GROUP BY ALL"
+    _, counts = duckdb_rows(folder, statement)
     assert_best_sellers(rows_of(queries.approx_best_sellers(spark, folder)), dict(counts))
 
 

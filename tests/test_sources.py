@@ -3,7 +3,6 @@ from __future__ import annotations
 import json
 import uuid
 from contextlib import closing
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -56,7 +55,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_a_stored_table_keeps_every_month_as_written(spark, tmp_path):
-    fact = fact_of(spark, [sale(period_month=month) for month in (None, "2026-01", "__HIVE_DEFAULT_PARTITION__", *BAD_MONTHS)])
+    months = (None, "2026-01", "__HIVE_DEFAULT_PARTITION__", *BAD_MONTHS)
+    fact = fact_of(spark, [sale(period_month=month) for month in months])
     MonthlyTable(spark, str(tmp_path)).overwrite(fact)
     assert_same_rows(Tables(spark, margin_fact=str(tmp_path)).fact.collect(), fact.collect())
 
@@ -103,10 +103,10 @@ def test_json_records_keep_nulls_and_exact_values(spark, tmp_path):
     report = spark.sql(
         """SELECT :text AS name, CAST(NULL AS STRING) AS nothing, CAST('-12345678901234567.50' AS DECIMAL(38,2)) AS big,
                   CAST(0 AS DECIMAL(20,9)) AS zero, DATE '2026-02-01' AS day, 3L AS `a.count`, true AS flag""",
-        {"text": 'a "b" \\ \n  木'},
+        {"text": 'a "b" \\ \n\u2028 木'},
     )
     expected = {
-        "NAME": 'a "b" \\ \n  木',
+        "NAME": 'a "b" \\ \n\u2028 木',
         "NOTHING": None,
         "BIG": "-12345678901234567.50",
         "ZERO": "0.000000000",
@@ -126,7 +126,9 @@ PAYLOADS = {
         None, "", " ", "null", "12", '"text"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", "{'A': 1}", "{1: 2}",
         '{"A": 1,}', '{"A": 01}', '{"A": 1.}', '{"A": NaN}', '{"A": -}', '{"A": "\n"}', '{}, {"ITEM_NAME": "x"}] ',
     ],
-    "BAD_PERIOD": ['{"PERIOD_MONTH": "2026-13", "TXN_DATE": "x"}', '{"PERIOD_MONTH": "2026-01\\n"}', '{"PERIOD_MONTH": 5}'],
+    "BAD_PERIOD": [
+        '{"PERIOD_MONTH": "2026-13", "TXN_DATE": "x"}', '{"PERIOD_MONTH": "2026-01\\n"}', '{"PERIOD_MONTH": 5}',
+    ],
     "BAD_DATE": ['{"TXN_DATE": "2025-02-29", "IS_TFA": 1}', '{"TXN_DATE": "2026-2-1"}', '{"TXN_DATE": " 2026-02-01"}'],
     "BAD_AMOUNT": [
         '{"SALES_AMT": 1e2}', '{"COGS_AMT": 1.500}', '{"SALES_QTY": "+1"}', '{"SUGGESTED_AMT": ""}',
@@ -134,7 +136,8 @@ PAYLOADS = {
     ],
     "BAD_FLAG": ['{"IS_TFA": "TRUE"}', '{"IS_SERVICE": 0}', '{"IS_PERIOD_CROSSOVER": "true "}'],
     "LOADED": [
-        "{}", ' {"SALES_AMT": null}\r\n', '{"IS_TFA": "true"}', '{"sales_amt": "ignored"}', '{"TXN_DATE": "2024-02-29"}',
+        "{}", ' {"SALES_AMT": null}\r\n', '{"IS_TFA": "true"}', '{"sales_amt": "ignored"}',
+        '{"TXN_DATE": "2024-02-29"}',
         '{"OTHER": [1, -2.5e3, {"deep": 3}], "NOTE": "' + "\\\"1, " * 20_000 + '"}',
     ],
 }
@@ -196,6 +199,7 @@ def test_warehouse_arguments_are_checked(spark, warehouse):
         read_warehouse_table(spark, "lines", warehouse, months=["2026-01' OR '1'='1"])
     with pytest.raises(ValueError, match="MARGINSCOPE_JDBC_URL"):
         WarehouseSettings.from_environment({})
-    settings = WarehouseSettings.from_environment({"MARGINSCOPE_JDBC_URL": "jdbc:x", "MARGINSCOPE_JDBC_PASSWORD": "made-up"})
+    environment = {"MARGINSCOPE_JDBC_URL": "jdbc:x", "MARGINSCOPE_JDBC_PASSWORD": "made-up"}
+    settings = WarehouseSettings.from_environment(environment)
     assert settings.properties()["password"] == "made-up"
     assert "made-up" not in repr(settings)
