@@ -9,7 +9,8 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
 from marginscope.operators.joins import lookup_join
-from marginscope.sources.scratch import IterationState, stage, stage_and_measure
+from marginscope.operators.linear import conjugate_gradients
+from marginscope.sources.scratch import stage, stage_and_measure
 
 _LEAST_PRICE_VARIATION = 1e-9
 
@@ -33,71 +34,48 @@ def price_elasticity(fact: DataFrame) -> DataFrame:
     )
 
 
-def discount_effects(
-    fact: DataFrame, penalty: float = 10.0, tolerance: float = 0.001, max_passes: int = 500
-) -> DataFrame:
+def discount_effects(fact: DataFrame, penalty: float = 10.0, tolerance: float = 0.001) -> DataFrame:
     """Split the log of price over suggested price into an ACCOUNT and a PRODUCT effect, by ridge regression.
 
     An effect of -0.05 means about 5 percent more discount than usual. Given the product effects, each account's has a
-    closed form, so conjugate gradients only solve for the products; a pass costs two joins with the table of account
-    and product pairs. The equations are diagonally dominant by ``penalty``, so no effect is further from the exact
-    solution than the largest residual over ``penalty``. The passes go on until that is within ``tolerance``.
+    closed form, so only the products are solved for, with two joins on the table of account and product pairs per
+    pass. The equations are diagonally dominant by ``penalty``, so no effect is further from the exact solution than
+    the largest residual over ``penalty``. The passes go on until that is within ``tolerance``.
     """
     if penalty <= 0:
         raise ValueError("penalty must be above 0")
     pairs, overall = stage_and_measure(
         fact.where(has_suggested_price() & has_values("parentname", "item_sn2"))
-        .groupBy(F.col("parentname").alias("account"), F.col("item_sn2").alias("item"))
-        .agg(measures.row_count("lines"), F.sum(F.log(quotient("sales_amt", "suggested_amt"))).alias("log_sum")),
+        .groupBy(F.col("parentname").alias("account"), F.col("item_sn2").alias("key"))
+        .agg(measures.row_count("lines"), F.sum(F.log(quotient("sales_amt", "suggested_amt"))).alias("y")),
         "discount-pairs",
-        mean=or_zero(quotient(F.sum("log_sum"), F.sum("lines"))),
+        mean=or_zero(quotient(F.sum("y"), F.sum("lines"))),
     )
-    pairs = pairs.withColumn("y", F.col("log_sum") - F.col("lines") * overall["mean"])
-
-    def account_effects(terms: DataFrame) -> DataFrame:
-        """The best account effects for pairs whose ``y`` is what remains to be explained."""
-        return terms.groupBy("account").agg(
-            F.sum("lines").alias("row_count"), (F.sum("y") / (F.sum("lines") + penalty)).alias("effect")
-        )
-
-    def left_for_items(terms: DataFrame) -> DataFrame:
-        """Per item, the part of ``y`` that the best account effects leave unexplained."""
-        fitted = lookup_join(terms, account_effects(terms).drop("row_count"), ["account"], "inner")
-        return fitted.groupBy("item").agg(
-            F.sum("lines").alias("row_count"), F.sum(F.expr("y - lines * effect")).alias("left")
-        )
-
-    items = stage(left_for_items(pairs), "discount-items").selectExpr(
-        "item", "row_count", "left AS residual", "0d AS effect", "0d AS direction", "0d AS response"
-    )
-    # Preconditioned conjugate gradients in the form of Chronopoulos and Gear, which needs one reduction per pass.
-    passes, last_fit, step = IterationState("discount-effects"), None, None
-    for _ in range(max_passes):
-        items = items.withColumn("trial", F.col("residual") / (F.col("row_count") + penalty))
-        trial_terms = pairs.join(items.select("item", "trial"), "item").withColumn("y", F.expr("lines * trial"))
-        items, found = passes.save(
-            items.join(left_for_items(trial_terms).drop("row_count"), "item")
-            .withColumn("trial_response", F.col("left") + penalty * F.col("trial"))
-            .drop("left"),
-            worst=or_zero(F.max(F.abs("residual"))),
-            fit=F.sum(F.expr("residual * trial")),
-            curvature=F.sum(F.expr("trial_response * trial")),
-        )
-        if found["worst"] <= tolerance * penalty:
-            break
-        carry = found["fit"] / last_fit if last_fit else 0.0
-        step = found["fit"] / (found["curvature"] - (carry * found["fit"] / step if step else 0.0))
-        last_fit = found["fit"]
-        items = items.withColumns({
-            "direction": F.col("trial") + carry * F.col("direction"),
-            "response": F.col("trial_response") + carry * F.col("response"),
-        }).withColumns({
-            "effect": F.col("effect") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("response"),
-        })
-    else:
-        raise RuntimeError(f"the discount effects did not converge in {max_passes} passes")
-
-    rest = pairs.join(items.select("item", "effect"), "item").withColumn("y", F.expr("y - lines * effect"))
-    accounts = account_effects(rest).selectExpr("'ACCOUNT' AS kind", "account AS name", "row_count", "effect")
-    return accounts.union(items.selectExpr("'PRODUCT'", "item", "row_count", "effect"))
+    pairs = pairs.withColumn("y", F.col("y") - F.col("lines") * overall["mean"])
+
+    def multiply(vector: DataFrame) -> DataFrame:
+        caused = pairs.join(vector, "key").withColumn("y", F.expr("lines * value"))
+        left = _beyond_account_effects(caused, penalty)
+        return left.groupBy("key").agg((F.sum("y") + penalty * F.max("value")).alias("product"))
+
+    items = _beyond_account_effects(pairs, penalty).groupBy("key").agg(*measures.sums("lines", "y"))
+    items = stage(items, "discount-items")
+    equations = items.select("key", F.col("y").alias("target"), (F.col("lines") + penalty).alias("diagonal"))
+    solved = conjugate_gradients(equations, multiply, max_residual=tolerance * penalty)
+
+    rest = pairs.join(solved, "key").withColumn("y", F.expr("y - lines * solution"))
+    accounts = _account_effects(rest, penalty).select(F.lit("ACCOUNT"), "account", "row_count", "effect")
+    products = items.join(solved, "key").select(F.lit("PRODUCT"), "key", "lines", "solution")
+    return accounts.union(products).toDF("kind", "name", "row_count", "effect")
+
+
+def _account_effects(pairs: DataFrame, penalty: float) -> DataFrame:
+    """The best account effects for pairs whose ``y`` sums what remains to be explained."""
+    effect = F.sum("y") / (F.sum("lines") + penalty)
+    return pairs.groupBy("account").agg(F.sum("lines").alias("row_count"), effect.alias("effect"))
+
+
+def _beyond_account_effects(pairs: DataFrame, penalty: float) -> DataFrame:
+    """The pairs with only that part of ``y`` which the best account effects leave unexplained."""
+    fitted = lookup_join(pairs, _account_effects(pairs, penalty), ["account"])
+    return fitted.withColumn("y", F.expr("y - lines * effect"))

@@ -4,19 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions.scopes import has_values
 
+BROADCAST_BYTES = 32 * 2**20
+
+
+def text_bytes() -> Column:
+    """An aggregate for the size of all rows written out as text, which errs on the large side."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if it measures small, and otherwise leave it to be shuffled. This reads it once."""
+    return F.broadcast(lookup) if lookup.agg(text_bytes()).first()[0] <= BROADCAST_BYTES else lookup
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a lookup with few rows per key, in a way that lets Spark split a hot key. Null matches null.
 
     Adaptive execution only splits a skewed partition when both sides come straight out of a shuffle. A lookup that
-    was just grouped by the join keys needs no further shuffle, which silently turns the splitting off. Joining on the
-    keys packed into one value gives each side a shuffle of its own. Spark still broadcasts a lookup that it has
-    measured to be small.
+    was just grouped by the join keys needs no further shuffle, which silently turns the splitting off, and so does a
+    later step that reuses the join's partitioning. Joining on the keys packed into one value prevents both. Spark
+    still broadcasts a lookup that it has measured to be small.
     """
     key = F.struct(*keys)
     return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.measures import sum_or_zero
+from marginscope.operators import joins
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.operators.shaping import union_all
 from marginscope.plans.fact_build import to_fact_rows
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.ledger import carries_line, latest_changes
-from marginscope.sources.scratch import stage, staged_briefly
+from marginscope.sources.scratch import stage, stage_and_measure, staged_briefly
 
 
 def loaded_since(moment: datetime) -> Column:
@@ -73,14 +74,19 @@ def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
 def remove_repeats(fact: DataFrame, target: MonthlyTable) -> DataFrame:
     """Store the margin table with one row per line: the last loaded, then that of the latest month and highest amount.
 
-    Only lines that do repeat are sorted. Returns, per month, the rows and revenue that were kept and removed.
+    Returns, per month, the rows and revenue that were kept and removed.
     """
-    repeated_ids = fact.groupBy("line_id").count().where("count > 1").drop("count")
-    with staged_briefly(repeated_ids, "repeated-lines") as repeated:
-        versions = fact.join(repeated, "line_id", "left_semi")
-        winners = latest_per_key(versions, ["line_id"], ["loaded_at", "period_month", "sales_amt"])
-        before = stage(_monthly_size(fact, "rows", "revenue"), "rows-before")
-        target.overwrite(fact.join(repeated, "line_id", "left_anti").unionByName(winners))
+    newest = ["loaded_at", "period_month", "sales_amt"]
+    before = stage(_monthly_size(fact, "rows", "revenue"), "rows-before")
+    repeated, found = stage_and_measure(
+        fact.groupBy("line_id").count().where("count > 1").drop("count"), "repeated-lines", size=joins.text_bytes()
+    )
+    if found["size"] <= joins.BROADCAST_BYTES:
+        # Few lines repeat, so all the others can pass by without being shuffled and sorted.
+        single, versions = (fact.join(F.broadcast(repeated), "line_id", how) for how in ("left_anti", "left_semi"))
+        target.overwrite(single.unionByName(latest_per_key(versions, ["line_id"], newest)))
+    else:
+        target.overwrite(latest_per_key(fact, ["line_id"], newest))
 
     both = union_all([before, _monthly_size(target.read(), "kept_rows", "kept_revenue")])
     return both.groupBy("period_month").agg(

@@ -1,8 +1,8 @@
 """Many requests for one report, answered together from a single pass over the margin table.
 
-The margin table is aggregated once to the report's grain, and the requests are then joined to those groups. Every join
-has an equality key, and Spark broadcasts the requests only if it finds them small. The functions take the output of
-``settle_requests`` and return the report's rows with the ``request_id`` in front.
+The margin table is aggregated once to the report's grain, and the requests are then joined to those groups. They
+are broadcast if they measure small; otherwise the same joins run as shuffles, since each has an equality key. The
+functions take the output of ``settle_requests`` and return the report's rows with the ``request_id`` in front.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.columns import computed_once, highest_first
-from marginscope.functions.months import month_cutoff, month_number
+from marginscope.functions.months import is_valid_month, month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
 from marginscope.functions.text import fold_case, matches_prepared, null_if_empty, prepared_search
 from marginscope.operators.filters import PRODUCT_SEARCH_COLUMNS, trailing_months
+from marginscope.operators.joins import broadcast_if_small, lookup_join
 from marginscope.operators.ranking import top_per_group
 from marginscope.reports.customers import ACCOUNT_HISTORY_COLUMNS, CUSTOMER_KEYS, TOP_CUSTOMER_COLUMNS, customer_months
 from marginscope.reports.limits import CUSTOMER_ROWS, HISTORY_MONTHS, PRODUCT_ROWS
@@ -48,7 +49,7 @@ def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
 
 
 def requests_for(settled: DataFrame, report_name: str) -> DataFrame:
-    return settled.where(F.col("accepted") & (F.col("report_name") == report_name))
+    return broadcast_if_small(settled.where(_asks_for(report_name)))
 
 
 def top_customers_batch(fact: DataFrame, settled: DataFrame) -> DataFrame:
@@ -62,10 +63,10 @@ def top_customers_batch(fact: DataFrame, settled: DataFrame) -> DataFrame:
     )
     question = ["period_month", "region_key", "channel_key"]
     candidates = (
-        customer_months(fact.where(is_core()).join(asked, "period_month", "left_semi"))
+        customer_months(_in_asked_months(fact.where(is_core()), settled, "top_customers"))
         .withColumn("region_key", _answering_keys("region"))
         .withColumn("channel_key", _answering_keys("customer_type"))
-        .join(asked, question, "left_semi")
+        .transform(lookup_join, asked.select(*question), question, "left_semi")
     )
     return _top_lists(candidates, asked, question, CUSTOMER_KEYS, CUSTOMER_ROWS.maximum, TOP_CUSTOMER_COLUMNS)
 
@@ -82,7 +83,7 @@ def product_performance_batch(fact: DataFrame, settled: DataFrame) -> DataFrame:
     searches = asked.select(*question).distinct().withColumn("search", prepared_search("search_text"))
     hits = (matches_prepared(f"folded_{name}", "search") for name in PRODUCT_SEARCH_COLUMNS)
     candidates = (
-        product_months(fact.where(is_order()).join(asked, "period_month", "left_semi"))
+        product_months(_in_asked_months(fact.where(is_order()), settled, "product_performance"))
         .withColumns({f"folded_{name}": fold_case(name) for name in PRODUCT_SEARCH_COLUMNS})
         .join(searches, "period_month")
         .where(reduce(operator.or_, hits, F.col("search_text") == _ANY))
@@ -117,6 +118,21 @@ def subgroup_performance_batch(subgroups: DataFrame, settled: DataFrame) -> Data
     return answers.select("request_id", *subgroups.columns)
 
 
+def _asks_for(report_name: str) -> Column:
+    return F.col("accepted") & (F.col("report_name") == report_name)
+
+
+def _in_asked_months(lines: DataFrame, settled: DataFrame, report_name: str) -> DataFrame:
+    """The lines of the well-formed months that are asked for, and those of all malformed ones if any of them is.
+
+    The calendar bounds this list, and as constants its months prune the scan.
+    """
+    named = settled.where(_asks_for(report_name)).select(F.when(is_valid_month("period_used"), F.col("period_used")))
+    months = {row[0] for row in named.distinct().collect()}
+    is_asked = F.col("period_month").isin(sorted(months - {None}))
+    return lines.where(is_asked | ~is_valid_month() if None in months else is_asked)
+
+
 def _asked_key(argument: str) -> Column:
     return F.coalesce(fold_case(argument), F.lit(_ANY))
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from marginscope.operators import joins
 from marginscope.plans import fact_build, maintenance, nightly
 from marginscope.plans.extract_load import ExtractStore
 from marginscope.plans.requests import answer_requests
@@ -120,7 +121,9 @@ def test_merge_moves_and_deletes_lines_and_leaves_other_months_alone(spark, tmp_
     assert table.read(["2025-11"]).inputFiles() == november
 
 
-def test_cleaning_in_place_keeps_whole_rows_and_a_second_cleaning_removes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["few repeats", "many repeats"])
+def test_cleaning_keeps_whole_rows_and_a_second_one_removes_nothing(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     newest = sale("2026-01-05", parentname="Newest", loaded_at="2026-03-09T02:00")
     table = MonthlyTable(spark, str(tmp_path))
     table.overwrite(fact_of(spark, [sale(), sale(), newest, sale(line_id=2)]))

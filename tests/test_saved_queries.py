@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 import marginscope
+from marginscope.operators import joins
 from marginscope.reports import REPORT_NAMES
 from marginscope.saved import saved_queries
 from tests.support import assert_matches_sql
@@ -61,3 +62,11 @@ def test_matches_its_statement(comparisons, name):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_estimates_of_nothing_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ["top_customers_requests", "product_performance_requests", "account_history_requests"])
+def test_requests_too_many_to_broadcast_get_the_same_answers(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    compare_with_statement(session, hostile_dir, name)
