@@ -11,8 +11,9 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
 from marginscope.functions.columns import computed_once, highest_first
 from marginscope.functions.measures import GP, SALES, amount_or_zero, amount_sum, sum_or_zero, sum_where
-from marginscope.functions.months import day_or_today, is_valid_month, month_number, month_text
+from marginscope.functions.months import day_or_today, month_number, month_text
 from marginscope.functions.scopes import has_values, is_core, is_goods, is_order, is_placement, is_sale
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.quantiles import LOWER_MEDIAN
 from marginscope.operators.ranking import rank_all, top_per_group
 from marginscope.operators.shaping import with_report_names
@@ -68,10 +69,11 @@ def trailing_margin(fact: DataFrame, months: int = 12) -> DataFrame:
     takes it away again when it falls out of the span or when the next purchase of that product takes over.
     """
     purchases = (
-        fact.where(is_goods() & has_values("parentname") & is_valid_month())
+        fact.where(is_goods() & has_values("parentname"))
         .groupBy("parentname", "item_sn2", "period_month")
         .agg(measures.revenue(), measures.gross_profit())
-        .withColumn("bought", month_number())
+        .transform(calendar_months)
+        .withColumnRenamed("month", "bought")
     )
     next_purchase = F.lead("bought").over(Window.partitionBy("parentname", "item_sn2").orderBy("bought"))
     events = purchases.withColumn("lapses", F.least(next_purchase, F.col("bought") + months)).select(
@@ -106,10 +108,10 @@ def revenue_movement(fact: DataFrame) -> DataFrame:
     """Each month's accounts and revenue by movement: NEW, RETURNING, GROWING, DECLINING, FLAT or LOST."""
     by_month = Window.partitionBy("parentname").orderBy("month")
     account_months = (
-        fact.where(is_order() & has_values("parentname") & is_valid_month())
+        fact.where(is_order() & has_values("parentname"))
         .groupBy("parentname", "period_month")
         .agg(measures.revenue())
-        .withColumn("month", month_number())
+        .transform(calendar_months)
         .withColumns({
             "since_last": F.col("month") - F.lag("month").over(by_month),
             "until_next": F.lead("month").over(by_month) - F.col("month"),
@@ -151,13 +153,14 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("parentname").orderBy("period_month")
     cohort = ["first_month", "started_with_tools"]
     ages = (
-        fact.where((is_order() | is_placement()) & has_values("parentname") & is_valid_month())
+        fact.where((is_order() | is_placement()) & has_values("parentname"))
         .groupBy("parentname", "period_month")
         .agg(
             (F.count_if(is_placement()) > 0).alias("placed"),
             amount_sum(SALES, is_order()).alias("revenue"),
             amount_sum(GP, is_order()).alias("gp"),
         )
+        .transform(calendar_months)
         .withColumns({
             "first_month": F.first("period_month").over(by_month),
             "started_with_tools": F.first("placed").over(by_month),

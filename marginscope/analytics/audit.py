@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from marginscope.analytics.firms import top_parents
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
-from marginscope.functions.measures import GP, SALES, amount_or_zero, amount_sum, sum_or_zero
+from marginscope.functions.measures import SALES, amount_or_zero, sum_or_zero, sum_where
 from marginscope.functions.months import is_valid_month, month_of
 from marginscope.functions.scopes import CHANNELS, has_values
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.shaping import with_report_names
 from marginscope.sources import Tables
@@ -49,8 +50,13 @@ def quality_audit(fact: DataFrame) -> DataFrame:
         F.count_if(misdated).alias("misdated_rows"),
         F.count_if(~known_channel).alias("odd_channel_rows"),
     )
-    # Counting distinct lines shuffles one row per line, so it runs apart from the other counters on two columns only.
-    lines = fact.groupBy(F.col("period_month").alias("month")).agg(F.count_distinct("line_id").alias("lines"))
+    # Ids are marked off as bits, 64 neighbours to a word, so counting them exactly shuffles far fewer rows than lines.
+    lines = (
+        fact.groupBy(F.col("period_month").alias("month"), F.shiftright("line_id", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(line_id & 63)))").alias("seen"))
+        .groupBy("month")
+        .agg(F.sum(F.bit_count("seen")).alias("lines"))
+    )
     return faults.join(lines, F.expr("period_month <=> month")).select(
         "period_month",
         F.coalesce(is_valid_month(), F.lit(False)).alias("valid_month"),
@@ -82,20 +88,24 @@ def crossover_restatement(fact: DataFrame) -> DataFrame:
 
 
 def late_row_restatement(fact: DataFrame, closing_day: int = 4) -> DataFrame:
-    """Revenue and margin of each month and region at its close, which is the start of ``closing_day`` in the next
-    month, and after all later loads."""
+    """Revenue and margin of each month and region at its close, and after all later loads.
+
+    A month closes at the start of ``closing_day`` in the next month.
+    """
     first_day = F.concat("period_month", F.lit("-01")).try_cast("date")
-    on_time = F.col("loaded_at").cast("date") < F.date_add(F.last_day(first_day), closing_day)
+    on_time = F.col("loaded_on") < F.date_add(F.last_day(first_day), closing_day)
     months = (
-        with_report_names(fact.where(is_valid_month()), "region")
-        .withColumn("on_time", on_time)
+        with_report_names(fact, "region")
+        .groupBy("period_month", "region", F.col("loaded_at").cast("date").alias("loaded_on"))
+        .agg(measures.row_count(), measures.revenue(), measures.gross_profit())
+        .transform(calendar_months)
         .groupBy("period_month", "region")
         .agg(
-            F.count_if(~F.col("on_time")).alias("late_rows"),
-            amount_sum(SALES, F.col("on_time")).alias("revenue_at_close"),
-            measures.revenue("final_revenue"),
-            amount_sum(GP, F.col("on_time")).alias("gp_at_close"),
-            measures.gross_profit("final_gp"),
+            sum_or_zero("row_count", ~on_time).alias("late_rows"),
+            sum_where("revenue", on_time).alias("revenue_at_close"),
+            F.sum("revenue").alias("final_revenue"),
+            sum_where("gp", on_time).alias("gp_at_close"),
+            F.sum("gp").alias("final_gp"),
         )
     )
     return months.withColumns({

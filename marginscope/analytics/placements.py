@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient, raw_pct
 from marginscope.functions.measures import GP, NET_COST, QUANTITY, SALES, amount_or_zero, amount_sum, sum_or_zero
-from marginscope.functions.months import day_or_today, is_valid_month, month_number
+from marginscope.functions.months import day_or_today, month_number
 from marginscope.functions.placements import (
     LARGE_COST,
     NEW_CUSTOMER_MONTHS,
@@ -20,6 +20,7 @@ from marginscope.functions.placements import (
     revenue_status,
 )
 from marginscope.functions.scopes import has_values, is_core, is_order, is_placement, is_tool_delivery
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.joins import asof_join
 from marginscope.operators.shaping import union_all, with_report_names
 from marginscope.reports.tfa import placements
@@ -27,10 +28,10 @@ from marginscope.reports.tfa import placements
 
 def placement_register(fact: DataFrame, lookback_months: int = NEW_CUSTOMER_MONTHS) -> DataFrame:
     """Every placement of every month, with its size band and whether the account got tools in the months before."""
-    placed = with_report_names(placements(fact.where(is_valid_month())), "customer", "region")
-    lookback = Window.partitionBy("customer").orderBy(month_number()).rangeBetween(-lookback_months, -1)
+    placed = with_report_names(calendar_months(placements(fact)), "customer", "region")
+    lookback = Window.partitionBy("customer").orderBy("month").rangeBetween(-lookback_months, -1)
     is_new = F.isnull("customer") | (F.count("*").over(lookback) == 0)
-    return placed.drop("customer_type").select("*", placement_segment(), is_new.alias("is_new_customer"))
+    return placed.select("*", placement_segment(), is_new.alias("is_new_customer")).drop("customer_type", "month")
 
 
 def conversion_history(fact: DataFrame, threshold: int = LARGE_COST) -> DataFrame:
@@ -40,7 +41,7 @@ def conversion_history(fact: DataFrame, threshold: int = LARGE_COST) -> DataFram
     """
     placed = F.coalesce(is_placement(), F.lit(False))
     months = (
-        fact.where((is_placement() | (is_core() & has_values("parentname"))) & is_valid_month())
+        fact.where(is_placement() | (is_core() & has_values("parentname")))
         .groupBy(
             "period_month",
             F.col("parentname").alias("customer"),
@@ -48,10 +49,11 @@ def conversion_history(fact: DataFrame, threshold: int = LARGE_COST) -> DataFram
             placed.alias("placed"),
         )
         .agg(amount_sum(GP, placed).alias("tfa_gp"), amount_sum(SALES, ~placed).alias("revenue"))
+        .transform(calendar_months)
     )
     by_month = Window.partitionBy("customer").orderBy("month")
     this_month, last_month = by_month.rangeBetween(0, 0), by_month.rangeBetween(-1, -1)
-    followed = months.withColumn("month", month_number()).withColumns({
+    followed = months.withColumns({
         "current_revenue": or_zero(F.sum("revenue").over(this_month)),
         "prior_revenue": or_zero(F.sum("revenue").over(last_month)),
         "prior_rows": F.count_if(~F.col("placed")).over(last_month),
@@ -64,13 +66,14 @@ def conversion_history(fact: DataFrame, threshold: int = LARGE_COST) -> DataFram
 def payback(fact: DataFrame) -> DataFrame:
     """From each account's first tools on: all agreement costs, the core GP, and when the GP first covered the costs."""
     months = (
-        fact.where((F.col("is_tfa") | is_core()) & has_values("parentname") & is_valid_month())
+        fact.where((F.col("is_tfa") | is_core()) & has_values("parentname"))
         .groupBy("parentname", "period_month")
         .agg(
             F.bool_or(is_placement()).alias("placed"),
             amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
             amount_or_zero(GP, is_core()).alias("core_gp"),
         )
+        .transform(calendar_months)
     )
     so_far = Window.partitionBy("parentname").orderBy("period_month")
     accounts = (

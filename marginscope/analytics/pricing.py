@@ -9,8 +9,9 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import pct, quotient, ratio, raw_pct
 from marginscope.functions.columns import highest_first
 from marginscope.functions.measures import COST, amount_sum
-from marginscope.functions.months import is_valid_month, month_number, month_text
+from marginscope.functions.months import month_number, month_text
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.quantiles import LOWER_MEDIAN, Quantile, group_quantiles
 from marginscope.operators.ranking import rank_all, top_per_group
@@ -122,8 +123,8 @@ def list_margin_erosion(fact: DataFrame, periods: ReportPeriods, months_back: in
     )
     return items.where("gp_at_stake > 0").select(
         "item_sn2",
-        pct(F.expr("list0 - cost0"), "list0").alias("earlier_list_margin_pct"),
-        pct(F.expr("list1 - cost1"), "list1").alias("list_margin_pct"),
+        pct("list0 - cost0", "list0").alias("earlier_list_margin_pct"),
+        pct("list1 - cost1", "list1").alias("list_margin_pct"),
         raw_pct("gp_at_stake", "list1").alias("increase_needed_pct"),
         "gp_at_stake",
     )
@@ -137,10 +138,10 @@ def price_index(fact: DataFrame) -> DataFrame:
     """
     by_month = Window.partitionBy("gl_code", "item_sn2").orderBy("month")
     items = (
-        fact.where(has_unit_price() & (F.col("cogs_amt") > 0) & is_valid_month())
+        fact.where(has_unit_price() & (F.col("cogs_amt") > 0))
         .groupBy("gl_code", "item_sn2", "period_month")
         .agg(measures.revenue(), measures.cogs(), measures.quantity())
-        .withColumn("month", month_number())
+        .transform(calendar_months)
         .withColumns(
             {f"prior_{name}": F.lag(name).over(by_month) for name in ("month", "revenue", "cogs", "total_qty")}
         )

@@ -10,8 +10,9 @@ from pyspark.sql.types import BinaryType
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
-from marginscope.functions.months import is_valid_month, month_number, month_text
+from marginscope.functions.months import month_number, month_text
 from marginscope.functions.scopes import has_values, is_core, is_order
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.shaping import with_report_names
 from marginscope.sources import MonthlyTable
 from marginscope.sources.schemas import TEXT, schema_of
@@ -50,9 +51,10 @@ def active_counts(fact: DataFrame) -> DataFrame:
 def store_buyer_sketches(fact: DataFrame, summaries: MonthlyTable) -> None:
     """Store one sketch of buyers per item group and month. Pass whole months: those are replaced, the others stay."""
     sketches = (
-        fact.where(is_order() & has_values("parentname") & is_valid_month())
+        fact.where(is_order() & has_values("parentname"))
         .groupBy("master2", "period_month")
         .agg(_distinct_sketch("parentname").alias("buyers"))
+        .transform(calendar_months)
     )
     sketches = stage(sketches, "buyer-sketches")
     summaries.replace(summaries.partitions_of(sketches), sketches)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, pct, quotient, raw_pct, without_noise
 from marginscope.functions.measures import GP, SALES, amount_or_zero, sum_or_zero
-from marginscope.functions.months import is_valid_month, month_number, month_of, month_text
+from marginscope.functions.months import month_of, month_text
 from marginscope.functions.scopes import has_values, is_core, is_sales_region
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.quantiles import LOWER_MEDIAN
 from marginscope.operators.ranking import share_of
 from marginscope.operators.shaping import union_all, with_report_names
@@ -26,16 +27,16 @@ def year_over_year(fact: DataFrame) -> DataFrame:
     """Core revenue and margin of each month, channel and region, beside those of twelve months earlier."""
     monthly = (
         _core_by_segment(fact)
-        .where(is_valid_month())
         .groupBy("period_month", "channel", "region")
         .agg(measures.revenue(), measures.gross_profit())
+        .transform(calendar_months)
         .withColumn("margin_pct", raw_pct("gp", "revenue"))
     )
-    year_before = Window.partitionBy("channel", "region").orderBy(month_number()).rangeBetween(-12, -12)
+    year_before = Window.partitionBy("channel", "region").orderBy("month").rangeBetween(-12, -12)
     compared = monthly.withColumns({
         "prior_revenue": F.max("revenue").over(year_before),
         "prior_margin_pct": F.max("margin_pct").over(year_before),
-    })
+    }).drop("month")
     return compared.withColumn("revenue_growth_pct", raw_pct(F.expr("revenue - prior_revenue"), F.abs("prior_revenue")))
 
 
@@ -45,10 +46,11 @@ def seasonality(fact: DataFrame) -> DataFrame:
     Only years with trade in all twelve months count, since a partial year would favour the months it covers.
     """
     monthly = (
-        fact.where(is_core() & is_valid_month())
+        fact.where(is_core())
         .groupBy("master2", "period_month")
         .agg(measures.revenue(), measures.gross_profit())
-        .withColumns({"year": F.floor(month_number() / 12), "month_of_year": month_number() % 12 + 1})
+        .transform(calendar_months)
+        .withColumns({"year": F.expr("month DIV 12"), "month_of_year": F.expr("month % 12 + 1")})
     )
     monthly = stage(monthly, "group-months")
     complete_years = monthly.groupBy("year").agg(F.count_distinct("month_of_year").alias("months")).where("months = 12")
@@ -111,9 +113,9 @@ def bridge_history(fact: DataFrame) -> DataFrame:
     """Each region's change in core margin from one month to the next, split into channel mix, rate and interaction."""
     channels = (
         _core_by_segment(fact)
-        .where(is_valid_month())
         .groupBy("period_month", "region", "channel")
         .agg(measures.revenue(), amount_or_zero(GP).alias("gp"))
+        .transform(calendar_months)
         .where("revenue != 0")
         .repartition("region")
         .withColumn("total", F.sum("revenue").over(Window.partitionBy("region", "period_month")))
@@ -123,7 +125,7 @@ def bridge_history(fact: DataFrame) -> DataFrame:
     # Every month takes part twice: as side 1 of its own change, and as side 0 of the next month's.
     paired = (
         channels.withColumn("side", F.expr("explode(array(0, 1))"))
-        .groupBy((month_number() + 1 - F.col("side")).alias("month"), "region", "channel")
+        .groupBy(F.expr("month + 1 - side").alias("month"), "region", "channel")
         .agg(*(F.max(F.when(F.col("side") == i, F.col(name))).alias(f"{name}{i}") for name in "wm" for i in (0, 1)))
         .withColumns({"has_prior": F.isnotnull("w0"), "has_current": F.isnotnull("w1")})
         .transform(fill_absent_channels)

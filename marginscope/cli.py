@@ -47,6 +47,8 @@ def report(tables: Tables, args: Arguments) -> DataFrame:
 
 def query(tables: Tables, args: Arguments) -> DataFrame:
     """Run a saved query."""
+    if args.table:
+        raise ValueError("a saved query reads all its tables from --input")
     return saved_queries()[args.name](tables.spark, args.input)
 
 

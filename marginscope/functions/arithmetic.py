@@ -1,7 +1,7 @@
 """Money arithmetic. A zero or null divisor always gives null, also with ANSI mode on.
 
-``ratio`` and ``pct`` are exact decimals, rounded half away from zero. ``quotient`` and ``raw_pct`` are unrounded
-doubles for measures that are only compared or plotted.
+``ratio`` and ``pct`` take column names or SQL expressions and give exact decimals, rounded half away from zero.
+``quotient`` and ``raw_pct`` give unrounded doubles, for measures that are only compared or plotted.
 """
 
 from __future__ import annotations
@@ -14,28 +14,28 @@ from pyspark.sql import functions as F
 from marginscope.functions.columns import ColumnOrName, as_column
 
 
-def ratio_units(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """The quotient as a whole number of units of its last decimal place.
-
-    Spark keeps as few as six places of a quotient of sums, so rounding it rounds twice and lifts 0.4999996 to 1.
-    Multiplying back, which is exact, shows whether the true quotient lay below the half.
-    """
-    scaled, divisor = as_column(numerator) * Decimal(10**places), as_column(denominator)
-    units = F.round(F.try_divide(scaled, divisor)).cast("decimal(27,0)")
-    lifted = F.abs(scaled) * 2 < (F.abs(units) * 2 - 1) * F.abs(divisor)
-    return (units - F.when(lifted, F.sign(units).cast("int")).otherwise(0)).cast("decimal(27,0)")
-
-
-def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
+def ratio(numerator: str, denominator: str, places: int = 2) -> Column:
     """The exact quotient, rounded to at most ten decimal places."""
     return from_units(ratio_units(numerator, denominator, places), places)
 
 
-def pct(part: ColumnOrName, whole: ColumnOrName, places: int = 2) -> Column:
+def pct(part: str, whole: str, places: int = 2) -> Column:
     """The exact percentage, rounded to at most ten decimal places."""
     return from_units(ratio_units(part, whole, places + 2), places)
 
 
+def ratio_units(numerator: str, denominator: str, places: int) -> Column:
+    """The quotient as a whole number of units of its last decimal place.
+
+    Spark keeps as few as six places of a quotient of sums, so rounding it rounds twice and lifts 0.4999996 to 1.
+    Multiplying back, which is exact, shows whether the true quotient lay below the half.
+    """
+    scaled = f"({numerator}) * {10**places}BD"
+    units = f"CAST(round(try_divide({scaled}, {denominator})) AS DECIMAL(27, 0))"
+    was_lifted = f"abs({scaled}) * 2 < (abs({units}) * 2 - 1) * abs({denominator})"
+    return F.expr(f"CAST({units} - if({was_lifted}, int(sign({units})), 0) AS DECIMAL(27, 0))")
+
+
 def from_units(units: ColumnOrName, places: int) -> Column:
     """Put the decimal point back into a result of ``ratio_units``."""
     if not 0 <= places <= 10:
@@ -43,7 +43,7 @@ def from_units(units: ColumnOrName, places: int) -> Column:
     return as_column(units) * Decimal(1).scaleb(-places)
 
 
-def per_day(amount: ColumnOrName, places: int = 2, days: ColumnOrName = "period_days_calc") -> Column:
+def per_day(amount: str, places: int = 2, days: str = "period_days_calc") -> Column:
     """An amount per selling day, which makes months of different length comparable."""
     return ratio(amount, days, places)
 

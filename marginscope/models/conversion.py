@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.arithmetic import or_zero
 from marginscope.functions.measures import NET_COST, SALES, amount_or_zero
-from marginscope.functions.months import is_valid_month, month_number, parse_month
+from marginscope.functions.months import parse_month
 from marginscope.functions.scopes import has_values, is_order, is_placement
 from marginscope.models.logistic import fit_probability
+from marginscope.operators.filters import calendar_months
 from marginscope.sources.scratch import stage
 
 
@@ -26,7 +27,7 @@ def score_placements(fact: DataFrame, first_month: str, last_month: str, span_mo
         return or_zero(F.sum(amount).over(by_month.rangeBetween(first, last)))
 
     examples = (
-        fact.where((is_order() | is_placement()) & has_values("parentname") & is_valid_month())
+        fact.where((is_order() | is_placement()) & has_values("parentname"))
         .groupBy("parentname", "period_month")
         .agg(
             F.bool_or(is_placement()).alias("placed"),
@@ -34,7 +35,7 @@ def score_placements(fact: DataFrame, first_month: str, last_month: str, span_mo
             amount_or_zero(SALES, is_order()).alias("revenue"),
             F.count_if(is_order()).alias("lines"),
         )
-        .withColumn("month", month_number())
+        .transform(calendar_months)
         .withColumns({
             "revenue_before": total("revenue", -span_months, -1),
             "lines_before": total("lines", -span_months, -1),

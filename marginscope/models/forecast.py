@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.measures import SALES, amount_or_zero, sum_or_zero
-from marginscope.functions.months import is_valid_month, month_number, month_text, parse_month
+from marginscope.functions.months import month_text, parse_month
 from marginscope.functions.scopes import has_values, is_core
+from marginscope.operators.filters import calendar_months
 from marginscope.operators.shaping import with_report_names
 from marginscope.sources.scratch import stage
 
@@ -26,11 +27,12 @@ def forecast_core_revenue(fact: DataFrame, last_known_month: str, horizon: int =
         raise ValueError("horizon must be between 1 and 12 months")
     origin = parse_month(last_known_month)
     monthly = (
-        with_report_names(fact.where(is_core() & is_valid_month()), "region", "channel")
+        with_report_names(fact.where(is_core()), "region", "channel")
         .where(has_values("region", "channel"))
         .groupBy("region", "channel", "period_month")
         .agg(amount_or_zero(SALES).alias("revenue"))
-        .withColumn("ahead", month_number() - origin)
+        .transform(calendar_months)
+        .withColumn("ahead", F.col("month") - origin)
     )
     monthly = stage(monthly, "revenue-series")
     ahead = F.col("ahead")
@@ -40,7 +42,7 @@ def forecast_core_revenue(fact: DataFrame, last_known_month: str, horizon: int =
     company = {month: float(revenue) for month, revenue in recent.collect()}
     company_year = sum(company.get(month, 0.0) for month in range(-11, 1))
 
-    def forecast_row(step: int):
+    def forecast_row(step: int) -> Column:
         scale = _company_forecast(company, step) / company_year if company_year > 0 else 0.0
         return F.struct(
             month_text(F.lit(origin + step)).alias("period_month"),

@@ -4,33 +4,39 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient
 from marginscope.functions.measures import GP, NET_COST, amount_or_zero, sum_or_zero, sum_where
-from marginscope.functions.months import is_valid_month, month_cutoff, month_number, month_of
+from marginscope.functions.months import month_cutoff, month_number, month_of
 from marginscope.functions.scopes import has_values, is_core, is_placement
+from marginscope.operators.filters import calendar_months
 from marginscope.sources.scratch import stage_and_measure
 
+_STRATUM = ("month", "channel", "traded_before", "traded_then", "active_months", "size_class")
+
 
 def incremental_profit(
-    fact: DataFrame, agreements: DataFrame, span_months: int = 3, today: date | None = None
+    fact: DataFrame, agreements: DataFrame, span_months: int = 3, today: date | None = None, placebo: bool = False
 ) -> DataFrame:
     """A matched difference-in-differences estimate of what an account's first placement adds to its core GP.
 
     The change from the ``span_months`` before the placement's month to those after it is compared with the same change
-    at accounts that had no tools and no agreement until then and were alike: same month, channel, number of active
-    months and size class before. Accounts are compared through their stratum's averages, never pair by pair.
+    at accounts that had no tools and no agreement until then and were alike: in channel, in whether they were trading,
+    and in size and activity one span earlier. Size is not taken from the span before, as that would pick comparisons
+    that were having a lucky quarter and then fall back. Accounts meet through their stratum's averages, never in pairs.
 
     One row per channel (grain CHANNEL) and one for all (grain ALL). Placed accounts without any comparable account are
-    counted in ``placed_accounts`` but in nothing else. The estimate is causal only as far as alike accounts would have
-    moved alike, and the standard error treats strata as independent.
+    counted in ``placed_accounts`` but in nothing else, and the standard error treats strata as independent.
+
+    The estimate is causal only as far as alike accounts would have moved alike. ``placebo`` tests that: it pretends
+    that the tools came just over a span earlier, so any effect that it finds is bias.
     """
-    cases = _cases(fact, agreements, span_months, today)
+    cases = _cases(fact, agreements, span_months, today, lead=span_months + 1 if placebo else 0)
     placed = F.col("placed")
-    strata = cases.groupBy("channel", "month", "active_months", "size_class").agg(
+    strata = cases.groupBy(*_STRATUM).agg(
         F.count_if(placed).alias("placed"),
         F.count_if(~placed).alias("controls"),
         sum_where("tfa_cost", placed).alias("tfa_cost"),
@@ -40,7 +46,7 @@ def incremental_profit(
         or_zero(F.var_samp(F.when(~placed, F.col("change")))).alias("control_variance"),
     )
 
-    def matched_sum(term: str, name: str):
+    def matched_sum(term: str, name: str) -> Column:
         return sum_where(F.expr(term), F.col("controls") > 0).alias(name)
 
     totals = (
@@ -60,7 +66,7 @@ def incremental_profit(
         .withColumn("incremental_gp", F.expr("actual - expected"))
     )
     variance = F.expr("greatest(squared_effects - pow(incremental_gp, 2) / matched, 0) + control_noise")
-    return totals.select(
+    return totals.orderBy("grain", F.asc_nulls_last("channel")).select(
         "grain",
         "channel",
         "placed_accounts",
@@ -76,10 +82,10 @@ def incremental_profit(
     )
 
 
-def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None) -> DataFrame:
+def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None, lead: int) -> DataFrame:
     """One row per account and month that is either its first placement or a month it can stand comparison for."""
     months, found = stage_and_measure(
-        fact.where((F.col("is_tfa") | is_core()) & has_values("parentname") & is_valid_month())
+        fact.where((F.col("is_tfa") | is_core()) & has_values("parentname"))
         .groupBy("parentname", "period_month", "customer_type")
         .agg(
             measures.row_count(),
@@ -89,6 +95,7 @@ def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None
             amount_or_zero(GP, is_core()).alias("gp"),
             amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
         )
+        .transform(calendar_months)
         .withColumn("month", month_number()),
         "account-months",
         first_month=or_zero(F.min("month")),
@@ -100,28 +107,31 @@ def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None
         F.min(F.when(F.col("supplied"), F.col("month"))).alias("first_supplied"),
     )
 
-    # Each month of trade counts towards every month that has it within a span.
-    offset = F.col("offset")
+    # Each month of trade counts towards every month that has it within two spans before or one after.
+    offset, traded = F.col("offset"), F.col("traded")
+    earlier, before = offset < -span, offset.between(-span, -1)
     spans = (
-        months.withColumn("offset", F.explode(F.lit(list(range(-span, span + 1)))))
+        months.withColumn("offset", F.explode(F.lit(list(range(-2 * span, span + 1)))))
         .withColumn("month", F.col("month") - offset)
-        .where(F.col("month").between(found["first_month"] + span, month_number(month_cutoff(span + 1, today))))
+        .where(F.col("month").between(found["first_month"] + 2 * span, month_number(month_cutoff(span + 1, today))))
         .groupBy("parentname", "month")
         .agg(
-            F.bool_or(F.col("traded") & (offset <= 0)).alias("is_customer"),
-            F.expr("bit_count(bit_or(if(traded AND offset < 0, shiftleft(1L, -offset), 0L)))").alias("active_months"),
-            sum_or_zero("gp", offset < 0).alias("gp_before"),
+            F.bool_or(traded & before).alias("traded_before"),
+            F.bool_or(traded & (offset == 0)).alias("traded_then"),
+            F.bit_count(F.bit_or(F.when(traded & earlier, F.expr("shiftleft(1L, -offset)")))).alias("active_months"),
+            sum_or_zero("gp", earlier).alias("gp_earlier"),
+            sum_or_zero("gp", before).alias("gp_before"),
             sum_or_zero("gp", offset > 0).alias("gp_after"),
             sum_or_zero("tfa_cost", offset >= 0).alias("tfa_cost"),
         )
     )
     untouched = F.coalesce(F.least("first_supplied", "first_signed") > F.col("month") + span, F.lit(True))
     return (
-        spans.where("is_customer")
+        spans.where("traded_before OR traded_then")
         .join(accounts.join(signed, "parentname", "left"), "parentname")
         .withColumns({
-            "placed": F.expr("month <=> first_placed"),
-            "size_class": F.expr("floor(log2(greatest(gp_before, 0) + 1))"),
+            "placed": F.col("first_placed").eqNullSafe(F.col("month") + lead),
+            "size_class": F.expr("floor(log2(greatest(gp_earlier, 0) + 1))"),
             "change": F.expr("double(gp_after - gp_before)"),
         })
         .where(F.col("placed") | untouched)

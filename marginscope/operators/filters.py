@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.functions.months import month_cutoff
+from marginscope.functions.columns import computed_once
+from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.text import contains_search, equals_ignoring_case
 
 PRODUCT_SEARCH_COLUMNS = ("item_sn2", "item_name", "master2")
@@ -20,6 +21,14 @@ def trailing_months(fact: DataFrame, months: int, today: date | None = None) ->
     return fact.where(F.col("period_month") >= month_cutoff(months, today))
 
 
+def calendar_months(monthly: DataFrame) -> DataFrame:
+    """The aggregated rows of well-formed months, with their ``month_number`` as ``month``.
+
+    The test is kept above the aggregation, where it runs once per group and not once per line.
+    """
+    return monthly.withColumn("month", computed_once(month_number())).where("month IS NOT NULL")
+
+
 def search_accounts(fact: DataFrame, search: str) -> DataFrame:
     """Rows whose account name contains the search text. Empty text matches every name."""
     return fact.where(contains_search("parentname", search))

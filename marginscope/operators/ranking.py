@@ -45,7 +45,7 @@ def top_per_group(
 
 def share_of(amount: str, within: Sequence[str], places: int = 2) -> Column:
     """Each row's percentage of its group's amount. Meant for aggregated rows, such as the channels of one month."""
-    return pct(amount, F.sum(amount).over(Window.partitionBy(*within)), places)
+    return pct(amount, f"sum({amount}) OVER (PARTITION BY {', '.join(within)})", places)
 
 
 def running_totals(

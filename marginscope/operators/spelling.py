@@ -2,36 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def one_edit_pairs(texts: DataFrame) -> DataFrame:
+def one_edit_pairs(texts: DataFrame, block_length: int = 64) -> DataFrame:
     """``text_a`` and ``text_b`` for every two distinct ``text`` values one insertion, deletion or substitution apart.
 
     No two texts are compared unless they are all but certain to match. Each text is hashed once for each position
     with the character there left out. Two texts differ by a substitution if such hashes agree at the same position,
-    and by an insertion if one equals the hash of a whole text. Only hashes are shuffled, whatever the texts' length,
-    and a common prefix or suffix creates no candidates. Each pair appears once, in no particular orientation.
+    and by an insertion if one equals the hash of a whole text. Only hashes are shuffled to find that out, and a common
+    prefix or suffix creates no candidates. Each pair appears once, in no particular orientation.
     """
-    whole = texts.select("text", F.xxhash64("text").alias("id"))
+    texts = texts.select(F.xxhash64("text").alias("id"), "text")
     shortened = (
-        whole.where("text != ''")
-        .select("id", "text", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("position"))
-        .select("id", "position", F.xxhash64(F.overlay("text", F.lit(""), "position", 1)).alias("rest"))
+        _blocks(texts.where("text != ''"), F.length("text"), block_length)
+        .withColumn("within", F.explode(F.sequence(F.lit(1), F.length("block"))))
+        .select("id", F.expr("start + within"), F.xxhash64("surroundings", _without("block", "within")))
+        .toDF("id_a", "position", "rest")
     )
-    substituted = (
-        shortened.toDF("id_a", "position", "rest")
-        .join(shortened.toDF("id_b", "position", "rest"), ["position", "rest"])
-        .where("id_a < id_b")
-    )
-    inserted = shortened.toDF("id_a", "position", "id_b").join(whole.toDF("text_b", "id_b"), "id_b", "left_semi")
+    whole = _blocks(texts, F.length("text") + 1, block_length).select("id", F.xxhash64("surroundings", "block"))
+
+    substituted = shortened.join(shortened.toDF("id_b", "position", "rest"), ["position", "rest"]).where("id_a < id_b")
+    inserted = shortened.join(whole.toDF("id_b", "rest"), "rest")
+    candidates = substituted.unionByName(inserted).groupBy("id_a", "id_b").agg(F.min("position").alias("position"))
     return (
-        substituted.select("id_a", "id_b")
-        .unionByName(inserted.select("id_a", "id_b"))
-        .distinct()
-        .join(whole.toDF("text_a", "id_a"), "id_a")
-        .join(whole.toDF("text_b", "id_b"), "id_b")
-        .where(F.levenshtein("text_a", "text_b", 1) == 1)
+        candidates.join(texts.toDF("id_a", "text_a"), "id_a")
+        .join(texts.toDF("id_b", "text_b"), "id_b")
+        .where(_without("text_a", "position").isin(F.col("text_b"), _without("text_b", "position")))
         .select("text_a", "text_b")
     )
+
+
+def _blocks(texts: DataFrame, longer_length: Column, least_length: int) -> DataFrame:
+    """Cut each text at the places where the longer text of a pair is cut, and hash what lies around each block.
+
+    Hashing a text of n characters n times would cost n squared. With blocks of the square root of n, only a block has
+    to be hashed for each position. The end of a block is measured from the end of the text, so the block of a text
+    that lacks one character is one shorter while its surroundings are the same.
+    """
+    size = F.greatest(F.ceil(F.sqrt(longer_length)).cast("int"), F.lit(least_length))
+    start = F.col("start")
+    tail = F.greatest(longer_length - start - size, F.lit(0))
+    return texts.withColumn("start", F.explode(F.sequence(F.lit(0), longer_length - 1, size))).select(
+        "id",
+        "start",
+        F.xxhash64(longer_length, start, F.left("text", start), F.right("text", tail)).alias("surroundings"),
+        F.substring("text", start + 1, F.length("text") - start - tail).alias("block"),
+    )
+
+
+def _without(text: str, position: str) -> Column:
+    return F.overlay(text, F.lit(""), position, 1)

@@ -6,8 +6,6 @@ weights alone would have done, and rate what the change of margins alone would h
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from marginscope.reports.periods import ReportPeriods
 # Weights, margins and drag are rounded to this many places. They are held as whole numbers of the last place, since
 # the product of two wide decimals would lose places.
 PLACES = 9
-_PRODUCT_UNIT = Decimal(10 ** (2 * PLACES))
+_PRODUCT_UNIT = str(10 ** (2 * PLACES))
 
 # The steps of the waterfall, in order: source column, name and category.
 STEPS = (
@@ -38,8 +36,8 @@ def bridge_channel_effects(fact: DataFrame, periods: ReportPeriods) -> DataFrame
     return _channel_effects(fact.where(is_core()), periods).select(
         F.col("customer_type").alias("channel"),
         *(from_units(name, PLACES).alias(name) for name in ("w0", "w1", "m0", "m1")),
-        quotient("mix", F.lit(_PRODUCT_UNIT)).alias("mix_pp"),
-        quotient("rate", F.lit(_PRODUCT_UNIT)).alias("rate_pp"),
+        quotient("mix", F.expr(_PRODUCT_UNIT)).alias("mix_pp"),
+        quotient("rate", F.expr(_PRODUCT_UNIT)).alias("rate_pp"),
     )
 
 
@@ -51,11 +49,11 @@ def margin_bridge(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     totals = _channel_effects(fact, periods).agg(
         *measures.sums("revenue0", "revenue1", "gp0", "gp1", "tfa_gp0", "tfa_gp1", "mix", "rate")
     )
-    drag0, drag1 = (ratio_units(or_zero(f"tfa_gp{side}"), f"revenue{side}", PLACES + 2) for side in "01")
+    drag0, drag1 = (ratio_units(f"coalesce(tfa_gp{side}, 0)", f"revenue{side}", PLACES + 2) for side in "01")
     values = totals.select(
         pct("gp0", "revenue0").alias("opening"),
-        ratio("mix", F.lit(_PRODUCT_UNIT)).alias("mix"),
-        ratio("rate", F.lit(_PRODUCT_UNIT)).alias("rate"),
+        ratio("mix", _PRODUCT_UNIT).alias("mix"),
+        ratio("rate", _PRODUCT_UNIT).alias("rate"),
         F.round(from_units(drag1 - drag0, PLACES), 2).alias("tfa"),
         pct("gp1", "revenue1").alias("closing"),
     ).withColumn("other", F.expr("closing - opening - mix - rate - tfa"))

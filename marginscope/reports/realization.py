@@ -67,7 +67,7 @@ def price_realization_view(
         "gp_opportunity",
         realization_pct(),
         pct("actual_gp", "actual_revenue").alias("actual_margin_pct"),
-        pct(F.expr("suggested_revenue - cogs"), "suggested_revenue").alias("suggested_margin_pct"),
+        pct("suggested_revenue - cogs", "suggested_revenue").alias("suggested_margin_pct"),
         pct("gp_opportunity", "suggested_revenue").alias("pct_revenue_left_on_table"),
         F.when(F.col("record_type") != "SUMMARY", F.col(RANK)).alias(RANK),
     )

@@ -40,10 +40,6 @@ def by_month_of(day: ColumnOrName) -> Column:
     return by_month(month_of(day))
 
 
-def by_year_of(day: ColumnOrName) -> Column:
-    return F.coalesce(F.year(day).cast("string"), F.lit("undated"))
-
-
 def unpartitioned() -> Column:
     return F.lit("all")
 

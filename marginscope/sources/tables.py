@@ -17,7 +17,10 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         frame = spark.table(location.removeprefix(CATALOG_PREFIX))
     elif name == "margin_fact" and MonthlyTable.exists_at(spark, location):
-        frame = MonthlyTable(spark, location).read()
+        stored = MonthlyTable(spark, location)
+        if not stored.version:
+            raise ValueError(f"the first write of {location} has not finished")
+        frame = stored.read()
     else:
         frame = spark.read.parquet(location)
     return conform(frame, SCHEMAS[name], name)
@@ -35,10 +38,9 @@ class Tables:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self._source = source and str(source)
-        self._locations = {name: given for name, given in overrides.items() if isinstance(given, str)}
-        self._opened = {
-            name: conform(given, SCHEMAS[name], name) for name, given in overrides.items() if not isinstance(given, str)
-        }
+        frames = {name: given for name, given in overrides.items() if isinstance(given, DataFrame)}
+        self._opened = {name: conform(frame, SCHEMAS[name], name) for name, frame in frames.items()}
+        self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
 
     def location(self, name: str) -> str:
         if name in self._locations:

@@ -11,7 +11,7 @@ from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators.shaping import with_report_names
 from marginscope.reports.margin import monthly_margin
 from marginscope.sources import StoredTable
-from marginscope.sources.stored import by_month_of, by_year_of, unpartitioned
+from marginscope.sources.stored import by_month_of, unpartitioned
 from marginscope.streaming.sinks import StreamJob, append_unseen, upsert
 
 
@@ -25,25 +25,32 @@ def monthly_margin_job(fact: DataFrame, output: str) -> StreamJob:
 def rolling_channel_margin_job(fact: DataFrame, output: str, window_days: int = 7) -> StreamJob:
     """Keep each channel's core margin current over windows that start on every calendar day.
 
-    Windows are made of dates, not of timestamps, so no time zone or change of clocks can move a line.
+    A line is added to its day once, and the windows are made from the few daily totals. They are made of dates, not of
+    timestamps, so no time zone or change of clocks can move a line.
     """
-    windows = (
+    totals = (
         with_report_names(fact.where(is_core() & has_values("txn_date")), "channel")
-        .withColumn("days_in", F.explode(F.lit(list(range(window_days)))))
-        .groupBy(F.date_sub("txn_date", "days_in").alias("first_day"), "channel")
+        .groupBy("txn_date", "channel")
         .agg(measures.row_count(), measures.revenue(), measures.gross_profit())
-        .select(
-            "first_day",
-            F.date_add("first_day", window_days - 1).alias("last_day"),
-            "channel",
-            "row_count",
-            "revenue",
-            "gp",
-            raw_pct("gp", "revenue").alias("margin_pct"),
-        )
     )
-    table = StoredTable(fact.sparkSession, f"{output}/windows", windows.schema, by_year_of("first_day"))
-    return StreamJob(windows, output, lambda rows: upsert(table, rows, ["first_day", "channel"]), table.read)
+
+    def windows_over(daily: DataFrame) -> DataFrame:
+        return (
+            daily.withColumn("first_day", F.explode(F.array(*(F.date_sub("txn_date", n) for n in range(window_days)))))
+            .groupBy("first_day", F.date_add("first_day", window_days - 1).alias("last_day"), "channel")
+            .agg(*measures.sums("row_count", "revenue", "gp"))
+            .withColumn("margin_pct", raw_pct("gp", "revenue"))
+        )
+
+    spark = fact.sparkSession
+    days = StoredTable(spark, f"{output}/days", totals.schema, unpartitioned())
+    windows = StoredTable(spark, f"{output}/windows", windows_over(days.read(())).schema, unpartitioned())
+
+    def apply(changed: DataFrame) -> None:
+        upsert(days, changed, ["txn_date", "channel"])
+        windows.overwrite(windows_over(days.read()))
+
+    return StreamJob(totals, output, apply, windows.read)
 
 
 def daily_sales_job(fact: DataFrame, output: str) -> StreamJob:

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import json
+import uuid
+from contextlib import closing
 
 import pytest
 
 from marginscope.cli import main
-from tests.support import change, control, sale, write_folder
+from marginscope.sources import MonthlyTable
+from marginscope.sources.schemas import MARGIN_FACT
+from tests.support import change, control, rows_of, sale, write_folder
 
 
 @pytest.fixture
@@ -42,6 +46,22 @@ def test_reports_run_on_the_table_that_the_jobs_maintain(run, tmp_path):
     assert [record["PARENTNAME"] for record in customers] == ["Alder"]
 
 
+def test_warehouse_months_replace_the_stored_ones(spark, run, tmp_path, monkeypatch):
+    url, table = f"jdbc:derby:memory:test{uuid.uuid4().hex}", str(tmp_path / "table")
+    columns = MARGIN_FACT.toDDL().replace("STRING", "VARCHAR(99)").replace("TIMESTAMP_NTZ", "TIMESTAMP")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        statement = connection.createStatement()
+        statement.execute(f"CREATE TABLE lines ({columns})")
+        statement.execute("INSERT INTO lines (line_id, period_month) VALUES (8, '2026-01'), (9, '2026-02')")
+    monkeypatch.setenv("MARGINSCOPE_JDBC_URL", url)
+
+    run("refresh", "--output", table)
+    run("import-warehouse", "lines", "--month", "2026-02", "--output", table)
+    assert sorted(rows_of(MonthlyTable(spark, table).read(), "line_id")) == [(3,), (9,)]
+    run("import-warehouse", "lines", "--output", table)
+    assert sorted(rows_of(MonthlyTable(spark, table).read(), "line_id")) == [(8,), (9,)]
+
+
 def test_a_result_can_be_saved_instead_of_printed(run, tmp_path):
     assert run("query", "fact_quality_audit", "--save", str(tmp_path / "audit")) == []
     assert sum(len(part.read_text().splitlines()) for part in (tmp_path / "audit").glob("part-*")) == 2

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -237,17 +238,43 @@ def test_a_planted_placement_effect_is_told_from_a_trend_among_large_accounts(sp
             lines.append(tool("2025-04-10", 100, parentname=name))
         elif signs_only:
             agreements.append({"agreement_id": number, "parentname": name, "start_date": "2025-04-01"})
-        for month in range(1, 8):
-            extra = (40 if gets_tools else 500 if signs_only else 0) * (month > 4)
+        for month in range(19):
+            day = date(2024 + month // 12, month % 12 + 1, 15).isoformat()
+            extra = (40 if gets_tools else 500 if signs_only else 0) * (day > "2025-05")
             gp = (2000 + 50 * month if is_large else 120) + extra + rng.randint(-5, 5)
-            lines.append(sale(f"2025-{month:02d}-15", parentname=name, sales_amt=gp, cogs_amt=0))
+            lines.append(sale(day, parentname=name, sales_amt=gp, cogs_amt=0))
 
     inputs = fact_of(spark, lines), frame(spark, "tool_agreements", agreements)
-    overall = uplift.incremental_profit(*inputs, today=date(2025, 8, 5)).where("grain = 'ALL'").first()
+    overall, pretended = (
+        uplift.incremental_profit(*inputs, today=date(2025, 8, 5), placebo=placebo).first() for placebo in (False, True)
+    )
     assert overall.matched_accounts == overall.placed_accounts == sum(line["is_tfa"] for line in lines)
     assert 0 < overall.standard_error < 3
     assert overall.incremental_gp_per_account == pytest.approx(120, abs=3 * overall.standard_error)
     assert overall.net_profit == pytest.approx(overall.incremental_gp - 100 * overall.matched_accounts)
+    assert pretended.incremental_gp_per_account == pytest.approx(0, abs=3 * pretended.standard_error)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_the_pruned_search_finds_the_best_of_all_slices(spark, seed):
+    rng = random.Random(seed)
+    columns = ("customer_type", "customer_tier", "price_branch_region", "master2", "parentname")
+    cells = sorted({(*rng.choices("AB", k=4), f"account {rng.randrange(25)}") for _ in range(150)})
+    costs_now = {cell: 60 + rng.randint(-9, 12) + 25 * (seed == 2 and cell[-1] == "account 7") for cell in cells}
+    lines = [sale("2026-01-05", **dict(zip(columns, cell))) for cell in cells]
+    lines += [sale("2026-02-05", cogs_amt=costs_now[cell], **dict(zip(columns, cell))) for cell in cells]
+
+    effects, sizes = Counter(), Counter()
+    for cell, cost in costs_now.items():
+        for pattern in product(*((value, None) for value in cell)):
+            effects[pattern] += (60 - cost) / len(cells)
+            sizes[pattern] += (260 + cost) / (260 * len(cells) + sum(costs_now.values()))
+    change = effects[(None,) * 5]
+    scores = {key: (change * sizes[key] - effects[key]) / math.sqrt(sizes[key] + 0.01) for key in effects}
+
+    best = explain_margin_change(fact_of(spark, lines), ReportPeriods.fixed("2026-02", "2026-01"), slices=1).first()
+    assert best.margin_change_pp == pytest.approx(change) and change < 0
+    assert scores[tuple(best)[2:7]] == pytest.approx(max(scores.values()))
 
 
 def test_planted_cost_increases_are_found_as_the_simplest_slices(spark):

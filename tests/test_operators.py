@@ -190,10 +190,18 @@ def is_one_edit_apart(a: str, b: str) -> bool:
     return any(b[:cut] + b[cut + 1 :] == a for cut in range(len(b)))
 
 
-def test_one_edit_pairs(spark):
+@pytest.mark.parametrize("block_length", [1, 64])
+def test_one_edit_pairs(spark, block_length):
     rng = random.Random(9)
     texts = {"".join(rng.choices("ab é木😀", k=rng.randrange(5))) for _ in range(250)}
     texts |= {"p" * 2000 + middle + "é" * 2000 for middle in ("", "x", "😀", "xy", "yx")}
-    found = one_edit_pairs(table_of(spark, [(text,) for text in texts], "text string"))
+    found = one_edit_pairs(table_of(spark, [(text,) for text in texts], "text string"), block_length)
     expected = [pair for pair in combinations(sorted(texts), 2) if is_one_edit_apart(*pair)]
     assert sorted(tuple(sorted(pair)) for pair in rows_of(found)) == expected
+
+
+def test_an_edit_is_found_deep_inside_very_long_texts(spark):
+    middles = table_of(spark, [("",), ("x",), ("y",), ("xyz",)], "middle string")
+    texts = middles.selectExpr("concat(repeat('ab', 70000), middle, repeat('é木', 30000)) AS text")
+    found = one_edit_pairs(texts).selectExpr("length(text_a) - 200000", "length(text_b) - 200000")
+    assert sorted(rows_of(found)) == [(1, 0), (1, 0), (1, 1)]
