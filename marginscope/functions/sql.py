@@ -49,7 +49,8 @@ def raw_pct(part: str, whole: str) -> str:
 
 
 def month_number(month: str = "period_month") -> str:
-    return f"(try_cast({month}[1:4] AS INT) * 12 + try_cast({month}[6:7] AS INT) - 1)"
+    number = f"try_cast({month}[1:4] AS INT) * 12 + try_cast({month}[6:7] AS INT) - 1"
+    return f"if({VALID_MONTH.replace('period_month', month)}, {number}, NULL)"
 
 
 def normal_name(name: str) -> str:

@@ -9,9 +9,10 @@ from marginscope.analytics.firms import top_parents
 from marginscope.functions.months import month_of
 from marginscope.operators.joins import lookup_join
 from marginscope.sources import MonthlyTable, Tables
-from marginscope.sources.ledger import current_lines, with_unit_price
-from marginscope.sources.schemas import AMOUNT, MARGIN_FACT
+from marginscope.sources.ledger import carries_line, latest_changes, with_unit_price
+from marginscope.sources.schemas import AMOUNT, ID, MARGIN_FACT, schema_of
 from marginscope.sources.scratch import staged_briefly
+from marginscope.sources.stored import StoredTable, by_id_range
 
 
 def to_fact_rows(lines: DataFrame, tables: Tables) -> DataFrame:
@@ -30,7 +31,14 @@ def to_fact_rows(lines: DataFrame, tables: Tables) -> DataFrame:
     }).select(*MARGIN_FACT.names)
 
 
+def applied_changes(table: MonthlyTable) -> StoredTable:
+    """Kept beside a stored margin table: the last change taken in for each line, by which late ones are recognised."""
+    schema = schema_of(line_id=ID, change_id=ID)
+    return StoredTable(table.spark, f"{table.path}/applied-changes", schema, by_id_range("line_id"))
+
+
 def materialize(tables: Tables, target: MonthlyTable) -> None:
     """Replace the stored margin table with the current lines of the ledger."""
-    with staged_briefly(current_lines(tables.changes), "ledger-lines") as lines:
-        target.overwrite(to_fact_rows(lines, tables))
+    with staged_briefly(latest_changes(tables.changes), "latest-changes") as changes:
+        applied_changes(target).overwrite(changes)
+        target.overwrite(to_fact_rows(changes.where(carries_line()), tables))

@@ -12,7 +12,8 @@ from marginscope.functions.measures import sum_or_zero
 from marginscope.operators import joins
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.operators.shaping import union_all
-from marginscope.plans.fact_build import to_fact_rows
+from marginscope.operators.upserts import upsert
+from marginscope.plans.fact_build import applied_changes, to_fact_rows
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.ledger import carries_line, latest_changes
 from marginscope.sources.scratch import stage, stage_and_measure, staged_briefly
@@ -46,21 +47,26 @@ def refresh_months(source: DataFrame, table: MonthlyTable, last_refresh: datetim
 def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
     """Apply the ledger's change feed: each line's last change replaces all its stored rows, or deletes them.
 
-    The feed must reach back to the start of any line's changes that may still be delivered late. Applying it again
-    changes nothing. Returns, per month, the rows before, removed, added and after, and the totals of the merged table.
+    A change older than one that an earlier run took in is ignored, and applying a feed again changes nothing.
+    Returns, per month, the rows before, removed, added and after, and the totals of the merged table.
     """
-    with staged_briefly(latest_changes(tables.changes), "latest-changes") as changes:
-        changed_ids = changes.selectExpr("line_id", "true AS is_changed")
-        arriving = changes.where(carries_line())
-        # Only two columns of the whole table are read to find the months that hold a changed line.
-        stored_counts = (
-            table.read()
-            .join(changed_ids, "line_id", "left")
-            .groupBy("period_month")
-            .agg(measures.row_count("rows_before"), F.count("is_changed").alias("rows_removed"))
-        )
-        added_counts = arriving.groupBy("period_month").agg(measures.row_count("rows_added"))
-        counts = stage(union_all([stored_counts, added_counts]), "merge-counts")
+    applied = applied_changes(table)
+    known = applied.read().withColumnRenamed("change_id", "applied_id")
+    due = latest_changes(tables.changes).join(known, "line_id", "left").where("coalesce(change_id >= applied_id, true)")
+    with staged_briefly(due, "latest-changes") as changes:
+        # Noted first: should the run stop here, the next one still applies these changes, as they are not older.
+        upsert(applied, changes.select("line_id", "change_id"), ["line_id"])
+        changed_ids, arriving = changes.select("line_id"), changes.where(carries_line())
+        # The range of the ids lets the search for the changed lines skip the files of older ones.
+        lowest, highest = changed_ids.agg(F.min("line_id"), F.max("line_id")).first()
+        near = table.read().where(F.col("line_id").between(lowest, highest))
+        counted = {
+            "rows_before": table.read(),
+            "rows_removed": near.join(changed_ids, "line_id", "left_semi"),
+            "rows_added": arriving,
+        }
+        counts = union_all(rows.groupBy("period_month").agg(measures.row_count(name)) for name, rows in counted.items())
+        counts = stage(counts, "merge-counts")
         if partitions := table.partitions_of(counts.where("rows_removed > 0 OR rows_added > 0")):
             kept = table.read(partitions).join(changed_ids, "line_id", "left_anti")
             table.replace(partitions, kept.unionByName(to_fact_rows(arriving, tables)))

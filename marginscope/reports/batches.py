@@ -1,6 +1,6 @@
 """Many requests for one report, answered together from a single pass over the margin table.
 
-The margin table is aggregated once to the report's grain, and the requests are then joined to those groups. They
+The margin table is aggregated once to the report's grain, and the requests are joined to those groups. Requests
 are broadcast if they measure small; otherwise the same joins run as shuffles, since each has an equality key. The
 functions take the output of ``settle_requests`` and return the report's rows with the ``request_id`` in front.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.columns import computed_once, highest_first
-from marginscope.functions.months import is_valid_month, month_cutoff, month_number
+from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
 from marginscope.functions.text import fold_case, matches_prepared, null_if_empty, prepared_search
 from marginscope.operators.filters import PRODUCT_SEARCH_COLUMNS, trailing_months
@@ -32,6 +32,8 @@ from marginscope.reports.registry import REPORT_NAMES
 # The join key of a filter that was not given.
 _ANY = ""
 
+_MOST_LISTED_MONTHS = 1000
+
 
 def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Add ``accepted`` and the arguments after defaults and bounds; null where the report takes no such argument."""
@@ -123,14 +125,11 @@ def _asks_for(report_name: str) -> Column:
 
 
 def _in_asked_months(lines: DataFrame, settled: DataFrame, report_name: str) -> DataFrame:
-    """The lines of the well-formed months that are asked for, and those of all malformed ones if any of them is.
-
-    The calendar bounds this list, and as constants its months prune the scan.
-    """
-    named = settled.where(_asks_for(report_name)).select(F.when(is_valid_month("period_used"), F.col("period_used")))
-    months = {row[0] for row in named.distinct().collect()}
-    is_asked = F.col("period_month").isin(sorted(months - {None}))
-    return lines.where(is_asked | ~is_valid_month() if None in months else is_asked)
+    """Prune the scan to the months that are asked for. If they are too many to list, all months are read."""
+    months = settled.where(_asks_for(report_name)).select("period_used").distinct().take(_MOST_LISTED_MONTHS + 1)
+    if len(months) > _MOST_LISTED_MONTHS:
+        return lines
+    return lines.where(F.col("period_month").isin([row.period_used for row in months]))
 
 
 def _asked_key(argument: str) -> Column:

@@ -58,6 +58,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Column):
         self.spark = spark
+        self.path = path
         self.schema = schema_of(**{field.name: field.dataType for field in schema})
         self._partition_by = partition_by
         self._data = SharedPath(spark, path) / "data"

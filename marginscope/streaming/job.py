@@ -1,15 +1,13 @@
-"""Idempotent ways to apply a micro-batch to a stored table, and the handle of a streaming job."""
+"""The handle of a streaming job."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from marginscope.operators.joins import lookup_join
-from marginscope.sources import StoredTable
 from marginscope.sources.scratch import staged_briefly
 
 
@@ -17,6 +15,7 @@ from marginscope.sources.scratch import staged_briefly
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read the result so far.
 
+    ``reduce`` shrinks a batch before it is staged, and ``apply`` must have no further effect when it is repeated.
     Progress is kept under ``<output>/checkpoint``, so a job built again on the same output resumes where it stopped.
     """
 
@@ -41,24 +40,3 @@ class StreamJob:
         # the joins that follow adaptive execution, which a stateful stream's own session has turned off.
         with staged_briefly(self.reduce(batch), "batch", self.updates.sparkSession) as rows:
             self.apply(rows)
-
-
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
-    """Put the rows in place of the stored ones with the same keys. A row that fails ``keep`` only removes its entry.
-
-    The keys must determine the partition.
-    """
-    if partitions := table.partitions_of(rows):
-        others = lookup_join(table.read(partitions), rows.select(*keys), keys, "left_anti")
-        table.replace(partitions, others.unionByName(rows if keep is None else rows.where(keep)))
-
-
-def append_unseen(table: StoredTable, rows: DataFrame, keys: list[str]) -> set[str]:
-    """Append the rows whose keys are not stored yet, and return the partitions of all the rows.
-
-    The keys must be unique among the rows and determine the partition.
-    """
-    if partitions := table.partitions_of(rows):
-        table.append(rows.join(table.read(partitions), keys, "left_anti"))
-        table.compact()
-    return partitions

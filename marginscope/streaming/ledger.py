@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.operators.joins import lookup_join
+from marginscope.operators.upserts import append_unseen
 from marginscope.sources import StoredTable
 from marginscope.sources.ledger import carries_line, latest_changes, with_unit_price
 from marginscope.sources.schemas import empty_frame
 from marginscope.sources.scratch import staged_briefly
 from marginscope.sources.stored import by_id_range
-from marginscope.streaming.sinks import StreamJob, append_unseen
+from marginscope.streaming.job import StreamJob
 
 
 def current_lines_job(changes: DataFrame, output: str) -> StreamJob:

@@ -9,10 +9,11 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import raw_pct
 from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators.shaping import with_report_names
+from marginscope.operators.upserts import append_unseen, upsert
 from marginscope.reports.margin import monthly_margin
 from marginscope.sources import StoredTable
 from marginscope.sources.stored import by_month_of, unpartitioned
-from marginscope.streaming.sinks import StreamJob, append_unseen, upsert
+from marginscope.streaming.job import StreamJob
 
 
 def monthly_margin_job(fact: DataFrame, output: str) -> StreamJob:

@@ -11,10 +11,11 @@ from marginscope.functions.measures import SALES, amount_sum
 from marginscope.functions.placements import LARGE_COST, is_large
 from marginscope.functions.scopes import is_order, is_placement
 from marginscope.operators.shaping import with_report_names
+from marginscope.operators.upserts import upsert
 from marginscope.sources import MonthlyTable, StoredTable
 from marginscope.sources.scratch import staged_briefly
 from marginscope.sources.stored import by_month_of
-from marginscope.streaming.sinks import StreamJob, upsert
+from marginscope.streaming.job import StreamJob
 
 
 def large_placement_job(fact: DataFrame, output: str, threshold: int = LARGE_COST) -> StreamJob:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from marginscope.sources import Tables
 from marginscope.streaming import ledger, margins, placements
-from marginscope.streaming.sinks import StreamJob
+from marginscope.streaming.job import StreamJob
 
 _ON_MARGIN_ROWS = {
     "monthly_margin": margins.monthly_margin_job,

@@ -112,6 +112,9 @@ def test_merge_moves_and_deletes_lines_and_leaves_other_months_alone(spark, tmp_
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(SharedPath, "create_json", stop)
         maintenance.merge_changes(tables, table)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(table, "replace", stop)
+        maintenance.merge_changes(tables, table)
     for _ in range(2):
         table = MonthlyTable(spark, str(tmp_path / "table"))
         maintenance.merge_changes(tables, table)
@@ -121,6 +124,18 @@ def test_merge_moves_and_deletes_lines_and_leaves_other_months_alone(spark, tmp_
     assert table.read(["2025-11"]).inputFiles() == november
 
 
+def test_a_late_change_in_a_later_feed_neither_overwrites_nor_revives(spark, tmp_path):
+    def feed(name, *changes):
+        return Tables(spark, write_folder(tmp_path / name, ledger_changes=changes, **MASTER_DATA))
+
+    table = MonthlyTable(spark, str(tmp_path / "table"))
+    fact_build.materialize(feed("monday", change(20, 1, sales_amt=20), change(21, 2), change(22, 3)), table)
+    maintenance.merge_changes(feed("tuesday", change(31, 2, "D")), table)
+    late = feed("wednesday", change(19, 1, sales_amt=19), change(30, 2, "U"), change(32, 3, "U", sales_amt=32))
+    maintenance.merge_changes(late, table)
+    assert sorted(rows_of(table.read(), "line_id", "sales_amt")) == [(1, 20), (3, 32)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["few repeats", "many repeats"])
 def test_cleaning_keeps_whole_rows_and_a_second_one_removes_nothing(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marginscope.streaming import queries, sql
-from marginscope.streaming.sinks import StreamJob
+from marginscope.streaming.job import StreamJob
 from tests.hostile import hostile_tables
 from tests.support import Stopped, arrow_table, assert_matches_sql, change, rows_of, sale, tool
 
