@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
-from marginscope.functions.columns import computed_once, highest_first
+from marginscope.functions.columns import computed_once, hash_first, highest_first
 from marginscope.functions.measures import GP, SALES, amount_or_zero, amount_sum, sum_or_zero, sum_where
 from marginscope.functions.months import day_or_today, month_number, month_text
 from marginscope.functions.scopes import has_values, is_core, is_goods, is_order, is_placement, is_sale
@@ -75,7 +75,7 @@ def trailing_margin(fact: DataFrame, months: int = 12) -> DataFrame:
         .transform(calendar_months)
         .withColumnRenamed("month", "bought")
     )
-    next_purchase = F.lead("bought").over(Window.partitionBy("parentname", "item_sn2").orderBy("bought"))
+    next_purchase = F.lead("bought").over(Window.partitionBy(*hash_first("parentname", "item_sn2")).orderBy("bought"))
     events = purchases.withColumn("lapses", F.least(next_purchase, F.col("bought") + months)).select(
         "*", F.posexplode(F.array("bought", "lapses")).alias("is_lapse", "month")
     )
@@ -207,7 +207,7 @@ def overdue_reorders(
     # The set holds each calendar day at most once, however often the product was bought.
     habits = (
         fact.where(is_goods() & is_sale() & has_values("parentname", "item_sn2") & (F.col("txn_date") <= today))
-        .groupBy("parentname", "item_sn2")
+        .groupBy(*hash_first("parentname", "item_sn2"))
         .agg(F.sort_array(F.collect_set("txn_date")).alias("days"), measures.revenue())
         .where(F.size("days") >= min_purchase_days)
     )

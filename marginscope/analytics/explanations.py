@@ -15,7 +15,7 @@ from marginscope.functions.arithmetic import raw_pct
 from marginscope.functions.columns import ascending
 from marginscope.functions.measures import GP, SALES, amount_or_zero
 from marginscope.operators.joins import lookup_join
-from marginscope.operators.shaping import union_all, with_report_names
+from marginscope.operators.shaping import with_report_names
 from marginscope.reports.periods import ReportPeriods
 from marginscope.sources.scratch import stage, stage_and_measure
 
@@ -23,11 +23,11 @@ SEGMENTS = ("channel", "customer_tier", "region", "master2")
 DIMENSIONS = (*SEGMENTS, "parentname")
 
 _AMOUNTS = ("prior_revenue", "prior_gp", "current_revenue", "current_gp")
-_ADDITIVE = (*_AMOUNTS, "effect_pp", "size", "push", "gain")
+_SEGMENT_GRAINS = [grain for length in range(len(SEGMENTS) + 1) for grain in combinations(SEGMENTS, length)]
 
 # Added to a slice's share of the business, so that a tiny one cannot win on a swing that hardly moves the total.
 _SIZE_FLOOR = 0.01
-_NOTICEABLE_PP = 1e-9
+_NOTICEABLE = 1e-9
 
 
 def explain_margin_change(fact: DataFrame, periods: ReportPeriods, slices: int = 5) -> DataFrame:
@@ -42,28 +42,24 @@ def explain_margin_change(fact: DataFrame, periods: ReportPeriods, slices: int =
     slice's lines are taken out before the search repeats, so no effect is counted twice, and a later slice's figures
     leave out the earlier slices. ``unexplained_pp`` is what remains of the change after each of them.
     """
-    if slices < 1:
-        raise ValueError("slices must be at least 1")
-    remaining, change = _cell_effects(fact, periods)
+    cells, change = _cell_effects(fact, periods)
     direction = -1 if change < 0 else 1
+    remaining = cells.withColumn("push", direction * F.col("effect_pp"))
 
-    chosen, unexplained, unclaimed = [], change, 1.0
+    labels, unexplained, unclaimed = F.when(F.lit(False), _label(0, {}, 0.0)), change, 1.0
     for place in range(1, slices + 1):
-        scored = remaining.withColumns({
-            "push": direction * F.col("effect_pp"),
-            "gain": direction * (F.col("effect_pp") - unexplained / unclaimed * F.col("size")),
-        })
-        best, winner = _best_slice(scored)
-        if winner:
-            unexplained, unclaimed = unexplained - winner.effect_pp, unclaimed - winner.size
-            remaining = remaining.where(~_is_inside(winner))
-        chosen.append(best.withColumns({"place": F.lit(place), "unexplained_pp": F.lit(unexplained)}))
-        if not winner or unclaimed <= 0:
+        winner = _best_slice(remaining, direction * unexplained / unclaimed) if unclaimed > _NOTICEABLE else None
+        if not winner:
             break
+        unexplained, unclaimed = unexplained - direction * winner.push, unclaimed - winner.size
+        conditions = {name: winner[name] for name, fixed in zip(DIMENSIONS, winner.fixed) if fixed}
+        inside = reduce(operator.and_, (F.col(name).eqNullSafe(value) for name, value in conditions.items()))
+        remaining, labels = remaining.where(~inside), labels.when(inside, _label(place, conditions, unexplained))
 
-    explanation = union_all(chosen).select(
+    totals = cells.groupBy(labels.alias("label")).agg(*measures.sums(*_AMOUNTS, "effect_pp")).where("label IS NOT NULL")
+    explanation = totals.select("label.*", "*").select(
         "place",
-        _description().alias("slice"),
+        "slice",
         *DIMENSIONS,
         "prior_revenue",
         "current_revenue",
@@ -105,52 +101,44 @@ def _cell_effects(fact: DataFrame, periods: ReportPeriods) -> tuple[DataFrame, f
     return stage(cells.withColumns(effects), "margin-effects"), change
 
 
-def _best_slice(cells: DataFrame) -> tuple[DataFrame, Row | None]:
-    """The best slice of all, as a table and as a row.
+def _best_slice(cells: DataFrame, typical_push: float) -> Row | None:
+    """The best slice of all. A cell's ``push`` is its effect in the direction that margin went.
 
     Accounts are many, so their combinations are only formed where they could win: no slice within an account can
     score more than the account's positive gains would at the smallest possible size.
     """
-    grains = [list(grain) for length in range(len(SEGMENTS) + 1) for grain in combinations(SEGMENTS, length)]
+    gain = F.col("push") - typical_push * F.col("size")
     any_account = F.lit(None).cast("string").alias("parentname")
-    segments = cells.groupBy(*SEGMENTS).agg(any_account, *measures.sums(*_ADDITIVE))
-    best, winner = _top_scoring(_slices(segments, grains[1:]))
+    segments = cells.groupBy(*SEGMENTS).agg(any_account, *measures.sums("push", "size"))
+    broad = _top_scoring(segments, _SEGMENT_GRAINS[1:], gain)
 
-    gain_needed = winner.score * math.sqrt(_SIZE_FLOOR) if winner else 0.0
-    accounts = cells.groupBy("parentname").agg(F.sum(F.expr("greatest(gain, 0)")).alias("highest_gain"))
-    contenders, found = stage_and_measure(
-        accounts.where(F.col("highest_gain") >= gain_needed), "contenders", accounts=F.count("*")
-    )
-    if not found["accounts"]:
-        return best, winner
-    their_cells = lookup_join(cells, contenders, ["parentname"], "left_semi")
-    return _top_scoring(best.unionByName(_slices(their_cells, [[*grain, "parentname"] for grain in grains])))
+    accounts = cells.groupBy("parentname").agg(F.sum(F.greatest(gain, F.lit(0.0))).alias("highest_gain"))
+    contenders = accounts.where(F.col("highest_gain") >= (broad.score * math.sqrt(_SIZE_FLOOR) if broad else 0.0))
+    their_cells = lookup_join(cells, stage(contenders, "contenders"), ["parentname"], "left_semi")
+    narrow = _top_scoring(their_cells, [(*grain, "parentname") for grain in _SEGMENT_GRAINS], gain)
+    return max(filter(None, (broad, narrow)), key=lambda found: (found.score, -sum(found.fixed)), default=None)
 
 
-def _slices(cells: DataFrame, grains: list[list[str]]) -> DataFrame:
-    """The slices of these grains that pushed margin the way it went, with their scores."""
+def _top_scoring(cells: DataFrame, grains: list[tuple[str, ...]], gain: Column) -> Row | None:
+    """The top slice of these grains among those that push at all. Of equal ones, that with fewest conditions wins."""
     fixed = F.array(*(F.grouping(name) == 0 for name in DIMENSIONS))
-    totals = cells.groupingSets(grains, *DIMENSIONS).agg(fixed.alias("fixed"), *measures.sums(*_ADDITIVE))
-    score = F.col("gain") / F.sqrt(F.col("size") + _SIZE_FLOOR)
-    return totals.where(F.col("push") > _NOTICEABLE_PP).withColumn("score", F.rint(score * 1e9) / 1e9)
-
-
-def _top_scoring(slices: DataFrame) -> tuple[DataFrame, Row | None]:
-    """Of slices with equal scores, the one with the fewest conditions wins."""
-    conditions = F.size(F.array_remove("fixed", False))
-    best = stage(slices.orderBy(F.desc("score"), conditions, F.desc("fixed"), *ascending(DIMENSIONS)).limit(1), "slice")
-    return best, best.first()
-
-
-def _is_inside(winner: Row) -> Column:
-    tests = (F.col(name).eqNullSafe(winner[name]) for name, fixed in zip(DIMENSIONS, winner.fixed) if fixed)
-    return reduce(operator.and_, tests)
+    score = gain / F.sqrt(F.col("size") + _SIZE_FLOOR)
+    return (
+        cells.groupingSets(grains, *DIMENSIONS)
+        .agg(fixed.alias("fixed"), *measures.sums("push", "size"))
+        .where(F.col("push") > _NOTICEABLE)
+        .withColumn("score", F.rint(score / _NOTICEABLE) * _NOTICEABLE)
+        .orderBy(F.desc("score"), F.size(F.array_remove("fixed", False)), F.desc("fixed"), *ascending(DIMENSIONS))
+        .first()
+    )
 
 
-def _description() -> Column:
-    """Names the fixed dimensions, which also tells a stored null from a dimension that was left open."""
-    parts = (
-        F.when(F.col("fixed")[index], F.concat(F.lit(f"{name} = "), F.coalesce(name, F.lit("(none)"))))
-        for index, name in enumerate(DIMENSIONS)
+def _label(place: int, conditions: dict[str, str | None], unexplained: float) -> Column:
+    """The ``slice`` text names the fixed dimensions, which tells a stored null from a dimension that was left open."""
+    text = ", ".join(f"{name} = {'(none)' if value is None else value}" for name, value in conditions.items())
+    return F.struct(
+        F.lit(place).alias("place"),
+        F.lit(text).alias("slice"),
+        *(F.lit(conditions.get(name)).cast("string").alias(name) for name in DIMENSIONS),
+        F.lit(unexplained).alias("unexplained_pp"),
     )
-    return F.concat_ws(", ", *parts)

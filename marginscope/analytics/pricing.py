@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import pct, quotient, ratio, raw_pct
-from marginscope.functions.columns import highest_first
+from marginscope.functions.columns import hash_first, highest_first
 from marginscope.functions.measures import COST, amount_sum
 from marginscope.functions.months import month_number, month_text
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
@@ -84,7 +84,7 @@ def cost_pass_through(fact: DataFrame) -> DataFrame:
         .agg(measures.revenue(), measures.cogs(), measures.quantity())
         .withColumns({"unit_price": ratio("revenue", "total_qty"), "unit_cost": ratio("cogs", "total_qty")})
     )
-    by_date = Window.partitionBy("parentname", "item_sn2").orderBy("txn_date")
+    by_date = Window.partitionBy(*hash_first("parentname", "item_sn2")).orderBy("txn_date")
     compared = purchases.select(
         "parentname",
         "item_sn2",
@@ -136,7 +136,7 @@ def price_index(fact: DataFrame) -> DataFrame:
     Each month's link values the previous month's quantities at both months' unit prices, over the items sold in both,
     so that a change in what is sold does not look like a change in price.
     """
-    by_month = Window.partitionBy("gl_code", "item_sn2").orderBy("month")
+    by_month = Window.partitionBy(*hash_first("gl_code", "item_sn2")).orderBy("month")
     items = (
         fact.where(has_unit_price() & (F.col("cogs_amt") > 0))
         .groupBy("gl_code", "item_sn2", "period_month")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient, without_noise
-from marginscope.functions.columns import highest_first
+from marginscope.functions.columns import hash_first, highest_first
 from marginscope.functions.measures import COST, QUANTITY, SALES, amount_sum
 from marginscope.functions.scopes import has_unit_price, has_values, is_goods, is_order, is_sale
 from marginscope.operators.cooccurrence import frequent_pairs
@@ -83,7 +83,8 @@ def match_returns(fact: DataFrame) -> DataFrame:
         .groupBy("parentname", "item_sn2", "txn_date")
         .agg((-amount_sum(SALES, ~is_sale())).alias("returned_amt"), amount_sum(SALES, is_sale()).alias("sold"))
     )
-    so_far = Window.partitionBy("parentname", "item_sn2").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
+    by_date = Window.partitionBy(*hash_first("parentname", "item_sn2")).orderBy("txn_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matched = days.select(
         "parentname",
         "item_sn2",

@@ -1,4 +1,4 @@
-"""The command line. Every command that has a result prints it as JSON Lines, or writes it to ``--save``."""
+"""The command line. Every command that has a result prints it as JSON Lines, or writes it to the --save folder."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from marginscope.plans import fact_build, maintenance, nightly, requests
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master)
     try:
         result = args.command(Tables(spark, args.input, **dict(args.table)), args)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         print(f"marginscope: {problem}", file=sys.stderr)
         return 2
     if result is not None and args.save:

@@ -24,6 +24,15 @@ def highest_first(measure: str, ties: Iterable[str] = ()) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(ties)]
 
 
+def hash_first(*keys: str) -> list[ColumnOrName]:
+    """The same grouping keys, led by their hash, for a window or aggregate that Spark has to sort by several texts.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows wherever those tie. With a hash in
+    front, they tie only within a group.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def computed_once(costly: Column) -> Column:
     """Make the optimiser evaluate a column once per row instead of copying it into every filter and join test."""
     return F.explode(F.array(costly))

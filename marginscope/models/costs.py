@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient, raw_pct
+from marginscope.functions.columns import hash_first
 from marginscope.functions.measures import COST, SALES, amount_sum, sum_or_zero
 from marginscope.functions.months import month_number
 from marginscope.functions.scopes import has_values
@@ -74,7 +75,7 @@ def _lines_with_estimates(fact: DataFrame, holdout: ReportPeriods | None) -> Dat
         cost_ratio=or_zero(quotient(F.sum("cogs"), F.sum("revenue"))),
     )
 
-    by_month = Window.partitionBy("item_sn2", "item_name").orderBy("month")
+    by_month = Window.partitionBy(*hash_first("item_sn2", "item_name")).orderBy("month")
     around = by_month.rangeBetween(-1, 1)
     product_log = F.coalesce(
         quotient(F.sum("log_sum").over(around), F.sum("costed").over(around)),

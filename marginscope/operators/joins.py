@@ -30,8 +30,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     later step that reuses the join's partitioning. Joining on the keys packed into one value prevents both. Spark
     still broadcasts a lookup that it has measured to be small.
     """
-    key = F.struct(*keys)
-    return rows.withColumn("_key", key).join(lookup.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
+    # Packed values sort slowly by themselves; the hash in front decides nearly every comparison.
+    packed = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    return rows.withColumns(packed).join(lookup.withColumns(packed).drop(*keys), list(packed), how).drop(*packed)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
+from marginscope.functions.columns import hash_first
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.ranking import running_totals
 from marginscope.sources.scratch import stage_and_measure
@@ -68,11 +69,11 @@ def _by_sorting(
     # Lists do not shrink when they are built before a shuffle, so the plain rows are shuffled instead.
     listed = (
         rows.repartition(*keys)
-        .groupBy(*keys)
+        .groupBy(*hash_first(*keys))
         .agg(measures.row_count(), *measures.sums(*totals), F.sort_array(F.collect_list(value)).alias("_all"))
     )
     picked = {name: quantile.of_sorted(F.col("_all")) for name, quantile in quantiles.items()}
-    return listed.withColumns(picked).drop("_all")
+    return listed.withColumns(picked).select(*keys, "row_count", *totals, *quantiles)
 
 
 def _by_counting(

@@ -16,7 +16,7 @@ from marginscope.operators import ranking
 from marginscope.operators.components import connected_components
 from marginscope.operators.cooccurrence import frequent_pairs
 from marginscope.operators.hierarchy import resolve_roots, subtree_totals
-from marginscope.operators.joins import asof_join, latest_per_key
+from marginscope.operators.joins import asof_join, latest_per_key, lookup_join
 from marginscope.operators.quantiles import LOWER_MEDIAN, Quantile, group_quantiles
 from marginscope.operators.spelling import one_edit_pairs
 from tests.support import assert_same_rows, rows_of, table_of
@@ -96,6 +96,15 @@ def test_asof_join_takes_the_latest_entry_even_if_its_value_is_null(spark):
     assert_same_rows(rows_of(joined), [(key, day, lookup(key, day)) for key, day in rows])
 
 
+def test_a_lookup_matches_null_with_null_and_refuses_keys_of_different_types(spark):
+    rows = table_of(spark, [("x", None), (None, "x"), (None, None)], "a string, b string")
+    lookup = table_of(spark, [("x", None, 1), (None, None, 2)], "a string, b string, found long")
+    joined = lookup_join(rows, lookup, ["a", "b"])
+    assert_same_rows(rows_of(joined), [("x", None, 1), (None, "x", None), (None, None, 2)])
+    with pytest.raises(TypeError):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_latest_per_key_keeps_one_whole_row(spark):
     rows = [(1, 5, "old"), (1, None, "undated"), (1, 9, "new"), (1, 9, "new"), (2, None, "only")]
     kept = latest_per_key(table_of(spark, rows, "k long, version long, note string"), ["k"], ["version"])
