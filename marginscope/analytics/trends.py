@@ -117,7 +117,6 @@ def bridge_history(fact: DataFrame) -> DataFrame:
         .agg(measures.revenue(), amount_or_zero(GP).alias("gp"))
         .transform(calendar_months)
         .where("revenue != 0")
-        .repartition("region")
         .withColumn("total", F.sum("revenue").over(Window.partitionBy("region", "period_month")))
         .where("total > 0")
         .withColumns({"w": quotient("revenue", "total"), "m": raw_pct("gp", "revenue")})

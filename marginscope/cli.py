@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
     try:
-        result = args.command(Tables(spark, args.input, **dict(args.table)), args)
+        result = args.command(Tables(spark, args.input, args.absent, **dict(args.table)), args)
     except (ValueError, AnalysisException) as problem:
         print(f"marginscope: {problem}", file=sys.stderr)
         return 2
@@ -48,8 +48,8 @@ def report(tables: Tables, args: Arguments) -> DataFrame:
 
 def query(tables: Tables, args: Arguments) -> DataFrame:
     """Run a saved query."""
-    if args.table:
-        raise ValueError("a saved query reads all its tables from --input")
+    if args.table or args.absent:
+        raise ValueError("a saved query reads complete tables from --input")
     return saved_queries()[args.name](tables.spark, args.input)
 
 
@@ -128,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         sub.add_argument("--input", help="folder of <table>.parquet, or table:<database>")
         sub.add_argument("--table", **assignments, metavar="NAME=LOCATION", help="read one table from elsewhere")
+        sub.add_argument("--absent", nargs="+", default=[], metavar="COLUMN", help="columns that the input lacks")
         sub.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of printing it")
         sub.add_argument("--master", help="Spark master, unless spark-submit sets it")
         if output:

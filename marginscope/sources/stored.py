@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from marginscope.functions.columns import ColumnOrName, as_column
 from marginscope.functions.months import is_valid_month, month_of
 from marginscope.sources.files import OwnFolder, SharedPath
-from marginscope.sources.schemas import MARGIN_FACT, TEXT, empty_frame, schema_of
+from marginscope.sources.schemas import MARGIN_FACT, TEXT, conform, empty_frame, schema_of
 
 # Null and malformed months make poor folder names, so they are hashed into a fixed number of partitions.
 IRREGULAR_PREFIX = "irregular-"
@@ -102,9 +102,9 @@ class StoredTable:
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Empty the named partitions and add the rows, as one change. The rows may be read from this table."""
         folder = OwnFolder(self._data, "write=")
+        placed = conform(rows, self.schema, f"the data for {self.path}").withColumn("part", self._partition_by)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
-        placed = rows.to(self.schema).withColumn("part", self._partition_by).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(str(folder))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(str(folder))
 
         writes = {name: list(folders) for name, folders in self._state["writes"].items() if name not in partitions}
         for name in folder.path.names():

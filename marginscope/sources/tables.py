@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.schemas import SCHEMAS, conform
@@ -12,7 +15,7 @@ from marginscope.sources.stored import MonthlyTable
 CATALOG_PREFIX = "table:"
 
 
-def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+def read_table(spark: SparkSession, name: str, location: str, absent: Collection[str] = ()) -> DataFrame:
     """Read one input from Parquet files, from a stored margin table, or from the catalog as ``table:db.name``."""
     if location.startswith(CATALOG_PREFIX):
         frame = spark.table(location.removeprefix(CATALOG_PREFIX))
@@ -23,6 +26,8 @@ def read_table(spark: SparkSession, name: str, location: str) -> DataFrame:
         frame = stored.read()
     else:
         frame = spark.read.parquet(location)
+    if nulls := {field.name: F.lit(None).cast(field.dataType) for field in SCHEMAS[name] if field.name in absent}:
+        frame = frame.withColumns(nulls)
     return conform(frame, SCHEMAS[name], name)
 
 
@@ -30,14 +35,18 @@ class Tables:
     """The inputs of a job. Each is opened when it is first used.
 
     ``source`` is a folder holding ``<name>.parquet`` files or folders, or ``table:<database>``. Keyword arguments put
-    single tables elsewhere, as a location for ``read_table`` or as a DataFrame.
+    single tables elsewhere, as a location for ``read_table`` or as a DataFrame. ``absent`` names columns that the
+    stored tables are known to lack; they are read as null instead of being an error.
     """
 
-    def __init__(self, spark: SparkSession, source: str | None = None, **overrides: str | DataFrame):
+    def __init__(
+        self, spark: SparkSession, source: str | None = None, absent: Collection[str] = (), **overrides: str | DataFrame
+    ):
         if unknown := sorted(overrides.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self._source = source and str(source)
+        self._absent = frozenset(absent)
         frames = {name: given for name, given in overrides.items() if isinstance(given, DataFrame)}
         self._opened = {name: conform(frame, SCHEMAS[name], name) for name, frame in frames.items()}
         self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
@@ -53,7 +62,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, name, self.location(name))
+            self._opened[name] = read_table(self.spark, name, self.location(name), self._absent)
         return self._opened[name]
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:

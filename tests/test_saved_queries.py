@@ -33,7 +33,8 @@ ORDERED = {
     "biggest_accounts_ever",
 }
 
-UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+# Joins without a key, Python on the executors, and data that is held by executors instead of by shared storage.
+UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "ExistingRDD", "InMemoryTable")
 
 
 def compare_with_statement(spark, folder: str, name: str) -> None:

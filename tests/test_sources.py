@@ -36,6 +36,12 @@ def test_further_columns_other_case_and_other_order_are_accepted(spark):
     assert read.collect() == fact.collect()
 
 
+def test_columns_declared_absent_are_read_as_null(spark, tmp_path):
+    fact_of(spark, [sale()]).drop("line_id", "txn_date").write.parquet(str(tmp_path / "margin_fact.parquet"))
+    fact = Tables(spark, tmp_path, absent=["line_id", "txn_date"]).fact
+    assert rows_of(fact, "line_id", "txn_date", "sales_amt") == [(None, None, 100)]
+
+
 def test_scratch_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
@@ -64,12 +70,17 @@ def test_a_stored_table_keeps_every_month_as_written(spark, tmp_path):
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     table.overwrite(fact_of(spark, [sale("2026-01-05"), sale("2026-02-05")]))
-    failing = table.read().withColumn("txn_id", F.expr("if(period_month = '2026-02', raise_error('stop'), 7)"))
+    failing = table.read().withColumn("txn_id", F.expr("if(period_month = '2026-02', raise_error('stop'), 7L)"))
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.overwrite(failing)
     assert rows_of(MonthlyTable(spark, str(tmp_path)).read(), "txn_id") == [(1,), (1,)]
 
 
+def test_rows_that_lack_a_column_are_not_stored(spark, tmp_path):
+    with pytest.raises(SchemaMismatch, match="cogs_amt is missing"):
+        MonthlyTable(spark, str(tmp_path)).append(fact_of(spark, [sale()]).drop("cogs_amt"))
+
+
 def test_a_change_on_top_of_a_stale_version_is_refused(spark, tmp_path):
     first, second = MonthlyTable(spark, str(tmp_path)), MonthlyTable(spark, str(tmp_path))
     first.append(fact_of(spark, [sale(line_id=1)]))

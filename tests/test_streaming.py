@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marginscope.sources import Tables
 from marginscope.streaming import queries, sql
 from marginscope.streaming.job import StreamJob
+from marginscope.streaming.registry import build_job
 from tests.hostile import hostile_tables
 from tests.support import Stopped, arrow_table, assert_matches_sql, change, rows_of, sale, tool
 
@@ -24,6 +26,8 @@ STREAMED_TABLE = {
     "stream_discount_alerts": "ledger_changes",
 }
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 
 class Feed:
     """An input folder that files arrive in, and a job that is started anew after each arrival."""
@@ -34,7 +38,9 @@ class Feed:
     def add(self, table: str, rows) -> None:
         folder = self.home / "input" / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(table, rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def send(self, *rows):
         self.add(STREAMED_TABLE[self.name], rows)
@@ -62,7 +68,9 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, tmp_path, hos
     assert_matches_sql(feed.send(*rows[2::3]), hostile_dir, getattr(sql, name.upper()))
 
 
-def test_a_credit_takes_a_placement_off_the_list_and_more_tools_put_it_back(spark, tmp_path):
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_a_credit_takes_a_placement_off_the_list_and_more_tools_put_it_back(spark, tmp_path, configure, store):
+    configure({"spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.{store}"})
     feed = Feed(spark, tmp_path, "stream_large_placement_watch")
     assert rows_of(feed.send(tool("2026-02-02", 600, parentname=None)), "tfa_gp") == [(-600,)]
     assert rows_of(feed.send(tool("2026-02-03", -100, parentname=None))) == []
@@ -88,3 +96,17 @@ def test_an_order_reaches_a_placement_two_months_back_without_disturbing_others(
     feed.send(tool("2026-01-29", 1), tool("2026-01-30", 1), tool("2026-03-31", 1), sale("2026-04-02"))
     followed = feed.send(sale("2026-03-01")).orderBy("placed_on")
     assert rows_of(followed, "order_rows") == [(0,), (1,), (1,)]
+
+
+def test_a_running_job_starts_on_an_empty_folder_and_is_current_after_each_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_monthly_margin")
+    (tmp_path / "input" / "margin_fact.parquet").mkdir(parents=True)
+    job = build_job("monthly_margin", Tables(spark, tmp_path / "input"), str(tmp_path / "output"))
+    running = job.start(processingTime="100 milliseconds")
+    try:
+        for lines in (1, 2):
+            feed.add("margin_fact", [sale()])
+            running.processAllAvailable()
+            assert rows_of(job.result(), "row_count", "revenue") == [(lines, 100 * lines)]
+    finally:
+        running.stop()
