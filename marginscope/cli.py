@@ -143,7 +143,10 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("--period-month", "--region", "--channel", "--account-name", "--product-search"):
         sub.add_argument(option)
 
-    add("query", query).add_argument("name", choices=sorted(saved_queries()), metavar="NAME", help="one of %(choices)s")
+    sub, saved = add("query", query), saved_queries()
+    sub.add_argument("name", choices=saved, metavar="NAME")
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "saved queries:\n" + "\n".join(f"  {name:32}{function.__doc__}" for name, function in saved.items())
 
     sub = add("sql", sql)
     sub.add_argument("statement")

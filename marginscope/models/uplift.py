@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
@@ -34,37 +34,19 @@ def incremental_profit(
     The estimate is causal only as far as alike accounts would have moved alike. ``placebo`` tests that: it pretends
     that the tools came just over a span earlier, so any effect that it finds is bias.
     """
-    cases = _cases(fact, agreements, span_months, today, lead=span_months + 1 if placebo else 0)
-    placed = F.col("placed")
-    strata = cases.groupBy(*_STRATUM).agg(
-        F.count_if(placed).alias("placed"),
-        F.count_if(~placed).alias("controls"),
-        sum_where("tfa_cost", placed).alias("tfa_cost"),
-        F.avg(F.when(placed, F.col("change"))).alias("placed_mean"),
-        F.var_pop(F.when(placed, F.col("change"))).alias("placed_variance"),
-        F.avg(F.when(~placed, F.col("change"))).alias("control_mean"),
-        or_zero(F.var_samp(F.when(~placed, F.col("change")))).alias("control_variance"),
-    )
-
-    def matched_sum(term: str, name: str) -> Column:
-        return sum_where(F.expr(term), F.col("controls") > 0).alias(name)
+    months, first_month = _account_months(fact)
+    last_month = month_number(month_cutoff(span_months + 1, today))
+    spans = _spans(months, span_months).where(F.col("month").between(first_month + 2 * span_months, last_month))
 
-    totals = (
-        strata.where("placed > 0")
-        .rollup("channel")
-        .agg(
-            F.when(F.grouping("channel") == 1, "ALL").otherwise("CHANNEL").alias("grain"),
-            F.sum("placed").alias("placed_accounts"),
-            F.sum("controls").alias("comparisons"),
-            matched_sum("placed", "matched"),
-            matched_sum("tfa_cost", "tfa_cost"),
-            matched_sum("placed * placed_mean", "actual"),
-            matched_sum("placed * control_mean", "expected"),
-            matched_sum("placed * (placed_variance + pow(placed_mean - control_mean, 2))", "squared_effects"),
-            matched_sum("pow(placed, 2) * control_variance / controls", "control_noise"),
-        )
-        .withColumn("incremental_gp", F.expr("actual - expected"))
+    lead = span_months + 1 if placebo else 0
+    untouched = F.coalesce(F.col("first_touched") > F.col("month") + span_months, F.lit(True))
+    cases = (
+        spans.join(_accounts(months, agreements), "parentname")
+        .withColumn("placed", F.col("first_placed").eqNullSafe(F.col("month") + lead))
+        .where(F.col("placed") | untouched)
     )
+
+    totals = _matched_totals(cases).withColumn("incremental_gp", F.expr("actual - expected"))
     variance = F.expr("greatest(squared_effects - pow(incremental_gp, 2) / matched, 0) + control_noise")
     return totals.orderBy("grain", F.asc_nulls_last("channel")).select(
         "grain",
@@ -82,8 +64,8 @@ def incremental_profit(
     )
 
 
-def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None, lead: int) -> DataFrame:
-    """One row per account and month that is either its first placement or a month it can stand comparison for."""
+def _account_months(fact: DataFrame) -> tuple[DataFrame, int]:
+    """Trade and agreement costs per account, month and channel, and the first month of the data."""
     months, found = stage_and_measure(
         fact.where((F.col("is_tfa") | is_core()) & has_values("parentname"))
         .groupBy("parentname", "period_month", "customer_type")
@@ -95,44 +77,69 @@ def _cases(fact: DataFrame, agreements: DataFrame, span: int, today: date | None
             amount_or_zero(GP, is_core()).alias("gp"),
             amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
         )
-        .transform(calendar_months)
-        .withColumn("month", month_number()),
+        .transform(calendar_months),
         "account-months",
         first_month=or_zero(F.min("month")),
     )
+    return months, found["first_month"]
+
+
+def _accounts(months: DataFrame, agreements: DataFrame) -> DataFrame:
+    """Each account's main channel, its first placement, and when it first signed or was supplied with anything."""
     signed = agreements.groupBy("parentname").agg(month_number(month_of(F.min("start_date"))).alias("first_signed"))
     accounts = months.groupBy("parentname").agg(
         F.max(F.struct("row_count", F.upper(F.trim("customer_type")).alias("name")))["name"].alias("channel"),
         F.min(F.when(F.col("placed"), F.col("month"))).alias("first_placed"),
         F.min(F.when(F.col("supplied"), F.col("month"))).alias("first_supplied"),
     )
+    with_agreements = accounts.join(signed, "parentname", "left")
+    return with_agreements.withColumn("first_touched", F.least("first_supplied", "first_signed"))
 
+
+def _spans(months: DataFrame, span: int) -> DataFrame:
+    """For each account and month around which it traded: what it was like before, and how its GP then changed."""
     # Each month of trade counts towards every month that has it within two spans before or one after.
     offset, traded = F.col("offset"), F.col("traded")
-    earlier, before = offset < -span, offset.between(-span, -1)
-    spans = (
+    earlier, before, after = offset < -span, offset.between(-span, -1), offset > 0
+    return (
         months.withColumn("offset", F.explode(F.lit(list(range(-2 * span, span + 1)))))
-        .withColumn("month", F.col("month") - offset)
-        .where(F.col("month").between(found["first_month"] + 2 * span, month_number(month_cutoff(span + 1, today))))
-        .groupBy("parentname", "month")
+        .groupBy("parentname", (F.col("month") - offset).alias("month"))
         .agg(
             F.bool_or(traded & before).alias("traded_before"),
             F.bool_or(traded & (offset == 0)).alias("traded_then"),
             F.bit_count(F.bit_or(F.when(traded & earlier, F.expr("shiftleft(1L, -offset)")))).alias("active_months"),
-            sum_or_zero("gp", earlier).alias("gp_earlier"),
-            sum_or_zero("gp", before).alias("gp_before"),
-            sum_or_zero("gp", offset > 0).alias("gp_after"),
+            F.floor(F.log2(F.greatest(sum_or_zero("gp", earlier), F.lit(0)) + 1)).alias("size_class"),
+            (sum_or_zero("gp", after) - sum_or_zero("gp", before)).cast("double").alias("change"),
             sum_or_zero("tfa_cost", offset >= 0).alias("tfa_cost"),
         )
+        .where("traded_before OR traded_then")
     )
-    untouched = F.coalesce(F.least("first_supplied", "first_signed") > F.col("month") + span, F.lit(True))
-    return (
-        spans.where("traded_before OR traded_then")
-        .join(accounts.join(signed, "parentname", "left"), "parentname")
-        .withColumns({
-            "placed": F.col("first_placed").eqNullSafe(F.col("month") + lead),
-            "size_class": F.expr("floor(log2(greatest(gp_earlier, 0) + 1))"),
-            "change": F.expr("double(gp_after - gp_before)"),
-        })
-        .where(F.col("placed") | untouched)
+
+
+def _matched_totals(cases: DataFrame) -> DataFrame:
+    """Per channel and overall, the placed accounts' summed change and the one that their strata's controls predict."""
+    placed = F.col("placed")
+    strata = cases.groupBy(*_STRATUM).agg(
+        F.count_if(placed).alias("placed"),
+        F.count_if(~placed).alias("controls"),
+        sum_where("tfa_cost", placed).alias("tfa_cost"),
+        F.avg(F.when(placed, F.col("change"))).alias("placed_mean"),
+        F.var_pop(F.when(placed, F.col("change"))).alias("placed_variance"),
+        F.avg(F.when(~placed, F.col("change"))).alias("control_mean"),
+        or_zero(F.var_samp(F.when(~placed, F.col("change")))).alias("control_variance"),
+    )
+    terms = {
+        "matched": "placed",
+        "tfa_cost": "tfa_cost",
+        "actual": "placed * placed_mean",
+        "expected": "placed * control_mean",
+        "squared_effects": "placed * (placed_variance + pow(placed_mean - control_mean, 2))",
+        "control_noise": "pow(placed, 2) * control_variance / controls",
+    }
+    by_channel = strata.where("placed > 0").rollup("channel")
+    return by_channel.agg(
+        F.when(F.grouping("channel") == 1, "ALL").otherwise("CHANNEL").alias("grain"),
+        F.sum("placed").alias("placed_accounts"),
+        F.sum("controls").alias("comparisons"),
+        *(sum_where(F.expr(term), F.col("controls") > 0).alias(name) for name, term in terms.items()),
     )

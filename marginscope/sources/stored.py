@@ -11,7 +11,7 @@ A job that stops before that file exists has changed nothing and can simply be r
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +56,14 @@ class StoredTable:
     another job has committed since, instead of undoing that job's work.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, partition_by: Column, cluster_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema_of(**{field.name: field.dataType for field in schema})
         self._partition_by = partition_by
+        self._cluster_by = cluster_by
         self._data = SharedPath(spark, path) / "data"
         self._versions = SharedPath(spark, path) / "versions"
         self._own_writes: dict[OwnFolder, int] = {}
@@ -104,7 +107,8 @@ class StoredTable:
         folder = OwnFolder(self._data, "write=")
         placed = conform(rows, self.schema, f"the data for {self.path}").withColumn("part", self._partition_by)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(str(folder))
+        placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._cluster_by)
+        placed.write.partitionBy("part").parquet(str(folder))
 
         writes = {name: list(folders) for name, folders in self._state["writes"].items() if name not in partitions}
         for name in folder.path.names():
@@ -166,7 +170,8 @@ class MonthlyTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MARGIN_FACT):
-        super().__init__(spark, path, schema, by_month())
+        # The few TFA lines lie together in each file, so that queries on placements can skip the other pages.
+        super().__init__(spark, path, schema, by_month(), cluster_by=["is_tfa"] if "is_tfa" in schema.names else [])
 
     @staticmethod
     def shared_partitions(partitions: Collection[str]) -> set[str]:

@@ -7,6 +7,7 @@ from contextlib import closing
 import pytest
 
 from marginscope.cli import main
+from marginscope.saved import saved_queries
 from marginscope.sources import MonthlyTable
 from marginscope.sources.schemas import MARGIN_FACT
 from tests.support import change, control, rows_of, sale, write_folder
@@ -70,3 +71,10 @@ def test_a_result_can_be_saved_instead_of_printed(run, tmp_path):
 def test_a_bad_call_is_reported_without_a_trace(spark, folder, capsys):
     assert main(["report", "account_history", "--input", folder]) == 2
     assert "needs an account name" in capsys.readouterr().err
+
+
+def test_the_help_says_what_each_saved_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(name in printed and query.__doc__ in printed for name, query in saved_queries().items())
