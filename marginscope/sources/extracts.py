@@ -22,6 +22,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _AMOUNT_TEXT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
+# A key of this length is certainly unknown, and the JSON reader gives up on much longer ones.
+_LONG_KEY_LENGTH = 10_000
+_LONG_KEY = rf'(?<!\\)"(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+"(?=\s*+:)'
+
 _MAY_HOLD_BARE_NUMBER = r":\s*+[-0-9]"
 
 # Everything up to the next number outside a string, and then that number, provided it stands where a value may end.
@@ -62,18 +66,26 @@ def parse_extract(extract: DataFrame) -> DataFrame:
 
 
 def _parse_with_end_mark(payload: Column) -> Column:
-    """Parse ``[payload, end mark]``, working around two lenient habits of Spark's JSON reader.
+    """Parse ``[payload, end mark]``.
 
-    It passes bare numbers through a double, which loses cents and hides exponents, so they are put in quotes first.
-    It also ignores whatever follows the first value, so an object holding the payload's own digest is appended: only
-    if the payload is exactly one value does that object come back as the second element.
+    Spark's JSON reader ignores whatever follows the first value, so an object holding the payload's own digest is
+    appended: only if the payload is exactly one value does that object come back as the second element.
     """
-    quoted = F.regexp_replace(payload, _NEXT_BARE_NUMBER, '$1"$2"')
-    quoted = F.when(payload.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(payload)
-    marked = F.concat(F.lit("["), quoted, F.lit(',{"ITEM_NAME":"'), _digest(payload), F.lit('"}]'))
+    readable = _with_numbers_quoted(_with_long_keys_emptied(payload))
+    marked = F.concat(F.lit("["), readable, F.lit(',{"ITEM_NAME":"'), _digest(payload), F.lit('"}]'))
     return F.from_json(marked, ArrayType(PAYLOAD_SCHEMA), _STRICT_JSON)
 
 
+def _with_numbers_quoted(text: Column) -> Column:
+    """The reader would pass a bare number through a double, which loses cents and hides an exponent."""
+    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(text)
+
+
+def _with_long_keys_emptied(text: Column) -> Column:
+    return F.when(F.octet_length(text) > _LONG_KEY_LENGTH, F.regexp_replace(text, _LONG_KEY, '""')).otherwise(text)
+
+
 def _digest(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 

@@ -148,7 +148,7 @@ PAYLOADS = {
     "BAD_FLAG": ['{"IS_TFA": "TRUE"}', '{"IS_SERVICE": 0}', '{"IS_PERIOD_CROSSOVER": "true "}'],
     "LOADED": [
         "{}", ' {"SALES_AMT": null}\r\n', '{"IS_TFA": "true"}', '{"sales_amt": "ignored"}',
-        '{"TXN_DATE": "2024-02-29"}',
+        '{"TXN_DATE": "2024-02-29"}', '{"' + "k\\n" * 60_000 + '": 1, "SALES_AMT": 1.10}',
         '{"OTHER": [1, -2.5e3, {"deep": 3}], "NOTE": "' + "\\\"1, " * 20_000 + '"}',
     ],
 }
