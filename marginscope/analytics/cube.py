@@ -9,7 +9,7 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
 from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import has_values, is_core
-from marginscope.operators.shaping import union_all, with_report_names
+from marginscope.operators.shaping import union_all, with_empty_cell, with_report_names
 
 DIMENSIONS = ("period_month", "channel", "region", "master2")
 
@@ -42,7 +42,12 @@ def margin_cube(fact: DataFrame) -> DataFrame:
     )
     firsts = [f"first_{rolled_up}" for rolled_up in range(2 ** len(DIMENSIONS))]
     cells = union_all([money, _first_appearances(lines)]).groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS, *firsts))
-    groups = cells.cube(*DIMENSIONS).agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS, *firsts))
+    groups = (
+        with_empty_cell(cells)
+        .cube(*DIMENSIONS)
+        .agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS, *firsts))
+        .where((F.col("row_count") > 0) | (F.col("rolled_up") == _rolled_up(())))
+    )
     return groups.select(
         "rolled_up",
         *DIMENSIONS,

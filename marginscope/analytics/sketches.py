@@ -13,7 +13,7 @@ from marginscope.functions.arithmetic import raw_pct
 from marginscope.functions.months import month_number, month_text
 from marginscope.functions.scopes import has_values, is_core, is_order
 from marginscope.operators.filters import calendar_months
-from marginscope.operators.shaping import with_report_names
+from marginscope.operators.shaping import with_empty_cell, with_report_names
 from marginscope.sources import MonthlyTable
 from marginscope.sources.schemas import TEXT, schema_of
 from marginscope.sources.scratch import stage
@@ -39,12 +39,12 @@ def active_counts(fact: DataFrame) -> DataFrame:
         )
     )
     grain = F.when(F.grouping("period_month") == 1, "ALL").when(F.grouping("region") == 1, "MONTH")
-    totals = cells.rollup("period_month", "region").agg(
+    totals = with_empty_cell(cells).rollup("period_month", "region").agg(
         grain.otherwise("MONTH_REGION").alias("grain"),
         F.sum("row_count").alias("row_count"),
         _merged_estimate(F.col("accounts")).alias("customer_count"),
         _merged_estimate(F.col("items")).alias("distinct_products"),
-    )
+    ).where("row_count > 0 OR grain = 'ALL'")
     return totals.select("grain", "period_month", "region", "row_count", "customer_count", "distinct_products")
 
 

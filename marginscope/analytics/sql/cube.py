@@ -8,5 +8,5 @@ SELECT grouping(period_month, customer_type, price_branch_region, master2) AS ro
        sum(sales_amt) AS revenue, sum({GP}) AS gp, {raw_pct(f"sum({GP})", "sum(sales_amt)")} AS blended_margin_pct,
        {raw_pct(f"sum({GP}) FILTER ({CORE})", f"sum(sales_amt) FILTER ({CORE})")} AS core_margin_pct,
        count(DISTINCT parentname) AS customer_count
-FROM margin_fact GROUP BY CUBE (period_month, customer_type, price_branch_region, master2) HAVING count(*) > 0
+FROM margin_fact GROUP BY CUBE (period_month, customer_type, price_branch_region, master2)
 """

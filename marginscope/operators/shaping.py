@@ -30,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_empty_cell(cells: DataFrame) -> DataFrame:
+    """Add a cell with a ``row_count`` of 0, because Spark's roll-up of no rows at all would lack its grand total."""
+    return union_all([cells, cells.sparkSession.sql("SELECT 0L AS row_count")])
+
+
 def union_record_types(parts: Mapping[str, DataFrame]) -> DataFrame:
     """Stack results of different grain, told apart by ``record_type``."""
     return union_all(part.select(F.lit(name).alias("record_type"), "*") for name, part in parts.items())

@@ -61,8 +61,9 @@ def test_matches_its_statement(comparisons, name):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_estimates_of_nothing_are_empty(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_estimates_of_nothing_are_empty_but_for_a_grand_total(spark, empty_dir, name):
+    expected = [("ALL", None, None, 0, 0, 0)] if name == "approx_active_counts" else []
+    assert QUERIES[name](spark, empty_dir).collect() == expected
 
 
 @pytest.mark.parametrize("name", ["top_customers_requests", "product_performance_requests", "account_history_requests"])
