@@ -24,6 +24,10 @@ class SharedPath:
     def __truediv__(self, child: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{child}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
