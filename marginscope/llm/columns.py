@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.sources.scratch import stage
+
 
 def utf8(column: str = "text") -> Column:
     """The column's bytes; null gives none."""
@@ -34,8 +36,12 @@ def unshielded(docs: DataFrame) -> DataFrame:
 def sample_texts(docs: DataFrame, rows: int) -> DataFrame:
     """The ``text`` of at most ``rows`` distinct documents, the same ones however the table is partitioned.
 
-    Those with the least hashes are chosen. Only hashes are ranked, so no task has to hold the whole sample.
+    Those with the least hashes are chosen. One scan keeps about twice too many, and then only their hashes are ranked,
+    so no task has to hold the whole sample.
     """
-    drawn = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
-    chosen = drawn.select("draw").distinct().orderBy("draw").limit(rows)
-    return drawn.join(F.broadcast(chosen), "draw", "left_semi").distinct().select("text")
+    scale = 2**62
+    drawn = docs.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(scale)).alias("draw"))
+    cutoff = min(scale * (2 * rows + 20) // max(docs.count(), 1), scale)
+    drawn = stage(drawn.where(F.col("draw") < cutoff).distinct(), "sample")
+    chosen = drawn.select("draw").orderBy("draw").limit(rows)
+    return drawn.join(F.broadcast(chosen), "draw", "left_semi").select("text")
