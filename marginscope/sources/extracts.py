@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from marginscope.functions.columns import computed_once
+from marginscope.functions.json_text import with_values_as_text
 from marginscope.functions.months import is_valid_month
 from marginscope.sources.schemas import AMOUNT, BUSINESS_COLUMNS, FLAG, TEXT, schema_of
 
@@ -18,28 +19,16 @@ LOADED = "LOADED"
 # Values are judged by their text, so every key is first read as a string.
 PAYLOAD_SCHEMA = schema_of(**{name.upper(): TEXT for name in BUSINESS_COLUMNS})
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 _DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _AMOUNT_TEXT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
-# A key of this length is certainly unknown, and the JSON reader gives up on much longer ones.
-_LONG_KEY_LENGTH = 10_000
-_LONG_KEY = rf'(?<!\\)"(?:[^"\\]|\\.){{{_LONG_KEY_LENGTH},}}+"(?=\s*+:)'
-
-_MAY_HOLD_BARE_NUMBER = r":\s*+[-0-9]"
-
-# Everything up to the next number outside a string, and then that number, provided it stands where a value may end.
-_NEXT_BARE_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
-)
-
 
 def parse_extract(extract: DataFrame) -> DataFrame:
     """Add ``status`` and the typed business columns to rows that have a ``payload``.
 
     The status is the first fault found, or LOADED. The business columns are null unless the record is loaded.
-    Missing keys and JSON nulls are valid nulls, and unknown keys are ignored.
+    Missing keys and JSON nulls are valid nulls, and unknown keys are ignored. A nested value counts as its text.
     """
     parsed = extract.withColumn("_parsed", computed_once(_parse_with_end_mark(F.col("payload"))))
     record, end_mark = F.get("_parsed", 0), F.get("_parsed", 1)["ITEM_NAME"]
@@ -71,21 +60,11 @@ def _parse_with_end_mark(payload: Column) -> Column:
     Spark's JSON reader ignores whatever follows the first value, so an object holding the payload's own digest is
     appended: only if the payload is exactly one value does that object come back as the second element.
     """
-    readable = _with_numbers_quoted(_with_long_keys_emptied(payload))
+    readable = with_values_as_text(payload, longest_key=max(map(len, PAYLOAD_SCHEMA.names)))
     marked = F.concat(F.lit("["), readable, F.lit(',{"ITEM_NAME":"'), _digest(payload), F.lit('"}]'))
     return F.from_json(marked, ArrayType(PAYLOAD_SCHEMA), _STRICT_JSON)
 
 
-def _with_numbers_quoted(text: Column) -> Column:
-    """The reader would pass a bare number through a double, which loses cents and hides an exponent."""
-    quoted = F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')
-    return F.when(text.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(text)
-
-
-def _with_long_keys_emptied(text: Column) -> Column:
-    return F.when(F.octet_length(text) > _LONG_KEY_LENGTH, F.regexp_replace(text, _LONG_KEY, '""')).otherwise(text)
-
-
 def _digest(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
 
