@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
@@ -27,14 +27,15 @@ def estimate_costs(fact: DataFrame, holdout: ReportPeriods | None = None) -> Dat
     the line's, its nearest earlier or later one, and that of any pack size of the item. Averages are geometric, which
     damps amounts that were keyed ten times off. For an item never costed, the usual ratio of cost to price applies.
     """
-    estimated = _lines_with_estimates(fact, holdout)
+    estimated = _lines_with_estimates(fact.where(_has_units()), holdout)
     return estimated.select("line_id", "kind", "item_sn2", "sales_qty", "cogs_amt", "estimated_cogs")
 
 
 def margin_with_estimated_costs(fact: DataFrame) -> DataFrame:
     """Each month's blended margin as reported, and as it would be if lines without a cost earned their estimated GP.
 
-    The reported margin treats such a line as if it had been sold at cost, and so usually understates.
+    The reported margin treats such a line as if it had been sold at cost, and so usually understates. Every
+    uncosted line with revenue is estimated: without an item or a quantity, by the usual ratio of cost to price.
     """
     reported = fact.groupBy("period_month").agg(measures.revenue(), measures.gross_profit())
     estimated = (
@@ -53,9 +54,13 @@ def margin_with_estimated_costs(fact: DataFrame) -> DataFrame:
     })
 
 
+def _has_units() -> Column:
+    return has_values("item_sn2", "sales_qty") & (F.col("sales_qty") != 0)
+
+
 def _lines_with_estimates(fact: DataFrame, holdout: ReportPeriods | None) -> DataFrame:
     held_out = F.coalesce(holdout.in_current(), F.lit(False)) if holdout else F.lit(False)
-    lines = fact.where(has_values("item_sn2") & (F.col("sales_qty") != 0)).withColumn(
+    lines = fact.where(_has_units() | F.isnull("cogs_amt")).withColumn(
         "kind", F.when(F.isnull("cogs_amt"), "MISSING").when(held_out, "HOLDOUT")
     )
     known = F.isnull("kind")
@@ -96,4 +101,5 @@ def _lines_with_estimates(fact: DataFrame, holdout: ReportPeriods | None) -> Dat
         F.nullifzero(F.abs("sales_amt") * overall["cost_ratio"]),
         F.abs("sales_qty") * overall["unit_cost"],
     )
-    return wanted.withColumn("estimated_cogs", F.round(F.sign("sales_qty") * size, 2))
+    estimate = F.when(_has_units(), F.sign("sales_qty") * size).otherwise(F.col("sales_amt") * overall["cost_ratio"])
+    return wanted.withColumn("estimated_cogs", F.round(estimate, 2))

@@ -69,6 +69,6 @@ def cross_sell_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 @saved_query
 def tfa_incremental_profit(spark: SparkSession, folder: str) -> DataFrame:
-    """The profit that first placements caused, by channel."""
+    """The profit that placements caused, by channel and kind, and why some cannot be measured."""
     tables = Tables(spark, folder)
     return uplift.incremental_profit(tables.fact, tables.agreements, today=AS_OF)

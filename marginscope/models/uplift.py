@@ -4,83 +4,101 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient
+from marginscope.functions.columns import ascending
 from marginscope.functions.measures import GP, NET_COST, amount_or_zero, sum_or_zero, sum_where
 from marginscope.functions.months import month_cutoff, month_number, month_of
 from marginscope.functions.scopes import has_values, is_core, is_placement
-from marginscope.operators.filters import calendar_months
-from marginscope.sources.scratch import stage_and_measure
+from marginscope.operators.joins import lookup_join
+from marginscope.sources.scratch import stage, stage_and_measure
 
-_STRATUM = ("month", "channel", "traded_before", "traded_then", "active_months", "size_class")
+# What an account was like around a month, with the values for one that had no lines then.
+_TRAITS = {"traded_before": False, "traded_then": False, "placed_before": False, "active_months": 0, "size_class": 0}
+_STRATUM = ["month", "channel", "had_tools", *_TRAITS]
+_GRAINS = ("channel", "kind", "outcome")
 
 
 def incremental_profit(
-    fact: DataFrame, agreements: DataFrame, span_months: int = 3, today: date | None = None, placebo: bool = False
+    fact: DataFrame, agreements: DataFrame, span_months: int = 3, today: date | None = None
 ) -> DataFrame:
-    """A matched difference-in-differences estimate of what an account's first placement adds to its core GP.
-
-    The change from the ``span_months`` before the placement's month to those after it is compared with the same change
-    at accounts that had no tools and no agreement until then and were alike: in channel, in whether they were trading,
-    and in size and activity one span earlier. Size is not taken from the span before, as that would pick comparisons
-    that were having a lucky quarter and then fall back. Accounts meet through their stratum's averages, never in pairs.
-
-    One row per channel (grain CHANNEL) and one for all (grain ALL). Placed accounts without any comparable account are
-    counted in ``placed_accounts`` but in nothing else, and the standard error treats strata as independent.
-
-    The estimate is causal only as far as alike accounts would have moved alike. ``placebo`` tests that: it pretends
-    that the tools came just over a span earlier, so any effect that it finds is bias.
+    """A matched difference-in-differences estimate of what placing tools in a month adds to an account's core GP.
+
+    The change from the ``span_months`` before that month to those after it is compared with the same change at accounts
+    that were alike: in channel, in whether they were trading, and in size and activity one span earlier. Size is not
+    taken from the span before, as that would pick comparisons that were having a lucky quarter and then fall back.
+    Accounts meet through their stratum's averages, never in pairs.
+
+    A placement's ``kind`` is FIRST, NEW_ACCOUNT if it is a first one without recent trade, or REPEAT. The first two are
+    compared with accounts that had neither tools nor an agreement, and the last with those that had tools before but
+    got none in that month. Its ``outcome`` is MEASURED or the reason why not: NO_ACCOUNT, NO_MONTH, TOO_EARLY,
+    TOO_RECENT or NO_COMPARISON. Agreement costs in months without tools have the outcome NO_TOOLS, so ``tfa_cost`` adds
+    up to that of the whole table. There is one row per channel, kind and outcome, and one of the ``grain`` ALL.
+
+    The estimate is causal only as far as alike accounts would have moved alike. The placebo columns test that: they
+    pretend that the tools came just over a span earlier, so any effect in them is bias. Standard errors treat
+    placements as independent, which flatters them where an account has several in a row.
     """
     months, first_month = _account_months(fact)
     last_month = month_number(month_cutoff(span_months + 1, today))
-    spans = _spans(months, span_months).where(F.col("month").between(first_month + 2 * span_months, last_month))
-
-    lead = span_months + 1 if placebo else 0
-    untouched = F.coalesce(F.col("first_touched") > F.col("month") + span_months, F.lit(True))
-    cases = (
-        spans.join(_accounts(months, agreements), "parentname")
-        .withColumn("placed", F.col("first_placed").eqNullSafe(F.col("month") + lead))
-        .where(F.col("placed") | untouched)
+    unfit = (
+        F.when(~F.col("placed"), "NO_TOOLS")
+        .when(F.isnull("parentname"), "NO_ACCOUNT")
+        .when(F.isnull("month"), "NO_MONTH")
+        .when(F.col("month") < first_month + 2 * span_months, "TOO_EARLY")
+        .when(F.col("month") > last_month, "TOO_RECENT")
+    )
+    supplies = months.where("supplied").select("parentname", "month", "placed", "tfa_cost", unfit.alias("outcome"))
+    # The calendar bounds their number.
+    fit_months = [row.month for row in supplies.where(F.isnull("outcome")).select("month").distinct().collect()]
+
+    accounts = _accounts(months, agreements)
+    spans = stage(_spans(months.where(has_values("parentname", "month")), span_months), "spans")
+    cases = stage(_cases(accounts, supplies, fit_months, span_months), "cases")
+    effects = _effects(cases, spans)
+    lead = span_months + 1
+    placebos = _effects(
+        cases.where(F.col("month") - lead >= first_month + 2 * span_months),
+        spans.withColumn("month", F.col("month") + lead),
     )
 
-    totals = _matched_totals(cases).withColumn("incremental_gp", F.expr("actual - expected"))
-    variance = F.expr("greatest(squared_effects - pow(incremental_gp, 2) / matched, 0) + control_noise")
-    return totals.orderBy("grain", F.asc_nulls_last("channel")).select(
-        "grain",
-        "channel",
-        "placed_accounts",
-        or_zero("matched").alias("matched_accounts"),
-        "comparisons",
-        quotient("actual", "matched").alias("placed_gp_change"),
-        quotient("expected", "matched").alias("comparable_gp_change"),
-        quotient("incremental_gp", "matched").alias("incremental_gp_per_account"),
-        quotient(F.sqrt(variance), "matched").alias("standard_error"),
-        "incremental_gp",
-        "tfa_cost",
-        F.expr("incremental_gp - tfa_cost").alias("net_profit"),
+    key = ["parentname", "month"]
+    placements = (
+        lookup_join(supplies, accounts, ["parentname"])
+        .join(spans.select(*key, F.expr("traded_before OR traded_then AS trading")), key, "left")
+        .join(effects.toDF(*key, "real"), key, "left")
+        .join(placebos.toDF(*key, "placebo"), key, "left")
     )
+    kind = F.when(F.expr("first_placed < month"), "REPEAT").when(F.col("trading"), "FIRST").otherwise("NEW_ACCOUNT")
+    outcome = F.coalesce("outcome", F.when(F.isnull("real"), "NO_COMPARISON").otherwise("MEASURED"))
+    is_known = F.col("placed") & has_values(*key)
+    return _summary(placements.withColumns({"kind": F.when(is_known, kind), "outcome": outcome}))
 
 
 def _account_months(fact: DataFrame) -> tuple[DataFrame, int]:
-    """Trade and agreement costs per account, month and channel, and the first month of the data."""
-    months, found = stage_and_measure(
-        fact.where((F.col("is_tfa") | is_core()) & has_values("parentname"))
+    """Trade and agreement costs per account and month, and the first month of the data."""
+    by_channel = (
+        fact.where(F.col("is_tfa") | is_core())
         .groupBy("parentname", "period_month", "customer_type")
         .agg(
             measures.row_count(),
-            F.bool_or(is_core()).alias("traded"),
-            F.bool_or("is_tfa").alias("supplied"),
-            F.bool_or(is_placement()).alias("placed"),
+            F.count_if(is_core()).alias("traded"),
+            F.count_if("is_tfa").alias("supplied"),
+            F.count_if(is_placement()).alias("placed"),
             amount_or_zero(GP, is_core()).alias("gp"),
             amount_or_zero(NET_COST, F.col("is_tfa")).alias("tfa_cost"),
         )
-        .transform(calendar_months),
-        "account-months",
-        first_month=or_zero(F.min("month")),
     )
+    months = by_channel.groupBy("parentname", "period_month").agg(
+        F.max(F.struct("row_count", F.upper(F.trim("customer_type")).alias("channel"))).alias("busiest"),
+        *((F.sum(name) > 0).alias(name) for name in ("traded", "supplied", "placed")),
+        *measures.sums("gp", "tfa_cost"),
+    )
+    months = months.withColumn("month", month_number())
+    months, found = stage_and_measure(months, "account-months", first_month=or_zero(F.min("month")))
     return months, found["first_month"]
 
 
@@ -88,7 +106,7 @@ def _accounts(months: DataFrame, agreements: DataFrame) -> DataFrame:
     """Each account's main channel, its first placement, and when it first signed or was supplied with anything."""
     signed = agreements.groupBy("parentname").agg(month_number(month_of(F.min("start_date"))).alias("first_signed"))
     accounts = months.groupBy("parentname").agg(
-        F.max(F.struct("row_count", F.upper(F.trim("customer_type")).alias("name")))["name"].alias("channel"),
+        F.when(has_values("parentname"), F.max("busiest")["channel"]).alias("channel"),
         F.min(F.when(F.col("placed"), F.col("month"))).alias("first_placed"),
         F.min(F.when(F.col("supplied"), F.col("month"))).alias("first_supplied"),
     )
@@ -97,7 +115,7 @@ def _accounts(months: DataFrame, agreements: DataFrame) -> DataFrame:
 
 
 def _spans(months: DataFrame, span: int) -> DataFrame:
-    """For each account and month around which it traded: what it was like before, and how its GP then changed."""
+    """For each account and month around which it has lines: what it was like before, and how its GP then changed."""
     # Each month of trade counts towards every month that has it within two spans before or one after.
     offset, traded = F.col("offset"), F.col("traded")
     earlier, before, after = offset < -span, offset.between(-span, -1), offset > 0
@@ -107,39 +125,66 @@ def _spans(months: DataFrame, span: int) -> DataFrame:
         .agg(
             F.bool_or(traded & before).alias("traded_before"),
             F.bool_or(traded & (offset == 0)).alias("traded_then"),
-            F.bit_count(F.bit_or(F.when(traded & earlier, F.expr("shiftleft(1L, -offset)")))).alias("active_months"),
+            F.bool_or(F.col("placed") & before).alias("placed_before"),
+            F.count_if(traded & earlier).alias("active_months"),
             F.floor(F.log2(F.greatest(sum_or_zero("gp", earlier), F.lit(0)) + 1)).alias("size_class"),
             (sum_or_zero("gp", after) - sum_or_zero("gp", before)).cast("double").alias("change"),
-            sum_or_zero("tfa_cost", offset >= 0).alias("tfa_cost"),
         )
-        .where("traded_before OR traded_then")
     )
 
 
-def _matched_totals(cases: DataFrame) -> DataFrame:
-    """Per channel and overall, the placed accounts' summed change and the one that their strata's controls predict."""
-    placed = F.col("placed")
+def _cases(accounts: DataFrame, supplies: DataFrame, months: list[int], span: int) -> DataFrame:
+    """For each of the months, the accounts that were ``placed`` in it and all that can stand comparison, idle or not."""
+    placed = supplies.where("placed").select("parentname", "month", "placed")
+    untouched = F.coalesce(F.col("first_touched") > F.col("month") + span, F.lit(True))
+    return (
+        accounts.where(has_values("parentname"))
+        .withColumn("month", F.explode(F.array(*map(F.lit, months)).cast("array<int>")))
+        .withColumn("had_tools", F.expr("first_placed < month"))
+        .join(placed, ["parentname", "month"], "left")
+        .fillna({"placed": False, "had_tools": False})
+        .where(F.col("placed") | F.col("had_tools") | untouched)
+        .select("parentname", "month", "channel", "had_tools", "placed")
+    )
+
+
+def _effects(cases: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each placement with comparisons: its own change, theirs, and its part in the variance of their mean."""
+    cases = cases.join(spans, ["parentname", "month"], "left").fillna({**_TRAITS, "change": 0.0})
+    unplaced = F.when(~F.col("placed"), F.col("change"))
     strata = cases.groupBy(*_STRATUM).agg(
-        F.count_if(placed).alias("placed"),
-        F.count_if(~placed).alias("controls"),
-        sum_where("tfa_cost", placed).alias("tfa_cost"),
-        F.avg(F.when(placed, F.col("change"))).alias("placed_mean"),
-        F.var_pop(F.when(placed, F.col("change"))).alias("placed_variance"),
-        F.avg(F.when(~placed, F.col("change"))).alias("control_mean"),
-        or_zero(F.var_samp(F.when(~placed, F.col("change")))).alias("control_variance"),
+        F.avg(unplaced).alias("expected"),
+        quotient(F.count_if("placed") * or_zero(F.var_samp(unplaced)), F.count(unplaced)).alias("noise"),
     )
-    terms = {
-        "matched": "placed",
-        "tfa_cost": "tfa_cost",
-        "actual": "placed * placed_mean",
-        "expected": "placed * control_mean",
-        "squared_effects": "placed * (placed_variance + pow(placed_mean - control_mean, 2))",
-        "control_noise": "pow(placed, 2) * control_variance / controls",
-    }
-    by_channel = strata.where("placed > 0").rollup("channel")
-    return by_channel.agg(
-        F.when(F.grouping("channel") == 1, "ALL").otherwise("CHANNEL").alias("grain"),
-        F.sum("placed").alias("placed_accounts"),
-        F.sum("controls").alias("comparisons"),
-        *(sum_where(F.expr(term), F.col("controls") > 0).alias(name) for name, term in terms.items()),
+    matched = lookup_join(cases.where("placed"), strata.where(has_values("expected")), _STRATUM, "inner")
+    return matched.select("parentname", "month", F.struct("change", "expected", "noise"))
+
+
+def _summary(placements: DataFrame) -> DataFrame:
+    def effect(trial: str) -> Column:
+        return F.col(f"{trial}.change") - F.col(f"{trial}.expected")
+
+    def standard_error(trial: str) -> Column:
+        return quotient(F.sqrt(F.count(trial) * F.var_pop(effect(trial)) + F.sum(f"{trial}.noise")), F.count(trial))
+
+    grain = F.coalesce(*(F.when(F.grouping(name) == 0, name.upper()) for name in _GRAINS), F.lit("ALL"))
+    measured_cost = sum_where("tfa_cost", has_values("real"))
+    totals = placements.groupingSets([[], *([name] for name in _GRAINS)], *_GRAINS).agg(
+        grain.alias("grain"),
+        F.count_distinct(F.when(F.col("placed"), F.col("parentname"))).alias("placed_accounts"),
+        F.count_if("placed").alias("placements"),
+        F.sum("tfa_cost").alias("tfa_cost"),
+        F.count("real").alias("measured_placements"),
+        measured_cost.alias("measured_cost"),
+        F.avg("real.change").alias("placed_gp_change"),
+        F.avg("real.expected").alias("comparable_gp_change"),
+        F.avg(effect("real")).alias("incremental_gp_per_placement"),
+        standard_error("real").alias("standard_error"),
+        F.sum(effect("real")).alias("incremental_gp"),
+        (F.sum(effect("real")) - measured_cost).alias("measured_net_profit"),
+        F.count("placebo").alias("placebo_placements"),
+        F.avg(effect("placebo")).alias("placebo_gp_per_placement"),
+        standard_error("placebo").alias("placebo_standard_error"),
     )
+    figures = [name for name in totals.columns if name not in ("grain", *_GRAINS)]
+    return totals.select("grain", *_GRAINS, *figures).orderBy(*ascending(["grain", *_GRAINS]))

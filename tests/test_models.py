@@ -245,14 +245,35 @@ def test_a_planted_placement_effect_is_told_from_a_trend_among_large_accounts(sp
             lines.append(sale(day, parentname=name, sales_amt=gp, cogs_amt=0))
 
     inputs = fact_of(spark, lines), frame(spark, "tool_agreements", agreements)
-    overall, pretended = (
-        uplift.incremental_profit(*inputs, today=date(2025, 8, 5), placebo=placebo).first() for placebo in (False, True)
-    )
-    assert overall.matched_accounts == overall.placed_accounts == sum(line["is_tfa"] for line in lines)
+    overall = uplift.incremental_profit(*inputs, today=date(2025, 8, 5)).first()
+    assert overall.measured_placements == overall.placed_accounts == sum(line["is_tfa"] for line in lines)
     assert 0 < overall.standard_error < 3
-    assert overall.incremental_gp_per_account == pytest.approx(120, abs=3 * overall.standard_error)
-    assert overall.net_profit == pytest.approx(overall.incremental_gp - 100 * overall.matched_accounts)
-    assert pretended.incremental_gp_per_account == pytest.approx(0, abs=3 * pretended.standard_error)
+    assert overall.incremental_gp_per_placement == pytest.approx(120, abs=3 * overall.standard_error)
+    assert overall.measured_net_profit == pytest.approx(overall.incremental_gp - 100 * overall.measured_placements)
+    assert overall.placebo_gp_per_placement == pytest.approx(0, abs=3 * overall.placebo_standard_error)
+
+
+def test_every_placement_is_measured_or_counted_under_a_reason(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    rows = queries.tfa_incremental_profit(spark, folder).collect()
+    _, [(accounts, placements, cost)] = duckdb_rows(
+        folder,
+        """SELECT count(DISTINCT parentname) FILTER (is_tool), count(DISTINCT (parentname, period_month)) FILTER (is_tool),
+                  sum(cogs_amt - sales_amt)
+           FROM (SELECT *, gl_code = 'FASTENER TOOLS' AS is_tool FROM margin_fact WHERE is_tfa)""",
+    )
+    assert rows[0].placed_accounts == accounts
+    for grain in ("ALL", "CHANNEL", "KIND", "OUTCOME"):
+        assert sum(row.placements for row in rows if row.grain == grain) == placements
+        assert sum(row.tfa_cost for row in rows if row.grain == grain) == pytest.approx(cost)
+    assert all(row.measured_placements == row.placements * (row.outcome == "MEASURED") for row in rows if row.outcome)
+    assert {row.kind for row in rows if row.kind and row.standard_error} == {"FIRST", "NEW_ACCOUNT", "REPEAT"}
+
+
+def test_uncosted_lines_without_item_or_quantity_are_estimated_from_their_price(spark):
+    faults = ({"item_sn2": None}, {"sales_qty": None}, {"sales_qty": 0, "sales_amt": -50})
+    months = costs.margin_with_estimated_costs(fact_of(spark, [sale(), *(sale(cogs_amt=None, **f) for f in faults)]))
+    assert rows_of(months, "estimated_rows", "estimated_gp") == [(3, 60)]
 
 
 @pytest.mark.parametrize("seed", [1, 2])
