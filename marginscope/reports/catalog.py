@@ -37,25 +37,33 @@ _CONTROL_TOTALS = {
     "v_margin_bridge": ("bridge_value_pp", "step = 6"),
 }
 
+# For each session, the inputs behind every name that was published in it.
+_published: dict[SparkSession, dict[str, Tables]] = {}
+
 
 def register_tables(tables: Tables, names: Iterable[str] = ("margin_fact", "report_control")) -> None:
-    for name in names:
-        tables.read(name).createOrReplaceTempView(name)
+    _publish(tables, names)
 
 
 def publish_views(tables: Tables, names: Iterable[str] = tuple(VIEWS)) -> None:
     """Register the reporting views in the session. Each query on them reads its months from the control table.
 
-    After the control table's files were rewritten, run ``REFRESH TABLE report_control``, as for any file table.
+    ``read_view`` and ``run_sql`` follow changes to stored tables by themselves; before asking Spark directly, call
+    ``refresh_views``. After plain Parquet files were rewritten, run ``REFRESH TABLE``, as for any file table.
     """
-    names = [_known(name) for name in names]
-    register_tables(tables)
-    periods = ReportPeriods.following(tables.control)
-    for name in names:
-        VIEWS[name](tables.fact, periods).createOrReplaceTempView(name)
+    _publish(tables, ["margin_fact", "report_control", *map(_known, names)])
+
+
+def refresh_views(spark: SparkSession) -> None:
+    """Publish anew whatever rests on a stored table that has changed since."""
+    published = dict(_published.get(spark, {}))
+    for tables in set(published.values()):
+        if tables.refresh():
+            _publish(tables, [name for name, behind in published.items() if behind is tables])
 
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
+    refresh_views(spark)
     return spark.table(_known(name))
 
 
@@ -71,9 +79,19 @@ def control_totals(spark: SparkSession) -> DataFrame:
 
 def run_sql(spark: SparkSession, statement: str, values: Mapping[str, Any] | Sequence[Any] = ()) -> DataFrame:
     """Run a statement whose ``:name`` or ``?`` markers are bound to values. A value can never alter the statement."""
+    refresh_views(spark)
     return spark.sql(statement, args=dict(values) if isinstance(values, Mapping) else list(values))
 
 
+def _publish(tables: Tables, names: Iterable[str]) -> None:
+    # With a copy of their own, the views notice a change even if the caller has refreshed its tables in the meantime.
+    own = tables.copy()
+    for name in names:
+        relation = VIEWS[name](own.fact, ReportPeriods.following(own.control)) if name in VIEWS else own.read(name)
+        relation.createOrReplaceTempView(name)
+        _published.setdefault(own.spark, {})[name] = own
+
+
 def _known(name: str) -> str:
     if name not in VIEWS:
         raise ValueError(f"unknown view {name!r}; choose one of {', '.join(VIEWS)}")

@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginscope.functions.columns import computed_once
 from marginscope.functions.months import is_valid_month, parse_month
 from marginscope.sources.schemas import MARGIN_FACT, conform
 
@@ -65,9 +66,7 @@ def read_warehouse_table(
     month. A read of the whole table returns every row exactly once, whatever its month or date looks like.
     """
     settings = settings or WarehouseSettings.from_environment()
-    for name in (table, month_column, date_column):
-        if not re.fullmatch(rf"{_NAME_PART}(?:\.{_NAME_PART})*", name):
-            raise ValueError(f"{name!r} is not an SQL identifier")
+    _check_identifiers(table, month_column, date_column)
     if not 1 <= slices_per_month <= 28:
         raise ValueError("slices_per_month must be between 1 and 28")
 
@@ -101,6 +100,34 @@ def read_warehouse_fact(
     return conform(read_warehouse_table(spark, table, settings, **slicing), MARGIN_FACT, table)
 
 
+def open_warehouse_table(spark: SparkSession, table: str, settings: WarehouseSettings | None = None) -> DataFrame:
+    """Any table, for queries that run straight on the warehouse and see it as it stands whenever they run.
+
+    A table with months and sale dates is read in slices, and a query's filter on the month is sent along so that only
+    those months are fetched. Databases may ignore case or trailing blanks, so Spark has the last word on all text.
+    """
+    settings = settings or WarehouseSettings.from_environment()
+    _check_identifiers(table)
+    rows = spark.read.jdbc(settings.url, table, properties=settings.properties())
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    # Spark sends filters on plain columns to the database and then trusts it. It never sends those on expressions.
+    compared_here = {name: F.concat(name, F.lit("")) for name, data_type in rows.dtypes if data_type == "string"}
+    if not {"period_month", "txn_date"} <= set(rows.columns):
+        return rows.withColumns(compared_here)
+
+    # A filter on the copy stays in Spark, and from the equality the optimiser derives the same one for the database.
+    sliced = read_warehouse_table(spark, table, settings).withColumn("_month", computed_once(F.col("period_month")))
+    dated = sliced.where("_month = period_month").withColumns({**compared_here, "period_month": F.col("_month")})
+    undated = rows.where("period_month IS NULL").withColumns({**compared_here, "period_month": F.lit(None)})
+    return dated.drop("_month").unionByName(undated)
+
+
+def _check_identifiers(*names: str) -> None:
+    for name in names:
+        if not re.fullmatch(rf"{_NAME_PART}(?:\.{_NAME_PART})*", name):
+            raise ValueError(f"{name!r} is not an SQL identifier")
+
+
 def _stored_months(spark: SparkSession, settings: WarehouseSettings, table: str, column: str) -> list[str]:
     """The table's well-formed months. The warehouse removes the repeats, and the calendar bounds their number."""
     distinct = f"(SELECT DISTINCT {column} FROM {table}) stored_months"

@@ -11,7 +11,7 @@ A job that stops before that file exists has changed nothing and can simply be r
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +102,16 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self.replace((), rows)
 
+    def append_once(self, rows: DataFrame, step: int) -> None:
+        """Append the rows of a numbered step, unless this step or a later one has been appended before."""
+        if step > self._state.get("step", -1):
+            self._commit((), rows, step=step)
+
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Empty the named partitions and add the rows, as one change. The rows may be read from this table."""
+        self._commit(partitions, rows)
+
+    def _commit(self, partitions: Collection[str], rows: DataFrame, **progress: int) -> None:
         folder = OwnFolder(self._data, "write=")
         placed = conform(rows, self.schema, f"the data for {self.path}").withColumn("part", self._partition_by)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
@@ -114,17 +122,17 @@ class StoredTable:
         for name in folder.path.names():
             if name.startswith("part="):
                 writes.setdefault(name.removeprefix("part="), []).append(folder.name)
-        state = {"version": self.version + 1, "writes": writes}
+        state = {**self._state, **progress, "version": self.version + 1, "writes": writes}
         (self._versions / f"{state['version']:010d}.json").create_json(state)
         self._state = state
         self._own_writes[folder] = self.version
         self._retire_own_writes()
 
-    def compact(self, max_writes: int = 32) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_writes`` folders."""
+    def compact(self, max_writes: int = 32, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``condense``, the partitions that appends have scattered over too many folders."""
         scattered = [name for name, folders in self._state["writes"].items() if len(folders) > max_writes]
         if scattered:
-            self.replace(scattered, self.read(scattered))
+            self.replace(scattered, condense(self.read(scattered)))
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind. Clearing them, while no job runs, is up to the owner."""

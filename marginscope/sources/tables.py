@@ -1,70 +1,108 @@
-"""The input tables, from a folder or from a catalog database, each checked against its declared schema."""
+"""The input tables, from a folder, a catalog database or an SQL warehouse, each checked against its declared schema."""
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
+from marginscope.sources.jdbc import WarehouseSettings, open_warehouse_table
+from marginscope.sources.layouts import check_all_files
 from marginscope.sources.schemas import SCHEMAS, conform
-from marginscope.sources.stored import MonthlyTable
+from marginscope.sources.stored import MonthlyTable, StoredTable, unpartitioned
 
 CATALOG_PREFIX = "table:"
-
-
-def read_table(spark: SparkSession, name: str, location: str, absent: Collection[str] = ()) -> DataFrame:
-    """Read one input from Parquet files, from a stored margin table, or from the catalog as ``table:db.name``."""
-    if location.startswith(CATALOG_PREFIX):
-        frame = spark.table(location.removeprefix(CATALOG_PREFIX))
-    elif name == "margin_fact" and MonthlyTable.exists_at(spark, location):
-        stored = MonthlyTable(spark, location)
-        if not stored.version:
-            raise ValueError(f"the first write of {location} has not finished")
-        frame = stored.read()
-    else:
-        frame = spark.read.parquet(location)
-    if nulls := {field.name: F.lit(None).cast(field.dataType) for field in SCHEMAS[name] if field.name in absent}:
-        frame = frame.withColumns(nulls)
-    return conform(frame, SCHEMAS[name], name)
+WAREHOUSE_PREFIX = "warehouse:"
 
 
 class Tables:
     """The inputs of a job. Each is opened when it is first used.
 
-    ``source`` is a folder holding ``<name>.parquet`` files or folders, or ``table:<database>``. Keyword arguments put
-    single tables elsewhere, as a location for ``read_table`` or as a DataFrame. ``absent`` names columns that the
-    stored tables are known to lack; they are read as null instead of being an error.
+    ``source`` is a folder holding ``<name>.parquet`` files or folders, ``table:<database>`` for the catalog, or
+    ``warehouse:<schema>`` for the SQL warehouse, whose schema may be left out and whose settings come from the
+    environment unless they are given. Keyword arguments put single tables elsewhere: as a DataFrame, Parquet files, a
+    stored table, ``table:<name>`` or ``warehouse:<name>``. ``absent`` names columns that the inputs are known to lack;
+    they are read as null instead of being an error.
     """
 
     def __init__(
-        self, spark: SparkSession, source: str | None = None, absent: Collection[str] = (), **overrides: str | DataFrame
+        self,
+        spark: SparkSession,
+        source: str | None = None,
+        absent: Collection[str] = (),
+        warehouse: WarehouseSettings | None = None,
+        **overrides: str | DataFrame,
     ):
         if unknown := sorted(overrides.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         self.spark = spark
         self._source = source and str(source)
         self._absent = frozenset(absent)
+        self._warehouse = warehouse
         frames = {name: given for name, given in overrides.items() if isinstance(given, DataFrame)}
         self._opened = {name: conform(frame, SCHEMAS[name], name) for name, frame in frames.items()}
         self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
+        self._stored_versions: dict[str, int] = {}
 
     def location(self, name: str) -> str:
         if name in self._locations:
             return self._locations[name]
         if not self._source:
             raise ValueError(f"no location is given for {name}")
-        if self._source.startswith(CATALOG_PREFIX):
+        if self._source == WAREHOUSE_PREFIX:
+            return f"{WAREHOUSE_PREFIX}{name}"
+        if self._source.startswith((CATALOG_PREFIX, WAREHOUSE_PREFIX)):
             return f"{self._source}.{name}"
         return f"{self._source.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        """The table. A stored one stays at the version that was first read, until ``refresh`` is called."""
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, name, self.location(name), self._absent)
+            frame, absent = self._open(name), [field for field in SCHEMAS[name] if field.name in self._absent]
+            if absent:
+                frame = frame.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+            self._opened[name] = conform(frame, SCHEMAS[name], name)
         return self._opened[name]
 
+    def refresh(self) -> bool:
+        """Let go of the stored tables that have changed since they were opened, and say whether there were any."""
+        changed = [name for name, version in self._stored_versions.items() if self._stored(name).version != version]
+        for name in changed:
+            del self._opened[name], self._stored_versions[name]
+        return bool(changed)
+
+    def copy(self) -> Tables:
+        """The same inputs as they are opened now, to be refreshed independently."""
+        twin = copy.copy(self)
+        twin._opened, twin._stored_versions = dict(self._opened), dict(self._stored_versions)
+        return twin
+
+    def _open(self, name: str) -> DataFrame:
+        location = self.location(name)
+        if location.startswith(CATALOG_PREFIX):
+            return self.spark.table(location.removeprefix(CATALOG_PREFIX))
+        if location.startswith(WAREHOUSE_PREFIX):
+            return open_warehouse_table(self.spark, location.removeprefix(WAREHOUSE_PREFIX), self._warehouse)
+        if StoredTable.exists_at(self.spark, location):
+            stored = self._stored(name)
+            if not stored.version:
+                raise ValueError(f"the first write of {location} has not finished")
+            self._stored_versions[name] = stored.version
+            return stored.read()
+        frame = self.spark.read.parquet(location)
+        check_all_files(self.spark, location, StructType([f for f in SCHEMAS[name] if f.name not in self._absent]))
+        return frame
+
+    def _stored(self, name: str) -> StoredTable:
+        if name == "margin_fact":
+            return MonthlyTable(self.spark, self.location(name))
+        return StoredTable(self.spark, self.location(name), SCHEMAS[name], unpartitioned())
+
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream: the Parquet files that are there now, and any that are added to its folder."""
         location = self.location(name)
@@ -72,8 +110,8 @@ class Tables:
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", "36500d")
         if location.startswith(CATALOG_PREFIX):
             return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), SCHEMAS[name], name)
-        if MonthlyTable.exists_at(self.spark, location):
-            raise ValueError(f"{location} is a stored table, whose files are rewritten, and cannot be streamed")
+        if location.startswith(WAREHOUSE_PREFIX) or StoredTable.exists_at(self.spark, location):
+            raise ValueError(f"{location} is a stored table, whose rows are rewritten, and cannot be streamed")
 
         try:
             self.read(name)

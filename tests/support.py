@@ -124,6 +124,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [_plain(row) for row in (result.select(*columns) if columns else result).collect()]
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files below a folder, current or replaced."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: Sequence) -> list:
         exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]

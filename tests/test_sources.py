@@ -1,23 +1,39 @@
 from __future__ import annotations
 
 import json
+import random
+import re
 import uuid
 from contextlib import closing
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marginscope.reports import REPORT_NAMES, ReportArguments, run_report
 from marginscope.sources import MonthlyTable, SchemaMismatch, Tables, stored
 from marginscope.sources.extracts import parse_extract
 from marginscope.sources.jdbc import WarehouseSettings, read_warehouse_table
 from marginscope.sources.json_records import read_json_records, to_json_lines, write_json_records
 from marginscope.sources.scratch import IterationState, shared_root, stage
 from tests.hostile import BAD_MONTHS
-from tests.support import assert_same_rows, fact_of, rows_of, sale, table_of
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    control,
+    fact_of,
+    final_plan,
+    frame,
+    rows_of,
+    sale,
+    table_of,
+    tool,
+)
 
 
 def test_a_missing_or_retyped_column_is_rejected(spark, tmp_path):
@@ -28,6 +44,18 @@ def test_a_missing_or_retyped_column_is_rejected(spark, tmp_path):
             read(Tables(spark, tmp_path), "margin_fact")
 
 
+@pytest.mark.parametrize("faulty", [0, 1, 2])
+def test_a_column_that_any_one_file_lacks_is_rejected(spark, tmp_path, faulty):
+    folder, lines = tmp_path / "margin_fact.parquet", arrow_table("margin_fact", [sale()]).drop_columns("period_month")
+    for number in range(3):
+        (month := folder / f"period_month=2026-0{number + 1}").mkdir(parents=True)
+        pq.write_table(lines.drop_columns(["cogs_amt"] * (number == faulty)), month / "lines.parquet")
+    with pytest.raises(SchemaMismatch, match="cogs_amt is missing"):
+        Tables(spark, tmp_path).read("margin_fact")
+    february = Tables(spark, tmp_path, absent=["cogs_amt"]).fact.where("period_month = '2026-02'")
+    assert re.search(r"PartitionFilters: \[[^]]*2026-02", final_plan(february))
+
+
 def test_further_columns_other_case_and_other_order_are_accepted(spark):
     fact = fact_of(spark, [sale()])
     fact.select("*", F.lit(1)).toDF(*map(str.upper, fact.columns), "extra").createOrReplaceTempView("shouting")
@@ -160,6 +188,41 @@ def test_each_record_gets_the_first_status_that_applies(spark):
     assert rows_of(judged.where("status != expected"), "payload", "status") == []
 
 
+def test_size_and_depth_never_decide_a_status(spark):
+    cases = []
+    for size in (10, 100, 10_001, 100_000):
+        for flaw, status in (("", "LOADED"), ("\\u00e9\\\"", "LOADED"), ("\\x", "BAD_JSON"), ("\n", "BAD_JSON")):
+            member = f'"{"k" * size}{flaw}": 1'
+            cases += [(f'{{{member}, "SALES_AMT": 1}}', status), (f'{{"OTHER": {{{member}}}}}', status)]
+    for depth in (1, 900, 1100, 5000):
+        for core, status in (("1", "LOADED"), ("1,", "BAD_JSON"), ("[}", "BAD_JSON")):
+            cases.append(('{"OTHER": ' + '[{"a":' * depth + core + "}]" * depth + "}", status))
+    judged = parse_extract(table_of(spark, cases, "payload string, expected string"))
+    assert rows_of(judged.where("status != expected").selectExpr("length(payload)", "status")) == []
+
+
+def test_randomly_damaged_records_are_broken_exactly_when_they_are_no_json(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rng, payloads = random.Random(1), []
+    for whole in ('{"a": [1, {"b": null, "c": []}, "]\\""], "d": {}}', '{"a key that is not a known one": -1.5, "e": "["}'):
+        for _ in range(600):
+            at = rng.randrange(len(whole))
+            payloads.append(whole[:at] + rng.choice(["", *'{}[]",:\\ 0e-\x0c']) + whole[at + rng.randint(0, 2) :])
+    judged = parse_extract(table_of(spark, [(text, is_object(text)) for text in payloads], "payload string, ok boolean"))
+    assert rows_of(judged.where("ok != (status = 'LOADED')"), "payload") == []
+
+
+def test_a_nested_value_keeps_its_own_text(spark):
+    payload = '{"ITEM_SN2": [1, 2.50] , "SALES_AMT": 1.10, "MASTER2": {"a": "\\u00e9\\n"}}'
+    parsed = parse_extract(table_of(spark, [(payload,)], "payload string"))
+    assert rows_of(parsed, "item_sn2", "sales_amt", "master2") == [("[1, 2.50]", 1.1, '{"a": "\\u00e9\\n"}')]
+
+
 def test_loaded_values_are_exact_and_decoded(spark):
     payload = r'{"PARENTNAME": " 木 \"1,\" 2] \\", "ITEM_SN2": 1.10, "SALES_AMT": 9007199254740993.01, "COGS_AMT": -0.5}'
     parsed = parse_extract(table_of(spark, [(payload,)], "payload string"))
@@ -202,6 +265,34 @@ def test_warehouse_connections_are_released_after_an_error(spark, warehouse):
     assert spark.read.jdbc(warehouse.url, sessions).count() == 1
 
 
+@pytest.fixture(scope="module")
+def same_tables_twice(spark, warehouse):
+    """The same few lines as DataFrames and in the database, whose comparisons ignore trailing blanks."""
+    lines = [sale(), sale("2026-01-05"), sale(period_month="2026-02 "), sale(None), sale("2024-05-05", parentname="木")]
+    lines += [tool("2026-02-03", 600), tool("2026-02-03", 700, gl_code="FASTENER TOOLS "), tool("2025-06-01", 1)]
+    frames = {"margin_fact": fact_of(spark, lines), "report_control": frame(spark, "report_control", [control()])}
+    for name, rows in frames.items():
+        rows = rows.withColumnRenamed("period_month", "long_text")
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(warehouse.url, name)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(warehouse.url)) as connection:
+        connection.createStatement().execute("ALTER TABLE margin_fact ADD COLUMN period_month VARCHAR(20)")
+        connection.createStatement().execute("UPDATE margin_fact SET period_month = long_text")
+    return Tables(spark, **frames), Tables(spark, "warehouse:", warehouse=warehouse)
+
+
+@pytest.mark.parametrize("name", REPORT_NAMES)
+def test_reports_straight_from_the_warehouse(same_tables_twice, name):
+    arguments = ReportArguments(account_name="alder", today=date(2026, 3, 10))
+    expected, found = (rows_of(run_report(name, tables, arguments)) for tables in same_tables_twice)
+    assert expected and found == expected
+
+
+def test_the_warehouse_is_asked_for_the_report_months_only(same_tables_twice, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    scans = re.findall(r"Scan JDBCRelation.*", final_plan(run_report("tfa_conversion_status", same_tables_twice[1])))
+    assert scans and all("EqualTo(PERIOD_MONTH,2026-02)" in scan for scan in scans)
+
+
 def test_warehouse_arguments_are_checked(spark, warehouse):
     # Made-up injection attempts and credentials.
     with pytest.raises(ValueError):
