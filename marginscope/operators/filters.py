@@ -6,11 +6,11 @@ import operator
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions.columns import computed_once
-from marginscope.functions.months import month_cutoff, month_number
+from marginscope.functions.months import is_valid_month, month_cutoff, month_number
 from marginscope.functions.text import contains_search, equals_ignoring_case
 
 PRODUCT_SEARCH_COLUMNS = ("item_sn2", "item_name", "master2")
@@ -47,3 +47,24 @@ def narrow(
         if value:
             rows = rows.where(equals_ignoring_case(column, value))
     return search_products(rows, product_search) if product_search else rows
+
+
+def among_months(months: DataFrame) -> Column:
+    """A filter on ``period_month`` that prunes a scan to the months in a one-column frame, however many they are.
+
+    The calendar bounds the well-formed ones, which are listed. If any other is asked for, all malformed months pass.
+    """
+    listed = months.toDF("period_month").select(F.when(is_valid_month(), F.col("period_month"))).distinct()
+    asked = {row[0] for row in listed.collect()}
+    is_listed = F.col("period_month").isin(sorted(asked - {None}))
+    return is_listed | ~is_valid_month() if None in asked else is_listed
+
+
+def near_ids(wanted: DataFrame, column: str, ranges: int = 32) -> Column:
+    """A filter that passes all of the wanted ids, as a few tight ranges by which a scan can skip most files."""
+    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    slices = wanted.groupBy(F.shiftright(column, ((highest - lowest) // ranges).bit_length()))
+    bounds = sorted(row[1:] for row in slices.agg(F.min(column), F.max(column)).dropna().collect())
+    return reduce(operator.or_, (F.col(column).between(low, high) for low, high in bounds))

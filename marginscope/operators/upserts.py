@@ -20,12 +20,13 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str], keep: Colum
         table.replace(partitions, others.unionByName(rows if keep is None else rows.where(keep)))
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, keys: list[str]) -> set[str]:
+def append_unseen(table: StoredTable, rows: DataFrame, keys: list[str], within: Column) -> set[str]:
     """Append the rows whose keys are not stored yet, and return the partitions of all the rows.
 
-    The keys must be unique among the rows and determine the partition.
+    The keys must be unique among the rows and determine the partition. Only stored rows ``within`` a filter are looked
+    at, which every row with one of these keys must pass.
     """
     if partitions := table.partitions_of(rows):
-        table.append(rows.join(table.read(partitions), keys, "left_anti"))
+        table.append(rows.join(table.read(partitions).where(within), keys, "left_anti"))
         table.compact()
     return partitions

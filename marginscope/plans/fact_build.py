@@ -32,9 +32,9 @@ def to_fact_rows(lines: DataFrame, tables: Tables) -> DataFrame:
 
 
 def applied_changes(table: MonthlyTable) -> StoredTable:
-    """Kept beside a stored margin table: the last change taken in for each line, by which late ones are recognised."""
+    """Kept beside a stored margin table: the changes taken in for each line, by which late ones are recognised."""
     schema = schema_of(line_id=ID, change_id=ID)
-    return StoredTable(table.spark, f"{table.path}/applied-changes", schema, by_id_range("line_id"))
+    return StoredTable(table.spark, f"{table.path}/applied-changes", schema, by_id_range("line_id"), ["line_id"])
 
 
 def materialize(tables: Tables, target: MonthlyTable) -> None:

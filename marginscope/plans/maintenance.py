@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.measures import sum_or_zero
 from marginscope.operators import joins
+from marginscope.operators.filters import near_ids
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.operators.shaping import union_all
-from marginscope.operators.upserts import upsert
 from marginscope.plans.fact_build import applied_changes, to_fact_rows
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.ledger import carries_line, latest_changes
@@ -44,33 +44,37 @@ def refresh_months(source: DataFrame, table: MonthlyTable, last_refresh: datetim
     )
 
 
-def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
+def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
     """Apply the ledger's change feed: each line's last change replaces all its stored rows, or deletes them.
 
-    A change older than one that an earlier run took in is ignored, and applying a feed again changes nothing.
-    Returns, per month, the rows before, removed, added and after, and the totals of the merged table.
+    A change older than one that an earlier run took in is ignored, and applying a feed again changes nothing. Only the
+    files near the changed ids are searched, and only the affected months rewritten. Returns their ``rows_removed`` and
+    ``rows_added``.
     """
-    applied = applied_changes(table)
-    known = applied.read().withColumnRenamed("change_id", "applied_id")
-    due = latest_changes(tables.changes).join(known, "line_id", "left").where("coalesce(change_id >= applied_id, true)")
+    applied, feed = applied_changes(table), tables.changes
+    is_near = near_ids(feed, "line_id")
+    known = applied.read(applied.partitions_of(feed)).where(is_near)
+    known = known.groupBy("line_id").agg(F.max("change_id").alias("applied_id"))
+    due = latest_changes(feed).join(known, "line_id", "left").where("coalesce(change_id >= applied_id, true)")
     with staged_briefly(due, "latest-changes") as changes:
         # Noted first: should the run stop here, the next one still applies these changes, as they are not older.
-        upsert(applied, changes.select("line_id", "change_id"), ["line_id"])
+        applied.append(changes.where("change_id IS DISTINCT FROM applied_id"))
+        applied.compact(condense=latest_changes)
         changed_ids, arriving = changes.select("line_id"), changes.where(carries_line())
-        # The range of the ids lets the search for the changed lines skip the files of older ones.
-        lowest, highest = changed_ids.agg(F.min("line_id"), F.max("line_id")).first()
-        near = table.read().where(F.col("line_id").between(lowest, highest))
-        counted = {
-            "rows_before": table.read(),
-            "rows_removed": near.join(changed_ids, "line_id", "left_semi"),
-            "rows_added": arriving,
-        }
+        leaving = table.read().where(is_near).join(changed_ids, "line_id", "left_semi")
+        counted = {"rows_removed": leaving, "rows_added": arriving}
         counts = union_all(rows.groupBy("period_month").agg(measures.row_count(name)) for name, rows in counted.items())
         counts = stage(counts, "merge-counts")
-        if partitions := table.partitions_of(counts.where("rows_removed > 0 OR rows_added > 0")):
+        if partitions := table.partitions_of(counts):
             kept = table.read(partitions).join(changed_ids, "line_id", "left_anti")
             table.replace(partitions, kept.unionByName(to_fact_rows(arriving, tables)))
+    return counts
+
 
+def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
+    """``apply_changes``, and return per month the rows before, removed, added and after, and the merged totals."""
+    before = table.read().groupBy("period_month").agg(measures.row_count("rows_before"))
+    counts = union_all([before, apply_changes(tables, table)])
     by_month = table.read().groupBy("period_month")
     merged = by_month.agg(measures.row_count("rows_after"), measures.revenue(), measures.gross_profit())
     row_counts = (sum_or_zero(name).alias(name) for name in ("rows_before", "rows_removed", "rows_added", "rows_after"))

@@ -15,13 +15,14 @@ from marginscope.sources.scratch import staged_briefly
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read the result so far.
 
-    ``reduce`` shrinks a batch before it is staged, and ``apply`` must have no further effect when it is repeated.
-    Progress is kept under ``<output>/checkpoint``, so a job built again on the same output resumes where it stopped.
+    ``reduce`` shrinks a batch before it is staged. ``apply`` takes it with its number, and must have no further effect
+    when it is repeated. Progress is kept under ``<output>/checkpoint``, so a job built again on the same output resumes
+    where it stopped.
     """
 
     updates: DataFrame
     output: str
-    apply: Callable[[DataFrame], None]
+    apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
@@ -35,8 +36,8 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.result()
 
-    def _process(self, batch: DataFrame, _batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the batch and its state update exactly once. Reading it back through the caller's session gives
         # the joins that follow adaptive execution, which a stateful stream's own session has turned off.
         with staged_briefly(self.reduce(batch), "batch", self.updates.sparkSession) as rows:
-            self.apply(rows)
+            self.apply(rows, batch_id)

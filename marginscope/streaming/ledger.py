@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.operators.filters import near_ids
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.upserts import append_unseen
 from marginscope.sources import StoredTable
-from marginscope.sources.ledger import carries_line, latest_changes, with_unit_price
+from marginscope.sources.ledger import carries_line, current_lines, latest_changes, with_unit_price
 from marginscope.sources.schemas import empty_frame
 from marginscope.sources.scratch import staged_briefly
 from marginscope.sources.stored import by_id_range
@@ -18,16 +19,17 @@ from marginscope.streaming.job import StreamJob
 def current_lines_job(changes: DataFrame, output: str) -> StreamJob:
     """Keep the table of current ledger lines.
 
-    A deleted line stays stored as its deletion and is hidden on reading, so that an older change which arrives after
-    it cannot bring the line back.
+    A batch only appends its own latest changes, and reading takes the highest change of each line. Overtaken ones go
+    when a partition is compacted. A deleted line stays stored as its deletion and is hidden on reading, so that an
+    older change which arrives after it cannot bring the line back.
     """
     table = StoredTable(changes.sparkSession, f"{output}/lines", changes.schema, by_id_range("line_id"))
 
-    def apply(arrived: DataFrame) -> None:
-        if partitions := table.partitions_of(arrived):
-            table.replace(partitions, latest_changes(table.read(partitions).unionByName(arrived)))
+    def apply(arrived: DataFrame, batch: int) -> None:
+        table.append_once(arrived, batch)
+        table.compact(condense=latest_changes)
 
-    return StreamJob(changes, output, apply, lambda: table.read().where(carries_line()))
+    return StreamJob(changes, output, apply, lambda: current_lines(table.read()), reduce=latest_changes)
 
 
 def discount_alerts_job(
@@ -43,7 +45,8 @@ def discount_alerts_job(
 
     def alerts_among(entries: DataFrame) -> DataFrame:
         suggested = F.expr("sales_qty * unit_price")
-        underpriced = with_unit_price(entries, prices).where(F.col("sales_amt") * 100 < suggested * floor_pct)
+        own_prices = prices.join(entries.select("product_id").distinct(), "product_id", "left_semi")
+        underpriced = with_unit_price(entries, own_prices).where(F.col("sales_amt") * 100 < suggested * floor_pct)
         return lookup_join(underpriced, accounts.select("account_id", "account_name"), ["account_id"]).select(
             "change_id",
             "line_id",
@@ -58,8 +61,8 @@ def discount_alerts_job(
     schema = alerts_among(empty_frame(spark, sales.schema)).schema
     table = StoredTable(spark, f"{output}/alerts", schema, by_id_range("change_id"))
 
-    def apply(entries: DataFrame) -> None:
+    def apply(entries: DataFrame, _batch: int) -> None:
         with staged_briefly(alerts_among(entries), "alerts") as alerts:
-            append_unseen(table, alerts, ["change_id"])
+            append_unseen(table, alerts, ["change_id"], near_ids(alerts, "change_id"))
 
     return StreamJob(sales, output, apply, table.read, reduce=lambda batch: batch.distinct())

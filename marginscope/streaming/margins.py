@@ -20,7 +20,7 @@ def monthly_margin_job(fact: DataFrame, output: str) -> StreamJob:
     """Keep blended margin, core margin and TFA drag of every month current."""
     months = monthly_margin(fact).drop("cogs")
     table = StoredTable(fact.sparkSession, f"{output}/months", months.schema, unpartitioned())
-    return StreamJob(months, output, lambda rows: upsert(table, rows, ["period_month"]), table.read)
+    return StreamJob(months, output, lambda rows, _: upsert(table, rows, ["period_month"]), table.read)
 
 
 def rolling_channel_margin_job(fact: DataFrame, output: str, window_days: int = 7) -> StreamJob:
@@ -47,7 +47,7 @@ def rolling_channel_margin_job(fact: DataFrame, output: str, window_days: int =
     days = StoredTable(spark, f"{output}/days", totals.schema, unpartitioned())
     windows = StoredTable(spark, f"{output}/windows", windows_over(days.read(())).schema, unpartitioned())
 
-    def apply(changed: DataFrame) -> None:
+    def apply(changed: DataFrame, _batch: int) -> None:
         upsert(days, changed, ["txn_date", "channel"])
         windows.overwrite(windows_over(days.read()))
 
@@ -57,8 +57,8 @@ def rolling_channel_margin_job(fact: DataFrame, output: str, window_days: int =
 def daily_sales_job(fact: DataFrame, output: str) -> StreamJob:
     """Keep daily revenue and GP per region current. Rows that differ only in ``loaded_at`` count once, ever.
 
-    A digest of every distinct row is stored by month of sale, and the totals of the months in a batch are then derived
-    from those rows again. Copies within a batch collapse before they are shuffled.
+    A digest of every distinct row is stored in the order of its day. A batch looks up only its own days, and totals
+    only those again. Copies within a batch collapse before they are shuffled.
     """
     # A hash skips nulls, so each column also says whether it is one. Two hashes with different seeds make 128 bits.
     content = [part for name in fact.columns if name != "loaded_at" for part in (F.col(name), F.isnull(name))]
@@ -77,11 +77,15 @@ def daily_sales_job(fact: DataFrame, output: str) -> StreamJob:
         )
 
     spark = fact.sparkSession
-    seen = StoredTable(spark, f"{output}/lines", lines.schema, by_month_of("txn_date"))
+    seen = StoredTable(spark, f"{output}/lines", lines.schema, by_month_of("txn_date"), cluster_by=["txn_date"])
     days = StoredTable(spark, f"{output}/days", daily_totals(lines).schema, by_month_of("txn_date"))
 
-    def apply(rows: DataFrame) -> None:
-        if months := append_unseen(seen, rows, ["line_id", "digest_1", "digest_2"]):
-            days.replace(months, daily_totals(seen.read(months)))
+    def apply(rows: DataFrame, _batch: int) -> None:
+        # The calendar bounds the number of days.
+        own_days = [f"DATE '{row[0]}'" for row in rows.selectExpr("string(txn_date)").distinct().collect()]
+        on_its_days = F.expr(f"txn_date IN ({', '.join(own_days) or 'NULL'})")
+        if months := append_unseen(seen, rows, ["line_id", "digest_1", "digest_2"], on_its_days):
+            other_days = days.read(months).where(~on_its_days)
+            days.replace(months, other_days.unionByName(daily_totals(seen.read(months).where(on_its_days))))
 
     return StreamJob(lines, output, apply, days.read, reduce=lambda batch: batch.distinct())

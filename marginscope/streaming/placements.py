@@ -13,7 +13,6 @@ from marginscope.functions.scopes import is_order, is_placement
 from marginscope.operators.shaping import with_report_names
 from marginscope.operators.upserts import upsert
 from marginscope.sources import MonthlyTable, StoredTable
-from marginscope.sources.scratch import staged_briefly
 from marginscope.sources.stored import by_month_of
 from marginscope.streaming.job import StreamJob
 
@@ -25,42 +24,32 @@ def large_placement_job(fact: DataFrame, output: str, threshold: int = LARGE_COS
         measures.row_count(), measures.gross_profit("tfa_gp"), F.max("txn_date").alias("last_date")
     )
     table = MonthlyTable(fact.sparkSession, f"{output}/placements", placed.schema)
-    return StreamJob(placed, output, lambda rows: upsert(table, rows, keys, is_large(threshold=threshold)), table.read)
+    stays_listed = is_large(threshold=threshold)
+    return StreamJob(placed, output, lambda rows, _: upsert(table, rows, keys, stays_listed), table.read)
 
 
 def followup_job(fact: DataFrame, output: str, followup_days: int = 30) -> StreamJob:
     """Keep, for each day on which an account got tools, its orders of the following days, whichever arrives first.
 
-    Joining the two streams would hold every order line forever and pair it with every placement. Here the state is one
-    total per account and day, and a batch works out again only the placements that its changed days can affect.
+    Joining the two streams would hold every order line forever and pair it with every placement. Here the only state
+    is a stored table of totals per account and day. A batch appends its own, and the follow-ups are read from their sums.
     """
-    totals = account_days(
-        fact,
-        is_order(),
-        F.count_if(is_order()).alias("orders"),
-        amount_sum(SALES, is_order()).alias("revenue"),
-    )
-    spark = fact.sparkSession
-    days = StoredTable(spark, f"{output}/account-days", totals.schema, by_month_of("txn_date"))
-    result_schema = _follow_up(days.read(()), followup_days).schema
-    followups = StoredTable(spark, f"{output}/followups", result_schema, by_month_of("placed_on"))
 
-    def apply(changed: DataFrame) -> None:
-        upsert(days, changed, ["parentname", "txn_date"])
-        changed_days = changed.select("txn_date").distinct()
+    def totals_of(lines: DataFrame) -> DataFrame:
+        orders, revenue = F.count_if(is_order()).alias("orders"), amount_sum(SALES, is_order()).alias("revenue")
+        return account_days(lines, is_order(), orders, revenue)
+
+    days = StoredTable(fact.sparkSession, f"{output}/account-days", totals_of(fact).schema, by_month_of("txn_date"))
 
-        def days_around(name: str, last_offset: int) -> DataFrame:
-            span = F.sequence(F.date_sub("txn_date", followup_days), F.date_add("txn_date", last_offset))
-            return changed_days.select(F.explode(span).alias(name))
+    def summed(totals: DataFrame) -> DataFrame:
+        by_day = totals.groupBy("parentname", "txn_date")
+        return by_day.agg(F.bool_or("placed").alias("placed"), *measures.sums("orders", "revenue")).to(days.schema)
 
-        nearby = days.read(days.partitions_of(days_around("txn_date", followup_days)))
-        nearby = nearby.join(changed.select("parentname").distinct(), "parentname", "left_semi")
-        # Placements further from a changed day may lack part of their span in what was read, and are unaffected anyway.
-        redone = _follow_up(nearby, followup_days).join(days_around("placed_on", 0), "placed_on", "left_semi")
-        with staged_briefly(redone, "followups") as affected:
-            upsert(followups, affected, ["parentname", "placed_on"])
+    def apply(totals: DataFrame, batch: int) -> None:
+        days.append_once(totals, batch)
+        days.compact(condense=summed)
 
-    return StreamJob(totals, output, apply, followups.read)
+    return StreamJob(fact, output, apply, lambda: _follow_up(summed(days.read()), followup_days), reduce=totals_of)
 
 
 def _follow_up(days: DataFrame, followup_days: int) -> DataFrame:

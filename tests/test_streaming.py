@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import random
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marginscope.sources import Tables
+from marginscope.sources import StoredTable, Tables
 from marginscope.streaming import queries, sql
 from marginscope.streaming.job import StreamJob
 from marginscope.streaming.registry import build_job
 from tests.hostile import hostile_tables
-from tests.support import Stopped, arrow_table, assert_matches_sql, change, rows_of, sale, tool
+from tests.support import Stopped, arrow_table, assert_matches_sql, change, rows_of, rows_on_disk, sale, tool
 
 STREAMED_TABLE = {
     "stream_monthly_margin": "margin_fact",
@@ -110,3 +111,26 @@ def test_a_running_job_starts_on_an_empty_folder_and_is_current_after_each_batch
             assert rows_of(job.result(), "row_count", "revenue") == [(lines, 100 * lines)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    ("name", "written"), [("stream_line_upserts", 1), ("stream_placement_followup", 1), ("stream_daily_sales_once", 2)]
+)
+def test_a_one_row_batch_writes_no_more_on_a_large_table(spark, tmp_path, name, written):
+    def row(number: int) -> dict:
+        is_change = STREAMED_TABLE[name] == "ledger_changes"
+        return change(number, number % 1000) if is_change else sale(line_id=number, parentname=str(number % 1000))
+
+    feed = Feed(spark, tmp_path, name)
+    feed.send(*map(row, range(1000)))
+    before = rows_on_disk(tmp_path / "output")
+    feed.send(row(1000))
+    assert rows_on_disk(tmp_path / "output") - before == written
+
+
+@pytest.mark.parametrize("name", ["stream_line_upserts", "stream_placement_followup"])
+def test_compaction_keeps_the_result(spark, tmp_path, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(StoredTable, "compact", partialmethod(StoredTable.compact, max_writes=1))
+    rows, feed = hostile_tables(seed=1)[STREAMED_TABLE[name]], Feed(spark, tmp_path, name)
+    feed.send(*rows[1::2])
+    assert_matches_sql(feed.send(*rows[::2]), hostile_dir, getattr(sql, name.upper()))
