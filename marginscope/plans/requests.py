@@ -17,6 +17,7 @@ from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero
 from marginscope.operators.shaping import with_position
 from marginscope.plans.concurrency import for_each
+from marginscope.plans.resuming import claim_output, digest_of
 from marginscope.reports import batches
 from marginscope.reports.customers import account_history_order
 from marginscope.reports.periods import ReportPeriods, report_config
@@ -36,10 +37,13 @@ def answer_requests(tables: Tables, output: str, today: date | None = None) -> D
     """Write the answers to all accepted requests, and return the log of all requests, rejected ones included.
 
     The work grows with the number of different reports, not of requests: each report is computed once for everyone who
-    asked for it. ``output`` belongs to this one set of requests; given again, it is completed and not rewritten.
+    asked for it. ``output`` belongs to one set of requests, report months and day. Given again with the same, it is
+    completed and not rewritten; with others, ``OutputInUse`` is raised.
     """
     spark, folder = tables.spark, SharedPath(tables.spark, output)
     periods = ReportPeriods.from_control(tables.control)
+    today = today or spark.sql("SELECT current_date()").first()[0]
+    claim_output(folder, requests=digest_of(tables.requests), settings=digest_of(tables.control), day=today.isoformat())
     if not (folder / "requests").exists():
         settled = stage(batches.settle_requests(tables.requests, periods), "requests")
         # At most one name for each of the thirteen reports.

@@ -19,7 +19,7 @@ from marginscope.functions.columns import computed_once, highest_first
 from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
 from marginscope.functions.text import fold_case, matches_prepared, null_if_empty, prepared_search
-from marginscope.operators.filters import PRODUCT_SEARCH_COLUMNS, trailing_months
+from marginscope.operators.filters import PRODUCT_SEARCH_COLUMNS, among_months, trailing_months
 from marginscope.operators.joins import broadcast_if_small, lookup_join
 from marginscope.operators.ranking import top_per_group
 from marginscope.reports.customers import ACCOUNT_HISTORY_COLUMNS, CUSTOMER_KEYS, TOP_CUSTOMER_COLUMNS, customer_months
@@ -28,11 +28,13 @@ from marginscope.reports.margin import monthly_margin
 from marginscope.reports.periods import ReportPeriods
 from marginscope.reports.products import PRODUCT_COLUMNS, PRODUCT_KEYS, product_months
 from marginscope.reports.registry import REPORT_NAMES
+from marginscope.sources.scratch import stage
 
 # The join key of a filter that was not given.
 _ANY = ""
 
-_MOST_LISTED_MONTHS = 1000
+# Names and searches meet on pieces of this many characters.
+_PIECE_LENGTH = 4
 
 
 def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
@@ -94,15 +96,22 @@ def product_performance_batch(fact: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | None = None) -> DataFrame:
-    """Each request's account history. Only the lines that some request asks for are shuffled."""
-    asked = _by_month_age(requests_for(settled, "account_history"), today).select(
-        "request_id", "first_month", "asked_age", prepared_search("account_name").alias("search")
+    """Each request's account history.
+
+    Distinct searches are matched to distinct names, and everything else joins on a name or a search. So no search is
+    tried on a line, and equal requests cost no more than one until their answers are written out.
+    """
+    asked = requests_for(settled, "account_history").select(
+        "request_id", "account_name", month_cutoff(F.col("months_used"), today).alias("first_month")
     )
-    lookup_columns = {"age": _month_age(today), "folded_name": computed_once(fold_case("parentname"))}
-    is_asked = _is_asked_month() & matches_prepared("folded_name", "search")
-    lines = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.maximum, today).withColumns(lookup_columns)
-    history = customer_months(lines.join(asked, is_asked, "left_semi")).withColumns(lookup_columns)
-    return history.join(asked, is_asked).select("request_id", *ACCOUNT_HISTORY_COLUMNS)
+    searches = asked.groupBy("account_name").agg(F.min("first_month").alias("earliest"))
+    lines = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.maximum, today)
+    matches = stage(_matching_names(lines.select("parentname").distinct(), searches), "matching-names")
+
+    wanted = matches.groupBy("parentname").agg(F.min("earliest").alias("earliest"))
+    history = customer_months(lookup_join(lines, wanted, ["parentname"], "inner").where("period_month >= earliest"))
+    answers = history.join(matches, "parentname").join(asked, "account_name").where("period_month >= first_month")
+    return answers.select("request_id", *ACCOUNT_HISTORY_COLUMNS)
 
 
 def margin_history_batch(fact: DataFrame, settled: DataFrame, today: date | None = None) -> DataFrame:
@@ -125,11 +134,22 @@ def _asks_for(report_name: str) -> Column:
 
 
 def _in_asked_months(lines: DataFrame, settled: DataFrame, report_name: str) -> DataFrame:
-    """Prune the scan to the months that are asked for. If they are too many to list, all months are read."""
-    months = settled.where(_asks_for(report_name)).select("period_used").distinct().take(_MOST_LISTED_MONTHS + 1)
-    if len(months) > _MOST_LISTED_MONTHS:
-        return lines
-    return lines.where(F.col("period_month").isin([row.period_used for row in months]))
+    return lines.where(among_months(settled.where(_asks_for(report_name)).select("period_used")))
+
+
+def _matching_names(names: DataFrame, searches: DataFrame) -> DataFrame:
+    """Join each ``parentname`` to the searches whose ``account_name`` it matches.
+
+    A name can only match if it holds the beginning of the search's longest literal piece, so they are joined on that.
+    """
+    pieces = f"""array_distinct(flatten(transform(sequence(1, length(folded) + 1), start ->
+        transform(sequence(1, {_PIECE_LENGTH}), size -> substr(folded, start, size)))))"""
+    indexed = names.withColumn("folded", computed_once(fold_case("parentname")))
+    indexed = indexed.withColumn("piece", F.explode(F.expr(pieces)))
+    keyed = searches.withColumn("search", prepared_search("account_name"))
+    keyed = keyed.withColumn("piece", F.col("search.literal").substr(1, _PIECE_LENGTH))
+    matching = indexed.join(keyed, "piece").where(matches_prepared("folded", "search"))
+    return matching.select("parentname", *searches.columns)
 
 
 def _asked_key(argument: str) -> Column:
