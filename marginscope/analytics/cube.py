@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
@@ -10,75 +10,66 @@ from marginscope.functions.arithmetic import or_zero, raw_pct
 from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators.shaping import union_all, with_empty_cell, with_report_names
+from marginscope.sources.scratch import stage
 
 DIMENSIONS = ("period_month", "channel", "region", "master2")
 
 _AMOUNTS = ("row_count", "revenue", "gp", "core_revenue", "core_gp")
 
-# Each of the 16 subsets of the dimensions is the beginning of one of these six sort orders.
-_SORT_ORDERS = (
-    ("period_month", "channel", "region", "master2"),
-    ("channel", "region", "master2"),
-    ("region", "period_month", "master2"),
-    ("master2", "period_month", "channel"),
-    ("channel", "master2"),
-    ("region", "master2"),
-)
+# Dropping the dimensions with the most values per account first keeps the later sets small.
+_DROP_ORDER = ("master2", "period_month", "region", "channel")
+
+_BITS = {dimension: 1 << bit for bit, dimension in enumerate(reversed(DIMENSIONS))}
+_GROUP = ("rolled_up", *DIMENSIONS)
 
 
 def margin_cube(fact: DataFrame) -> DataFrame:
     """One row per group of every subset of the dimensions.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions that a row totals over, which tells totals from stored nulls.
-    Only the finest cells are expanded sixteenfold, never the lines or the accounts.
+    The lines are read and aggregated once, by account and cell, and nothing is sorted.
     """
-    lines = with_report_names(fact, "channel", "region")
-    money = lines.groupBy(*DIMENSIONS).agg(
+    members = with_report_names(fact, "channel", "region").groupBy("parentname", *DIMENSIONS).agg(
         measures.row_count(),
         measures.revenue(),
         measures.gross_profit(),
         amount_sum(SALES, is_core()).alias("core_revenue"),
         amount_sum(GP, is_core()).alias("core_gp"),
     )
-    firsts = [f"first_{rolled_up}" for rolled_up in range(2 ** len(DIMENSIONS))]
-    cells = union_all([money, _first_appearances(lines)]).groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS, *firsts))
-    groups = (
-        with_empty_cell(cells)
+    members = stage(members, "account-cells")
+    money = (
+        with_empty_cell(members.groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS)))
         .cube(*DIMENSIONS)
-        .agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS, *firsts))
-        .where((F.col("row_count") > 0) | (F.col("rolled_up") == _rolled_up(())))
+        .agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS))
+        .where((F.col("row_count") > 0) | (F.col("rolled_up") == sum(_BITS.values())))
     )
+    groups = union_all([money, _account_counts(members)]).groupBy(*_GROUP).agg(*measures.sums(*_AMOUNTS, "accounts"))
     return groups.select(
-        "rolled_up",
-        *DIMENSIONS,
+        *_GROUP,
         "row_count",
         "revenue",
         "gp",
         raw_pct("gp", "revenue").alias("blended_margin_pct"),
         raw_pct("core_gp", "core_revenue").alias("core_margin_pct"),
-        or_zero(F.get(F.array(*firsts), F.col("rolled_up").cast("int"))).alias("customer_count"),
+        or_zero("accounts").alias("customer_count"),
     )
 
 
-def _first_appearances(lines: DataFrame) -> DataFrame:
-    """Distinct account counts in a form that adds up: ``first_<rolled_up>`` for each of the finest cells.
+def _account_counts(members: DataFrame) -> DataFrame:
+    """The number of ``accounts`` in every group.
 
-    Within each group of a subset, an account is counted in just one of its cells: the first, once they are sorted by
-    that subset. An account has no more cells than the cube has, however many lines it has.
+    Each subset's distinct pairs of account and group are derived from those of one subset with a dimension more. All
+    subsets of one size share an aggregation, which spreads by account and group together.
     """
-    is_first = {}
-    for order in _SORT_ORDERS:
-        sorted_cells = Window.partitionBy("parentname").orderBy(*order)
-        starts_group = F.row_number().over(sorted_cells) == 1
-        is_first.setdefault(_rolled_up(()), starts_group)
-        for length, dimension in enumerate(order, start=1):
-            starts_group = starts_group | ~F.col(dimension).eqNullSafe(F.lag(dimension).over(sorted_cells))
-            is_first.setdefault(_rolled_up(order[:length]), starts_group)
-
-    flags = {f"first_{rolled_up}": flag for rolled_up, flag in is_first.items()}
-    members = lines.where(has_values("parentname")).select("parentname", *DIMENSIONS).distinct()
-    return members.withColumns(flags).groupBy(*DIMENSIONS).agg(*(F.count_if(name).alias(name) for name in flags))
+    levels = [members.where(has_values("parentname")).select("parentname", F.lit(0).alias("rolled_up"), *DIMENSIONS)]
+    for _ in DIMENSIONS:
+        coarser = levels[-1].withColumn("rolled_up", F.explode(_coarser_subsets()))
+        kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _BITS.items()}
+        levels.append(coarser.where(has_values("rolled_up")).withColumns(kept).distinct())
+    return union_all(levels).groupBy(*_GROUP).agg(measures.row_count("accounts"))
 
 
-def _rolled_up(kept: tuple[str, ...]) -> int:
-    return sum(1 << bit for bit, dimension in enumerate(reversed(DIMENSIONS)) if dimension not in kept)
+def _coarser_subsets() -> Column:
+    """A subset may drop only dimensions that come after all those it lacks, so each subset is reached exactly once."""
+    subset, bits = F.col("rolled_up"), [_BITS[dimension] for dimension in _DROP_ORDER]
+    return F.array(*(F.when(subset.bitwiseAND(sum(bits[at:])) == 0, subset + bit) for at, bit in enumerate(bits)))

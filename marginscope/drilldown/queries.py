@@ -128,7 +128,8 @@ def narrowed_lines(
 def settings_with_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The report settings beside the number of lines in each of their months, which shows whether these are loaded."""
     tables = Tables(spark, folder)
-    sizes = tables.fact.groupBy("period_month").count()
+    named = tables.control.selectExpr("explode(array(current_period, comparison_period))")
+    sizes = tables.fact.where(filters.among_months(named)).groupBy("period_month").count()
     checked = tables.control
     for period in ("current", "comparison"):
         checked = checked.join(sizes.toDF(f"{period}_period", f"{period}_rows"), f"{period}_period", "left")

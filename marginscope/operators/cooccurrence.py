@@ -51,10 +51,14 @@ def frequent_pairs(lines: DataFrame, min_shared: int, tile_size: int = 256) -> D
     )
 
 
-def _count_pairs(left: DataFrame, right: DataFrame, tile: list[str]) -> DataFrame:
-    firsts, seconds = left.selectExpr(*tile, "item AS item_a"), right.selectExpr(*tile, "item AS item_b")
-    paired = firsts.join(seconds, tile)
-    return paired.where("item_a < item_b").groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+def _count_pairs(left: DataFrame, right: DataFrame, tile: list[str], *traits: str) -> DataFrame:
+    """The tiles ``shared`` by each pair of items. The item and its ``traits`` get the suffixes ``_a`` and ``_b``."""
+    firsts, seconds = (
+        side.selectExpr(*tile, *(f"{name} AS {name}_{suffix}" for name in ("item", *traits)))
+        for side, suffix in ((left, "a"), (right, "b"))
+    )
+    paired = firsts.join(seconds, tile).where("item_a < item_b").drop(*tile)
+    return paired.groupBy(*paired.columns).agg(F.count("*").alias("shared"))
 
 
 def _count_with_large_baskets(members: DataFrame, min_shared: int, tile_size: int) -> DataFrame:
@@ -68,15 +72,20 @@ def _count_with_large_baskets(members: DataFrame, min_shared: int, tile_size: in
     grid = remaining.where("size IS NOT NULL").groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("side"))
     remaining = lookup_join(remaining, grid, ["basket"]).fillna({"side": 1})
     own, every = F.pmod(F.xxhash64("item"), "side"), F.explode(F.sequence(F.lit(0), F.col("side") - 1))
-    rows = remaining.select("basket", "item", own.alias("row"), every.alias("column"))
-    columns = remaining.select("basket", "item", every.alias("row"), own.alias("column"))
-    candidates = stage(_count_pairs(rows, columns, ["basket", "row", "column"]), "candidates")
+    remaining = remaining.withColumn("has_aside", F.isnotnull("aside"))
+    rows = remaining.select("basket", "item", "has_aside", own.alias("row"), every.alias("column"))
+    columns = remaining.select("basket", "item", "has_aside", every.alias("row"), own.alias("column"))
+
+    # Only a pair whose items are both in large baskets can still gain. Any other is final, and dropped if it is rare.
+    may_gain = F.expr("has_aside_a AND has_aside_b")
+    candidates = _count_pairs(rows, columns, ["basket", "row", "column"], "has_aside")
+    candidates = stage(candidates.where(may_gain | (F.col("shared") >= min_shared)), "candidates")
 
     # A basket set aside by one item of a pair counts if it also holds the other.
     with_aside = (
-        candidates.join(set_aside.toDF("item_a", "aside_a"), "item_a", "left")
-        .join(set_aside.toDF("item_b", "aside_b"), "item_b", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("aside_a", "aside_b")})
+        candidates.where(may_gain)
+        .join(set_aside.toDF("item_a", "aside_a"), "item_a")
+        .join(set_aside.toDF("item_b", "aside_b"), "item_b")
     )
     confirmed = (
         with_aside.withColumn("basket", F.explode(F.array_union("aside_a", "aside_b")))
@@ -84,4 +93,5 @@ def _count_with_large_baskets(members: DataFrame, min_shared: int, tile_size: in
         .join(in_large, ["basket", "item"], "left_semi")
         .selectExpr("item_a", "item_b", "1L AS shared")
     )
-    return candidates.unionByName(confirmed).groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))
+    counted = candidates.select(*confirmed.columns).unionByName(confirmed)
+    return counted.groupBy("item_a", "item_b").agg(F.sum("shared").alias("shared"))

@@ -25,9 +25,8 @@ def _report(name: str, spark: SparkSession, folder: str, **arguments) -> DataFra
 
 
 def _tfa_records(spark: SparkSession, folder: str, record_type: str, *details: str) -> DataFrame:
-    view = tfa.tfa_detail_view(*fact_and_periods(spark, folder))
+    records = tfa.tfa_detail_view(*fact_and_periods(spark, folder), record_types=[record_type])
     figures = ("customer_count", "tfa_revenue", "tfa_cogs", "tfa_gp", "tfa_gp_per_day")
-    records = view.where(view.record_type == record_type)
     return records.select("period_label", "period_month", *tfa.GRAINS[record_type], *figures, *details)
 
 

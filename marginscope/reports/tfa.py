@@ -5,6 +5,8 @@ A placement is one month's tool lines of one account in one region, taken togeth
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,11 +65,13 @@ def tfa_detail_view(
     bands: tuple[int, int] = (LARGE_COST, MAJOR_COST),
     lookback_months: int = NEW_CUSTOMER_MONTHS,
     tool_category: str = TOOL_CATEGORY,
+    record_types: Collection[str] = tuple(GRAINS),
 ) -> DataFrame:
     """Three breakdowns of each report month's agreement costs in one table, told apart by ``record_type``.
 
     GL_CATEGORY covers everything supplied under agreements. PLACEMENT_SEGMENT bands the placements by size.
     LARGE_PLACEMENT lists the ``top_n`` costliest large ones, whose account is new if it got no tools in the lookback.
+    Earlier months are read only if that is among the ``record_types``.
     """
     supplies = (
         fact.where(periods.in_either() & F.col("is_tfa"))
@@ -88,16 +92,19 @@ def tfa_detail_view(
     )
     records = (
         supplies.select("*", placement_segment(bands), F.explode(counts_towards).alias("record_type"))
-        .where(has_values("record_type"))
+        .where(F.col("record_type").isin(*record_types))
         .groupBy("record_type", "period_month", *own_dimensions)
         .agg(measures.customer_count(), *measures.sums(*_AMOUNTS))
     )
-    # Each category and segment is alone in its list, so the limit only cuts the placements.
-    lists = ["record_type", "period_month", "gl_code", "placement_segment"]
-    listed = top_per_group(records, lists, ascending(_COSTLIEST_FIRST), max(top_n, 1))
-
-    repeats = _repeat_customers(fact, periods, lookback_months, tool_category)
-    return with_period_frame(listed.join(repeats, ["period_month", "parentname"], "left"), fact, periods).select(
+    if LARGE_PLACEMENT in record_types:
+        # Each category and segment is alone in its list, so the limit only cuts the placements.
+        lists = ["record_type", "period_month", "gl_code", "placement_segment"]
+        listed = top_per_group(records, lists, ascending(_COSTLIEST_FIRST), max(top_n, 1))
+        repeats = _repeat_customers(fact, periods, lookback_months, tool_category)
+        records = listed.join(repeats, ["period_month", "parentname"], "left")
+    else:
+        records = records.withColumn("is_repeat", F.lit(None))
+    return with_period_frame(records, fact, periods).select(
         "record_type",
         "period_label",
         "period_month",

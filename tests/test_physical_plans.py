@@ -9,10 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginscope import reports
+from marginscope.analytics.cube import margin_cube
+from marginscope.operators import cooccurrence
+from marginscope.operators.filters import among_months, near_ids
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.reports import ReportPeriods
+from marginscope.saved import saved_queries
 from marginscope.sources import MonthlyTable, Tables
-from tests.support import final_plan
+from marginscope.sources.scratch import stage
+from tests.support import final_plan, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +83,48 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, configure):
     sizes = rows.groupBy("k").agg(F.count("*").alias("size"))
     assert "skew=true" not in final_plan(rows.join(sizes, "k", "left").agg(F.max("text"), F.max("size")))
     assert "skew=true" in final_plan(lookup_join(rows, sizes, ["k"]).agg(F.max("text"), F.max("size")))
+
+
+def plan_as_run(spark, data_dir, name: str) -> str:
+    return final_plan(saved_queries()[name](spark, str(data_dir / "sf0.001"))).partition("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", ["settings_with_row_counts", "tfa_gl_costs", "tfa_placement_segments"])
+def test_only_the_report_months_are_scanned(spark, data_dir, name):
+    scans = re.findall(r"FileScan.*margin_fact.*PushedFilters: (.*)", plan_as_run(spark, data_dir, name))
+    assert 0 < len(scans) <= 2
+    assert all("2026-01" in scan and "2026-02" in scan and "2025" not in scan for scan in scans)
+
+
+def test_no_search_is_tried_on_a_line(spark, data_dir):
+    assert not re.search("LIKE|Contains", plan_as_run(spark, data_dir, "account_history_requests"))
+
+
+def test_the_cube_sorts_nothing(tables):
+    assert not re.search("Sort|Window", final_plan(margin_cube(tables.fact)))
+
+
+def test_thousands_of_asked_months_still_prune(spark, stored):
+    asked = spark.range(3000).selectExpr("if(id < 2000, format_string('%04d-01', id + 27), string(id))")
+    months = rows_of(stored.where(among_months(asked)).select("period_month").distinct())
+    assert {month for (month,) in months if re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month)} == {
+        f"{year}-01" for year in (2024, 2025, 2026)
+    }
+
+
+def test_one_old_id_does_not_widen_the_search_to_all_history(spark):
+    is_near = near_ids(table_of(spark, [(3,), (9_990,), (9_999,), (None,)], "id long"), "id")
+    assert rows_of(spark.range(10_000).where(is_near)) == [(n,) for n in (3, *range(9_990, 10_000))]
+
+
+def test_one_large_basket_does_not_get_the_rare_pairs_of_others_stored(spark, monkeypatch):
+    stored = {}
+
+    def stage_and_note(rows, purpose):
+        stored[purpose] = stage(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(cooccurrence, "stage", stage_and_note)
+    ring = [(basket, item % 200) for basket in range(200) for item in (basket, basket + 1)]
+    lines = table_of(spark, [*ring, *((-1, item) for item in range(6))], "basket long, item long")
+    assert cooccurrence.frequent_pairs(lines, min_shared=2, tile_size=4).count() == stored["candidates"].count() == 5
