@@ -13,9 +13,10 @@ from marginscope.functions.months import is_valid_month, month_of
 from marginscope.functions.scopes import CHANNELS, has_values
 from marginscope.operators.filters import calendar_months
 from marginscope.operators.joins import lookup_join
-from marginscope.operators.shaping import with_report_names
+from marginscope.operators.shaping import union_all, with_report_names
 from marginscope.sources import Tables
 from marginscope.sources.ledger import current_lines
+from marginscope.sources.scratch import stage
 
 _FLAGS = ("is_tfa", "is_service", "is_period_crossover")
 
@@ -118,23 +119,28 @@ def ledger_faults(tables: Tables) -> DataFrame:
     """Per month and fault, the current ledger lines that would enter the margin table unattributed or misattributed.
 
     Building the table never rejects a line: an unknown id only leaves columns null, and any agreement id makes a line
-    TFA. This is the check to run before a merge. A line is counted under each fault that it has.
+    TFA. This is the check to run before a merge. A line is counted under each fault that it has. An agreement fits
+    only if it is known to: a missing holder, account, start or sale date is a fault.
     """
     agreements = tables.agreements.selectExpr("*", "true AS has_agreement").withColumnRenamed("parentname", "holder")
     lines = (
         lookup_join(current_lines(tables.changes), top_parents(tables.accounts), ["account_id"])
         .join(tables.products.selectExpr("product_id", "true AS has_product"), "product_id", "left")
         .join(tables.branches.selectExpr("branch_id", "true AS has_branch"), "branch_id", "left")
-        .join(agreements, "agreement_id", "left")
     )
+    # Most lines have no agreement, and would all meet on the null key.
+    lines = stage(lines, "ledger-lines")
+    under_agreement = lines.where(has_values("agreement_id")).join(agreements, "agreement_id", "left")
+    lines = union_all([under_agreement, lines.where(F.isnull("agreement_id"))])
     tests = {
         "UNKNOWN_ACCOUNT": "status IS NULL",
         "ACCOUNT_IN_LOOP": "status = 'LOOP'",
         "UNKNOWN_PRODUCT": "has_product IS NULL",
         "UNKNOWN_BRANCH": "has_branch IS NULL",
         "UNKNOWN_AGREEMENT": "agreement_id IS NOT NULL AND has_agreement IS NULL",
-        "AGREEMENT_OF_OTHER_ACCOUNT": "holder != parentname",
-        "OUTSIDE_AGREEMENT_TERM": "txn_date < start_date OR txn_date > end_date",
+        "AGREEMENT_OF_OTHER_ACCOUNT": "has_agreement AND (holder = parentname) IS NOT TRUE",
+        "AGREEMENT_WITHOUT_START": "has_agreement AND start_date IS NULL",
+        "OUTSIDE_AGREEMENT_TERM": "has_agreement AND (txn_date IS NULL OR txn_date < start_date OR txn_date > end_date)",
     }
     faults = F.array(*(F.when(F.expr(test), fault) for fault, test in tests.items()))
     faulty = lines.withColumn("fault", F.explode(faults)).where(has_values("fault"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.analytics import (
     accounts,
+    allocation,
     audit,
     cube,
     explanations,
@@ -299,3 +300,9 @@ def approx_best_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def margin_change_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """The five slices that best explain the change in blended margin."""
     return explanations.explain_margin_change(*fact_and_periods(spark, folder))
+
+
+@saved_query
+def tfa_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account's products earn after their share of its agreement costs."""
+    return allocation.allocate_tfa_costs(fact_in(spark, folder))

@@ -68,8 +68,10 @@ FROM (
         if(p.product_id IS NULL, 'UNKNOWN_PRODUCT', NULL),
         if(b.branch_id IS NULL, 'UNKNOWN_BRANCH', NULL),
         if(l.agreement_id IS DISTINCT FROM t.agreement_id, 'UNKNOWN_AGREEMENT', NULL),
-        if(a.parentname <> t.parentname, 'AGREEMENT_OF_OTHER_ACCOUNT', NULL),
-        if(txn_date NOT BETWEEN start_date AND end_date, 'OUTSIDE_AGREEMENT_TERM', NULL)
+        if(t.agreement_id NOTNULL AND coalesce(a.parentname <> t.parentname, true), 'AGREEMENT_OF_OTHER_ACCOUNT', NULL),
+        if(t.agreement_id NOTNULL AND start_date IS NULL, 'AGREEMENT_WITHOUT_START', NULL),
+        if(t.agreement_id NOTNULL AND (txn_date IS NULL OR txn_date NOT BETWEEN start_date AND end_date),
+           'OUTSIDE_AGREEMENT_TERM', NULL)
     ]) AS fault
     FROM {LATEST_CHANGES} l
     LEFT JOIN ({ACCOUNT_TOP_PARENT}) a ON a.account_id = l.account_id

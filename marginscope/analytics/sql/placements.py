@@ -108,3 +108,23 @@ WHERE is_tfa AND NOT EXISTS (
 )
 GROUP BY parentname, gl_code
 """
+
+TFA_COST_ALLOCATION = f"""
+WITH costs AS (
+    SELECT parentname, (-100 * coalesce(sum({GP}), 0))::HUGEINT AS cents FROM margin_fact WHERE is_tfa GROUP BY ALL
+), bought AS (
+    SELECT parentname, item_sn2, sum(sales_amt) AS revenue, coalesce(sum({GP}), 0) AS gp
+    FROM margin_fact WHERE {ORDER} AND parentname IS NOT NULL GROUP BY ALL
+), claims AS (
+    SELECT bought.*, coalesce(costs.cents, 0) AS cost, abs(cost) * (100 * revenue)::HUGEINT AS claim,
+           (100 * sum(revenue) OVER (PARTITION BY parentname))::HUGEINT AS whole
+    FROM bought LEFT JOIN costs USING (parentname)
+), allocated AS (
+    SELECT parentname, item_sn2, 'PRODUCT' AS kind, revenue, gp, sign(cost) * (claim // whole + (
+               row_number() OVER (PARTITION BY parentname ORDER BY claim % whole DESC, item_sn2)
+               <= abs(cost) - sum(claim // whole) OVER (PARTITION BY parentname))::INT) AS cents
+    FROM claims
+    UNION ALL SELECT parentname, NULL, 'UNALLOCATED', 0, 0, cents FROM costs ANTI JOIN bought USING (parentname)
+)
+SELECT * EXCLUDE cents, cents::DECIMAL(30, 0) * 0.01 AS allocated_cost, gp - allocated_cost AS net_gp FROM allocated
+"""
