@@ -9,11 +9,11 @@ from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from marginscope.plans import fact_build, maintenance, nightly, requests
+from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests
 from marginscope.plans.extract_load import ExtractStore
-from marginscope.reports import REPORT_NAMES, ReportArguments, catalog, run_report
+from marginscope.reports import REPORT_NAMES, ReportArguments, bindings, catalog, run_report
 from marginscope.saved import saved_queries
 from marginscope.session import build_session
 from marginscope.sources import MonthlyTable, Tables
@@ -25,19 +25,23 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
-    spark = build_session(args.master)
     try:
-        result = args.command(Tables(spark, args.input, args.absent, **dict(args.table)), args)
+        execute(argv)
     except (ValueError, AnalysisException) as problem:
         print(f"marginscope: {problem}", file=sys.stderr)
         return 2
+    return 0
+
+
+def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> None:
+    """Run one command line, on the given session or else on a new one."""
+    args = _parser().parse_args(argv)
+    result = args.command(Tables(spark or build_session(args.master), args.input, args.absent, **dict(args.table)), args)
     if result is not None and args.save:
         write_json_records(result, args.save)
     elif result is not None:
         for row in to_json_lines(result).toLocalIterator():
             print(row.value)
-    return 0
 
 
 def report(tables: Tables, args: Arguments) -> DataFrame:
@@ -55,8 +59,13 @@ def query(tables: Tables, args: Arguments) -> DataFrame:
 
 def sql(tables: Tables, args: Arguments) -> DataFrame:
     """Run a statement over margin_fact, report_control and the reporting views."""
-    catalog.publish_views(tables)
-    return catalog.run_sql(tables.spark, args.statement, dict(args.value))
+    values = dict(map(bindings.parse_binding, args.value))
+    # Only what the statement may name is opened, so the other inputs need not exist.
+    mentioned = " ".join([args.statement, *args.value]).lower()
+    catalog.register_tables(tables, [name for name in ("margin_fact", "report_control") if name in mentioned])
+    if views := [name for name in catalog.VIEWS if name in mentioned]:
+        catalog.publish_views(tables, views)
+    return catalog.run_sql(tables.spark, args.statement, values)
 
 
 def answer_requests(tables: Tables, args: Arguments) -> DataFrame:
@@ -84,6 +93,22 @@ def merge(tables: Tables, args: Arguments) -> DataFrame:
     return maintenance.merge_changes(tables, MonthlyTable(tables.spark, args.output))
 
 
+def close_month(tables: Tables, args: Arguments) -> DataFrame:
+    """Take in ledger_changes and fact_extract, and then advance the report months."""
+    return month_close.close_month(tables, args.output, args.current, args.comparison)
+
+
+def audit_trail(tables: Tables, args: Arguments) -> None:
+    """Store every version of every line in ledger_changes, with its effect on revenue and GP."""
+    line_history.store_line_history(tables, args.output)
+
+
+def unused_folders(tables: Tables, args: Arguments) -> None:
+    """List the folders of a stored table that no longer hold any of its rows."""
+    for folder in MonthlyTable(tables.spark, args.output).unused_folders():
+        print(folder)
+
+
 def remove_repeats(tables: Tables, args: Arguments) -> DataFrame:
     """Store margin_fact with one row per line."""
     return maintenance.remove_repeats(tables.fact, MonthlyTable(tables.spark, args.output))
@@ -126,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, command: Callable, output: str | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        sub.add_argument("--input", help="folder of <table>.parquet, or table:<database>")
+        sub.add_argument("--input", help="folder of <table>.parquet, table:<database> or warehouse:[<schema>]")
         sub.add_argument("--table", **assignments, metavar="NAME=LOCATION", help="read one table from elsewhere")
         sub.add_argument("--absent", nargs="+", default=[], metavar="COLUMN", help="columns that the input lacks")
         sub.add_argument("--save", metavar="FOLDER", help="write the result to this new folder instead of printing it")
@@ -150,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add("sql", sql)
     sub.add_argument("statement")
-    sub.add_argument("--value", **assignments, metavar="NAME=TEXT", help="bind a :NAME marker")
+    about = f"bind a :NAME marker; the type is one of {', '.join(bindings.TYPES)}"
+    sub.add_argument("--value", action="append", default=[], metavar="NAME[:TYPE]=VALUE", help=about)
 
     add("requests", answer_requests, "folder for the answers").add_argument("--today", type=date.fromisoformat)
     sub = add("nightly", run_nightly, "folder of the dated bundles")
@@ -162,6 +188,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, help="time of the last refresh")
     add("merge", merge, stored)
     add("remove-repeats", remove_repeats, stored)
+    add("unused-folders", unused_folders, "folder of any stored table")
+    add("audit-trail", audit_trail, "folder of the stored trail")
+    sub = add("close-month", close_month, "folder of the closed tables")
+    for option in ("--current", "--comparison"):
+        sub.add_argument(option, required=True, metavar="yyyy-MM", help="the report month from now on")
     sub = add("import-warehouse", import_warehouse, stored)
     sub.add_argument("source", help="the table's name in the warehouse")
     sub.add_argument("--month", action="append", help="yyyy-MM; may be repeated")

@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from marginscope import cli
 from marginscope.functions import measures
 from marginscope.functions.scopes import is_goods
-from marginscope.plans import fact_build, maintenance, nightly, requests
+from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests
 from marginscope.plans.extract_load import ExtractStore
 from marginscope.saved import AS_OF, fact_in, output_or_scratch, saved_query
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.json_records import read_json_records, write_json_records
+from marginscope.sources.schemas import ID, TEXT, schema_of
+
+RECENT_LARGE_LINES_BY_ITEM = """
+    SELECT period_month, item_sn2, count(*) AS row_count, sum(sales_amt) AS revenue, sum(sales_amt - cogs_amt) AS gp
+    FROM margin_fact
+    WHERE period_month >= date_format(add_months(:today, -:months), 'yyyy-MM') AND sales_amt >= :least_amount
+      AND is_tfa = :under_agreement AND contains(item_sn2, :code) AND (:region IS NULL OR price_branch_region = :region)
+    GROUP BY period_month, item_sn2
+    ORDER BY revenue DESC, period_month, item_sn2
+    LIMIT :row_limit
+"""
 
 
 @saved_query
@@ -84,3 +97,40 @@ def report_json_export(spark: SparkSession, folder: str, output: str | None = No
     path = output_or_scratch(spark, output, "export")
     write_json_records(report, path)
     return read_json_records(spark, path, report.schema)
+
+
+@saved_query
+def month_close_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Close February 2026, and show the published margin summary after each stage."""
+    output = output_or_scratch(spark, output, "month-close")
+    summaries = month_close.close_month(Tables(spark, folder), output, "2026-03", "2026-02")
+    return summaries.drop("revenue_per_day", "gp_per_day", "core_gp_per_day")
+
+
+@saved_query
+def ledger_line_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the audit trail of the ledger's changes, and list what each did to revenue and GP."""
+    trail = line_history.store_line_history(Tables(spark, folder), output_or_scratch(spark, output, "audit-trail"))
+    effects = ("action", "revenue_change", "gp_change")
+    return trail.select("change_id", "line_id", "version", "valid_from", "valid_to", *effects)
+
+
+@saved_query
+def command_line_sql(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run a statement with typed values through the command line, and read its JSON answer back."""
+    values = (
+        f"today:date={AS_OF}",
+        "months:integer=6",
+        "least_amount:decimal=99.50",
+        "under_agreement:boolean=false",
+        "code:text=04",
+        "region:null",
+        "row_limit:integer=50",
+    )
+    path = output_or_scratch(spark, output, "answer")
+    options = ["--input", folder, "--save", path, *(f"--value={value}" for value in values)]
+    cli.execute(["sql", RECENT_LARGE_LINES_BY_ITEM, *options], spark)
+
+    money = DecimalType(38, 2)
+    answer = schema_of(period_month=TEXT, item_sn2=TEXT, row_count=ID, revenue=money, gp=money)
+    return read_json_records(spark, path, answer).select(*(F.col(field.name).cast(field.dataType) for field in answer))

@@ -123,3 +123,46 @@ SELECT period_month, parentname, count(*) AS row_count, sum(sales_amt)::TEXT AS
        max(txn_date)::TEXT AS last_sale, 6::BIGINT AS key_count
 FROM margin_fact WHERE {GOODS} GROUP BY period_month, parentname
 """
+
+COMMAND_LINE_SQL = f"""
+SELECT period_month, item_sn2, count(*) AS row_count, sum(sales_amt) AS revenue, sum({GP}) AS gp
+FROM margin_fact WHERE period_month >= '2025-09' AND sales_amt >= 99.50 AND NOT is_tfa AND contains(item_sn2, '04')
+GROUP BY ALL ORDER BY revenue DESC, period_month, item_sn2 LIMIT 50
+"""
+
+LEDGER_LINE_HISTORY = f"""
+SELECT change_id, line_id, row_number() OVER line AS version, changed_at AS valid_from,
+       lead(changed_at) OVER line AS valid_to,
+       if(coalesce(lag(lives) OVER line, loaded_rows > 0, false),
+          if(lives, 'CORRECTED', 'DELETED'), if(lives, 'CREATED', 'IGNORED')) AS action,
+       revenue - coalesce(lag(revenue) OVER line, loaded_revenue, 0) AS revenue_change,
+       gp - coalesce(lag(gp) OVER line, loaded_gp, 0) AS gp_change
+FROM (
+    SELECT DISTINCT change_id, line_id, changed_at, change_type <> 'D' AS lives,
+           if(lives, coalesce(sales_amt, 0), 0) AS revenue, if(lives, coalesce({GP}, 0), 0) AS gp
+    FROM ledger_changes
+) LEFT JOIN (
+    SELECT line_id, count(*) AS loaded_rows, sum(sales_amt) AS loaded_revenue, sum({GP}) AS loaded_gp
+    FROM margin_fact GROUP BY ALL
+) USING (line_id)
+WINDOW line AS (PARTITION BY line_id ORDER BY change_id)
+"""
+
+_SUMMED = "period_month, txn_date, sales_amt, cogs_amt, is_tfa, is_service, is_period_crossover"
+_CLOSE_STAGES = [("opening", "old_months"), ("merged", "old_months"), ("closed", "old_months"), ("closed", "new_months")]
+_STAGE_SUMMARIES = " UNION ALL ".join(
+    f"""SELECT {stage}::BIGINT AS stage, * EXCLUDE (revenue_per_day, gp_per_day, core_gp_per_day)
+    FROM (WITH margin_fact AS (FROM {lines}), report_control AS (FROM {months}) {reports.MARGIN_SUMMARY_VIEW})"""
+    for stage, (lines, months) in enumerate(_CLOSE_STAGES)
+)
+
+MONTH_CLOSE_RUN = f"""
+WITH opening AS MATERIALIZED (FROM margin_fact), old_months AS MATERIALIZED (FROM report_control),
+merged AS MATERIALIZED (
+    SELECT {_SUMMED} FROM opening ANTI JOIN ledger_changes USING (line_id)
+    UNION ALL SELECT {_SUMMED} FROM ({MATERIALIZE_FACT})
+),
+closed AS MATERIALIZED (FROM merged UNION ALL SELECT {_SUMMED} FROM ({LOAD_FACT_EXTRACT}) WHERE status = 'LOADED'),
+new_months AS (SELECT '2026-03' AS current_period, '2026-02' AS comparison_period)
+{_STAGE_SUMMARIES}
+"""

@@ -38,7 +38,8 @@ UNWANTED_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPan
 
 
 def compare_with_statement(spark, folder: str, name: str) -> None:
-    result = QUERIES[name](spark, folder)
+    # A close publishes views of its own, which the queries that run beside it must not see.
+    result = QUERIES[name](spark.newSession() if name == "month_close_run" else spark, folder)
     assert_matches_sql(result, folder, STATEMENTS[name], name in ORDERED)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
