@@ -2,34 +2,14 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from marginscope.analytics import queries
 from marginscope.analytics.sql import accounts, firms
+from tests.losses import survives_lost_shuffles
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def vanishing_shuffles(spark):
-    """Make Spark forget all shuffle output three times, as it does when the executor that holds it is lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def forget() -> None:
-        for _ in range(3):
-            if not finished.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
-@pytest.mark.usefixtures("vanishing_shuffles")
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
@@ -41,4 +21,4 @@ def vanishing_shuffles(spark):
 def test_lost_shuffle_output_is_recomputed(spark, data_dir, configure, query, statement):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     folder = str(data_dir / "sf0.1")
-    assert_matches_sql(query(spark, folder), folder, statement)
+    assert survives_lost_shuffles(spark, lambda: assert_matches_sql(query(spark, folder), folder, statement))
