@@ -139,7 +139,8 @@ def plan_mix(
     layout = stage(layout.select(*sized.columns, F.expr("running_size - size AS offset")), "layout")
 
     quotas = _quotas(sources, block_words)
-    slots = _fill_slots(_shard_counts(quotas, shard_blocks, seed), quotas, block_words, seed)
+    # Slots grow out of a few counts. Unless they are staged, the planner takes them to be as few and broadcasts them.
+    slots = stage(_fill_slots(_shard_counts(quotas, shard_blocks, seed), quotas, block_words, seed), "slots")
     return Mix(docs, sources, layout, slots, block_words)
 
 
