@@ -73,7 +73,7 @@ class Mix:
         )
 
     def blocks(self) -> DataFrame:
-        """The ``slots`` with their ``text``, its words joined by blanks, and the ``doc_ids`` and ``doc_words`` in it."""
+        """The ``slots`` with their words joined by blanks as ``text``, and the ``doc_ids`` and ``doc_words`` in it."""
         texts = latest_per_key(self.docs.select(row_key().alias("key"), "text"), ["key"], ["key"])
         words = self.layout.join(texts, "key").withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
         piece = F.struct("start", "doc_id", (F.col("stop") - F.col("start")).alias("size"), "piece")

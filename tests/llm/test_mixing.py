@@ -31,7 +31,7 @@ def test_the_report_meets_the_targets(spark, corpus):
 
 
 def test_the_permutation_is_one_for_any_size_and_depends_on_its_key(spark):
-    indexes = spark.sql("SELECT size, explode(sequence(0, size - 1)) AS i FROM VALUES (1L), (2), (7), (1000) AS t(size)")
+    indexes = table_of(spark, [(size, i) for size in (1, 2, 7, 1000) for i in range(size)], "size long, i long")
     rows = rows_of(indexes.select("size", "i", *(permuted(F.col("i"), F.col("size"), F.lit(key)) for key in (1, 2))))
     for column in (2, 3):
         assert sorted((row[0], row[column]) for row in rows) == sorted(row[:2] for row in rows)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from marginscope.llm import queries
@@ -48,5 +49,12 @@ def test_the_report_equals_a_real_tokenizer(spark, corpus, model):
 
 
 def test_a_column_of_the_same_name_is_replaced(spark, model):
-    counted = count_tokens(documents_of(spark, [None, "the"]).selectExpr("*", "'mine' AS n_tokens", "1 AS other"), model)
+    docs = documents_of(spark, [None, "the"]).selectExpr("*", "'mine' AS n_tokens", "1 AS other")
+    counted = count_tokens(docs, model)
     assert rows_of(counted.orderBy("doc_id")) == [(0, None, 0, 1), (1, "the", 1, 1)]
+
+
+def test_counts_under_a_merge_vocabulary_come_close_to_its_own(data_dir, model):
+    texts = [text for (text,) in rows_in(str(data_dir / "sf0.001"), "documents", "text")]
+    merges = SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)))
+    assert sum(map(model.count, texts)) == pytest.approx(sum(map(len, merges.encode(texts))), rel=0.03)
