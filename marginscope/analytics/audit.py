@@ -132,6 +132,7 @@ def ledger_faults(tables: Tables) -> DataFrame:
     lines = stage(lines, "ledger-lines")
     under_agreement = lines.where(has_values("agreement_id")).join(agreements, "agreement_id", "left")
     lines = union_all([under_agreement, lines.where(F.isnull("agreement_id"))])
+    outside_term = "txn_date IS NULL OR txn_date < start_date OR txn_date > end_date"
     tests = {
         "UNKNOWN_ACCOUNT": "status IS NULL",
         "ACCOUNT_IN_LOOP": "status = 'LOOP'",
@@ -140,7 +141,7 @@ def ledger_faults(tables: Tables) -> DataFrame:
         "UNKNOWN_AGREEMENT": "agreement_id IS NOT NULL AND has_agreement IS NULL",
         "AGREEMENT_OF_OTHER_ACCOUNT": "has_agreement AND (holder = parentname) IS NOT TRUE",
         "AGREEMENT_WITHOUT_START": "has_agreement AND start_date IS NULL",
-        "OUTSIDE_AGREEMENT_TERM": "has_agreement AND (txn_date IS NULL OR txn_date < start_date OR txn_date > end_date)",
+        "OUTSIDE_AGREEMENT_TERM": f"has_agreement AND ({outside_term})",
     }
     faults = F.array(*(F.when(F.expr(test), fault) for fault, test in tests.items()))
     faulty = lines.withColumn("fault", F.explode(faults)).where(has_values("fault"))

@@ -36,7 +36,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> None:
     """Run one command line, on the given session or else on a new one."""
     args = _parser().parse_args(argv)
-    result = args.command(Tables(spark or build_session(args.master), args.input, args.absent, **dict(args.table)), args)
+    tables = Tables(spark or build_session(args.master), args.input, args.absent, **dict(args.table))
+    result = args.command(tables, args)
     if result is not None and args.save:
         write_json_records(result, args.save)
     elif result is not None:

@@ -22,9 +22,11 @@ _MAY_HOLD_BARE_NUMBER = rf":{_BLANKS}[-0-9]"
 # Everything up to the next number outside a string, and then that number, provided it stands where a value may end.
 _NEXT_BARE_NUMBER = rf'\G((?:{_SKIPPED_STRING}|[^"0-9-]++)*+)({_NUMBER})(?={_BLANKS}[,}}])'
 
-# JSON's grammar: for what is expected and the token that comes, what is expected instead, innermost first. Expected are
-# the (r)oot or the (z) end; an (o)bject's first key, a (k)ey, a (c)olon, a (v)alue or (m)ore members; an (a)rray's first
-# element, an (e)lement or the (n)ext comma. A token is its first character, or 0 for any bare value.
+# JSON's grammar: for what is expected and the token that comes, what is expected instead, innermost first.
+#   At the top:   r the root object, z the end
+#   In an object: o its first key, k a key, c a colon, v a value, m more members
+#   In an array:  a its first element, e an element, n the next comma
+# A token is its first character, or 0 for any bare value.
 _GRAMMAR = {
     "r{": "oz",
     **{'o"': "c", 'k"': "c", "c:": "v", "m,": "k", "n,": "e"},
@@ -48,7 +50,8 @@ def with_values_as_text(text: Column, longest_key: int) -> Column:
 
 
 def _with_numbers_quoted(flat: Column) -> Column:
-    return F.when(flat.rlike(_MAY_HOLD_BARE_NUMBER), F.regexp_replace(flat, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(flat)
+    quoted = F.regexp_replace(flat, _NEXT_BARE_NUMBER, '$1"$2"')
+    return F.when(flat.rlike(_MAY_HOLD_BARE_NUMBER), quoted).otherwise(flat)
 
 
 def _with_long_keys_emptied(flat: Column, longest_key: int) -> Column:
@@ -57,7 +60,7 @@ def _with_long_keys_emptied(flat: Column, longest_key: int) -> Column:
 
 
 def _with_nested_values_quoted(text: Column) -> Column:
-    """The reader will not look inside the quotes, so an object with nested values is checked here. Null if it is broken."""
+    """The reader will not look inside the quotes, so such an object is checked here, and is null if it is broken."""
 
     def quote_nested(tokens: Column) -> Column:
         def piece(cuts: Column, number: Column) -> Column:

@@ -134,7 +134,7 @@ def _spans(months: DataFrame, span: int) -> DataFrame:
 
 
 def _cases(accounts: DataFrame, supplies: DataFrame, months: list[int], span: int) -> DataFrame:
-    """For each of the months, the accounts that were ``placed`` in it and all that can stand comparison, idle or not."""
+    """For each month, the accounts that were ``placed`` in it and all that can stand comparison, idle or not."""
     placed = supplies.where("placed").select("parentname", "month", "placed")
     untouched = F.coalesce(F.col("first_touched") > F.col("month") + span, F.lit(True))
     return (

@@ -149,11 +149,11 @@ WINDOW line AS (PARTITION BY line_id ORDER BY change_id)
 """
 
 _SUMMED = "period_month, txn_date, sales_amt, cogs_amt, is_tfa, is_service, is_period_crossover"
-_CLOSE_STAGES = [("opening", "old_months"), ("merged", "old_months"), ("closed", "old_months"), ("closed", "new_months")]
+_STAGES = [("opening", "old_months"), ("merged", "old_months"), ("closed", "old_months"), ("closed", "new_months")]
 _STAGE_SUMMARIES = " UNION ALL ".join(
     f"""SELECT {stage}::BIGINT AS stage, * EXCLUDE (revenue_per_day, gp_per_day, core_gp_per_day)
     FROM (WITH margin_fact AS (FROM {lines}), report_control AS (FROM {months}) {reports.MARGIN_SUMMARY_VIEW})"""
-    for stage, (lines, months) in enumerate(_CLOSE_STAGES)
+    for stage, (lines, months) in enumerate(_STAGES)
 )
 
 MONTH_CLOSE_RUN = f"""

@@ -32,7 +32,7 @@ def followup_job(fact: DataFrame, output: str, followup_days: int = 30) -> Strea
     """Keep, for each day on which an account got tools, its orders of the following days, whichever arrives first.
 
     Joining the two streams would hold every order line forever and pair it with every placement. Here the only state
-    is a stored table of totals per account and day. A batch appends its own, and the follow-ups are read from their sums.
+    is a stored table of totals per account and day. A batch appends its own; follow-ups are read from their sums.
     """
 
     def totals_of(lines: DataFrame) -> DataFrame:

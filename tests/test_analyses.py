@@ -159,7 +159,8 @@ def test_only_flagged_and_dated_lines_cross_over(check):
     lines = [sale("2026-01-31", period_month="2026-02", is_period_crossover=flag) for flag in (True, False, None)]
     lines.append(sale(None, period_month="2026-02", is_period_crossover=True))
     expected = [("2026-01", 0.0, 100.0, 0, 1), ("2026-02", 400.0, 300.0, 1, 0)]
-    check(queries.crossover_restatement, "period_month booked_revenue restated_revenue rows_out rows_in", expected, lines)
+    columns = "period_month booked_revenue restated_revenue rows_out rows_in"
+    check(queries.crossover_restatement, columns, expected, lines)
 
 
 def test_a_line_is_underpriced_strictly_below_80_percent_or_its_cost(check):

@@ -81,7 +81,8 @@ def test_the_help_says_what_each_saved_query_returns(capsys):
 
 
 def test_bound_values_keep_their_types(run):
-    values = ["a:integer=-7", "b:decimal=0.10", "c:boolean=false", "d:date=2026-03-10", "e=04", "f:null", "g:text=x=':a"]
+    values = ["a:integer=-7", "b:decimal=0.10", "c:boolean=false", "d:date=2026-03-10"]
+    values += ["e=04", "f:null", "g:text=x=':a"]
     statement = "SELECT :a + 1 AS a, :b AS b, NOT :c AS c, date_add(:d, 1) AS d, :e AS e, :f IS NULL AS f, :g AS g"
     assert run("sql", statement, *(f"--value={value}" for value in values)) == [
         {"A": -6, "B": "0.10", "C": True, "D": "2026-03-11", "E": "04", "F": True, "G": "x=':a"}
@@ -89,7 +90,8 @@ def test_bound_values_keep_their_types(run):
 
 
 @pytest.mark.parametrize(
-    "value", ["n:integer=1.5", f"n:integer={2**63}", "n:decimal=NaN", "n:boolean=no", "n:date=2026-02-30", "n:real=1", "n"]
+    "value",
+    ["n:integer=1.5", f"n:integer={2**63}", "n:decimal=NaN", "n:boolean=no", "n:date=2026-02-30", "n:real=1", "n"],
 )
 def test_a_value_that_does_not_fit_its_type_is_rejected_before_the_statement_runs(spark, capsys, value):
     assert main(["sql", "SELECT raise_error('ran'), :n", "--value", value]) == 2

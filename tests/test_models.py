@@ -258,8 +258,8 @@ def test_every_placement_is_measured_or_counted_under_a_reason(spark, data_dir):
     rows = queries.tfa_incremental_profit(spark, folder).collect()
     _, [(accounts, placements, cost)] = duckdb_rows(
         folder,
-        """SELECT count(DISTINCT parentname) FILTER (is_tool), count(DISTINCT (parentname, period_month)) FILTER (is_tool),
-                  sum(cogs_amt - sales_amt)
+        """SELECT count(DISTINCT parentname) FILTER (is_tool),
+                  count(DISTINCT (parentname, period_month)) FILTER (is_tool), sum(cogs_amt - sales_amt)
            FROM (SELECT *, gl_code = 'FASTENER TOOLS' AS is_tool FROM margin_fact WHERE is_tfa)""",
     )
     assert rows[0].placed_accounts == accounts

@@ -209,11 +209,11 @@ def test_randomly_damaged_records_are_broken_exactly_when_they_are_no_json(spark
             return False
 
     rng, payloads = random.Random(1), []
-    for whole in ('{"a": [1, {"b": null, "c": []}, "]\\""], "d": {}}', '{"a key that is not a known one": -1.5, "e": "["}'):
+    for whole in ('{"a": [1, {"b": null, "c": []}, "]\\""], "d":{}}', '{"a key longer than any known": -1.5, "e":"["}'):
         for _ in range(600):
             at = rng.randrange(len(whole))
             payloads.append(whole[:at] + rng.choice(["", *'{}[]",:\\ 0e-\x0c']) + whole[at + rng.randint(0, 2) :])
-    judged = parse_extract(table_of(spark, [(text, is_object(text)) for text in payloads], "payload string, ok boolean"))
+    judged = parse_extract(table_of(spark, zip(payloads, map(is_object, payloads)), "payload string, ok boolean"))
     assert rows_of(judged.where("ok != (status = 'LOADED')"), "payload") == []
 
 
