@@ -52,7 +52,7 @@ _SHARDS = """
     stretches array<struct<anchor: bigint, first: int, size: int>>
 """
 _SPANS = "key string, start long, stop long"
-_SPANS_AND_RUNS = f"{_SPANS}, anchor long, parts long, passage binary, offsets binary"
+_SPANS_AND_RUNS = f"{_SPANS}, shard long, anchor long, parts long, passage binary, offsets binary"
 _SPANS_AND_DIGESTS = f"{_SPANS}, anchor long, part long, digests binary, keys array<string>, starts array<bigint>"
 
 _DIGEST_BYTES = 16
@@ -114,7 +114,7 @@ def _search_shards(shards: DataFrame, window: int, fan_in: int) -> DataFrame:
 
 
 def _merge_by_anchor(runs: DataFrame, window: int) -> DataFrame:
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("key", "start"), "parts"))
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("shard", "key", "start"), "parts"))
     grouped = runs.withColumns({"group": group, "size": F.length("offsets")})
     grouped = grouped.repartition("group").sortWithinPartitions("group")
     return map_batches(grouped, _SPANS_AND_DIGESTS, partial(_merge_windows, window=window))
@@ -168,7 +168,7 @@ class _IndexedShard:
     """What a shard's suffix array says about its windows."""
 
     def __init__(self, row: pa.StructScalar, window: int):
-        self.window = window
+        self.number, self.window = row["shard"].as_py(), window
         self.data = np.frombuffer(zstandard.decompress(row["compressed"].as_py()), np.uint8)
         self.bounds = bounds_of(row["lengths"].values.to_numpy())
         chunks, self.owner_keys, starts = row["owners"].values.sort(by="chunk").flatten()
@@ -214,6 +214,7 @@ class _IndexedShard:
         return {
             "key": self.owner_keys.take(owners),
             "start": self.owner_starts[owners] + firsts[sent] - self.bounds[chunks],
+            "shard": np.full(len(sent), self.number),
             "anchor": anchor[sent],
             "parts": parts[sent],
             "passage": binary_array(self.data[spread(firsts[sent], lengths)], bounds_of(lengths)),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections.abc import Mapping
 from functools import cached_property
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -62,8 +64,8 @@ class UnigramCounter:
         # Matches come by end and longest first, so keeping only strictly better paths applies the tie rule.
         matches = self._pieces.iter(text)
         if not self._characters.issuperset(text):
-            unknown = [(end, (0, self._unknown_score)) for end, c in enumerate(text) if c not in self._characters]
-            matches = sorted([*matches, *unknown], key=lambda match: match[0])
+            unknown = ((end, (0, self._unknown_score)) for end, c in enumerate(text) if c not in self._characters)
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
         # The empty path sits at index -1.
         scores, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
         last_unknown = None
