@@ -65,7 +65,7 @@ def run_nightly(spark: SparkSession, source: str | Tables, output: str, run_date
 def _complete(bundle: SharedPath, fact: DataFrame, run_date: date) -> None:
     spark = fact.sparkSession
     settings = (bundle / "_settings.json").read_json()
-    periods = ReportPeriods.fixed(settings["current_period"], settings["comparison_period"])
+    periods = ReportPeriods.fixed(settings["current_period"], settings["comparison_period"]).with_days_counted(fact)
 
     def publish(name: str) -> int:
         if not (bundle / name).exists():

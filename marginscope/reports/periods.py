@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marginscope.sources.schemas import REPORT_CONTROL
+from marginscope.sources.scratch import stage
 
 CURRENT = "CURRENT"
 COMPARISON = "COMPARISON"
@@ -39,6 +40,7 @@ class ReportPeriods:
 
     current: Column
     comparison: Column
+    known_frame: DataFrame | None = None
 
     @classmethod
     def fixed(cls, current: str | None, comparison: str | None) -> ReportPeriods:
@@ -55,6 +57,10 @@ class ReportPeriods:
         """The months that the control table names whenever a query runs, which fails if it then has several rows."""
         return cls(control.select("current_period").scalar(), control.select("comparison_period").scalar())
 
+    def with_days_counted(self, fact: DataFrame) -> ReportPeriods:
+        """The same months with their selling days counted now, once for any number of reports on ``fact``."""
+        return replace(self, known_frame=stage(period_frame(fact, self), "period-frame"))
+
     def in_current(self) -> Column:
         return F.col("period_month") == self.current
 
@@ -86,6 +92,8 @@ def selling_days() -> Column:
 
 def period_frame(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Label, month and number of selling days of each period that has rows; at most two rows."""
+    if periods.known_frame is not None:
+        return periods.known_frame
     return periods.label(fact.where(periods.in_either()).groupBy("period_month").agg(selling_days()))
 
 
