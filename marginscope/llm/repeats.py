@@ -55,6 +55,8 @@ _SPANS = "key string, start long, stop long"
 _SPANS_AND_RUNS = f"{_SPANS}, shard long, anchor long, parts long, passage binary, offsets binary"
 _SPANS_AND_DIGESTS = f"{_SPANS}, anchor long, part long, digests binary, keys array<string>, starts array<bigint>"
 
+# The second merge is divided this many times as finely as the first, so that even one busy anchor fills all tasks.
+_SLICES_PER_PART = 16
 _DIGEST_BYTES = 16
 _HASHED_BYTES = 2**18
 _MERGED_BYTES = 2**23
@@ -233,7 +235,7 @@ def _merge_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[C
 
         rows = np.flatnonzero(distinct & (parts[run] > 1))
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, windows[rows])), ">u8").reshape(-1, 2)
-        part = (digests[:, 1] >> 1).astype(np.int64) % parts[run[rows]]
+        part = (digests[:, 1] >> 1).astype(np.int64) % (_SLICES_PER_PART * parts[run[rows]])
         order = np.lexsort((digests[:, 1], digests[:, 0], part, anchor[run[rows]], group[run[rows]]))
         rows, digests, part = rows[order], digests[order], part[order]
         edges = run_bounds(group[run[rows]], anchor[run[rows]], part)
