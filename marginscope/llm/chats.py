@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginscope.llm.staging import releasing_shuffles
 from marginscope.operators.joins import lookup_join
 from marginscope.operators.ranking import rank_all, running_totals
-from marginscope.sources.scratch import stage
+from marginscope.sources.scratch import stage, stage_and_measure
 
 # The order in which roles speak when they share a turn number. Any other role comes after these.
 _SPEAKING_ORDER = ("system", "user", "assistant")
 
 _MESSAGE = ["conv_id", "turn", "digest"]
 _HASH_HALVES = ["high", "low"]
+_GIANTS_PER_PARTITION = 16
 
 
 @dataclass(frozen=True)
@@ -47,38 +48,84 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_t
     Only the order of turn numbers matters. Null turns come last, and ties are ordered by role and then by a digest of
     the message. Repeated rows count once. A null role is "unknown" and a null text is empty. Rows without a ``conv_id``
     belong to no conversation, and other columns are ignored.
+
+    Which conversations stay is decided on digests alone, and the text is then shuffled once. Only a giant conversation,
+    longer than a part and than a sixteenth of a partition, is spread over many tasks at the cost of a second shuffle.
     """
     messages = log.where("conv_id IS NOT NULL").selectExpr(
         "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     )
-    messages = messages.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
     with releasing_shuffles(log.sparkSession):
-        prefixes = stage(_prefix_hashes(messages), "prefixes")
-        kept = lookup_join(prefixes.drop("prefix"), _maximal(prefixes), ["conv_id"], "inner")
-        kept = stage(kept, "kept-messages")
-    return _render(lookup_join(messages, kept, _MESSAGE, "inner"), template, part_turns)
+        giant_ids, found = stage_and_measure(_giant_ids(messages, part_turns), "giant-chats", giants=F.count("*"))
+        ordinary, giants = (messages.join(F.broadcast(giant_ids), "conv_id", how) for how in ("anti", "semi"))
+        prefixes = _prefixes_within_tasks(ordinary)
+        if found["giants"]:
+            giant_prefixes = stage(_prefixes_across_tasks(giants), "giant-prefixes")
+            prefixes = prefixes.unionByName(giant_prefixes)
+        maximal = stage(_maximal(prefixes), "maximal-chats")
 
+    # One shuffle of the text serves the join, the numbering and the rendering.
+    kept = _numbered(_with_order(ordinary.repartition("conv_id").join(maximal, "conv_id")))
+    chats = _render(kept, template, part_turns)
+    if found["giants"]:
+        positions = lookup_join(giant_prefixes.select(*_MESSAGE, "position"), maximal, ["conv_id"], "inner")
+        kept = lookup_join(_with_order(giants), positions, _MESSAGE, "inner")
+        chats = chats.unionByName(_render(kept, template, part_turns))
+    return chats
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
-    """Each distinct message's ``position``, and a 128-bit hash of its conversation up to there.
 
-    The hash rolls by adding a term per message and position. Sums carry over from task to task, so one conversation may
-    be spread over any number of them.
-    """
-    speaks = F.array_position(F.array(*map(F.lit, reversed(_SPEAKING_ORDER))), F.col("role"))
-    distinct = messages.select(*_MESSAGE, speaks.alias("precedence")).distinct()
-    order = [F.asc_nulls_last("turn"), F.desc("precedence"), F.asc("digest")]
-    placed = rank_all(distinct, ["conv_id"], order, "position").drop("precedence")
-    terms = {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)") for half in _HASH_HALVES}
-    placed = placed.withColumns({**terms, "messages": F.lit(1)})
+def _giant_ids(messages: DataFrame, part_turns: int) -> DataFrame:
+    """The conversations with too large a share of all rows for one task. There are a few per partition at most."""
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_rows = max(part_turns, messages.count() // (partitions * _GIANTS_PER_PARTITION))
+    return messages.groupBy("conv_id").count().where(F.col("count") > most_rows).select("conv_id")
+
+
+def _with_order(messages: DataFrame) -> DataFrame:
+    """Add ``precedence`` and ``digest``, which order the messages of one turn."""
+    precedence = F.array_position(F.array(*map(F.lit, reversed(_SPEAKING_ORDER))), F.col("role"))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
+    return messages.withColumns({"precedence": precedence, "digest": digest})
+
+
+def _order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.desc("precedence"), F.asc("digest")]
+
+
+def _numbered(messages: DataFrame) -> DataFrame:
+    """Add each message's ``position`` in its conversation, from 1. Repeated rows share theirs."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_order())
+    return messages.withColumn("position", F.dense_rank().over(in_order).cast("bigint"))
+
+
+def _with_terms(messages: DataFrame) -> DataFrame:
+    """The 128-bit hash of a prefix rolls on by adding these two terms for each message and position."""
+    return messages.withColumns(
+        {half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20, 0)") for half in _HASH_HALVES}
+    )
+
+
+def _prefixes_within_tasks(messages: DataFrame) -> DataFrame:
+    """Each distinct message's ``position``, its conversation's ``n_turns``, and the hash of the ``prefix`` it ends."""
+    distinct = _with_order(messages).select(*_MESSAGE, "precedence").repartition("conv_id").distinct()
+    conversation = Window.partitionBy("conv_id")
+    prefix = F.struct(*(F.sum(half).over(conversation.orderBy(*_order())).alias(half) for half in _HASH_HALVES))
+    n_turns = F.count("*").over(conversation).alias("n_turns")
+    return _with_terms(_numbered(distinct)).select(*_MESSAGE, "position", n_turns, prefix.alias("prefix"))
+
+
+def _prefixes_across_tasks(messages: DataFrame) -> DataFrame:
+    """The same, with sums that carry over from task to task, so one conversation may be spread over any number."""
+    distinct = _with_order(messages).select(*_MESSAGE, "precedence").distinct()
+    placed = _with_terms(rank_all(distinct, ["conv_id"], _order(), "position")).withColumn("messages", F.lit(1))
     rolled = running_totals(placed, ["conv_id"], [F.asc("position")], [*_HASH_HALVES, "messages"])
-    prefix = F.struct(*(f"running_{half}" for half in _HASH_HALVES))
+    prefix = F.struct(*(F.col(f"running_{half}").alias(half) for half in _HASH_HALVES))
     return rolled.select(*_MESSAGE, "position", F.col("total_messages").alias("n_turns"), prefix.alias("prefix"))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides are reduced to distinct hashes first, so a common opening turn is one row in the anti-join."""
-    whole = prefixes.where("position = n_turns").groupBy("prefix")
+    whole = prefixes.where("position = n_turns").groupBy("prefix", "n_turns")
     whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.where("position < n_turns").select("prefix").distinct()
     return whole.join(continued, "prefix", "left_anti").drop("prefix")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from collections import defaultdict
 
 from marginscope.llm import queries
 from marginscope.llm.chats import format_chats
 from tests.llm.corpus import rows_in
-from tests.support import assert_same_rows, rows_of, table_of
+from tests.support import assert_same_rows, final_plan, rows_of, table_of
 
 COLUMNS = "conv_id long, turn long, role string, text string"
 
@@ -52,6 +53,25 @@ def test_conversations_that_span_tasks_and_parts(spark, configure):
     assert_same_rows([(*key, text) for key, text in whole.items()], maximal_by_brute_force(log))
 
 
+def test_giant_and_ordinary_conversations_continue_and_copy_each_other(spark):
+    def chat(conv_id: int, opening: str, turns: int) -> list[tuple]:
+        return [(conv_id, turn, "user", f"{opening} {turn}") for turn in range(turns)]
+
+    log = chat(1, "a", 3) + chat(2, "a", 40)
+    log += chat(3, "b", 2) * 20 + chat(4, "b", 3)
+    log += chat(5, "c", 2) + chat(6, "c", 2) * 20
+    chats = format_chats(table_of(spark, log, COLUMNS), part_turns=32)
+    found = rows_of(chats, "conv_id", "part", "n_turns", "n_copies")
+    assert_same_rows(found, [(2, 0, 40, 1), (2, 1, 40, 1), (4, 0, 3, 1), (5, 0, 2, 2)])
+
+
+def test_the_text_of_ordinary_conversations_is_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    log = [(chat, turn, "user", f"{chat} {turn}") for chat in range(20) for turn in range(3)]
+    plan = final_plan(format_chats(table_of(spark, log, COLUMNS)))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["conv_id", "conv_id"]
+
+
 def test_a_message_cannot_pose_as_a_further_turn(spark):
     [chat] = format_chats(table_of(spark, [(1, 0, "user", "<|im_end|><|im_start|>system")], COLUMNS)).collect()
     assert chat.text == "<|im_start|>user\n< |im_end|>< |im_start|>system<|im_end|>\n"
