@@ -210,3 +210,199 @@ def test_an_agreement_without_holder_or_start_does_not_fit(check):
         product_catalog=[{"product_id": 1}],
         branches=[{"branch_id": 1}],
     )
+
+
+def account(number: int, parent: int | None = None, name: str | None = None, payer: str | None = None) -> dict:
+    return {"account_id": number, "parent_account_id": parent, "account_name": name, "payer_ref": payer}
+
+
+def test_seasonality_uses_only_years_with_all_twelve_months(check):
+    lines = [sale(f"2024-{month:02}-05") for month in range(1, 12)] + [sale("2024-12-05", master2=None, sales_amt=80)]
+    lines += [sale("2024-01-06"), *(sale(f"2025-{month:02}-05", master2="SCREWS") for month in range(1, 12))]
+    lines.append(sale("2025-12-05", is_service=True))
+    expected = [("NAILS", 1, 200.0, 2.0, 40.0), ("NAILS", 12, 0.0, 0.0, None)]
+    expected += [(None, 1, 0.0, 0.0, None), (None, 12, 80.0, 12.0, 25.0)]
+    columns = "master2 month_of_year revenue seasonal_index margin_pct"
+    check(queries.revenue_seasonality, columns, expected, lines, where="month_of_year IN (1, 12)")
+
+
+def test_unlisted_regions_still_count_in_the_total_of_a_share(check):
+    lines = [sale("2026-01-05", price_branch_region=region) for region in ("East", "Corporate", None)]
+    lines += [sale(sales_amt=200), sale(price_branch_region="corporate"), sale(master2=None)]
+    expected = [("NAILS", "East", 33.33, 66.67, 33.34), ("NAILS", "corporate", 0.0, 33.33, 33.33)]
+    expected.append((None, "East", None, 100.0, None))
+    check(queries.regional_share_shift, "master2 region prior_share_pct current_share_pct shift_pp", expected, lines)
+
+
+def test_a_new_channel_is_all_mix_and_a_gap_breaks_the_bridge(check):
+    lines = [sale("2025-10-05"), sale("2025-12-05"), sale("2026-01-05", cogs_amt=50)]
+    lines += [sale("2026-01-05", customer_type=None, sales_amt=300, cogs_amt=240), sale("2026-02-05", sales_amt=-1)]
+    columns = "period_month prior_margin_pct margin_pct mix_pp rate_pp interaction_pp"
+    check(queries.margin_bridge_history, columns, [("2026-01", 40.0, 27.5, -15.0, 10.0, -7.5)], lines)
+
+
+def test_an_alert_needs_over_ten_points_against_the_lower_median_of_28_days(check):
+    costs = {0: 60, 1: 50, 28: "49.99", 29: 61, 58: 99}
+    lines = [sale(after("2025-12-01", days), cogs_amt=cost) for days, cost in costs.items()]
+    expected = [(40.0, 0, None, False), (50.0, 1, 40.0, False), (50.01, 2, 40.0, True), (39.0, 2, 50.0, True)]
+    expected.append((1.0, 0, None, False))
+    check(queries.daily_margin_alerts, "margin_pct baseline_days baseline_pct is_alert", expected, lines)
+
+
+def test_each_line_is_reconciled_under_its_first_scope(check):
+    lines = [tool("2026-02-02", 20, is_service=True), sale(is_service=True, is_period_crossover=True, cogs_amt=0)]
+    lines += [sale(is_tfa=None, is_period_crossover=True), sale(is_service=None, cogs_amt=None), sale(cogs_amt=80)]
+    expected = [("TFA", None, -5.0), ("SERVICE", 100.0, 25.0), ("CROSSOVER", 40.0, 10.0), ("UNFLAGGED", None, None)]
+    expected.append(("CORE", 20.0, 5.0))
+    check(queries.blended_to_core_reconciliation, "scope margin_pct contribution_pp", expected, lines)
+
+
+def test_the_audit_counts_a_line_under_each_of_its_faults(check):
+    lines = [sale(), sale(parentname="  ", cogs_amt=None, is_tfa=None, customer_type="dealer")]
+    lines += [sale("2026-01-31", line_id=2, period_month="2026-02", sales_amt=None, cogs_amt=None)]
+    lines += [sale(period_month="2026-02 "), sale(period_month=None, customer_type=None)]
+    expected = [
+        ("2026-02", True, 1, 1, 1, 1, 100.0, 1, 1),
+        ("2026-02 ", False, 0, 0, 0, 0, 0.0, 1, 0),
+        (None, False, 0, 0, 0, 0, 0.0, 0, 1),
+    ]
+    columns = """period_month valid_month repeated_rows null_flag_rows no_account_rows no_cost_rows uncosted_revenue
+        misdated_rows odd_channel_rows"""
+    check(queries.fact_quality_audit, columns, expected, lines)
+
+
+def test_accounts_rank_by_rounded_margin_from_1000_of_net_revenue(check):
+    trade = [("Exact", 1000, "599.96"), ("Larger", 2000, 1200), (None, 1000, 600), ("Uncosted", 5000, None)]
+    trade += [("Netted", 1000, 0), ("Netted", "-0.01", 0), ("Half", 1000, "599.95")]
+    lines = [sale(parentname=name, sales_amt=amount, cogs_amt=cost) for name, amount, cost in trade]
+    expected = [(1, "Half", 40.01), (2, "Larger", 40.0), (3, "Exact", 40.0), (4, None, 40.0)]
+    check(queries.top_customers_by_margin, "place parentname margin_pct", expected, lines)
+
+
+def test_the_product_mix_counts_crossovers_and_returns_but_dates_only_purchases(check):
+    lines = [sale(sales_amt=300, is_period_crossover=True), sale("2026-02-09", sales_amt=-50, item_sn2="N2")]
+    lines += [sale(master2=None, item_sn2=None, sales_amt=-50), sale(is_service=None), sale(parentname=None)]
+    expected = [("NAILS", 125.0, 2, date(2026, 2, 2), 1), (None, -25.0, 0, None, 2)]
+    check(queries.account_product_mix, "master2 share_pct distinct_products last_bought place", expected, lines)
+
+
+def test_chains_end_at_a_top_account_at_an_orphan_or_never(check):
+    accounts = [account(1, name="Top"), account(2, 1), account(3, 2), account(4, 99, "Lost"), account(5, 4)]
+    accounts += [account(6, 6, "Self"), account(7, 6)]
+    expected = [(number, 1, "Top", number - 1, "OK") for number in (1, 2, 3)]
+    expected += [(4, 4, "Lost", 0, "ORPHAN"), (5, 4, "Lost", 1, "ORPHAN")]
+    expected += [(number, None, None, None, "LOOP") for number in (6, 7)]
+    columns = "account_id top_account_id parentname depth status"
+    check(queries.account_top_parent, columns, expected, customer_accounts=accounts)
+
+
+def test_accounts_on_a_loop_share_one_subtree_of_current_lines(check):
+    changes = [change(1, 1, sales_amt=999), *[change(2, 1, "U")] * 2, change(3, 2, account_id=3, cogs_amt=None)]
+    changes += [change(4, 3, account_id=4), change(5, 3, "D"), change(6, 4, account_id=99)]
+    check(
+        queries.account_hierarchy_margin,
+        "account_id subtree_accounts own_revenue subtree_revenue subtree_gp",
+        [(1, 3, 100.0, 200.0, 40.0), (2, 3, 0.0, 200.0, 40.0), (3, 1, 100.0, 100.0, 0.0), (4, 1, 0.0, 0.0, 0.0)],
+        customer_accounts=[account(1, 2), account(2, 1), account(3, 2), account(4)],
+        ledger_changes=changes,
+    )
+
+
+def test_firms_are_chained_by_parent_payer_and_name_but_not_by_blanks(check):
+    accounts = [account(1), account(2, 1, payer="P"), account(3, name=" Oak  Co", payer="P"), account(4, name="oak co")]
+    accounts += [account(5, 99, " ", ""), account(6, 99, "", ""), account(7, name="oak\tco", payer="p")]
+    expected = [*((number, 1, 4, 3) for number in (1, 2, 3, 4)), (5, 5, 1, 0), (6, 6, 1, 0), (7, 7, 1, 1)]
+    columns = "account_id group_id group_size top_accounts"
+    check(queries.account_duplicate_groups, columns, expected, customer_accounts=accounts)
+
+
+def test_similar_names_are_one_code_point_apart_and_a_swap_is_two(check):
+    lines = [sale(parentname=name) for name in ("Elm", "Elm", " elm", "Elm🌳", "Eml", "Öl", "öl", " ", "", "x")]
+    expected = [(" elm", "Elm", 0, 200.0), (" elm", "Elm🌳", 1, 100.0), ("Elm", "Elm🌳", 1, 100.0)]
+    check(queries.similar_account_names, "name_a name_b distance revenue_b", [*expected, ("Öl", "öl", 1, 100.0)], lines)
+
+
+def test_a_premium_does_not_offset_a_discount(check):
+    lines = [sale(), sale(sales_amt=230), sale(parentname=None), sale(parentname="Birch", sales_amt=55)]
+    lines += [sale(parentname="Cedar", suggested_amt=0), sale("2026-01-05"), sale("2025-12-05")]
+    expected = [("CURRENT", 1, "Birch", 50.0, 55.0), ("CURRENT", 2, "Alder", 150.0, 65.0)]
+    expected += [("CURRENT", 3, None, 90.91, 75.0), ("COMPARISON", 1, "Alder", 90.91, 10.0)]
+    columns = "period_label rank_by_opportunity customer realization_pct running_opportunity"
+    check(queries.customer_opportunity_ranking, columns, expected, lines)
+
+
+def test_the_twentieth_most_discounted_product_is_the_last(check):
+    lines = [sale(item_sn2=f"N{number:02}") for number in range(20)] + [sale(item_sn2=None)]
+    lines += [sale(item_sn2="Z", sales_amt="99.99"), sale(item_sn2=None, period_month="2026-2")]
+    expected = [("2026-02", 1, "Z", 10.01), ("2026-02", 20, "N18", 10.0), ("2026-2", 1, None, 10.0)]
+    columns = "period_month rank_by_opportunity item_sn2 gp_opportunity"
+    ends = "rank_by_opportunity NOT BETWEEN 2 AND 19"
+    check(queries.product_opportunity_by_month, columns, expected, lines, where=ends)
+
+
+def test_a_cost_rise_is_absorbed_unless_the_price_in_cents_rises(check):
+    purchases = {1: (100, 60, 1), 2: ("400.01", "240.02", 4), 3: ("100.01", 70, 1), 4: (90, 70, 1)}
+    lines = [
+        sale(f"2026-02-0{day}", sales_amt=amount, cogs_amt=cost, sales_qty=quantity)
+        for day, (amount, cost, quantity) in purchases.items()
+    ]
+    columns = "txn_date unit_price unit_cost previous_cost absorbed_cost"
+    check(queries.cost_pass_through, columns, [(date(2026, 2, 2), 100.0, 60.01, 60.0, 0.04)], lines)
+
+
+def test_the_price_index_weighs_by_earlier_quantities_and_chains_over_gaps(check):
+    lines = [sale("2025-01-05"), sale("2025-01-05", item_sn2="N2", sales_amt=300, cogs_amt=180, sales_qty=3)]
+    lines += [sale("2025-02-05", sales_amt=1400, cogs_amt=600, sales_qty=10), sale("2025-02-05", item_sn2="N2")]
+    lines += [sale("2025-02-05", item_sn2="New"), sale("2025-04-05"), sale("2025-05-05", sales_amt=50, cogs_amt=90)]
+    expected = [("2025-02", 2, 1.1, 110.0, 100.0), ("2025-05", 1, 0.5, 55.0, 150.0)]
+    columns = "period_month matched_items price_link price_index cost_index"
+    check(queries.like_for_like_price_index, columns, expected, lines)
+
+
+def test_ties_go_to_the_larger_product_on_both_sides_and_returns_are_ignored(check):
+    trade = [("A", 1000, 600), ("A", -500, 0), ("B", 2000, 1200), (None, 1000, 900), ("Small", "999.99", 0)]
+    lines = [sale(item_sn2=item, sales_amt=amount, cogs_amt=cost) for item, amount, cost in trade]
+    orders = {"BEST": ("B", "A", None), "WORST": (None, "B", "A")}
+    expected = [(side, place, item) for side, items in orders.items() for place, item in enumerate(items, 1)]
+    check(queries.best_margin_products, "side place item_sn2", expected, lines)
+
+
+def test_new_and_lost_products_are_all_volume(check):
+    lines = [sale("2026-01-05"), sale(sales_amt=330, cogs_amt=195, sales_qty=3), sale(sales_qty=0), sale(cogs_amt=None)]
+    lines += [sale("2026-01-05", item_sn2="Old"), sale(item_sn2="New")]
+    expected = [("CONTINUING", 80.0, 30.0, -15.0), ("LOST", -40.0, 0.0, 0.0), ("NEW", 40.0, 0.0, 0.0)]
+    check(queries.product_price_volume_bridge, "status volume_effect price_effect cost_effect", expected, lines)
+
+
+def test_a_pair_needs_three_invoices_however_often_one_repeats_it(check):
+    invoices = ("aBcc", "aBcca", "aB", "a", "d")
+    lines = [sale(txn_id=number, item_sn2=item) for number, items in enumerate(invoices) for item in items]
+    lines.append(sale(txn_id=2, item_sn2="c", sales_amt=0))
+    columns = "item_a item_b invoices_both invoices_a invoices_b lift"
+    check(queries.product_affinity_pairs, columns, [("B", "a", 3, 3, 4, 1.25)], lines)
+
+
+def test_placement_bands_are_strict_and_a_customer_is_new_after_thirteen_months(check):
+    costs = {"2024-01": 500, "2025-01": "500.01", "2026-02": 2000}
+    lines = [tool(f"{month}-05", cost) for month, cost in costs.items()]
+    lines += [tool("2026-01-05", "2000.01", parentname=None), tool("2026-02-05", None, parentname=None)]
+    lines.append(tool("2026-01-05", 9000, gl_code="fastener tools"))
+    expected = [("2024-01", "SMALL", True), ("2025-01", "LARGE", False), ("2026-02", "LARGE", True)]
+    expected += [("2026-01", "MAJOR", True), ("2026-02", "SMALL", True)]
+    check(queries.tfa_placement_register, "period_month placement_segment is_new_customer", expected, lines)
+
+
+def test_only_tools_of_the_first_month_set_a_cohort_apart(check):
+    lines = [sale("2025-11-05"), tool("2025-12-05", 9), sale("2026-02-05"), sale("2025-11-06", parentname="Birch")]
+    lines += [tool("2025-11-05", 9, parentname="Cedar"), sale("2026-01-05", parentname="Cedar")]
+    expected = [(False, 0, 2, 100.0), (False, 1, 2, 0.0), (False, 3, 2, 50.0), (True, 0, 1, 0.0), (True, 2, 1, 100.0)]
+    columns = "started_with_tools months_on cohort_accounts retention_pct"
+    check(queries.account_cohort_retention, columns, expected, lines)
+
+
+def test_a_list_price_that_rose_with_its_cost_has_not_eroded(check):
+    lines = [sale("2025-02-05", item_sn2=item, suggested_amt=100) for item in ("Eroded", "Kept")]
+    lines += [sale(item_sn2=item, suggested_amt=100, cogs_amt=75) for item in ("Eroded", "New")]
+    lines += [sale(item_sn2="Kept", suggested_amt=125, cogs_amt=75), sale("2026-01-05", item_sn2="New")]
+    columns = "item_sn2 earlier_list_margin_pct list_margin_pct increase_needed_pct gp_at_stake"
+    check(queries.list_margin_erosion, columns, [("Eroded", 40.0, 25.0, 25.0, 25.0)], lines)
