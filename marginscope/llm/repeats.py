@@ -9,13 +9,16 @@ A window is a string of ``min_bytes`` bytes. The work has three steps, each stag
    array is divided into one run per stretch, only the runs of one anchor meet, and those whose anchor no other shard
    has stay at home. The cost is linear in the corpus, where searching every shard in every other would be quadratic.
 
-An anchor with many runs is merged in several parts. The parts' distinct windows then meet in a second merge, divided
-by window, in which a 128-bit digest stands for each.
+An anchor with many runs is merged in several parts. The parts' distinct windows then meet in a tree of further merges,
+divided into slices by a 128-bit digest that stands for each window. Every merge takes a bounded number of runs, so even
+a window that all texts share never gathers in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -53,9 +56,11 @@ _SHARDS = """
 """
 _SPANS = "key string, start long, stop long"
 _SPANS_AND_RUNS = f"{_SPANS}, shard long, anchor long, parts long, passage binary, offsets binary"
-_SPANS_AND_DIGESTS = f"{_SPANS}, anchor long, part long, digests binary, keys array<string>, starts array<bigint>"
+_SPANS_AND_DIGESTS = f"""
+    {_SPANS}, anchor long, part long, parts long, slice long, digests binary, keys array<string>, starts array<bigint>
+"""
 
-# The second merge is divided this many times as finely as the first, so that even one busy anchor fills all tasks.
+# Later merges are divided this many times as finely as the first, so that even one busy anchor fills all tasks.
 _SLICES_PER_PART = 16
 _DIGEST_BYTES = 16
 _HASHED_BYTES = 2**18
@@ -74,14 +79,22 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**18
     """
     if not 0 < 2 * min_bytes <= shard_bytes <= MAX_SYMBOLS:
         raise ValueError(f"min_bytes must be positive, and shard_bytes between twice that and {MAX_SYMBOLS}")
-    with (
-        releasing_shuffles(docs.sparkSession),
-        staged_briefly(_shards(docs, min_bytes, shard_bytes), "shards") as shards,
-        staged_briefly(_search_shards(shards, min_bytes, fan_in), "runs") as within,
-        staged_briefly(_merge_by_anchor(within.where("stop IS NULL"), min_bytes), "merged") as across,
-    ):
-        found = [within, across, _merge_parts(across.where("stop IS NULL"), min_bytes)]
-        found = [step.where("stop IS NOT NULL").select("key", "start", "stop") for step in found]
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    with releasing_shuffles(docs.sparkSession), ExitStack() as tables:
+
+        def staged(frame: DataFrame, purpose: str) -> DataFrame:
+            return tables.enter_context(staged_briefly(frame, purpose))
+
+        shards = staged(_shards(docs, min_bytes, shard_bytes), "shards")
+        within = staged(_search_shards(shards, min_bytes, fan_in), "runs")
+        steps = [within, _merge_by_anchor(within.where("stop IS NULL"), min_bytes)]
+        most_parts = within.agg(F.max("parts")).first()[0] or 1
+        while most_parts > 1:
+            steps[-1] = staged(steps[-1], "merged")
+            steps.append(_merge_parts(steps[-1].where("stop IS NULL"), min_bytes, fan_in))
+            most_parts = math.ceil(most_parts / fan_in)
+        found = [step.where("stop IS NOT NULL").select("key", "start", "stop") for step in steps]
         spans = stage(merged_per_key(union_all(found)), "spans")
     marked = keyed_rows(docs).join(spans, "key", "left")
     spans_or_none = F.coalesce("spans", F.array().cast(SPANS_TYPE))
@@ -116,16 +129,20 @@ def _search_shards(shards: DataFrame, window: int, fan_in: int) -> DataFrame:
 
 
 def _merge_by_anchor(runs: DataFrame, window: int) -> DataFrame:
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("shard", "key", "start"), "parts"))
-    grouped = runs.withColumns({"group": group, "size": F.length("offsets")})
+    dealt = runs.withColumn("part", F.pmod(F.xxhash64("shard", "key", "start"), "parts")).drop("shard")
+    grouped = dealt.withColumns({"group": F.xxhash64("anchor", "part"), "size": F.length("offsets")})
     grouped = grouped.repartition("group").sortWithinPartitions("group")
     return map_batches(grouped, _SPANS_AND_DIGESTS, partial(_merge_windows, window=window))
 
 
-def _merge_parts(runs: DataFrame, window: int) -> DataFrame:
-    grouped = runs.withColumns({"group": F.xxhash64("anchor", "part"), "size": F.size("starts")})
+def _merge_parts(runs: DataFrame, window: int, fan_in: int) -> DataFrame:
+    """One level of the tree: slice by slice, every ``fan_in`` parts of an anchor become one."""
+    joined = runs.drop("key", "start", "stop").withColumns(
+        {"part": F.expr(f"part div {fan_in}"), "parts": F.expr(f"(parts + {fan_in - 1}) div {fan_in}")}
+    )
+    grouped = joined.withColumns({"group": F.xxhash64("anchor", "part", "slice"), "size": F.size("starts")})
     grouped = grouped.repartition("group").sortWithinPartitions("group")
-    return map_batches(grouped, _SPANS, partial(_merge_digests, window=window))
+    return map_batches(grouped, _SPANS_AND_DIGESTS, partial(_merge_digests, window=window))
 
 
 def _cut_chunks(batches: Iterable[pa.RecordBatch], window: int, chunk_bytes: int) -> Iterator[Columns]:
@@ -226,7 +243,7 @@ class _IndexedShard:
 
 def _merge_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for runs in whole_groups(batches, "group", "size", _MERGED_BYTES // window):
-        group, sizes, start, anchor, parts = (runs[c].to_numpy() for c in ("group", "size", "start", "anchor", "parts"))
+        group, sizes, start, parts = (runs[name].to_numpy() for name in ("group", "size", "start", "parts"))
         (passages, bounds), (offsets, _) = text_buffer(runs["passage"]), text_buffer(runs["offsets"])
         run = np.repeat(np.arange(len(runs)), sizes)
         windows, starts = sliding_window_view(passages, window)[bounds[run] + offsets], start[run] + offsets
@@ -235,26 +252,42 @@ def _merge_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[C
 
         rows = np.flatnonzero(distinct & (parts[run] > 1))
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, windows[rows])), ">u8").reshape(-1, 2)
-        part = (digests[:, 1] >> 1).astype(np.int64) % (_SLICES_PER_PART * parts[run[rows]])
-        order = np.lexsort((digests[:, 1], digests[:, 0], part, anchor[run[rows]], group[run[rows]]))
-        rows, digests, part = rows[order], digests[order], part[order]
-        edges = run_bounds(group[run[rows]], anchor[run[rows]], part)
-        yield {
-            "anchor": anchor[run[rows[edges[:-1]]]],
-            "part": part[edges[:-1]],
-            "digests": binary_array(digests.ravel().view(np.uint8), edges * _DIGEST_BYTES),
-            "keys": list_array(runs["key"].take(run[rows]), edges),
-            "starts": list_array(starts[rows], edges),
-        }
+        run = run[rows]
+        slices = (digests[:, 1] >> 1).astype(np.int64) % (_SLICES_PER_PART * parts[run])
+        yield _digest_runs(runs, run, slices, digests, runs["key"].take(run), starts[rows])
 
 
 def _merge_digests(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[Columns]:
     for runs in whole_groups(batches, "group", "size", _MERGED_BYTES // (4 * _DIGEST_BYTES)):
+        group, sizes, slices, parts = (runs[name].to_numpy() for name in ("group", "size", "slice", "parts"))
         digests = text_buffer(runs["digests"])[0].reshape(-1, _DIGEST_BYTES)
-        repeated, _ = merge_runs(digests, runs["size"].to_numpy(), runs["group"].to_numpy())
-        keys = runs["keys"].flatten().filter(repeated).dictionary_encode()
-        starts = runs["starts"].flatten().to_numpy()[repeated]
-        yield _window_spans(keys.dictionary, keys.indices.to_numpy(), starts, window)
+        keys, starts = runs["keys"].flatten(), runs["starts"].flatten().to_numpy()
+        repeated, distinct = merge_runs(digests, sizes, group)
+        owners = keys.filter(repeated).dictionary_encode()
+        yield _window_spans(owners.dictionary, owners.indices.to_numpy(), starts[repeated], window)
+
+        rows = np.flatnonzero(distinct & np.repeat(parts > 1, sizes))
+        run = np.repeat(np.arange(len(runs)), sizes)[rows]
+        yield _digest_runs(runs, run, slices[run], digests[rows].view(">u8"), keys.take(rows), starts[rows])
+
+
+def _digest_runs(
+    runs: pa.RecordBatch, run: np.ndarray, slices: np.ndarray, digests: np.ndarray, keys: pa.Array, starts: np.ndarray
+) -> Columns:
+    """Sort windows into one run per anchor, part and slice. ``run`` says in which of the merged ``runs`` each came."""
+    anchor, part, parts = (runs[name].to_numpy()[run] for name in ("anchor", "part", "parts"))
+    order = np.lexsort((digests[:, 1], digests[:, 0], slices, part, anchor))
+    edges = run_bounds(anchor[order], part[order], slices[order])
+    firsts = order[edges[:-1]]
+    return {
+        "anchor": anchor[firsts],
+        "part": part[firsts],
+        "parts": parts[firsts],
+        "slice": slices[firsts],
+        "digests": binary_array(digests[order].ravel().view(np.uint8), edges * _DIGEST_BYTES),
+        "keys": list_array(keys.take(order), edges),
+        "starts": list_array(starts[order], edges),
+    }
 
 
 def _window_spans(keys: pa.Array, owners: np.ndarray, starts: np.ndarray, window: int) -> Columns:

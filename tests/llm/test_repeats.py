@@ -76,6 +76,13 @@ def test_tiny_shards_and_divided_anchors_give_the_same_spans(spark):
     assert [list(map(tuple, row.repeated_spans)) for row in marked.collect()] == brute_force.repeated_spans(texts, 24)
 
 
+def test_windows_that_only_two_texts_share_meet_among_the_many_runs_of_a_common_passage(spark):
+    passage = prose(20, 7)[:40]
+    texts = [f"{prose(30, seed)}{seed % 45:02}{passage}{seed % 30:02}{prose(30, seed + 500)}" for seed in range(90)]
+    marked = mark_repeats(documents_of(spark, texts), min_bytes=43, shard_bytes=400, fan_in=3).orderBy("doc_id")
+    assert [list(map(tuple, row.repeated_spans)) for row in marked.collect()] == brute_force.repeated_spans(texts, 43)
+
+
 def test_the_threshold_is_exact_and_cuts_keep_whole_characters(spark):
     texts = ["1abcdefg2", "3abcdefg4", "5uvwxyz6", "7uvwxyz8", "-klmnopé+", "=klmnopè*", None]
     cut = without_spans(mark_repeats(documents_of(spark, texts), min_bytes=7), "repeated_spans").orderBy("doc_id")
@@ -85,3 +92,8 @@ def test_the_threshold_is_exact_and_cuts_keep_whole_characters(spark):
 def test_a_shard_must_hold_two_windows(spark):
     with pytest.raises(ValueError, match="shard_bytes"):
         mark_repeats(documents_of(spark, []), min_bytes=200, shard_bytes=399)
+
+
+def test_a_merge_must_take_two_runs(spark):
+    with pytest.raises(ValueError, match="fan_in"):
+        mark_repeats(documents_of(spark, []), fan_in=1)
