@@ -21,6 +21,14 @@ def check_all_files(spark: SparkSession, location: str, declared: StructType) ->
         conform(spark.read.parquet(path), stored, path)
 
 
+def check_catalog_files(spark: SparkSession, table: str, declared: StructType) -> None:
+    """The same for the folder of a Parquet table in the catalog. Views and other formats are left to their readers."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
+    details = {row.col_name: row.data_type for row in described.collect()}
+    if details.get("Provider", "").lower() == "parquet" and SharedPath(spark, details["Location"]).exists():
+        check_all_files(spark, details["Location"], declared)
+
+
 def _one_file_per_layout(spark: SparkSession, location: str) -> Iterator[str]:
     """The executors read only the footers. A file that they cannot open counts as a layout of its own."""
 

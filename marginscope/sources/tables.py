@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.jdbc import WarehouseSettings, open_warehouse_table
-from marginscope.sources.layouts import check_all_files
+from marginscope.sources.layouts import check_all_files, check_catalog_files
 from marginscope.sources.schemas import SCHEMAS, conform
 from marginscope.sources.stored import MonthlyTable, StoredTable, unpartitioned
 
@@ -84,8 +84,11 @@ class Tables:
 
     def _open(self, name: str) -> DataFrame:
         location = self.location(name)
+        required = StructType([field for field in SCHEMAS[name] if field.name not in self._absent])
         if location.startswith(CATALOG_PREFIX):
-            return self.spark.table(location.removeprefix(CATALOG_PREFIX))
+            table = location.removeprefix(CATALOG_PREFIX)
+            check_catalog_files(self.spark, table, required)
+            return self.spark.table(table)
         if location.startswith(WAREHOUSE_PREFIX):
             return open_warehouse_table(self.spark, location.removeprefix(WAREHOUSE_PREFIX), self._warehouse)
         if StoredTable.exists_at(self.spark, location):
@@ -95,7 +98,7 @@ class Tables:
             self._stored_versions[name] = stored.version
             return stored.read()
         frame = self.spark.read.parquet(location)
-        check_all_files(self.spark, location, StructType([f for f in SCHEMAS[name] if f.name not in self._absent]))
+        check_all_files(self.spark, location, required)
         return frame
 
     def _stored(self, name: str) -> StoredTable:
@@ -109,6 +112,7 @@ class Tables:
         # Without the age, Spark would skip a file whose time stamp is a week older than the newest one's.
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", "36500d")
         if location.startswith(CATALOG_PREFIX):
+            self.read(name)
             return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), SCHEMAS[name], name)
         if location.startswith(WAREHOUSE_PREFIX) or StoredTable.exists_at(self.spark, location):
             raise ValueError(f"{location} is a stored table, whose rows are rewritten, and cannot be streamed")

@@ -56,6 +56,22 @@ def test_a_column_that_any_one_file_lacks_is_rejected(spark, tmp_path, faulty):
     assert re.search(r"PartitionFilters: \[[^]]*2026-02", final_plan(february))
 
 
+def test_a_column_that_one_file_of_a_catalog_table_lacks_is_rejected(spark, tmp_path):
+    name, folder, lines = f"fact_{uuid.uuid4().hex}", tmp_path / "sales lines", arrow_table("margin_fact", [sale()])
+    folder.mkdir()
+    spark.catalog.createTable(name, str(folder), "parquet", fact_of(spark, [sale()]).schema)
+    assert Tables(spark, margin_fact=f"table:{name}").fact.isEmpty()
+
+    pq.write_table(lines, folder / "whole.parquet")
+    pq.write_table(lines.drop_columns("cogs_amt"), folder / "uncosted.parquet")
+    spark.catalog.refreshTable(name)
+    for read in (Tables.read, Tables.stream):
+        with pytest.raises(SchemaMismatch, match="uncosted.parquet.*cogs_amt is missing"):
+            read(Tables(spark, margin_fact=f"table:{name}"), "margin_fact")
+    assert Tables(spark, absent=["cogs_amt"], margin_fact=f"table:{name}").fact.count() == 2
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_further_columns_other_case_and_other_order_are_accepted(spark):
     fact = fact_of(spark, [sale()])
     fact.select("*", F.lit(1)).toDF(*map(str.upper, fact.columns), "extra").createOrReplaceTempView("shouting")
