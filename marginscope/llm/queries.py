@@ -12,7 +12,9 @@ from marginscope.llm.chats import format_chats
 from marginscope.llm.columns import utf8
 from marginscope.llm.decontamination import mark_contamination
 from marginscope.llm.licenses import scan_licenses
+from marginscope.llm.minhash import Resemblance, resemblance_groups
 from marginscope.llm.mixing import plan_mix, repeating_weights
+from marginscope.llm.periodic_runs import collapse_runs, mark_runs
 from marginscope.llm.quality_model import fit_quality_model
 from marginscope.llm.quality_rules import MAX_REPEATED_PERCENT, MIN_WORDS, apply_rules
 from marginscope.llm.repeats import mark_repeats
@@ -127,3 +129,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, folder)).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the least id among those that share 85 percent of them."""
+    return resemblance_groups(read_table(spark, folder, "documents"), Resemblance(min_percent=85))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the longest one, and digests of all runs and of the collapsed text."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run))).run"
+    listing = "array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10)), '')"
+    return collapse_runs(mark_runs(docs.select("doc_id", "text"))).withColumn("longest", F.expr(longest)).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(listing), 256).alias("runs_sha256"),
+        F.sha2(utf8(), 256).alias("collapsed_sha256"),
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import string
 from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
 import xxhash
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -94,3 +96,91 @@ def capped_targets(sizes: dict, weights: dict, total: int, epochs: int) -> dict:
         if not above:
             return {**capped, **{source: level * weights[source] for source in free}}
         capped.update(above)
+
+
+def shingle_set(text: str | None, size: int = 5) -> set[str]:
+    words = blank_words((text or "").translate(_ASCII_LOWER))
+    return {" ".join(shingle) for shingle in windows(words, min(size, len(words))) if words}
+
+
+def resemblance_report(docs: Sequence[tuple], percent: int, size: int = 5) -> list[tuple]:
+    """Each document's id, number of shingles, least connected id and whether that is its own, from all pairs."""
+    sets = [shingle_set(text, size) for _, text in docs]
+    waiting, report = set(range(len(docs))), []
+    while waiting:
+        group = [waiting.pop()]
+        for own in (sets[member] for member in group if sets[member]):
+            shared = {other: len(own & sets[other]) for other in waiting}
+            near = {other for other, n in shared.items() if 100 * n >= percent * (len(own) + len(sets[other]) - n)}
+            waiting -= near
+            group.extend(near)
+        least = min((docs[member][0] for member in group if docs[member][0] is not None), default=None)
+        report += [(docs[member][0], len(sets[member]), least, docs[member][0] == least) for member in group]
+    return report
+
+
+def periodic_runs(words: Sequence[str], min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """Start, period and length of every run, by comparing the words with themselves at every shift."""
+    numbers, least_periods = np.unique(np.array(words, object), return_inverse=True)[1].astype(np.int32), {}
+    for period in range(1, len(words) // min_repeats + 1):
+        matched = (numbers[:-period] == numbers[period:]).tobytes()
+        needed, stop = b"\1" * (max(min_words, min_repeats * period) - period), 0
+        while (start := matched.find(needed, stop)) >= 0:
+            stop = (matched + b"\0").index(b"\0", start)
+            least_periods.setdefault((start, stop + period - start), period)
+    return sorted((start, period, length) for (start, length), period in least_periods.items())
+
+
+def run_report(doc_id: int | None, words: Sequence[str]) -> tuple:
+    runs = periodic_runs(words)
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    longest = [None] * 4
+    if runs:
+        start, period, length = max(runs, key=lambda run: run[2])
+        longest = [start, length, period, 1000 * length // period]
+    listing = "".join(f"{start},{length},{period}\n" for start, period, length in runs)
+    collapsed = " ".join(word for at, word in enumerate(words) if at not in dropped)
+    return doc_id, len(runs), *longest, sha256(listing), sha256(collapsed)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def repair_report(conv_id: int | None, rows: Sequence[tuple]) -> tuple:
+    """The report on one conversation's rows of turn, role and text, from the best edits for every string of initials."""
+    rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
+    numbers, said = {turn for known, turn, _, _ in rows if known}, [row[2:] for row in rows]
+    faults = []
+    for at, (role, text) in enumerate(said):
+        words = blank_words(text)
+        tests = {"blank": not words, "duplicate": (role, text) in said[:at], "cut": words and words[-1][-1] not in ".!?"}
+        faults.append(next((fault for fault, holds in tests.items() if holds), None))
+
+    def after(edits: list[tuple], best: dict[str, tuple]) -> dict[str, tuple]:
+        longer = {}
+        for initials, (cost, audit, lines) in best.items():
+            for letter, more, role, text in edits:
+                if re.fullmatch("s?(ua)*u?", grown := initials + (role[:1] or "?" if letter != "D" else "")):
+                    way = (cost + more, audit + letter, lines + (f"{role}:{text}",) * (letter != "D"))
+                    longer[grown] = min(longer.get(grown, way), way)
+        return longer
+
+    def with_insertions(best: dict[str, tuple]) -> dict[str, tuple]:
+        for _ in range(2):
+            inserted = after([("I", 2, speaker, "") for speaker in ("user", "assistant")], best)
+            best = {**best, **{key: min(way, best.get(key, way)) for key, way in inserted.items()}}
+        return best
+
+    best = with_insertions({"": (0, "", ())})
+    for (role, text), fault in zip(said, faults):
+        edits = [("D", 3, "", "")]
+        if fault in (None, "cut"):
+            edits += [("K", 0 + bool(fault), role, text)]
+            edits += [("R", 2 + bool(fault), speaker, text) for speaker in ("user", "assistant")]
+        best = with_insertions(after(edits, best))
+    cost, audit, lines = min(way for initials, way in best.items() if re.fullmatch("(s?(ua)+)?", initials))
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in windows(said, 2))
+    counts = map(faults.count, ("blank", "duplicate", "cut"))
+    return conv_id, gaps, *counts, illegal, cost, audit, sha256("\n".join(lines))
