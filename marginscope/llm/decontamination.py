@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginscope.llm.arrays import changes, merge_spans, piece_at, spread
-from marginscope.llm.batches import Columns, text_buffer, with_computed
-from marginscope.llm.columns import utf8
+from marginscope.llm.arrays import merge_spans, piece_at, run_starts
+from marginscope.llm.batches import Columns, with_computed
+from marginscope.llm.benchmark_blocks import Windows, benchmark_blocks
+from marginscope.llm.columns import shielded, unshielded
 from marginscope.llm.fm_index import FMIndex
-from marginscope.llm.spans import SPANS_TYPE, span_lists
+from marginscope.llm.spans import SPANS_TYPE, outside, span_lists
 from marginscope.llm.suffix_array import MAX_SYMBOLS
 from marginscope.llm.words import Words, numbered
-from marginscope.operators.ranking import running_totals
-from marginscope.sources.scratch import IterationState, stage
+
+_MARKS = f"n_words long, n_hit long, hit_items array<string>, hit_spans {SPANS_TYPE}, contaminated boolean"
 
 
 def mark_contamination(
@@ -38,118 +36,89 @@ def mark_contamination(
     distinct strings), ``hit_spans`` (the merged byte ranges, for ``spans.without_spans``) and ``contaminated``: whether
     there are hits and they make up at least ``min_percent`` of the words.
 
-    Null and empty texts have no words, on either side. An item with a null id hits words but is not listed. Repeated
-    items count once, and documents are marked one by one, repeated or not. Other columns pass through; those of the
-    same names are replaced.
+    Null and empty texts have no words, on either side, and either table may be empty. An item with a null id hits words
+    but is not listed. Repeated items count once, and documents are marked one by one, repeated or not. Other columns
+    pass through; those of the same names are replaced.
 
-    The corpus is never shuffled. A task indexes ``shard_words`` at a time, and a longer text in overlapping shards. The
-    benchmark goes to the tasks in blocks of ``block_bytes`` plus one item, each of which takes a pass over the corpus.
+    The corpus is read once and never shuffled or staged. A task indexes ``shard_words`` at a time, and a longer text in
+    overlapping shards. The whole benchmark then passes through each index in blocks of ``block_bytes``.
     """
-    if not 0 < window <= shard_words < MAX_SYMBOLS:
-        raise ValueError(f"the window must be positive, and shard_words between it and {MAX_SYMBOLS}")
-    schema = f"n_words long, n_hit long, hit_items array<string>, hit_spans {SPANS_TYPE}"
-    no_hits = [F.array().cast("array<string>"), F.array().cast(SPANS_TYPE)]
-    passes = IterationState("contamination")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            docs, _ = passes.save(docs)
-        search = _Search(docs.sparkSession.sparkContext.broadcast(block), window, shard_words)
-        earlier = [F.col("hit_items"), F.col("hit_spans")] if number else no_hits
-        docs = with_computed(docs, schema, search.mark, *earlier, batch_bytes=4 * shard_words)
-    enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
-    return docs.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in blocks of a measured size; always at least one block."""
-    items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).where("length(text) > 0")
-    items = items.withColumn("bytes", F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))
-    total = items.agg(F.sum("bytes")).first()[0] or 0
-    if total <= block_bytes:
-        yield [(item.item_id, item.text) for item in items.collect()]
-        return
-    placed = running_totals(items.distinct(), [], [F.col("item_id"), F.col("text")], ["bytes"])
-    placed = stage(placed.withColumn("block", F.expr(f"(running_bytes - bytes) div {block_bytes}")), "benchmark")
-    for block in range(placed.agg(F.max("block")).first()[0] + 1):
-        if found := placed.where(F.col("block") == block).collect():
-            yield [(item.item_id, item.text) for item in found]
-
-
-class _Windows:
-    """The distinct windows of a block of items, as ranges of its numbered words, and the items that have each."""
-
-    def __init__(self, block: list[tuple[str | None, bytes]], window: int):
-        self.item_ids = [item_id for item_id, _ in block]
-        words = Words.split(pa.array([text for _, text in block], pa.large_binary()))
-        encoded = words.values.dictionary_encode()
-        self.vocabulary, self.words = encoded.dictionary, encoded.indices.to_numpy()
-
-        sizes = np.diff(words.bounds)
-        counts = np.maximum(sizes - window + 1, sizes > 0)
-        items, starts = np.repeat(np.arange(len(sizes)), counts), spread(words.bounds[:-1], counts)
-        lengths = np.minimum(sizes, window)[items]
-        columns = [np.where(at < lengths, self.words.take(starts + at, mode="clip"), -1) for at in range(window)]
-        order = np.lexsort(columns)
-        firsts = np.flatnonzero(changes(*(column[order] for column in columns)))
-        self.starts, self.lengths = starts[order[firsts]], lengths[order[firsts]]
-        self._items, self._item_bounds = items[order], np.append(firsts, len(order))
-
-    def item_ids_of(self, windows: np.ndarray) -> set[str | None]:
-        firsts = self._item_bounds[windows]
-        items = self._items[spread(firsts, self._item_bounds[windows + 1] - firsts)]
-        return {self.item_ids[item] for item in set(items.tolist())}
+    search = _Search(benchmark, window, min_percent, shard_words, block_bytes)
+    return with_computed(docs, _MARKS, search.mark, batch_bytes=4 * shard_words)
+
+
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 13,
+    min_percent: int = 5,
+    shard_words: int = 2**19,
+    block_bytes: int = 2**22,
+) -> DataFrame:
+    """Drop what ``mark_contamination`` calls contaminated, and cut all hits out of the other documents' ``text``.
+
+    A cut can bring words together that form a window of their own, so cut texts are searched again until none is left.
+    ``n_cut`` counts the words that went. A text without hits, null or not, stays as it is, and so do other columns.
+    """
+    search = _Search(benchmark, window, min_percent, shard_words, block_bytes)
+    results = "contaminated boolean, n_cut long, cut binary"
+    kept = with_computed(shielded(docs), results, search.cut, batch_bytes=4 * shard_words).where("NOT contaminated")
+    text, row = F.coalesce(F.col("cut").cast("string"), "text"), F.col("row").withField("n_cut", F.col("n_cut"))
+    return unshielded(kept.withColumns({"text": text, "row": row}))
 
 
 class _Search:
-    """Searches batches of documents for one block of items."""
-
-    def __init__(self, block: Broadcast, window: int, shard_words: int):
-        self._block, self._window, self._shard_words = block, window, shard_words
-
-    @cached_property
-    def _windows(self) -> _Windows:
-        return _Windows(self._block.value, self._window)
-
-    def mark(self, texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> Columns:
-        words = Words.split(texts)
-        covered, windows_of_text = [_word_ranges(earlier_spans, texts, words)], defaultdict(set)
-        for windows, places in self._occurrences(words):
-            owners, stops = piece_at(words.bounds, places), places + self._windows.lengths[windows]
-            inside = stops <= words.bounds[owners + 1]
-            covered.append((owners[inside], places[inside], stops[inside]))
-            for owner, window in zip(owners[inside].tolist(), windows[inside].tolist()):
-                windows_of_text[owner].add(window)
-
-        items = earlier_items.to_pylist()
-        for owner, windows in windows_of_text.items():
-            items[owner] = sorted(self._windows.item_ids_of(np.array(list(windows))).union(items[owner]) - {None})
-
-        # Shifting each text by its number leaves a gap between texts, which keeps their spans apart.
-        owners, starts, stops = map(np.concatenate, zip(*covered))
-        starts, stops = merge_spans(starts + owners, stops + owners)
+    """Searches batches of documents for the whole benchmark."""
+
+    def __init__(self, benchmark: DataFrame, window: int, min_percent: int, shard_words: int, block_bytes: int):
+        if not 0 < window <= shard_words < MAX_SYMBOLS:
+            raise ValueError(f"the window must be positive, and shard_words between it and {MAX_SYMBOLS}")
+        self._window, self._min_percent, self._shard_words = window, min_percent, shard_words
+        self._blocks = benchmark_blocks(benchmark, window, block_bytes)
+
+    def mark(self, texts: pa.Array) -> Columns:
+        words, items = Words.split(texts), [set() for _ in range(len(texts))]
+        starts = stops = np.zeros(0, np.int64)
+        for block, windows, places in self._occurrences(words):
+            owners, ends = piece_at(words.bounds, places), places + block.lengths[windows]
+            inside = np.flatnonzero(ends <= words.bounds[owners + 1])
+            inside = inside[np.argsort(owners[inside])]
+            for own in np.split(inside, run_starts(owners[inside]))[1:]:
+                items[owners[own[0]]].update(block.item_ids_of(np.unique(windows[own])))
+            # Shifting each text by its number leaves a gap between texts, which keeps their spans apart.
+            places, ends = (places + owners)[inside], (ends + owners)[inside]
+            starts, stops = merge_spans(np.append(starts, places), np.append(stops, ends))
+
         owners = piece_at(words.bounds + np.arange(len(words.bounds)), starts)
         starts, stops = starts - owners, stops - owners
+        n_words, n_hit = np.diff(words.bounds), np.bincount(owners, stops - starts, len(texts)).astype(np.int64)
         return {
-            "n_words": np.diff(words.bounds),
-            "n_hit": np.bincount(owners, stops - starts, len(texts)).astype(np.int64),
-            "hit_items": items,
+            "n_words": n_words,
+            "n_hit": n_hit,
+            "hit_items": list(map(sorted, items)),
             "hit_spans": span_lists(owners, words.starts[starts], words.stops[stops - 1], len(texts)),
+            "contaminated": (n_hit > 0) & (100 * n_hit >= self._min_percent * n_words),
         }
 
-    def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each shard of the words, the windows that occur in it and their first words."""
-        wanted = self._windows
+    def cut(self, texts: pa.Array) -> Columns:
+        found, rows = self.mark(texts), np.arange(len(texts))
+        contaminated, n_cut, cut = found["contaminated"], np.zeros(len(texts), np.int64), {}
+        hit = np.flatnonzero((found["n_hit"] > 0) & ~contaminated)
+        while len(hit):
+            pieces = map(outside, texts.take(hit).to_pylist(), found["hit_spans"].take(hit).to_pylist())
+            rows, texts = rows[hit], pa.array(map(b"".join, pieces), pa.large_binary())
+            n_cut[rows] += found["n_hit"][hit]
+            cut.update(zip(rows.tolist(), texts.to_pylist()))
+            found = self.mark(texts)
+            hit = np.flatnonzero(found["n_hit"])
+        return {"contaminated": contaminated, "n_cut": n_cut, "cut": list(map(cut.get, range(len(n_cut))))}
+
+    def _occurrences(self, words: Words) -> Iterator[tuple[Windows, np.ndarray, np.ndarray]]:
+        """For each shard of the words and each block, the windows that occur and their first words."""
         for first in range(0, len(words.values), self._shard_words - self._window + 1):
             shard = words.values[first : first + self._shard_words].dictionary_encode()
-            symbols = numbered(wanted.vocabulary, shard.dictionary)[wanted.words]
-            windows, places = FMIndex(shard.indices.to_numpy()).find(symbols, wanted.starts, wanted.lengths)
-            yield windows, first + places
-
-
-def _word_ranges(spans: pa.Array, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word and the word after the last of each byte span."""
-    origins = text_buffer(texts)[1][:-1]
-    owners = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
-    word_starts = words.starts + np.repeat(origins, np.diff(words.bounds))
-    starts, stops = (origins[owners] + field.to_numpy() for field in spans.flatten().flatten())
-    return owners, np.searchsorted(word_starts, starts), np.searchsorted(word_starts, stops)
+            index = FMIndex(shard.indices.to_numpy())
+            for block in self._blocks():
+                symbols = numbered(block.vocabulary, shard.dictionary)[block.words]
+                windows, places = index.find(symbols, block.starts, block.lengths)
+                yield block, windows, first + places

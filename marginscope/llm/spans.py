@@ -40,7 +40,7 @@ def with_kept_bytes(docs: DataFrame, spans: str) -> DataFrame:
     """Add ``kept_bytes``: exactly the bytes outside the spans, even where a span ends inside a character."""
 
     def cut(texts: pa.Array, cuts: pa.Array) -> Columns:
-        return {"kept_bytes": [b"".join(_outside(*row)) for row in zip(texts.to_pylist(), cuts.to_pylist())]}
+        return {"kept_bytes": [b"".join(outside(*row)) for row in zip(texts.to_pylist(), cuts.to_pylist())]}
 
     return with_computed(docs, "kept_bytes binary", cut, F.col(spans))
 
@@ -49,13 +49,14 @@ def without_spans(docs: DataFrame, spans: str) -> DataFrame:
     """Cut the spans out of ``text``. A character that a span covers in part goes whole, and null stays null."""
 
     def cut(texts: pa.Array, cuts: pa.Array, missing: pa.Array) -> Columns:
-        pieces = map(_outside, texts.to_pylist(), cuts.to_pylist())
+        pieces = map(outside, texts.to_pylist(), cuts.to_pylist())
         kept = ["".join(piece.decode(errors="ignore") for piece in row) for row in pieces]
         return {"text": pa.array(kept, pa.string(), mask=missing.to_numpy(zero_copy_only=False))}
 
     return with_computed(docs, "text string", cut, F.col(spans), F.col("text").isNull())
 
 
-def _outside(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
+def outside(text: bytes, spans: list[dict[str, int]]) -> list[bytes]:
+    """The pieces of a text before, between and after its spans."""
     starts, stops = [0, *(span["stop"] for span in spans)], [*(span["start"] for span in spans), len(text)]
     return [text[start:stop] for start, stop in zip(starts, stops)]

@@ -68,6 +68,14 @@ def benchmark_hits(text: str | None, items: Sequence[tuple], size: int) -> tuple
     return hit, sorted(str(item_id) for item_id in found - {None})
 
 
+def without_benchmark(text: str, items: Sequence[tuple], size: int) -> list[str]:
+    """The words that are left when those that are hit are removed again and again."""
+    words = plain_words(text)
+    while hit := benchmark_hits(" ".join(words), items, size)[0]:
+        words = [word for at, word in enumerate(words) if at not in hit]
+    return words
+
+
 def simhash(text: str | None) -> int:
     words = blank_words((text or "").translate(_ASCII_LOWER))
     shingles = windows(words, min(4, len(words))) if words else []
@@ -148,13 +156,13 @@ def sha256(text: str) -> str:
 
 
 def repair_report(conv_id: int | None, rows: Sequence[tuple]) -> tuple:
-    """The report on one conversation's rows of turn, role and text, from the best edits for every string of initials."""
+    """The report on a conversation's rows of turn, role and text, from the best edits for all strings of initials."""
     rows = sorted((turn is not None, turn or 0, role or "", text or "") for turn, role, text in rows)
     numbers, said = {turn for known, turn, _, _ in rows if known}, [row[2:] for row in rows]
     faults = []
     for at, (role, text) in enumerate(said):
-        words = blank_words(text)
-        tests = {"blank": not words, "duplicate": (role, text) in said[:at], "cut": words and words[-1][-1] not in ".!?"}
+        ending = "".join(blank_words(text))[-1:]
+        tests = {"blank": not ending, "duplicate": (role, text) in said[:at], "cut": ending not in ".!?"}
         faults.append(next((fault for fault, holds in tests.items() if holds), None))
 
     def after(edits: list[tuple], best: dict[str, tuple]) -> dict[str, tuple]:

@@ -8,12 +8,12 @@ from hypothesis import strategies as st
 
 from marginscope.llm import queries, sql
 from marginscope.llm.arrays import bounds_of
-from marginscope.llm.decontamination import mark_contamination
+from marginscope.llm.decontamination import decontaminate, mark_contamination
 from marginscope.llm.fm_index import FMIndex
 from marginscope.llm.spans import without_spans
 from tests.llm import brute_force
-from tests.llm.corpus import assert_matches_corpus_sql, documents_of
-from tests.support import rows_of, table_of
+from tests.llm.corpus import assert_matches_corpus_sql, documents_of, rows_in
+from tests.support import assert_same_rows, final_plan, rows_of, table_of
 
 ITEMS = "item_id long, text string"
 
@@ -44,10 +44,27 @@ def test_tiny_shards_and_several_benchmark_blocks_give_the_same_hits(spark):
     texts = [", ".join(rng.choices("abCé", k=rng.randint(0, 90))) for _ in range(60)]
     items = [(number, " ".join(rng.choices("ABcé", k=rng.randint(3, 9)))) for number in range(14)]
     marked = mark_contamination(
-        documents_of(spark, texts), table_of(spark, items, ITEMS), window=5, shard_words=40, block_bytes=80
+        documents_of(spark, texts), table_of(spark, items, ITEMS), window=5, shard_words=40, block_bytes=20
     )
     hits = [brute_force.benchmark_hits(text, items, 5) for text in texts]
     assert rows_of(marked.orderBy("doc_id"), "n_hit", "hit_items") == [(len(words), ids) for words, ids in hits]
+    plan = final_plan(marked)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "FileScan" not in plan
+
+
+def test_the_report_equals_brute_force(spark, awkward_corpus):
+    items, expected = rows_in(awkward_corpus, "benchmark", "item_id", "text"), []
+    for doc_id, text in rows_in(awkward_corpus, "documents", "doc_id", "text"):
+        (hit, ids), words = brute_force.benchmark_hits(text, items, 13), len(brute_force.plain_words(text))
+        contaminated = 20 * len(hit) >= max(words, 1)
+        expected.append((doc_id, words, len(hit), len(ids), brute_force.sha256(",".join(ids)), contaminated))
+    assert_same_rows(rows_of(queries.benchmark_overlap(spark, awkward_corpus)), expected)
+
+
+def test_windows_that_form_at_the_seams_of_a_cut_go_too(spark):
+    texts = ["x " * 40 + "red, red (red fox) fox fox!", "a red fox", "Fox,  red.", None]
+    clean = decontaminate(documents_of(spark, texts).coalesce(1), table_of(spark, [(1, "red fox")], ITEMS))
+    assert rows_of(clean.orderBy("doc_id")) == [(0, "x " * 40 + "!", 6), (2, "Fox,  red.", 0), (3, None, 0)]
 
 
 def test_one_word_in_twenty_contaminates_and_spans_cut_just_the_hits(spark):

@@ -6,7 +6,11 @@ import corpus_pipeline
 from marginscope.llm.queries import read_table
 from marginscope.sources.scratch import stage
 from tests.llm import brute_force
-from tests.llm.corpus import CLASHING, rows_in
+from tests.llm.corpus import CLASHING, documents_of, prose, rows_in
+
+
+def is_long(text: str) -> bool:
+    return len(brute_force.blank_words(text)) >= 50
 
 
 def test_each_stage_decides_on_what_the_one_before_kept(spark, awkward_corpus):
@@ -19,7 +23,7 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, awkward_corpus):
         assert all(row[name] == "mine" for row in kept[-1] for name in CLASHING)
     well_formed, distinct, cut, clean = kept
 
-    assert all(len(brute_force.blank_words(row.text)) >= 50 and "|" not in row.text for row in well_formed)
+    assert all(is_long(row.text) and "|" not in row.text for row in well_formed)
 
     groups = brute_force.hamming_groups([brute_force.simhash(row.text) for row in well_formed], 4)
     codes = [brute_force.simhash(row.text) for row in distinct]
@@ -30,12 +34,19 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, awkward_corpus):
     left = [brute_force.outside(row.text, own).decode(errors="ignore") for row, own in zip(distinct, spans)]
     expected = [(text, len(text) if own else row.n_chars) for row, text, own in zip(distinct, left, spans)]
     assert any(spans)
-    assert Counter((row.text, row.n_chars) for row in cut) == Counter(pair for pair in expected if pair[0].strip())
+    assert Counter((row.text, row.n_chars) for row in cut) == Counter(pair for pair in expected if is_long(pair[0]))
 
     items = rows_in(awkward_corpus, "benchmark", "item_id", "text")
     hits = [len(brute_force.benchmark_hits(row.text, items, 13)[0]) for row in cut]
-    expected = [row for row, hit in zip(cut, hits) if not hit or 20 * hit < len(brute_force.plain_words(row.text))]
-    assert len(clean) < len(cut) and Counter(clean) == Counter(expected)
+    untouched = Counter(row for row, hit in zip(cut, hits) if not hit)
+    grazed = [row.text for row, hit in zip(cut, hits) if 0 < 20 * hit < len(brute_force.plain_words(row.text))]
+    changed = list((Counter(clean) - untouched).elements())
+    assert grazed and len(untouched) + len(grazed) == len(clean) < len(cut)
+    assert sorted(brute_force.plain_words(row.text) for row in changed) == sorted(
+        brute_force.without_benchmark(text, items, 13) for text in grazed
+    )
+    assert all(row.n_chars == len(row.text) for row in changed)
+    assert all(is_long(row.text) and not brute_force.benchmark_hits(row.text, items, 13)[0] for row in clean)
 
     blocks = corpus_pipeline.mix_into_blocks(spark, docs, awkward_corpus).collect()
     words = sum(len(brute_force.blank_words(row.text)) for row in clean)
@@ -43,6 +54,12 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, awkward_corpus):
     assert {doc_id for row in blocks for doc_id in row.doc_ids} <= {row.doc_id for row in clean}
 
 
+def test_a_text_that_a_cut_leaves_too_short_goes(spark, awkward_corpus):
+    texts = [f"{prose(49, 1)} apache license", f"{prose(50, 2)} apache license", "short but untouched"]
+    clean = corpus_pipeline.remove_benchmark_text(spark, documents_of(spark, texts), awkward_corpus)
+    assert sorted(map(tuple, clean.collect())) == [(1, f"{prose(50, 2)} "), (2, texts[2])]
+
+
 def test_later_stages_take_unfiltered_rows(spark, awkward_corpus):
     docs = read_table(spark, awkward_corpus, "documents")
     for _, apply_stage in corpus_pipeline.STAGES[1:]:
