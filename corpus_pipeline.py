@@ -2,18 +2,19 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last return the
 columns that they were given, whatever those are called. Nulls, repeated rows and long texts are treated as each stage's
-operator describes, and an empty table stays empty.
+operator describes, and an empty table stays empty. A text that a cut leaves too short goes, so what enters the mix has
+no benchmark window and at least 50 words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginscope.llm.columns import shielded, unshielded
-from marginscope.llm.decontamination import mark_contamination
+from marginscope.llm.decontamination import decontaminate
 from marginscope.llm.mixing import plan_mix
-from marginscope.llm.quality_rules import apply_rules
+from marginscope.llm.quality_rules import MIN_WORDS, apply_rules
 from marginscope.llm.queries import SOURCE_WEIGHTS, read_table
 from marginscope.llm.repeats import mark_repeats
 from marginscope.llm.simhash import drop_near_duplicates
@@ -33,22 +34,23 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes that occurs twice, and drop the documents of which that leaves only blanks.
-
-    ``n_chars`` is recounted for the texts that change.
-    """
+    """Cut out every passage of 200 bytes that occurs twice."""
     cut = without_spans(mark_repeats(shielded(docs)), "repeated_spans")
-    changed = F.size("repeated_spans") > 0
-    if "n_chars" in docs.columns:
-        recounted = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType))
-        cut = cut.withColumn("row", F.col("row").withField("n_chars", recounted.otherwise(F.col("row.n_chars"))))
-    return unshielded(cut.where(~changed | F.col("text").rlike(r"\S")))
+    return _after_cutting(cut, F.size("repeated_spans") > 0)
+
 
+def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that owe a twentieth of their words or more to the benchmark, and cut it out of the others."""
+    return _after_cutting(decontaminate(shielded(docs), read_table(spark, sf_dir, "benchmark")), F.col("n_cut") > 0)
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that owe a twentieth of their words or more to the benchmark, and leave the others whole."""
-    marked = mark_contamination(shielded(docs), read_table(spark, sf_dir, "benchmark"))
-    return unshielded(marked.where("NOT contaminated"))
+
+def _after_cutting(cut: DataFrame, changed: Column) -> DataFrame:
+    """Hold the texts that changed to the length rule once more, and recount their ``n_chars``."""
+    columns = cut.schema["row"].dataType
+    if "n_chars" in columns.names:
+        recounted = F.when(changed, F.length("text").cast(columns["n_chars"].dataType))
+        cut = cut.withColumn("row", F.col("row").withField("n_chars", recounted.otherwise(F.col("row.n_chars"))))
+    return unshielded(cut.where(~changed | F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")))
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +62,7 @@ STAGES = [
     ("quality_rules", keep_well_formed),
     ("simhash_near_dedup", keep_one_per_group),
     ("suffix_array_dedup", cut_repeated_passages),
-    ("benchmark_decontamination", drop_contaminated),
+    ("benchmark_decontamination", remove_benchmark_text),
     ("source_mixing", mix_into_blocks),
 ]
 
