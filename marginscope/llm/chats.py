@@ -18,6 +18,7 @@ _SPEAKING_ORDER = ("system", "user", "assistant")
 _MESSAGE = ["conv_id", "turn", "digest"]
 _HASH_HALVES = ["high", "low"]
 _GIANTS_PER_PARTITION = 16
+_RENDERED_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -37,17 +38,17 @@ class ChatTemplate:
         return content
 
 
-def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024) -> DataFrame:
+def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int | None = None) -> DataFrame:
     """Render the maximal conversations of a log with the columns ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its messages are the first ones of a longer conversation. Of equal conversations the least id
-    stays, and ``n_copies`` counts them. A conversation comes as one row per ``part`` of ``part_turns`` messages, so no
-    task has to hold a huge one; its parts' ``text`` joined in order is the whole. ``trained_spans`` are the character
-    ranges of a part that count for the loss: what the trained role says, with the closing marker.
+    stays, and ``n_copies`` counts them. Each comes as one row, however long it is. ``trained_spans`` are the character
+    ranges of its ``text`` that count for the loss: what the trained role says, with the closing marker. For logs with
+    conversations too large for a row, ``part_turns`` asks for one row per ``part`` of that many messages instead.
 
     Only the order of turn numbers matters. Null turns come last, and ties are ordered by role and then by a digest of
     the message. Repeated rows count once. A null role is "unknown" and a null text is empty. Rows without a ``conv_id``
-    belong to no conversation, and other columns are ignored.
+    belong to no conversation, other columns are ignored, and an empty log gives no rows.
 
     Which conversations stay is decided on digests alone, and the text is then shuffled once. Only a giant conversation,
     longer than a part and than a sixteenth of a partition, is spread over many tasks at the cost of a second shuffle.
@@ -56,7 +57,8 @@ def format_chats(log: DataFrame, template: ChatTemplate = ChatTemplate(), part_t
         "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
     )
     with releasing_shuffles(log.sparkSession):
-        giant_ids, found = stage_and_measure(_giant_ids(messages, part_turns), "giant-chats", giants=F.count("*"))
+        giant_ids = _giant_ids(messages, part_turns or _RENDERED_TURNS)
+        giant_ids, found = stage_and_measure(giant_ids, "giant-chats", giants=F.count("*"))
         ordinary, giants = (messages.join(F.broadcast(giant_ids), "conv_id", how) for how in ("anti", "semi"))
         prefixes = _prefixes_within_tasks(ordinary)
         if found["giants"]:
@@ -131,7 +133,22 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _render(messages: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+def _render(messages: DataFrame, template: ChatTemplate, part_turns: int | None) -> DataFrame:
+    parts = _render_parts(messages, template, part_turns or _RENDERED_TURNS)
+    if part_turns:
+        return parts
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("conv_id").orderBy("part"))
+    shifted = "transform(trained_spans, span -> struct(span.start + before AS start, span.stop + before AS stop))"
+    return (
+        parts.withColumn("before", (so_far - F.length("text")).cast("int"))
+        .groupBy("conv_id", "n_turns", "n_copies")
+        .agg(F.sort_array(F.collect_list(F.struct("part", "text", F.expr(shifted).alias("spans")))).alias("parts"))
+        .withColumns({"text": F.array_join("parts.text", ""), "trained_spans": F.flatten("parts.spans")})
+        .drop("parts")
+    )
+
+
+def _render_parts(messages: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
     rendered = F.struct(
         "position",
         F.concat(F.lit(template.opening), template.escaped(F.col("role")), F.lit(template.separator)).alias("head"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 import re
@@ -20,7 +21,9 @@ def maximal_by_brute_force(log: list[tuple]) -> list[tuple]:
     precedence, messages = {"system": 0, "user": 1, "assistant": 2}, defaultdict(set)
     for conv_id, turn, role, text in log:
         if conv_id is not None:
-            messages[conv_id].add((turn is None, turn or 0, precedence.get(role, 3), role or "unknown", text or ""))
+            role, text = role or "unknown", text or ""
+            digest = hashlib.md5(f"{len(role)}:{role}:{text}".encode()).digest()
+            messages[conv_id].add((turn is None, turn or 0, precedence.get(role, 3), digest, role, text))
     chats = {conv_id: [message[-2:] for message in sorted(found)] for conv_id, found in messages.items()}
     kept = []
     for conv_id, chat in chats.items():
@@ -53,6 +56,15 @@ def test_conversations_that_span_tasks_and_parts(spark, configure):
     assert_same_rows([(*key, text) for key, text in whole.items()], maximal_by_brute_force(log))
 
 
+def test_a_long_conversation_with_tied_turns_is_one_row(spark):
+    log = [(1, turn // 6, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(1030)]
+    log += [(2, 0, "user", text) for text in "abcdef"]
+    chats = format_chats(table_of(spark, log, COLUMNS)).orderBy("conv_id").collect()
+    assert [row[:4] for row in chats] == maximal_by_brute_force(log)
+    trained = [chats[0].text[start:stop] for start, stop in chats[0].trained_spans]
+    assert trained == re.findall(r"assistant\n(.*\n)", chats[0].text)
+
+
 def test_giant_and_ordinary_conversations_continue_and_copy_each_other(spark):
     def chat(conv_id: int, opening: str, turns: int) -> list[tuple]:
         return [(conv_id, turn, "user", f"{opening} {turn}") for turn in range(turns)]
