@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of two words or more. A ``verbatim`` one counts only where its words stand consecutively."""
+    """A wording of two words or more. A ``verbatim`` one counts only where its words stand consecutively.
+
+    Licenses of one ``family`` are worded almost alike, so a notice of one resembles all the others.
+    """
 
     label: str
     text: str
     verbatim: bool = False
+    family: str | None = None
 
 
 # The names of common licenses.
@@ -22,9 +26,33 @@ NAMES = (
     Template("mit", "MIT License", verbatim=True),
 )
 
+# The titles of the GNU licenses and of the six Creative Commons licenses, and the standard notice of each family.
+_GNU_TITLES = {
+    "gpl": "GNU General Public License",
+    "lgpl": "GNU Lesser General Public License",
+    "agpl": "GNU Affero General Public License",
+}
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation"
+)
+_CC_TITLES = {
+    "cc-by": "Creative Commons Attribution",
+    "cc-by-sa": "Creative Commons Attribution-ShareAlike",
+    "cc-by-nd": "Creative Commons Attribution-NoDerivatives",
+    "cc-by-nc": "Creative Commons Attribution-NonCommercial",
+    "cc-by-nc-sa": "Creative Commons Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Creative Commons Attribution-NonCommercial-NoDerivatives",
+}
+_CC_NOTICE = "Licensed under a {} 4.0 International License"
+
 # Characteristic sentences from the published texts and standard notices of common licenses.
 NOTICES = (
-    Template("agpl", "GNU Affero General Public License"),
+    *(Template(label, _GNU_NOTICE.format(title), family="gnu") for label, title in _GNU_TITLES.items()),
+    *(Template(label, title, family="gnu") for label, title in _GNU_TITLES.items() if label != "gpl"),
+    *(Template(label, _CC_NOTICE.format(title), family="cc") for label, title in _CC_TITLES.items()),
+    *(Template(label, title, family="cc") for label, title in _CC_TITLES.items() if label != "cc-by"),
+    *(Template(label, label.upper(), family="cc") for label in _CC_TITLES if label != "cc-by"),
     Template("all-rights-reserved", "All rights reserved"),
     Template(
         "apache",
@@ -36,19 +64,7 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    Template("cc-by", "Licensed under a Creative Commons Attribution 4.0 International License"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND 4.0"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-    ),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "

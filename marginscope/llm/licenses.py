@@ -1,9 +1,10 @@
 """License scans as an exact set-similarity join between blocks of text and templates.
 
-A token is a pair of neighbouring words. Blocks are twice as long as the longest template and overlap by half, so any
-wording lies whole in one of them, however it is wrapped into lines. A block matches a template if it contains at least
-the threshold's share of the template's tokens. The length, prefix and positional filters are those of Xiao, Wang, Lin
-and Yu's PPJoin; they skip only pairs that cannot match.
+A token is a pair of neighbouring words. Templates are classed by their length, rounded up to a power of two. Each class
+has its own blocks, twice that long and overlapping by half, so any wording lies whole in one of them, however it is
+wrapped into lines. A block matches a template if it contains at least the threshold's share of the template's tokens.
+The length, prefix and positional filters are those of Xiao, Wang, Lin and Yu's PPJoin; they skip only pairs that cannot
+match.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,27 +32,48 @@ MAX_TEMPLATE_WORDS = 2**20
 _RESULT = "n_words long, licenses array<struct<label: string, verbatim: boolean, word: bigint, containment: double>>"
 
 
+class _Match(NamedTuple):
+    """The tokens that a template has in common with the block that begins at word ``first``."""
+
+    template: int
+    first: int
+    containment: float
+    shared: set[int]
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add ``n_words`` and the ``licenses`` found in each whole ``text``. The corpus is read twice and never shuffled.
 
     There is one finding per matching block and template, with the block's first ``word`` and its ``containment``. For a
     verbatim template there is instead one per place where its words stand. Words count from 0 and ignore ASCII case and
-    punctuation.
+    punctuation. A match is left out if another license of its family matches an overlapping block better and accounts
+    for all of its tokens, so a non-commercial notice does not also pass for the permissive one.
 
-    A null or empty text has no words and no findings. Rows are scanned one by one, repeated or not. Other columns pass
-    through; those of the same names are replaced.
+    A null or empty text has no words and no findings, a very long one must fit into a task, and an empty table stays
+    empty. Rows are scanned one by one, repeated or not. Other columns pass through unless their names are the same.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold is a share above 0 and up to 1")
     tokens = TemplateTokens(templates)
-    index = ContainmentIndex(tokens.sets, _token_frequencies(docs, tokens), threshold)
+    frequencies = _token_frequencies(docs, tokens)
+    indexes = {
+        stride: ContainmentIndex([tokens.sets[number] for number in numbers], frequencies, threshold)
+        for stride, numbers in tokens.classes.items()
+    }
 
     def scan(texts: pa.Array) -> Columns:
         words = Words.split(texts)
         ids = numbered(words.values, tokens.vocabulary)
+        occurring, matches = tokens.occurrences(ids, words.bounds), defaultdict(list)
+        for stride, index in indexes.items():
+            for text, first, block in tokens.blocks(*occurring, words.bounds, stride, index.least_overlap):
+                for member, containment in index.matches(block):
+                    number = tokens.classes[stride][member]
+                    matches[text].append(_Match(number, first, containment, tokens.sets[number].intersection(block)))
+
         findings = [[] for _ in range(len(texts))]
-        for text, first, block in tokens.blocks(ids, words.bounds, index.least_overlap):
-            for number, containment in index.matches(block):
+        for text, own in matches.items():
+            for number, first, containment, _ in _unexplained(own, templates, tokens):
                 template, places = templates[number], [first]
                 if template.verbatim:
                     places = tokens.places(number, ids[words.bounds[text] : words.bounds[text + 1]], first)
@@ -60,8 +83,31 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     return with_computed(docs, _RESULT, scan)
 
 
+def _unexplained(matches: list[_Match], templates: Sequence[Template], tokens: TemplateTokens) -> Iterator[_Match]:
+    """The matches of one text, less those that only echo a better match of a sibling license."""
+    by_block = defaultdict(list)
+    for match in matches:
+        by_block[templates[match.template].family, tokens.strides[match.template], match.first].append(match)
+
+    def siblings_near(match: _Match) -> Iterator[_Match]:
+        own, stop = templates[match.template], match.first + 2 * tokens.strides[match.template]
+        for stride in tokens.classes if own.family and not own.verbatim else ():
+            for first in range((match.first // stride - 1) * stride, stop, stride):
+                found = by_block.get((own.family, stride, first), ())
+                yield from (other for other in found if templates[other.template].label != own.label)
+
+    def explains(other: _Match, match: _Match) -> bool:
+        is_better = (other.containment, len(other.shared)) > (match.containment, len(match.shared))
+        return is_better and match.shared <= other.shared
+
+    return (match for match in matches if not any(explains(other, match) for other in siblings_near(match)))
+
+
 class TemplateTokens:
-    """Numbers the tokens of the templates and finds them in texts. No other token can add to an overlap."""
+    """Numbers the tokens of the templates and finds them in texts. No other token can add to an overlap.
+
+    ``strides`` holds the distance between the blocks of each template, and ``classes`` the templates of each stride.
+    """
 
     def __init__(self, templates: Sequence[Template]):
         wordings = [words_of(template.text) for template in templates]
@@ -70,7 +116,9 @@ class TemplateTokens:
         ids = {word: number for number, word in enumerate(sorted(set().union(*wordings)))}
         self.vocabulary = pa.array(list(ids), pa.large_binary())
         self._wordings = [[ids[word] for word in wording] for wording in wordings]
-        self._stride = max(map(len, wordings))
+        self.strides, self.classes = [1 << (len(wording) - 1).bit_length() for wording in wordings], {}
+        for number, stride in enumerate(self.strides):
+            self.classes.setdefault(stride, []).append(number)
         pairs = [[left * len(ids) + right for left, right in pairwise(wording)] for wording in self._wordings]
         self._pairs = np.unique(np.concatenate(pairs))
         self.sets = [set(np.searchsorted(self._pairs, own).tolist()) for own in pairs]
@@ -86,12 +134,13 @@ class TemplateTokens:
         found = (self._pairs.take(tokens, mode="clip") == pairs) & ~np.isin(places + 1, bounds, kind="table")
         return places[found], tokens[found]
 
-    def blocks(self, ids: np.ndarray, bounds: np.ndarray, least: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+    def blocks(
+        self, places: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, stride: int, least: np.ndarray
+    ) -> Iterator[tuple[int, int, list[int]]]:
         """The text, first word and distinct tokens of every block with as many as ``least`` asks for one of them."""
-        places, tokens = self.occurrences(ids, bounds)
         inside = places - bounds[piece_at(bounds, places)]
-        own_block, has_earlier = places - inside % self._stride, inside >= self._stride
-        firsts = np.concatenate([own_block, own_block[has_earlier] - self._stride])
+        own_block, has_earlier = places - inside % stride, inside >= stride
+        firsts = np.concatenate([own_block, own_block[has_earlier] - stride])
         entries = np.sort(firsts * len(self) + np.concatenate([tokens, tokens[has_earlier]]))
         firsts, tokens = np.divmod(entries[changes(entries)], len(self))
         edges = run_bounds(firsts)
@@ -101,8 +150,9 @@ class TemplateTokens:
 
     def places(self, template: int, ids: np.ndarray, first: int) -> list[int]:
         """Where the template's words stand consecutively, starting in the half of a block that no later one covers."""
-        wording, block = self._wordings[template], ids[first : first + 2 * self._stride].tolist()
-        return [first + at for at in range(self._stride) if block[at : at + len(wording)] == wording]
+        wording, stride = self._wordings[template], self.strides[template]
+        block = ids[first : first + 2 * stride].tolist()
+        return [first + at for at in range(stride) if block[at : at + len(wording)] == wording]
 
 
 class ContainmentIndex:

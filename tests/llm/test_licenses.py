@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
 
@@ -11,23 +12,49 @@ from marginscope.llm import queries
 from marginscope.llm.license_templates import NOTICES, TEMPLATES, Template
 from marginscope.llm.licenses import ContainmentIndex, scan_licenses
 from tests.llm.brute_force import plain_words, windows
-from tests.llm.corpus import documents_of, prose, rows_in
+from tests.llm.corpus import CLASHING, documents_of, prose, rows_in
 from tests.support import assert_same_rows, rows_of
 
 TOKEN_SETS = st.sets(st.integers(0, 11), min_size=1)
 
+# The standard notices of the GNU and Creative Commons licenses.
+GNU_NOTICE = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+    "License as published by the Free Software Foundation, either version 3 of the License, or any later version."
+)
+CC_NOTICE = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+STANDARD_NOTICES = {
+    "gpl": GNU_NOTICE.format("program", ""),
+    "lgpl": GNU_NOTICE.format("library", "Lesser "),
+    "agpl": GNU_NOTICE.format("program", "Affero "),
+    "cc-by": CC_NOTICE.format(""),
+    "cc-by-sa": CC_NOTICE.format("-ShareAlike"),
+    "cc-by-nd": CC_NOTICE.format("-NoDerivatives"),
+    "cc-by-nc": CC_NOTICE.format("-NonCommercial"),
+    "cc-by-nc-sa": CC_NOTICE.format("-NonCommercial-ShareAlike"),
+    "cc-by-nc-nd": CC_NOTICE.format("-NonCommercial-NoDerivatives"),
+}
+
 
 def findings_by_brute_force(text: str | None, templates: list[Template], threshold: float) -> list[tuple]:
-    words, wordings = tuple(plain_words(text)), [tuple(plain_words(template.text)) for template in templates]
-    stride, found = max(map(len, wordings)), []
-    blocks = {first: set(windows(words[first : first + 2 * stride + 1], 2)) for first in range(0, len(words), stride)}
-    for template, wording in zip(templates, wordings):
-        tokens = set(windows(wording, 2))
+    words, found, matches = tuple(plain_words(text)), [], []
+    pairs = windows(words, 2)
+    for template in templates:
+        wording = tuple(plain_words(template.text))
+        tokens, stride = set(windows(wording, 2)), 2 ** math.ceil(math.log2(len(wording)))
         if template.verbatim:
-            shares = {at: 1.0 for at, window in enumerate(windows(words, len(wording))) if window == wording}
-        else:
-            shares = {first: len(tokens & block) / len(tokens) for first, block in blocks.items()}
-        found += [(template.label, template.verbatim, at, share) for at, share in shares.items() if share >= threshold]
+            places = [at for at, window in enumerate(windows(words, len(wording))) if window == wording]
+            found += [(template.label, True, at, 1.0) for at in places]
+            continue
+        for first in range(0, len(words), stride):
+            shared = tokens.intersection(pairs[first : first + 2 * stride])
+            if (share := len(shared) / len(tokens)) >= threshold:
+                matches.append((template, set(range(first, first + 2 * stride)), (share, len(shared)), shared))
+    for template, block, quality, shared in matches:
+        siblings = [m for m in matches if m[0].family == template.family and m[0].label != template.label]
+        explained = any(block & near and quality < better and shared <= more for _, near, better, more in siblings)
+        if not (template.family and explained):
+            found.append((template.label, False, min(block), quality[0]))
     return sorted(found)
 
 
@@ -67,3 +94,29 @@ def test_a_reworded_and_rewrapped_notice_is_recognised(spark):
     [row] = scan_licenses(documents_of(spark, [text])).collect()
     assert {finding.label for finding in row.licenses} == {"mit"}
     assert all(0.8 <= finding.containment < 1 for finding in row.licenses)
+
+
+def test_each_standard_notice_gets_just_its_own_label_wherever_the_blocks_fall(spark):
+    cases = [({label}, f"{prose(shift, 1)} {text}") for label, text in STANDARD_NOTICES.items() for shift in range(64)]
+    cases.append(({"cc-by-sa", "cc-by-nc-nd"}, "CC BY-SA or CC BY-NC-ND"))
+    scanned = scan_licenses(documents_of(spark, [text for _, text in cases])).orderBy("doc_id").collect()
+    found = [{finding.label for finding in row.licenses if not finding.verbatim} for row in scanned]
+    assert found == [labels for labels, _ in cases]
+
+
+def test_a_very_long_template_changes_no_other_finding(spark):
+    whole_license = prose(1500, 7)
+    texts = [f"all rights {prose(400, 1)} rights reserved", *STANDARD_NOTICES.values(), whole_license]
+    before, after = (
+        rows_of(scan_licenses(documents_of(spark, texts), templates).orderBy("doc_id"), "licenses")
+        for templates in (TEMPLATES, [*TEMPLATES, Template("long", whole_license)])
+    )
+    assert before[0] == ([],) and before[:-1] == after[:-1]
+    assert after[-1] == ([("long", False, 0, 1.0)],)
+
+
+def test_other_columns_pass_through(spark, awkward_corpus):
+    docs = queries.read_table(spark, awkward_corpus, "documents")
+    scanned = scan_licenses(docs.withColumn("licenses", docs["key"]))
+    assert scanned.columns == [*docs.columns, "licenses"]
+    assert all(row[name] == "mine" for row in scanned.collect() for name in set(CLASHING) - {"n_words"})
