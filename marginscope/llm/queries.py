@@ -103,8 +103,9 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in scratch space, and list what reading the archives back gives."""
-    archives = write_warc(read_table(spark, folder, "pages"), str(scratch_folder(spark, "warc")))
-    return page_index(read_warc(archives)).drop("url")
+    pages = read_table(spark, folder, "pages")
+    archives = write_warc(pages, str(scratch_folder(spark, "warc")))
+    return page_index(read_warc(archives), pages.schema["page_id"].dataType).drop("url")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""WARC 1.1 records as bytes, plain or as one gzip member each."""
+"""WARC 1.1 records as bytes, plain or in gzip members."""
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -16,6 +16,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_FORMAT = 31
 _FIRST_READ = 4096
+_PIECE_BYTES = 2**20
+_MAX_HEAD_BYTES = 2**24
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD_LINES = re.compile(rb"(?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)*")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
@@ -34,17 +36,20 @@ def encode_record(fields: Mapping[str, str | None], block: bytes, compress: bool
 
 @dataclass(frozen=True)
 class Record:
-    """A record's ``fields`` by lower-case name, its content ``block``, and the offset of its ``successor``."""
+    """A record's ``fields`` by lower-case name, its content ``block``, and the offset of its ``successor``.
+
+    A block that was passed over is ``None``. So is the successor of a record whose gzip member goes on after it.
+    """
 
     fields: dict[str, str]
-    block: bytes
-    successor: int
+    block: bytes | None
+    successor: int | None
 
     @property
-    def payload(self) -> bytes:
+    def payload(self) -> bytes | None:
         """The block, less the headers of an HTTP message."""
         is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        return self.block.partition(_BLANK_LINE)[2] if is_http and self.block else self.block
 
 
 class ArchiveRange:
@@ -61,44 +66,81 @@ class ArchiveRange:
         offsets = (self._start + found.start() for found in re.finditer(magic, self._held))
         return [offset for offset in offsets if offset < self._stop]
 
-    def record_at(self, offset: int, with_block: bool = True) -> Record | None:
-        """The well-formed record that begins at the offset, if there is one."""
-        return self._inflated(offset, with_block) if self._compressed else self._plain(offset, with_block)
+    def records_at(self, offset: int, max_block_bytes: int) -> Iterator[Record]:
+        """The well-formed record that begins at the offset, or those of its gzip member, without any larger blocks."""
+        entry = (_Member if self._compressed else _Plain)(self._read, offset)
+        while head := _read_head(entry.peek):
+            block = entry.peek(head.size + head.block_size)[head.size :] if head.block_size <= max_block_bytes else None
+            entry.skip(head.size + head.block_size)
+            if entry.peek(len(_BLANK_LINE)) != _BLANK_LINE:
+                return
+            entry.skip(len(_BLANK_LINE))
+            if (successor := entry.end()) or entry.peek(1):
+                yield Record(head.fields, block, successor)
+            if successor:
+                return
 
     def _read(self, offset: int, size: int) -> bytes:
-        size = min(size, self._size - offset)
+        if (size := min(size, self._size - offset)) <= 0:
+            return b""
         if offset + size <= self._start + len(self._held):
             return self._held[offset - self._start : offset + size - self._start]
-        return self._file.read_at(size, offset) if size > 0 else b""
-
-    def _inflated(self, offset: int, with_block: bool) -> Record | None:
-        inflater, pieces, size = zlib.decompressobj(_GZIP_FORMAT), [], _FIRST_READ
-        while not inflater.eof:
-            if not (compressed := self._read(offset, size)):
-                return None
-            try:
-                pieces.append(inflater.decompress(compressed))
-            except zlib.error:
-                return None
-            offset, size = offset + len(compressed), 2 * size
-        member = b"".join(pieces)
-        head = _parse_head(member)
-        if not head or member[head.size + head.block_size :] != _BLANK_LINE:
-            return None
-        block = member[head.size : -len(_BLANK_LINE)] if with_block else b""
-        return Record(head.fields, block, offset - len(inflater.unused_data))
-
-    def _plain(self, offset: int, with_block: bool) -> Record | None:
-        size = _FIRST_READ
-        while len(opening := self._read(offset, size)) == size and _head_goes_on(opening):
-            size *= 4
-        if not (head := _parse_head(opening)):
-            return None
-        end = offset + head.size + head.block_size
-        if self._read(end, len(_BLANK_LINE)) != _BLANK_LINE:
-            return None
-        block = self._read(offset + head.size, head.block_size) if with_block else b""
-        return Record(head.fields, block, end + len(_BLANK_LINE))
+        return self._file.read_at(size, offset)
+
+
+class _Plain:
+    """The bytes of a file from an offset on."""
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int):
+        self._read, self._offset = read, offset
+
+    def peek(self, size: int) -> bytes:
+        return self._read(self._offset, size)
+
+    def skip(self, size: int) -> None:
+        self._offset += size
+
+    def end(self) -> int:
+        return self._offset
+
+
+class _Member:
+    """The contents of the gzip member at an offset, inflated no further than they are asked for. Damage ends them."""
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int):
+        self._read, self._offset, self._read_bytes = read, offset, _FIRST_READ
+        self._inflater, self._inflated, self._is_broken = zlib.decompressobj(_GZIP_FORMAT), bytearray(), False
+
+    def peek(self, size: int) -> bytes:
+        while len(self._inflated) < size and self._inflate():
+            pass
+        return bytes(self._inflated[:size])
+
+    def skip(self, size: int) -> None:
+        while size > len(self._inflated):
+            size -= len(self._inflated)
+            self._inflated.clear()
+            if not self._inflate():
+                return
+        del self._inflated[:size]
+
+    def end(self) -> int | None:
+        """The offset after the member, if all of it has been taken and its checksum is right."""
+        return None if self.peek(1) or not self._inflater.eof else self._offset - len(self._inflater.unused_data)
+
+    def _inflate(self) -> bool:
+        if self._inflater.eof or self._is_broken:
+            return False
+        if not (compressed := self._inflater.unconsumed_tail):
+            compressed = self._read(self._offset, self._read_bytes)
+            self._offset, self._read_bytes = self._offset + len(compressed), min(2 * self._read_bytes, _PIECE_BYTES)
+        try:
+            piece = self._inflater.decompress(compressed, _PIECE_BYTES)
+        except zlib.error:
+            compressed = piece = b""
+        self._inflated += piece
+        self._is_broken = not (compressed or piece)
+        return not self._is_broken
 
 
 @dataclass(frozen=True)
@@ -108,6 +150,13 @@ class _Head:
     block_size: int
 
 
+def _read_head(peek: Callable[[int], bytes]) -> _Head | None:
+    size = _FIRST_READ
+    while len(opening := peek(size)) == size < _MAX_HEAD_BYTES and _head_goes_on(opening):
+        size *= 4
+    return _parse_head(opening)
+
+
 def _head_goes_on(data: bytes) -> bool:
     """Whether every complete line so far belongs to a record's head."""
     return data.startswith(_VERSION_LINES) and data.find(b"\n", _end_of_fields(data)) < 0

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from marginscope.llm.batches import Columns, bounded_texts, map_batches
 from marginscope.llm.columns import utf8
@@ -35,7 +36,8 @@ def write_warc(
 
     Among equal payloads of at least ``min_revisit_bytes``, the largest id is a response and the others revisit it.
     A null id counts as least, and rows that tie for the largest are all responses. Null html is an empty payload, a
-    null url is left out, and other columns are ignored. An empty table writes no file. ``date`` defaults to now.
+    null url is left out, and other columns are ignored. An empty table writes no file, and a very long page must fit
+    into a task. ``date`` defaults to now.
 
     Each task writes one file, and gives it its name only once it is complete, so a repeated task replaces its own file.
     Names are unique to the call: nothing that the folder holds already is touched.
@@ -61,16 +63,18 @@ def write_warc(
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the id and url of the ``original`` of each large payload that several rows have."""
+    """Add the id and url of the ``original`` to each page that revisits one.
+
+    That is decided without the html, which then joins by page, so the copies of one payload never meet in a task. Small
+    payloads take no part in either step.
+    """
     pages = pages.select("page_id", "url", utf8("html").alias("text")).withColumn("digest", F.unhex(F.sha1("text")))
-    originals = (
-        pages.where(F.length("text") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .drop("copies")
-    )
-    return pages.join(stage(originals, "originals"), "digest", "left")
+    large, small = pages.where(F.length("text") >= min_bytes), pages.where(F.length("text") < min_bytes)
+    digests = stage(large.drop("text"), "payload-digests")
+    originals = digests.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"))
+    revisits = lookup_join(digests.drop("url"), originals, ["digest"]).where("NOT page_id <=> original.page_id")
+    revisits = stage(revisits.distinct(), "revisits")
+    return lookup_join(large, revisits, ["digest", "page_id"]).unionByName(small, allowMissingColumns=True)
 
 
 def _record(page: dict[str, Any], stamp: str, compress: bool) -> bytes:
@@ -78,9 +82,8 @@ def _record(page: dict[str, Any], stamp: str, compress: bool) -> bytes:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((of['page_id'], of['url'], page['digest']))).urn}>"
 
     original = page["original"]
-    revisits = original is not None and original["page_id"] != page["page_id"]
     fields = {
-        "WARC-Type": "revisit" if revisits else "response",
+        "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": record_id(page),
         "WARC-Date": stamp,
         "WARC-Target-URI": page["url"],
@@ -89,7 +92,7 @@ def _record(page: dict[str, Any], stamp: str, compress: bool) -> bytes:
         "Content-Type": "application/http; msgtype=response",
     }
     head = _HTTP_HEAD.format(len(page["text"])).encode()
-    if not revisits:
+    if not original:
         return encode_record(fields, head + page["text"], compress)
     fields["WARC-Profile"] = _SAME_PAYLOAD
     fields["WARC-Refers-To"] = record_id(original)
@@ -98,15 +101,15 @@ def _record(page: dict[str, Any], stamp: str, compress: bool) -> bytes:
     return encode_record(fields, head, compress)
 
 
-def page_index(records: DataFrame) -> DataFrame:
-    """One row per record that ``read_warc`` gives for archived pages.
+def page_index(records: DataFrame, id_type: DataType | str = "bigint") -> DataFrame:
+    """One row per record that ``read_warc`` gives for archived pages, whose ``page_id`` had the given type.
 
     ``payload_bytes`` and ``payload_digest``, a hexadecimal SHA-1, are measured on the payload that was read. A revisit
     takes them from the response whose ``page_id`` it ``refers_to``; they are null if that is not among the records.
     """
     fields = F.col("fields")
     measured = records.select(
-        fields[_PAGE_ID.lower()].try_cast("bigint").alias("page_id"),
+        fields[_PAGE_ID.lower()].cast(id_type).alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
         "record_type",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 import numpy as np
@@ -40,12 +41,16 @@ def resolve(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
 
 
-def read_warc(archives: DataFrame, split_bytes: int = 2**22) -> DataFrame:
-    """The records of the archives with the given ``path`` and ``length``, plain or with one gzip member per record.
+def read_warc(archives: DataFrame, split_bytes: int = 2**22, max_block_bytes: int = 2**28) -> DataFrame:
+    """The records of the archives with the given ``path`` and ``length``, plain or gzipped.
 
     Each has its ``path``, ``offset``, ``record_type``, ``fields`` by lower-case name, and ``payload``. Where a file's
     chain breaks before its end, a row of the type "damaged" gives the offset, and nothing after it is trusted. Empty
     files and null paths give no rows, and a path that is listed twice is read once.
+
+    Members are inflated piece by piece. One that holds many records, as in a file gzipped as a whole, cannot be divided
+    and streams through one task; its records all have its offset. A record of over ``max_block_bytes`` is listed with
+    its fields and a null payload.
     """
     files = archives.where("path IS NOT NULL AND length > 0").select("path", "length").distinct()
     splits = files.selectExpr("path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
@@ -54,7 +59,8 @@ def read_warc(archives: DataFrame, split_bytes: int = 2**22) -> DataFrame:
     ranges = entries.join(files, "path").selectExpr(
         "path", "offset AS start", f"least((offset div {split_bytes} + 1) * {split_bytes}, length) AS stop"
     )
-    return map_batches(spread_work(ranges.where("start < stop"), "path", "start"), _RECORDS, _records)
+    ranges = spread_work(ranges.where("start < stop"), "path", "start")
+    return map_batches(ranges, _RECORDS, partial(_records, max_block_bytes=max_block_bytes))
 
 
 def _chain_from_start(candidates: DataFrame, split_bytes: int) -> DataFrame:
@@ -94,25 +100,37 @@ def _exits(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         successors = {} if split["start"] else {0: 0}
         with _opened(**split) as archive:
             for offset in archive.magic_offsets():
-                if record := archive.record_at(offset, with_block=False):
-                    successors[offset] = record.successor
+                records = archive.records_at(offset, max_block_bytes=0)
+                successors.update((offset, record.successor) for record in records if record.successor)
         numbers = {offset: number for number, offset in enumerate(successors)}
         pointers = np.array([numbers.get(target, numbers[offset]) for offset, target in successors.items()], np.int64)
         exits = np.array(list(successors.values()), np.int64)[follow_to_end(pointers)]
         yield {"path": [split["path"]] * len(exits), "offset": list(successors), "exit": exits}
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _records(batches: Iterable[pa.RecordBatch], max_block_bytes: int) -> Iterator[Columns]:
+    names, rows, held = ("path", "offset", "record_type", "fields", "payload"), [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
-        rows, held, offset = [], 0, split["start"]
-        with _opened(**split) as archive:
-            while offset < split["stop"]:
-                if record := archive.record_at(offset):
-                    rows.append((split["path"], offset, record.fields.get("warc-type"), record.fields, record.payload))
-                    held, offset = held + len(record.block), record.successor
-                else:
-                    rows.append((split["path"], offset, DAMAGED, {}, None))
-                    offset = split["stop"]
-                if held > _PAYLOAD_BYTES_AT_ONCE or offset >= split["stop"]:
-                    yield dict(zip(("path", "offset", "record_type", "fields", "payload"), zip(*rows)))
-                    rows, held = [], 0
+        for offset, record_type, fields, payload in _chain(**split, max_block_bytes=max_block_bytes):
+            rows.append((split["path"], offset, record_type, fields, payload))
+            held += len(payload or b"") + sum(map(len, [*fields, *fields.values()]))
+            if held > _PAYLOAD_BYTES_AT_ONCE:
+                yield dict(zip(names, zip(*rows)))
+                rows, held = [], 0
+    if rows:
+        yield dict(zip(names, zip(*rows)))
+
+
+def _chain(path: str, start: int, stop: int, max_block_bytes: int) -> Iterator[tuple]:
+    """Offset, type, fields and payload of the records that follow each other from the start of a range."""
+    with _opened(path, start, stop) as archive:
+        offset = start
+        while offset < stop:
+            successor = None
+            for record in archive.records_at(offset, max_block_bytes):
+                yield offset, record.fields.get("warc-type"), record.fields, record.payload
+                successor = record.successor
+            if not successor:
+                yield offset, DAMAGED, {}, None
+                return
+            offset = successor

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
+import tracemalloc
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from marginscope.llm import queries, sql
-from marginscope.llm.warc_format import encode_record
+from marginscope.llm.warc_format import ArchiveRange, encode_record
 from marginscope.llm.warc_pages import page_index, write_warc
 from marginscope.llm.warc_reader import DAMAGED, list_archives, read_warc
 from tests.llm.corpus import assert_matches_corpus_sql
-from tests.support import rows_of, table_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 def record(kind: str, block: bytes, compressed: bool) -> bytes:
@@ -59,3 +63,47 @@ def test_a_repeated_payload_is_stored_once_and_earlier_archives_stay(spark, tmp_
     assert gzip.decompress(added.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     index = rows_of(page_index(read_warc(list_archives(spark, str(folder)))), "payload_bytes", "url", "refers_to")
     assert sorted(index, key=lambda row: row[2] or 0) == [(len(html), url, None)] * 2 + [(len(html), url, 29)] * 29
+
+
+def read_in_sequence(path: Path) -> list[tuple[dict[str, str], bytes]]:
+    records = []
+    with gzip.open(path) as file:
+        while file.readline():
+            fields = dict(line.decode()[:-2].split(": ", 1) for line in iter(file.readline, b"\r\n"))
+            records.append((fields, file.read(int(fields["Content-Length"]) + 4)[:-4].partition(b"\r\n\r\n")[2]))
+    return records
+
+
+def test_the_round_trip_of_text_ids_equals_a_sequential_reading(spark, awkward_corpus, tmp_path, monkeypatch):
+    pages = queries.read_table(spark, awkward_corpus, "pages")
+    pages.selectExpr("concat('p-', page_id) AS page_id", "url", "html").write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: tmp_path / "archives")
+    found = rows_of(queries.warc_round_trip(spark, str(tmp_path)))
+
+    records = [record for path in (tmp_path / "archives").iterdir() for record in read_in_sequence(path)]
+    by_id, expected = {fields["WARC-Record-ID"]: (fields, payload) for fields, payload in records}, []
+    for fields, own in records:
+        original, payload = by_id.get(fields.get("WARC-Refers-To"), ({}, own))
+        measures = len(payload), hashlib.sha1(payload).hexdigest(), fields["WARC-Type"]
+        expected.append((fields.get("X-Page-ID"), *measures, original.get("X-Page-ID")))
+    assert len(found) == pages.count() and ("p-3", "p-9") in {(row[0], row[-1]) for row in found}
+    assert_same_rows(found, expected)
+
+
+def test_a_file_gzipped_as_a_whole_is_streamed_and_an_oversized_block_passed_over(spark, tmp_path):
+    blocks = [b"%d " % number * 3000 for number in range(100)]
+    whole = gzip.compress(b"".join(record("resource", block, False) for block in [*blocks, b"x" * 50_000]))
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    (tmp_path / "worn.warc.gz").write_bytes(whole[:-4])
+    found = rows_of(read_warc(list_archives(spark, str(tmp_path)), max_block_bytes=10_000), "record_type", "payload")
+    assert_same_rows(found, [("resource", block) for block in (*blocks, *blocks, None)] + [(DAMAGED, None)])
+
+
+def test_a_member_is_never_inflated_whole():
+    bomb = gzip.compress(record("resource", bytes(2**26), False) + record("resource", bytes(2**16), False) * 500, 1)
+    archive = ArchiveRange(pa.BufferReader(bomb), 0, len(bomb))
+    tracemalloc.start()
+    successors = [found.successor for found in archive.records_at(0, 2**20)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert successors == [None] * 500 + [len(bomb)] and peak < 2**23
