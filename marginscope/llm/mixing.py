@@ -124,7 +124,8 @@ def plan_mix(
     last block of an epoch and the very last one drawn can be short. No block repeats before its whole source is used.
 
     A null source is a source of its own. Null and empty texts have size 0, long ones span blocks, and repeated rows and
-    ids count as separate documents. Other columns are ignored. The plan depends on the rows and the seed only.
+    ids count as separate documents. Other columns are ignored, and an empty table gives an empty mix. The plan depends
+    on the rows and the seed only.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint")
     sized = docs.select("doc_id", "source", row_key().alias("key"), size.alias("size"))

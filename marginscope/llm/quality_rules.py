@@ -85,7 +85,8 @@ def apply_rules(
     it breaks several. ``counts`` names integer measures of ``TextProfile`` to add for every row, rejected or not.
 
     A null or empty text has no words, which the default rules reject. Rows are judged one by one, repeated or not.
-    Other columns pass through; those of the same names are replaced.
+    Other columns pass through; those of the same names are replaced. A very long text must fit into a task, and an
+    empty table stays empty.
     """
     cascade = order_rules(docs, rules, sample_rows)
 

@@ -72,10 +72,12 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 2**18
 
     Every occurrence is marked, whether in the same text, overlapping or in a repeated row. Matches never cross texts.
     A null, empty or short text has no spans, and ids may be null or repeated. Other columns pass through; one of the
-    same name is replaced. ``spans.without_spans`` then cuts the spans out.
+    same name is replaced, and an empty table stays empty. ``spans.without_spans`` then cuts the spans out.
 
     A task indexes ``shard_bytes`` at a time, so long texts go in as overlapping chunks, and it merges about ``fan_in``
-    runs per anchor. Neither setting changes the result.
+    runs per anchor. Windows are compared byte by byte, with one exception: where an anchor has more runs than that,
+    windows from different merges count as equal if their 128-bit digests are. That can never hide a repeat. The chance
+    that it marks a unique window is below 1 in 10**14 even for a trillion windows under one anchor.
     """
     if not 0 < 2 * min_bytes <= shard_bytes <= MAX_SYMBOLS:
         raise ValueError(f"min_bytes must be positive, and shard_bytes between twice that and {MAX_SYMBOLS}")

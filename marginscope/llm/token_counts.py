@@ -130,7 +130,8 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``n_tokens`` for each whole ``text``, in one pass without a shuffle.
 
     A null or empty text has none, and the name of a control token counts as ordinary text. Rows are counted one by one,
-    repeated or not. Other columns pass through; one of the same name is replaced.
+    repeated or not. Other columns pass through; one of the same name is replaced. A very long text must fit into a
+    task, and an empty table stays empty.
     """
 
     def count(texts: pa.Array) -> Columns:
