@@ -55,9 +55,9 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, awkward_corpus):
 
 
 def test_a_text_that_a_cut_leaves_too_short_goes(spark, awkward_corpus):
-    texts = [f"{prose(49, 1)} apache license", f"{prose(50, 2)} apache license", "short but untouched"]
+    texts = [f"{prose(49, 31)} apache license", f"{prose(50, 32)} apache license", "short but untouched"]
     clean = corpus_pipeline.remove_benchmark_text(spark, documents_of(spark, texts), awkward_corpus)
-    assert sorted(map(tuple, clean.collect())) == [(1, f"{prose(50, 2)} "), (2, texts[2])]
+    assert sorted(map(tuple, clean.collect())) == [(1, f"{prose(50, 32)} "), (2, texts[2])]
 
 
 def test_later_stages_take_unfiltered_rows(spark, awkward_corpus):
