@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from marginscope.llm.batches import Columns, with_computed
 from marginscope.llm.columns import sample_texts
 from marginscope.llm.text_profile import TextProfile
-from marginscope.llm.weak_labels import LABELLERS, Labeller, estimate_accuracies, log_odds, sigmoid
+from marginscope.llm.weak_labels import LABELLERS, Labeller, fit_label_model, sigmoid
 
 # The votes of n labellers form at most 3**n patterns, all of which are collected.
 MAX_LABELLERS = 12
@@ -27,16 +27,17 @@ _SHAPES = bytes.maketrans(
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The estimated ``accuracies`` of the labellers by name, and the scorer's ``weights``, one per hash bucket."""
+    """The estimated ``good_share`` and labellers' ``accuracies``, and the scorer's ``weights`` by hash bucket."""
 
+    good_share: float
     accuracies: dict[str, float]
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality_score``, the chance from 0 to 1 that the whole ``text`` is good, without a shuffle.
 
-        A null, empty or blank text scores 0. Rows are scored one by one, repeated or not. Other columns pass through;
-        one of the same name is replaced.
+        A null, empty or blank text scores 0, and a very long one must fit into a task. Rows are scored one by one,
+        repeated or not. Other columns pass through; one of the same name is replaced.
         """
 
         def score(texts: pa.Array) -> Columns:
@@ -70,14 +71,15 @@ def fit_quality_model(
         return np.frombuffer(b"".join(values), dtype).reshape(-1, width)
 
     patterns = sorted(with_computed(docs.select("text"), "votes binary", vote).groupBy("votes").count().collect())
-    accuracies = estimate_accuracies(
+    label_model = fit_label_model(
         matrix([votes for votes, _ in patterns], np.int8, len(labellers)), [count for _, count in patterns]
     )
     sample = with_computed(sample_texts(docs, sample_rows), "votes binary, features binary", describe)
     sample = sorted(row for row in sample.drop("text").collect() if any(row.votes))
-    labels = sigmoid(log_odds(matrix([row.votes for row in sample], np.int8, len(labellers)), accuracies))
+    labels = label_model.posterior(matrix([row.votes for row in sample], np.int8, len(labellers)))
     weights = _fit_logistic(matrix([row.features for row in sample], np.float32, buckets), labels.astype(np.float32))
-    return QualityModel({labeller.name: float(value) for labeller, value in zip(labellers, accuracies)}, weights)
+    accuracies = {labeller.name: float(value) for labeller, value in zip(labellers, label_model.accuracies)}
+    return QualityModel(label_model.good_share, accuracies, weights)
 
 
 def hashed_features(text: bytes, buckets: int) -> np.ndarray:

@@ -68,27 +68,39 @@ LABELLERS = (
 )
 
 
-def log_odds(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """Of being good, for each row of votes, when both classes are equally likely and labellers err independently."""
-    return votes @ np.log(accuracies / (1 - accuracies))
+@dataclass(frozen=True)
+class LabelModel:
+    """The ``good_share`` of all documents, and how often each labeller is right when it votes."""
+
+    good_share: float
+    accuracies: np.ndarray
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of being good for each row of votes, if labellers err independently."""
+        return sigmoid(_logit(self.good_share) + votes @ _logit(self.accuracies))
 
 
 def sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def estimate_accuracies(votes: np.ndarray, counts: Sequence[int], iterations: int = 500) -> np.ndarray:
-    """How often each labeller is right when it votes, by expectation-maximisation.
+def _logit(chance: np.ndarray | float) -> np.ndarray:
+    return np.log(chance / (1 - chance))
+
+
+def fit_label_model(votes: np.ndarray, counts: Sequence[int], iterations: int = 500) -> LabelModel:
+    """Estimate the model by expectation-maximisation.
 
     ``votes`` holds the distinct patterns of votes, and ``counts`` the number of documents with each.
     """
     counts = np.asarray(counts, float)
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
+    model = LabelModel(0.5, np.full(votes.shape[1], _PRIOR_ACCURACY))
     for _ in range(iterations):
-        good = sigmoid(log_odds(votes, accuracies))
-        right = (counts * good) @ (votes == GOOD) + (counts * (1 - good)) @ (votes == BAD)
-        estimates = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != ABSTAIN) + _PRIOR_VOTES)
-        previous, accuracies = accuracies, np.clip(estimates, 0.5, _MAX_ACCURACY)
-        if np.allclose(accuracies, previous, rtol=0, atol=1e-9):
+        good = counts * model.posterior(votes)
+        right = good @ (votes == GOOD) + (counts - good) @ (votes == BAD)
+        accuracies = (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ (votes != ABSTAIN) + _PRIOR_VOTES)
+        good_share = float((good.sum() + _PRIOR_VOTES / 2) / (counts.sum() + _PRIOR_VOTES))
+        previous, model = model, LabelModel(good_share, np.clip(accuracies, 0.5, _MAX_ACCURACY))
+        if max(abs(good_share - previous.good_share), *np.abs(model.accuracies - previous.accuracies)) < 1e-9:
             break
-    return accuracies
+    return model

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
 from marginscope.llm import queries
 from marginscope.llm.columns import sample_texts
-from marginscope.llm.quality_model import fit_quality_model
+from marginscope.llm.quality_model import fit_quality_model, hashed_features
 from marginscope.llm.quality_rules import RULES, Rule, apply_rules, best_order, order_rules
 from marginscope.llm.text_profile import TextProfile
-from marginscope.llm.weak_labels import estimate_accuracies
+from marginscope.llm.weak_labels import LABELLERS, Labeller, fit_label_model
 from tests.llm import brute_force
-from tests.llm.corpus import documents_of, prose, rows_in
+from tests.llm.corpus import CLASHING, documents_of, prose, rows_in
 from tests.support import assert_same_rows, rows_of
 
 CLEAN = prose(200, 1)
@@ -69,10 +71,47 @@ def test_the_cascade_stops_at_the_first_rejection(spark):
 
 def test_accuracies_are_recovered_from_votes_alone():
     rng, accuracies = np.random.default_rng(0), np.array([0.9, 0.8, 0.7, 0.6, 0.85])
-    truth = rng.choice([-1, 1], (50_000, 1))
+    truth = rng.choice([-1, 1], (50_000, 1), p=[0.2, 0.8])
     votes = np.where(rng.random((len(truth), 5)) < accuracies, truth, -truth) * (rng.random((len(truth), 5)) < 0.7)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    assert estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
+    model = fit_label_model(patterns, counts)
+    assert [model.good_share, *model.accuracies] == pytest.approx([0.8, *accuracies], abs=0.02)
+
+
+def label_model_by_brute_force(votes: list[list[int]]) -> list[float]:
+    """The share of good documents and the accuracies, with one posterior per document in every step."""
+    good_share, accuracies = 0.5, [0.7] * len(votes[0])
+    for _ in range(100):
+        right, cast, all_good = [7.0] * len(accuracies), [10] * len(accuracies), 5.0
+        for own in votes:
+            given = [(number, vote) for number, vote in enumerate(own) if vote]
+            good, bad = (
+                share * math.prod(accuracies[at] if vote == truth else 1 - accuracies[at] for at, vote in given)
+                for truth, share in ((1, good_share), (-1, 1 - good_share))
+            )
+            all_good += good / (good + bad)
+            for at, vote in given:
+                right[at] += (good if vote == 1 else bad) / (good + bad)
+                cast[at] += 1
+        good_share, accuracies = all_good / (len(votes) + 10), [min(max(r / n, 0.5), 0.99) for r, n in zip(right, cast)]
+    return [good_share, *accuracies]
+
+
+def test_the_model_equals_a_plain_version_and_sees_through_a_noisy_labeller(spark, data_dir, awkward_corpus):
+    folder = str(data_dir / "sf0.01")
+    labellers = [*LABELLERS, Labeller("coin", lambda text: text.n_words % 2, lambda _: True)]
+    model = fit_quality_model(queries.read_table(spark, folder, "documents"), labellers)
+    profiles = [TextProfile(text.encode()) for (text,) in rows_in(folder, "documents", "text")]
+    expected = label_model_by_brute_force([[labeller.vote(text) for labeller in labellers] for text in profiles])
+    assert [model.good_share, *model.accuracies.values()] == pytest.approx(expected, abs=1e-6)
+    assert model.accuracies.pop("coin") < 0.55 < 0.7 < min(model.good_share, *model.accuracies.values())
+
+    docs = queries.read_table(spark, awkward_corpus, "documents")
+    for row in model.score(docs.withColumn("quality_score", docs["key"])).collect():
+        features = hashed_features((row.text or "").encode(), len(model.weights))
+        chance = 1 / (1 + math.exp(-math.sumprod(features.tolist(), model.weights.tolist())))
+        assert row.quality_score == pytest.approx(chance if brute_force.blank_words(row.text) else 0, abs=1e-5)
+        assert all(row[name] == "mine" for name in CLASHING)
 
 
 def test_the_classifier_agrees_with_hand_labels_of_documents_it_never_saw(spark, data_dir):
