@@ -2,44 +2,41 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable
+from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from marginscope.sources import scratch
 
 
 def survives_lost_shuffles(spark: SparkSession, check: Callable[[], None], losses: int = 2) -> bool:
-    """Run a check while Spark keeps forgetting all shuffle output, as it does when the executor holding it is lost.
+    """Run a check in which every staged table loses its shuffle files after they are written and before they are read.
 
     Returns whether at least ``losses`` stages really had to be attempted again because a fetch failed.
     """
-    context, group, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
-    environment, tracker = context._jsc.sc().env(), context.statusTracker()
-    retried, settled = set(), set()
-
-    def enough_were_retried() -> bool:
-        for job in filter(None, map(tracker.getJobInfo, set(tracker.getJobIdsForGroup(group)) - settled)):
-            stages = filter(None, map(tracker.getStageInfo, job.stageIds))
-            retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
-            if job.status != "RUNNING":
-                settled.add(job.jobId)
-        return len(retried) >= losses
-
-    def forget() -> None:
-        while not finished.wait(0.7) and not enough_were_retried():
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
+    context, group, write = spark.sparkContext, uuid.uuid4().hex, scratch._write_and_read
     context.setLocalProperty("spark.jobGroup.id", group)
-    thread.start()
     try:
-        for _ in range(5):
+        with patch.object(scratch, "_write_and_read", lambda frame, *rest: write(_after_losing_shuffles(frame), *rest)):
             check()
-            if enough_were_retried():
-                return True
-        return False
     finally:
-        finished.set()
-        thread.join()
         context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.currentAttemptId > 0 for stage in filter(None, map(tracker.getStageInfo, stages))) >= losses
+
+
+def _after_losing_shuffles(frame: DataFrame) -> DataFrame:
+    """The same rows, with all stages but the last one run and their output gone, as with the executor that held it."""
+    spark = frame.sparkSession
+    # Adaptive execution has to run every map stage to find out what the last stage is.
+    last_stage = frame._jdf.rdd()
+    environment = spark.sparkContext._jsc.sc().env()
+    shuffles = environment.mapOutputTracker().shuffleStatuses().keys().mkString(" ")
+    for shuffle in shuffles.split():
+        environment.shuffleManager().unregisterShuffle(int(shuffle))
+    return DataFrame(spark._jsparkSession.createDataFrame(last_stage, frame._jdf.schema()), spark)
