@@ -6,45 +6,32 @@ nesting. Every rewrite here touches only what is valid, so a broken object stays
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BLANKS = r"[ \t\n\r]*+"
 _CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_STRING = rf'"{_CHARACTER}*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_BARE_VALUE = rf"(?:{_NUMBER}|true|false|null)"
-_TOKEN = rf"(?s)(?:{_STRING}|{_BARE_VALUE}|[^ \t\n\r]){_BLANKS}"
 _SKIPPED_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 _HAS_NESTED_VALUE = rf'\A{_BLANKS}\{{(?:{_SKIPPED_STRING}|[^"\[{{]++)*+[\[{{]'
 _MAY_HOLD_BARE_NUMBER = rf":{_BLANKS}[-0-9]"
 # Everything up to the next number outside a string, and then that number, provided it stands where a value may end.
 _NEXT_BARE_NUMBER = rf'\G((?:{_SKIPPED_STRING}|[^"0-9-]++)*+)({_NUMBER})(?={_BLANKS}[,}}])'
-
-# JSON's grammar: for what is expected and the token that comes, what is expected instead, innermost first.
-#   At the top:   r the root object, z the end
-#   In an object: o its first key, k a key, c a colon, v a value, m more members
-#   In an array:  a its first element, e an element, n the next comma
-# A token is its first character, or 0 for any bare value.
-_GRAMMAR = {
-    "r{": "oz",
-    **{'o"': "c", 'k"': "c", "c:": "v", "m,": "k", "n,": "e"},
-    **dict.fromkeys(("o}", "m}", "a]", "n]"), ""),
-    **{
-        expected + token: opened + afterwards
-        for expected, afterwards in (("v", "m"), ("a", "n"), ("e", "n"))
-        for token, opened in (('"', ""), ("0", ""), ("{", "o"), ("[", "a"))
-    },
-}
+# Everything up to the next bracket outside a string, and then that bracket.
+_NEXT_BRACKET = re.compile(rf'((?:{_SKIPPED_STRING}|[^"\[\]{{}}]++)*+)([\[\]{{}}])')
 
 
 def with_values_as_text(text: Column, longest_key: int) -> Column:
     """The object with its numbers and nested values quoted, and its keys of over ``longest_key`` characters emptied."""
-    steps = (_with_nested_values_quoted, lambda flat: _with_long_keys_emptied(flat, longest_key), _with_numbers_quoted)
+    is_nested = text.rlike(_HAS_NESTED_VALUE)
     # Passing the text through a one-element array lets each step use its input several times but compute it once.
-    held = F.array(text)
-    for step in steps:
+    held = F.array(F.coalesce(_with_nested_values_quoted(F.when(is_nested, text)), text))
+    for step in (lambda flat: _with_long_keys_emptied(flat, longest_key), _with_numbers_quoted):
         held = F.transform(held, step)
     return held[0]
 
@@ -60,35 +47,40 @@ def _with_long_keys_emptied(flat: Column, longest_key: int) -> Column:
 
 
 def _with_nested_values_quoted(text: Column) -> Column:
-    """The reader will not look inside the quotes, so such an object is checked here, and is null if it is broken."""
-
-    def quote_nested(tokens: Column) -> Column:
-        def piece(cuts: Column, number: Column) -> Column:
-            raw = F.array_join(F.slice(tokens, cuts[number] + 1, cuts[number + 1] - cuts[number]), "")
-            in_list = F.to_json(F.array(F.btrim(raw, F.lit(" \t\n\r"))))
-            return F.when(number % 2 == 0, raw).otherwise(in_list.substr(F.lit(2), F.length(in_list) - 2))
-
-        def reassemble(walk: Column) -> Column:
-            cuts = F.array_append(walk["cuts"], F.size(tokens))
-            pieces = F.transform(walk["cuts"], lambda _, number: piece(cuts, number))
-            return F.when(walk["expected"] == "z", F.array_join(pieces, ""))
-
-        return F.aggregate(tokens, _walk(F.lit("r"), F.lit(0), F.array(F.lit(0))), _step, reassemble)
-
-    quoted = F.transform(F.array(F.regexp_extract_all(text, F.lit(_TOKEN), 0)), quote_nested)[0]
-    return F.when(text.rlike(_HAS_NESTED_VALUE), quoted).otherwise(text)
-
-
-def _walk(expected: Column, taken: Column, cuts: Column) -> Column:
-    """What is expected after some tokens are taken, and the tokens at which nested values began and ended."""
-    return F.struct(expected.alias("expected"), taken.alias("taken"), cuts.alias("cuts"))
-
-
-def _step(walk: Column, token: Column) -> Column:
-    grammar = F.create_map(*(F.lit(part) for rule in _GRAMMAR.items() for part in rule))
-    kind = F.when(token.rlike(rf"\A{_BARE_VALUE}"), "0").when(~token.rlike(rf'\A"{_BLANKS}\z'), token.substr(1, 1))
-    before, taken, cuts = walk["expected"], walk["taken"], walk["cuts"]
-    expected = F.concat(F.try_element_at(grammar, F.concat(before.substr(1, 1), kind)), F.substr(before, F.lit(2)))
-    depth = F.octet_length(before) - 1
-    cut = F.when((depth == 1) & kind.isin("{", "["), taken).when((depth == 2) & kind.isin("}", "]"), taken + 1)
-    return _walk(expected, taken + 1, F.when(cut.isNull(), cuts).otherwise(F.array_append(cuts, cut)))
+    """The reader will not look inside the quotes, so such an object is checked here, and is emptied if it is broken.
+
+    Only these objects pass through Python. Its parser judges each array and object by itself, with those inside taken
+    out, so the time is linear in the text and no depth is too great.
+    """
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def quoted(whole: str, parser: json.JSONDecoder) -> str:
+        pieces, unclosed, copied, at = [], [[]], 0, 0
+        while found := _NEXT_BRACKET.match(whole, at):
+            (before, bracket), at = found.groups(), found.end()
+            unclosed[-1].append(before)
+            if bracket in "[{":
+                unclosed.append([bracket])
+                if len(unclosed) == 3:
+                    pieces.append(whole[copied : (copied := at - 1)])
+                continue
+            parser.decode("".join([*unclosed.pop(), bracket]))
+            unclosed[-1].append(" null ")
+            if len(unclosed) == 2:
+                pieces.append(json.dumps(whole[copied : (copied := at)], ensure_ascii=False))
+            if len(unclosed) == 1:
+                return "".join([*pieces, whole[copied:]])
+        raise ValueError("the object does not end")
+
+    def quote_all(texts: pa.Array) -> pa.Array:
+        parser, results = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=refuse), []
+        for whole in texts.to_pylist():
+            try:
+                results.append(whole and quoted(whole.decode(errors="replace"), parser))
+            except ValueError:
+                results.append("")
+        return pa.array(results, pa.string())
+
+    return F.arrow_udf(quote_all, "string")(text.cast("binary"))
