@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marginscope.functions.columns import computed_once
 from marginscope.functions.months import is_valid_month, parse_month
 from marginscope.sources.schemas import MARGIN_FACT, conform
+from marginscope.sources.slices import DayCounts, Slice, Slicing
 
 ENVIRONMENT_PREFIX = "MARGINSCOPE_JDBC_"
 
@@ -50,47 +52,52 @@ class WarehouseSettings:
         return fixed | {name: value for name, value in given.items() if value}
 
 
+def plan_slices(
+    spark: SparkSession,
+    table: str,
+    settings: WarehouseSettings | None = None,
+    *,
+    months: Iterable[str] | None = None,
+    **slicing,
+) -> list[Slice]:
+    """Slices of about equal size that cover a whole table, or the given months of it. ``Slicing`` has the options.
+
+    The warehouse counts its rows by month and day, so a month that is crowded into a week, or a day, spreads evenly.
+    """
+    settings, plan = settings or WarehouseSettings.from_environment(), Slicing(**slicing)
+    _check_identifiers(*filter(None, [table, plan.month_column, plan.date_column, plan.id_column]))
+    columns = spark.read.jdbc(settings.url, table, properties=settings.properties()).schema
+    whole_numbers = {column.name.lower() for column in columns if isinstance(column.dataType, IntegralType)}
+    if (plan.id_column or "").strip('"').lower() not in whole_numbers:
+        plan = replace(plan, id_column=None)
+
+    if months is None:
+        return plan.of_table(_row_counts(spark, settings, table, plan, "1 = 1"))
+    months = sorted(set(months), key=parse_month)
+    asked = " OR ".join(f"{plan.month_column} = '{month}'" for month in months) or "1 = 0"
+    counts = _row_counts(spark, settings, table, plan, asked)
+    return plan.of_months({month: counts.get(month, {}) for month in months})
+
+
 def read_warehouse_table(
     spark: SparkSession,
     table: str,
     settings: WarehouseSettings | None = None,
     *,
     months: Iterable[str] | None = None,
-    slices_per_month: int = 4,
-    month_column: str = "period_month",
-    date_column: str = "txn_date",
+    **slicing,
 ) -> DataFrame:
-    """Read a whole table, or the given months of it, with one task per slice. Column names come back in lower case.
+    """Read a whole table, or the given months of it, by its ``plan_slices``. Column names come back in lower case.
 
-    Each month is cut into ``slices_per_month`` ranges of ``date_column``, so that no task has to pull a whole large
-    month. A read of the whole table returns every row exactly once, whatever its month or date looks like.
+    A read of the whole table returns every row exactly once, whatever its month or date looks like.
     """
     settings = settings or WarehouseSettings.from_environment()
-    _check_identifiers(table, month_column, date_column)
-    if not 1 <= slices_per_month <= 28:
-        raise ValueError("slices_per_month must be between 1 and 28")
-
-    whole_table = months is None
-    if whole_table:
-        months = _stored_months(spark, settings, table, month_column)
-        # Ranges instead of equalities: they also take in malformed months, and they cannot overlap even where the
-        # database ignores trailing blanks.
-        leading, *month_tests = _covering_ranges(month_column, [f"'{month}'" for month in months])
-        predicates = [leading]
-    else:
-        months = sorted(set(months), key=parse_month)
-        month_tests = [f"{month_column} = '{month}'" for month in months]
-        predicates = []
-
-    first_days = [1 + 28 * index // slices_per_month for index in range(1, slices_per_month)]
-    for month, month_test in zip(months, month_tests):
-        bounds = [f"{{d '{month}-{day:02d}'}}" for day in first_days if month >= "0001"]
-        predicates += [f"{month_test} AND {day_test}" for day_test in _covering_ranges(date_column, bounds)]
-
+    predicates = [part.condition for part in plan_slices(spark, table, settings, months=months, **slicing)]
     rows = spark.read.jdbc(settings.url, table, predicates=predicates or ["1 = 0"], properties=settings.properties())
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     # Some databases take a month with trailing blanks for equal to the month itself.
-    return rows if whole_table else rows.where(F.length(month_column.strip('"')) == len("yyyy-MM"))
+    is_exact = F.length(Slicing(**slicing).month_column.strip('"')) == len("yyyy-MM")
+    return rows if months is None else rows.where(is_exact)
 
 
 def read_warehouse_fact(
@@ -128,17 +135,17 @@ def _check_identifiers(*names: str) -> None:
             raise ValueError(f"{name!r} is not an SQL identifier")
 
 
-def _stored_months(spark: SparkSession, settings: WarehouseSettings, table: str, column: str) -> list[str]:
-    """The table's well-formed months. The warehouse removes the repeats, and the calendar bounds their number."""
-    distinct = f"(SELECT DISTINCT {column} FROM {table}) stored_months"
-    stored = spark.read.jdbc(settings.url, distinct, properties=settings.properties()).toDF("month")
-    valid = stored.select(F.rtrim("month").alias("month")).where(is_valid_month("month"))
-    return sorted({row.month for row in valid.collect()})
-
-
-def _covering_ranges(column: str, bounds: Sequence[str]) -> list[str]:
-    """Tests of which any value passes exactly one: null or below the first bound, then from each bound to the next."""
-    if not bounds:
-        return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
-    return [f"({column} IS NULL OR {column} < {bounds[0]})", *between, f"{column} >= {bounds[-1]}"]
+def _row_counts(
+    spark: SparkSession, settings: WarehouseSettings, table: str, plan: Slicing, condition: str
+) -> dict[str | None, DayCounts]:
+    """The rows by month and day. Malformed ones are counted together as ``None``, so the calendar bounds the result."""
+    keys = f"{plan.month_column}, {plan.date_column}"
+    counting = f"(SELECT {keys}, COUNT(*) AS row_total FROM {table} WHERE {condition} GROUP BY {keys}) counted"
+    counted = spark.read.jdbc(settings.url, counting, properties=settings.properties()).toDF("month", "day", "rows")
+    month, day = F.rtrim("month"), F.col("day").cast("string").substr(1, len("yyyy-MM-dd"))
+    is_valid_day = day.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    totals = counted.groupBy(F.when(is_valid_month(month), month), F.when(is_valid_day, day)).agg(F.sum("rows"))
+    counts = defaultdict(dict)
+    for valid_month, valid_day, rows in totals.collect():
+        counts[valid_month][valid_day] = int(rows)
+    return dict(counts)

@@ -3,7 +3,9 @@ from __future__ import annotations
 import json
 import random
 import re
+import time
 import uuid
+from collections import Counter
 from contextlib import closing
 from datetime import date
 from pathlib import Path
@@ -217,6 +219,15 @@ def test_size_and_depth_never_decide_a_status(spark):
     assert rows_of(judged.where("status != expected").selectExpr("length(payload)", "status")) == []
 
 
+def test_very_many_nested_values_do_not_stall_a_task(spark):
+    many = 100_000
+    payloads = ["{" + '"a":[],' * many + '"SALES_AMT":1}', '{"a":' + "[" * many + "]" * many + ',"SALES_AMT":1}']
+    started = time.monotonic()
+    judged = parse_extract(table_of(spark, [(payload,) for payload in payloads], "payload string"))
+    assert rows_of(judged, "status", "sales_amt") == [("LOADED", 1)] * 2
+    assert time.monotonic() - started < 120
+
+
 def test_randomly_damaged_records_are_broken_exactly_when_they_are_no_json(spark):
     def is_object(text: str) -> bool:
         try:
@@ -261,13 +272,39 @@ def warehouse(spark):
     return WarehouseSettings.from_environment({"MARGINSCOPE_JDBC_URL": url})
 
 
-@pytest.mark.parametrize(("slices_per_month", "tasks"), [(1, 3), (4, 9)])
+@pytest.mark.parametrize(("slices_per_month", "tasks"), [(1, 4), (4, 15)])
 def test_warehouse_slices_hold_every_row_once(spark, warehouse, slices_per_month, tasks):
     sliced = read_warehouse_table(spark, "lines", warehouse, slices_per_month=slices_per_month)
     assert sliced.rdd.getNumPartitions() == tasks
     assert_same_rows(sliced.collect(), spark.read.jdbc(warehouse.url, "lines").collect())
 
 
+def test_crowded_weeks_days_and_malformed_months_spread_evenly(spark, warehouse):
+    lines = spark.range(-3000, 3000).selectExpr(
+        "if(id % 100 = 0, NULL, id) AS LINE_ID",
+        "CASE WHEN id < -1000 THEN '2026-01' WHEN id < 1000 THEN '2026-02' ELSE '2025-13' END AS PERIOD_MONTH",
+        """CASE WHEN id < -1000 THEN DATE '2026-01-24' + int(pmod(id, 8)) WHEN id < -980 THEN DATE '2026-02-01'
+                WHEN id < 1000 THEN DATE '2026-02-27' END AS TXN_DATE""",
+    )
+    lines.write.option("createTableColumnTypes", "PERIOD_MONTH VARCHAR(9)").jdbc(warehouse.url, "crowded")
+    for slicing, even_share in (({}, 500), ({"max_slice_rows": 80}, 80)):
+        sliced = read_warehouse_table(spark, "crowded", warehouse, **slicing)
+        rows = sliced.select("*", F.spark_partition_id()).collect()
+        assert_same_rows([row[:-1] for row in rows], lines.collect())
+        sizes = Counter(row[-1] for row in rows)
+        assert max(sizes.values()) < 1.3 * even_share and len(sizes) < 1.2 * 6000 / even_share
+
+
+def test_slices_also_cover_the_rows_that_arrive_after_they_were_planned(spark, warehouse):
+    lines = spark.range(200).selectExpr(
+        "id AS LINE_ID", "if(id < 150, '2026-01', '2026-02') AS PERIOD_MONTH", "DATE '2026-01-20' - int(id) AS TXN_DATE"
+    )
+    lines.limit(50).write.option("createTableColumnTypes", "PERIOD_MONTH VARCHAR(9)").jdbc(warehouse.url, "growing")
+    sliced = read_warehouse_table(spark, "growing", warehouse)
+    lines.offset(50).write.jdbc(warehouse.url, "growing", "append")
+    assert_same_rows(sliced.collect(), lines.collect())
+
+
 def test_warehouse_read_of_chosen_months(spark, warehouse):
     chosen = read_warehouse_table(spark, "lines", warehouse, months=["2026-01"])
     assert rows_of(chosen, "period_month") == [("2026-01",)] * 5
