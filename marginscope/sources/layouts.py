@@ -1,49 +1,143 @@
-"""Checking every file of a Parquet table. Spark looks at one only, and reads a column that another lacks as null."""
+"""Checking every file of a Parquet table, once. Spark looks at one only, and reads a column that another lacks as null.
+
+What was found is recorded by each file's path, size and time, so opening a table again only inspects the files that
+have arrived or changed since. The record lies in the folder that ``spark.marginscope.checkedFiles.dir`` names, or else
+under ``spark.checkpoint.dir``, and later applications use it too. It may be cleared whenever no job runs.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
-from marginscope.sources.schemas import conform
+from marginscope.sources.footers import LISTING, UNREACHED, UNREADABLE, lacking_columns, with_layouts
+from marginscope.sources.schemas import TEXT, SchemaMismatch, empty_frame, faults_of, schema_of
+from marginscope.sources.scratch import can_stage, configured_root, run_folder, stage
+
+RECORD_SETTING = "spark.marginscope.checkedFiles.dir"
+
+_RECORD = StructType([*LISTING, *schema_of(fault=TEXT)])
+_RETYPED = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\].* file (\S+)\. ")
 
 
 def check_all_files(spark: SparkSession, location: str, declared: StructType) -> None:
     """Raise ``SchemaMismatch`` unless each file holds the declared columns, or has them in its folders' names."""
-    if SharedPath(spark, location).is_file():
-        return
-    for path in _one_file_per_layout(spark, location):
-        stored = StructType([field for field in declared if f"/{field.name}=" not in path.lower()])
-        conform(spark.read.parquet(path), stored, path)
+    if not SharedPath(spark, location).is_file():
+        CheckedFiles(spark, location, declared).check()
 
 
-def check_catalog_files(spark: SparkSession, table: str, declared: StructType) -> None:
-    """The same for the folder of a Parquet table in the catalog. Views and other formats are left to their readers."""
+def catalog_folder(spark: SparkSession, table: str) -> str | None:
+    """The folder of a Parquet table in the catalog. Views and other formats are left to their readers."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
     details = {row.col_name: row.data_type for row in described.collect()}
-    if details.get("Provider", "").lower() == "parquet" and SharedPath(spark, details["Location"]).exists():
-        check_all_files(spark, details["Location"], declared)
+    is_parquet = details.get("Provider", "").lower() == "parquet"
+    return details["Location"] if is_parquet and SharedPath(spark, details["Location"]).exists() else None
+
+
+class CheckedFiles:
+    """The files that a folder holds now, and the record of how each compares with the declared schema.
+
+    The number of Spark jobs depends on the number of different layouts, never on that of the files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, declared: StructType):
+        self._spark, self._location, self._declared = spark, location, declared
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+        listing = listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+        # Spark would size these tasks by the files' contents, which are not read.
+        self._files = listing.coalesce(spark.sparkContext.defaultParallelism)
+        subject = f"{SharedPath(spark, location).qualified()} {declared.toDDL()}"
+        root = _record_root(spark)
+        self._record = root and SharedPath(spark, root) / hashlib.sha256(subject.encode()).hexdigest()[:32]
 
+    def check(self) -> None:
+        """Raise ``SchemaMismatch`` for the first faulty file, if there is one."""
+        first_fault = F.min(F.when(F.col("fault") != "", F.struct("path", "fault")))
+        faulty, unchecked = self._with_faults().agg(first_fault, F.count_if(F.isnull("fault"))).first()
+        if unchecked and not faulty:
+            with self._naming_retyped_columns():
+                faulty = self._inspect_new_files().agg(first_fault).first()[0]
+        if faulty:
+            raise _mismatch(*faulty)
 
-def _one_file_per_layout(spark: SparkSession, location: str) -> Iterator[str]:
-    """The executors read only the footers. A file that they cannot open counts as a layout of its own."""
+    def audit(self) -> DataFrame:
+        """Each file's ``path``, ``length``, ``modified`` milliseconds, ``fault`` if any, and whether it ``is_new``."""
+        known = self._with_faults().where("fault IS NOT NULL").withColumn("is_new", F.lit(False))
+        if not self._unchecked().isEmpty():
+            with self._naming_retyped_columns():
+                known = known.unionByName(self._inspect_new_files().withColumn("is_new", F.lit(True)))
+        return known.withColumn("fault", F.nullif("fault", F.lit("")))
 
-    @F.udf("string", useArrow=False)
-    def layout(path: str) -> str:
-        from urllib.parse import quote
+    def _with_faults(self) -> DataFrame:
+        """The ``fault`` of a sound file is empty, and that of one which is not on record is null."""
+        record = empty_frame(self._spark, _RECORD)
+        if self._record and self._record.exists():
+            reader = self._spark.read.schema(_RECORD).option("recursiveFileLookup", True)
+            record = reader.parquet(str(self._record)).dropDuplicates(LISTING.names)
+        return self._files.join(record, LISTING.names, "left")
 
-        from pyarrow import fs, parquet
+    def _unchecked(self) -> DataFrame:
+        return self._with_faults().where("fault IS NULL").drop("fault")
 
+    def _inspect_new_files(self) -> DataFrame:
+        files = with_layouts(self._unchecked(), self._declared)
+        if can_stage(self._spark):
+            files = stage(files, "layouts")
+        examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
+        faults = {UNREACHED: "", UNREADABLE: "it is no complete Parquet file"}
+        faults |= {layout: self._fault_of(path) for layout, path in examples.items() if layout not in faults}
+        by_layout = F.create_map(*(F.lit(text) for entry in faults.items() for text in entry))
+        found = files.where(F.col("layout") != UNREACHED).withColumn("fault", by_layout[F.col("layout")])
+        if UNREACHED in examples:
+            found = found.unionByName(self._probed(files.where(F.col("layout") == UNREACHED)))
+        if not self._record:
+            return found.drop("layout")
+        # Readers pass over a name that begins with an underscore, so an entry counts only once it is complete.
+        name = uuid.uuid4().hex
+        found.drop("layout").write.parquet(str(draft := self._record / f"_{name}"))
+        draft.publish_as(self._record / name)
+        return self._spark.read.schema(_RECORD).parquet(str(self._record / name))
+
+    def _probed(self, files: DataFrame) -> DataFrame:
+        """Add the ``fault`` of files that only Spark can open."""
+        earliest = files.agg(F.min("modified")).first()[0]
+        lacking = lacking_columns(self._spark, self._location, self._declared, earliest)
+        return files.join(lacking, "path", "left").fillna({"fault": ""})
+
+    @contextmanager
+    def _naming_retyped_columns(self) -> Iterator[None]:
+        """The probe fails on a column that Spark cannot widen to its declared type."""
         try:
-            filesystem, inner = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
-            return repr([(field.name, field.type) for field in parquet.read_schema(inner, filesystem=filesystem)])
-        except (OSError, ValueError):
-            return path
-
-    files = spark.read.format("binaryFile").load(location)
-    for example in files.groupBy(layout("path")).agg(F.min("path").alias("path")).toLocalIterator():
-        yield example.path
+            yield
+        except (Py4JJavaError, PySparkException) as failure:
+            if found := _RETYPED.search(str(failure)):
+                raise _mismatch(unquote(found[1]), self._fault_of(unquote(found[1]))) from failure
+            raise
+
+    def _fault_of(self, path: str) -> str:
+        stored = StructType([field for field in self._declared if f"/{field.name}=" not in path.lower()])
+        return "; ".join(faults_of(self._spark.read.parquet(path).schema, stored))
+
+
+def _mismatch(path: str, fault: str) -> SchemaMismatch:
+    return SchemaMismatch(f"{path} does not match its declared schema: {fault}")
+
+
+def _record_root(spark: SparkSession) -> str | None:
+    """Where no folder is named, a local session remembers for as long as it runs, and a cluster keeps no record."""
+    if named := spark.conf.get(RECORD_SETTING, None):
+        return named
+    if shared := configured_root(spark):
+        return f"{shared}/marginscope-checked-files"
+    return f"{run_folder(spark)}/checked-files" if can_stage(spark) else None

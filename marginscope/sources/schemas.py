@@ -133,18 +133,23 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select().to(schema)
 
 
-def conform(frame: DataFrame, declared: StructType, table: str) -> DataFrame:
-    """The frame under its declared schema. Further columns are dropped; missing or retyped ones are an error.
-
-    Nothing is cast, because money that arrives as a double has already lost its exactness.
-    """
-    found = {field.name.lower(): field.dataType for field in frame.schema}
+def faults_of(schema: StructType, declared: StructType) -> list[str]:
+    """Which declared columns a schema lacks or holds with another type."""
+    found = {field.name.lower(): field.dataType for field in schema}
     faults = []
     for field in declared:
         if field.name not in found:
             faults.append(f"{field.name} is missing")
         elif found[field.name] != field.dataType:
             faults.append(f"{field.name} is {found[field.name].simpleString()}, not {field.dataType.simpleString()}")
-    if faults:
+    return faults
+
+
+def conform(frame: DataFrame, declared: StructType, table: str) -> DataFrame:
+    """The frame under its declared schema. Further columns are dropped; missing or retyped ones are an error.
+
+    Nothing is cast, because money that arrives as a double has already lost its exactness.
+    """
+    if faults := faults_of(frame.schema, declared):
         raise SchemaMismatch(f"{table} does not match its declared schema: {'; '.join(faults)}")
     return frame if frame.columns == declared.names else frame.to(declared)

@@ -20,26 +20,35 @@ _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _run_folders_lock = threading.Lock()
 
 
+def configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def can_stage(spark: SparkSession) -> bool:
+    return bool(configured_root(spark)) or spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session without one falls back to a temporary folder."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    if not can_stage(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return configured_root(spark) or f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """An unused path inside this application's own scratch folder, which is removed when the application ends."""
+def run_folder(spark: SparkSession) -> SharedPath:
+    """This application's own scratch folder, which is removed when the application ends."""
     with _run_folders_lock:
         root = shared_root(spark)
         key = (spark.sparkContext.applicationId, root)
         if key not in _run_folders:
             _run_folders[key] = OwnFolder(SharedPath(spark, root), "marginscope-")
             _run_folders[key].remove_on_exit()
-    return OwnFolder(_run_folders[key].path, f"{purpose}-")
+    return _run_folders[key].path
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """An unused path inside the ``run_folder``."""
+    return OwnFolder(run_folder(spark), f"{purpose}-")
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:

@@ -6,12 +6,14 @@ goes to a fresh folder instead, and one small file then says which folders make
     <table>/data/write=<id>/part=2026-02/*.parquet
     <table>/versions/0000000007.json
 
-A job that stops before that file exists has changed nothing and can simply be run again.
+A job that stops before that file exists has changed nothing and can simply be run again. The same file records the
+distinct values of a few columns in each folder, so these always describe exactly the rows of their version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from marginscope.functions.columns import ColumnOrName, as_column
 from marginscope.functions.months import is_valid_month, month_of
+from marginscope.sources.catalog_entries import CatalogEntry
 from marginscope.sources.files import OwnFolder, SharedPath
 from marginscope.sources.schemas import MARGIN_FACT, TEXT, conform, empty_frame, schema_of
 
@@ -29,6 +32,14 @@ IRREGULAR_PARTITIONS = 256
 # A replaced folder stays for this many further versions, so that queries which are reading it can finish.
 GRACE_VERSIONS = 20
 
+# The columns of the margin table that reports match in any case.
+SPELLED_COLUMNS = ("price_branch_region", "customer_type")
+
+# A column with more or longer values in a folder, or a write with more in all, goes without a record of them.
+_MAX_RECORDED_VALUES = 512
+_MAX_RECORDED_LENGTH = 100
+_MAX_RECORDED_PER_WRITE = 100_000
+
 
 def by_month(month: ColumnOrName = "period_month") -> Column:
     """One partition per calendar month, named after it."""
@@ -53,24 +64,30 @@ class StoredTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
     ``partition_by`` must take a bounded number of values, as the functions above do. A change is refused if
-    another job has committed since, instead of undoing that job's work.
+    another job has committed since, instead of undoing that job's work. Files are sorted by ``cluster_by`` and have a
+    Bloom filter for each column that they are ``searched_by``. The values of ``recorded`` columns are noted as written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Column, cluster_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Column,
+        cluster_by: Sequence[str] = (),
+        searched_by: Sequence[str] = (),
+        recorded: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema_of(**{field.name: field.dataType for field in schema})
         self._partition_by = partition_by
-        self._cluster_by = cluster_by
+        self._cluster_by, self._searched_by, self._recorded = cluster_by, searched_by, recorded
+        self._names = SharedPath(spark, path) / "catalog/names"
         self._data = SharedPath(spark, path) / "data"
         self._versions = SharedPath(spark, path) / "versions"
         self._own_writes: dict[OwnFolder, int] = {}
-        committed = [name for name in self._versions.names() if name.endswith(".json")]
-        self._state = {"version": 0, "writes": {}}
-        if committed:
-            self._state = (self._versions / committed[-1]).read_json()
+        self._state = self._latest_state()
 
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
@@ -96,6 +113,25 @@ class StoredTable:
         """The rows of all partitions, or of the named ones."""
         return self._scan(self.partitions if partitions is None else partitions).drop("part")
 
+    def recorded_values(self, column: str, partitions: Iterable[str]) -> set[str] | None:
+        """The column's distinct non-null values in these partitions, as text; ``None`` unless all are on record."""
+        record = self._state.get("values", {})
+        values = [record.get(folder, {}).get(column) for folder in _folder_names(self._state["writes"], partitions)]
+        return None if None in values else set().union(*values)
+
+    def register(self, name: str) -> None:
+        """Give the table a name in Spark's catalog, under which plain SQL always reads the latest version.
+
+        Any later job that commits with the same catalog moves the name on. Should one stop just before that, the name
+        stays a version behind until the next commit, or until it is registered again.
+        """
+        entry = CatalogEntry(self.spark, name, self.path)
+        entry.create(self.schema, self._selections())
+        if not (note := self._names / f"{entry.name}.json").exists():
+            note.create_json(entry.name)
+        latest = self._latest_state()
+        entry.point_to(latest["version"], _folder_names(latest["writes"], latest["writes"]))
+
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(self.partitions, rows)
 
@@ -116,18 +152,38 @@ class StoredTable:
         placed = conform(rows, self.schema, f"the data for {self.path}").withColumn("part", self._partition_by)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
         placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._cluster_by)
-        placed.write.partitionBy("part").parquet(str(folder))
+        placed.write.options(**_bloom_filter_options(self._searched_by)).partitionBy("part").parquet(str(folder))
 
         writes = {name: list(folders) for name, folders in self._state["writes"].items() if name not in partitions}
         for name in folder.path.names():
             if name.startswith("part="):
                 writes.setdefault(name.removeprefix("part="), []).append(folder.name)
         state = {**self._state, **progress, "version": self.version + 1, "writes": writes}
+        if self._recorded:
+            record, live = self._state.get("values", {}) | self._values_in(folder), _folder_names(writes, writes)
+            state["values"] = {name: record[name] for name in live if name in record}
         (self._versions / f"{state['version']:010d}.json").create_json(state)
         self._state = state
         self._own_writes[folder] = self.version
+        for name in (name.removesuffix(".json") for name in self._names.names() if name.endswith(".json")):
+            if (entry := CatalogEntry(self.spark, name, self.path)).is_ours():
+                entry.point_to(self.version, _folder_names(writes, writes))
         self._retire_own_writes()
 
+    def _values_in(self, write: OwnFolder) -> dict[str, dict[str, list[str]]]:
+        """For each folder of a finished write, the values of the recorded columns that have few and short ones."""
+        written = self.spark.read.schema(StructType([*self.schema, *schema_of(part=TEXT)])).parquet(str(write))
+        texts = (F.col(name).cast("string").substr(1, _MAX_RECORDED_LENGTH + 1).alias(name) for name in self._recorded)
+        distinct = written.select("part", *texts).unpivot("part", None, "column", "value").distinct()
+        found = distinct.take(_MAX_RECORDED_PER_WRITE + 1)
+        folders = defaultdict(lambda: {name: [] for name in self._recorded})
+        for part, column, value in found if len(found) <= _MAX_RECORDED_PER_WRITE else ():
+            folders[f"{write.name}/part={part}"][column] += [] if value is None else [value]
+        return {
+            folder: {column: sorted(values) for column, values in columns.items() if _is_recordable(values)}
+            for folder, columns in folders.items()
+        }
+
     def compact(self, max_writes: int = 32, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite, through ``condense``, the partitions that appends have scattered over too many folders."""
         scattered = [name for name, folders in self._state["writes"].items() if len(folders) > max_writes]
@@ -146,12 +202,19 @@ class StoredTable:
                 unused.append(f"{self._data}/{write}")
         return unused
 
+    def _latest_state(self) -> dict:
+        committed = [name for name in self._versions.names() if name.endswith(".json")]
+        return (self._versions / committed[-1]).read_json() if committed else {"version": 0, "writes": {}}
+
+    def _selections(self) -> list[tuple[str, str]]:
+        """``read`` in SQL: lists of columns, each with the partitions that it is for."""
+        return [(", ".join(f"`{name}`" for name in self.schema.names), "true")]
+
     def _live_writes(self) -> set[str]:
         return {write for folders in self._state["writes"].values() for write in folders}
 
     def _folders(self, partitions: Iterable[str]) -> list[str]:
-        writes = self._state["writes"]
-        return [f"{self._data}/{write}/part={name}" for name in sorted(partitions) for write in writes.get(name, ())]
+        return [f"{self._data}/{folder}" for folder in _folder_names(self._state["writes"], partitions)]
 
     def _scan(self, partitions: Iterable[str]) -> DataFrame:
         on_disk = StructType([*self.schema, *schema_of(write=TEXT, part=TEXT)])
@@ -178,8 +241,24 @@ class MonthlyTable(StoredTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MARGIN_FACT):
-        # The few TFA lines lie together in each file, so that queries on placements can skip the other pages.
-        super().__init__(spark, path, schema, by_month(), cluster_by=["is_tfa"] if "is_tfa" in schema.names else [])
+        def present(*columns: str) -> list[str]:
+            return [column for column in columns if column in schema.names]
+
+        # The TFA lines, and those of a region and channel, lie together in each file, so that filters can skip pages.
+        cluster_by = present("is_tfa", *SPELLED_COLUMNS, "line_id")
+        recorded = ("txn_date", *SPELLED_COLUMNS) if schema == MARGIN_FACT else ()
+        super().__init__(spark, path, schema, by_month(), cluster_by, present("line_id"), recorded)
+
+    def selling_days(self) -> dict[str, int]:
+        """The number of distinct sale dates of each well-formed month for which they are on record."""
+        months = set(self.partitions) - self.shared_partitions(self.partitions)
+        days = {month: self.recorded_values("txn_date", [month]) for month in months}
+        return {month: len(dates) for month, dates in days.items() if dates is not None}
+
+    def spellings(self) -> dict[str, set[str]]:
+        """Every stored value of the region and of the channel, if they are on record for the whole table."""
+        values = {column: self.recorded_values(column, self.partitions) for column in SPELLED_COLUMNS}
+        return {column: found for column, found in values.items() if found is not None and _is_recordable(found)}
 
     @staticmethod
     def shared_partitions(partitions: Collection[str]) -> set[str]:
@@ -197,3 +276,26 @@ class MonthlyTable(StoredTable):
         # Taking the month from the folder name turns every filter on it into a partition filter.
         regular = self._scan(wanted - irregular).withColumn("period_month", F.col("part"))
         return regular.unionByName(self._scan(irregular)).drop("part")
+
+    def _selections(self) -> list[tuple[str, str]]:
+        [(columns, _)] = super()._selections()
+        is_irregular = f"startswith(part, '{IRREGULAR_PREFIX}')"
+        by_folder_name = columns.replace("`period_month`", "part AS period_month")
+        return [(by_folder_name, f"NOT {is_irregular}"), (columns, is_irregular)]
+
+
+def _folder_names(writes: Mapping[str, Sequence[str]], partitions: Iterable[str]) -> list[str]:
+    return [f"{write}/part={name}" for name in sorted(partitions) for write in writes.get(name, ())]
+
+
+def _is_recordable(values: Collection[str]) -> bool:
+    return len(values) <= _MAX_RECORDED_VALUES and all(len(value) <= _MAX_RECORDED_LENGTH for value in values)
+
+
+def _bloom_filter_options(columns: Sequence[str]) -> dict[str, object]:
+    """Parquet fills filters of several sizes, from 4 KiB to 8 MiB, and keeps the least that suits the row group."""
+    options = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 2**23}
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = 12
+    return options

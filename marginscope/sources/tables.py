@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.jdbc import WarehouseSettings, open_warehouse_table
-from marginscope.sources.layouts import check_all_files, check_catalog_files
+from marginscope.sources.layouts import CheckedFiles, catalog_folder, check_all_files
 from marginscope.sources.schemas import SCHEMAS, conform
 from marginscope.sources.stored import MonthlyTable, StoredTable, unpartitioned
 
@@ -47,7 +47,7 @@ class Tables:
         frames = {name: given for name, given in overrides.items() if isinstance(given, DataFrame)}
         self._opened = {name: conform(frame, SCHEMAS[name], name) for name, frame in frames.items()}
         self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
-        self._stored_versions: dict[str, int] = {}
+        self._snapshots: dict[str, StoredTable] = {}
 
     def location(self, name: str) -> str:
         if name in self._locations:
@@ -69,25 +69,44 @@ class Tables:
             self._opened[name] = conform(frame, SCHEMAS[name], name)
         return self._opened[name]
 
+    def audit_files(self, name: str) -> DataFrame:
+        """Every Parquet file of the table with its fault, if it has one, where opening the table stops at the first."""
+        location = self.location(name)
+        if location.startswith(CATALOG_PREFIX):
+            location = catalog_folder(self.spark, location.removeprefix(CATALOG_PREFIX))
+        if not location or location.startswith(WAREHOUSE_PREFIX) or StoredTable.exists_at(self.spark, location):
+            raise ValueError(f"{name} is not a table of plain Parquet files")
+        return CheckedFiles(self.spark, location, self._required(name)).audit()
+
+    def selling_days(self) -> dict[str, int]:
+        """The selling days of the months for which a stored margin table has recorded them; else of none."""
+        self.read("margin_fact")
+        return stored.selling_days() if (stored := self._snapshots.get("margin_fact")) else {}
+
+    def spellings(self) -> dict[str, set[str]]:
+        """All values of the columns for which a stored margin table has recorded them; else of none."""
+        self.read("margin_fact")
+        return stored.spellings() if (stored := self._snapshots.get("margin_fact")) else {}
+
     def refresh(self) -> bool:
         """Let go of the stored tables that have changed since they were opened, and say whether there were any."""
-        changed = [name for name, version in self._stored_versions.items() if self._stored(name).version != version]
+        changed = [name for name, opened in self._snapshots.items() if self._stored(name).version != opened.version]
         for name in changed:
-            del self._opened[name], self._stored_versions[name]
+            del self._opened[name], self._snapshots[name]
         return bool(changed)
 
     def copy(self) -> Tables:
         """The same inputs as they are opened now, to be refreshed independently."""
         twin = copy.copy(self)
-        twin._opened, twin._stored_versions = dict(self._opened), dict(self._stored_versions)
+        twin._opened, twin._snapshots = dict(self._opened), dict(self._snapshots)
         return twin
 
     def _open(self, name: str) -> DataFrame:
         location = self.location(name)
-        required = StructType([field for field in SCHEMAS[name] if field.name not in self._absent])
         if location.startswith(CATALOG_PREFIX):
             table = location.removeprefix(CATALOG_PREFIX)
-            check_catalog_files(self.spark, table, required)
+            if folder := catalog_folder(self.spark, table):
+                check_all_files(self.spark, folder, self._required(name))
             return self.spark.table(table)
         if location.startswith(WAREHOUSE_PREFIX):
             return open_warehouse_table(self.spark, location.removeprefix(WAREHOUSE_PREFIX), self._warehouse)
@@ -95,12 +114,15 @@ class Tables:
             stored = self._stored(name)
             if not stored.version:
                 raise ValueError(f"the first write of {location} has not finished")
-            self._stored_versions[name] = stored.version
+            self._snapshots[name] = stored
             return stored.read()
         frame = self.spark.read.parquet(location)
-        check_all_files(self.spark, location, required)
+        check_all_files(self.spark, location, self._required(name))
         return frame
 
+    def _required(self, name: str) -> StructType:
+        return StructType([field for field in SCHEMAS[name] if field.name not in self._absent])
+
     def _stored(self, name: str) -> StoredTable:
         if name == "margin_fact":
             return MonthlyTable(self.spark, self.location(name))
