@@ -97,7 +97,8 @@ def month_lines(spark: SparkSession, folder: str, period_month: str | None = Non
 @saved_query
 def channel_lines(spark: SparkSession, folder: str, channel: str = "Industrial") -> DataFrame:
     """The lines of one channel, in whatever case it is stored."""
-    return _lines(filters.narrow(fact_in(spark, folder), channel=channel), "customer_type")
+    tables = Tables(spark, folder)
+    return _lines(filters.narrow(tables.fact, channel=channel, spellings=tables.spellings()), "customer_type")
 
 
 @saved_query
@@ -117,7 +118,8 @@ def narrowed_lines(
     spark: SparkSession, folder: str, region: str = "lakes", channel: str = "", product_search: str = "coil"
 ) -> DataFrame:
     """The lines that pass all of the filters that are given."""
-    rows = filters.narrow(fact_in(spark, folder), region, channel, product_search)
+    tables = Tables(spark, folder)
+    rows = filters.narrow(tables.fact, region, channel, product_search, tables.spellings())
     return _lines(rows, "price_branch_region", "customer_type", "item_sn2")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ def equals_ignoring_case(column: ColumnOrName, value: str) -> Column:
     return fold_case(column) == fold_case(F.lit(value))
 
 
+def among_spellings(column: ColumnOrName, value: str, spellings: Iterable[str]) -> Column:
+    """``equals_ignoring_case`` for a column of which all values are known.
+
+    Spark folds this into a list of the matching ones, which unlike a test on an expression reaches the Parquet scan.
+    """
+    matching = (F.when(equals_ignoring_case(F.lit(text), value), text).otherwise(value) for text in sorted(spellings))
+    return as_column(column).isin(F.lit(value), *matching)
+
+
 def search_pattern(search: ColumnOrName) -> Column:
     """A LIKE pattern that finds the search text anywhere; ``%`` and ``_`` stay wildcards, a backslash is literal."""
     escaped = F.replace(fold_case(search), F.lit("\\"), F.lit("\\\\"))
@@ -50,10 +60,15 @@ def matches_prepared(folded_text: ColumnOrName, search: ColumnOrName) -> Column:
     return text.contains(search["literal"]) & (search["is_plain"] | F.like(text, search["pattern"]))
 
 
+def normal_form(text: ColumnOrName) -> Column:
+    """A text with A-Z in lower case and its spaces tidied. Other characters stay."""
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.trim(F.regexp_replace(lowered, " +", " "))
+
+
 def normal_name(name: ColumnOrName) -> Column:
-    """A name with A-Z in lower case and its spaces tidied; null if nothing is left. Other characters stay."""
-    lowered = F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
-    return null_if_empty(F.trim(F.regexp_replace(lowered, " +", " ")))
+    """The ``normal_form`` of a name; null if nothing is left."""
+    return null_if_empty(normal_form(name))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.columns import computed_once
 from marginscope.functions.months import is_valid_month, month_cutoff, month_number
-from marginscope.functions.text import contains_search, equals_ignoring_case
+from marginscope.functions.text import among_spellings, contains_search, equals_ignoring_case
 
 PRODUCT_SEARCH_COLUMNS = ("item_sn2", "item_name", "master2")
 
+# For some columns, every value that they hold, as ``Tables.spellings`` gives them.
+Spellings = Mapping[str, Collection[str]]
+
 
 def trailing_months(fact: DataFrame, months: int, today: date | None = None) -> DataFrame:
     """Today's month and the ``months`` before it. Months are compared as text and there is no upper bound."""
@@ -40,11 +44,17 @@ def search_products(fact: DataFrame, search: str) -> DataFrame:
 
 
 def narrow(
-    rows: DataFrame, region: str | None = None, channel: str | None = None, product_search: str | None = None
+    rows: DataFrame,
+    region: str | None = None,
+    channel: str | None = None,
+    product_search: str | None = None,
+    spellings: Spellings | None = None,
 ) -> DataFrame:
     """Apply whichever filters are given. Region and channel match in any case, but blanks are not trimmed."""
     for column, value in (("price_branch_region", region), ("customer_type", channel)):
-        if value:
+        if value and column in (spellings or ()):
+            rows = rows.where(among_spellings(column, value, spellings[column]))
+        elif value:
             rows = rows.where(equals_ignoring_case(column, value))
     return search_products(rows, product_search) if product_search else rows
 
@@ -68,3 +78,9 @@ def near_ids(wanted: DataFrame, column: str, ranges: int = 32) -> Column:
     slices = wanted.groupBy(F.shiftright(column, ((highest - lowest) // ranges).bit_length()))
     bounds = sorted(row[1:] for row in slices.agg(F.min(column), F.max(column)).dropna().collect())
     return reduce(operator.or_, (F.col(column).between(low, high) for low, high in bounds))
+
+
+def among_ids(wanted: DataFrame, column: str, most_listed: int = 1000) -> Column:
+    """Like ``near_ids``, but a few ids are listed one by one, which lets Bloom filters rule out all other files."""
+    few = [row[0] for row in wanted.select(column).dropna().distinct().take(most_listed + 1)]
+    return F.col(column).isin(few) if len(few) <= most_listed else near_ids(wanted, column)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions.arithmetic import or_zero
 from marginscope.functions.measures import GP, SALES, amount_or_zero
-from marginscope.operators.filters import near_ids
+from marginscope.operators.filters import among_ids
 from marginscope.operators.ranking import rank_all
 from marginscope.sources import StoredTable, Tables
 from marginscope.sources.ledger import carries_line
@@ -25,7 +25,7 @@ def line_history(changes: DataFrame, fact: DataFrame) -> DataFrame:
     """
     versions = stage(rank_all(changes.distinct(), ["line_id"], [F.col("change_id")], "version"), "line-versions")
     loaded = (
-        fact.where(near_ids(versions, "line_id"))
+        fact.where(among_ids(versions, "line_id"))
         .groupBy("line_id")
         .agg(amount_or_zero(SALES).alias("old_revenue"), amount_or_zero(GP).alias("old_gp"))
         .selectExpr("*", "1L AS version", "true AS existed")

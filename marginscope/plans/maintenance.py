@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.measures import sum_or_zero
 from marginscope.operators import joins
-from marginscope.operators.filters import near_ids
+from marginscope.operators.filters import among_ids
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.operators.shaping import union_all
 from marginscope.plans.fact_build import applied_changes, to_fact_rows
@@ -44,15 +44,20 @@ def refresh_months(source: DataFrame, table: MonthlyTable, last_refresh: datetim
     )
 
 
+def find_lines(table: MonthlyTable, wanted: DataFrame) -> DataFrame:
+    """All stored rows of the wanted values of ``line_id``, from the files whose filters do not rule them out."""
+    return table.read().where(among_ids(wanted, "line_id")).join(wanted.select("line_id"), "line_id", "left_semi")
+
+
 def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
     """Apply the ledger's change feed: each line's last change replaces all its stored rows, or deletes them.
 
     A change older than one that an earlier run took in is ignored, and applying a feed again changes nothing. Only the
-    files near the changed ids are searched, and only the affected months rewritten. Returns their ``rows_removed`` and
-    ``rows_added``.
+    files that may hold the changed ids are searched, and only the affected months rewritten. Returns their
+    ``rows_removed`` and ``rows_added``.
     """
     applied, feed = applied_changes(table), tables.changes
-    is_near = near_ids(feed, "line_id")
+    is_near = among_ids(feed, "line_id")
     known = applied.read(applied.partitions_of(feed)).where(is_near)
     known = known.groupBy("line_id").agg(F.max("change_id").alias("applied_id"))
     due = latest_changes(feed).join(known, "line_id", "left").where("coalesce(change_id >= applied_id, true)")

@@ -57,15 +57,16 @@ def run_nightly(spark: SparkSession, source: str | Tables, output: str, run_date
     if not (bundle / "_settings.json").exists():
         (bundle / "_settings.json").create_json({name: control[name] for name in _RUN_SETTINGS})
     if not (bundle / "manifest").exists():
-        _complete(bundle, fact, run_date)
+        _complete(bundle, fact, tables.selling_days(), run_date)
     manifest = read_json_records(spark, str(bundle / "manifest"), MANIFEST)
     return manifest.withColumn("run_date", F.col("run_date").cast(DAY)).select(*MANIFEST.names)
 
 
-def _complete(bundle: SharedPath, fact: DataFrame, run_date: date) -> None:
+def _complete(bundle: SharedPath, fact: DataFrame, recorded_days: dict[str, int], run_date: date) -> None:
     spark = fact.sparkSession
     settings = (bundle / "_settings.json").read_json()
-    periods = ReportPeriods.fixed(settings["current_period"], settings["comparison_period"]).with_days_counted(fact)
+    periods = ReportPeriods.fixed(settings["current_period"], settings["comparison_period"])
+    periods = periods.with_days_recorded(fact, recorded_days).with_days_counted(fact)
 
     def publish(name: str) -> int:
         if not (bundle / name).exists():

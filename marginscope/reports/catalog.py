@@ -48,8 +48,9 @@ def register_tables(tables: Tables, names: Iterable[str] = ("margin_fact", "repo
 def publish_views(tables: Tables, names: Iterable[str] = tuple(VIEWS)) -> None:
     """Register the reporting views in the session. Each query on them reads its months from the control table.
 
-    ``read_view`` and ``run_sql`` follow changes to stored tables by themselves; before asking Spark directly, call
-    ``refresh_views``. After plain Parquet files were rewritten, run ``REFRESH TABLE``, as for any file table.
+    Over stored tables that are given by their names in the catalog, the views follow every commit. Over those given by
+    their folders, ``read_view`` and ``run_sql`` do; before asking Spark directly, call ``refresh_views``. After plain
+    Parquet files were rewritten, run ``REFRESH TABLE``, as for any file table.
     """
     _publish(tables, ["margin_fact", "report_control", *map(_known, names)])
 
@@ -87,7 +88,11 @@ def _publish(tables: Tables, names: Iterable[str]) -> None:
     # With a copy of their own, the views notice a change even if the caller has refreshed its tables in the meantime.
     own = tables.copy()
     for name in names:
-        relation = VIEWS[name](own.fact, ReportPeriods.following(own.control)) if name in VIEWS else own.read(name)
+        if name in VIEWS:
+            periods = ReportPeriods.following(own.control).with_days_recorded(own.fact, own.selling_days())
+            relation = VIEWS[name](own.fact, periods)
+        else:
+            relation = own.read(name)
         relation.createOrReplaceTempView(name)
         _published.setdefault(own.spark, {})[name] = own
 

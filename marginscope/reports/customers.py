@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.columns import highest_first
 from marginscope.functions.scopes import is_core, is_goods
-from marginscope.operators.filters import narrow, search_accounts, trailing_months
+from marginscope.operators.filters import Spellings, narrow, search_accounts, trailing_months
 from marginscope.operators.ranking import lines_of_top_groups, top_by_revenue
 from marginscope.operators.shaping import with_report_names
 from marginscope.reports.limits import CUSTOMER_ROWS, HISTORY_MONTHS
@@ -41,9 +41,10 @@ def top_customers(
     region: str | None = None,
     channel: str | None = None,
     limit: int | None = CUSTOMER_ROWS.default,
+    spellings: Spellings | None = None,
 ) -> DataFrame:
     """The 1 to 100 customers with the highest core revenue, net of returns, in the given or else the current month."""
-    rows = narrow(one_month(fact, period_month, periods).where(is_core()), region, channel)
+    rows = narrow(one_month(fact, period_month, periods).where(is_core()), region, channel, spellings=spellings)
     limit = CUSTOMER_ROWS.settle(limit)
     best = customer_months(lines_of_top_groups(with_report_names(rows, "region"), CUSTOMER_KEYS, limit))
     return top_by_revenue(best, CUSTOMER_KEYS, limit).select(*TOP_CUSTOMER_COLUMNS)

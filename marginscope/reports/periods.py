@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from marginscope.sources import Tables
 from marginscope.sources.schemas import REPORT_CONTROL
 from marginscope.sources.scratch import stage
 
@@ -57,6 +59,23 @@ class ReportPeriods:
         """The months that the control table names whenever a query runs, which fails if it then has several rows."""
         return cls(control.select("current_period").scalar(), control.select("comparison_period").scalar())
 
+    @classmethod
+    def of(cls, tables: Tables) -> ReportPeriods:
+        """The months that the control table names now, for reports on the margin table of the same inputs."""
+        return cls.from_control(tables.control).with_days_recorded(tables.fact, tables.selling_days())
+
+    def with_days_recorded(self, fact: DataFrame, days: Mapping[str, int]) -> ReportPeriods:
+        """The same months for a ``fact`` whose selling days are known. Only other months' days are counted in it."""
+        if not days:
+            return self
+        by_month = F.create_map(*(F.lit(value) for entry in days.items() for value in entry))
+        recorded = fact.sparkSession.range(1, numPartitions=1).select(F.explode(by_month))
+        # With fixed months this is a constant, and the optimiser drops the scan altogether.
+        any_unknown = ~self.current.isin(*days) | ~self.comparison.isin(*days)
+        unknown = fact.where(any_unknown & self.in_either() & ~F.col("period_month").isin(*days))
+        months = unknown.groupBy("period_month").agg(selling_days()).union(recorded)
+        return replace(self, known_frame=self.label(months.where(self.in_either())))
+
     def with_days_counted(self, fact: DataFrame) -> ReportPeriods:
         """The same months with their selling days counted now, once for any number of reports on ``fact``."""
         return replace(self, known_frame=stage(period_frame(fact, self), "period-frame"))

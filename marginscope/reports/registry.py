@@ -58,15 +58,15 @@ def run_report(name: str, tables: Tables, given: ReportArguments = ReportArgumen
         case "account_history":
             return account_history(tables.fact, given.account_name, given.months, given.today)
         case "top_customers":
-            periods = _periods_unless_given(tables, given)
-            return top_customers(tables.fact, periods, given.period_month, given.region, given.channel, given.limit)
+            periods, filters = _periods_unless_given(tables, given), (given.period_month, given.region, given.channel)
+            return top_customers(tables.fact, periods, *filters, given.limit, tables.spellings())
         case "product_performance":
             periods = _periods_unless_given(tables, given)
             return product_performance(tables.fact, periods, given.product_search, given.period_month, given.limit)
         case "subgroup_performance":
-            return subgroup_performance(tables.fact, ReportPeriods.from_control(tables.control), given.channel)
+            return subgroup_performance(tables.fact, ReportPeriods.of(tables), given.channel)
         case _ if name in PERIOD_REPORTS:
-            return PERIOD_REPORTS[name](tables.fact, ReportPeriods.from_control(tables.control))
+            return PERIOD_REPORTS[name](tables.fact, ReportPeriods.of(tables))
     raise ValueError(f"unknown report {name!r}; choose one of {', '.join(REPORT_NAMES)}")
 
 

@@ -25,6 +25,7 @@ from marginscope.functions.placements import (
     revenue_status,
 )
 from marginscope.functions.scopes import TOOL_CATEGORY, has_values, is_core, is_placement
+from marginscope.operators.joins import possible_partners
 from marginscope.operators.ranking import top_per_group
 from marginscope.operators.shaping import with_report_names
 from marginscope.reports.periods import ReportPeriods, with_period_frame
@@ -126,11 +127,13 @@ def tfa_analysis(fact: DataFrame, periods: ReportPeriods, **view_options) -> Dat
 def with_account_revenue(placed: DataFrame, fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Add each account's core trade in both report months, over all regions; null where it has none.
 
-    An account with placements in two regions shows its whole revenue beside each, and a null name matches nothing.
+    An account with placements in two regions shows its whole revenue beside each, and a null name matches nothing. Few
+    accounts get tools in a month, so the lines of the others are dropped as they are read.
     """
     current, comparison = periods.in_current(), periods.in_comparison()
+    lines = fact.where(periods.in_either() & is_core() & has_values("parentname"))
     trade = (
-        fact.where(periods.in_either() & is_core() & has_values("parentname"))
+        possible_partners(lines, placed, ["parentname"])
         .groupBy("parentname")
         .agg(
             amount_sum(SALES, current).alias("current_revenue"),

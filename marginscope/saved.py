@@ -53,7 +53,7 @@ def fact_in(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_and_periods(spark: SparkSession, folder: str) -> tuple[DataFrame, ReportPeriods]:
     tables = Tables(spark, folder)
-    return tables.fact, ReportPeriods.from_control(tables.control)
+    return tables.fact, ReportPeriods.of(tables)
 
 
 def output_or_scratch(spark: SparkSession, output: str | None, purpose: str) -> str:
