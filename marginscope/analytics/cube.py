@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, raw_pct
 from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import has_values, is_core
+from marginscope.operators import bitmaps
 from marginscope.operators.shaping import union_all, with_empty_cell, with_report_names
 from marginscope.sources.scratch import stage
 
 DIMENSIONS = ("period_month", "channel", "region", "master2")
 
 _AMOUNTS = ("row_count", "revenue", "gp", "core_revenue", "core_gp")
-
-# Dropping the dimensions with the most values per account first keeps the later sets small.
-_DROP_ORDER = ("master2", "period_month", "region", "channel")
-
-_BITS = {dimension: 1 << bit for bit, dimension in enumerate(reversed(DIMENSIONS))}
+_GRAND_TOTAL = 2 ** len(DIMENSIONS) - 1
 _GROUP = ("rolled_up", *DIMENSIONS)
 
 
@@ -27,7 +26,7 @@ def margin_cube(fact: DataFrame) -> DataFrame:
     """One row per group of every subset of the dimensions.
 
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions that a row totals over, which tells totals from stored nulls.
-    The lines are read and aggregated once, by account and cell, and nothing is sorted.
+    The lines are read and aggregated once, by account and cell, and only the accounts are sorted.
     """
     members = with_report_names(fact, "channel", "region").groupBy("parentname", *DIMENSIONS).agg(
         measures.row_count(),
@@ -41,7 +40,7 @@ def margin_cube(fact: DataFrame) -> DataFrame:
         with_empty_cell(members.groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS)))
         .cube(*DIMENSIONS)
         .agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS))
-        .where((F.col("row_count") > 0) | (F.col("rolled_up") == sum(_BITS.values())))
+        .where((F.col("row_count") > 0) | (F.col("rolled_up") == _GRAND_TOTAL))
     )
     groups = union_all([money, _account_counts(members)]).groupBy(*_GROUP).agg(*measures.sums(*_AMOUNTS, "accounts"))
     return groups.select(
@@ -56,20 +55,10 @@ def margin_cube(fact: DataFrame) -> DataFrame:
 
 
 def _account_counts(members: DataFrame) -> DataFrame:
-    """The number of ``accounts`` in every group.
-
-    Each subset's distinct pairs of account and group are derived from those of one subset with a dimension more. All
-    subsets of one size share an aggregation, which spreads by account and group together.
-    """
-    levels = [members.where(has_values("parentname")).select("parentname", F.lit(0).alias("rolled_up"), *DIMENSIONS)]
-    for _ in DIMENSIONS:
-        coarser = levels[-1].withColumn("rolled_up", F.explode(_coarser_subsets()))
-        kept = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _BITS.items()}
-        levels.append(coarser.where(has_values("rolled_up")).withColumns(kept).distinct())
-    return union_all(levels).groupBy(*_GROUP).agg(measures.row_count("accounts"))
-
-
-def _coarser_subsets() -> Column:
-    """A subset may drop only dimensions that come after all those it lacks, so each subset is reached exactly once."""
-    subset, bits = F.col("rolled_up"), [_BITS[dimension] for dimension in _DROP_ORDER]
-    return F.array(*(F.when(subset.bitwiseAND(sum(bits[at:])) == 0, subset + bit) for at, bit in enumerate(bits)))
+    """The number of ``accounts`` in every group, from one bitmap per cell that is united into all its groups."""
+    named = members.where(has_values("parentname")).select("parentname", *DIMENSIONS)
+    cells = bitmaps.with_bits(named, "parentname", ["channel", "region"]).groupBy("word", *DIMENSIONS)
+    subsets = [["word", *kept] for size in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, size)]
+    groups = cells.agg(bitmaps.united()).groupingSets(subsets, "word", *DIMENSIONS)
+    words = groups.agg(F.grouping_id().alias("rolled_up"), bitmaps.united())
+    return words.groupBy(*_GROUP).agg(bitmaps.cardinality("accounts"))

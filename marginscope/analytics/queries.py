@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginscope.analytics import (
     accounts,
     allocation,
+    amortization,
     audit,
     cube,
     explanations,
@@ -14,6 +15,7 @@ from marginscope.analytics import (
     placements,
     pricing,
     products,
+    reach,
     sketches,
     trends,
 )
@@ -306,3 +308,16 @@ def margin_change_explanations(spark: SparkSession, folder: str) -> DataFrame:
 def tfa_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """What each account's products earn after their share of its agreement costs."""
     return allocation.allocate_tfa_costs(fact_in(spark, folder))
+
+
+@saved_query
+def tfa_cost_amortization(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's tool costs spread over the remaining months of their agreements."""
+    tables = Tables(spark, folder)
+    return amortization.amortize_tool_costs(tables.fact, tables.agreements)
+
+
+@saved_query
+def item_group_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item group's exact number of buyers in a month and over twelve, and how many are new."""
+    return reach.buyer_reach(fact_in(spark, folder))

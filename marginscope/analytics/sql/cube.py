@@ -1,6 +1,6 @@
-"""DuckDB statement of the margin cube."""
+"""DuckDB statements of the margin cube and of the other exact counts of accounts."""
 
-from marginscope.functions.sql import CORE, GP, raw_pct
+from marginscope.functions.sql import CORE, GP, ORDER, month_number, raw_pct
 
 MARGIN_CUBE = f"""
 SELECT grouping(period_month, customer_type, price_branch_region, master2) AS rolled_up,
@@ -10,3 +10,16 @@ SELECT grouping(period_month, customer_type, price_branch_region, master2) AS ro
        count(DISTINCT parentname) AS customer_count
 FROM margin_fact GROUP BY CUBE (period_month, customer_type, price_branch_region, master2)
 """
+
+ITEM_GROUP_REACH = f"""
+WITH buyers AS (
+    SELECT DISTINCT master2, period_month, {month_number()} AS n, parentname
+    FROM margin_fact WHERE {ORDER} AND parentname IS NOT NULL
+)
+SELECT sold.master2, sold.period_month, count(*) FILTER (buyers.n = sold.n) AS month_buyers,
+       count(DISTINCT parentname) AS trailing_buyers,
+       trailing_buyers - count(DISTINCT parentname) FILTER (buyers.n < sold.n) AS new_buyers
+FROM (SELECT DISTINCT master2, period_month, n FROM buyers) sold
+JOIN buyers ON buyers.master2 IS NOT DISTINCT FROM sold.master2 AND buyers.n BETWEEN sold.n - 11 AND sold.n
+GROUP BY sold.master2, sold.period_month
+"""

@@ -128,3 +128,23 @@ WITH costs AS (
 )
 SELECT * EXCLUDE cents, cents::DECIMAL(30, 0) * 0.01 AS allocated_cost, gp - allocated_cost AS net_gp FROM allocated
 """
+
+TFA_COST_AMORTIZATION = f"""
+WITH lines AS (
+    SELECT price_branch_region AS region, {month_number()} AS n, -coalesce({GP}, 0) AS cost, coalesce((
+        SELECT max(greatest(12 * year(end_date) + month(end_date) - {month_number()}, 1)) FROM tool_agreements
+        WHERE parentname = line.parentname AND line.txn_date BETWEEN start_date AND end_date
+    ), 12) AS shares
+    FROM margin_fact line WHERE {PLACEMENT} AND {VALID_MONTH}
+), charges AS (
+    SELECT printf('%04d-%02d', (n + age) // 12, (n + age) % 12 + 1) AS period_month, region,
+           sum(if(age = 0, cost, 0)) AS booked_cost, sum(cost / shares) AS amortized_cost,
+           sum(cost * (shares - age - 1) / shares) AS carried_cost
+    FROM (SELECT *, unnest(range(shares)) AS age FROM lines) GROUP BY ALL
+)
+SELECT *, -100 * amortized_cost / (
+    SELECT nullif(sum(sales_amt), 0) FROM margin_fact
+    WHERE period_month = charges.period_month AND price_branch_region IS NOT DISTINCT FROM charges.region
+) AS amortized_drag_pp
+FROM charges
+"""

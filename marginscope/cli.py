@@ -10,8 +10,9 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests
+from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests, spellings
 from marginscope.plans.extract_load import ExtractStore
 from marginscope.reports import REPORT_NAMES, ReportArguments, bindings, catalog, run_report
 from marginscope.saved import saved_queries
@@ -19,6 +20,8 @@ from marginscope.session import build_session
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.jdbc import read_warehouse_fact
 from marginscope.sources.json_records import to_json_lines, write_json_records
+from marginscope.sources.schemas import SCHEMAS
+from marginscope.sources.slices import Slicing
 from marginscope.streaming.registry import JOB_NAMES, build_job
 
 Arguments = argparse.Namespace
@@ -115,10 +118,33 @@ def remove_repeats(tables: Tables, args: Arguments) -> DataFrame:
     return maintenance.remove_repeats(tables.fact, MonthlyTable(tables.spark, args.output))
 
 
+def standardize(tables: Tables, args: Arguments) -> DataFrame:
+    """Store margin_fact with one spelling per month, account, channel, region and ledger category."""
+    return spellings.standardize_spellings(tables.fact, MonthlyTable(tables.spark, args.output))
+
+
+def find_lines(tables: Tables, args: Arguments) -> DataFrame:
+    """Show the rows of some ledger lines in the stored margin table."""
+    wanted = tables.spark.range(1).select(F.explode(F.lit(args.line_id).cast("array<bigint>")).alias("line_id"))
+    return maintenance.find_lines(MonthlyTable(tables.spark, args.output), wanted).orderBy("line_id", "loaded_at")
+
+
+def register(tables: Tables, args: Arguments) -> None:
+    """Give the stored margin table a name in the catalog that follows every commit."""
+    MonthlyTable(tables.spark, args.output).register(args.name)
+
+
+def audit_files(tables: Tables, args: Arguments) -> DataFrame:
+    """List the files of an input table that do not match its declared schema."""
+    return tables.audit_files(args.name).where("fault IS NOT NULL").orderBy("path")
+
+
 def import_warehouse(tables: Tables, args: Arguments) -> None:
     """Copy the margin table, or some of its months, from the warehouse that MARGINSCOPE_JDBC_URL names."""
     table = MonthlyTable(tables.spark, args.output)
-    table.replace(args.month or table.partitions, read_warehouse_fact(tables.spark, args.source, months=args.month))
+    slicing = {"slices_per_month": args.slices_per_month, "max_slice_rows": args.max_slice_rows}
+    rows = read_warehouse_fact(tables.spark, args.source, months=args.month, **slicing)
+    table.replace(args.month or table.partitions, rows)
 
 
 def load_extract(tables: Tables, args: Arguments) -> DataFrame:
@@ -189,6 +215,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, help="time of the last refresh")
     add("merge", merge, stored)
     add("remove-repeats", remove_repeats, stored)
+    add("standardize", standardize, stored)
+    add("find-lines", find_lines, stored).add_argument("line_id", type=int, nargs="+")
+    add("register", register, stored).add_argument("name", metavar="[DATABASE.]NAME")
+    add("audit-files", audit_files).add_argument("name", choices=SCHEMAS)
     add("unused-folders", unused_folders, "folder of any stored table")
     add("audit-trail", audit_trail, "folder of the stored trail")
     sub = add("close-month", close_month, "folder of the closed tables")
@@ -197,6 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = add("import-warehouse", import_warehouse, stored)
     sub.add_argument("source", help="the table's name in the warehouse")
     sub.add_argument("--month", action="append", help="yyyy-MM; may be repeated")
+    sub.add_argument("--slices-per-month", type=int, default=Slicing.slices_per_month, help="tasks for each month")
+    sub.add_argument("--max-slice-rows", type=int, default=Slicing.max_slice_rows, help="beyond this, more tasks")
 
     add("load-extract", load_extract, "folder of the loaded and the quarantined records")
     sub = add("stream", stream, "folder of the job's checkpoint and tables")

@@ -53,6 +53,10 @@ def month_number(month: str = "period_month") -> str:
     return f"if({VALID_MONTH.replace('period_month', month)}, {number}, NULL)"
 
 
+def normal_form(text: str) -> str:
+    lowered = f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"trim(regexp_replace({lowered}, ' +', ' ', 'g'), ' ')"
+
+
 def normal_name(name: str) -> str:
-    lowered = f"translate({name}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    return f"nullif(trim(regexp_replace({lowered}, ' +', ' ', 'g'), ' '), '')"
+    return f"nullif({normal_form(name)}, '')"

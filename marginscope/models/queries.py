@@ -6,7 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginscope.models import churn, conversion, costs, cross_sell, forecast, price_response, segments, uplift
+from marginscope.models import (
+    churn,
+    conversion,
+    costs,
+    cross_sell,
+    discount_limits,
+    forecast,
+    price_response,
+    segments,
+    uplift,
+)
 from marginscope.saved import AS_OF, fact_and_periods, fact_in, saved_query
 from marginscope.sources import Tables
 
@@ -37,6 +47,12 @@ def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return price_response.price_elasticity(fact_in(spark, folder))
 
 
+@saved_query
+def discount_limit_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and GP by channel and tier, had discounts been limited to 0 to 30 percent."""
+    return discount_limits.simulate_discount_limits(fact_in(spark, folder))
+
+
 @saved_query
 def account_discount_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Discounts that go with the account, apart from those that go with the product."""

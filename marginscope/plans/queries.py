@@ -9,8 +9,9 @@ from pyspark.sql.types import DecimalType
 from marginscope import cli
 from marginscope.functions import measures
 from marginscope.functions.scopes import is_goods
-from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests
+from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests, spellings
 from marginscope.plans.extract_load import ExtractStore
+from marginscope.reports import ReportArguments, run_report
 from marginscope.saved import AS_OF, fact_in, output_or_scratch, saved_query
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.json_records import read_json_records, write_json_records
@@ -39,10 +40,43 @@ def materialize_fact(spark: SparkSession, folder: str, output: str | None = None
 def merge_fact_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the ledger's changes into the stored margin table, which the first run fills from the input."""
     tables = Tables(spark, folder)
-    table = MonthlyTable(spark, output_or_scratch(spark, output, "margin-table"))
+    return maintenance.merge_changes(tables, _stored_fact(tables, output))
+
+
+@saved_query
+def changed_line_lookup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The rows of the stored margin table that a merge of the ledger's changes would replace."""
+    tables = Tables(spark, folder)
+    return maintenance.find_lines(_stored_fact(tables, output), tables.changes)
+
+
+@saved_query
+def stored_regional_performance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The regional report in one scan of the stored margin table, by the selling days that it recorded."""
+    stored = Tables(spark, folder, margin_fact=_stored_fact(Tables(spark, folder), output).path)
+    return run_report("regional_performance", stored)
+
+
+@saved_query
+def stored_top_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A region's and channel's top customers, found in the stored margin table by the spellings that it recorded."""
+    stored = Tables(spark, folder, margin_fact=_stored_fact(Tables(spark, folder), output).path)
+    arguments = ReportArguments(period_month="2026-01", region="lakes", channel="industrial", limit=100)
+    return run_report("top_customers", stored, arguments)
+
+
+def _stored_fact(tables: Tables, output: str | None) -> MonthlyTable:
+    table = MonthlyTable(tables.spark, output_or_scratch(tables.spark, output, "margin-table"))
     if not table.version:
         table.overwrite(tables.fact)
-    return maintenance.merge_changes(tables, table)
+    return table
+
+
+@saved_query
+def standardize_fact_spellings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the margin table with one spelling for each name and month, and list what changed."""
+    table = MonthlyTable(spark, output_or_scratch(spark, output, "margin-table"))
+    return spellings.standardize_spellings(fact_in(spark, folder), table)
 
 
 @saved_query

@@ -1,7 +1,7 @@
 """What the saved batch jobs return, stated in DuckDB SQL."""
 
 from marginscope.analytics.sql.firms import ACCOUNT_TOP_PARENT
-from marginscope.functions.sql import COMPARISON, CURRENT, GOODS, GP, LATEST_CHANGES, PRICE_IN_FORCE
+from marginscope.functions.sql import COMPARISON, CURRENT, GOODS, GP, LATEST_CHANGES, PRICE_IN_FORCE, normal_form
 from marginscope.reports import sql as reports
 
 MATERIALIZE_FACT = f"""
@@ -166,3 +166,33 @@ closed AS MATERIALIZED (FROM merged UNION ALL SELECT {_SUMMED} FROM ({LOAD_FACT_
 new_months AS (SELECT '2026-03' AS current_period, '2026-02' AS comparison_period)
 {_STAGE_SUMMARIES}
 """
+
+STANDARDIZE_FACT_SPELLINGS = rf"""
+WITH spellings AS (
+    SELECT column_name, stored_value, count(*) AS row_count, coalesce(sum(sales_amt), 0) AS revenue,
+           regexp_replace(trim(stored_value, ' '), '-([0-9])$', '-0\1') AS month,
+           {normal_form("stored_value")} AS form
+    FROM margin_fact
+    UNPIVOT (stored_value FOR column_name IN (period_month, parentname, customer_type, price_branch_region, gl_code))
+    GROUP BY column_name, stored_value
+), standardized AS (
+    SELECT column_name, stored_value, CASE
+        WHEN column_name = 'period_month'
+            THEN if(regexp_full_match(month, '[0-9]{{4}}-(0[1-9]|1[0-2])'), month, stored_value)
+        WHEN column_name = 'customer_type' AND form IN ('construction', 'industrial', 'dealer', 'other')
+            THEN upper(form)
+        WHEN column_name = 'price_branch_region' AND form = 'corporate' THEN 'Corporate'
+        WHEN column_name = 'gl_code' AND form = 'fastener tools' THEN 'FASTENER TOOLS'
+        ELSE first(stored_value) OVER (PARTITION BY column_name, form ORDER BY row_count DESC, stored_value)
+    END AS standard_value, row_count, revenue
+    FROM spellings
+)
+SELECT *, (sum(row_count) OVER (PARTITION BY column_name, standard_value))::BIGINT AS rows_after
+FROM standardized QUALIFY stored_value <> standard_value
+"""
+
+STORED_REGIONAL_PERFORMANCE = reports.REGIONAL_PERFORMANCE
+
+STORED_TOP_CUSTOMERS = reports.TOP_CUSTOMERS_FILTERED
+
+CHANGED_LINE_LOOKUP = "FROM margin_fact WHERE line_id IN (SELECT line_id FROM ledger_changes)"
