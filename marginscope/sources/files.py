@@ -34,6 +34,11 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def fingerprint(self) -> tuple[str, int, int]:
+        """A file's qualified path, size and time, which together change whenever it does."""
+        status = self._fs.getFileStatus(self._path)
+        return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

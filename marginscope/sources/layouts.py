@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.footers import LISTING, UNREACHED, UNREADABLE, lacking_columns, with_layouts
-from marginscope.sources.schemas import TEXT, SchemaMismatch, empty_frame, faults_of, schema_of
+from marginscope.sources.schemas import TEXT, SchemaMismatch, conform, empty_frame, faults_of, schema_of
 from marginscope.sources.scratch import can_stage, configured_root, run_folder, stage
 
 RECORD_SETTING = "spark.marginscope.checkedFiles.dir"
@@ -30,11 +30,20 @@ RECORD_SETTING = "spark.marginscope.checkedFiles.dir"
 _RECORD = StructType([*LISTING, *schema_of(fault=TEXT)])
 _RETYPED = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\].* file (\S+)\. ")
 
+# A table of one file is checked faster than a record is read, so this process merely remembers having done so.
+_sound_single_files: set[tuple] = set()
 
-def check_all_files(spark: SparkSession, location: str, declared: StructType) -> None:
-    """Raise ``SchemaMismatch`` unless each file holds the declared columns, or has them in its folders' names."""
-    if not SharedPath(spark, location).is_file():
-        CheckedFiles(spark, location, declared).check()
+
+def read_checked(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+    """Open a Parquet file or folder. Each file must hold the declared columns, or have them in its folders' names."""
+    if not (path := SharedPath(spark, location)).is_file():
+        if not CheckedFiles(spark, location, declared).check():
+            # Spark refuses a folder without files only if it is given no schema.
+            return spark.read.parquet(location)
+    elif (single := (path.fingerprint(), declared.json())) not in _sound_single_files:
+        conform(spark.read.parquet(location), declared, location)
+        _sound_single_files.add(single)
+    return spark.read.schema(declared).parquet(location)
 
 
 def catalog_folder(spark: SparkSession, table: str) -> str | None:
@@ -61,15 +70,16 @@ class CheckedFiles:
         root = _record_root(spark)
         self._record = root and SharedPath(spark, root) / hashlib.sha256(subject.encode()).hexdigest()[:32]
 
-    def check(self) -> None:
-        """Raise ``SchemaMismatch`` for the first faulty file, if there is one."""
+    def check(self) -> int:
+        """Raise ``SchemaMismatch`` for the first faulty file, if there is one, and else return the number of files."""
         first_fault = F.min(F.when(F.col("fault") != "", F.struct("path", "fault")))
-        faulty, unchecked = self._with_faults().agg(first_fault, F.count_if(F.isnull("fault"))).first()
-        if unchecked and not faulty:
+        faulty, files, recorded = self._with_faults().agg(first_fault, F.count("*"), F.count("fault")).first()
+        if recorded < files and not faulty:
             with self._naming_retyped_columns():
                 faulty = self._inspect_new_files().agg(first_fault).first()[0]
         if faulty:
             raise _mismatch(*faulty)
+        return files
 
     def audit(self) -> DataFrame:
         """Each file's ``path``, ``length``, ``modified`` milliseconds, ``fault`` if any, and whether it ``is_new``."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.jdbc import WarehouseSettings, open_warehouse_table
-from marginscope.sources.layouts import CheckedFiles, catalog_folder, check_all_files
+from marginscope.sources.layouts import CheckedFiles, catalog_folder, read_checked
 from marginscope.sources.schemas import SCHEMAS, conform
 from marginscope.sources.stored import MonthlyTable, StoredTable, unpartitioned
 
@@ -106,7 +106,7 @@ class Tables:
         if location.startswith(CATALOG_PREFIX):
             table = location.removeprefix(CATALOG_PREFIX)
             if folder := catalog_folder(self.spark, table):
-                check_all_files(self.spark, folder, self._required(name))
+                CheckedFiles(self.spark, folder, self._required(name)).check()
             return self.spark.table(table)
         if location.startswith(WAREHOUSE_PREFIX):
             return open_warehouse_table(self.spark, location.removeprefix(WAREHOUSE_PREFIX), self._warehouse)
@@ -116,9 +116,7 @@ class Tables:
                 raise ValueError(f"the first write of {location} has not finished")
             self._snapshots[name] = stored
             return stored.read()
-        frame = self.spark.read.parquet(location)
-        check_all_files(self.spark, location, self._required(name))
-        return frame
+        return read_checked(self.spark, location, self._required(name))
 
     def _required(self, name: str) -> StructType:
         return StructType([field for field in SCHEMAS[name] if field.name not in self._absent])

@@ -47,6 +47,15 @@ def test_reports_run_on_the_table_that_the_jobs_maintain(run, tmp_path):
     assert [record["PARENTNAME"] for record in customers] == ["Alder"]
 
 
+def test_a_standardized_table_can_be_searched_and_named(spark, run, tmp_path):
+    table, name = str(tmp_path / "table"), f"margins_{uuid.uuid4().hex}"
+    assert run("audit-files", "margin_fact") == []
+    run("standardize", "--output", table)
+    assert [record["LINE_ID"] for record in run("find-lines", "3", "77", "--output", table)] == [3]
+    run("register", name, "--output", table)
+    assert spark.table(name).count() == 3
+
+
 def test_warehouse_months_replace_the_stored_ones(spark, run, tmp_path, monkeypatch):
     url, table = f"jdbc:derby:memory:test{uuid.uuid4().hex}", str(tmp_path / "table")
     columns = MARGIN_FACT.toDDL().replace("STRING", "VARCHAR(99)").replace("TIMESTAMP_NTZ", "TIMESTAMP")
