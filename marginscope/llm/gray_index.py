@@ -2,7 +2,8 @@
 
 Neighbours in Gray order share most of their leading bits. Each node holds the bits on which all fingerprints below it
 agree and that no node above it holds already. A search adds up the differences on its way down, so it compares every
-shared bit once for a whole group, and leaves the group as soon as the sum is too large.
+shared bit once for a whole group, and leaves the group as soon as the sum is too large. The groups that are left at the
+bottom are small, and are compared in one vector operation each.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ import numpy as np
 from marginscope.llm.arrays import follow_to_end
 
 _FAN_OUT = 4
-_VISITS_AT_ONCE = 2**14
+_LEAF_ENTRIES = 32
+_VISITS_AT_ONCE = 2**10
 
 
 class GrayIndex:
     """An index of unsigned fingerprints. It is exact in any order, and prunes well in Gray order."""
 
     def __init__(self, fingerprints: np.ndarray):
-        self._levels = []
-        in_all = in_any = fingerprints
+        self._levels, self._entries = [], len(fingerprints)
+        self._leaves = np.pad(fingerprints, (0, -len(fingerprints) % _LEAF_ENTRIES), "edge").reshape(-1, _LEAF_ENTRIES)
+        in_all, in_any = np.bitwise_and.reduce(self._leaves, axis=1), np.bitwise_or.reduce(self._leaves, axis=1)
         while len(in_all) > 1:
             firsts = np.arange(0, len(in_all), _FAN_OUT)
             all_above, any_above = np.bitwise_and.reduceat(in_all, firsts), np.bitwise_or.reduceat(in_any, firsts)
@@ -38,7 +41,7 @@ class GrayIndex:
 
         With ``before``, each query looks only at that many first entries.
         """
-        limits = np.full(len(queries), len(self._levels[0][0])) if before is None else before
+        limits = np.full(len(queries), self._entries) if before is None else before
         asking = np.flatnonzero(limits)
         visits = [(len(self._levels) - 1, asking, np.zeros_like(asking), np.zeros(len(asking), np.uint8))]
         while visits:
@@ -48,12 +51,17 @@ class GrayIndex:
             distance = distance + np.bitwise_count(differing)
             near = np.flatnonzero((distance <= max_distance) & (differing & equal_bits == 0))
             if not level:
-                yield query[near], node[near]
+                query, leaf = query[near], node[near]
+                differing = (self._leaves[leaf] ^ queries[query, None]).ravel()
+                near = np.flatnonzero(np.bitwise_count(differing) <= max_distance)
+                visit, place = np.divmod(near[differing[near] & equal_bits == 0], _LEAF_ENTRIES)
+                query, entry = query[visit], leaf[visit] * _LEAF_ENTRIES + place
+                yield query[entry < limits[query]], entry[entry < limits[query]]
                 continue
             for first in range(0, len(near), _VISITS_AT_ONCE):
                 parents = np.repeat(near[first : first + _VISITS_AT_ONCE], _FAN_OUT)
                 children = node[parents] * _FAN_OUT + np.arange(len(parents)) % _FAN_OUT
-                exists = children * _FAN_OUT ** (level - 1) < limits[query[parents]]
+                exists = children * _LEAF_ENTRIES * _FAN_OUT ** (level - 1) < limits[query[parents]]
                 parents = parents[exists]
                 visits.append((level - 1, query[parents], children[exists], distance[parents]))
 

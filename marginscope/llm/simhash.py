@@ -23,6 +23,7 @@ from marginscope.llm.arrays import run_bounds
 from marginscope.llm.batches import Columns, map_batches, with_computed
 from marginscope.llm.columns import keyed_rows, row_key
 from marginscope.llm.gray_index import GrayIndex, least_linked, shared_pattern
+from marginscope.llm.staging import spread_work
 from marginscope.operators.components import connected_components
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.sources.scratch import stage, stage_and_measure
@@ -61,7 +62,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_rows: int = 2**15
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, page_rows: int = 2**13
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint``, and ``component_id``, the least id in its group.
 
@@ -69,8 +70,9 @@ def near_duplicate_groups(
     are the ``row_key`` of the document and of its group's first one, which stay apart where ids do not.
 
     Null and empty texts have the fingerprint zero and link like any other. Repeated rows each get a row. Null ids count
-    as greatest, so only a group without any id has a null ``component_id``. Other columns are ignored. A task indexes
-    ``page_rows`` fingerprints at a time, which does not change the result.
+    as greatest, so only a group without any id has a null ``component_id``. Other columns are ignored, a very long
+    text must fit into a task, and an empty table gives no rows. A task indexes ``page_rows`` fingerprints at a time,
+    which does not change the result.
     """
     printed = with_fingerprints(docs.select("doc_id", "text", row_key().alias("key")), shingle_words).drop("text")
     printed = stage(printed, "fingerprints")
@@ -89,7 +91,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, that with the least id, with all its columns."""
+    """Exactly one row of each group of ``near_duplicate_groups``, that with the least id, with all its columns.
+
+    Of rows that share that id, the one with the least ``row_key`` stays, and of those the greatest as JSON.
+    """
     keepers = near_duplicate_groups(docs, shingle_words, max_distance).selectExpr("component_key AS key").distinct()
     rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
     return latest_per_key(rows, ["key"], ["rest"]).join(keepers, "key").select("row.*")
@@ -122,6 +127,7 @@ def link_fingerprints(distinct: DataFrame, rows: int, max_distance: int, page_ro
         .join(rims.selectExpr("rim AS asking", "members AS queries"), "asking")
         .join(rims.selectExpr("rim AS indexed", "members"), "indexed")
     )
+    pairs = spread_work(pairs, "asking", "indexed")
     across = map_batches(pairs, _LINKS, partial(_search_across, max_distance=max_distance))
     return searched.where("chosen IS NULL").select("a", "b").unionByName(across).distinct()
 

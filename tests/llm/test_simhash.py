@@ -67,3 +67,12 @@ def test_the_report_equals_brute_force(spark, corpus):
         least = min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
         expected += [(doc_id, f"{code:016x}", least) for doc_id, code in members]
     assert_same_rows(rows_of(queries.near_duplicates(spark, corpus)), expected)
+
+
+def test_a_dense_family_that_fills_many_pages_keeps_all_its_groups(spark):
+    flips = np.random.default_rng(1).random((1500, 64)) < 0.08
+    codes = np.unique(np.packbits(flips).view(np.int64))
+    distinct = table_of(spark, [(code,) for code in codes.tolist()], "fingerprint long")
+    roots = least_linked(len(codes), [np.searchsorted(codes, rows_of(link_fingerprints(distinct, 1500, 4, 100))).T])
+    found = {frozenset(codes[roots == root].tolist()) for root in roots}
+    assert found == set(map(frozenset, hamming_groups(codes.tolist(), 4)))
