@@ -26,7 +26,7 @@ _OUTLIERS = {
     ID: "-9223372036854775807L",
     IntegerType(): "-2147483647",
     TEXT: "'\U0010ffff'",
-    DAY: "DATE '9999-12-30'",
+    DAY: "DATE '9876-05-04'",
     AMOUNT: "-9999999999999999.99BD",
 }
 # Any value of the types that statistics cannot filter in that way.

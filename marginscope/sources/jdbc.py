@@ -28,23 +28,28 @@ _NAME_PART = r'(?:[A-Za-z_][\w$]*|"[^"]+")'
 
 @dataclass(frozen=True)
 class WarehouseSettings:
-    """How to reach the warehouse. The URL and password are kept out of ``repr`` and so out of logs."""
+    """How to reach the warehouse. The URL and password are kept out of ``repr`` and so out of logs.
+
+    A scan holds at most ``max_connections`` at a time, however large the cluster is.
+    """
 
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     jdbc_class: str | None = None
     fetch_size: int = 10_000
+    max_connections: int = 128
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> WarehouseSettings:
-        """Read ``MARGINSCOPE_JDBC_URL`` and, if they are set, ``_USER``, ``_PASSWORD`` and ``_CLASS``."""
+        """Read ``MARGINSCOPE_JDBC_URL`` and, if set, ``_USER``, ``_PASSWORD``, ``_CLASS`` and ``_CONNECTIONS``."""
         url, user, password, jdbc_class = (
             environment.get(ENVIRONMENT_PREFIX + name) for name in ("URL", "USER", "PASSWORD", "CLASS")
         )
         if not url:
             raise ValueError(f"set {ENVIRONMENT_PREFIX}URL to the warehouse's JDBC URL")
-        return cls(url, user, password, jdbc_class)
+        connections = int(environment.get(f"{ENVIRONMENT_PREFIX}CONNECTIONS", cls.max_connections))
+        return cls(url, user, password, jdbc_class, max_connections=connections)
 
     def properties(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password, "driver": self.jdbc_class}
@@ -92,9 +97,11 @@ def read_warehouse_table(
     A read of the whole table returns every row exactly once, whatever its month or date looks like.
     """
     settings = settings or WarehouseSettings.from_environment()
-    predicates = [part.condition for part in plan_slices(spark, table, settings, months=months, **slicing)]
+    slices, tasks = plan_slices(spark, table, settings, months=months, **slicing), settings.max_connections
+    # A task reads consecutive slices, so they are dealt out in turn, and each month still goes to many tasks.
+    predicates = [part.condition for task in range(tasks) for part in slices[task::tasks]]
     rows = spark.read.jdbc(settings.url, table, predicates=predicates or ["1 = 0"], properties=settings.properties())
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
+    rows = rows.toDF(*(name.lower() for name in rows.columns)).coalesce(tasks)
     # Some databases take a month with trailing blanks for equal to the month itself.
     is_exact = F.length(Slicing(**slicing).month_column.strip('"')) == len("yyyy-MM")
     return rows if months is None else rows.where(is_exact)

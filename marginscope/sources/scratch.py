@@ -67,8 +67,7 @@ def staged_briefly(frame: DataFrame, purpose: str, spark: SparkSession | None =
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, purpose)
     try:
-        frame.write.parquet(str(folder))
-        yield spark.read.schema(frame.schema).parquet(str(folder))
+        yield _write_and_read(frame, folder, {}, spark)[0]
     finally:
         folder.remove()
 
@@ -88,10 +87,12 @@ class IterationState:
         return saved
 
 
-def _write_and_read(frame: DataFrame, folder: OwnFolder, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+def _write_and_read(
+    frame: DataFrame, folder: OwnFolder, metrics: dict[str, Column], reader: SparkSession | None = None
+) -> tuple[DataFrame, dict]:
     observation = Observation()
     if metrics:
         frame = frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     frame.write.parquet(str(folder))
-    staged = frame.sparkSession.read.schema(frame.schema).parquet(str(folder))
+    staged = (reader or frame.sparkSession).read.schema(frame.schema).parquet(str(folder))
     return staged, observation.get if metrics else {}

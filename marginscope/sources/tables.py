@@ -48,6 +48,7 @@ class Tables:
         self._opened = {name: conform(frame, SCHEMAS[name], name) for name, frame in frames.items()}
         self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
         self._snapshots: dict[str, StoredTable] = {}
+        self._streamed: set[str] = set()
 
     def location(self, name: str) -> str:
         if name in self._locations:
@@ -129,6 +130,7 @@ class Tables:
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream: the Parquet files that are there now, and any that are added to its folder."""
         location = self.location(name)
+        self._streamed.add(name)
         # Without the age, Spark would skip a file whose time stamp is a week older than the newest one's.
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).option("maxFileAge", "36500d")
         if location.startswith(CATALOG_PREFIX):
@@ -137,18 +139,23 @@ class Tables:
         if location.startswith(WAREHOUSE_PREFIX) or StoredTable.exists_at(self.spark, location):
             raise ValueError(f"{location} is a stored table, whose rows are rewritten, and cannot be streamed")
 
-        try:
-            self.read(name)
-        except AnalysisException as problem:
-            # A folder that has no files yet has nothing to check.
-            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
+        self.check_arrivals()
         if SharedPath(self.spark, location).is_file():
             # The file source takes folders and patterns only, so a single file is given as a pattern.
             folder, _, file_name = location.rpartition("/")
             location = f"{folder or '.'}/{{{file_name}}}"
         return reader.schema(SCHEMAS[name]).parquet(location)
 
+    def check_arrivals(self) -> None:
+        """Raise ``SchemaMismatch`` if a faulty file has reached a table that is being streamed."""
+        for name in self._streamed:
+            try:
+                self._open(name)
+            except AnalysisException as problem:
+                # A folder that has no files yet has nothing to check.
+                if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+
     @property
     def fact(self) -> DataFrame:
         """One row per loaded sales line."""

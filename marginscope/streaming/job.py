@@ -17,7 +17,7 @@ class StreamJob:
 
     ``reduce`` shrinks a batch before it is staged. ``apply`` takes it with its number, and must have no further effect
     when it is repeated. Progress is kept under ``<output>/checkpoint``, so a job built again on the same output resumes
-    where it stopped.
+    where it stopped. ``verify`` runs before each batch, and stops the job with that batch still to do if it raises.
     """
 
     updates: DataFrame
@@ -25,6 +25,7 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    verify: Callable[[], None] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start in the background with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
@@ -37,6 +38,7 @@ class StreamJob:
         return self.result()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        self.verify()
         # Staging runs the batch and its state update exactly once. Reading it back through the caller's session gives
         # the joins that follow adaptive execution, which a stateful stream's own session has turned off.
         with staged_briefly(self.reduce(batch), "batch", self.updates.sparkSession) as rows:

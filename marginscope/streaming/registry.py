@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from marginscope.sources import Tables
 from marginscope.streaming import ledger, margins, placements
 from marginscope.streaming.job import StreamJob
@@ -19,6 +21,10 @@ JOB_NAMES = (*_ON_MARGIN_ROWS, "current_lines", "discount_alerts")
 
 def build_job(name: str, tables: Tables, output: str) -> StreamJob:
     """The named job, reading its table as a stream and keeping its state and result under ``output``."""
+    return replace(_unverified_job(name, tables, output), verify=tables.check_arrivals)
+
+
+def _unverified_job(name: str, tables: Tables, output: str) -> StreamJob:
     if name in _ON_MARGIN_ROWS:
         return _ON_MARGIN_ROWS[name](tables.stream("margin_fact"), output)
     if name == "current_lines":

@@ -295,6 +295,14 @@ def test_crowded_weeks_days_and_malformed_months_spread_evenly(spark, warehouse)
         assert max(sizes.values()) < 1.3 * even_share and len(sizes) < 1.2 * 6000 / even_share
 
 
+def test_the_warehouse_gets_no_more_connections_than_it_allows(spark, warehouse):
+    environment = {"MARGINSCOPE_JDBC_URL": warehouse.url, "MARGINSCOPE_JDBC_CONNECTIONS": "3"}
+    rows = read_warehouse_table(spark, "lines", WarehouseSettings.from_environment(environment))
+    tasks = rows_of(rows.select("period_month", F.spark_partition_id()))
+    assert len(tasks) == 40 and rows.rdd.getNumPartitions() == 3
+    assert {task for month, task in tasks if month == "2026-02"} == {0, 1, 2}
+
+
 def test_slices_also_cover_the_rows_that_arrive_after_they_were_planned(spark, warehouse):
     lines = spark.range(200).selectExpr(
         "id AS LINE_ID", "if(id < 150, '2026-01', '2026-02') AS PERIOD_MONTH", "DATE '2026-01-20' - int(id) AS TXN_DATE"

@@ -134,3 +134,15 @@ def test_compaction_keeps_the_result(spark, tmp_path, hostile_dir, monkeypatch,
     rows, feed = hostile_tables(seed=1)[STREAMED_TABLE[name]], Feed(spark, tmp_path, name)
     feed.send(*rows[1::2])
     assert_matches_sql(feed.send(*rows[::2]), hostile_dir, getattr(sql, name.upper()))
+
+
+def test_a_faulty_file_stops_a_running_job_and_counts_once_it_is_mended(spark, tmp_path):
+    feed, late = Feed(spark, tmp_path, "stream_monthly_margin"), tmp_path / "input/margin_fact.parquet/late.parquet"
+    feed.add("margin_fact", [sale()])
+    job = build_job("monthly_margin", Tables(spark, tmp_path / "input"), str(tmp_path / "output"))
+    pq.write_table(arrow_table("margin_fact", [sale()]).drop_columns("cogs_amt"), late)
+    with pytest.raises(StreamingQueryException, match="cogs_amt is missing"):
+        job.catch_up()
+    assert job.result().isEmpty()
+    pq.write_table(arrow_table("margin_fact", [sale()]), late)
+    assert rows_of(job.catch_up(), "row_count", "gp") == [(2, 80)]
