@@ -64,24 +64,18 @@ def mark_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6, tile_wo
 
 
 def collapse_runs(marked: DataFrame) -> DataFrame:
-    """Drop from ``text`` every word that lies in one of its ``runs`` after the first period; null stays null.
+    """Drop from ``text`` every word that lies in one of its ``runs`` after the first period, with the space before it.
 
-    The remaining words are joined by single blanks.
+    All else stays as it is, and so does a text that is null or has no runs.
     """
-
-    def collapse(texts: pa.Array, runs: pa.Array) -> Columns:
-        return {"collapsed": list(map(_collapsed, texts.to_pylist(), runs.to_pylist()))}
-
-    collapsed = with_computed(shielded(marked), "collapsed binary", collapse, F.col("row.runs"))
-    return unshielded(collapsed.withColumn("text", F.when(F.isnotnull("text"), F.col("collapsed").cast("string"))))
-
-
-def _collapsed(text: bytes, runs: list[dict[str, int]]) -> bytes:
-    words, kept, done = text.split(), [], 0
-    for start, stop in sorted((run["start"] + run["period"], run["start"] + run["length"]) for run in runs):
-        kept += words[done:start]
-        done = max(done, stop)
-    return b" ".join(kept + words[done:] if done else words)
+    # With starts and stops sorted apart, words are kept exactly where a start lies beyond the stop before it.
+    kept = """zip_with(
+        array_prepend(sort_array(transform(runs, run -> run.start + run.length)), 0L),
+        array_append(sort_array(transform(runs, run -> run.start + run.period)), bigint(size(words))),
+        (first, stop) -> slice(words, first + 1, greatest(stop - first, 0)))"""
+    words = r"regexp_extract_all(text, r'\s*+\S++|\s++', 0)"
+    collapsed = f"transform(array({words}), words -> array_join(flatten({kept}), ''))[0]"
+    return marked.withColumn("text", F.expr(f"if(size(runs) > 0, {collapsed}, text)"))
 
 
 def _word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

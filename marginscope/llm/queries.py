@@ -141,6 +141,7 @@ def run_report(docs: DataFrame) -> DataFrame:
     """How many periodic runs each document has, the longest one, and digests of all runs and of the collapsed text."""
     longest = "array_min(transform(runs, run -> struct(-run.length, run))).run"
     listing = "array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || chr(10)), '')"
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
     return collapse_runs(mark_runs(docs.select("doc_id", "text"))).withColumn("longest", F.expr(longest)).select(
         "doc_id",
         _count("runs").alias("n_runs"),
@@ -149,5 +150,5 @@ def run_report(docs: DataFrame) -> DataFrame:
         "longest.period",
         F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
         F.sha2(F.expr(listing), 256).alias("runs_sha256"),
-        F.sha2(utf8(), 256).alias("collapsed_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
     )

@@ -139,16 +139,19 @@ def periodic_runs(words: Sequence[str], min_repeats: int = 4, min_words: int = 6
     return sorted((start, period, length) for (start, length), period in least_periods.items())
 
 
+def collapsed(words: Sequence[str], runs: Sequence[tuple[int, int, int]]) -> str:
+    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
 def run_report(doc_id: int | None, words: Sequence[str]) -> tuple:
     runs = periodic_runs(words)
-    dropped = {at for start, period, length in runs for at in range(start + period, start + length)}
     longest = [None] * 4
     if runs:
         start, period, length = max(runs, key=lambda run: run[2])
         longest = [start, length, period, 1000 * length // period]
     listing = "".join(f"{start},{length},{period}\n" for start, period, length in runs)
-    collapsed = " ".join(word for at, word in enumerate(words) if at not in dropped)
-    return doc_id, len(runs), *longest, sha256(listing), sha256(collapsed)
+    return doc_id, len(runs), *longest, sha256(listing), sha256(collapsed(words, runs))
 
 
 def sha256(text: str) -> str:

@@ -38,8 +38,9 @@ def test_overlapping_and_nested_runs_are_found_at_any_tile_size(spark, min_repea
     texts = [nested_loops(rng, 3) + nested_loops(rng, 2) for _ in range(300)]
     texts += [rng.choices("ab", k=size) for size in range(100)] + [["a"] * size for size in range(40)]
     marked = mark_runs(documents_of(spark, map(" ".join, texts)), min_repeats, min_words, tile_words)
-    found = [list(map(tuple, row.runs)) for row in marked.orderBy("doc_id").collect()]
-    assert found == [brute_force.periodic_runs(words, min_repeats, min_words) for words in texts]
+    for row, words in zip(collapse_runs(marked).orderBy("doc_id").collect(), texts, strict=True):
+        runs = brute_force.periodic_runs(words, min_repeats, min_words)
+        assert (list(map(tuple, row.runs)), row.text) == (runs, brute_force.collapsed(words, runs))
 
 
 def test_the_report_equals_brute_force(spark, corpus):
@@ -55,14 +56,14 @@ def test_very_long_runs_and_very_long_periods(spark):
 
 
 def test_collapsing_keeps_the_first_period_and_the_case_of_words_matters(spark):
-    docs = documents_of(spark, ["so\tha ha ha\nha ha ha  then", "ha Ha ha ha ha ha", None, " "])
+    docs = documents_of(spark, ["so\tha ha ha\nha ha ha  then\n", "ha Ha ha ha ha ha", None, " "])
     collapsed = collapse_runs(mark_runs(docs)).orderBy("doc_id")
-    assert rows_of(collapsed, "text") == [("so ha then",), ("ha Ha ha ha ha ha",), (None,), ("",)]
+    assert rows_of(collapsed, "text") == [("so\tha  then\n",), ("ha Ha ha ha ha ha",), (None,), (" ",)]
 
 
 def test_other_columns_pass_through(spark, awkward_corpus):
     docs = queries.read_table(spark, awkward_corpus, "documents")
-    docs = docs.withColumns(dict.fromkeys(("runs", "is_tiled", "collapsed"), docs["key"]))
+    docs = docs.withColumns(dict.fromkeys(("runs", "is_tiled", "words"), docs["key"]))
     collapsed = collapse_runs(mark_runs(docs))
     assert collapsed.columns == docs.columns
-    assert all(row[name] == "mine" for row in collapsed.collect() for name in (*CLASHING, "is_tiled", "collapsed"))
+    assert all(row[name] == "mine" for row in collapsed.collect() for name in (*CLASHING, "is_tiled", "words"))
