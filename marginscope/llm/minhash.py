@@ -1,11 +1,12 @@
 """Near-duplicate detection by the Jaccard similarity of word shingles.
 
 Each distinct text is a node, with MinHash band keys and an odd sketch. Nodes that share a band key are candidates.
-Their sketches decide which candidates may be alike, and those form clusters. Only then is text fetched: within a
-cluster, every link is confirmed on the full sets of shingles.
+Their sketches decide which candidates may be alike, and those form a cluster that is named after its least node, so
+the many bands of a family mostly give one cluster. Only then is text fetched: within a cluster, every link is confirmed
+on the full sets of shingles.
 
 No list of candidate pairs is ever made, and no bucket is capped. Buckets and clusters are searched tile by tile. In a
-bucket too large for one tile, each node is first tried against a single hub, which connects a family of near copies at
+bucket that fills many pages, each node is first tried against a single hub, which connects a family of near copies at
 one comparison each and leaves only the stragglers to the tiles.
 """
 
@@ -27,11 +28,19 @@ from marginscope.llm.batches import Columns, list_array, map_batches, with_compu
 from marginscope.llm.columns import row_key, utf8
 from marginscope.llm.odd_sketch import Sketcher, distances
 from marginscope.llm.staging import releasing_shuffles
-from marginscope.llm.tiling import Related, page_layout, search_tiles
+from marginscope.llm.tiling import Related, search_tiles, with_pages
 from marginscope.operators.components import connected_components
-from marginscope.operators.joins import lookup_join
+from marginscope.operators.joins import latest_per_key, lookup_join, possible_partners
+from marginscope.operators.shaping import union_all
 from marginscope.sources.scratch import stage, stage_and_measure
 
+# A node weighs this much more than its shingles, which bounds the number of very short texts on a page.
+_NODE_WEIGHT = 64
+# Tiles read a bucket once for each of its mixed pages. Up to here, that costs less than trying hubs first.
+_IS_CROWDED = "mixed_pages > 6"
+
+_MEMBER = ("node", "component", "weight", "key", "sketch")
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -105,9 +114,7 @@ class Resemblance:
         return 100 * shared >= self.min_percent * (both_sizes - shared)
 
 
-def resemblance_groups(
-    docs: DataFrame, rule: Resemblance = Resemblance(), page_sketches: int = 512, page_shingles: int = 2**17
-) -> DataFrame:
+def resemblance_groups(docs: DataFrame, rule: Resemblance = Resemblance(), page_shingles: int = 2**17) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, the least id in its group, and ``kept``.
 
     Groups are what chains of links connect, and a document is kept if its id is that of its group.
@@ -115,96 +122,86 @@ def resemblance_groups(
     A null or wordless text has no shingles and is a group by itself. Repeated rows each get a row, and rows that share
     the least id are all kept. Null ids count as greatest, so only a group without any id has a null ``component_id``.
     A very long text is compared whole and must fit into a task. Other columns are ignored, and an empty table gives no
-    rows. A task holds two pages of ``page_sketches`` or ``page_shingles``, which do not change the result.
+    rows. A task holds two pages of about ``page_shingles`` at a time, which does not change the result.
     """
     docs = docs.select("doc_id", "text", row_key().alias("key"))
     with releasing_shuffles(docs.sparkSession):
         signed = with_computed(docs, "n_shingles long, bands array<bigint>, sketch array<bigint>", rule.sign)
         signed = stage(signed.withColumn("digest", F.unhex(F.sha2(utf8(), 256))).drop("text"), "signatures")
         nodes = stage(_distinct_texts(signed), "distinct-texts")
-        buckets = _shared_buckets(nodes)
-        candidates = stage(_with_texts(nodes.join(buckets.select("node").distinct(), "node"), docs), "candidates")
-
-        labels, plausible = _search_buckets(buckets, candidates, rule, page_sketches)
-        labels = _merged(labels, _search_clusters(plausible, labels, candidates, rule, page_shingles))
-        named = labels.join(candidates.select("node", "doc_id"), "node")
-        firsts = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        grouped = lookup_join(named, firsts, ["component"]).select("node", "component_id")
-        groups = nodes.join(grouped, "node", "left").selectExpr("digest", "coalesce(component_id, doc_id) AS first")
-        groups = stage(groups, "resemblance-groups")
-    with_groups = signed.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
-    return with_groups.selectExpr(
+        members, edges = _thinned_buckets(_buckets(nodes, page_shingles), docs, rule, page_shingles)
+
+        clusters = search_tiles(members, page_shingles, rule.by_sketch, *_MEMBER)
+        clusters = stage(clusters.withColumnRenamed("root", "group"), "clusters")
+        with_texts = with_pages(clusters, page_shingles).join(_texts_for(clusters, docs), "key")
+        edges.append(search_tiles(with_texts, page_shingles, rule.by_shingles, "component").toDF("a", "b"))
+
+        linked = nodes.join(connected_components(union_all(edges)).toDF("node", "component"), "node", "left")
+        linked = stage(linked.selectExpr("digest", "doc_id", "coalesce(component, node) AS component"), "linked-texts")
+    firsts = linked.groupBy("component").agg(F.min("doc_id").alias("first"))
+    groups = lookup_join(linked.drop("doc_id"), firsts, ["component"])
+    return signed.join(groups, "digest", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id", "doc_id <=> coalesce(first, doc_id) AS kept"
     )
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
-    """The first document of each text with shingles, and a ``node`` number for it."""
-    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "n_shingles", "bands", "sketch")
+    """The first document of each text with shingles, with a ``node`` number and a ``weight``."""
+    weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
+    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", weight, "bands", "sketch")
     distinct = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(first).alias("first"))
     return distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``group`` and ``node`` for the band keys that several nodes have. Of equal buckets, one is enough."""
-    listed = nodes.select("node", F.explode("bands").alias("group"))
-    contents = [F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor(F.xxhash64("node")).alias("all")]
-    shared = listed.groupBy("group").agg(*contents).where("size > 1")
-    different = stage(shared.groupBy("size", "least", "all").agg(F.min("group").alias("group")).select("group"), "keys")
-    return stage(listed.join(different, "group"), "buckets")
-
-
-def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select("key", utf8().alias("text")).join(nodes.drop("bands"), "key")
-    return texts.drop("key").dropDuplicates(["node"])
-
-
-def _search_buckets(
-    buckets: DataFrame, candidates: DataFrame, rule: Resemblance, page_sketches: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``component`` under the links confirmed so far, and edges between components that may be linked."""
-    labels, tiles_before = candidates.selectExpr("node", "node AS component", "sketch"), math.inf
-    is_large = F.col("mixed_pages") + F.col("own_pages") > 2
-    # Each page is read once for every mixed page of its bucket.
-    extra_reads = F.sum(F.when(is_large, F.expr("(mixed_pages - 1) * (mixed_pages + own_pages)")))
+def _buckets(nodes: DataFrame, page_weight: int) -> DataFrame:
+    """The members of the band keys that several nodes have, each its own component. Of equal buckets, one is enough."""
+    listed = nodes.select("node", "weight", F.explode("bands").alias("group"))
+    shared = listed.groupBy("group").agg(
+        F.max("node").alias("heaviest"),
+        F.bit_xor(F.xxhash64("node")).alias("contents"),
+        F.ceil(F.sum("weight") / page_weight).alias("mixed_pages"),
+    )
+    different = shared.where("contents != xxhash64(heaviest)").groupBy("heaviest", "contents", "mixed_pages")
+    different = stage(different.agg(F.min("group").alias("group")).drop("contents"), "band-keys")
+    members = listed.drop("weight").join(different, "group").join(nodes, "node").withColumn("component", F.col("node"))
+    return members.selectExpr("group", *_MEMBER, "heaviest", "0L AS own_pages", "mixed_pages")
+
+
+def _thinned_buckets(
+    members: DataFrame, docs: DataFrame, rule: Resemblance, page_weight: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The members and the confirmed edges after trying hubs, for as long as that halves the crowded buckets' tiles."""
+    edges, before = [], math.inf
+    tile_rows = F.sum(F.when(F.expr(_IS_CROWDED), F.col("mixed_pages")))
     for attempt in count():
-        members = buckets.join(labels, "node").withColumn("weight", F.lit(1))
-        layout, found = stage_and_measure(page_layout(members, page_sketches), "bucket-pages", tiles=extra_reads)
-        if not found["tiles"] or 2 * found["tiles"] > tiles_before:
-            return labels, search_tiles(members, layout, page_sketches, rule.by_sketch)
-        crowded = members.join(layout.where(is_large), "group")
-        labels, tiles_before = _merged(labels, _links_to_hubs(crowded, candidates, rule, attempt)), found["tiles"]
+        members, found = stage_and_measure(members, "buckets", tile_rows=tile_rows)
+        if not found["tile_rows"] or 2 * found["tile_rows"] > before:
+            return members, edges
+        links = _links_to_hubs(members.where(_IS_CROWDED), docs, rule, attempt)
+        edges.append(stage(connected_components(links).toDF("a", "b"), "hub-links"))
+        merged = lookup_join(members, edges[-1].toDF("component", "merged"), ["component"])
+        merged = merged.withColumn("component", F.coalesce("merged", "component")).select("group", *_MEMBER)
+        members, before = with_pages(merged, page_weight), found["tile_rows"]
 
 
-def _links_to_hubs(members: DataFrame, candidates: DataFrame, rule: Resemblance, attempt: int) -> DataFrame:
+def _links_to_hubs(members: DataFrame, docs: DataFrame, rule: Resemblance, attempt: int) -> DataFrame:
     """Draw a hub from each bucket's heaviest component, and try every other node against the nearest of its hubs."""
-    drawn = F.struct(F.xxhash64("node", F.lit(attempt)), "node", "component", "sketch")
-    hubs = stage(members.where("component = heaviest").groupBy("group").agg(F.min(drawn).alias("hub")), "hubs")
+    drawn = F.struct(F.xxhash64("node", F.lit(attempt)), "key", "component", "sketch")
+    hubs = members.where("component = heaviest").groupBy("group").agg(F.min(drawn).alias("hub"))
     distance = F.expr("aggregate(zip_with(sketch, hub.sketch, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
     nearest = (
         lookup_join(members.where("component != heaviest"), hubs, ["group"], "inner")
-        .groupBy("node", F.col("component").alias("a"))
-        .agg(F.min(F.struct(distance.alias("distance"), "hub.node", "hub.component")).alias("hub"))
+        .groupBy("key", F.col("component").alias("a"))
+        .agg(F.min(F.struct(distance.alias("distance"), "hub.key", "hub.component")).alias("hub"))
         .where(F.col("hub.distance") <= rule.max_distance)
-        .selectExpr("node", "a", "hub.node AS hub", "hub.component AS b")
+        .selectExpr("key", "a", "hub.key AS hub", "hub.component AS b")
     )
-    texts = candidates.select("node", "text")
-    pairs = nearest.join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
+    texts = _texts_for(members, docs)
+    pairs = lookup_join(nearest.join(texts, "key"), texts.toDF("hub", "hub_text"), ["hub"], "inner")
     return map_batches(pairs.select("a", "b", "text", "hub_text"), "a long, b long", rule.confirm).distinct()
 
 
-def _search_clusters(
-    plausible: DataFrame, labels: DataFrame, candidates: DataFrame, rule: Resemblance, page_shingles: int
-) -> DataFrame:
-    """Within each cluster that plausible edges connect, edges between the components that are really linked."""
-    clusters = connected_components(plausible).toDF("component", "group")
-    members = lookup_join(labels.drop("sketch"), clusters, ["component"], "inner")
-    members = members.join(candidates.selectExpr("node", "n_shingles AS weight", "sketch", "text"), "node")
-    members = stage(members, "clusters")
-    layout = stage(page_layout(members, page_shingles), "cluster-pages")
-    return search_tiles(members, layout, page_shingles, rule.by_shingles)
-
-
-def _merged(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    merged = lookup_join(labels, connected_components(edges).toDF("component", "merged"), ["component"])
-    return stage(merged.selectExpr("node", "coalesce(merged, component) AS component", "sketch"), "labels")
+def _texts_for(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of each member's ``key``, once. Most other documents are dropped before they are shuffled."""
+    texts = possible_partners(docs.select("key", utf8().alias("text")), members, ["key"])
+    return latest_per_key(texts, ["key"], ["key"])

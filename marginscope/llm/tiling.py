@@ -2,7 +2,7 @@
 
 A group is dealt onto pages, and two pages make a tile. A component that fills more than a page gets pages of its own,
 which never meet each other, so a huge group that is mostly connected already costs about as much as reading it. A tile
-reports a spanning forest instead of its links.
+reports which rows it has connected, not its links.
 
 Members are rows of ``group``, ``node``, ``component`` and ``weight``, with whatever the search needs beside them.
 """
@@ -20,61 +20,68 @@ from pyspark.sql import functions as F
 from marginscope.llm.arrays import run_bounds
 from marginscope.llm.batches import Columns, map_batches, whole_groups
 from marginscope.llm.staging import spread_work
+from marginscope.operators.joins import lookup_join
 
 # Given the number of one row of a batch and those of some others, the others to which it is linked.
 Related = Callable[[int, np.ndarray], np.ndarray]
 
 
-def page_layout(members: DataFrame, page_weight: int) -> DataFrame:
-    """For each ``group`` of several components: the ``heaviest``, its ``own_pages``, and the rest's ``mixed_pages``."""
+def with_pages(members: DataFrame, page_weight: int) -> DataFrame:
+    """Add each group's ``heaviest`` component, its ``own_pages`` and the rest's ``mixed_pages``.
+
+    Groups of a single component have nothing left to connect, and go.
+    """
     components = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     groups = components.groupBy("group").agg(
         F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("top")
     )
     apart = F.when(F.col("top.weight") > page_weight, F.col("top.weight")).otherwise(0)
-    return groups.where("top.weight < total").select(
+    layout = groups.where("top.weight < total").select(
         "group",
         F.col("top.component").alias("heaviest"),
         F.ceil(apart / page_weight).alias("own_pages"),
         F.ceil((F.col("total") - apart) / page_weight).alias("mixed_pages"),
     )
+    return lookup_join(members, layout, ["group"], "inner")
 
 
 def search_tiles(
-    members: DataFrame, layout: DataFrame, page_weight: int, relation: Callable[[pa.RecordBatch], Related]
+    paged: DataFrame, page_weight: int, relation: Callable[[pa.RecordBatch], Related], *columns: str
 ) -> DataFrame:
-    """Edges ``a``, ``b`` between components, which connect them as all links within the groups would."""
+    """The distinct ``columns`` of members that a tile links to another component, with the least as ``root``."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for tiles in whole_groups(batches, "tile", "weight", page_weight):
             components, related = tiles["component"].to_numpy(), relation(tiles)
             bounds = pairwise(run_bounds(tiles["tile"].to_numpy()))
-            if edges := [edge for rows in bounds for edge in spanning_edges(np.arange(*rows), components, related)]:
-                yield dict(zip("ab", zip(*edges)))
+            if trees := [tree for rows in bounds for tree in linked_rows(np.arange(*rows), components, related)]:
+                roots = np.repeat([components[tree].min() for tree in trees], list(map(len, trees)))
+                yield {"root": roots, **{name: tiles[name].take(np.concatenate(trees)) for name in columns}}
 
     page = """if(own_pages > 0 AND component = heaviest,
                  mixed_pages + pmod(xxhash64(node), own_pages), pmod(xxhash64(node), mixed_pages))"""
     partners = "sequence(0L, if(page < mixed_pages, greatest(mixed_pages + own_pages, 2), mixed_pages) - 1)"
     tiled = (
-        members.join(layout, "group")
-        .withColumn("page", F.expr(page))
+        paged.withColumn("page", F.expr(page))
         .withColumn("partner", F.explode(F.expr(partners)))
         .where("partner != page")
-        .select(F.xxhash64("group", F.least("page", "partner"), F.greatest("page", "partner")).alias("tile"), "*")
-        .select("tile", *(name for name in members.columns if name not in ("group", "node")))
+        .withColumn("tile", F.xxhash64("group", F.least("page", "partner"), F.greatest("page", "partner")))
+        .drop("group", "heaviest", "own_pages", "mixed_pages", "page", "partner")
     )
-    return map_batches(spread_work(tiled, "tile").sortWithinPartitions("tile"), "a long, b long", search).distinct()
+    schema = f"root long, {paged.select(*columns).schema.toNullable().toDDL()}"
+    return map_batches(spread_work(tiled, "tile").sortWithinPartitions("tile"), schema, search).distinct()
 
 
-def spanning_edges(waiting: np.ndarray, components: np.ndarray, related: Related) -> Iterator[tuple[int, int]]:
-    """Grow one tree of components after the other. A row is only ever compared with rows that are not reached yet."""
+def linked_rows(waiting: np.ndarray, components: np.ndarray, related: Related) -> Iterator[list[int]]:
+    """The rows of each tree of several components. A row is only ever compared with rows that are not reached yet."""
     while len(waiting):
-        root = components[waiting[0]]
-        reached = components[waiting] == root
-        frontier, waiting = waiting[reached].tolist(), waiting[~reached]
-        while frontier and len(waiting):
-            if found := set(components[related(frontier.pop(), waiting)].tolist()):
-                reached = np.isin(components[waiting], list(found))
-                frontier.extend(waiting[reached].tolist())
+        reached = components[waiting] == components[waiting[0]]
+        tree, waiting = waiting[reached].tolist(), waiting[~reached]
+        seeded = len(tree)
+        for row in tree:
+            if len(waiting) and len(found := related(row, waiting)):
+                reached = np.isin(components[waiting], components[found])
+                tree.extend(waiting[reached].tolist())
                 waiting = waiting[~reached]
-                yield from ((root, component) for component in found)
+        if len(tree) > seeded:
+            yield tree

@@ -8,7 +8,7 @@ import pytest
 from marginscope.llm import minhash, queries
 from marginscope.llm.minhash import Resemblance, resemblance_groups
 from marginscope.llm.odd_sketch import Sketcher, distances
-from marginscope.llm.tiling import page_layout, search_tiles
+from marginscope.llm.tiling import search_tiles, with_pages
 from tests.llm.brute_force import resemblance_report
 from tests.llm.corpus import documents_of, prose, rows_in
 from tests.support import assert_same_rows, rows_of, table_of
@@ -58,25 +58,26 @@ def test_a_family_on_both_sides_of_the_threshold_is_resolved_across_pages(spark)
         texts.append(edited(rng.choice(texts[:30]), rng.randint(1, 4), rng))
     expected = resemblance_report(list(enumerate(texts)), 85)
     assert 30 < sum(kept for *_, kept in expected) < 200
-    found = resemblance_groups(documents_of(spark, texts), Resemblance(85), page_sketches=12, page_shingles=2000)
+    found = resemblance_groups(documents_of(spark, texts), Resemblance(85), page_shingles=2000)
     assert_same_rows(rows_of(found), expected)
 
 
-def test_a_large_family_of_near_copies_is_connected_through_hubs_alone(spark, monkeypatch):
-    tiled_groups = []
+def test_a_large_family_of_near_copies_is_connected_through_hubs_before_it_is_tiled(spark, monkeypatch):
+    most_pages = []
 
-    def counting(members, layout, *rest):
-        tiled_groups.append(layout.count())
-        return search_tiles(members, layout, *rest)
+    def measuring(paged, *rest):
+        most_pages.append(paged.selectExpr("coalesce(max(mixed_pages), 0)").first()[0])
+        return search_tiles(paged, *rest)
 
-    monkeypatch.setattr(minhash, "search_tiles", counting)
+    monkeypatch.setattr(minhash, "search_tiles", measuring)
     rng, original = random.Random(2), prose(300, 2)
     docs = documents_of(spark, [edited(original, 1, rng) for _ in range(600)])
-    assert set(rows_of(resemblance_groups(docs, Resemblance(85), page_sketches=8), "component_id")) == {(0,)}
-    assert max(tiled_groups) < 48
+    assert set(rows_of(resemblance_groups(docs, Resemblance(85), page_shingles=3000), "component_id")) == {(0,)}
+    assert max(most_pages) <= 6
 
 
 def test_the_heaviest_component_gets_its_own_pages(spark):
     members = [(1, 7, 1)] * 95 + [(1, 8, 1), (1, 9, 1), (2, 7, 1), (2, 7, 1), (3, 1, 4), (3, 2, 7)]
-    layout = page_layout(table_of(spark, members, "group long, component long, weight long"), 10)
+    paged = with_pages(table_of(spark, members, "group long, component long, weight long"), 10)
+    layout = paged.drop("component", "weight").distinct()
     assert sorted(rows_of(layout)) == [(1, 7, 10, 1), (3, 2, 0, 2)]
