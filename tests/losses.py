@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginscope.sources import scratch
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def survives_lost_shuffles(spark: SparkSession, check: Callable[[], None], losses: int = 2) -> bool:
     """Run a check in which every staged table loses its shuffle files after they are written and before they are read.
@@ -33,8 +35,14 @@ def survives_lost_shuffles(spark: SparkSession, check: Callable[[], None], losse
 def _after_losing_shuffles(frame: DataFrame) -> DataFrame:
     """The same rows, with all stages but the last one run and their output gone, as with the executor that held it."""
     spark = frame.sparkSession
-    # Adaptive execution has to run every map stage to find out what the last stage is.
-    last_stage = frame._jdf.rdd()
+    # If Spark cleaned the output up itself, it would know that it is gone and never try to fetch it.
+    cleanup = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "false")
+    try:
+        # Adaptive execution has to run every map stage to find out what the last stage is.
+        last_stage = frame._jdf.rdd()
+    finally:
+        spark.conf.set(_CLEANUP, cleanup)
     environment = spark.sparkContext._jsc.sc().env()
     shuffles = environment.mapOutputTracker().shuffleStatuses().keys().mkString(" ")
     for shuffle in shuffles.split():
