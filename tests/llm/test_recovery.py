@@ -5,12 +5,31 @@ from __future__ import annotations
 import pytest
 
 from marginscope.llm import queries
+from marginscope.llm.chat_repair import repair_chats, repair_report
 from tests.losses import survives_lost_shuffles
 from tests.support import assert_same_rows, rows_of
 
 
+def periodic_runs(spark, folder):
+    return queries.run_report(queries.read_table(spark, folder, "documents"))
+
+
+def repaired_chats(spark, folder):
+    log = queries.read_table(spark, folder, "conversations")
+    return repair_report(repair_chats(log, part_turns=4), log)
+
+
 @pytest.mark.parametrize(
-    "query", [queries.repeated_spans, queries.near_duplicates, queries.source_mix, queries.warc_round_trip]
+    "query",
+    [
+        queries.repeated_spans,
+        queries.near_duplicates,
+        queries.resembling_documents,
+        queries.source_mix,
+        queries.warc_round_trip,
+        periodic_runs,
+        repaired_chats,
+    ],
 )
 def test_lost_shuffle_output_is_recomputed(spark, data_dir, configure, query):
     folder = str(data_dir / "sf0.01")
