@@ -6,6 +6,7 @@ import operator
 from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,7 +81,10 @@ def near_ids(wanted: DataFrame, column: str, ranges: int = 32) -> Column:
     return reduce(operator.or_, (F.col(column).between(low, high) for low, high in bounds))
 
 
-def among_ids(wanted: DataFrame, column: str, most_listed: int = 1000) -> Column:
+def among_ids(wanted: DataFrame, column: str, most_listed: int = 200) -> Column:
     """Like ``near_ids``, but a few ids are listed one by one, which lets Bloom filters rule out all other files."""
     few = [row[0] for row in wanted.select(column).dropna().distinct().take(most_listed + 1)]
-    return F.col(column).isin(few) if len(few) <= most_listed else near_ids(wanted, column)
+    if len(few) > most_listed:
+        return near_ids(wanted, column)
+    # Of a list of more than ten, Parquet holds only the two ends against a file's range of values.
+    return reduce(operator.or_, (F.col(column).isin(*ids) for ids in batched(sorted(few), 10)), F.lit(False))

@@ -80,6 +80,13 @@ def test_the_search_for_one_line_skips_the_other_files_of_its_month(spark, tmp_p
     assert table.read().where(among_ids(spark.range(10, 20).toDF("line_id"), "line_id", most_listed=3)).count() == 10
 
 
+def test_a_filter_on_a_region_skips_the_pages_of_the_others(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path))
+    lines = fact_of(spark, [sale()]).withColumn("line_id", F.expr("explode(sequence(1L, 160000))"))
+    table.overwrite(lines.withColumn("price_branch_region", F.expr("concat('Region ', line_id % 8)")))
+    assert rows_scanned(narrow(table.read(), "REGION 3", spellings=table.spellings()).select("line_id")) <= 41_000
+
+
 def test_only_the_rows_of_wanted_keys_pass_and_too_few_slots_lose_none(spark):
     rows, wanted = spark.range(10_000), spark.range(0, 10_000, 100)
     assert possible_partners(rows, wanted, ["id"]).count() < 105
