@@ -163,7 +163,8 @@ def _buckets(nodes: DataFrame, page_weight: int) -> DataFrame:
     )
     different = shared.where("contents != xxhash64(heaviest)").groupBy("heaviest", "contents", "mixed_pages")
     different = stage(different.agg(F.min("group").alias("group")).drop("contents"), "band-keys")
-    members = listed.drop("weight").join(different, "group").join(nodes, "node").withColumn("component", F.col("node"))
+    members = possible_partners(listed.drop("weight"), different, ["group"]).join(different, "group")
+    members = members.join(nodes, "node").withColumn("component", F.col("node"))
     return members.selectExpr("group", *_MEMBER, "heaviest", "0L AS own_pages", "mixed_pages")
 
 
