@@ -81,6 +81,7 @@ def test_an_audit_lists_every_fault_and_inspects_only_what_is_new(spark, folder,
 
 def test_a_file_that_is_cut_off_is_a_fault(spark, folder):
     deliver(folder, 1)
+    # Cut off on purpose, as a broken transfer would leave it.
     (folder / "torn.parquet").write_bytes(next(folder.iterdir()).read_bytes()[:-20])
     with pytest.raises(SchemaMismatch, match="torn.parquet.*no complete Parquet file"):
         Tables(spark, margin_fact=str(folder)).read("margin_fact")

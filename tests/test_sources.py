@@ -220,6 +220,7 @@ def test_size_and_depth_never_decide_a_status(spark):
 
 
 def test_very_many_nested_values_do_not_stall_a_task(spark):
+    # Payloads made up to be as wide and as deep as they can.
     many = 100_000
     payloads = ["{" + '"a":[],' * many + '"SALES_AMT":1}', '{"a":' + "[" * many + "]" * many + ',"SALES_AMT":1}']
     started = time.monotonic()
