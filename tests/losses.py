@@ -33,8 +33,11 @@ def survives_lost_shuffles(spark: SparkSession, check: Callable[[], None], losse
 
 
 def _after_losing_shuffles(frame: DataFrame) -> DataFrame:
-    """The same rows, with all stages but the last one run and their output gone, as with the executor that held it."""
+    """The same rows, with all stages but the last one run and their output on an executor that no longer answers."""
     spark = frame.sparkSession
+    environment = spark.sparkContext._jsc.sc().env()
+    shuffles = environment.mapOutputTracker().shuffleStatuses()
+    earlier = set(shuffles.keys().mkString(" ").split())
     # If Spark cleaned the output up itself, it would know that it is gone and never try to fetch it.
     cleanup = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "false")
@@ -43,8 +46,13 @@ def _after_losing_shuffles(frame: DataFrame) -> DataFrame:
         last_stage = frame._jdf.rdd()
     finally:
         spark.conf.set(_CLEANUP, cleanup)
-    environment = spark.sparkContext._jsc.sc().env()
-    shuffles = environment.mapOutputTracker().shuffleStatuses().keys().mkString(" ")
-    for shuffle in shuffles.split():
-        environment.shuffleManager().unregisterShuffle(int(shuffle))
+
+    # Spark gives up an executor from which a fetch fails, so that must not be the session's only one.
+    own = environment.blockManager().blockManagerId()
+    address = getattr(spark._jvm, "org.apache.spark.storage.BlockManagerId")
+    lost = address.apply(f"lost-{uuid.uuid4().hex}", own.host(), own.port(), own.topologyInfo())
+    for shuffle in set(shuffles.keys().mkString(" ").split()) - earlier:
+        if (known := shuffles.get(int(shuffle))).isDefined():
+            for output in filter(None, known.get().mapStatuses()):
+                output.updateLocation(lost)
     return DataFrame(spark._jsparkSession.createDataFrame(last_stage, frame._jdf.schema()), spark)
