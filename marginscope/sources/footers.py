@@ -33,6 +33,15 @@ _OUTLIERS = {
 _FILLERS = {FLAG: "true", MOMENT: "TIMESTAMP_NTZ '2000-01-01 00:00:00'"}
 
 
+def file_of_row() -> list[Column]:
+    """The file that a scanned row comes from, in the columns of a listing."""
+    return [
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_size").alias("length"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
+    ]
+
+
 def with_layouts(files: DataFrame, declared: StructType) -> DataFrame:
     """Add a ``layout`` to a listing. It is equal for files that hold the declared columns in the same way."""
     names = declared.names
@@ -82,8 +91,7 @@ def lacking_columns(spark: SparkSession, location: str, declared: StructType, si
         filled = {kind: {"EXISTS_DEFAULT": value} for kind, value in defaults.items()}
         schema = [StructField(field.name, field.dataType, metadata=filled.get(field.dataType)) for field in declared]
         rows = spark.read.schema(StructType(schema)).option("recursiveFileLookup", True).parquet(location)
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return rows.where(F.unix_millis("_metadata.file_modification_time") >= since).withColumn("path", path)
+        return rows.select("*", *file_of_row()).where(F.col("modified") >= since)
 
     def named_where(tests: dict[str, Column]) -> Column:
         return F.explode(F.array(F.lit(None), *(F.when(test, name) for name, test in tests.items()))).alias("name")

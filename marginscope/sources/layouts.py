@@ -1,15 +1,12 @@
 """Checking every file of a Parquet table, once. Spark looks at one only, and reads a column that another lacks as null.
 
 What was found is recorded by each file's path, size and time, so opening a table again only inspects the files that
-have arrived or changed since. The record lies in the folder that ``spark.marginscope.checkedFiles.dir`` names, or else
-under ``spark.checkpoint.dir``, and later applications use it too. It may be cleared whenever no job runs.
+have arrived or changed since, in this application or a later one.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -22,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
 from marginscope.sources.footers import LISTING, UNREACHED, UNREADABLE, lacking_columns, with_layouts
-from marginscope.sources.schemas import TEXT, SchemaMismatch, conform, empty_frame, faults_of, schema_of
-from marginscope.sources.scratch import can_stage, configured_root, run_folder, stage
-
-RECORD_SETTING = "spark.marginscope.checkedFiles.dir"
+from marginscope.sources.records import FileRecord
+from marginscope.sources.schemas import TEXT, SchemaMismatch, conform, faults_of, schema_of
+from marginscope.sources.scratch import can_stage, stage
 
 _RECORD = StructType([*LISTING, *schema_of(fault=TEXT)])
 _RETYPED = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\].* file (\S+)\. ")
@@ -34,13 +30,9 @@ _RETYPED = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\].* file (\S+)\. ")
 _sound_single_files: set[tuple] = set()
 
 
-def read_checked(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
-    """Open a Parquet file or folder. Each file must hold the declared columns, or have them in its folders' names."""
-    if not (path := SharedPath(spark, location)).is_file():
-        if not CheckedFiles(spark, location, declared).check():
-            # Spark refuses a folder without files only if it is given no schema.
-            return spark.read.parquet(location)
-    elif (single := (path.fingerprint(), declared.json())) not in _sound_single_files:
+def read_checked_file(spark: SparkSession, location: str, declared: StructType) -> DataFrame:
+    """Open a single Parquet file, which must hold the declared columns."""
+    if (single := (SharedPath(spark, location).fingerprint(), declared.json())) not in _sound_single_files:
         conform(spark.read.parquet(location), declared, location)
         _sound_single_files.add(single)
     return spark.read.schema(declared).parquet(location)
@@ -65,10 +57,14 @@ class CheckedFiles:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
         listing = listing.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
         # Spark would size these tasks by the files' contents, which are not read.
-        self._files = listing.coalesce(spark.sparkContext.defaultParallelism)
-        subject = f"{SharedPath(spark, location).qualified()} {declared.toDDL()}"
-        root = _record_root(spark)
-        self._record = root and SharedPath(spark, root) / hashlib.sha256(subject.encode()).hexdigest()[:32]
+        self.listing = listing.coalesce(spark.sparkContext.defaultParallelism)
+        self._record = FileRecord(spark, location, declared.toDDL(), _RECORD)
+
+    def read(self) -> DataFrame:
+        """The folder's rows. Each file must hold the declared columns, or have them in its folders' names."""
+        # Spark refuses a folder without files only if it is given no schema.
+        reader = self._spark.read.schema(self._declared) if self.check() else self._spark.read
+        return reader.parquet(self._location)
 
     def check(self) -> int:
         """Raise ``SchemaMismatch`` for the first faulty file, if there is one, and else return the number of files."""
@@ -91,11 +87,7 @@ class CheckedFiles:
 
     def _with_faults(self) -> DataFrame:
         """The ``fault`` of a sound file is empty, and that of one which is not on record is null."""
-        record = empty_frame(self._spark, _RECORD)
-        if self._record and self._record.exists():
-            reader = self._spark.read.schema(_RECORD).option("recursiveFileLookup", True)
-            record = reader.parquet(str(self._record)).dropDuplicates(LISTING.names)
-        return self._files.join(record, LISTING.names, "left")
+        return self.listing.join(self._record.read().dropDuplicates(LISTING.names), LISTING.names, "left")
 
     def _unchecked(self) -> DataFrame:
         return self._with_faults().where("fault IS NULL").drop("fault")
@@ -111,13 +103,7 @@ class CheckedFiles:
         found = files.where(F.col("layout") != UNREACHED).withColumn("fault", by_layout[F.col("layout")])
         if UNREACHED in examples:
             found = found.unionByName(self._probed(files.where(F.col("layout") == UNREACHED)))
-        if not self._record:
-            return found.drop("layout")
-        # Readers pass over a name that begins with an underscore, so an entry counts only once it is complete.
-        name = uuid.uuid4().hex
-        found.drop("layout").write.parquet(str(draft := self._record / f"_{name}"))
-        draft.publish_as(self._record / name)
-        return self._spark.read.schema(_RECORD).parquet(str(self._record / name))
+        return self._record.add(found.drop("layout"))
 
     def _probed(self, files: DataFrame) -> DataFrame:
         """Add the ``fault`` of files that only Spark can open."""
@@ -142,12 +128,3 @@ class CheckedFiles:
 
 def _mismatch(path: str, fault: str) -> SchemaMismatch:
     return SchemaMismatch(f"{path} does not match its declared schema: {fault}")
-
-
-def _record_root(spark: SparkSession) -> str | None:
-    """Where no folder is named, a local session remembers for as long as it runs, and a cluster keeps no record."""
-    if named := spark.conf.get(RECORD_SETTING, None):
-        return named
-    if shared := configured_root(spark):
-        return f"{shared}/marginscope-checked-files"
-    return f"{run_folder(spark)}/checked-files" if can_stage(spark) else None

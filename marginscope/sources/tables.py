@@ -6,13 +6,14 @@ import copy
 from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marginscope.sources.contents import INDEXED_COLUMNS, MonthIndex
 from marginscope.sources.files import SharedPath
 from marginscope.sources.jdbc import WarehouseSettings, open_warehouse_table
-from marginscope.sources.layouts import CheckedFiles, catalog_folder, read_checked
+from marginscope.sources.layouts import CheckedFiles, catalog_folder, read_checked_file
 from marginscope.sources.schemas import SCHEMAS, conform
 from marginscope.sources.stored import MonthlyTable, StoredTable, unpartitioned
 
@@ -49,6 +50,7 @@ class Tables:
         self._locations = {name: str(given) for name, given in overrides.items() if name not in frames}
         self._snapshots: dict[str, StoredTable] = {}
         self._streamed: set[str] = set()
+        self._month_index: MonthIndex | None = None
 
     def location(self, name: str) -> str:
         if name in self._locations:
@@ -79,10 +81,22 @@ class Tables:
             raise ValueError(f"{name} is not a table of plain Parquet files")
         return CheckedFiles(self.spark, location, self._required(name)).audit()
 
+    def index_months(self) -> DataFrame:
+        """Bring the index of a margin folder up to date, and return each month's files, rows and selling days."""
+        fact = self.fact
+        if not self._month_index:
+            raise ValueError("margin_fact is not a folder of plain Parquet files with months and sale dates")
+        return self._month_index.update(fact)
+
+    def fact_of(self, months: Column) -> DataFrame:
+        """The lines whose ``period_month`` passes a test. Of an indexed folder, only their files are opened."""
+        rows = self.fact.where(months)
+        return rows.where(self._month_index.may_hold(months)) if self._month_index else rows
+
     def selling_days(self) -> dict[str, int]:
-        """The selling days of the months for which a stored margin table has recorded them; else of none."""
+        """The selling days of the months for which a stored table or a folder's index has them; else of none."""
         self.read("margin_fact")
-        return stored.selling_days() if (stored := self._snapshots.get("margin_fact")) else {}
+        return record.selling_days() if (record := self._snapshots.get("margin_fact", self._month_index)) else {}
 
     def spellings(self) -> dict[str, set[str]]:
         """All values of the columns for which a stored margin table has recorded them; else of none."""
@@ -117,7 +131,12 @@ class Tables:
                 raise ValueError(f"the first write of {location} has not finished")
             self._snapshots[name] = stored
             return stored.read()
-        return read_checked(self.spark, location, self._required(name))
+        if SharedPath(self.spark, location).is_file():
+            return read_checked_file(self.spark, location, self._required(name))
+        files = CheckedFiles(self.spark, location, self._required(name))
+        if name == "margin_fact" and not self._absent & INDEXED_COLUMNS:
+            self._month_index = MonthIndex(location, files.listing)
+        return files.read()
 
     def _required(self, name: str) -> StructType:
         return StructType([field for field in SCHEMAS[name] if field.name not in self._absent])
@@ -150,7 +169,7 @@ class Tables:
         """Raise ``SchemaMismatch`` if a faulty file has reached a table that is being streamed."""
         for name in self._streamed:
             try:
-                self._open(name)
+                self.copy()._open(name)
             except AnalysisException as problem:
                 # A folder that has no files yet has nothing to check.
                 if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
