@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marginscope.functions.months import month_cutoff
 from marginscope.reports.bridge import margin_bridge
 from marginscope.reports.customers import account_history, top_customers
+from marginscope.reports.limits import HISTORY_MONTHS
 from marginscope.reports.margin import margin_history, margin_summary
 from marginscope.reports.periods import ReportPeriods, report_config
 from marginscope.reports.products import product_performance
 from marginscope.reports.realization import price_realization
 from marginscope.reports.segments import channel_performance, regional_performance, subgroup_performance
-from marginscope.reports.tfa import tfa_analysis, tfa_conversion_status
+from marginscope.reports.tfa import in_analysed_months, tfa_analysis, tfa_conversion_status
 from marginscope.sources import Tables
 
 # The reports that need nothing but the margin table and the two report months.
@@ -54,21 +57,30 @@ def run_report(name: str, tables: Tables, given: ReportArguments = ReportArgumen
         case "report_config":
             return report_config(tables.control)
         case "margin_history":
-            return margin_history(tables.fact, given.months, given.today)
+            return margin_history(_recent_lines(tables, given), given.months, given.today)
         case "account_history":
-            return account_history(tables.fact, given.account_name, given.months, given.today)
+            return account_history(_recent_lines(tables, given), given.account_name, given.months, given.today)
         case "top_customers":
-            periods, filters = _periods_unless_given(tables, given), (given.period_month, given.region, given.channel)
-            return top_customers(tables.fact, periods, *filters, given.limit, tables.spellings())
+            filters = given.period_month, given.region, given.channel
+            return top_customers(*_lines_of_month(tables, given), *filters, given.limit, tables.spellings())
         case "product_performance":
-            periods = _periods_unless_given(tables, given)
-            return product_performance(tables.fact, periods, given.product_search, given.period_month, given.limit)
-        case "subgroup_performance":
-            return subgroup_performance(tables.fact, ReportPeriods.of(tables), given.channel)
+            filters = given.product_search, given.period_month
+            return product_performance(*_lines_of_month(tables, given), *filters, given.limit)
         case _ if name in PERIOD_REPORTS:
-            return PERIOD_REPORTS[name](tables.fact, ReportPeriods.of(tables))
+            periods = ReportPeriods.of(tables)
+            months = in_analysed_months(periods) if name == "tfa_analysis" else periods.in_either()
+            options = [given.channel] if name == "subgroup_performance" else []
+            return PERIOD_REPORTS[name](tables.fact_of(months), periods, *options)
     raise ValueError(f"unknown report {name!r}; choose one of {', '.join(REPORT_NAMES)}")
 
 
-def _periods_unless_given(tables: Tables, given: ReportArguments) -> ReportPeriods | None:
-    return None if given.period_month else ReportPeriods.from_control(tables.control)
+def _recent_lines(tables: Tables, given: ReportArguments) -> DataFrame:
+    return tables.fact_of(F.col("period_month") >= month_cutoff(HISTORY_MONTHS.settle(given.months), given.today))
+
+
+def _lines_of_month(tables: Tables, given: ReportArguments) -> tuple[DataFrame, ReportPeriods | None]:
+    """The control table is read only if no month is given."""
+    if given.period_month:
+        return tables.fact_of(F.col("period_month") == given.period_month), None
+    periods = ReportPeriods.from_control(tables.control)
+    return tables.fact_of(periods.in_current()), periods

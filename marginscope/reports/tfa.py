@@ -124,6 +124,12 @@ def tfa_analysis(fact: DataFrame, periods: ReportPeriods, **view_options) -> Dat
     return with_report_names(ordered, "customer", "region")
 
 
+def in_analysed_months(periods: ReportPeriods, lookback_months: int = NEW_CUSTOMER_MONTHS) -> Column:
+    """The months that ``tfa_analysis`` reads."""
+    before_current, before_comparison = _lookbacks(periods, lookback_months)
+    return periods.in_either() | before_current | before_comparison
+
+
 def with_account_revenue(placed: DataFrame, fact: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Add each account's core trade in both report months, over all regions; null where it has none.
 
@@ -171,14 +177,18 @@ def _placement_measures() -> list[Column]:
     ]
 
 
-def _repeat_customers(fact: DataFrame, periods: ReportPeriods, lookback_months: int, tool_category: str) -> DataFrame:
-    """Each report month with the accounts that got tools in the months before it."""
+def _lookbacks(periods: ReportPeriods, months: int) -> list[Column]:
+    """Whether a line lies in the months before the current month, and whether in those before the comparison month."""
+    booked = F.col("period_month")
+    return [
+        (booked >= month_text(month_number(month) - months)) & (booked < month)
+        for month in (periods.current, periods.comparison)
+    ]
 
-    def precedes(month: Column) -> Column:
-        first = month_text(month_number(month) - lookback_months)
-        return (F.col("period_month") >= first) & (F.col("period_month") < month)
 
-    before_current, before_comparison = precedes(periods.current), precedes(periods.comparison)
+def _repeat_customers(fact: DataFrame, periods: ReportPeriods, lookback_months: int, tool_category: str) -> DataFrame:
+    """Each report month with the accounts that got tools in the months before it."""
+    before_current, before_comparison = _lookbacks(periods, lookback_months)
     followed_by = F.array(F.when(before_current, periods.current), F.when(before_comparison, periods.comparison))
     return (
         fact.where(is_placement(tool_category) & (before_current | before_comparison) & is_valid_month())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from marginscope.functions.months import is_valid_month
-from marginscope.sources.footers import LISTING, file_of_row
+from marginscope.sources.footers import LISTING, STAMP, file_of_row, has_stamp, stamps_of
 from marginscope.sources.records import FileRecord
 from marginscope.sources.schemas import DAY, ID, TEXT, schema_of
 
@@ -21,11 +21,6 @@ INDEXED_COLUMNS = frozenset({"period_month", "txn_date"})
 
 _ENTRY = StructType([*LISTING, *schema_of(period_month=TEXT, row_count=ID, days=ArrayType(DAY))])
 
-# Spark tests these against its listing before it starts any task. Files alike in size and time are read together.
-_SCANNED_TIME = "unix_millis(_metadata.file_modification_time)"
-_SCANNED_STAMP = f"xxhash64(_metadata.file_size, {_SCANNED_TIME})"
-_LISTED_STAMP = "xxhash64(length, modified)"
-
 
 class MonthIndex:
     """What the ``files`` of one listing of a folder hold. Only a number for each file ever reaches the driver."""
@@ -42,8 +37,8 @@ class MonthIndex:
         if not self._record.is_kept:
             raise ValueError("set spark.checkpoint.dir to a shared folder, in which the index can be kept")
         new_files = self._entries().where("row_count IS NULL").select(*LISTING.names)
-        if stamps := new_files.agg(F.collect_set(F.expr(_LISTED_STAMP))).first()[0]:
-            scanned = rows.where(_has_stamp(stamps)).groupBy("_metadata", "period_month")
+        if stamps := stamps_of(new_files):
+            scanned = rows.where(has_stamp(stamps)).groupBy("_metadata", "period_month")
             pieces = scanned.agg(F.count("*").alias("row_count"), F.collect_set("txn_date").alias("days"))
             found = pieces.groupBy(*file_of_row(), "period_month").agg(
                 F.sum("row_count").alias("row_count"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
@@ -66,13 +61,11 @@ class MonthIndex:
         """A filter for the folder's rows that skips the files in which no ``period_month`` passes the given test."""
         if not self._record.exists():
             return F.lit(True)
-        is_wanted = F.isnull("row_count") | months
-        wanted, files, newest = self._entries().agg(
-            F.collect_set(F.when(is_wanted, F.expr(_LISTED_STAMP))),
-            F.size(F.collect_set(F.expr(_LISTED_STAMP))),
-            F.max("modified"),
-        ).first()
-        return F.lit(True) if len(wanted) == files else _has_stamp(wanted) | (F.expr(_SCANNED_TIME) > newest)
+        stamp, is_wanted = F.expr(STAMP), F.isnull("row_count") | months
+        found = F.collect_set(F.when(is_wanted, stamp)), F.size(F.collect_set(stamp)), F.max("modified")
+        wanted, files, newest = self._entries().agg(*found).first()
+        came_after_listing = F.unix_millis("_metadata.file_modification_time") > newest
+        return F.lit(True) if len(wanted) == files else has_stamp(wanted) | came_after_listing
 
     def selling_days(self) -> dict[str, int]:
         """The number of distinct sale dates of each well-formed month; of none unless every file is indexed."""
@@ -87,8 +80,3 @@ class MonthIndex:
         """A row per listed file and month. A file that is not indexed has one, whose ``row_count`` is null."""
         entries = self._record.read().dropDuplicates([*LISTING.names, "period_month"])
         return self._files.join(entries, LISTING.names, "left")
-
-
-def _has_stamp(stamps: list[int]) -> Column:
-    """Written as SQL, because ``isin`` makes a call into the JVM for every value."""
-    return F.expr(f"{_SCANNED_STAMP} IN ({', '.join(f'{stamp}L' for stamp in sorted(stamps))})" if stamps else "false")

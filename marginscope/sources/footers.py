@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, reduce
 from urllib.parse import quote
@@ -19,6 +19,9 @@ LISTING = schema_of(path=TEXT, length=ID, modified=ID)
 # The layouts of a file that pyarrow cannot get at, and of one that has no Parquet footer.
 UNREACHED, UNREADABLE = "unreached", "unreadable"
 
+# A number for a listed file, by which a scan is narrowed to it. Files alike in size and time are read together.
+STAMP = "xxhash64(length, modified)"
+
 _FOOTERS_AT_ONCE = 8
 
 # Values at the far end of each type, for which a row group's statistics rule out a match.
@@ -42,6 +45,20 @@ def file_of_row() -> list[Column]:
     ]
 
 
+def has_stamp(stamps: Collection[int]) -> Column:
+    """A filter for scanned rows by their file's ``STAMP``, which Spark applies to its listing before any task starts.
+
+    It is written as SQL, because ``isin`` makes a call into the JVM for every value.
+    """
+    stamp = "xxhash64(_metadata.file_size, unix_millis(_metadata.file_modification_time))"
+    return F.expr(f"{stamp} IN ({', '.join(f'{value}L' for value in sorted(stamps))})" if stamps else "false")
+
+
+def stamps_of(files: DataFrame) -> list[int]:
+    """Eight bytes for each file of a listing, which the driver holds whole in any case."""
+    return files.agg(F.collect_set(F.expr(STAMP))).first()[0]
+
+
 def with_layouts(files: DataFrame, declared: StructType) -> DataFrame:
     """Add a ``layout`` to a listing. It is equal for files that hold the declared columns in the same way."""
     names = declared.names
@@ -79,8 +96,8 @@ def with_layouts(files: DataFrame, declared: StructType) -> DataFrame:
     return spread.mapInArrow(read_footers, StructType([*LISTING, *schema_of(layout=TEXT)]))
 
 
-def lacking_columns(spark: SparkSession, location: str, declared: StructType, since: int) -> DataFrame:
-    """``path`` and ``fault`` of the files with rows, modified ``since`` some millisecond, that lack declared columns.
+def lacking_columns(spark: SparkSession, location: str, declared: StructType, stamps: Collection[int]) -> DataFrame:
+    """``path`` and ``fault`` of the files with rows and with one of these ``stamps`` that lack declared columns.
 
     This works on every file system that Spark reads. Its reader fills a column that a file lacks with the schema's
     default, so a search for outlandish defaults finds those files, and passes over all others on their footers alone.
@@ -91,7 +108,7 @@ def lacking_columns(spark: SparkSession, location: str, declared: StructType, si
         filled = {kind: {"EXISTS_DEFAULT": value} for kind, value in defaults.items()}
         schema = [StructField(field.name, field.dataType, metadata=filled.get(field.dataType)) for field in declared]
         rows = spark.read.schema(StructType(schema)).option("recursiveFileLookup", True).parquet(location)
-        return rows.select("*", *file_of_row()).where(F.col("modified") >= since)
+        return rows.where(has_stamp(stamps)).select("*", *file_of_row())
 
     def named_where(tests: dict[str, Column]) -> Column:
         return F.explode(F.array(F.lit(None), *(F.when(test, name) for name, test in tests.items()))).alias("name")

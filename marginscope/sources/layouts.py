@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginscope.sources.files import SharedPath
-from marginscope.sources.footers import LISTING, UNREACHED, UNREADABLE, lacking_columns, with_layouts
+from marginscope.sources.footers import LISTING, UNREACHED, UNREADABLE, lacking_columns, stamps_of, with_layouts
 from marginscope.sources.records import FileRecord
 from marginscope.sources.schemas import TEXT, SchemaMismatch, conform, faults_of, schema_of
 from marginscope.sources.scratch import can_stage, stage
@@ -107,8 +107,7 @@ class CheckedFiles:
 
     def _probed(self, files: DataFrame) -> DataFrame:
         """Add the ``fault`` of files that only Spark can open."""
-        earliest = files.agg(F.min("modified")).first()[0]
-        lacking = lacking_columns(self._spark, self._location, self._declared, earliest)
+        lacking = lacking_columns(self._spark, self._location, self._declared, stamps_of(files))
         return files.join(lacking, "path", "left").fillna({"fault": ""})
 
     @contextmanager

@@ -1,16 +1,20 @@
-"""Every file of an input table is checked, once, at a cost that does not depend on how many there are."""
+"""Every file of an input table is checked and indexed once, at a cost that does not depend on how many there are."""
 
 from __future__ import annotations
 
 import os
 import uuid
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from marginscope.sources import SchemaMismatch, Tables, layouts
-from tests.support import arrow_table, jobs_of, rows_of, sale
+from marginscope.reports import REPORT_NAMES, ReportArguments, run_report
+from marginscope.sources import SchemaMismatch, Tables, layouts, records
+from tests.support import arrow_table, assert_same_rows, control, fact_of, frame, jobs_of, rows_of, sale, tool
 
 LINES = arrow_table("margin_fact", [sale(), {}])
 
@@ -91,10 +95,74 @@ def test_the_record_lies_where_the_session_says_and_is_not_needed(spark, folder,
     deliver(folder, 2)
     pq.write_table(LINES.drop_columns("cogs_amt"), folder / "uncosted.parquet")
     with monkeypatch.context() as patch, pytest.raises(SchemaMismatch, match="cogs_amt"):
-        patch.setattr(layouts, "can_stage", lambda _: False)
+        for module in (layouts, records):
+            patch.setattr(module, "can_stage", lambda _: False)
         Tables(spark, margin_fact=str(folder)).read("margin_fact")
 
-    configure({layouts.RECORD_SETTING: str(tmp_path / "record")})
+    configure({records.RECORD_SETTING: str(tmp_path / "record")})
     Tables(spark, absent=["cogs_amt"], margin_fact=str(folder)).read("margin_fact")
     assert pq.read_table(tmp_path / "record")["fault"].to_pylist() == [""] * 3
     assert len(list(folder.iterdir())) == 3
+
+
+def load(folder: Path, name: str, *lines: dict) -> None:
+    """Deliver a file with a time of its own, earlier than that of any before it."""
+    pq.write_table(arrow_table("margin_fact", lines), file := folder / f"{name}.parquet")
+    moment = 1e9 - 10 * len(list(folder.iterdir())) - len(lines)
+    os.utime(file, (moment, moment))
+
+
+def spoil(file: Path) -> None:
+    """Overwrite a file on purpose but keep its size and time, so that any query which opens it fails."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_an_indexed_folder_opens_only_the_files_of_the_wanted_months(spark, folder, location):
+    load(folder, "old", sale("2024-01-05"), sale(period_month=""), sale(period_month="2026-2"), {})
+    load(folder, "recent", sale("2026-01-30"), sale("2026-02-02"), sale("2026-02-02"))
+    load(folder, "empty")
+    opened = partial(Tables, spark, absent=["txn_id"], margin_fact=location)
+    assert opened().index_months().count() == 6
+    spoil(folder / "old.parquet")
+
+    def february() -> tuple[int, int | None]:
+        tables = opened()
+        return tables.fact_of(F.col("period_month") == "2026-02").count(), tables.selling_days().get("2026-02")
+
+    assert february() == (2, 1)
+    load(folder, "late", sale("2026-02-03"))
+    load(folder, "empty", sale("2026-02-03"), sale(None, period_month="2026-02"))
+    assert february() == (5, None)
+    listed = opened().index_months().where("period_month >= '2026'")
+    assert sorted(rows_of(listed)) == [("2026-01", 1, 0, 1, 1), ("2026-02", 3, 2, 5, 2), ("2026-2", 1, 0, 1, 1)]
+    (folder / "recent.parquet").unlink()
+    assert february() == (3, 1)
+    assert opened().fact_of(F.col("period_month") == "1999-01").isEmpty()
+
+
+def test_every_report_gives_the_same_rows_from_an_indexed_folder(spark, folder):
+    days = ("2023-05-02", "2025-11-03", "2026-01-05", "2026-02-02", "2026-02-03")
+    loads = {day: [sale(day), tool(day, 900), sale(day, period_month="")] for day in days}
+    for day, lines in loads.items():
+        load(folder, day, *lines)
+    settings = frame(spark, "report_control", [control()])
+    indexed = Tables(spark, margin_fact=str(folder), report_control=settings)
+    plain = Tables(spark, margin_fact=fact_of(spark, sum(loads.values(), [])), report_control=settings)
+    indexed.index_months()
+    spoil(folder / "2023-05-02.parquet")
+
+    arguments = ReportArguments(account_name="alder", today=date(2026, 3, 10))
+    for name in REPORT_NAMES:
+        found, expected = (run_report(name, tables, arguments).collect() for tables in (indexed, plain))
+        assert found
+        assert_same_rows(found, expected)
+    placements = run_report("tfa_analysis", indexed).where("record_type = 'LARGE_PLACEMENT'")
+    assert rows_of(placements, "is_new_customer") == [(False,), (False,)]
+
+
+def test_only_a_folder_can_be_indexed(spark, folder):
+    load(folder, "single", sale())
+    with pytest.raises(ValueError, match="not a folder"):
+        Tables(spark, margin_fact=str(folder / "single.parquet")).index_months()
