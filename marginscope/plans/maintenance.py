@@ -53,8 +53,9 @@ def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
     """Apply the ledger's change feed: each line's last change replaces all its stored rows, or deletes them.
 
     A change older than one that an earlier run took in is ignored, and applying a feed again changes nothing. Only the
-    files that may hold the changed ids are searched, and only the affected months rewritten. Returns their
-    ``rows_removed`` and ``rows_added``.
+    files that may hold the changed ids are searched. Of a month that was loaded in several lots, only those that hold a
+    changed line are rewritten, and new lines rewrite nothing. Returns ``rows_removed`` and ``rows_added`` in rows that
+    add up by ``period_month``.
     """
     applied, feed = applied_changes(table), tables.changes
     is_near = among_ids(feed, "line_id")
@@ -66,14 +67,16 @@ def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
         applied.append(changes.where("change_id IS DISTINCT FROM applied_id"))
         applied.compact(condense=latest_changes)
         changed_ids, arriving = changes.select("line_id"), changes.where(carries_line())
-        leaving = table.read().where(is_near).join(changed_ids, "line_id", "left_semi")
-        counted = {"rows_removed": leaving, "rows_added": arriving}
-        counts = union_all(rows.groupBy("period_month").agg(measures.row_count(name)) for name, rows in counted.items())
-        counts = stage(counts, "merge-counts")
-        if partitions := table.partitions_of(counts):
-            kept = table.read(partitions).join(changed_ids, "line_id", "left_anti")
-            table.replace(partitions, kept.unionByName(to_fact_rows(arriving, tables)))
-    return counts
+        leaving = table.read_folders(table.folders()).where(is_near).join(changed_ids, "line_id", "left_semi")
+        removed = leaving.groupBy("period_month", "_folder").agg(measures.row_count("rows_removed"))
+        added = arriving.groupBy("period_month").agg(measures.row_count("rows_added"))
+        counts = stage(union_all([removed, added]), "merge-counts")
+        if touched := {row[0] for row in counts.select("_folder").distinct().collect()}:
+            folders = touched - {None}
+            kept = table.read_folders(folders).drop("_folder").join(changed_ids, "line_id", "left_anti")
+            table.replace((), kept.unionByName(to_fact_rows(arriving, tables)), folders)
+            table.compact()
+    return counts.drop("_folder")
 
 
 def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:

@@ -111,12 +111,20 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of the named ones."""
-        return self._scan(self.partitions if partitions is None else partitions).drop("part")
+        return self.read_folders(self.folders(partitions)).drop("_folder")
+
+    def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
+        """The names of the folders of all partitions, or of the named ones. Each write to a partition makes one."""
+        return _folder_names(self._state["writes"], self.partitions if partitions is None else partitions)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of the named folders, each with the name of its ``_folder``."""
+        return self._scan(folders).drop("part")
 
     def recorded_values(self, column: str, partitions: Iterable[str]) -> set[str] | None:
         """The column's distinct non-null values in these partitions, as text; ``None`` unless all are on record."""
         record = self._state.get("values", {})
-        values = [record.get(folder, {}).get(column) for folder in _folder_names(self._state["writes"], partitions)]
+        values = [record.get(folder, {}).get(column) for folder in self.folders(partitions)]
         return None if None in values else set().union(*values)
 
     def register(self, name: str) -> None:
@@ -143,18 +151,20 @@ class StoredTable:
         if step > self._state.get("step", -1):
             self._commit((), rows, step=step)
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Empty the named partitions and add the rows, as one change. The rows may be read from this table."""
-        self._commit(partitions, rows)
+    def replace(self, partitions: Collection[str], rows: DataFrame, folders: Collection[str] = ()) -> None:
+        """Empty the named partitions and folders and add the rows, as one change. The rows may come from this table."""
+        self._commit({*self.folders(partitions), *folders}, rows)
 
-    def _commit(self, partitions: Collection[str], rows: DataFrame, **progress: int) -> None:
+    def _commit(self, replaced: Collection[str], rows: DataFrame, **progress: int) -> None:
         folder = OwnFolder(self._data, "write=")
         placed = conform(rows, self.schema, f"the data for {self.path}").withColumn("part", self._partition_by)
         # Rebalancing gives each partition files of a good size and spreads a large one over many tasks.
         placed = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._cluster_by)
         placed.write.options(**_bloom_filter_options(self._searched_by)).partitionBy("part").parquet(str(folder))
 
-        writes = {name: list(folders) for name, folders in self._state["writes"].items() if name not in partitions}
+        writes = {}
+        for write, _, name in (kept.partition("/part=") for kept in self.folders() if kept not in replaced):
+            writes.setdefault(name, []).append(write)
         for name in folder.path.names():
             if name.startswith("part="):
                 writes.setdefault(name.removeprefix("part="), []).append(folder.name)
@@ -192,7 +202,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier or stopped runs left behind. Clearing them, while no job runs, is up to the owner."""
-        live_writes, live_folders = self._live_writes(), set(self._folders(self.partitions))
+        live_writes, live_folders = self._live_writes(), set(self._paths(self.folders()))
         unused = []
         for write in self._data.names():
             if write in live_writes:
@@ -213,15 +223,14 @@ class StoredTable:
     def _live_writes(self) -> set[str]:
         return {write for folders in self._state["writes"].values() for write in folders}
 
-    def _folders(self, partitions: Iterable[str]) -> list[str]:
-        return [f"{self._data}/{folder}" for folder in _folder_names(self._state["writes"], partitions)]
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._data}/{folder}" for folder in folders]
 
-    def _scan(self, partitions: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         on_disk = StructType([*self.schema, *schema_of(write=TEXT, part=TEXT)])
-        folders = self._folders(partitions)
-        if not folders:
-            return empty_frame(self.spark, on_disk).drop("write")
-        return self.spark.read.schema(on_disk).option("basePath", str(self._data)).parquet(*folders).drop("write")
+        reader = self.spark.read.schema(on_disk).option("basePath", str(self._data))
+        rows = reader.parquet(*self._paths(folders)) if folders else empty_frame(self.spark, on_disk)
+        return rows.selectExpr("* EXCEPT (write)", "concat('write=', write, '/part=', part) AS _folder")
 
     def _retire_own_writes(self) -> None:
         """Keep a long-running stream from filling the disk with folders that it wrote and has since replaced."""
@@ -270,12 +279,11 @@ class MonthlyTable(StoredTable):
             return super().belongs_in(partitions)
         return F.col("period_month").isin(sorted(partitions))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        wanted = set(self.partitions if partitions is None else partitions)
-        irregular = self.shared_partitions(wanted)
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        irregular = {folder for folder in folders if f"/part={IRREGULAR_PREFIX}" in folder}
         # Taking the month from the folder name turns every filter on it into a partition filter.
-        regular = self._scan(wanted - irregular).withColumn("period_month", F.col("part"))
-        return regular.unionByName(self._scan(irregular)).drop("part")
+        regular = self._scan(sorted(set(folders) - irregular)).withColumn("period_month", F.col("part"))
+        return regular.unionByName(self._scan(sorted(irregular))).drop("part")
 
     def _selections(self) -> list[tuple[str, str]]:
         [(columns, _)] = super()._selections()

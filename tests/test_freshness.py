@@ -92,3 +92,20 @@ def test_merging_one_change_writes_only_its_month_and_one_note(spark, tmp_path):
     feed = [change(900, 1, "U", period_month="2026-01")]
     maintenance.apply_changes(Tables(spark, write_folder(tmp_path / "second", ledger_changes=feed)), table)
     assert rows_on_disk(tmp_path / "table") - before == 3 + 1
+
+
+def test_a_merge_rewrites_only_the_lots_that_hold_a_changed_line(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path / "table"))
+    table.append(fact_of(spark, [sale("2026-02-02", line_id=n) for n in range(300)]))
+    table.append(fact_of(spark, [sale("2026-02-03", line_id=300), sale("2026-02-04", line_id=301)]))
+
+    def rows_written_by(*feed: dict) -> int:
+        before = rows_on_disk(tmp_path / "table/data")
+        maintenance.apply_changes(Tables(spark, write_folder(tmp_path / f"feed{before}", ledger_changes=feed)), table)
+        return rows_on_disk(tmp_path / "table/data") - before
+
+    assert rows_written_by(change(1, 400), change(2, 401)) == 2
+    assert rows_written_by(change(3, 301, "U", sales_amt=7), change(4, 400, "D")) == 3
+    recent = table.read().where("line_id >= 299")
+    assert sorted(rows_of(recent, "line_id", "sales_amt")) == [(299, 100), (300, 100), (301, 7), (401, 100)]
+    assert table.read().count() == 303 and table.selling_days() == {"2026-02": 3}
