@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from marginscope.functions.columns import computed_once
 from marginscope.functions.months import is_valid_month, parse_month
+from marginscope.sources.control_totals import from_statement, totals_statement
 from marginscope.sources.schemas import MARGIN_FACT, conform
 from marginscope.sources.slices import DayCounts, Slice, Slicing
 
@@ -90,16 +91,20 @@ def read_warehouse_table(
     settings: WarehouseSettings | None = None,
     *,
     months: Iterable[str] | None = None,
+    besides: Iterable[str] = (),
     **slicing,
 ) -> DataFrame:
     """Read a whole table, or the given months of it, by its ``plan_slices``. Column names come back in lower case.
 
-    A read of the whole table returns every row exactly once, whatever its month or date looks like.
+    A read of the whole table returns every row exactly once, whatever its month or date looks like. The rows of the
+    months that it is to read ``besides`` stay in the warehouse.
     """
     settings = settings or WarehouseSettings.from_environment()
     slices, tasks = plan_slices(spark, table, settings, months=months, **slicing), settings.max_connections
     # A task reads consecutive slices, so they are dealt out in turn, and each month still goes to many tasks.
     predicates = [part.condition for task in range(tasks) for part in slices[task::tasks]]
+    if left_out := sorted(besides, key=parse_month):
+        predicates = [f"{condition} AND {Slicing(**slicing).besides(left_out)}" for condition in predicates]
     rows = spark.read.jdbc(settings.url, table, predicates=predicates or ["1 = 0"], properties=settings.properties())
     rows = rows.toDF(*(name.lower() for name in rows.columns)).coalesce(tasks)
     # Some databases take a month with trailing blanks for equal to the month itself.
@@ -114,6 +119,19 @@ def read_warehouse_fact(
     return conform(read_warehouse_table(spark, table, settings, **slicing), MARGIN_FACT, table)
 
 
+def warehouse_totals(
+    spark: SparkSession, table: str, settings: WarehouseSettings | None = None, since: str | None = None
+) -> DataFrame:
+    """The control totals of a margin table, or of its months ``since`` one, as the warehouse computes them."""
+    settings, condition = settings or WarehouseSettings.from_environment(), "1 = 1"
+    _check_identifiers(table)
+    if since is not None:
+        parse_month(since)
+        condition = f"period_month >= '{since}'"
+    statement = totals_statement(table, condition)
+    return from_statement(spark.read.jdbc(settings.url, statement, properties=settings.properties()))
+
+
 def open_warehouse_table(spark: SparkSession, table: str, settings: WarehouseSettings | None = None) -> DataFrame:
     """Any table, for queries that run straight on the warehouse and see it as it stands whenever they run.
 

@@ -7,13 +7,15 @@ The counts only decide where the cuts lie.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, pairwise
 
 # Some databases refuse longer lists.
 _LONGEST_IN_LIST = 1000
 
+END_MARK = "|"
+
 # The rows of each ISO date, and under ``None`` those without a date.
 DayCounts = Mapping[str | None, int]
 
@@ -51,10 +53,12 @@ class Slicing:
     def of_table(self, counts: Mapping[str | None, DayCounts]) -> list[Slice]:
         """Those, and the slices of all other rows, which are counted under ``None`` and cut like an average month."""
         months, others = {month: days for month, days in counts.items() if month}, counts.get(None, {})
-        lists = (", ".join(f"'{month}'" for month in some) for some in batched(sorted(months), _LONGEST_IN_LIST))
-        unlisted = " AND ".join(f"{self.month_column} NOT IN ({listed})" for listed in lists) or "1 = 1"
         usual_rows = sum(sum(days.values()) for days in counts.values()) / max(len(counts), 1) / self.slices_per_month
-        return [*self.of_months(months), *self._cut(f"({self.month_column} IS NULL OR {unlisted})", others, usual_rows)]
+        return [*self.of_months(months), *self._cut(_none_of(self.month_column, months), others, usual_rows)]
+
+    def besides(self, months: Iterable[str]) -> str:
+        """The condition that a row's month is not exactly one of these well-formed ones."""
+        return _none_of(marked(self.month_column), (month + END_MARK for month in months))
 
     def _cut(self, month_test: str, days: DayCounts, wanted_rows: float) -> Iterator[Slice]:
         target = max(min(wanted_rows, self.max_slice_rows), 1)
@@ -66,6 +70,17 @@ class Slicing:
                 yield Slice(" AND ".join(filter(None, [month_test, day_test, id_test])), math.ceil(rows / shares))
 
 
+def marked(column: str) -> str:
+    """The text with ``END_MARK`` behind it, so that no database can ignore its trailing blanks; null for null."""
+    return f"CASE WHEN {column} IS NOT NULL THEN {{fn CONCAT({column}, '{END_MARK}')}} END"
+
+
+def _none_of(value: str, texts: Iterable[str]) -> str:
+    lists = (", ".join(f"'{text}'" for text in some) for some in batched(sorted(texts), _LONGEST_IN_LIST))
+    unlisted = " AND ".join(f"{value} NOT IN ({listed})" for listed in lists) or "1 = 1"
+    return f"({value} IS NULL OR {unlisted})"
+
+
 def _day_ranges(days: DayCounts, target: float) -> list[tuple[str | None, int]]:
     """The first day and the rows of each range. A day joins the range before it if that brings it nearer the target."""
     ranges = [(None, days.get(None, 0))]
