@@ -19,6 +19,7 @@ from marginscope.analytics import (
     sketches,
     trends,
 )
+from marginscope.analytics.buyer_sets import BuyerSets
 from marginscope.saved import AS_OF, fact_and_periods, fact_in, output_or_scratch, saved_query
 from marginscope.sources import MonthlyTable, Tables
 
@@ -321,3 +322,22 @@ def tfa_cost_amortization(spark: SparkSession, folder: str) -> DataFrame:
 def item_group_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Each item group's exact number of buyers in a month and over twelve, and how many are new."""
     return reach.buyer_reach(fact_in(spark, folder))
+
+
+@saved_query
+def quarterly_buyer_movement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The buyers that each region and item group kept, gained and lost in the last three full months."""
+    sets = _buyer_sets(spark, folder, output)
+    return sets.movement(("2025-09", "2025-11"), ("2025-12", "2026-02"), by=["region", "master2"])
+
+
+@saved_query
+def lapsed_group_buyers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The accounts that ordered from an item group within the last year, but not in its last three months or since."""
+    return _buyer_sets(spark, folder, output).lost(("2025-03", "2025-11"), ("2025-12", "2026-03"), by=["master2"])
+
+
+def _buyer_sets(spark: SparkSession, folder: str, output: str | None) -> BuyerSets:
+    sets = BuyerSets(spark, output_or_scratch(spark, output, "buyer-sets"))
+    sets.update(fact_in(spark, folder))
+    return sets

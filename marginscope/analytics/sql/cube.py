@@ -1,6 +1,6 @@
 """DuckDB statements of the margin cube and of the other exact counts of accounts."""
 
-from marginscope.functions.sql import CORE, GP, ORDER, month_number, raw_pct
+from marginscope.functions.sql import CORE, GP, ORDER, VALID_MONTH, month_number, raw_pct
 
 MARGIN_CUBE = f"""
 SELECT grouping(period_month, customer_type, price_branch_region, master2) AS rolled_up,
@@ -23,3 +23,22 @@ FROM (SELECT DISTINCT master2, period_month, n FROM buyers) sold
 JOIN buyers ON buyers.master2 IS NOT DISTINCT FROM sold.master2 AND buyers.n BETWEEN sold.n - 11 AND sold.n
 GROUP BY sold.master2, sold.period_month
 """
+
+_BUYERS = f"(FROM margin_fact WHERE {ORDER} AND {VALID_MONTH} AND parentname IS NOT NULL)"
+
+QUARTERLY_BUYER_MOVEMENT = f"""
+SELECT region, master2, count(*) FILTER (earlier) AS earlier_buyers, count(*) FILTER (later) AS later_buyers,
+       count(*) FILTER (earlier AND later) AS kept_buyers, count(*) FILTER (NOT earlier) AS gained_buyers,
+       count(*) FILTER (NOT later) AS lost_buyers
+FROM (
+    SELECT price_branch_region AS region, master2, parentname,
+           min(period_month) < '2025-12' AS earlier, max(period_month) >= '2025-12' AS later
+    FROM {_BUYERS} WHERE period_month BETWEEN '2025-09' AND '2026-02' GROUP BY ALL
+)
+GROUP BY ALL
+"""
+
+LAPSED_GROUP_BUYERS = f"""
+SELECT master2, parentname FROM {_BUYERS} WHERE period_month BETWEEN '2025-03' AND '2025-11'
+EXCEPT SELECT master2, parentname FROM {_BUYERS} WHERE period_month BETWEEN '2025-12' AND '2026-03'
+"""

@@ -28,8 +28,17 @@ def with_bits(rows: DataFrame, column: str, alike_in: Sequence[str] = ()) -> Dat
     values = rows.where(has_values(column)).groupBy(column).agg(*traits, F.count("*").alias("_rows"))
     ordered = values.sortWithinPartitions(*alike_in, "_rows", column)
     numbers = stage(ordered.select(column, F.monotonically_increasing_id().alias("_number")), "numbers")
-    places = {"word": F.shiftright("_number", 6), "bits": F.expr("shiftleft(1L, int(_number & 63))")}
-    return rows.join(numbers, column, "left").withColumns(places).drop("_number")
+    return rows.join(numbers, column, "left").withColumns(singleton("_number")).drop("_number")
+
+
+def singleton(number: str) -> dict[str, Column]:
+    """The ``word`` and the ``bits`` of the set that holds just the number in a column."""
+    return {"word": F.shiftright(number, 6), "bits": F.expr(f"shiftleft(1L, int({number} & 63))")}
+
+
+def members(bits: str = "bits") -> Column:
+    """A row for each number in a ``word`` of a set, whose bits may be any SQL expression."""
+    return F.expr(f"explode(filter(sequence(64 * word, 64 * word + 63), n -> bit_get({bits}, int(n & 63)) = 1))")
 
 
 def united() -> Column:
