@@ -12,7 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginscope.plans import fact_build, line_history, maintenance, month_close, nightly, requests, spellings
+from marginscope.analytics.buyer_sets import DIMENSIONS, BuyerSets
+from marginscope.plans import fact_build, line_history, maintenance, mirror, month_close, nightly, requests, spellings
 from marginscope.plans.extract_load import ExtractStore
 from marginscope.reports import REPORT_NAMES, ReportArguments, bindings, catalog, run_report
 from marginscope.saved import saved_queries
@@ -22,6 +23,7 @@ from marginscope.sources.jdbc import read_warehouse_fact
 from marginscope.sources.json_records import to_json_lines, write_json_records
 from marginscope.sources.schemas import SCHEMAS
 from marginscope.sources.slices import Slicing
+from marginscope.sources.tables import WAREHOUSE_PREFIX
 from marginscope.streaming.registry import JOB_NAMES, build_job
 
 Arguments = argparse.Namespace
@@ -139,6 +141,34 @@ def audit_files(tables: Tables, args: Arguments) -> DataFrame:
     return tables.audit_files(args.name).where("fault IS NOT NULL").orderBy("path")
 
 
+def index_months(tables: Tables, args: Arguments) -> DataFrame:
+    """Note which months the new files of margin_fact hold, so that reports open only the files they need."""
+    return tables.index_months().orderBy("period_month")
+
+
+def sync(tables: Tables, args: Arguments) -> DataFrame:
+    """Copy the months in which margin_fact and the stored margin table differ."""
+    if (location := tables.location("margin_fact")).startswith(WAREHOUSE_PREFIX):
+        source = mirror.WarehouseSource(tables.spark, location.removeprefix(WAREHOUSE_PREFIX))
+    else:
+        source = mirror.FrameSource(tables.fact)
+    job = mirror.compare_months if args.dry_run else mirror.sync_months
+    return job(source, MonthlyTable(tables.spark, args.output), args.since).orderBy("period_month")
+
+
+def store_buyers(tables: Tables, args: Arguments) -> None:
+    """Store who ordered in each month, channel, region and item group."""
+    BuyerSets(tables.spark, args.output).update(tables.fact, args.month)
+
+
+def buyers(tables: Tables, args: Arguments) -> DataFrame:
+    """Count the buyers of a span of months from their stored sets, or compare them with those of an earlier span."""
+    sets = BuyerSets(tables.spark, args.output)
+    if args.lost_since:
+        return sets.lost(args.lost_since, args.months, args.by)
+    return sets.movement(args.against, args.months, args.by) if args.against else sets.count(args.months, args.by)
+
+
 def import_warehouse(tables: Tables, args: Arguments) -> None:
     """Copy the margin table, or some of its months, from the warehouse that MARGINSCOPE_JDBC_URL names."""
     table = MonthlyTable(tables.spark, args.output)
@@ -219,6 +249,10 @@ def _parser() -> argparse.ArgumentParser:
     add("find-lines", find_lines, stored).add_argument("line_id", type=int, nargs="+")
     add("register", register, stored).add_argument("name", metavar="[DATABASE.]NAME")
     add("audit-files", audit_files).add_argument("name", choices=SCHEMAS)
+    add("index-months", index_months)
+    sub = add("sync", sync, stored)
+    sub.add_argument("--since", metavar="yyyy-MM", help="leave earlier and malformed months as they are")
+    sub.add_argument("--dry-run", action="store_true", help="only show which months differ")
     add("unused-folders", unused_folders, "folder of any stored table")
     add("audit-trail", audit_trail, "folder of the stored trail")
     sub = add("close-month", close_month, "folder of the closed tables")
@@ -230,6 +264,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--slices-per-month", type=int, default=Slicing.slices_per_month, help="tasks for each month")
     sub.add_argument("--max-slice-rows", type=int, default=Slicing.max_slice_rows, help="beyond this, more tasks")
 
+    sets, span = "folder of the buyer sets", {"nargs": 2, "metavar": ("FIRST", "LAST")}
+    add("store-buyers", store_buyers, sets).add_argument("--month", action="append", help="yyyy-MM; may be repeated")
+    sub = add("buyers", buyers, sets)
+    sub.add_argument("--months", **span, required=True)
+    sub.add_argument("--by", nargs="+", default=[], choices=DIMENSIONS)
+    earlier = sub.add_mutually_exclusive_group()
+    earlier.add_argument("--against", **span, help="count the buyers kept, gained and lost since these months")
+    earlier.add_argument("--lost-since", **span, help="name the buyers lost since these months")
+
     add("load-extract", load_extract, "folder of the loaded and the quarantined records")
     sub = add("stream", stream, "folder of the job's checkpoint and tables")
     sub.add_argument("name", choices=JOB_NAMES)
