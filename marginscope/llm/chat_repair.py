@@ -24,7 +24,7 @@ from marginscope.llm.batches import Columns, map_batches
 from marginscope.llm.staging import releasing_shuffles
 from marginscope.llm.turn_alignment import BLANK, DUPLICATE, END, SOUND, START, TRUNCATED
 from marginscope.operators.joins import lookup_join
-from marginscope.operators.ranking import rank_all
+from marginscope.operators.ranking import rank_all, running_totals
 from marginscope.sources.scratch import stage, stage_and_measure
 
 FAULT_COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal")
@@ -78,6 +78,21 @@ def repair_chats(log: DataFrame, part_turns: int = 32, fan_in: int = 256) -> Dat
     return edited.selectExpr("conv_id", "part", "n_parts", *FAULT_COUNTS, "edits.cost", "edits.audit", repaired)
 
 
+def repaired_log(repaired: DataFrame) -> DataFrame:
+    """The result of ``repair_chats`` as a log that can be formatted: ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    Turns count from 0 without gaps. ``logged_turn`` is the number that one had before, and null for an inserted one. A
+    conversation that was deleted whole has no rows, and a very long one is numbered across tasks.
+    """
+    divided = repaired.where("n_parts > 1").withColumn("size", F.size("turns"))
+    divided = running_totals(divided, ["conv_id"], [F.asc("part")], ["size"])
+    parts = repaired.where("n_parts = 1").selectExpr("conv_id", "turns", "0L AS before")
+    parts = parts.union(divided.selectExpr("conv_id", "turns", "running_size - size"))
+    return parts.select("conv_id", "before", F.posexplode("turns").alias("place", "said")).selectExpr(
+        "conv_id", "before + place AS turn", "said.role", "said.text", "said.turn AS logged_turn"
+    )
+
+
 def repair_report(repaired: DataFrame, conv_ids: DataFrame) -> DataFrame:
     """One row per distinct ``conv_id``: its counts, whole ``audit`` and ``repaired_sha256``; zeros if it has no turns.
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
 import pytest
 
-from marginscope.llm.chat_repair import repair_chats, repair_report
+from marginscope.llm.chat_repair import repair_chats, repair_report, repaired_log
 from marginscope.llm.queries import read_table
 from marginscope.llm.turn_alignment import align
 from tests.llm import brute_force
@@ -78,3 +79,16 @@ def test_repaired_turns_keep_their_numbers_and_inserted_ones_have_none(spark):
 def test_a_conversation_without_turns_is_reported_with_zeros(spark):
     report = repair_report(repair_chats(table_of(spark, [], COLUMNS)), table_of(spark, [(3,), (3,)], "conv_id long"))
     assert rows_of(report) == [(3, 0, 0, 0, 0, 0, 0, "", brute_force.sha256(""))]
+
+
+def test_the_repaired_log_follows_the_grammar_and_is_numbered_across_parts(spark):
+    rng = random.Random(5)
+    rows = [row for conv_id in (None, *range(40)) for row in messy_chat(conv_id, rng.randint(1, 14), rng)]
+    chats = defaultdict(list)
+    for turn in repaired_log(repair_chats(table_of(spark, rows, COLUMNS), part_turns=4)).orderBy("turn").collect():
+        assert turn.turn == len(chats[turn.conv_id]) and (turn.text or turn.logged_turn is None)
+        chats[turn.conv_id].append(turn)
+    for conv_id, *_, digest in reports_by_brute_force(rows):
+        assert re.fullmatch("(s?(ua)+)?", "".join(turn.role[0] for turn in chats[conv_id]))
+        assert brute_force.sha256("\n".join(f"{turn.role}:{turn.text}" for turn in chats[conv_id])) == digest
+    assert repaired_log(repair_chats(table_of(spark, [], COLUMNS))).isEmpty()
