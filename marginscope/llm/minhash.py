@@ -7,7 +7,8 @@ on the full sets of shingles.
 
 No list of candidate pairs is ever made, and no bucket is capped. Buckets and clusters are searched tile by tile. In a
 bucket that fills many pages, each node is first tried against a single hub, which connects a family of near copies at
-one comparison each and leaves only the stragglers to the tiles.
+one comparison each and leaves only the stragglers to the tiles. What is still crowded then is a family of texts that
+are alike, but not enough. There, counting each text's private shingles rules out most pairs at no cost per pair.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.llm.arrays import bounds_of, spread
 from marginscope.llm.batches import Columns, list_array, map_batches, with_computed
-from marginscope.llm.columns import row_key, utf8
+from marginscope.llm.columns import keyed_rows, row_key, utf8
 from marginscope.llm.odd_sketch import Sketcher, distances
-from marginscope.llm.staging import releasing_shuffles
+from marginscope.llm.private_shingles import slacks, with_prospects, with_sides
+from marginscope.llm.staging import releasing_shuffles, spread_work
 from marginscope.llm.tiling import Related, search_tiles, with_pages
 from marginscope.operators.components import connected_components
 from marginscope.operators.joins import latest_per_key, lookup_join, possible_partners
@@ -124,25 +126,88 @@ def resemblance_groups(docs: DataFrame, rule: Resemblance = Resemblance(), page_
     A very long text is compared whole and must fit into a task. Other columns are ignored, and an empty table gives no
     rows. A task holds two pages of about ``page_shingles`` at a time, which does not change the result.
     """
+    signed, linked = _linked_texts(docs, rule, page_shingles)
+    firsts = linked.groupBy("component").agg(F.min("doc_id").alias("first"))
+    groups = lookup_join(linked.select("digest", "component"), firsts, ["component"])
+    return signed.join(groups, "digest", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id", "doc_id <=> coalesce(first, doc_id) AS kept"
+    )
+
+
+def drop_resembling(docs: DataFrame, rule: Resemblance = Resemblance(), page_shingles: int = 2**17) -> DataFrame:
+    """Exactly one row of each group of ``resemblance_groups``, that with the least id, with all its columns.
+
+    Of rows that share that id, the one with the least ``row_key`` stays, and of those the greatest as JSON. So null and
+    wordless texts stay too, once for each id and text.
+    """
+    signed, linked = _linked_texts(docs, rule, page_shingles)
+    firsts = linked.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
+    keepers = firsts.select("first.key").union(signed.where("n_shingles = 0").select("key").distinct())
+    rows = keyed_rows(docs).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+    return latest_per_key(rows, ["key"], ["rest"]).join(keepers, "key", "left_semi").select("row.*")
+
+
+def _linked_texts(docs: DataFrame, rule: Resemblance, page_weight: int) -> tuple[DataFrame, DataFrame]:
+    """Every document with the ``digest`` of its text, and the first of each digest with its ``component``."""
     docs = docs.select("doc_id", "text", row_key().alias("key"))
     with releasing_shuffles(docs.sparkSession):
         signed = with_computed(docs, "n_shingles long, bands array<bigint>, sketch array<bigint>", rule.sign)
         signed = stage(signed.withColumn("digest", F.unhex(F.sha2(utf8(), 256))).drop("text"), "signatures")
         nodes = stage(_distinct_texts(signed), "distinct-texts")
-        members, edges = _thinned_buckets(_buckets(nodes, page_shingles), docs, rule, page_shingles)
-
-        clusters = search_tiles(members, page_shingles, rule.by_sketch, *_MEMBER)
-        clusters = stage(clusters.withColumnRenamed("root", "group"), "clusters")
-        with_texts = with_pages(clusters, page_shingles).join(_texts_for(clusters, docs), "key")
-        edges.append(search_tiles(with_texts, page_shingles, rule.by_shingles, "component").toDF("a", "b"))
-
-        linked = nodes.join(connected_components(union_all(edges)).toDF("node", "component"), "node", "left")
-        linked = stage(linked.selectExpr("digest", "doc_id", "coalesce(component, node) AS component"), "linked-texts")
-    firsts = linked.groupBy("component").agg(F.min("doc_id").alias("first"))
-    groups = lookup_join(linked.drop("doc_id"), firsts, ["component"])
-    return signed.join(groups, "digest", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id", "doc_id <=> coalesce(first, doc_id) AS kept"
-    )
+        components = connected_components(_links(nodes, docs, rule, page_weight)).toDF("node", "component")
+        linked = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        return signed, stage(linked.select("digest", "doc_id", "key", "component"), "linked-texts")
+
+
+def _links(nodes: DataFrame, docs: DataFrame, rule: Resemblance, page_weight: int) -> DataFrame:
+    """Confirmed edges ``a``, ``b`` that connect the same nodes as all links between candidates would."""
+    members, edges, any_crowded = _thinned_buckets(_buckets(nodes, page_weight), docs, rule, page_weight)
+    clusters = search_tiles(members.where(f"NOT {_IS_CROWDED}"), page_weight, rule.by_sketch, *_MEMBER)
+    clusters = with_pages(stage(clusters.withColumnRenamed("root", "group"), "clusters"), page_weight)
+    clusters, found = stage_and_measure(clusters, "paged-clusters", crowded=F.count_if(F.expr(_IS_CROWDED)))
+    if not (any_crowded or found["crowded"]):
+        return union_all([*edges, _confirmed(clusters, docs, rule, page_weight)])
+
+    # Near copies are connected first, as they would hide each other's private shingles.
+    edges.append(_confirmed(clusters.where("mixed_pages = 1"), docs, rule, page_weight))
+    known = stage(connected_components(union_all(edges)).toDF("a", "b"), "known-links")
+    large = members.where(_IS_CROWDED), clusters.where("mixed_pages > 1")
+    families = _relabelled(union_all(rows.select("group", *_MEMBER) for rows in large), known)
+    return union_all([known, *_family_links(stage(families, "families"), docs, rule, page_weight)])
+
+
+def _family_links(members: DataFrame, docs: DataFrame, rule: Resemblance, page_weight: int) -> Iterator[DataFrame]:
+    """The edges within large groups. Each step is exact, and leaves to the next only what it could not decide."""
+    nodes = members.selectExpr("node", "component", "key", f"weight - {_NODE_WEIGHT} AS n_shingles").distinct()
+    slack = slacks(nodes, spread_work(_texts_for(members, docs), "key"), rule.shingles, rule.min_percent)
+    members = stage(with_prospects(members.join(stage(slack, "slacks"), "node")), "prospects")
+
+    # The member with the most slack is the likeliest to link with any other.
+    links = _links_to_hubs(members, -F.col("slack"), docs, rule)
+    yield (central := stage(connected_components(links).toDF("a", "b"), "central-links"))
+    members = _relabelled(members, central)
+    light = with_pages(with_sides(members).withColumn("weight", F.lit(_NODE_WEIGHT)), page_weight, "side")
+    light, found = stage_and_measure(light, "undecided", rows=F.count("*"))
+    if not found["rows"]:
+        return
+
+    # The groups overlap, so what their sketches let through is merged before any text is copied into tiles.
+    screened = search_tiles(light, page_weight, rule.by_sketch, "node", side="side").toDF("a", "b")
+    merged = connected_components(screened).toDF("node", "group")
+    merged = stage(with_sides(members.drop("group").distinct().join(merged, "node")), "merged-families")
+    yield _confirmed(with_pages(merged, page_weight, "side"), docs, rule, page_weight, "side")
+
+
+def _confirmed(
+    paged: DataFrame, docs: DataFrame, rule: Resemblance, page_weight: int, side: str = "component"
+) -> DataFrame:
+    with_texts = paged.join(_texts_for(paged, docs), "key")
+    return search_tiles(with_texts, page_weight, rule.by_shingles, "component", side=side).toDF("a", "b")
+
+
+def _relabelled(members: DataFrame, components: DataFrame) -> DataFrame:
+    merged = lookup_join(members, components.toDF("component", "merged"), ["component"])
+    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
 def _distinct_texts(signed: DataFrame) -> DataFrame:
@@ -170,28 +235,32 @@ def _buckets(nodes: DataFrame, page_weight: int) -> DataFrame:
 
 def _thinned_buckets(
     members: DataFrame, docs: DataFrame, rule: Resemblance, page_weight: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The members and the confirmed edges after trying hubs, for as long as that halves the crowded buckets' tiles."""
+) -> tuple[DataFrame, list[DataFrame], bool]:
+    """Try hubs for as long as that halves the crowded buckets' tiles.
+
+    Returns the members, the confirmed edges, and whether any bucket is still crowded.
+    """
     edges, before = [], math.inf
     tile_rows = F.sum(F.when(F.expr(_IS_CROWDED), F.col("mixed_pages")))
     for attempt in count():
         members, found = stage_and_measure(members, "buckets", tile_rows=tile_rows)
         if not found["tile_rows"] or 2 * found["tile_rows"] > before:
-            return members, edges
-        links = _links_to_hubs(members.where(_IS_CROWDED), docs, rule, attempt)
+            return members, edges, bool(found["tile_rows"])
+        drawn = F.when(F.expr("component = heaviest"), F.xxhash64("node", F.lit(attempt)))
+        links = _links_to_hubs(members.where(_IS_CROWDED), drawn, docs, rule)
         edges.append(stage(connected_components(links).toDF("a", "b"), "hub-links"))
-        merged = lookup_join(members, edges[-1].toDF("component", "merged"), ["component"])
-        merged = merged.withColumn("component", F.coalesce("merged", "component")).select("group", *_MEMBER)
+        merged = _relabelled(members.select("group", *_MEMBER), edges[-1])
         members, before = with_pages(merged, page_weight), found["tile_rows"]
 
 
-def _links_to_hubs(members: DataFrame, docs: DataFrame, rule: Resemblance, attempt: int) -> DataFrame:
-    """Draw a hub from each bucket's heaviest component, and try every other node against the nearest of its hubs."""
-    drawn = F.struct(F.xxhash64("node", F.lit(attempt)), "key", "component", "sketch")
-    hubs = members.where("component = heaviest").groupBy("group").agg(F.min(drawn).alias("hub"))
+def _links_to_hubs(members: DataFrame, rank: Column, docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """Make each group's member of least non-null ``rank`` its hub, and try each node against its nearest hub."""
+    drawn = F.struct(rank.alias("rank"), "key", "component", "sketch")
+    hubs = members.where(rank.isNotNull()).groupBy("group").agg(F.min(drawn).alias("hub"))
     distance = F.expr("aggregate(zip_with(sketch, hub.sketch, (x, y) -> bit_count(x ^ y)), 0, (x, y) -> x + y)")
     nearest = (
-        lookup_join(members.where("component != heaviest"), hubs, ["group"], "inner")
+        lookup_join(members, hubs, ["group"], "inner")
+        .where("component != hub.component")
         .groupBy("key", F.col("component").alias("a"))
         .agg(F.min(F.struct(distance.alias("distance"), "hub.key", "hub.component")).alias("hub"))
         .where(F.col("hub.distance") <= rule.max_distance)
@@ -199,7 +268,8 @@ def _links_to_hubs(members: DataFrame, docs: DataFrame, rule: Resemblance, attem
     )
     texts = _texts_for(members, docs)
     pairs = lookup_join(nearest.join(texts, "key"), texts.toDF("hub", "hub_text"), ["hub"], "inner")
-    return map_batches(pairs.select("a", "b", "text", "hub_text"), "a long, b long", rule.confirm).distinct()
+    pairs = spread_work(pairs, "key").select("a", "b", "text", "hub_text")
+    return map_batches(pairs, "a long, b long", rule.confirm).distinct()
 
 
 def _texts_for(members: DataFrame, docs: DataFrame) -> DataFrame:

@@ -26,12 +26,13 @@ from marginscope.operators.joins import lookup_join
 Related = Callable[[int, np.ndarray], np.ndarray]
 
 
-def with_pages(members: DataFrame, page_weight: int) -> DataFrame:
+def with_pages(members: DataFrame, page_weight: int, side: str = "component") -> DataFrame:
     """Add each group's ``heaviest`` component, its ``own_pages`` and the rest's ``mixed_pages``.
 
-    Groups of a single component have nothing left to connect, and go.
+    Groups of a single component have nothing left to connect, and go. Any other ``side`` whose members need not be
+    compared with each other can take the place of the component.
     """
-    components = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    components = members.groupBy("group", F.col(side).alias("component")).agg(F.sum("weight").alias("weight"))
     groups = components.groupBy("group").agg(
         F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("top")
     )
@@ -46,20 +47,28 @@ def with_pages(members: DataFrame, page_weight: int) -> DataFrame:
 
 
 def search_tiles(
-    paged: DataFrame, page_weight: int, relation: Callable[[pa.RecordBatch], Related], *columns: str
+    paged: DataFrame,
+    page_weight: int,
+    relation: Callable[[pa.RecordBatch], Related],
+    *columns: str,
+    side: str = "component",
 ) -> DataFrame:
-    """The distinct ``columns`` of members that a tile links to another component, with the least as ``root``."""
+    """The distinct ``columns`` of members that a tile links to another component.
+
+    ``root`` is the least value that the first column has among those that the tile connects.
+    """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for tiles in whole_groups(batches, "tile", "weight", page_weight):
             components, related = tiles["component"].to_numpy(), relation(tiles)
             bounds = pairwise(run_bounds(tiles["tile"].to_numpy()))
             if trees := [tree for rows in bounds for tree in linked_rows(np.arange(*rows), components, related)]:
-                roots = np.repeat([components[tree].min() for tree in trees], list(map(len, trees)))
+                names = tiles[columns[0]].to_numpy()
+                roots = np.repeat([names[tree].min() for tree in trees], list(map(len, trees)))
                 yield {"root": roots, **{name: tiles[name].take(np.concatenate(trees)) for name in columns}}
 
-    page = """if(own_pages > 0 AND component = heaviest,
-                 mixed_pages + pmod(xxhash64(node), own_pages), pmod(xxhash64(node), mixed_pages))"""
+    page = f"""if(own_pages > 0 AND {side} = heaviest,
+                  mixed_pages + pmod(xxhash64(node), own_pages), pmod(xxhash64(node), mixed_pages))"""
     partners = "sequence(0L, if(page < mixed_pages, greatest(mixed_pages + own_pages, 2), mixed_pages) - 1)"
     tiled = (
         paged.withColumn("page", F.expr(page))

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from marginscope.llm import minhash, queries
-from marginscope.llm.minhash import Resemblance, resemblance_groups
+from marginscope.llm.minhash import Resemblance, drop_resembling, resemblance_groups
 from marginscope.llm.odd_sketch import Sketcher, distances
+from marginscope.llm.private_shingles import slacks
 from marginscope.llm.tiling import search_tiles, with_pages
 from tests.llm.brute_force import resemblance_report
-from tests.llm.corpus import documents_of, prose, rows_in
+from tests.llm.corpus import CLASHING, documents_of, prose, rows_in
 from tests.support import assert_same_rows, rows_of, table_of
 
 
@@ -65,9 +66,9 @@ def test_a_family_on_both_sides_of_the_threshold_is_resolved_across_pages(spark)
 def test_a_large_family_of_near_copies_is_connected_through_hubs_before_it_is_tiled(spark, monkeypatch):
     most_pages = []
 
-    def measuring(paged, *rest):
+    def measuring(paged, *rest, **options):
         most_pages.append(paged.selectExpr("coalesce(max(mixed_pages), 0)").first()[0])
-        return search_tiles(paged, *rest)
+        return search_tiles(paged, *rest, **options)
 
     monkeypatch.setattr(minhash, "search_tiles", measuring)
     rng, original = random.Random(2), prose(300, 2)
@@ -81,3 +82,43 @@ def test_the_heaviest_component_gets_its_own_pages(spark):
     paged = with_pages(table_of(spark, members, "group long, component long, weight long"), 10)
     layout = paged.drop("component", "weight").distinct()
     assert sorted(rows_of(layout)) == [(1, 7, 10, 1), (3, 2, 0, 2)]
+
+
+def test_the_pages_of_a_template_are_resolved_without_being_tiled_in_pairs(spark, monkeypatch):
+    tiled_texts = []
+
+    def measuring(paged, *rest, **options):
+        if "text" in paged.columns:
+            tiled_texts.append(paged.selectExpr("coalesce(sum(mixed_pages), 0)").first()[0])
+        return search_tiles(paged, *rest, **options)
+
+    monkeypatch.setattr(minhash, "search_tiles", measuring)
+    rng, template = random.Random(3), prose(200, 3)
+    texts = [template + "".join(f" own{page}-{word}" for word in range(rng.randint(14, 45))) for page in range(400)]
+    texts += [f"{text} more" for text in texts[:20]]
+    expected = resemblance_report(list(enumerate(texts)), 85)
+    assert 200 < sum(kept for *_, kept in expected) < 380
+    found = resemblance_groups(documents_of(spark, texts), Resemblance(85), page_shingles=3000)
+    assert_same_rows(rows_of(found), expected)
+    assert sum(tiled_texts) < 2 * len(texts)
+
+
+def test_only_shingles_that_no_other_component_has_lessen_the_slack(spark):
+    words = ["a b c d", "a b e", "a b e f", "a g"]
+    rows = [(node, node // 3, node, len(text.split()), text) for node, text in enumerate(words)]
+    nodes = table_of(spark, rows, "node long, component long, key long, n_shingles long, text string")
+    found = slacks(nodes.drop("text"), nodes.select("key", "text"), Resemblance(50, 1).shingles, 50)
+    private = {0: 3, 1: 1, 2: 2, 3: 1}
+    assert dict(rows_of(found)) == {node: 50 * size - 150 * private[node] for node, _, _, size, _ in rows}
+
+
+def test_dropping_leaves_one_whole_row_of_each_group(spark):
+    text, other = prose(100, 4), prose(100, 5)
+    rows = [(3, text), (2, f"{text} end"), (2, f"{text} end"), (None, text), (None, other), (None, f"{other} end")]
+    rows += [(5, None), (6, None), (6, None), (7, " ")]
+    columns = ", ".join(f"`{name}` string" for name in ("text", *CLASHING))
+    docs = table_of(spark, [(*row, *["mine"] * len(CLASHING)) for row in rows], f"doc_id long, {columns}")
+    kept = drop_resembling(docs)
+    assert kept.columns == docs.columns
+    assert_same_rows(rows_of(kept.drop("text")), [(n, *["mine"] * len(CLASHING)) for n in (2, None, 5, 6, 7)])
+    assert drop_resembling(docs.limit(0)).isEmpty()
