@@ -108,7 +108,7 @@ def test_only_shingles_that_no_other_component_has_lessen_the_slack(spark):
     rows = [(node, node // 3, node, len(text.split()), text) for node, text in enumerate(words)]
     nodes = table_of(spark, rows, "node long, component long, key long, n_shingles long, text string")
     found = slacks(nodes.drop("text"), nodes.select("key", "text"), Resemblance(50, 1).shingles, 50)
-    private = {0: 3, 1: 1, 2: 2, 3: 1}
+    private = {0: len("bcd"), 1: len("be"), 2: len("bef"), 3: len("g")}
     assert dict(rows_of(found)) == {node: 50 * size - 150 * private[node] for node, _, _, size, _ in rows}
 
 
