@@ -23,12 +23,13 @@ def anchor_length(window: int) -> int:
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at every offset, built by doubling. The length is a power of two."""
-    hashes, covered = data.astype(np.uint64), 1
+    hashes, spare, covered = data.astype(np.uint64), np.empty(len(data), np.uint64), 1
     while covered < length:
-        doubled = hashes[:-covered] * np.uint64(pow(_MULTIPLIER, covered, 2**64))
+        doubled = spare[: len(hashes[covered:])]
+        np.multiply(hashes[:-covered], np.uint64(pow(_MULTIPLIER, covered, 2**64)), out=doubled)
         doubled += hashes[covered:]
-        hashes, covered = doubled, 2 * covered
-    hashes ^= hashes >> 29
+        hashes, spare, covered = doubled, hashes, 2 * covered
+    hashes ^= np.right_shift(hashes, 29, out=spare[: len(hashes)])
     hashes *= np.uint64(_MULTIPLIER)
     return hashes.view(np.int64)
 
@@ -61,6 +62,13 @@ def stretches(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.nda
     return anchors[firsts], firsts, np.minimum(np.repeat(sizes, pieces) - skipped, MAX_STRETCH)
 
 
+def recurring(data: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """True for the anchors that are the hash of two substrings or more, as that of any window found twice must be."""
+    hashes = substring_hashes(data, anchor_length(window))
+    low = np.sort(hashes[hashes <= anchors.max()])
+    return np.searchsorted(low, anchors, "right") - np.searchsorted(low, anchors) > 1
+
+
 def window_starts(bounds: np.ndarray, window: int) -> np.ndarray:
     """True at the offsets where a whole window fits into its text. No text is shorter than a window."""
     fits = np.ones(bounds[-1], bool)

@@ -3,8 +3,8 @@
 A window is a string of ``min_bytes`` bytes. The work has three steps, each staged in shared storage.
 
 1. Texts are packed into shards of a fixed size, similar ones side by side, so most repeats lie within a shard.
-2. Each shard gets a suffix array with common prefixes. That gives its repeated windows, and all its distinct windows
-   in sorted order.
+2. Each shard gets a suffix array with common prefixes. That gives its repeated windows, and its distinct windows in
+   sorted order. A window whose anchor occurs once in the whole corpus has no equal, so its suffix is not sorted.
 3. The sorted windows of different shards are merged by binary search. Equal windows have equal anchors, so a shard's
    array is divided into one run per stretch, only the runs of one anchor meet, and those whose anchor no other shard
    has stay at home. The cost is linear in the corpus, where searching every shard in every other would be quadratic.
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginscope.llm import anchors
-from marginscope.llm.arrays import bounds_of, changes, piece_at, run_bounds, spread
+from marginscope.llm.arrays import bounds_of, changes, merge_spans, piece_at, run_bounds, spread
 from marginscope.llm.batches import (
     Columns,
     binary_array,
@@ -52,7 +52,7 @@ from marginscope.sources.scratch import stage, staged_briefly
 _CHUNKS = "signature long, key string, start long, text binary"
 _SHARDS = """
     compressed binary, lengths array<int>, owners array<struct<chunk: int, key: string, start: bigint>>,
-    stretches array<struct<anchor: bigint, first: int, size: int>>
+    stretches array<struct<anchor: bigint, first: int, size: int>>, recurring array<struct<first: int, size: int>>
 """
 _SPANS = "key string, start long, stop long"
 _SPANS_AND_RUNS = f"{_SPANS}, shard long, anchor long, parts long, passage binary, offsets binary"
@@ -167,12 +167,16 @@ def _pack_shards(batches: Iterable[pa.RecordBatch], window: int, shard_bytes: in
         chunks = batch["text"].dictionary_encode()
         data, bounds = text_buffer(chunks.dictionary)
         owners = pa.StructArray.from_arrays([chunks.indices, batch["key"], batch["start"]], ["chunk", "key", "start"])
-        stretches = pa.StructArray.from_arrays(anchors.stretches(data, bounds, window), ["anchor", "first", "size"])
+        anchor, firsts, sizes = anchors.stretches(data, bounds, window)
+        stretches = pa.StructArray.from_arrays([anchor, firsts, sizes], ["anchor", "first", "size"])
+        again = anchors.recurring(data, anchor, window)
+        recurring = pa.StructArray.from_arrays([firsts[again], sizes[again]], ["first", "size"])
         yield {
             "compressed": [zstandard.compress(data.tobytes(), 1)],
             "lengths": [np.diff(bounds).tolist()],
             "owners": list_array(owners, [0, len(owners)]),
             "stretches": list_array(stretches, [0, len(stretches)]),
+            "recurring": list_array(recurring, [0, len(recurring)]),
         }
 
 
@@ -197,16 +201,28 @@ class _IndexedShard:
         self.copies = np.bincount(chunks.to_numpy())
         self.first_owner = bounds_of(self.copies)
 
-        order = suffix_array(self.data)
-        content = np.cumsum(common_prefixes(self.data, order, window) < window, dtype=np.int32)
-        fits = anchors.window_starts(self.bounds, window)
-        whole = fits[order]
-        order, is_new = order[whole], changes(content[whole])
+        listed = [row[name].values for name in ("recurring", "wanted") if row[name].is_valid]
+        firsts, sizes = (np.concatenate([some.field(name).to_numpy() for some in listed]) for name in ("first", "size"))
+        order, is_new = self._sorted_windows(firsts, sizes)
         self.distinct = order[is_new]
+        fits = anchors.window_starts(self.bounds, window)
         self.repeated = fits & np.repeat(self.copies > 1, np.diff(self.bounds))
         again = np.flatnonzero(~is_new)
         self.repeated[order[again]] = self.repeated[order[again - 1]] = True
 
+    def _sorted_windows(self, firsts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of these stretches' windows in suffix order, and whether each differs from the one before."""
+        starts, stops = merge_spans(firsts, firsts + sizes + self.window - 1)
+        places = spread(starts, stops - starts)
+        passages = self.data[places]
+        order = suffix_array(passages)
+        content = np.cumsum(common_prefixes(passages, order, self.window) < self.window, dtype=np.int32)
+        is_listed = np.zeros(len(self.data), bool)
+        is_listed[spread(firsts, sizes)] = True
+        order = places[order]
+        whole = is_listed[order]
+        return order[whole], changes(content[whole])
+
     def repeated_spans(self) -> Columns:
         """The spans that repeat within the shard, once for every owner."""
         places = np.flatnonzero(self.repeated)

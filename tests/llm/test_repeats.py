@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marginscope.llm import anchors, queries
+from marginscope.llm import anchors, queries, repeats
 from marginscope.llm.arrays import bounds_of
 from marginscope.llm.repeats import mark_repeats
 from marginscope.llm.sorted_runs import merge_runs
@@ -97,3 +97,20 @@ def test_a_shard_must_hold_two_windows(spark):
 def test_a_merge_must_take_two_runs(spark):
     with pytest.raises(ValueError, match="fan_in"):
         mark_repeats(documents_of(spark, []), fan_in=1)
+
+
+def test_only_passages_that_may_repeat_are_sorted(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(repeats, "suffix_array", lambda data: sizes.append(len(data)) or suffix_array(data))
+    texts = [prose(400, seed) + (prose(60, 1) if seed < 12 else "") for seed in range(10, 40)]
+    shards = repeats._shards(documents_of(spark, texts), 200, 2**18).selectExpr("*", "NULL AS wanted")
+    found = list(repeats._index_shards(shards.toArrow().to_batches(), 200))
+    spans = [span for part in found for span in zip(part["start"], part["stop"])]
+    assert sorted(spans) == sorted(sum(brute_force.repeated_spans(texts, 200), []))
+    assert 0 < sum(sizes) < len("".join(texts)) / 10
+
+
+def test_windows_that_repeat_within_a_single_stretch_are_found(spark):
+    texts = ["a" * 200, "b" * 201, "cd" * 101, (prose(30, 1)[:70] * 4)[:270], (prose(60, 2)[:150] * 3)[:350]]
+    marked = mark_repeats(documents_of(spark, texts)).orderBy("doc_id")
+    assert [list(map(tuple, row.repeated_spans)) for row in marked.collect()] == brute_force.repeated_spans(texts, 200)
