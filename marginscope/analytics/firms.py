@@ -84,7 +84,8 @@ def similar_names(fact: DataFrame) -> DataFrame:
         .select(normal_name("parentname").alias("text"), F.struct("parentname", "revenue").alias("account"))
     )
     names = stage(names, "account-names").where(has_values("text"))
-    one, other = names.toDF("text_a", "one"), names.toDF("text_b", "other")
+    # Names compress so well that their stored size says little about what a broadcast would take.
+    one, other = names.toDF("text_a", "one").hint("merge"), names.toDF("text_b", "other").hint("merge")
     same = one.join(other, F.expr("text_a = text_b AND one.parentname < other.parentname"))
     near = one_edit_pairs(names.select("text").distinct()).join(one, "text_a").join(other, "text_b")
     pairs = same.unionByName(near).selectExpr(

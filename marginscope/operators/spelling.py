@@ -13,13 +13,18 @@ def one_edit_pairs(texts: DataFrame, block_length: int = 64) -> DataFrame:
     with the character there left out. Two texts differ by a substitution if such hashes agree at the same position,
     and by an insertion if one equals the hash of a whole text. Only hashes are shuffled to find that out, and a common
     prefix or suffix creates no candidates. Each pair appears once, in no particular orientation.
+
+    Spark takes the hashes to be as few as the texts, though there is one per character. Left to that estimate, it would
+    make them in one task and gather them on the driver for a broadcast, so they are dealt out and joined by merging.
     """
     texts = texts.select(F.xxhash64("text").alias("id"), "text")
+    texts = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
     shortened = (
         _blocks(texts.where("text != ''"), F.length("text"), block_length)
         .withColumn("within", F.explode(F.sequence(F.lit(1), F.length("block"))))
         .select("id", F.expr("start + within"), F.xxhash64("surroundings", _without("block", "within")))
         .toDF("id_a", "position", "rest")
+        .hint("merge")
     )
     whole = _blocks(texts, F.length("text") + 1, block_length).select("id", F.xxhash64("surroundings", "block"))
 
@@ -27,8 +32,8 @@ def one_edit_pairs(texts: DataFrame, block_length: int = 64) -> DataFrame:
     inserted = shortened.join(whole.toDF("id_b", "rest"), "rest")
     candidates = substituted.unionByName(inserted).groupBy("id_a", "id_b").agg(F.min("position").alias("position"))
     return (
-        candidates.join(texts.toDF("id_a", "text_a"), "id_a")
-        .join(texts.toDF("id_b", "text_b"), "id_b")
+        candidates.join(texts.toDF("id_a", "text_a").hint("merge"), "id_a")
+        .join(texts.toDF("id_b", "text_b").hint("merge"), "id_b")
         .where(_without("text_a", "position").isin(F.col("text_b"), _without("text_b", "position")))
         .select("text_a", "text_b")
     )

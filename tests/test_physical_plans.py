@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marginscope import reports
 from marginscope.analytics.cube import margin_cube
+from marginscope.analytics.firms import similar_names
 from marginscope.operators import cooccurrence
 from marginscope.operators.filters import among_months, near_ids
 from marginscope.operators.joins import latest_per_key, lookup_join
@@ -128,3 +129,7 @@ def test_one_large_basket_does_not_get_the_rare_pairs_of_others_stored(spark, mo
     ring = [(basket, item % 200) for basket in range(200) for item in (basket, basket + 1)]
     lines = table_of(spark, [*ring, *((-1, item) for item in range(6))], "basket long, item long")
     assert cooccurrence.frequent_pairs(lines, min_shared=2, tile_size=4).count() == stored["candidates"].count() == 5
+
+
+def test_names_and_their_hashes_never_pass_through_the_driver(tables):
+    assert "Broadcast" not in final_plan(similar_names(tables.fact))
