@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from marginscope.functions.measures import GP, SALES, amount_sum
 from marginscope.functions.scopes import has_values, is_core
 from marginscope.operators import bitmaps
 from marginscope.operators.shaping import union_all, with_empty_cell, with_report_names
-from marginscope.sources.scratch import stage
+from marginscope.sources.scratch import stage_and_measure
 
 DIMENSIONS = ("period_month", "channel", "region", "master2")
 
@@ -35,14 +33,15 @@ def margin_cube(fact: DataFrame) -> DataFrame:
         amount_sum(SALES, is_core()).alias("core_revenue"),
         amount_sum(GP, is_core()).alias("core_gp"),
     )
-    members = stage(members, "account-cells")
+    members, found = stage_and_measure(members, "account-cells", rows=F.count("*"))
     money = (
         with_empty_cell(members.groupBy(*DIMENSIONS).agg(*measures.sums(*_AMOUNTS)))
         .cube(*DIMENSIONS)
         .agg(F.grouping_id().alias("rolled_up"), *measures.sums(*_AMOUNTS))
         .where((F.col("row_count") > 0) | (F.col("rolled_up") == _GRAND_TOTAL))
     )
-    groups = union_all([money, _account_counts(members)]).groupBy(*_GROUP).agg(*measures.sums(*_AMOUNTS, "accounts"))
+    counts = _account_counts(members, found["rows"])
+    groups = union_all([money, counts]).groupBy(*_GROUP).agg(*measures.sums(*_AMOUNTS, "accounts"))
     return groups.select(
         *_GROUP,
         "row_count",
@@ -54,11 +53,14 @@ def margin_cube(fact: DataFrame) -> DataFrame:
     )
 
 
-def _account_counts(members: DataFrame) -> DataFrame:
+def _account_counts(members: DataFrame, rows: int) -> DataFrame:
     """The number of ``accounts`` in every group, from one bitmap per cell that is united into all its groups."""
     named = members.where(has_values("parentname")).select("parentname", *DIMENSIONS)
-    cells = bitmaps.with_bits(named, "parentname", ["channel", "region"]).groupBy("word", *DIMENSIONS)
-    subsets = [["word", *kept] for size in range(len(DIMENSIONS) + 1) for kept in combinations(DIMENSIONS, size)]
-    groups = cells.agg(bitmaps.united()).groupingSets(subsets, "word", *DIMENSIONS)
-    words = groups.agg(F.grouping_id().alias("rolled_up"), bitmaps.united())
+    subsets = list(range(_GRAND_TOTAL + 1))
+    sets = bitmaps.dealt_by_word(bitmaps.with_bits(named, "parentname", ["channel", "region"]), rows * len(subsets))
+    cells = sets.groupBy("word", *DIMENSIONS).agg(bitmaps.united())
+    # After grouping sets, Spark would forget that the rows are dealt by word and shuffle all their copies.
+    kept = {name: F.expr(f"if(rolled_up & {2**bit} = 0, {name}, NULL)") for bit, name in enumerate(DIMENSIONS[::-1])}
+    groups = cells.withColumn("rolled_up", F.explode(F.lit(subsets).cast("array<bigint>"))).withColumns(kept)
+    words = groups.groupBy("word", *_GROUP).agg(bitmaps.united())
     return words.groupBy(*_GROUP).agg(bitmaps.cardinality("accounts"))

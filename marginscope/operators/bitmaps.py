@@ -18,6 +18,8 @@ from marginscope.functions.arithmetic import or_zero
 from marginscope.functions.scopes import has_values
 from marginscope.sources.scratch import stage
 
+_ROWS_PER_TASK = 2**21
+
 
 def with_bits(rows: DataFrame, column: str, alike_in: Sequence[str] = ()) -> DataFrame:
     """Add the ``word`` and the ``bits`` of the set that holds just the row's value; both null for a null.
@@ -31,6 +33,16 @@ def with_bits(rows: DataFrame, column: str, alike_in: Sequence[str] = ()) -> Dat
     return rows.join(numbers, column, "left").withColumns(singleton("_number")).drop("_number")
 
 
+def dealt_by_word(sets: DataFrame, rows_to_come: int) -> DataFrame:
+    """Bring each ``word`` into one task, so that no later grouping that includes it has to shuffle.
+
+    Spark sizes a task by what it reads, however often the task then repeats each row for coarser groups. Here the tasks
+    are counted by the ``rows_to_come`` after that, which keeps their memory the same as the table grows.
+    """
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, rows_to_come // _ROWS_PER_TASK + 1)
+    return sets.repartition(tasks, "word")
+
+
 def singleton(number: str) -> dict[str, Column]:
     """The ``word`` and the ``bits`` of the set that holds just the number in a column."""
     return {"word": F.shiftright(number, 6), "bits": F.expr(f"shiftleft(1L, int({number} & 63))")}
