@@ -20,7 +20,7 @@ from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
 from marginscope.functions.text import fold_case, matches_prepared, null_if_empty, prepared_search
 from marginscope.operators.filters import PRODUCT_SEARCH_COLUMNS, among_months, trailing_months
-from marginscope.operators.joins import broadcast_if_small, lookup_join
+from marginscope.operators.joins import broadcast_if_small, hash_slot, lookup_join
 from marginscope.operators.ranking import top_per_group
 from marginscope.reports.customers import ACCOUNT_HISTORY_COLUMNS, CUSTOMER_KEYS, TOP_CUSTOMER_COLUMNS, customer_months
 from marginscope.reports.limits import CUSTOMER_ROWS, HISTORY_MONTHS, PRODUCT_ROWS
@@ -36,6 +36,9 @@ _ANY = ""
 # Names and searches meet on pieces of this many characters.
 _PIECE_LENGTH = 4
 
+# Names are hashed onto so few slots that a month for each can always be broadcast.
+_SLOT_BITS = 19
+
 
 def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Add ``accepted`` and the arguments after defaults and bounds; null where the report takes no such argument."""
@@ -99,7 +102,9 @@ def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | Non
     """Each request's account history.
 
     Distinct searches are matched to distinct names, and everything else joins on a name or a search. So no search is
-    tried on a line, and equal requests cost no more than one until their answers are written out.
+    tried on a line, and equal requests cost no more than one until their answers are written out. Lines are
+    not shuffled to find the wanted ones: each meets the earliest month asked of any name in its hash slot. What that
+    lets through in excess is left out of the answers after it is totalled.
     """
     asked = requests_for(settled, "account_history").select(
         "request_id", "account_name", month_cutoff(F.col("months_used"), today).alias("first_month")
@@ -108,8 +113,9 @@ def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | Non
     lines = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.maximum, today)
     matches = stage(_matching_names(lines.select("parentname").distinct(), searches), "matching-names")
 
-    wanted = matches.groupBy("parentname").agg(F.min("earliest").alias("earliest"))
-    history = customer_months(lookup_join(lines, wanted, ["parentname"], "inner").where("period_month >= earliest"))
+    slot = hash_slot(["parentname"], _SLOT_BITS).alias("slot")
+    wanted = F.broadcast(matches.groupBy(slot).agg(F.min("earliest").alias("earliest")))
+    history = customer_months(lines.select("*", slot).join(wanted, "slot").where("period_month >= earliest"))
     answers = history.join(matches, "parentname").join(asked, "account_name").where("period_month >= first_month")
     return answers.select("request_id", *ACCOUNT_HISTORY_COLUMNS)
 
@@ -148,7 +154,8 @@ def _matching_names(names: DataFrame, searches: DataFrame) -> DataFrame:
     indexed = indexed.withColumn("piece", F.explode(F.expr(pieces)))
     keyed = searches.withColumn("search", prepared_search("account_name"))
     keyed = keyed.withColumn("piece", F.col("search.literal").substr(1, _PIECE_LENGTH))
-    matching = indexed.join(keyed, "piece").where(matches_prepared("folded", "search"))
+    # Spark takes the pieces to be as few as the names, and might shuffle or broadcast them, each with its whole name.
+    matching = indexed.hint("merge").join(broadcast_if_small(keyed), "piece").where(matches_prepared("folded", "search"))
     return matching.select("parentname", *searches.columns)
 
 
