@@ -35,3 +35,15 @@ def test_lines_are_totalled_before_they_are_shuffled(spark, folder, monkeypatch)
     assert sorted(rows_of(log, "request_id", "answer_rows")) == [(1, 2), (2, 1), (3, 3)]
     above_lines = re.split(r"FileScan.*sales_amt", plans["account_history"])[0]
     assert above_lines.rindex("HashAggregate") > above_lines.rindex("Exchange hashpartitioning")
+
+
+def test_names_that_share_a_slot_get_only_their_own_months(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "_SLOT_BITS", 0)
+    assert_matches_sql(queries.account_history_requests(spark, folder), folder, sql.ACCOUNT_HISTORY_REQUESTS)
+
+
+def test_pieces_of_names_are_not_shuffled(spark, folder, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(batches, "stage", lambda rows, purpose: plans.update({purpose: final_plan(rows)}) or rows)
+    queries.account_history_requests(spark, folder)
+    assert "hashpartitioning(piece" not in plans["matching-names"]
