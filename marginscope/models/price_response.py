@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from marginscope.functions import measures
 from marginscope.functions.arithmetic import or_zero, quotient
 from marginscope.functions.scopes import has_suggested_price, has_unit_price, has_values
-from marginscope.operators.joins import lookup_join
 from marginscope.operators.linear import conjugate_gradients
 from marginscope.sources.scratch import stage, stage_and_measure
 
 _LEAST_PRICE_VARIATION = 1e-9
+_PARTNERS_PER_LIST = 1024
 
 
 def price_elasticity(fact: DataFrame) -> DataFrame:
@@ -38,44 +38,67 @@ def discount_effects(fact: DataFrame, penalty: float = 10.0, tolerance: float =
     """Split the log of price over suggested price into an ACCOUNT and a PRODUCT effect, by ridge regression.
 
     An effect of -0.05 means about 5 percent more discount than usual. Given the product effects, each account's has a
-    closed form, so only the products are solved for, with two joins on the table of account and product pairs per
-    pass. The equations are diagonally dominant by ``penalty``, so no effect is further from the exact solution than
-    the largest residual over ``penalty``. The passes go on until that is within ``tolerance``.
+    closed form, so only the products are solved for, with two joins on the account and product pairs per pass. For
+    these, the names are numbered and the pairs packed into lists once, so that a pass moves a few bytes for each.
+    The equations are diagonally dominant by ``penalty``, so no effect is further from the exact solution than the
+    largest residual over ``penalty``. The passes go on until that is within ``tolerance``.
     """
     if penalty <= 0:
         raise ValueError("penalty must be above 0")
     pairs, overall = stage_and_measure(
         fact.where(has_suggested_price() & has_values("parentname", "item_sn2"))
-        .groupBy(F.col("parentname").alias("account"), F.col("item_sn2").alias("key"))
+        .groupBy(F.col("parentname").alias("account"), F.col("item_sn2").alias("item"))
         .agg(measures.row_count("lines"), F.sum(F.log(quotient("sales_amt", "suggested_amt"))).alias("y")),
         "discount-pairs",
         mean=or_zero(quotient(F.sum("y"), F.sum("lines"))),
     )
     pairs = pairs.withColumn("y", F.col("y") - F.col("lines") * overall["mean"])
+    accounts, items = _numbered(pairs, "account"), _numbered(pairs, "item")
+    for side, numbered in (("account", accounts), ("item", items)):
+        numbers = numbered.selectExpr(f"name AS {side}", f"key AS {side}_key", f"lists AS {side}_lists")
+        pairs = pairs.join(numbers, side).drop(side, "y")
+    pairs = stage(pairs, "discount-links")
+    buyers, purchases = _partner_lists(pairs, "item", "account"), _partner_lists(pairs, "account", "item")
+    best_effect = (F.col("y") / (F.col("lines") + penalty)).alias("value")
+
+    def explained_by(account_totals: DataFrame) -> DataFrame:
+        """How much of each item's ``y`` the best effects for the accounts' ``y`` take up."""
+        return _passed_on(account_totals.select("key", best_effect), purchases).withColumnRenamed("y", "explained")
 
     def multiply(vector: DataFrame) -> DataFrame:
-        caused = pairs.join(vector, "key").withColumn("y", F.expr("lines * value"))
-        left = _beyond_account_effects(caused, penalty)
-        return left.groupBy("key").agg((F.sum("y") + penalty * F.max("value")).alias("product"))
+        both = vector.join(explained_by(_passed_on(vector, buyers).join(accounts.select("key", "lines"), "key")), "key")
+        product = (F.col("lines") + penalty) * F.col("value") - F.col("explained")
+        return both.join(items.select("key", "lines"), "key").select("key", product.alias("product"))
+
+    equations = items.join(explained_by(accounts), "key").select(
+        "key", F.expr("y - explained AS target"), (F.col("lines") + penalty).alias("diagonal")
+    )
+    solved = conjugate_gradients(stage(equations, "discount-equations"), multiply, max_residual=tolerance * penalty)
+
+    caused = _passed_on(solved.toDF("key", "value"), buyers).withColumnRenamed("y", "explained")
+    rest = accounts.join(caused, "key").withColumn("y", F.expr("y - explained"))
+    products = items.join(solved, "key").select(F.lit("PRODUCT"), "name", "lines", "solution")
+    effects = rest.select(F.lit("ACCOUNT"), "name", "lines", best_effect).union(products)
+    return effects.toDF("kind", "name", "row_count", "effect")
 
-    items = _beyond_account_effects(pairs, penalty).groupBy("key").agg(*measures.sums("lines", "y"))
-    items = stage(items, "discount-items")
-    equations = items.select("key", F.col("y").alias("target"), (F.col("lines") + penalty).alias("diagonal"))
-    solved = conjugate_gradients(equations, multiply, max_residual=tolerance * penalty)
 
-    rest = pairs.join(solved, "key").withColumn("y", F.expr("y - lines * solution"))
-    accounts = _account_effects(rest, penalty).select(F.lit("ACCOUNT"), "account", "row_count", "effect")
-    products = items.join(solved, "key").select(F.lit("PRODUCT"), "key", "lines", "solution")
-    return accounts.union(products).toDF("kind", "name", "row_count", "effect")
+def _numbered(pairs: DataFrame, side: str) -> DataFrame:
+    """Each ``name`` on one side of the pairs with a ``key``, its totals, and how many ``lists`` its partners fill."""
+    lists = F.ceil(F.count("*") / _PARTNERS_PER_LIST).alias("lists")
+    totals = pairs.groupBy(F.col(side).alias("name")).agg(*measures.sums("lines", "y"), lists)
+    return stage(totals.withColumn("key", F.monotonically_increasing_id()), f"discount-{side}s")
 
 
-def _account_effects(pairs: DataFrame, penalty: float) -> DataFrame:
-    """The best account effects for pairs whose ``y`` sums what remains to be explained."""
-    effect = F.sum("y") / (F.sum("lines") + penalty)
-    return pairs.groupBy("account").agg(F.sum("lines").alias("row_count"), effect.alias("effect"))
+def _partner_lists(pairs: DataFrame, side: str, other: str) -> DataFrame:
+    """The ``partners`` of each ``key`` on one side and the lines shared with them, in several rows if they are many."""
+    partner = F.struct(F.col(f"{other}_key").alias("key"), "lines")
+    lists = pairs.groupBy(F.col(f"{side}_key").alias("key"), F.pmod(F.xxhash64(f"{other}_key"), f"{side}_lists"))
+    lists = lists.agg(F.sort_array(F.collect_list(partner)).alias("partners")).select("key", "partners")
+    return stage(lists, f"discount-{side}-partners")
 
 
-def _beyond_account_effects(pairs: DataFrame, penalty: float) -> DataFrame:
-    """The pairs with only that part of ``y`` which the best account effects leave unexplained."""
-    fitted = lookup_join(pairs, _account_effects(pairs, penalty), ["account"])
-    return fitted.withColumn("y", F.expr("y - lines * effect"))
+def _passed_on(values: DataFrame, lists: DataFrame) -> DataFrame:
+    """For each partner's ``key``, the sum ``y`` over its lines of the ``value`` of the line's other side."""
+    # Stored lists look far smaller than they are, so the values must be the side that is held in memory.
+    met = lists.join(values.hint("shuffle_hash"), "key").select(F.inline("partners"), "value")
+    return met.groupBy("key").agg(F.sum(F.expr("lines * value")).alias("y"))

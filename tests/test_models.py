@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import product
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 
 from marginscope.analytics.explanations import explain_margin_change
 from marginscope.functions.sql import CORE, LIST_PRICED, ORDER, PLACEMENT, VALID_MONTH, month_number
-from marginscope.models import churn, conversion, costs, cross_sell, forecast, queries, segments, uplift
+from marginscope.models import churn, conversion, costs, cross_sell, forecast, price_response, queries, segments, uplift
 from marginscope.reports import ReportPeriods
 from marginscope.saved import fact_in
-from tests.support import assert_same_rows, duckdb_rows, fact_of, frame, rows_of, sale, tool
+from tests.support import assert_same_rows, duckdb_rows, fact_of, final_plan, frame, rows_of, sale, tool
 
 
 @pytest.fixture(scope="module")
@@ -312,3 +313,20 @@ def test_planted_cost_increases_are_found_as_the_simplest_slices(spark):
         [("region = (none), master2 = SCREWS", -200 / 120, -110 / 120), ("parentname = account 3", -110 / 120, 0.0)],
         ordered=True,
     )
+
+
+def test_passes_over_the_discounts_read_no_names_and_long_lists_may_be_divided(spark, monkeypatch, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    pairs = [(account, item) for account in range(9) for item in range(account + 1)]
+    fact = fact_of(spark, [sale(parentname=f"A{a}", item_sn2=f"I{i}", sales_amt=60 + 3 * a + i * i) for a, i in pairs])
+    expected = rows_of(price_response.discount_effects(fact))
+    plans, solve = [], price_response.conjugate_gradients
+
+    def solve_and_note(equations, multiply, **limits):
+        plans.append(final_plan(multiply(equations.selectExpr("key", "target AS value"))))
+        return solve(equations, multiply, **limits)
+
+    monkeypatch.setattr(price_response, "conjugate_gradients", solve_and_note)
+    monkeypatch.setattr(price_response, "_PARTNERS_PER_LIST", 2, raising=False)
+    assert_same_rows(rows_of(price_response.discount_effects(fact)), expected)
+    assert not re.search("ReadSchema: .*string", plans[0])
