@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marginscope.operators import joins
@@ -24,6 +25,7 @@ from tests.support import (
     change,
     control,
     fact_of,
+    final_plan,
     frame,
     rows_of,
     sale,
@@ -239,3 +241,9 @@ def test_written_answers_equal_the_single_reports(spark, data_dir, tmp_path):
         assert written == expected
         assert log[number].answer_rows == len(expected) > 0
     assert [(log[number].accepted, log[number].answer_rows) for number in (8, 9)] == [(False, 0), (False, 0)]
+
+
+def test_stored_months_are_tightly_compressed(spark, tmp_path):
+    MonthlyTable(spark, str(tmp_path)).overwrite(fact_of(spark, [sale()]))
+    [file] = tmp_path.rglob("part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
