@@ -10,7 +10,7 @@ from marginscope.functions.months import month_text
 from marginscope.functions.scopes import has_values, is_order
 from marginscope.operators import bitmaps
 from marginscope.operators.filters import calendar_months
-from marginscope.sources.scratch import stage
+from marginscope.sources.scratch import stage_and_measure
 
 
 def buyer_reach(fact: DataFrame, months: int = 12) -> DataFrame:
@@ -20,8 +20,10 @@ def buyer_reach(fact: DataFrame, months: int = 12) -> DataFrame:
     over months, so each month's buyers are a bitmap, and only the bitmaps are repeated for the spans that they lie in.
     """
     orders = fact.where(is_order() & has_values("parentname"))
-    buyers = stage(calendar_months(orders.select("master2", "period_month", "parentname").distinct()), "buyers")
-    monthly = bitmaps.with_bits(buyers, "parentname").groupBy("master2", "month", "word").agg(bitmaps.united())
+    buyers = calendar_months(orders.select("master2", "period_month", "parentname").distinct())
+    buyers, found = stage_and_measure(buyers, "buyers", rows=F.count("*"))
+    dealt = bitmaps.dealt_by_word(bitmaps.with_bits(buyers, "parentname"), found["rows"] * months)
+    monthly = dealt.groupBy("master2", "month", "word").agg(bitmaps.united())
     now, before = (or_zero(F.bit_or(F.when(F.expr(age), F.col("bits")))) for age in ("age = 0", "age > 0"))
     spans = (
         monthly.withColumn("age", F.explode(F.lit(list(range(months)))))

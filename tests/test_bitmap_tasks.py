@@ -27,3 +27,8 @@ def shuffles_by_word(spark, tmp_path, monkeypatch):
 def test_the_cube_takes_more_tasks_for_more_rows(spark, shuffles_by_word):
     cores = spark.sparkContext.defaultParallelism
     assert shuffles_by_word(queries.margin_cube, 6 * cores) == [2 * cores + 1]
+
+
+def test_the_reach_takes_more_tasks_for_more_rows(spark, shuffles_by_word):
+    cores = spark.sparkContext.defaultParallelism
+    assert shuffles_by_word(queries.item_group_reach, 8 * cores) == [2 * cores + 1]
