@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marginscope.functions import measures
 from marginscope.functions.measures import sum_or_zero
-from marginscope.operators import joins
+from marginscope.operators import bitmaps, joins
 from marginscope.operators.filters import among_ids
 from marginscope.operators.joins import latest_per_key, lookup_join
 from marginscope.operators.shaping import union_all
@@ -18,6 +18,9 @@ from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.ledger import carries_line, latest_changes
 from marginscope.sources.scratch import stage, stage_and_measure, staged_briefly
 
+# Two longs for each, so at most 16 MiB.
+_MAX_BROADCAST_WORDS = 2**20
+
 
 def loaded_since(moment: datetime) -> Column:
     return F.col("loaded_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -68,17 +71,32 @@ def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
         applied.compact(condense=latest_changes)
         changed_ids, arriving = changes.select("line_id"), changes.where(carries_line())
         leaving = table.read_folders(table.folders()).where(is_near).join(changed_ids, "line_id", "left_semi")
+        leaving = stage(leaving.select("line_id", "period_month", "_folder"), "leaving-lines")
         removed = leaving.groupBy("period_month", "_folder").agg(measures.row_count("rows_removed"))
         added = arriving.groupBy("period_month").agg(measures.row_count("rows_added"))
         counts = stage(union_all([removed, added]), "merge-counts")
         if touched := {row[0] for row in counts.select("_folder").distinct().collect()}:
             folders = touched - {None}
-            kept = table.read_folders(folders).drop("_folder").join(changed_ids, "line_id", "left_anti")
+            kept = _without_lines(table.read_folders(folders).drop("_folder"), leaving)
             table.replace((), kept.unionByName(to_fact_rows(arriving, tables)), folders)
             table.compact()
     return counts.drop("_folder")
 
 
+def _without_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows whose ``line_id`` is not among those of the lines.
+
+    As a bitmap, even millions of ids can be broadcast, so the wide rows need no shuffle to find out that they stay.
+    """
+    own = bitmaps.singleton("line_id")
+    words = lines.withColumns(own).groupBy("word").agg(bitmaps.united())
+    words, found = stage_and_measure(words, "leaving-ids", words=F.count("*"))
+    if found["words"] > _MAX_BROADCAST_WORDS:
+        return rows.join(lines.select("line_id"), "line_id", "left_anti")
+    is_listed = (F.col("word") == own["word"]) & (F.col("bits").bitwiseAND(own["bits"]) != 0)
+    return rows.join(F.broadcast(words), is_listed, "left_anti")
+
+
 def merge_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
     """``apply_changes``, and return per month the rows before, removed, added and after, and the merged totals."""
     before = table.read().groupBy("period_month").agg(measures.row_count("rows_before"))

@@ -247,3 +247,25 @@ def test_stored_months_are_tightly_compressed(spark, tmp_path):
     MonthlyTable(spark, str(tmp_path)).overwrite(fact_of(spark, [sale()]))
     [file] = tmp_path.rglob("part-*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("most_words", [100, 0])
+def test_rows_that_stay_are_joined_by_a_shuffle_only_if_very_many_leave(
+    spark, empty_dir, tmp_path, monkeypatch, configure, most_words
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(maintenance, "_MAX_BROADCAST_WORDS", most_words, raising=False)
+    staying, leaving = [-65, -2, 1, 62, 64, 2**63 - 2], [-(2**63), -64, -1, 0, 63, 2**63 - 1]
+    table = MonthlyTable(spark, str(tmp_path))
+    table.overwrite(fact_of(spark, [sale(line_id=line) for line in 2 * (staying + leaving)]))
+    feed = frame(spark, "ledger_changes", [change(number, line, "D") for number, line in enumerate(leaving)])
+    plans, replace = [], table.replace
+
+    def replace_and_note(partitions, rows, folders):
+        plans.append(final_plan(rows).partition("== Initial Plan ==")[2])
+        replace(partitions, rows, folders)
+
+    monkeypatch.setattr(table, "replace", replace_and_note)
+    maintenance.apply_changes(Tables(spark, empty_dir, ledger_changes=feed), table)
+    assert sorted(rows_of(table.read(), "line_id")) == [(line,) for line in sorted(2 * staying)]
+    assert {"Broadcast" in step for step in plans[0].splitlines() if "LeftAnti" in step} == {most_words > 0}
