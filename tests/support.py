@@ -172,6 +172,22 @@ def rows_scanned(scan: DataFrame) -> int:
     return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows all the shuffles of a query move together."""
+    result.collect()
+    pending, rows = [result._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            rows += step.metrics().apply("shuffleRecordsWritten").value()
+        pending.extend(step.children().apply(at) for at in range(step.children().size()))
+    return rows
+
+
 def jobs_of(spark: SparkSession, action: Callable[[], Any]) -> int:
     """The number of Spark jobs that an action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex
