@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginscope.functions import measures
 from marginscope.functions.columns import computed_once, highest_first
 from marginscope.functions.months import month_cutoff, month_number
 from marginscope.functions.scopes import is_core, is_goods, is_order
@@ -39,6 +40,9 @@ _PIECE_LENGTH = 4
 # Names are hashed onto so few slots that a month for each can always be broadcast.
 _SLOT_BITS = 19
 
+# An account's products are divided into a set for every so many of its lines, which bounds the size of a set.
+_LINES_PER_SET = 2**18
+
 
 def settle_requests(requests: DataFrame, periods: ReportPeriods) -> DataFrame:
     """Add ``accepted`` and the arguments after defaults and bounds; null where the report takes no such argument."""
@@ -104,19 +108,24 @@ def account_history_batch(fact: DataFrame, settled: DataFrame, today: date | Non
     Distinct searches are matched to distinct names, and everything else joins on a name or a search. So no search is
     tried on a line, and equal requests cost no more than one until their answers are written out. Lines are
     not shuffled to find the wanted ones: each meets the earliest month asked of any name in its hash slot. What that
-    lets through in excess is left out of the answers after it is totalled.
+    lets through in excess is left out of the answers after it is totalled. Products are counted in sets, so that only
+    totals are shuffled.
     """
     asked = requests_for(settled, "account_history").select(
         "request_id", "account_name", month_cutoff(F.col("months_used"), today).alias("first_month")
     )
     searches = asked.groupBy("account_name").agg(F.min("first_month").alias("earliest"))
     lines = trailing_months(fact.where(is_goods()), HISTORY_MONTHS.maximum, today)
-    matches = stage(_matching_names(lines.select("parentname").distinct(), searches), "matching-names")
+    names = lines.groupBy("parentname").agg(measures.row_count("line_count"))
+    matches = stage(_matching_names(names, searches), "matching-names")
 
     slot = hash_slot(["parentname"], _SLOT_BITS).alias("slot")
-    wanted = F.broadcast(matches.groupBy(slot).agg(F.min("earliest").alias("earliest")))
-    history = customer_months(lines.select("*", slot).join(wanted, "slot").where("period_month >= earliest"))
-    answers = history.join(matches, "parentname").join(asked, "account_name").where("period_month >= first_month")
+    parts = F.ceil(F.max("line_count") / _LINES_PER_SET).alias("parts")
+    wanted = F.broadcast(matches.groupBy(slot).agg(F.min("earliest").alias("earliest"), parts))
+    wanted_lines = lines.select("*", slot).join(wanted, "slot").where("period_month >= earliest")
+    # The matches grow with the accounts, and the totals already lie by account, so a broadcast would gain nothing.
+    history = customer_months(wanted_lines, F.col("parts")).join(matches.hint("merge"), "parentname")
+    answers = history.join(asked, "account_name").where("period_month >= first_month")
     return answers.select("request_id", *ACCOUNT_HISTORY_COLUMNS)
 
 
@@ -156,7 +165,7 @@ def _matching_names(names: DataFrame, searches: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("piece", F.col("search.literal").substr(1, _PIECE_LENGTH))
     # Spark takes the pieces to be as few as the names, and might shuffle or broadcast them, each with its whole name.
     matching = indexed.hint("merge").join(broadcast_if_small(keyed), "piece").where(matches_prepared("folded", "search"))
-    return matching.select("parentname", *searches.columns)
+    return matching.select(*names.columns, *searches.columns)
 
 
 def _asked_key(argument: str) -> Column:

@@ -26,11 +26,18 @@ ACCOUNT_HISTORY_COLUMNS = (
 )
 
 
-def customer_months(goods: DataFrame) -> DataFrame:
-    """Purchases per month and customer. ``tfa_gp`` is 0, because tools are not among an account's purchases."""
-    totals = with_report_names(goods, "region").groupBy("period_month", *CUSTOMER_KEYS).agg(
-        measures.revenue(), measures.cogs(), measures.gross_profit(), measures.distinct_products(), measures.quantity()
-    )
+def customer_months(goods: DataFrame, product_parts: Column | None = None) -> DataFrame:
+    """Purchases per month and customer. ``tfa_gp`` is 0, because tools are not among an account's purchases.
+
+    Spark counts distinct products by shuffling a row for each, twice, with all the names and sums. For many months at
+    once, give ``product_parts``: a customer's products then travel as that many sets a month. Any positive number gives
+    the same rows, provided that it is the same on all lines of an account.
+    """
+    lines = with_report_names(goods, "region")
+    if product_parts is None:
+        totals = lines.groupBy("period_month", *CUSTOMER_KEYS).agg(*_purchases(measures.distinct_products()))
+    else:
+        totals = _totals_from_product_sets(lines, product_parts)
     return totals.select("*", measures.margin_pct(), F.lit(0).cast(AMOUNT).alias("tfa_gp"))
 
 
@@ -66,3 +73,16 @@ def account_history(
 
 def account_history_order() -> list[Column]:
     return [F.desc("period_month"), *highest_first("revenue", CUSTOMER_KEYS)]
+
+
+def _purchases(products: Column) -> list[Column]:
+    return [measures.revenue(), measures.cogs(), measures.gross_profit(), products, measures.quantity()]
+
+
+def _totals_from_product_sets(lines: DataFrame, parts: Column) -> DataFrame:
+    """A product falls into one part only, so the parts' counts add up. The result joins by account without a shuffle."""
+    products = F.size(F.collect_set("item_sn2")).cast("bigint").alias("distinct_products")
+    keys = [*CUSTOMER_KEYS, "period_month", "part"]
+    sets = lines.withColumn("part", F.pmod(F.xxhash64("item_sn2"), parts)).groupBy(*keys).agg(*_purchases(products))
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in sets.schema if field.name not in keys]
+    return sets.repartition("parentname").groupBy("period_month", *CUSTOMER_KEYS).agg(*sums)

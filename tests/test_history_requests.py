@@ -9,7 +9,7 @@ import pytest
 from marginscope.plans import queries as jobs
 from marginscope.plans import requests
 from marginscope.reports import batches, queries, sql
-from tests.support import assert_matches_sql, control, final_plan, rows_of, sale, write_folder
+from tests.support import assert_matches_sql, control, final_plan, rows_of, rows_shuffled, sale, write_folder
 
 
 @pytest.fixture
@@ -47,3 +47,35 @@ def test_pieces_of_names_are_not_shuffled(spark, folder, monkeypatch):
     monkeypatch.setattr(batches, "stage", lambda rows, purpose: plans.update({purpose: final_plan(rows)}) or rows)
     queries.account_history_requests(spark, folder)
     assert "hashpartitioning(piece" not in plans["matching-names"]
+
+
+def folder_with_many_products(path) -> str:
+    """Two accounts that buy each of 200 products twice a month, and one with neither products nor amounts."""
+    lines = [
+        sale(day, parentname=name, item_sn2=item, sales_amt=number - 7.25, cogs_amt=cost, customer_tier=None)
+        for day in ("2026-01-05", "2026-02-03")
+        for name in ("Ash", "Elm")
+        for cost in (0.33, None)
+        for number, item in enumerate([None, "", *(f"N{code}" for code in range(199))])
+    ]
+    lines.append(sale(parentname="Oak", item_sn2=None, sales_amt=None, cogs_amt=None, sales_qty=None))
+    asked = [
+        {"request_id": number, "report_name": "account_history", "account_name": name}
+        for number, name in enumerate(["", "ash"])
+    ]
+    return write_folder(path, margin_fact=lines, report_requests=asked)
+
+
+def test_products_are_not_shuffled_one_by_one(spark, tmp_path):
+    folder = folder_with_many_products(tmp_path)
+    answers = queries.account_history_requests(spark, folder)
+    assert_matches_sql(answers, folder, sql.ACCOUNT_HISTORY_REQUESTS)
+    assert 0 < rows_shuffled(answers) < 50
+
+
+def test_a_large_accounts_products_count_once_across_its_sets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_LINES_PER_SET", 100)
+    folder = folder_with_many_products(tmp_path)
+    answers = queries.account_history_requests(spark, folder)
+    assert_matches_sql(answers, folder, sql.ACCOUNT_HISTORY_REQUESTS)
+    assert 50 < rows_shuffled(answers) < 100
