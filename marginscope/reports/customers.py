@@ -80,7 +80,7 @@ def _purchases(products: Column) -> list[Column]:
 
 
 def _totals_from_product_sets(lines: DataFrame, parts: Column) -> DataFrame:
-    """A product falls into one part only, so the parts' counts add up. The result joins by account without a shuffle."""
+    """A product falls into one part only, so the counts add up. The result joins by account without a shuffle."""
     products = F.size(F.collect_set("item_sn2")).cast("bigint").alias("distinct_products")
     keys = [*CUSTOMER_KEYS, "period_month", "part"]
     sets = lines.withColumn("part", F.pmod(F.xxhash64("item_sn2"), parts)).groupBy(*keys).agg(*_purchases(products))
