@@ -174,6 +174,15 @@ def rows_scanned(scan: DataFrame) -> int:
 
 def rows_shuffled(result: DataFrame) -> int:
     """How many rows all the shuffles of a query move together."""
+    return _rows_counted(result, "Exchange", "shuffleRecordsWritten")
+
+
+def rows_exploded(result: DataFrame) -> int:
+    """How many rows a query makes out of arrays."""
+    return _rows_counted(result, "Generate", "numOutputRows")
+
+
+def _rows_counted(result: DataFrame, step_name: str, metric: str) -> int:
     result.collect()
     pending, rows = [result._jdf.queryExecution().executedPlan()], 0
     while pending:
@@ -182,8 +191,8 @@ def rows_shuffled(result: DataFrame) -> int:
             pending.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):
             pending.append(step.plan())
-        elif step.nodeName() == "Exchange":
-            rows += step.metrics().apply("shuffleRecordsWritten").value()
+        elif step.nodeName() == step_name:
+            rows += step.metrics().apply(metric).value()
         pending.extend(step.children().apply(at) for at in range(step.children().size()))
     return rows
 

@@ -13,8 +13,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginscope.reports import REPORT_NAMES, ReportArguments, run_report
-from marginscope.sources import SchemaMismatch, Tables, layouts, records
-from tests.support import arrow_table, assert_same_rows, control, fact_of, frame, jobs_of, rows_of, sale, tool
+from marginscope.sources import SchemaMismatch, Tables, footers, layouts, records
+from marginscope.sources.schemas import MARGIN_FACT
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    control,
+    fact_of,
+    frame,
+    jobs_of,
+    rows_exploded,
+    rows_of,
+    sale,
+    tool,
+)
 
 LINES = arrow_table("margin_fact", [sale(), {}])
 
@@ -83,6 +95,16 @@ def test_an_audit_lists_every_fault_and_inspects_only_what_is_new(spark, folder,
     ]
 
 
+def test_lacking_columns_are_named_once_for_a_file_however_many_lines_it_has(spark, folder):
+    lines = arrow_table("margin_fact", [*(sale(line_id=number) for number in range(500)), {}])
+    pq.write_table(lines, folder / "sound.parquet")
+    pq.write_table(lines.drop_columns(["is_tfa", "suggested_amt"]), folder / "faulty.parquet")
+    files = layouts.CheckedFiles(spark, str(folder), MARGIN_FACT).listing
+    lacking = footers.lacking_columns(spark, str(folder), MARGIN_FACT, footers.stamps_of(files))
+    assert rows_of(lacking) == [(f"file:{folder}/faulty.parquet", "is_tfa is missing; suggested_amt is missing")]
+    assert 0 < rows_exploded(lacking) < 2 * len(MARGIN_FACT)
+
+
 def test_a_file_that_is_cut_off_is_a_fault(spark, folder):
     deliver(folder, 1)
     # Cut off on purpose, as a broken transfer would leave it.
