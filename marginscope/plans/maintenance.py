@@ -16,6 +16,7 @@ from marginscope.operators.shaping import union_all
 from marginscope.plans.fact_build import applied_changes, to_fact_rows
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.ledger import carries_line, latest_changes
+from marginscope.sources.locality import IN_PLACE
 from marginscope.sources.scratch import stage, stage_and_measure, staged_briefly
 
 # Two longs for each, so at most 16 MiB.
@@ -77,8 +78,8 @@ def apply_changes(tables: Tables, table: MonthlyTable) -> DataFrame:
         counts = stage(union_all([removed, added]), "merge-counts")
         if touched := {row[0] for row in counts.select("_folder").distinct().collect()}:
             folders = touched - {None}
-            kept = _without_lines(table.read_folders(folders).drop("_folder"), leaving)
-            table.replace((), kept.unionByName(to_fact_rows(arriving, tables)), folders)
+            kept = _without_lines(table.read_to_rewrite(folders), leaving)
+            table.replace((), union_all([kept, to_fact_rows(arriving, tables)]), folders)
             table.compact()
     return counts.drop("_folder")
 
@@ -92,7 +93,8 @@ def _without_lines(rows: DataFrame, lines: DataFrame) -> DataFrame:
     words = lines.withColumns(own).groupBy("word").agg(bitmaps.united())
     words, found = stage_and_measure(words, "leaving-ids", words=F.count("*"))
     if found["words"] > _MAX_BROADCAST_WORDS:
-        return rows.join(lines.select("line_id"), "line_id", "left_anti")
+        # This join scatters the months over its tasks, so no row is in place after it.
+        return rows.drop(IN_PLACE).join(lines.select("line_id"), "line_id", "left_anti")
     is_listed = (F.col("word") == own["word"]) & (F.col("bits").bitwiseAND(own["bits"]) != 0)
     return rows.join(F.broadcast(words), is_listed, "left_anti")
 
