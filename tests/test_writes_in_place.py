@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from marginscope.operators import joins
+from marginscope.plans import spellings
 from marginscope.plans.maintenance import apply_changes
 from marginscope.sources import MonthlyTable, Tables
 from marginscope.sources.locality import IN_PLACE, mark_in_place
@@ -17,12 +19,14 @@ ODD_LINES = 2 * [sale(period_month=month) for month in ("2025-06", "2026-2", "",
 
 
 @pytest.fixture
-def shuffled(monkeypatch) -> list[int]:
-    """How many rows each write of a margin table shuffles."""
+def shuffled(monkeypatch, configure) -> list[int]:
+    """How many rows each write of a margin table shuffles. None may scan the input files more than twice."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
     counts, write = [], DataFrameWriter.parquet
 
     def count_and_write(writer, path, **options):
         if {"part", "sales_amt"} <= set(writer._df.columns):
+            assert writer._df._jdf.queryExecution().sparkPlan().toString().count("/input]") <= 2
             counts.append(rows_shuffled(writer._df))
         write(writer, path, **options)
 
@@ -91,3 +95,24 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay_in_a_month(spark, empty_dir
     staying = [line for line in lines if line["line_id"] not in (101, 2)]
     assert_same_rows(table.read().collect(), fact_of(spark, staying).collect())
     assert shuffled[1:] == [1]
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "slot_bits", "most_shuffled"),
+    [(joins.BROADCAST_BYTES, 20, 11), (-1, 20, 51), (joins.BROADCAST_BYTES, 0, 112)],
+    ids=["few changes", "too many to broadcast", "all in one slot"],
+)
+def test_standardizing_shuffles_only_changed_and_stray_rows(
+    spark, tmp_path, shuffled, monkeypatch, configure, broadcast_bytes, slot_bits, most_shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(spellings, "_SLOT_BITS", slot_bits, raising=False)
+    sound = 2 * lines_of("2026-02") + [{"period_month": "2026-02"}, sale(None), sale(period_month="")]
+    misspelled = 2 * [sale(parentname="alder "), sale(period_month="2026-2"), sale(customer_type="dealer")]
+    mended = 2 * [sale(), sale(), sale(customer_type="DEALER")]
+    table = MonthlyTable(spark, str(tmp_path / "table"))
+    spellings.standardize_spellings(in_files(spark, tmp_path / "input", sound + misspelled), table)
+    assert_same_rows(table.read().collect(), fact_of(spark, sound + mended).collect())
+    # Eight of the 109 rows have to move, once or with every shuffled join, and so do the slots of three changes.
+    assert shuffled[0] <= most_shuffled
