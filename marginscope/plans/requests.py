@@ -22,6 +22,7 @@ from marginscope.reports import batches
 from marginscope.reports.customers import account_history_order
 from marginscope.reports.periods import ReportPeriods, report_config
 from marginscope.reports.registry import PERIOD_REPORTS
+from marginscope.reports.summed_lines import SUMMING_REPORTS, summed_lines
 from marginscope.sources import Tables
 from marginscope.sources.files import SharedPath
 from marginscope.sources.json_records import publish_json_records, read_json_records
@@ -37,8 +38,9 @@ def answer_requests(tables: Tables, output: str, today: date | None = None) -> D
     """Write the answers to all accepted requests, and return the log of all requests, rejected ones included.
 
     The work grows with the number of different reports, not of requests: each report is computed once for everyone who
-    asked for it. ``output`` belongs to one set of requests, report months and day. Given again with the same, it is
-    completed and not rewritten; with others, ``OutputInUse`` is raised.
+    asked for it, and those that only add up lines share one pass over the margin table. ``output`` belongs to one set
+    of requests, report months and day. Given again with the same, it is completed and not rewritten; with others,
+    ``OutputInUse`` is raised.
     """
     spark, folder = tables.spark, SharedPath(tables.spark, output)
     periods = ReportPeriods.from_control(tables.control)
@@ -49,10 +51,17 @@ def answer_requests(tables: Tables, output: str, today: date | None = None) -> D
         # At most one name for each of the thirteen reports.
         asked_for = [row.report_name for row in settled.where("accepted").select("report_name").distinct().collect()]
         answers, fact = folder / "answers", tables.fact
+        lines = dict.fromkeys(asked_for, fact)
+        sharing = SUMMING_REPORTS.intersection(asked_for).difference(answers.names())
+        if len(sharing) > 1:
+            summed = summed_lines(fact, sharing, periods, today)
+            lines |= dict.fromkeys(sharing, summed)
+            periods = periods.with_days_counted(summed)
 
         def publish(name: str) -> str:
             if not (answers / name).exists():
-                publish_json_records(_answers(name, fact, tables.control, settled, periods, today), answers, name)
+                rows = _answers(name, lines[name], tables.control, settled, periods, today)
+                publish_json_records(rows, answers, name)
             return str(answers / name)
 
         written = spark.read.schema(schema_of(REQUEST_ID=ID)).json(list(for_each(spark, asked_for, publish).values()))

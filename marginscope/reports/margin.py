@@ -12,6 +12,7 @@ from marginscope.functions.arithmetic import per_day
 from marginscope.operators.filters import trailing_months
 from marginscope.reports.limits import HISTORY_MONTHS
 from marginscope.reports.periods import ReportPeriods, selling_days
+from marginscope.reports.summed_lines import line_count
 
 
 def margin_summary_view(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
@@ -42,7 +43,7 @@ def margin_summary(fact: DataFrame, periods: ReportPeriods) -> DataFrame:
 
 def monthly_margin(fact: DataFrame) -> DataFrame:
     """Totals, blended margin, core margin and TFA drag of every stored month. The rows may be a stream."""
-    totals = fact.groupBy("period_month").agg(measures.row_count(), measures.cogs(), *measures.blended_and_core_sums())
+    totals = fact.groupBy("period_month").agg(line_count(fact), measures.cogs(), *measures.blended_and_core_sums())
     return totals.select(
         "period_month",
         "row_count",
